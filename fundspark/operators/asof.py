@@ -28,7 +28,7 @@ def until_months_ago(months: int) -> WindowSpec:
 
 
 def asof_join(requests: DataFrame, series: DataFrame) -> DataFrame:
-    """Give each request the `nav_date` and `nav` in force on its `target_date`, or nulls.
+    """Give each request the price in force on its `target_date` and that price's age, or nulls.
 
     Each distinct scheme and target is looked up once, by sorting it in among that scheme's
     prices, so the window stays within the calendar however often a scheme is asked for.
@@ -51,4 +51,6 @@ def asof_join(requests: DataFrame, series: DataFrame) -> DataFrame:
         .where("price IS NULL")
         .select(*key, "found.*")
     )
-    return requests.join(answers, key, "left").select(*requests.columns, "nav_date", "nav")
+    return requests.join(answers, key, "left").select(
+        *requests.columns, "nav_date", "nav", F.datediff("target_date", "nav_date").alias("age_days")
+    )

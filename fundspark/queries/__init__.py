@@ -3,3 +3,30 @@
 The folder is only read. A query that runs a job gives it a new workspace in the session's
 checkpoint folder, seeded from the tables, and returns what the job left there.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from fundspark.queries import (
+    analysis,
+    checks,
+    feeds,
+    loads,
+    models,
+    refresh,
+    reports,
+    store,
+    streams,
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, under the name of its function."""
+    return {
+        name: function
+        for module in (feeds, refresh, store, reports, loads, checks, streams, analysis, models)
+        for name, function in vars(module).items()
+        if inspect.getmodule(function) is module and not name.startswith("_")
+    }
