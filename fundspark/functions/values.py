@@ -1,7 +1,9 @@
-"""Typed values from untrusted text. Bad input gives null, whether or not ANSI mode is on."""
+"""Typed values from untrusted text. Bad input gives null, whether or not ANSI mode is on.
+
+Each function takes a column name or any other SQL expression.
+"""
 
 import datetime as dt
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,10 +15,7 @@ _DIGITS = r"\A[0-9]+\z"
 _DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _FEED_DATE = r"\A[0-9]{1,2}-[A-Za-z]{3}-(?!0000)[0-9]{4}\z"
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+_SCHEME_CODE = r"\A *([0-9]+)(?:\.0)? *\z"
 
 
 def once(value: Column) -> Column:
@@ -28,66 +27,69 @@ def once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def strip(text: Column | str) -> Column:
+def strip(text: str) -> Column:
     """`text` without outer ASCII white space; `trim` would leave tabs and line ends."""
-    return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
+    return F.btrim(F.expr(text), F.lit(ASCII_WHITE_SPACE))
 
 
-def is_digits(text: Column | str) -> Column:
-    return _column(text).rlike(_DIGITS)
+def is_digits(text: str) -> Column:
+    return F.expr(f"{text} RLIKE r'{_DIGITS}'")
 
 
-def is_finite(number: Column | str) -> Column:
+def is_finite(number: str) -> Column:
     """False for infinities and for NaN, which Spark orders above infinity."""
-    return F.abs(number) < math.inf
+    return F.expr(f"abs({number}) < double('infinity')")
 
 
-def finite_or_null(number: Column | str) -> Column:
-    return F.when(is_finite(number), _column(number))
+def finite_or_null(number: str) -> Column:
+    return F.when(is_finite(number), F.expr(number))
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: str) -> Column:
     """A finite decimal number; a sign, an exponent and outer spaces are allowed."""
-    text = _column(text)
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & is_finite(number), number)
+    return _if_like(text, _DECIMAL_NUMBER, finite_or_null(f"try_cast({text} AS double)"))
 
 
-def parse_iso_date(text: Column | str) -> Column:
+def parse_iso_date(text: str) -> Column:
     """A real date written like 2026-05-29."""
-    text = _column(text)
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    return F.expr(iso_date_sql(text))
+
 
+def iso_date_sql(text: str) -> str:
+    """`parse_iso_date` as SQL, for use inside a lambda."""
+    return f"CASE WHEN {text} RLIKE r'{_ISO_DATE}' THEN try_cast({text} AS date) END"
 
-def parse_feed_date(text: Column | str) -> Column:
+
+def parse_feed_date(text: str) -> Column:
     """A real date written like 29-May-2026, with one or two day digits and a month in any case."""
-    text = _column(text)
-    return F.when(text.rlike(_FEED_DATE), F.try_to_date(text, "d-MMM-yyyy"))
+    return _if_like(text, _FEED_DATE, F.expr(f"try_to_date({text}, 'd-MMM-yyyy')"))
 
 
-def clean_code(text: Column | str) -> Column:
+def clean_code(text: str) -> Column:
     """A scheme code without the padding and the trailing ".0" that spreadsheets add."""
-    return F.regexp_replace(F.trim(text), r"\.0\z", "")
+    return F.expr(rf"regexp_replace(trim({text}), r'\.0\z', '')")
 
 
-def valid_code(text: Column | str) -> Column:
+def valid_code(text: str) -> Column:
     """The cleaned scheme code if it is all digits, so "", "nan" and "None" are missing."""
-    code = clean_code(text)
-    return F.when(is_digits(code), code)
+    return F.expr(f"nullif(regexp_extract({text}, r'{_SCHEME_CODE}', 1), '')")
 
 
-def listed_isin(feed_field: Column | str) -> Column:
+def listed_isin(feed_field: str) -> Column:
     """The ISIN in a feed field; the feed writes a missing one as "-" or leaves it empty."""
-    feed_field = _column(feed_field)
-    return F.when(~feed_field.isin("", "-"), feed_field)
+    return F.expr(f"if({feed_field} IN ('', '-'), NULL, {feed_field})")
 
 
 def date_literal(day: dt.date | None) -> Column:
-    return F.lit(day and day.isoformat()).cast("date")
+    return F.expr(f"DATE '{day.isoformat()}'" if day else "date(NULL)")
 
 
 def time_literal(moment: dt.datetime) -> Column:
     """`moment` as a UTC timestamp without a zone; a naive one is taken to be in UTC already."""
     if moment.tzinfo:
         moment = moment.astimezone(dt.UTC).replace(tzinfo=None)
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
+
+
+def _if_like(text: str, pattern: str, value: Column) -> Column:
+    return F.when(F.expr(f"{text} RLIKE r'{pattern}'"), value)

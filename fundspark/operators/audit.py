@@ -8,6 +8,7 @@ from fundspark.operators.series import (
     SERIES_KEY,
     in_date_order,
     is_usable,
+    prices_on,
     with_previous_price,
 )
 from fundspark.schemas import PRICES
@@ -21,10 +22,10 @@ def _latest_quotes(quotes: DataFrame) -> DataFrame:
     return latest_per_key(quotes.select(*SERIES_KEY, "feed_date", "nav"), SERIES_KEY, ["feed_date"])
 
 
-def ignored_corrections(quotes: DataFrame, series: DataFrame) -> DataFrame:
+def ignored_corrections(quotes: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Stored prices that the last feed to quote their date states differently."""
     quoted = pin(_latest_quotes(quotes).withColumnRenamed("nav", "feed_nav"))
-    stored = series.join(quoted, SERIES_KEY, "left_semi").withColumnRenamed("nav", "stored_nav")
+    stored = prices_on(deliveries, quoted).withColumnRenamed("nav", "stored_nav")
     return quoted.join(stored, SERIES_KEY).where("feed_nav != stored_nav")
 
 
@@ -57,7 +58,7 @@ def gaps(series: DataFrame) -> DataFrame:
 
 
 def gap_fillers(
-    series: DataFrame, spans: DataFrame, fetched: DataFrame, quotes: DataFrame
+    deliveries: DataFrame, spans: DataFrame, fetched: DataFrame, quotes: DataFrame
 ) -> DataFrame:
     """Known prices for dates that lie inside a series but are not in it; fetched ones win."""
     offered = fetched.selectExpr(*SERIES_KEY, "nav", "'fetch' AS source").unionByName(
@@ -70,8 +71,7 @@ def gap_fillers(
         .select(*offered.columns)
     )
     # Narrowing the store first keeps it off the side of the anti join that must be held whole.
-    present = series.join(inside, SERIES_KEY, "left_semi")
-    return inside.join(present, SERIES_KEY, "left_anti")
+    return inside.join(prices_on(deliveries, inside), SERIES_KEY, "left_anti")
 
 
 def revisions(deliveries: DataFrame) -> DataFrame:

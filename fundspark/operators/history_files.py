@@ -7,7 +7,7 @@ and `NAV` in any order, and quotes nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.functions.values import is_digits, once, parse_iso_date, parse_number
+from fundspark.functions.values import is_digits, iso_date_sql, once, parse_iso_date, parse_number
 from fundspark.operators.series import SERIES_KEY
 
 _FILE_NAME = r"\A([0-9]+)(?:\.0)?\.csv\z"
@@ -25,17 +25,14 @@ def _judged(files: DataFrame) -> DataFrame:
     """Each file with its `status`, its `rows` split into fields, and where its columns are."""
     lines = F.array_remove(F.split(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), "\r?\n"), "")
     header = F.col("header")
-
-    def has_bad_date(row: Column) -> Column:
-        text = F.get(row, "date_index")
-        return (text != "") & parse_iso_date(text).isNull()
-
+    date_text = "get(row, date_index)"
+    bad_date = f"{date_text} != '' AND {iso_date_sql(date_text)} IS NULL"
     status = (
         F.when(F.isnull("scheme_code"), "bad_name")
         .when(header.isNull(), "unreadable")
         .when(F.isnull("date_index") | F.isnull("nav_index"), "bad_header")
-        .when(F.exists("rows", lambda row: F.size(row) > F.size(header)), "ragged")
-        .when(F.exists("rows", has_bad_date), "bad_date")
+        .when(F.expr("exists(rows, row -> size(row) > size(header))"), "ragged")
+        .when(F.expr(f"exists(rows, row -> {bad_date})"), "bad_date")
         .otherwise("ok")
     )
     return (
@@ -73,8 +70,8 @@ def judge(files: DataFrame) -> DataFrame:
 def price_lines(files: DataFrame) -> DataFrame:
     """The lines of sound files that have both a date and a finite price."""
     typed = F.struct(
-        parse_iso_date(F.get("row", "date_index")).alias("nav_date"),
-        parse_number(F.get("row", "nav_index")).alias("nav"),
+        parse_iso_date("get(row, date_index)").alias("nav_date"),
+        parse_number("get(row, nav_index)").alias("nav"),
     )
     return (
         _judged(files)
@@ -114,9 +111,9 @@ def describe(files: DataFrame) -> DataFrame:
     """The size and the first and last line of each file that `from_series` made."""
     ends = {}
     for end, index in (("first", 2), ("last", -1)):
-        fields = F.split(F.try_element_at("lines", F.lit(index)), ",")
-        ends[f"{end}_date"] = parse_iso_date(F.get(fields, 0))
-        ends[f"{end}_nav"] = parse_number(F.get(fields, 1))
+        fields = f"split(try_element_at(lines, {index}), ',')"
+        ends[f"{end}_date"] = parse_iso_date(f"get({fields}, 0)")
+        ends[f"{end}_nav"] = parse_number(f"get({fields}, 1)")
     return files.withColumn("lines", once(F.array_remove(F.split("content", "\n"), ""))).select(
         F.regexp_extract("file_name", _FILE_NAME, 1).alias("scheme_code"),
         F.col("file_name").alias("path"),

@@ -83,9 +83,9 @@ def backfill_codes(master: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def tracked_codes(completed: DataFrame) -> DataFrame:
-    """Each code of a completed list once, however many entries share it."""
-    return completed.select("scheme_code").dropna().distinct()
+def tracked_codes(master: DataFrame) -> DataFrame:
+    """Each valid code of the list once, however many entries share it."""
+    return master.select(valid_code("scheme_code").alias("scheme_code")).dropna().distinct()
 
 
 def entries_without_prices(master: DataFrame, priced_codes: DataFrame) -> DataFrame:

@@ -51,8 +51,6 @@ class Run:
 
     def _up_to_report(self) -> tuple[DataFrame, JobResult]:
         workspace = self.workspace
-        if not workspace.feeds.has(self.run_date):
-            raise JobStopped(f"the feed of {self.run_date} is not landed")
         lines = workspace.feeds.read([self.run_date])
         completed = master.complete(workspace, self.entries, lines)
         if not completed.counts["entries"]:

@@ -26,11 +26,12 @@ def build_from_keywords(feed: DataFrame, keywords: Sequence[str], path: str) ->
     return _publish(master.match_keywords(feed, keywords), path, ["line_id"])
 
 
-def build_from_registry(workspace: Workspace, feed: DataFrame, funds: DataFrame) -> JobResult:
+def build_from_registry(workspace: Workspace, feed: DataFrame) -> JobResult:
     """Replace the list with the registered funds that the feed lists, by name, if there are any.
 
     Registered funds that got no entry are recorded as "funds_not_listed".
     """
+    funds = workspace.database.funds.read()
     built = _publish(master.match_registry(feed, funds), workspace.master_path, NAME_ORDER)
     left_out = funds.select("isin").join(built.rows.select("isin").distinct(), "isin", "left_anti")
     return built.with_counts(workspace.record(funds_not_listed=left_out))

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fundspark.operators import feed, master, responses, routing
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
-from fundspark.operators.series import SERIES_KEY, endpoints
+from fundspark.operators.series import SERIES_KEY, endpoints, prices_on
 from fundspark.plans.master import build_from_registry
 from fundspark.plans.result import JobResult
 from fundspark.session import pin, pin_and_measure
-from fundspark.sources.remote import HistoryService
+from fundspark.sources.http_client import HttpClient
+from fundspark.sources.remote import HistoryService, LiveHistory, download_feed
 from fundspark.workspace import Workspace
 
 
@@ -26,6 +27,33 @@ def gather_prices(routes: DataFrame, service: HistoryService) -> tuple[DataFrame
     return appended.unionByName(fetched), responses.failures(outcomes)
 
 
+def download_day(
+    workspace: Workspace,
+    entries: DataFrame,
+    run_date: dt.date,
+    client: HttpClient,
+    feed_url: str,
+    history_url: str,
+    rules: RefreshRules = DEFAULT_RULES,
+) -> JobResult:
+    """Download and keep the feed and all that a refresh would request, but change no price.
+
+    Returns the outcome of each request.
+    """
+    if not workspace.feeds.has(run_date):
+        workspace.feeds.land(download_feed(workspace.spark, feed_url, client, run_date))
+    lines = workspace.feeds.read([run_date])
+    codes = master.tracked_codes(master.backfill_codes(entries, lines))
+    routes = routing.route_updates(codes, workspace.store.spans(), feed.quotes(lines), run_date, rules)
+    service = LiveHistory(history_url, client, workspace.responses)
+    outcomes, counts = pin_and_measure(
+        responses.summarise(service.fetch(routing.fetch_ranges(routes))),
+        requests=F.count("*"),
+        requests_failed=F.expr("count_if(NOT succeeded)"),
+    )
+    return JobResult(outcomes, counts)
+
+
 def refresh_history(
     workspace: Workspace,
     entries: DataFrame,
@@ -61,7 +89,7 @@ def redownload_history(
 
     If the download brings no price at all, the service is taken to be down and the store stays.
     """
-    old = workspace.store.series()
+    old = workspace.store.deliveries()
     codes = master.tracked_codes(entries)
     ranges = pin(routing.full_ranges(codes, run_date, rules))
     outcomes = pin(service.fetch(ranges))
@@ -74,7 +102,7 @@ def redownload_history(
     )
     if counts["prices_written"]:
         workspace.store.replace(fetched.selectExpr("0L AS arrival_id", "*"))
-    replaced = old.join(fetched, SERIES_KEY, "left_semi").withColumnRenamed("nav", "old_nav")
+    replaced = prices_on(old, fetched).withColumnRenamed("nav", "old_nav")
     compared = fetched.join(replaced, SERIES_KEY, "left")
     return JobResult(compared, counts, published=counts["prices_written"] > 0)
 
@@ -84,7 +112,6 @@ def onboard_new_funds(
     old_entries: DataFrame,
     lines: DataFrame,
     run_date: dt.date,
-    funds: DataFrame,
     service: HistoryService,
     rules: RefreshRules = DEFAULT_RULES,
 ) -> JobResult:
@@ -92,11 +119,10 @@ def onboard_new_funds(
 
     New funds that still have no price are recorded as "new_funds_without_prices".
     """
-    known = pin(old_entries.select("isin"))
     before = workspace.store.series()
-    rebuilt = build_from_registry(workspace, lines, funds)
+    rebuilt = build_from_registry(workspace, lines)
     refreshed = refresh_history(workspace, rebuilt.rows, lines, run_date, service, rules)
-    newcomers = pin(master.new_entries(rebuilt.rows, known))
+    newcomers = pin(master.new_entries(rebuilt.rows, old_entries))
 
     def of_newcomers(series: DataFrame):
         return series.join(newcomers, "scheme_code", "left_semi").groupBy("scheme_code")

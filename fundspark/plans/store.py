@@ -53,6 +53,6 @@ def repair_gaps(workspace: Workspace, lines: DataFrame, attempts: DataFrame) ->
     """Fill holes inside series from kept feeds and responses. No stored price changes."""
     store = workspace.store
     fetched = responses.fetched_series(responses.outcomes(attempts))
-    found = audit.gap_fillers(store.series(), store.spans(), fetched, feed.quotes(lines))
+    found = audit.gap_fillers(store.deliveries(), store.spans(), fetched, feed.quotes(lines))
     written = store.add(found)
     return JobResult(written, {"prices_written": written.count()})

@@ -57,7 +57,7 @@ def master_from_keywords(
 def master_from_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Build the master list from the registered funds; `position` is the place in the list."""
     inputs = Inputs(spark, folder)
-    built = master_jobs.build_from_registry(inputs.workspace, inputs.current_feed(), inputs["funds"])
+    built = master_jobs.build_from_registry(inputs.workspace, inputs.current_feed())
     return with_position(built.rows, master_jobs.NAME_ORDER)
 
 

@@ -62,6 +62,5 @@ def onboard_new_funds(spark: SparkSession, folder: str) -> DataFrame:
         inputs["master_list"],
         inputs.current_feed(),
         inputs.run_date,
-        inputs["funds"],
         inputs.service(),
     ).rows

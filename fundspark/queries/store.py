@@ -55,7 +55,7 @@ def history_gap_repair(spark: SparkSession, folder: str) -> DataFrame:
 def ignored_feed_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """The stored prices that the feeds state differently."""
     inputs = Inputs(spark, folder)
-    return audit.ignored_corrections(feed.quotes(inputs["feed_lines"]), inputs.series())
+    return audit.ignored_corrections(feed.quotes(inputs["feed_lines"]), inputs["price_history"])
 
 
 def price_revisions(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from fundspark.errors import JobStopped
 from fundspark.functions.horizons import MEASURES
 from fundspark.functions.values import date_literal
 from fundspark.operators.ordering import total_across_slices
+from fundspark.session import pin
 from fundspark.sources import files
 
 # The CSV header of each column, in file order.
@@ -76,8 +77,8 @@ def _in_file_order(cells: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """The master list. If it has no code column, every code is missing."""
-    return _in_file_order(_open(spark, path, "master list"), MASTER_HEADERS)
+    """The master list, pinned so that its file may be replaced. The code column may be absent."""
+    return pin(_in_file_order(_open(spark, path, "master list"), MASTER_HEADERS))
 
 
 def write_master(entries: DataFrame, path: str, order: Sequence[Column | str]) -> None:

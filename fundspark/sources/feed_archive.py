@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundspark.errors import JobStopped
 from fundspark.operators.ordering import distinct_dates
 from fundspark.session import no_rows
 from fundspark.sources import files
@@ -81,6 +82,9 @@ class FeedArchive:
         """One row per part file. Read whole, a file keeps its line order and byte order mark."""
         if not days:
             return no_rows(self._spark, "feed_date date, file_no bigint, lines array<string>")
+        for day in days:
+            if not self.has(day):
+                raise JobStopped(f"the feed of {day} is not landed")
         task, turn = (
             F.regexp_extract("_metadata.file_name", _FILE_NUMBERS, group).cast("bigint")
             for group in (1, 2)
