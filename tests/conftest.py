@@ -16,6 +16,11 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "4",
             "spark.ui.showConsoleProgress": "false",
+            # Jobs this small spend more time in the optimizing compiler than it saves.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+            ),
+            "spark.driver.memory": "4g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,12 +1,19 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import csv
 import datetime as dt
+import io
+import itertools
 import math
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from fundspark.schemas import INPUT_SCHEMAS
 
@@ -22,6 +29,10 @@ _ARROW_TYPES = {
 }
 
 
+class Outage(Exception):
+    """Stands for a job being stopped."""
+
+
 def arrow_table(schema, rows):
     """Rows as tuples or dicts, for an input table's name or a schema. Dates may be ISO text."""
     kinds = dict(column.split() for column in INPUT_SCHEMAS.get(schema, schema).split(","))
@@ -50,6 +61,38 @@ def values(rows, *columns):
     return _sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def physical_plan(rows):
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
+def csv_rows(folder):
+    """The header and the rows of a folder of CSV parts, as a reader outside Spark sees them."""
+    parts = []
+    for path in sorted(Path(folder).glob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as text:
+            parts.append(list(csv.reader(text)))
+    return parts[0][0], [row for part in parts for row in part[1:]]
+
+
+@contextlib.contextmanager
+def failing(owner, name, after_calls=0, once_done=False):
+    """Make `owner.name` raise `Outage` after some calls, either before or after doing its work."""
+    real, calls = getattr(owner, name), itertools.count()
+
+    def fail(*arguments, **keywords):
+        if next(calls) < after_calls:
+            return real(*arguments, **keywords)
+        if once_done:
+            real(*arguments, **keywords)
+        raise Outage
+
+    with mock.patch.object(owner, name, fail), pytest.raises((Outage, StreamingQueryException)) as end:
+        yield
+    assert "Outage" in end.exconly()
+
+
 def run_sql(folder, statement):
     connection = duckdb.connect()
     for name in INPUT_SCHEMAS:
