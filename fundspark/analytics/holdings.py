@@ -41,7 +41,9 @@ def sector_exposure(registered: DataFrame) -> DataFrame:
         .join(fund_counts, "fund_type")
         .selectExpr("fund_type", "sector", "total / funds AS type_weight")
     )
-    return exposures.join(averages, ["fund_type", "sector"]).select(*exposures.columns, "type_weight")
+    return exposures.join(averages, ["fund_type", "sector"]).select(
+        *exposures.columns, "type_weight"
+    )
 
 
 def instrument_ownership(registered: DataFrame) -> DataFrame:
@@ -126,6 +128,8 @@ def look_through(held: DataFrame) -> tuple[DataFrame, DataFrame]:
         .withColumnRenamed("instrument_isin", "sleeve")
         .join(direct, "sleeve")
         .groupBy(*HOLDINGS.key)
-        .agg(F.expr("sum(weight / 100 * direct_weight) AS weight"), F.expr("max(depth) + 1 AS depth"))
+        .agg(
+            F.expr("sum(weight / 100 * direct_weight) AS weight"), F.expr("max(depth) + 1 AS depth")
+        )
     )
     return instruments, circular

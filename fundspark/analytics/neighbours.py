@@ -47,7 +47,9 @@ def weekly_profiles(series: DataFrame) -> DataFrame:
         .where(f"map_contains_key(changes, {WEEKS})")
         .withColumn(
             "moves",
-            once(F.expr(f"transform(sequence(0, {WEEKS - 1}), w -> coalesce(changes[w], 0) - mean)")),
+            once(
+                F.expr(f"transform(sequence(0, {WEEKS - 1}), w -> coalesce(changes[w], 0) - mean)")
+            ),
         )
         .where("array_min(moves) < array_max(moves)")
         .withColumn("norm", once(F.expr("sqrt(aggregate(moves, 0d, (total, x) -> total + x * x))")))

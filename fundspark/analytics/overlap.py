@@ -49,9 +49,13 @@ def _group_copies(held: DataFrame) -> DataFrame:
     """Each fund with its `portfolio`: the least ISIN among the `copies` that hold just the same."""
     digest = (F.bit_xor(F.xxhash64(F.lit(seed), "instrument_isin", "weight")) for seed in (1, 2))
     funds = held.groupBy("isin").agg(
-        F.struct(*digest).alias("digest"), F.count("*").alias("size"), F.sum("weight").alias("total")
+        F.struct(*digest).alias("digest"),
+        F.count("*").alias("size"),
+        F.sum("weight").alias("total"),
+    )
+    groups = funds.groupBy("digest").agg(
+        F.min("isin").alias("portfolio"), F.count("*").alias("copies")
     )
-    groups = funds.groupBy("digest").agg(F.min("isin").alias("portfolio"), F.count("*").alias("copies"))
     return funds.join(groups, "digest").drop("digest")
 
 
@@ -72,7 +76,9 @@ def _candidates(items: DataFrame) -> DataFrame:
     probes = kept.where("holders > 1").join(set_aside, "portfolio")
     one, other = (
         probes.selectExpr(
-            "instrument_isin", "holders", f"struct(size, portfolio, weight, needed, aside) AS {side}"
+            "instrument_isin",
+            "holders",
+            f"struct(size, portfolio, weight, needed, aside) AS {side}",
         )
         for side in ("a", "b")
     )
@@ -124,8 +130,8 @@ def _close_pairs(held: DataFrame, needed: Column, qualifies: Column) -> DataFram
         "total AS overlap",
         "2 * size AS sizes",
     )
-    pairs = between.unionByName(within).withColumn("overlap", F.round("overlap", 6)).where(qualifies)
-    return _as_fund_pairs(pairs, members)
+    pairs = between.unionByName(within).withColumn("overlap", F.round("overlap", 6))
+    return _as_fund_pairs(pairs.where(qualifies), members)
 
 
 def _as_fund_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:

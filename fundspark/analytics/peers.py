@@ -1,6 +1,6 @@
 """Funds compared with their peers, their house and their benchmark.
 
-`series` here is one price per `isin` and `nav_date`, from the database's price table.
+Prices here come from the database's price table, so they are owned by an `isin`.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from fundspark.functions.horizons import ONE_YEAR
 from fundspark.functions.values import finite_or_null, is_finite
 from fundspark.operators.ordering import latest_per_key, with_position
-from fundspark.operators.returns import latest_lookbacks
-from fundspark.operators.series import in_date_order
+from fundspark.operators.returns import latest_lookbacks, lookback_prices
+from fundspark.operators.series import in_date_order, price_series
 from fundspark.session import pin
 
 INDEX_BASE = 100
@@ -22,19 +22,20 @@ def _latest_factsheets(uploads: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def category_ranks(series: DataFrame, funds: DataFrame) -> DataFrame:
+def category_ranks(deliveries: DataFrame, funds: DataFrame) -> DataFrame:
     """Each fund's rank by one-year return among the funds of its type and subtype.
 
     Ranks and the exact median both come from a numbering that is spread over range slices, so a
     category may be of any size.
     """
     yearly = (
-        latest_lookbacks(series, "isin", [ONE_YEAR])
+        latest_lookbacks(lookback_prices(deliveries, "isin", [ONE_YEAR]), "isin", [ONE_YEAR])
         .selectExpr("isin", "last_date AS nav_date", f"{ONE_YEAR.absolute_return} AS return_1y")
         .where("return_1y IS NOT NULL")
     )
     # As a struct, a category with a null subtype still joins with itself.
-    peers = pin(yearly.join(funds.selectExpr("isin", "(fund_type, fund_subtype) AS category"), "isin"))
+    categories = funds.selectExpr("isin", "(fund_type, fund_subtype) AS category")
+    peers = pin(yearly.join(categories, "isin"))
     placed = pin(with_position(peers, [F.desc("return_1y"), "isin"], ["category"]))
     ties = placed.groupBy("category", "return_1y").agg(
         F.min("position").alias("peer_rank"), F.max("position").alias("last_place")
@@ -112,15 +113,17 @@ def house_rollup(funds: DataFrame, factsheets: DataFrame, returns: DataFrame) ->
     )
 
 
-def benchmark_tracking(series: DataFrame, factsheets: DataFrame) -> DataFrame:
+def benchmark_tracking(deliveries: DataFrame, factsheets: DataFrame) -> DataFrame:
     """Each fund's excess return, beta and tracking error on the dates it shares with its benchmark.
 
     The join is on benchmark and date together, which spreads a popular benchmark over its dates.
     """
-    positive = series.where("nav > 0")
-    named = _latest_factsheets(factsheets, "benchmark_isin").where("isin != benchmark_isin")
-    benchmarks = positive.selectExpr("isin AS benchmark_isin", "nav_date", "nav AS level").join(
-        named.select("benchmark_isin").distinct(), "benchmark_isin", "left_semi"
+    named = pin(_latest_factsheets(factsheets, "benchmark_isin").where("isin != benchmark_isin"))
+    positive = price_series(deliveries, "isin").where("nav > 0")
+    benchmarks = pin(
+        price_series(deliveries, "isin", only=named.selectExpr("benchmark_isin AS isin"))
+        .where("nav > 0")
+        .selectExpr("isin AS benchmark_isin", "nav_date", "nav AS level")
     )
     own = in_date_order("isin")
 

@@ -94,7 +94,9 @@ def drawdowns(positive: DataFrame) -> DataFrame:
         positive.withColumn("peak", F.max("nav").over(so_far))
         .withColumn("drawdown", F.expr("nav / peak - 1"))
         .withColumn("worst", F.min(fall).over(whole))
-        .selectExpr("*", "worst.nav_date AS trough", "if(nav >= worst.peak, nav_date, NULL) AS high")
+        .selectExpr(
+            "*", "worst.nav_date AS trough", "if(nav >= worst.peak, nav_date, NULL) AS high"
+        )
         .groupBy("scheme_code")
         .agg(
             F.min("drawdown").alias("max_drawdown"),
@@ -133,7 +135,9 @@ def _growth_factor(years: Column, value: Column) -> Column:
         def add(sums: Column, t: Column) -> Column:
             term = F.exp(state.x * t - sums.largest)
             return F.struct(
-                sums.largest, (sums.total + term).alias("total"), (sums.slope + t * term).alias("slope")
+                sums.largest,
+                (sums.total + term).alias("total"),
+                (sums.slope + t * term).alias("slope"),
             )
 
         def finish(sums: Column) -> Column:
@@ -149,7 +153,7 @@ def _growth_factor(years: Column, value: Column) -> Column:
 
 
 def monthly_plans(positive: DataFrame) -> DataFrame:
-    """The outcome of investing 1 at each month's first price, and the yearly rate that it earned."""
+    """The outcome of investing 1 at each month's first price, and the yearly rate it earned."""
     months = positive.groupBy("scheme_code", F.trunc("nav_date", "month")).agg(
         F.min("nav_date").alias("bought_on"),
         F.min_by("nav", "nav_date").alias("bought_at"),
@@ -171,7 +175,9 @@ def monthly_plans(positive: DataFrame) -> DataFrame:
             F.count("*").alias("instalments"),
             F.sum("worth").alias("final_value"),
             F.expr(f"sum(worth) {held} AS held_value"),
-            F.expr(f"collect_list(datediff(nav_date, bought_on) / {DAYS_PER_YEAR}d) {held} AS years"),
+            F.expr(
+                f"collect_list(datediff(nav_date, bought_on) / {DAYS_PER_YEAR}d) {held} AS years"
+            ),
         )
         .where(F.col("instalments") >= MIN_INSTALMENTS)
         .select(

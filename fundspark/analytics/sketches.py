@@ -41,7 +41,10 @@ def store_coverage(deliveries: DataFrame) -> DataFrame:
         .groupBy(F.trunc("nav_date", "month").alias("month"))
         .agg(
             F.count("*").alias("row_count"),
-            *(F.hll_sketch_agg(item, _REGISTER_BITS).alias(name) for name, item in sketches.items()),
+            *(
+                F.hll_sketch_agg(item, _REGISTER_BITS).alias(name)
+                for name, item in sketches.items()
+            ),
         )
         .selectExpr("*", f"explode({periods}) AS period")
         .groupBy("period")

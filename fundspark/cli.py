@@ -19,8 +19,9 @@ from fundspark.plans import master, refresh, report, store, sync
 from fundspark.plans.daily import Run
 from fundspark.plans.result import JobResult
 from fundspark.schemas import FACTSHEETS, HOLDINGS
-from fundspark.session import build_session
+from fundspark.session import build_session, pin_scope
 from fundspark.sources import csv_files, history_folder, jdbc
+from fundspark.sources.feed_archive import stream_feed_files
 from fundspark.sources.http_client import HttpClient
 from fundspark.sources.remote import HistoryService, LiveHistory, RecordedHistory, download_feed
 from fundspark.sources.tables import read_table, stream_table
@@ -32,6 +33,12 @@ log = logging.getLogger(__name__)
 # A JDBC URL may hold a password, so it is not taken from the command line.
 DATABASE_VARIABLE = "FUNDSPARK_JDBC_URL"
 
+_UPLOADS = {
+    "factsheets": (FACTSHEETS, "factsheet_uploads"),
+    "holdings": (HOLDINGS, "holding_uploads"),
+}
+_STREAMS = ("feed-ingest", "daily-cycle", "returns", "late-prices", "fetch-health")
+
 
 class Invocation:
     """The inputs that the options name, each opened when a command first asks for it."""
@@ -63,6 +70,11 @@ class Invocation:
     def stream(self, name: str) -> DataFrame:
         return stream_table(self.spark, self.require("tables"), name)
 
+    def arriving_feeds(self) -> DataFrame:
+        if self.options.feed_folder:
+            return stream_feed_files(self.spark, self.options.feed_folder)
+        return self.stream("feed_lines")
+
     def entries(self) -> DataFrame:
         return csv_files.read_master(self.spark, self.workspace.master_path)
 
@@ -156,7 +168,8 @@ def sync_database(call: Invocation) -> JobResult:
         return sync.sync_history(workspace, call.entries(), call.run_time, options.clear)
     if options.clear:
         raise JobStopped("a daily load never clears; --clear needs --historical")
-    current = csv_files.read_report(call.spark, options.report or workspace.report_path, call.run_date)
+    path = options.report or workspace.report_path
+    current = csv_files.read_report(call.spark, path, call.run_date)
     return sync.sync_daily(workspace, current, call.run_time)
 
 
@@ -190,18 +203,16 @@ def repair_gaps(call: Invocation) -> JobResult:
 
 
 def watch(call: Invocation) -> None:
-    """Run a stream over the files that arrive in one of the input tables."""
+    """Run a stream over the feeds, prices or responses that arrive as files."""
     workspace, poll_every = call.workspace, None if call.options.once else call.options.every
     match call.options.stream:
         case "feed-ingest":
-            codes = tracked_codes(call.entries())
-            query = feeds.start_ingest(
-                workspace, call.stream("feed_lines"), codes, call.rules, poll_every
-            )
+            lines, codes = call.arriving_feeds(), tracked_codes(call.entries())
+            query = feeds.start_ingest(workspace, lines, codes, call.rules, poll_every)
         case "daily-cycle":
-            codes = tracked_codes(call.entries())
+            lines, codes = call.arriving_feeds(), tracked_codes(call.entries())
             query = feeds.start_daily_cycle(
-                workspace, call.stream("feed_lines"), codes, call.service(), call.rules, poll_every
+                workspace, lines, codes, call.service(), call.rules, poll_every
             )
         case "returns":
             funds = workspace.database.funds.read()
@@ -224,10 +235,6 @@ def run_query(call: Invocation) -> None:
         rows.show(truncate=False)
 
 
-_UPLOADS = {"factsheets": (FACTSHEETS, "factsheet_uploads"), "holdings": (HOLDINGS, "holding_uploads")}
-_STREAMS = ("feed-ingest", "daily-cycle", "returns", "late-prices", "fetch-health")
-
-
 def _shared_options() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     add = shared.add_argument_group("shared options").add_argument
@@ -238,7 +245,9 @@ def _shared_options() -> argparse.ArgumentParser:
     add("--feed-url", help="where to download the feed; default: take it from --tables")
     add("--history-url", help="the history service; default: the responses in --tables")
     add("--connections", type=int, default=HttpClient.connections, help="parallel requests")
-    add("--max-gap-days", type=int, default=DEFAULT_RULES.max_gap_days, help="for appending a quote")
+    add(
+        "--max-gap-days", type=int, default=DEFAULT_RULES.max_gap_days, help="for appending a quote"
+    )
     add("--history-days", type=int, default=DEFAULT_RULES.history_days, help="of a full download")
     add("--batch-size", type=int, default=jdbc.DEFAULT_BATCH_SIZE, help="rows per database batch")
     return shared
@@ -280,6 +289,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("repair-gaps", repair_gaps)
     add = command("watch", watch)
     add("stream", choices=_STREAMS)
+    add("--feed-folder", help="where feeds arrive as text files with their date in the name")
     add("--every", default="1 minute", help="how often to look for new files")
     add("--once", action="store_true", help="stop after catching up")
     add = command("query", run_query)
@@ -293,8 +303,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundspark").setLevel(logging.INFO)
+    spark = build_session()
     try:
-        result = options.handler(Invocation(build_session(), options))
+        with pin_scope(spark):
+            result = options.handler(Invocation(spark, options))
     except JobStopped as reason:
         log.error("stopped: %s", reason)
         return 1

@@ -32,6 +32,11 @@ def strip(text: str) -> Column:
     return F.btrim(F.expr(text), F.lit(ASCII_WHITE_SPACE))
 
 
+def split_lines(text: str) -> Column:
+    """The lines of `text`, split at line feeds only, so that carriage returns stay."""
+    return F.expr(rf"split(regexp_replace({text}, r'\n\z', ''), '\n')")
+
+
 def is_digits(text: str) -> Column:
     return F.expr(f"{text} RLIKE r'{_DIGITS}'")
 

@@ -44,7 +44,9 @@ def score_prices(series: DataFrame) -> DataFrame:
         .withColumn("deciles", F.percentile_approx("move", [0.1, 0.5, 0.9]).over(whole))
         .withColumn("deviation", F.expr(f"(move - days * deciles[1]) / ({spread} * sqrt(days))"))
         .drop("deciles")
-        .withColumns({"before": F.lag("deviation").over(own), "after": F.lead("deviation").over(own)})
+        .withColumns(
+            {"before": F.lag("deviation").over(own), "after": F.lead("deviation").over(own)}
+        )
     )
 
     def undone_by(other: str) -> str:

@@ -24,16 +24,23 @@ def fund_returns(series: DataFrame) -> DataFrame:
 
 def traits(returns: DataFrame, *more: Column) -> DataFrame:
     """One row per fund with enough returns. Medians keep a slipped price from colouring it."""
+
+    def middle(ordered: str) -> Column:
+        return F.expr(f"({ordered}[(return_count - 1) DIV 2] + {ordered}[return_count DIV 2]) / 2")
+
+    # A fund has at most one return per day, and sorting so few is much cheaper than `median`.
     return (
         returns.groupBy("isin")
         .agg(
             F.count("*").alias("return_count"),
-            F.median("daily_return").alias("median_return"),
-            F.median(F.abs("daily_return")).alias("median_move"),
+            F.sort_array(F.collect_list("daily_return")).alias("returns"),
             F.expr("count_if(daily_return < 0) / count(*) AS down_share"),
             *more,
         )
         .where(F.col("return_count") >= MIN_RETURNS)
+        .withColumn("moves", F.expr("sort_array(transform(returns, change -> abs(change)))"))
+        .withColumns({"median_return": middle("returns"), "median_move": middle("moves")})
+        .drop("returns", "moves")
     )
 
 
@@ -45,6 +52,10 @@ def cluster_funds(series: DataFrame, groups: int = 5) -> DataFrame:
     if found["funds"] < 2:
         return funds.withColumn("cluster_id", F.lit(0))
     raw = VectorAssembler(inputCols=list(TRAITS), outputCol="raw").transform(funds)
-    scaled = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(raw).transform(raw)
-    model = KMeans(k=groups, maxIter=_MAX_ITERATIONS, seed=_SEED, predictionCol="cluster_id")
+    scaler = StandardScaler(inputCol="raw", outputCol="features", withMean=True)
+    scaled = scaler.fit(raw).transform(raw)
+    # The default solver fails when there are fewer distinct funds than groups.
+    model = KMeans(
+        k=groups, maxIter=_MAX_ITERATIONS, seed=_SEED, solver="row", predictionCol="cluster_id"
+    )
     return model.fit(scaled).transform(scaled).select(*funds.columns, "cluster_id")

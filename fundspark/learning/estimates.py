@@ -18,6 +18,8 @@ _MAX_MOVE = 0.25
 # the sum leaves no trace of it.
 _UNIT = 1e-8
 
+_SPAN = ("previous_date", "nav_date")
+
 
 def _tamed_returns(series: DataFrame, last_date: dt.date | None, test_days: int) -> DataFrame:
     """Daily returns with a `move` that is clipped to what the fund did before the test period."""
@@ -29,34 +31,35 @@ def _tamed_returns(series: DataFrame, last_date: dt.date | None, test_days: int)
         .withColumns(
             {
                 "known_returns": F.count(size_before).over(own),
-                "bound": F.least(3 * F.percentile(size_before, 0.9).over(own), F.lit(_MAX_MOVE)),
+                "bound": F.least(
+                    3 * F.percentile_approx(size_before, 0.9).over(own), F.lit(_MAX_MOVE)
+                ),
             }
         )
         .where(F.col("known_returns") >= MIN_RETURNS)
-        .withColumn("move", F.expr("greatest(-bound, least(bound, daily_return))"))
+        .withColumn(
+            "units", F.expr(f"bigint(greatest(-bound, least(bound, daily_return)) / {_UNIT})")
+        )
         .drop("known_returns", "bound", "daily_return")
     )
 
 
-def _with_peer_moves(returns: DataFrame, funds: DataFrame) -> DataFrame:
-    """Each return with the mean move, over the same days, of the other funds in each `circle`.
-
-    A fund's three circles are its subtype, its type and all funds.
-    """
+def _in_circles(returns: DataFrame) -> DataFrame:
+    """Each return once per `circle` of peers: the fund's subtype, its type and all funds."""
     circles = "array(xxhash64(2, fund_type, fund_subtype), xxhash64(1, fund_type), 0)"
-    members = returns.join(funds.select("isin", "fund_type", "fund_subtype"), "isin", "left").selectExpr(
-        "isin",
-        "previous_date",
-        "nav_date",
-        "in_test",
-        "move",
-        f"bigint(move / {_UNIT}) AS units",
-        f"explode({circles}) AS circle",
+    return returns.selectExpr("*", f"explode({circles}) AS circle")
+
+
+def _circle_totals(returns: DataFrame) -> DataFrame:
+    """Per circle and pair of dates, the number of funds that moved and the sum of their moves."""
+    by_category = returns.groupBy("fund_type", "fund_subtype", *_SPAN).agg(
+        F.sum("units").alias("total"), F.count("*").alias("funds")
     )
-    span = ["circle", "previous_date", "nav_date"]
-    totals = members.groupBy(*span).agg(F.sum("units").alias("total"), F.count("*").alias("funds"))
-    return members.join(totals.where("funds > 1"), span).withColumn(
-        "peer_move", F.expr(f"(total - units) * {_UNIT} / (funds - 1)")
+    return (
+        _in_circles(by_category)
+        .groupBy("circle", *_SPAN)
+        .agg(F.sum("total").alias("total"), F.sum("funds").alias("funds"))
+        .where("funds > 1")
     )
 
 
@@ -68,9 +71,17 @@ def estimate_prices(
     From the earlier days, each fund's move is regressed on that of each of its circles of peers.
     An estimate uses the best-fitting circle that has moved that day, or else the previous price.
     """
-    returns = pin(_tamed_returns(series, last_date, test_days))
+    categories = funds.select("isin", "fund_type", "fund_subtype")
+    returns = pin(_tamed_returns(series, last_date, test_days).join(categories, "isin", "left"))
+    compared = (
+        _in_circles(returns)
+        .join(pin(_circle_totals(returns)), ["circle", *_SPAN])
+        .selectExpr(
+            "*", f"units * {_UNIT} AS move", f"(total - units) * {_UNIT} / (funds - 1) AS peer_move"
+        )
+    )
     fits = (
-        _with_peer_moves(returns.where("NOT in_test"), funds)
+        compared.where("NOT in_test")
         .groupBy("isin", "circle")
         .agg(
             F.regr_intercept("move", "peer_move").alias("drift"),
@@ -79,7 +90,7 @@ def estimate_prices(
         )
     )
     guesses = (
-        _with_peer_moves(returns.where("in_test"), funds)
+        compared.where("in_test")
         .join(fits, ["isin", "circle"])
         .groupBy("isin", "nav_date")
         .agg(F.expr("max_by(drift + beta * peer_move, explained) AS guess"))
@@ -89,6 +100,10 @@ def estimate_prices(
         returns.where("in_test")
         .join(guesses, ["isin", "nav_date"], "left")
         .selectExpr(
-            "isin", "nav_date", "nav", "previous_nav", f"previous_nav * (1 + {change}) AS estimated_nav"
+            "isin",
+            "nav_date",
+            "nav",
+            "previous_nav",
+            f"previous_nav * (1 + {change}) AS estimated_nav",
         )
     )

@@ -1,9 +1,7 @@
 """A fund's type as its price movements suggest it, to find misfiled registry entries."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -12,13 +10,13 @@ from pyspark.sql import functions as F
 
 from fundspark.learning.behaviour import TRAITS, fund_returns, traits
 from fundspark.operators.ordering import with_position
-from fundspark.session import pin, pin_and_measure
+from fundspark.session import pin, pin_and_measure, together
 
 _FOLDS = 4
-_FOREST = {"numTrees": 30, "maxDepth": 6, "seed": 7}
+_FOREST = {"numTrees": 30, "maxDepth": 6, "bootstrap": False, "seed": 7}
 
 _MORE_TRAITS = {
-    "large_move": "percentile(abs(daily_return), 0.9)",
+    "mean_move": "avg(least(abs(daily_return), 0.05))",
     "flat_share": "count_if(daily_return = 0) / count(*)",
     "weekend_share": "count_if(weekday(nav_date) >= 5) / count(*)",
     "with_market": "avg(signum(daily_return) * breadth)",
@@ -46,7 +44,9 @@ def predict_types(series: DataFrame, funds: DataFrame) -> DataFrame:
     examples, found = pin_and_measure(_examples(series, funds), funds=F.count("*"))
     folds = min(_FOLDS, found["funds"])
     if folds < 2:
-        return examples.selectExpr(*known, "string(NULL) AS predicted_type", "double(NULL) AS confidence")
+        return examples.selectExpr(
+            *known, "string(NULL) AS predicted_type", "double(NULL) AS confidence"
+        )
 
     # Dealing in order of risk gives every fold the whole range of funds, without reading labels.
     dealt = pin(with_position(examples, ["median_move", "isin"]))
@@ -54,16 +54,16 @@ def predict_types(series: DataFrame, funds: DataFrame) -> DataFrame:
     types = StringIndexer(
         inputCol="fund_type", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"
     ).fit(dealt)
-    rows = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(types.transform(dealt))
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    rows = assembler.transform(types.transform(dealt))
 
-    @inheritable_thread_target(series.sparkSession)
     def predict(fold: int) -> DataFrame:
         held_out = F.col("position") % folds == fold
-        forest = RandomForestClassifier(**_FOREST, bootstrap=False).fit(rows.where(~held_out))
+        forest = RandomForestClassifier(**_FOREST).fit(rows.where(~held_out))
         return forest.transform(rows.where(held_out))
 
-    with ThreadPoolExecutor(folds) as pool:
-        predictions = reduce(DataFrame.unionByName, pool.map(predict, range(folds)))
+    by_fold = together(*(partial(predict, fold) for fold in range(folds)))
+    predictions = reduce(DataFrame.unionByName, by_fold)
     names = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels)
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     return names.transform(predictions).select(*known, "predicted_type", confidence)

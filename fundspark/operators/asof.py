@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fundspark.operators.series import price_series
+
 # Dates are numbered as if every month had 32 days. Going back a calendar month is then a fixed
 # step, and a target such as 31 February falls just after the real end of its month.
 _SLOTS_PER_MONTH = 32
@@ -27,7 +29,7 @@ def until_months_ago(months: int) -> WindowSpec:
     return in_calendar_order().rangeBetween(Window.unboundedPreceding, -months * _SLOTS_PER_MONTH)
 
 
-def asof_join(requests: DataFrame, series: DataFrame) -> DataFrame:
+def asof_join(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Give each request the price in force on its `target_date` and that price's age, or nulls.
 
     Each distinct scheme and target is looked up once, by sorting it in among that scheme's
@@ -35,7 +37,7 @@ def asof_join(requests: DataFrame, series: DataFrame) -> DataFrame:
     """
     key = ["scheme_code", "target_date"]
     targets = requests.select(*key).dropna().distinct()
-    prices = series.join(requests.select("scheme_code").distinct(), "scheme_code", "left_semi")
+    prices = price_series(deliveries, only=requests)
     timeline = prices.select(
         "scheme_code",
         F.col("nav_date").alias("target_date"),
@@ -52,5 +54,8 @@ def asof_join(requests: DataFrame, series: DataFrame) -> DataFrame:
         .select(*key, "found.*")
     )
     return requests.join(answers, key, "left").select(
-        *requests.columns, "nav_date", "nav", F.datediff("target_date", "nav_date").alias("age_days")
+        *requests.columns,
+        "nav_date",
+        "nav",
+        F.datediff("target_date", "nav_date").alias("age_days"),
     )

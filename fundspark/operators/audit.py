@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundspark.operators import day_blocks
 from fundspark.operators.ordering import latest_per_key, range_slices
 from fundspark.operators.series import (
     SERIES_KEY,
@@ -77,11 +78,9 @@ def gap_fillers(
 def revisions(deliveries: DataFrame) -> DataFrame:
     """The dates that were delivered with different prices, and how the price changed."""
     usable = deliveries.where(is_usable())
-    revised = pin(
-        usable.groupBy(*SERIES_KEY)
-        .agg(F.min("nav").alias("low_nav"), F.max("nav").alias("high_nav"))
-        .where("low_nav < high_nav")
-    )
+    extremes = {"low_nav": "min(nav)", "high_nav": "max(nav)"}
+    blocks = day_blocks.pack(usable, "scheme_code", **extremes)
+    revised = pin(day_blocks.unpack(blocks, "scheme_code", *extremes).where("low_nav < high_nav"))
     runs = range_slices(
         usable.join(revised, SERIES_KEY, "left_semi"), [*SERIES_KEY, "arrival_id"]
     ).selectExpr("*", "1L AS deliveries", "0L AS changes", "nav AS first_nav", "nav AS final_nav")

@@ -17,13 +17,21 @@ from fundspark.functions.values import (
     once,
     parse_feed_date,
     parse_number,
+    split_lines,
     strip,
 )
-from fundspark.operators.ordering import distinct_dates, latest_per_key
+from fundspark.operators.ordering import latest_per_key
 
 FIELDS = ("scheme_code", "payout_field", "reinvest_field", "scheme_name", "nav_text", "date_text")
 
 
+def lines_of(feeds: DataFrame) -> DataFrame:
+    """The lines of feeds that are given whole, as `(feed_date, body)`."""
+    return feeds.select(
+        "feed_date", F.posexplode(split_lines("body")).alias("index", "line_text")
+    ).selectExpr("bigint(index) AS line_id", "feed_date", "line_text")
+
+
 def on_date(rows: DataFrame, feed_date: dt.date | None) -> DataFrame:
     """The lines or quotes of one feed."""
     return rows.where(F.col("feed_date") == date_literal(feed_date))
@@ -125,42 +133,46 @@ def isin_codes(lines: DataFrame) -> DataFrame:
     )
 
 
+def _feed_calendar(lines: DataFrame) -> DataFrame:
+    """Each feed's date with those of the feeds before and after it: one row per day at most."""
+    return (
+        lines.agg(F.sort_array(F.collect_set("feed_date")).alias("dates"))
+        .selectExpr("dates", "posexplode(dates) AS (turn, feed_date)")
+        .selectExpr(
+            "feed_date",
+            "get(dates, turn - 1) AS previous_feed",
+            "get(dates, turn + 1) AS next_feed",
+        )
+    )
+
+
 def scheme_changes(lines: DataFrame) -> DataFrame:
     """The schemes that each feed added, removed or changed, compared with the feed before it."""
-    feed_dates = distinct_dates(lines, "feed_date")
-    calendar = F.array(*map(date_literal, feed_dates)).cast("array<date>")
-    entry = F.struct(
-        listed_isin("payout_field").alias("payout"),
-        listed_isin("reinvest_field").alias("reinvest"),
-        F.col("scheme_name").alias("name"),
-    )
+    parts = {
+        "payout": listed_isin("payout_field"),
+        "reinvest": listed_isin("reinvest_field"),
+        "name": F.col("scheme_name"),
+    }
+    entry = F.struct(*(value.alias(part) for part, value in parts.items()))
     listed = data_lines(lines).select("feed_date", "scheme_code", "line_id", entry.alias("entry"))
-    entries = latest_per_key(listed, ["scheme_code", "feed_date"], ["line_id"]).withColumn(
-        "feed_no", F.array_position(calendar, F.col("feed_date")).cast("int")
-    )
+    feeds = Window.partitionBy("scheme_code").orderBy("feed_date")
+    was_listed = F.lag("feed_date").over(feeds) == F.col("previous_feed")
+    stays_listed = F.lead("feed_date").over(feeds) == F.col("next_feed")
     # An entry speaks for its own feed and, if the next feed lacks the scheme, for that one too.
-    feeds = Window.partitionBy("scheme_code").orderBy("feed_no")
-    comparisons = entries.withColumns(
-        {
-            "before": F.first("entry").over(feeds.rangeBetween(-1, -1)),
-            "stays": F.count("*").over(feeds.rangeBetween(1, 1)) > 0,
-        }
-    ).selectExpr(
-        "scheme_code",
-        "stack(2, feed_no, before, entry, feed_no + 1, if(stays, NULL, entry), NULL)"
-        " AS (feed_no, old, new)",
-    )
-    return comparisons.where(
-        F.col("feed_no").between(2, len(feed_dates)) & ~F.equal_null("old", "new")
-    ).select(
-        F.try_element_at(calendar, F.col("feed_no")).alias("feed_date"),
-        "scheme_code",
-        F.expr(
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
-        ).alias("change"),
-        *(
-            F.col(f"{side}.{part}").alias(f"{side}_{part}")
-            for side in ("old", "new")
-            for part in ("payout", "reinvest", "name")
-        ),
+    comparisons = "stack(2, feed_date, before, entry, next_feed, if(stays, NULL, entry), NULL)"
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    return (
+        latest_per_key(listed, ["scheme_code", "feed_date"], ["line_id"])
+        .join(F.broadcast(_feed_calendar(lines)), "feed_date")
+        .withColumns(
+            {"before": F.when(was_listed, F.lag("entry").over(feeds)), "stays": stays_listed}
+        )
+        .selectExpr("*", f"{comparisons} AS (compared_on, old, new)")
+        .where("compared_on > coalesce(previous_feed, feed_date) AND old IS DISTINCT FROM new")
+        .selectExpr(
+            "compared_on AS feed_date",
+            "scheme_code",
+            f"{change} AS change",
+            *(f"{side}.{part} AS {side}_{part}" for side in ("old", "new") for part in parts),
+        )
     )

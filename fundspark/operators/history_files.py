@@ -21,6 +21,12 @@ def _index_of_only(header: Column, name: str) -> Column:
     return F.when(is_single, F.array_position(header, name).cast("int") - 1)
 
 
+def with_code(files: DataFrame) -> DataFrame:
+    """Add the `scheme_code` that a file's name gives; null if it gives none."""
+    code = F.nullif(F.regexp_extract("file_name", _FILE_NAME, 1), F.lit(""))
+    return files.withColumn("scheme_code", code)
+
+
 def _judged(files: DataFrame) -> DataFrame:
     """Each file with its `status`, its `rows` split into fields, and where its columns are."""
     lines = F.array_remove(F.split(F.regexp_replace("content", _BYTE_ORDER_MARK, ""), "\r?\n"), "")
@@ -38,7 +44,7 @@ def _judged(files: DataFrame) -> DataFrame:
     return (
         files.select(
             "file_name",
-            F.nullif(F.regexp_extract("file_name", _FILE_NAME, 1), F.lit("")).alias("scheme_code"),
+            "scheme_code",
             once(F.transform(lines, lambda line: F.split(line, ","))).alias("lines"),
         )
         .selectExpr(
@@ -59,7 +65,7 @@ def judge(files: DataFrame) -> DataFrame:
 
     A bad date is such a flaw, as it suggests a damaged file. A bad price only loses its line.
     """
-    return _judged(files).selectExpr(
+    return _judged(with_code(files)).selectExpr(
         "file_name",
         "scheme_code",
         "status",
@@ -73,8 +79,11 @@ def price_lines(files: DataFrame) -> DataFrame:
         parse_iso_date("get(row, date_index)").alias("nav_date"),
         parse_number("get(row, nav_index)").alias("nav"),
     )
+    # A scheme has two file names at most, and its text is smaller than the rows that it makes. One
+    # shuffle of the text thus spreads the parsing and serves all later steps per scheme.
+    by_scheme = with_code(files).where("scheme_code IS NOT NULL").repartition("scheme_code")
     return (
-        _judged(files)
+        _judged(by_scheme)
         .where("status = 'ok'")
         .selectExpr("*", "posexplode(rows) AS (line_no, row)")
         .withColumn("price", once(typed))
@@ -100,7 +109,6 @@ def from_series(series: DataFrame) -> DataFrame:
     lines = F.sort_array(F.collect_list(F.struct("nav_date", line.alias("text")))).text
     return (
         series.where(is_digits("scheme_code"))
-        .repartition("scheme_code")
         .groupBy("scheme_code")
         .agg(F.concat_ws("\n", F.lit(f"{_DATE},{_NAV}"), lines, F.lit("")).alias("content"))
         .selectExpr("concat(scheme_code, '.csv') AS file_name", "content")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundspark.operators import day_blocks
 from fundspark.operators.series import SERIES_KEY, is_usable
 from fundspark.session import pin
 
@@ -14,61 +15,65 @@ def _sightings(deliveries: DataFrame, totals: DataFrame) -> DataFrame:
 
     Only a date's first arrival can advance a scheme, and its last arrival is the furthest behind.
     These two therefore stand for all of its rows, which keeps the window within the calendar.
-    Unusable rows gather under a null date.
     """
-    per_date = deliveries.groupBy(
-        "scheme_code", F.when(is_usable(), F.col("nav_date")).alias("nav_date")
-    ).agg(
-        F.count("*").alias("rows"),
-        F.min("arrival_id").alias("first_arrival"),
-        F.max("arrival_id").alias("last_arrival"),
-    )
+    ends = {"first_arrival": "min(arrival_id)", "last_arrival": "max(arrival_id)"}
+    blocks = day_blocks.pack(deliveries.where(is_usable()), "scheme_code", **ends)
     arrivals = Window.partitionBy("scheme_code").orderBy("arrival_id")
     newest_so_far = F.max("nav_date").over(arrivals.rowsBetween(Window.unboundedPreceding, -1))
-    ends = "if(rows = 1, array(first_arrival), array(first_arrival, last_arrival))"
+    sighted = "if(recurs, array(first_arrival, last_arrival), array(first_arrival))"
     return (
-        per_date.join(totals.select("scheme_code", "last_date"), "scheme_code", "left")
-        .selectExpr(*SERIES_KEY, "rows", "last_date", f"posexplode({ends}) AS (sighting, arrival_id)")
+        day_blocks.unpack(blocks.repartition("scheme_code"), "scheme_code", *ends)
+        .join(totals.select("scheme_code", "last_date"), "scheme_code", "left")
+        .withColumn("recurs", F.expr("first_arrival < last_arrival"))
+        .selectExpr(
+            *SERIES_KEY, "recurs", "last_date", f"posexplode({sighted}) AS (turn, arrival_id)"
+        )
         .withColumn("reached", F.greatest("last_date", newest_so_far))
     )
 
 
-def _batch_counts(deliveries: DataFrame, totals: DataFrame) -> DataFrame:
-    # A date's rows are repeats for as long as it is the newest: until the next advance.
-    backwards = Window.partitionBy("scheme_code").orderBy(F.desc("arrival_id"))
-    overtaken_at = F.min(F.expr("if(advances, arrival_id, NULL)")).over(
-        backwards.rowsBetween(Window.unboundedPreceding, -1)
+def _progress(sightings: DataFrame) -> DataFrame:
+    """Per scheme, how far it advanced, and the `spells` in which its newest date could recur."""
+    next_advance = F.expr(
+        "lead(advanced_at) IGNORE NULLS OVER (PARTITION BY scheme_code ORDER BY arrival_id)"
     )
-    may_repeat = "sighting = 0 AND (nav_date = reached OR advances AND rows > 1)"
-    per_scheme = pin(
-        _sightings(deliveries, totals)
-        .withColumn("advances", F.expr("coalesce(nav_date > reached, nav_date IS NOT NULL)"))
-        .withColumn("overtaken_at", overtaken_at)
+    may_repeat = "turn = 0 AND (nav_date = reached OR recurs AND advanced_at IS NOT NULL)"
+    return (
+        sightings.withColumn("advanced_at", F.expr("if(nav_date <= reached, NULL, arrival_id)"))
+        .withColumn("overtaken_at", next_advance)
         .groupBy("scheme_code")
         .agg(
-            F.count_if("advances").alias("advanced"),
-            F.expr("sum(if(sighting = 0 AND nav_date IS NOT NULL, rows, 0)) AS usable"),
-            F.expr("sum(if(sighting = 0 AND nav_date IS NULL, rows, 0)) AS unusable"),
-            F.expr("greatest(max(datediff(reached, nav_date)), 0) AS max_days_late"),
+            F.count("advanced_at").alias("advanced"),
+            F.expr("max(datediff(reached, nav_date)) AS max_days_late"),
             F.max("nav_date").alias("last_date"),
             F.expr(
-                "collect_list(struct(nav_date, if(advances, arrival_id, NULL) AS advanced_at,"
-                f" overtaken_at)) FILTER (WHERE {may_repeat}) AS spells"
+                "collect_list(struct(nav_date, struct(advanced_at, overtaken_at) AS spell))"
+                f" FILTER (WHERE {may_repeat}) AS spells"
             ),
         )
     )
+
+
+def _batch_counts(deliveries: DataFrame, totals: DataFrame) -> DataFrame:
+    progress = pin(_progress(_sightings(deliveries, totals)))
     repeats = (
-        deliveries.where(is_usable())
-        .join(per_scheme.selectExpr("scheme_code", "inline(spells)"), SERIES_KEY)
-        .where("arrival_id IS DISTINCT FROM advanced_at")
-        .where("overtaken_at IS NULL OR arrival_id < overtaken_at")
-        .groupBy("scheme_code")
-        .agg(F.count("*").alias("repeated"))
+        "usable AND spell IS NOT NULL AND arrival_id IS DISTINCT FROM spell.advanced_at"
+        " AND (spell.overtaken_at IS NULL OR arrival_id < spell.overtaken_at)"
     )
     return (
-        per_scheme.join(repeats, "scheme_code", "left")
-        .fillna({"repeated": 0})
-        .withColumn("late", F.expr("usable - advanced - repeated"))
+        deliveries.withColumn("usable", is_usable())
+        .join(progress.selectExpr("scheme_code", "inline(spells)"), SERIES_KEY, "left")
+        .groupBy("scheme_code")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if("usable").alias("usable"),
+            F.expr(f"count_if({repeats}) AS repeated"),
+        )
+        .join(progress, "scheme_code", "left")
+        .fillna({"advanced": 0})
+        .withColumns(
+            {"late": F.expr("usable - advanced - repeated"), "unusable": F.expr("rows - usable")}
+        )
     )
 
 
@@ -78,14 +83,13 @@ def update_totals(totals: DataFrame, deliveries: DataFrame) -> DataFrame:
     A usable row has `advanced` if its date is newer than all before it, is `repeated` if it equals
     the newest, and is `late` if it is older.
     """
-    batch = _batch_counts(deliveries, totals).select(*totals.columns)
     return (
-        totals.join(batch, "scheme_code", "left_semi")
-        .unionByName(batch)
-        .groupBy("scheme_code")
-        .agg(
-            *(F.sum(name).alias(name) for name in COUNTS),
-            F.max("max_days_late").alias("max_days_late"),
-            F.max("last_date").alias("last_date"),
+        _batch_counts(deliveries, totals)
+        .join(totals.selectExpr("scheme_code", "struct(*) AS old"), "scheme_code", "left")
+        .selectExpr(
+            "scheme_code",
+            *(f"{name} + coalesce(old.{name}, 0) AS {name}" for name in COUNTS),
+            "greatest(max_days_late, old.max_days_late, 0) AS max_days_late",
+            "greatest(last_date, old.last_date) AS last_date",
         )
     )

@@ -14,6 +14,7 @@ from fundspark.functions.horizons import MEASURES
 from fundspark.functions.values import clean_code, parse_iso_date, parse_number, strip, valid_code
 from fundspark.operators.constraints import out_of_range, with_registered
 from fundspark.operators.ordering import latest_per_key
+from fundspark.operators.series import latest_prices
 from fundspark.schemas import PRICES, RETURN_COLUMNS, RETURN_SOURCES, RETURNS, TableSpec
 from fundspark.session import pin
 
@@ -132,7 +133,7 @@ def report_load_stats(judged: DataFrame, stored_returns: DataFrame) -> DataFrame
     )
 
 
-def history_offers(master: DataFrame, series: DataFrame, funds: DataFrame) -> DataFrame:
+def history_offers(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -> DataFrame:
     """Every series under each ISIN that the master list gives its code, with a `reason` or null.
 
     Repeated master entries are merged first, so they cannot multiply a series. `entries` tells
@@ -147,7 +148,7 @@ def history_offers(master: DataFrame, series: DataFrame, funds: DataFrame) -> Da
         .drop("registered")
     )
     reason = F.coalesce("reason", F.when(out_of_range(PRICES)["nav"], "out_of_range"))
-    return series.join(pin(judged), "scheme_code").withColumn("reason", reason)
+    return latest_prices(deliveries).join(pin(judged), "scheme_code").withColumn("reason", reason)
 
 
 def offer_tallies() -> dict[str, Column]:
@@ -158,6 +159,17 @@ def offer_tallies() -> dict[str, Column]:
     }
 
 
+def offer_outcomes(offers: DataFrame) -> DataFrame:
+    """Per ISIN and code, the prices that a load would accept, and would reject for each reason."""
+    return offers.groupBy(
+        "isin", "scheme_code", F.coalesce("reason", F.lit("accepted")).alias("outcome")
+    ).agg(
+        F.count("*").alias("prices"),
+        F.min("nav_date").alias("first_date"),
+        F.max("nav_date").alias("last_date"),
+    )
+
+
 def history_prices(offers: DataFrame) -> DataFrame:
     """The accepted offers, one per ISIN and date; the later master entry wins."""
     return (

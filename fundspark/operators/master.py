@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.functions.values import listed_isin, valid_code
+from fundspark.functions.values import listed_isin, strip, valid_code
 from fundspark.operators import feed
 from fundspark.operators.ordering import latest_per_key, newest_date
 
@@ -43,7 +43,7 @@ def match_registry(lines: DataFrame, funds: DataFrame) -> DataFrame:
     """An entry for each line with a registered ISIN; if both are, the payout ISIN wins."""
     registered = feed.isin_fields(lines).join(funds.select("isin"), "isin", "left_semi")
     matches = latest_per_key(registered, ["line_id"], [-F.col("field_no")])
-    return matches.select("line_id", *ENTRY_COLUMNS)
+    return matches.select("feed_date", "line_id", *ENTRY_COLUMNS)
 
 
 def unmatched_funds(lines: DataFrame, funds: DataFrame) -> DataFrame:
@@ -83,6 +83,20 @@ def backfill_codes(master: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def code_conflicts(master: DataFrame, lines: DataFrame) -> DataFrame:
+    """The entries whose stored code is not the one under which the feeds last listed their ISIN.
+
+    A backfill leaves such a code alone, so the fund would keep getting another scheme's prices.
+    """
+    listed = feed.isin_codes(lines).selectExpr("isin", "scheme_code AS listed_code", "last_seen")
+    return (
+        master.withColumns({"isin": strip("isin"), "scheme_code": valid_code("scheme_code")})
+        .join(listed, "isin")
+        .where("scheme_code != listed_code")
+        .select("row_id", *ENTRY_COLUMNS, "listed_code", "last_seen")
+    )
+
+
 def tracked_codes(master: DataFrame) -> DataFrame:
     """Each valid code of the list once, however many entries share it."""
     return master.select(valid_code("scheme_code").alias("scheme_code")).dropna().distinct()

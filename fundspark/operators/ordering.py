@@ -48,15 +48,13 @@ def total_across_slices(
     Each slice is summed on its own and then offset by the totals of the slices before it, so no
     task sees more of a group than one slice.
     """
-    earlier = Window.partitionBy(*groups).orderBy("slice")
+    slices = Window.partitionBy(*groups).orderBy("slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
     cell = F.struct(*groups, "slice")
     offsets = (
         sliced.groupBy(*groups, "slice")
         .agg(F.sum(amount).alias("amount"))
-        .select(
-            cell.alias("cell"),
-            F.sum("amount").over(earlier.rowsBetween(Window.unboundedPreceding, -1)).alias("offset"),
-        )
+        .select(cell.alias("cell"), F.sum("amount").over(earlier).alias("offset"))
     )
     so_far = Window.partitionBy("cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (

@@ -19,11 +19,40 @@ from fundspark.functions.horizons import (
     Horizon,
 )
 from fundspark.functions.values import clean_code
+from fundspark.operators import day_blocks
 from fundspark.operators.asof import in_calendar_order, until_months_ago, with_calendar_slot
+from fundspark.operators.series import price_blocks
 
 REPORT_COLUMNS = ("nav_date", "nav", *MEASURES, "isin", "scheme_name", "scheme_code")
 
 
+def lookback_prices(
+    deliveries: DataFrame,
+    owner: str = "scheme_code",
+    horizons: Sequence[Horizon] = HORIZONS,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """The few prices of each series that `latest_lookbacks` needs to give its full result.
+
+    They are the series' last block of days, and for each target the block in force on that date.
+    """
+    in_order = Window.partitionBy(owner).orderBy("opens")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_force = (f"opens <= {h.target} AND {h.target} < next_opens" for h in horizons)
+    needed = (
+        price_blocks(deliveries, owner, only)
+        .withColumns(
+            {
+                "first_date": F.min("opens").over(whole),
+                "last_date": F.max("closes").over(whole),
+                "next_opens": F.lead("opens").over(in_order),
+            }
+        )
+        .where(" OR ".join(["next_opens IS NULL", *in_force]))
+    )
+    return day_blocks.unpack(needed, owner, "nav")
+
+
 def latest_lookbacks(
     series: DataFrame, owner: str = "scheme_code", horizons: Sequence[Horizon] = HORIZONS
 ) -> DataFrame:
@@ -87,7 +116,7 @@ def month_end_returns(series: DataFrame) -> DataFrame:
     )
 
 
-def trace(series: DataFrame) -> DataFrame:
+def trace(deliveries: DataFrame) -> DataFrame:
     """The working behind the report: one row per scheme and horizon that found a past price."""
     steps = ", ".join(
         f"struct('{horizon.label}' AS horizon, last_date AS nav_date, last_nav AS nav,"
@@ -97,18 +126,19 @@ def trace(series: DataFrame) -> DataFrame:
         for horizon in HORIZONS
     )
     return (
-        latest_lookbacks(series)
+        latest_lookbacks(lookback_prices(deliveries))
         .selectExpr("scheme_code", f"inline(array({steps}))")
         .where("past_date IS NOT NULL")
     )
 
 
-def report(master: DataFrame, series: DataFrame) -> DataFrame:
-    """One report row per master entry whose scheme has prices; each scheme is computed once."""
-    entries = master.select(
-        "row_id", "isin", "scheme_name", clean_code("scheme_code").alias("scheme_code")
-    )
-    codes = entries.select("scheme_code").distinct()
-    tracked = series.join(codes, "scheme_code", "left_semi")
-    returns = measures(latest_lookbacks(tracked))
+def current_returns(deliveries: DataFrame, master: DataFrame) -> DataFrame:
+    """The latest price and the measures of each scheme that `master` lists."""
+    codes = master.select(clean_code("scheme_code").alias("scheme_code"))
+    return measures(latest_lookbacks(lookback_prices(deliveries, only=codes)))
+
+
+def report(master: DataFrame, returns: DataFrame) -> DataFrame:
+    """One report row per master entry whose scheme has `returns`."""
+    entries = master.withColumn("scheme_code", clean_code("scheme_code"))
     return entries.join(returns, "scheme_code").select("row_id", *REPORT_COLUMNS)

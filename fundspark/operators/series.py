@@ -11,13 +11,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import date_literal, is_finite
+from fundspark.operators import day_blocks
 
 SERIES_KEY = ["scheme_code", "nav_date"]
 
 # Prices this many days apart count as consecutive; it spans a weekend with a holiday.
 MAX_GAP_DAYS = 4
 
-_BLOCK_DAYS = 16
+_LATEST_NAV = "max_by(nav, arrival_id)"
 
 
 def is_usable() -> Column:
@@ -29,50 +30,30 @@ def in_date_order(owner: str = "scheme_code") -> WindowSpec:
     return Window.partitionBy(owner).orderBy("nav_date")
 
 
-def latest_deliveries(deliveries: DataFrame) -> DataFrame:
-    """The last usable delivery of each scheme and date, and how many `versions` there were."""
-    return (
-        deliveries.where(is_usable())
-        .groupBy(*SERIES_KEY)
-        .agg(
-            F.max_by("nav", "arrival_id").alias("nav"),
-            F.max("arrival_id").alias("arrival_id"),
-            F.count("*").alias("versions"),
-        )
-    )
-
-
-def price_series(
-    deliveries: DataFrame, owner: str = "scheme_code", arrival: str = "arrival_id"
+def price_blocks(
+    deliveries: DataFrame, owner: str = "scheme_code", only: DataFrame | None = None
 ) -> DataFrame:
-    """One `nav` per owner and `nav_date`, each series in one partition. The later arrival wins.
+    """The series as day blocks; on a repeated date the later arrival wins.
 
-    Prices cross both shuffles in blocks of consecutive days, one column per day. A block has a
-    fixed size however often its dates repeat, and there are about a tenth as many blocks as
-    prices, which halves the cost of getting here.
+    `only` lists the owners that are wanted. While it is small enough to broadcast Spark applies it
+    at the scan, and otherwise to the blocks, where no owner is hot any more.
     """
-    days = ", ".join(
-        f"max_by(nav, {arrival}) FILTER (WHERE day = {day})" for day in range(_BLOCK_DAYS)
-    )
-    return (
-        deliveries.where(is_usable())
-        .withColumn("day", F.expr(f"pmod(unix_date(nav_date), {_BLOCK_DAYS})"))
-        .groupBy(owner, F.expr("date_sub(nav_date, day) AS block_start"))
-        .agg(F.expr(f"array({days}) AS navs"))
-        .repartition(owner)
-        .selectExpr(owner, "block_start", "posexplode(navs) AS (day, nav)")
-        .where("nav IS NOT NULL")
-        .selectExpr(owner, "date_add(block_start, day) AS nav_date", "nav")
-    )
+    blocks = day_blocks.pack(deliveries.where(is_usable()), owner, nav=_LATEST_NAV)
+    if only is None:
+        return blocks
+    return blocks.join(only.select(owner).distinct(), owner, "left_semi")
 
 
-def prices_on(deliveries: DataFrame, keys: DataFrame) -> DataFrame:
-    """The series' prices for just the schemes and dates in `keys`.
+def price_series(
+    deliveries: DataFrame, owner: str = "scheme_code", only: DataFrame | None = None
+) -> DataFrame:
+    """One `nav` per owner and `nav_date`, with each series in one partition."""
+    return day_blocks.unpack(price_blocks(deliveries, owner, only).repartition(owner), owner, "nav")
 
-    While `keys` is small enough to broadcast, Spark applies it at the scan.
-    """
-    found = latest_deliveries(deliveries).join(keys, SERIES_KEY, "left_semi")
-    return found.select(*SERIES_KEY, "nav")
+
+def latest_prices(deliveries: DataFrame) -> DataFrame:
+    """The rows of `price_series`, left spread over partitions for work that needs no window."""
+    return day_blocks.unpack(price_blocks(deliveries), "scheme_code", "nav")
 
 
 def positive_series(deliveries: DataFrame) -> DataFrame:
@@ -80,18 +61,30 @@ def positive_series(deliveries: DataFrame) -> DataFrame:
     return price_series(deliveries).where("nav > 0")
 
 
-def compact(deliveries: DataFrame) -> DataFrame:
-    """The latest deliveries, each with its `position` in its series."""
-    position = F.row_number().over(in_date_order()).cast("bigint")
-    return latest_deliveries(deliveries).withColumn("position", position)
+def fund_deliveries(fund_navs: DataFrame) -> DataFrame:
+    """A copy of the database's price table as deliveries that are owned by `isin`.
 
+    Files do not enforce the table's key, so its dates are reduced like the store's.
+    """
+    return fund_navs.withColumnRenamed("nav_id", "arrival_id")
 
-def fund_series(fund_navs: DataFrame) -> DataFrame:
-    """One finite `nav` per `isin` and `nav_date` from a copy of the database's price table.
 
-    Files do not enforce the table's key, so the later row wins if a date does repeat.
-    """
-    return price_series(fund_navs, "isin", "nav_id")
+def prices_on(deliveries: DataFrame, keys: DataFrame) -> DataFrame:
+    """The series' prices for just the schemes and dates in `keys`, applied as `only` is above."""
+    return (
+        deliveries.where(is_usable())
+        .groupBy(*SERIES_KEY)
+        .agg(F.expr(_LATEST_NAV).alias("nav"))
+        .join(keys, SERIES_KEY, "left_semi")
+    )
+
+
+def compact(deliveries: DataFrame) -> DataFrame:
+    """The series with each price's `arrival_id`, its number of `versions` and its `position`."""
+    per_day = {"nav": _LATEST_NAV, "arrival_id": "max(arrival_id)", "versions": "count(*)"}
+    blocks = day_blocks.pack(deliveries.where(is_usable()), "scheme_code", **per_day)
+    prices = day_blocks.unpack(blocks.repartition("scheme_code"), "scheme_code", *per_day)
+    return prices.withColumn("position", F.row_number().over(in_date_order()).cast("bigint"))
 
 
 def date_spans(deliveries: DataFrame) -> DataFrame:
@@ -107,26 +100,28 @@ def date_spans(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def endpoints() -> list[Column]:
-    """Aggregates that describe a series by its size and its first and last price."""
-    return [
-        F.count("nav_date").alias("price_count"),
-        F.min("nav_date").alias("first_date"),
-        F.min_by("nav", "nav_date").alias("first_nav"),
-        F.max("nav_date").alias("last_date"),
-        F.max_by("nav", "nav_date").alias("last_nav"),
-    ]
+def endpoints(deliveries: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Each series' number of prices, and its first and last one."""
+    return (
+        price_blocks(deliveries, only=only)
+        .groupBy("scheme_code")
+        .agg(
+            F.expr("sum(size(array_compact(nav))) AS price_count"),
+            F.expr("min(opens) AS first_date"),
+            F.expr("min_by(nav[datediff(opens, block_start)], opens) AS first_nav"),
+            F.expr("max(closes) AS last_date"),
+            F.expr("max_by(nav[datediff(closes, block_start)], closes) AS last_nav"),
+        )
+    )
 
 
 def freshness(deliveries: DataFrame, run_date: dt.date | None) -> DataFrame:
     """Each scheme's delivery count, its series' endpoints and how many days it is behind."""
-    # Unusable rows gather under a null date, which the endpoint aggregates skip.
-    usable_date = F.when(is_usable(), F.col("nav_date")).alias("nav_date")
     return (
-        deliveries.groupBy("scheme_code", usable_date)
-        .agg(F.count("*").alias("rows"), F.max_by("nav", "arrival_id").alias("nav"))
-        .groupBy("scheme_code")
-        .agg(F.sum("rows").alias("raw_rows"), *endpoints())
+        deliveries.groupBy("scheme_code")
+        .agg(F.count("*").alias("raw_rows"))
+        .join(endpoints(deliveries), "scheme_code", "left")
+        .fillna({"price_count": 0})
         .withColumn("days_behind", F.datediff(date_literal(run_date), "last_date"))
     )
 

@@ -5,12 +5,13 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundspark.functions.values import valid_code
 from fundspark.operators import feed, master, responses, routing
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
 from fundspark.operators.series import SERIES_KEY, endpoints, prices_on
 from fundspark.plans.master import build_from_registry
 from fundspark.plans.result import JobResult
-from fundspark.session import pin, pin_and_measure
+from fundspark.session import pin, pin_and_measure, together
 from fundspark.sources.http_client import HttpClient
 from fundspark.sources.remote import HistoryService, LiveHistory, download_feed
 from fundspark.workspace import Workspace
@@ -44,7 +45,9 @@ def download_day(
         workspace.feeds.land(download_feed(workspace.spark, feed_url, client, run_date))
     lines = workspace.feeds.read([run_date])
     codes = master.tracked_codes(master.backfill_codes(entries, lines))
-    routes = routing.route_updates(codes, workspace.store.spans(), feed.quotes(lines), run_date, rules)
+    routes = routing.route_updates(
+        codes, workspace.store.spans(), feed.quotes(lines), run_date, rules
+    )
     service = LiveHistory(history_url, client, workspace.responses)
     outcomes, counts = pin_and_measure(
         responses.summarise(service.fetch(routing.fetch_ranges(routes))),
@@ -71,10 +74,11 @@ def refresh_history(
         master.tracked_codes(entries), workspace.store.spans(), feed.quotes(lines), run_date, rules
     )
     prices, failed = gather_prices(routes, service)
-    counts = workspace.record(
-        entries_without_code=entries.where("scheme_code IS NULL"), failed_requests=failed
+    uncoded = entries.where(valid_code("scheme_code").isNull())
+    written, counts = together(
+        lambda: workspace.store.add(prices, run_date),
+        lambda: workspace.record(entries_without_code=uncoded, failed_requests=failed),
     )
-    written = workspace.store.add(prices, run_date)
     return JobResult(written, {**counts, "prices_written": written.count()})
 
 
@@ -93,7 +97,9 @@ def redownload_history(
     codes = master.tracked_codes(entries)
     ranges = pin(routing.full_ranges(codes, run_date, rules))
     outcomes = pin(service.fetch(ranges))
-    fetched, counts = pin_and_measure(responses.fetched_series(outcomes), prices_written=F.count("*"))
+    fetched, counts = pin_and_measure(
+        responses.fetched_series(outcomes), prices_written=F.count("*")
+    )
     counts |= workspace.record(
         failed_requests=responses.failures(outcomes),
         schemes_without_prices=ranges.select("scheme_code").join(
@@ -119,16 +125,12 @@ def onboard_new_funds(
 
     New funds that still have no price are recorded as "new_funds_without_prices".
     """
-    before = workspace.store.series()
+    before = workspace.store.deliveries()
     rebuilt = build_from_registry(workspace, lines)
     refreshed = refresh_history(workspace, rebuilt.rows, lines, run_date, service, rules)
     newcomers = pin(master.new_entries(rebuilt.rows, old_entries))
-
-    def of_newcomers(series: DataFrame):
-        return series.join(newcomers, "scheme_code", "left_semi").groupBy("scheme_code")
-
-    sizes = of_newcomers(before).agg(F.count("*").alias("prices_before"))
-    after = of_newcomers(workspace.store.series()).agg(*endpoints())
+    sizes = endpoints(before, newcomers).selectExpr("scheme_code", "price_count AS prices_before")
+    after = endpoints(workspace.store.deliveries(), newcomers)
     described = pin(
         newcomers.join(sizes, "scheme_code", "left")
         .join(after, "scheme_code", "left")

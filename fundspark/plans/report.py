@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundspark.functions.values import date_literal
 from fundspark.operators import history_files, loading, master, returns
 from fundspark.plans.result import JobResult
-from fundspark.session import pin_and_measure
+from fundspark.session import pin_and_measure, together
 from fundspark.sources import csv_files
 from fundspark.workspace import Workspace
 
@@ -18,15 +18,16 @@ def publish_report(workspace: Workspace, entries: DataFrame, run_date: dt.date)
 
     An empty report writes nothing. Entries that got no row are recorded as "entries_not_reported".
     """
-    report, counts = pin_and_measure(
-        returns.report(entries, workspace.store.series()), report_rows=F.count("*")
-    )
+    figures = returns.current_returns(workspace.store.deliveries(), entries)
+    report, counts = pin_and_measure(returns.report(entries, figures), report_rows=F.count("*"))
+    left_out = master.entries_without_prices(entries, report)
+    writes = [lambda: workspace.record(entries_not_reported=left_out)]
     if counts["report_rows"]:
         dated = report.withColumn("run_date", date_literal(run_date))
-        csv_files.archive_reports(dated, workspace.archive_path)
-        csv_files.write_report(report, workspace.report_path)
-    counts |= workspace.record(entries_not_reported=master.entries_without_prices(entries, report))
-    return JobResult(report, counts, published=counts["report_rows"] > 0)
+        writes.append(lambda: csv_files.archive_reports(dated, workspace.archive_path))
+        writes.append(lambda: csv_files.write_report(report, workspace.report_path))
+    findings, *_ = together(*writes)
+    return JobResult(report, counts | findings, published=counts["report_rows"] > 0)
 
 
 def publish_folder_report(workspace: Workspace, entries: DataFrame, files: DataFrame) -> JobResult:
@@ -34,13 +35,14 @@ def publish_folder_report(workspace: Workspace, entries: DataFrame, files: DataF
 
     Entries that got no row are recorded as "entries_not_reported", with the status of their files.
     """
-    report, counts = pin_and_measure(
-        returns.report(entries, history_files.to_series(files)), report_rows=F.count("*")
-    )
+    figures = returns.measures(returns.latest_lookbacks(history_files.to_series(files)))
+    report, counts = pin_and_measure(returns.report(entries, figures), report_rows=F.count("*"))
     if counts["report_rows"]:
         csv_files.write_report(report, workspace.report_path)
+    reported = master.tracked_codes(report)
+    unused = history_files.with_code(files).join(reported, "scheme_code", "left_anti")
     statuses = (
-        history_files.judge(files)
+        history_files.judge(unused)
         .groupBy("scheme_code")
         .agg(F.sort_array(F.collect_set("status")).alias("file_statuses"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators import audit, feed, history_files, responses, series
 from fundspark.plans.result import JobResult
-from fundspark.session import pin_and_measure
+from fundspark.session import pin_and_measure, together
 from fundspark.sources import history_folder
 from fundspark.workspace import Workspace
 
@@ -27,9 +27,9 @@ def quarantine_files(workspace: Workspace, files: DataFrame) -> JobResult:
 
 def import_files(workspace: Workspace, files: DataFrame) -> JobResult:
     """Add the prices of all sound files to the store, each with its file name as the `source`."""
-    judged = quarantine_files(workspace, files)
-    written = workspace.store.add(
-        history_files.to_series(files).withColumnRenamed("file_name", "source")
+    prices = history_files.to_series(files).withColumnRenamed("file_name", "source")
+    judged, written = together(
+        lambda: quarantine_files(workspace, files), lambda: workspace.store.add(prices)
     )
     return JobResult(written, {**judged.counts, "prices_written": written.count()})
 

@@ -81,14 +81,13 @@ def sync_latest_prices(
     return validated
 
 
-def replace_returns(
-    workspace: Workspace, report: DataFrame, run_time: dt.datetime
-) -> JobResult:
+def replace_returns(workspace: Workspace, report: DataFrame, run_time: dt.datetime) -> JobResult:
     """Delete the stored returns of the ISINs as the report writes them, then load the report."""
     validated = validate_reports(workspace, report)
     named = validated.rows.selectExpr("written_isin AS isin").distinct()
     cleared = workspace.database.returns.read().join(named, "isin", "left_semi").count()
-    upsert_returns(workspace.database, loading.report_returns(validated.rows), run_time, clear=named)
+    accepted = loading.report_returns(validated.rows)
+    upsert_returns(workspace.database, accepted, run_time, clear=named)
     return validated.with_counts({"returns_cleared": cleared})
 
 
@@ -103,9 +102,10 @@ def sync_history(
     With `clear` the loaded prices replace the whole table. That happens only after the registry
     was read and some prices proved valid, and in one step.
     """
-    store = workspace.store
     offers, counts = pin_and_measure(
-        loading.history_offers(entries, store.series(), workspace.database.funds.read()),
+        loading.history_offers(
+            entries, workspace.store.deliveries(), workspace.database.funds.read()
+        ),
         **loading.offer_tallies(),
     )
     counts |= workspace.record(
@@ -122,9 +122,7 @@ def sync_history(
     return JobResult(prices, counts)
 
 
-def load_uploads(
-    workspace: Workspace, spec: TableSpec, uploads: DataFrame
-) -> JobResult:
+def load_uploads(workspace: Workspace, spec: TableSpec, uploads: DataFrame) -> JobResult:
     """Upsert the last valid upload of each key into the table that `spec` describes.
 
     Invalid uploads are recorded as "rejected_<table>" with the rules that they break, and never

@@ -55,7 +55,7 @@ def approx_store_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def category_ranks(spark: SparkSession, folder: str) -> DataFrame:
     """Registered funds ranked against their peers by one-year return."""
     inputs = Inputs(spark, folder)
-    return peers.category_ranks(inputs.fund_series(), inputs["funds"])
+    return peers.category_ranks(inputs.fund_deliveries(), inputs["funds"])
 
 
 def category_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +73,7 @@ def fund_house_rollup(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_tracking(spark: SparkSession, folder: str) -> DataFrame:
     """Each fund against the benchmark that its factsheet names."""
     inputs = Inputs(spark, folder)
-    return peers.benchmark_tracking(inputs.fund_series(), inputs["factsheet_uploads"])
+    return peers.benchmark_tracking(inputs.fund_deliveries(), inputs["factsheet_uploads"])
 
 
 def approx_correlated_funds(spark: SparkSession, folder: str) -> DataFrame:

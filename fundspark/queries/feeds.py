@@ -58,7 +58,7 @@ def master_from_registry(spark: SparkSession, folder: str) -> DataFrame:
     """Build the master list from the registered funds; `position` is the place in the list."""
     inputs = Inputs(spark, folder)
     built = master_jobs.build_from_registry(inputs.workspace, inputs.current_feed())
-    return with_position(built.rows, master_jobs.NAME_ORDER)
+    return with_position(built.rows, master_jobs.NAME_ORDER, ["feed_date"]).drop("feed_date")
 
 
 def master_code_backfill(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,6 +67,12 @@ def master_code_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return master_jobs.complete(inputs.workspace, inputs["master_list"], inputs.current_feed()).rows
 
 
+def master_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The master entries whose code the feeds contradict."""
+    inputs = Inputs(spark, folder)
+    return master.code_conflicts(inputs["master_list"], inputs["feed_lines"])
+
+
 def unmatched_isins(spark: SparkSession, folder: str) -> DataFrame:
     """The registered funds that a rebuilt master list would leave out."""
     inputs = Inputs(spark, folder)

@@ -53,8 +53,11 @@ class Inputs:
     def positive_series(self) -> DataFrame:
         return series.positive_series(self["price_history"])
 
+    def fund_deliveries(self) -> DataFrame:
+        return series.fund_deliveries(self["fund_navs"])
+
     def fund_series(self) -> DataFrame:
-        return series.fund_series(self["fund_navs"])
+        return series.price_series(self.fund_deliveries(), "isin")
 
     def service(self) -> RecordedHistory:
         return RecordedHistory(self["api_responses"])

@@ -72,10 +72,17 @@ def historical_reload(spark: SparkSession, folder: str) -> DataFrame:
     return audit.reload_effects(inputs["fund_navs"], inputs.workspace.table(PRICES).read())
 
 
+def history_load_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """What a historical load would accept and reject of each fund's prices, without loading."""
+    inputs = Inputs(spark, folder)
+    offers = loading.history_offers(inputs["master_list"], inputs["price_history"], inputs["funds"])
+    return loading.offer_outcomes(offers)
+
+
 def store_database_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Per fund, where the database's prices differ from what a historical load would bring."""
     inputs = Inputs(spark, folder)
-    offers = loading.history_offers(inputs["master_list"], inputs.series(), inputs["funds"])
+    offers = loading.history_offers(inputs["master_list"], inputs["price_history"], inputs["funds"])
     return audit.reconcile(loading.history_prices(offers), inputs["fund_navs"])
 
 
@@ -84,7 +91,8 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     inputs.run().daily(RUN_TIME)
     prices, returns = inputs.workspace.table(PRICES), inputs.workspace.table(RETURNS)
-    return loading.fund_overview(inputs["funds"], prices.read(), returns.read_with_actions()).selectExpr(
+    overview = loading.fund_overview(inputs["funds"], prices.read(), returns.read_with_actions())
+    return overview.selectExpr(
         "* EXCEPT (has_returns, action)", "has_returns AND action != 'untouched' AS refreshed"
     )
 

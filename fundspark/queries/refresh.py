@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.operators import feed, responses, routing
-from fundspark.operators.series import SERIES_KEY, date_spans
+from fundspark.operators.series import SERIES_KEY, date_spans, latest_prices
 from fundspark.plans import refresh
 from fundspark.queries.inputs import Inputs
 from fundspark.session import pin
@@ -43,7 +43,8 @@ def history_refresh(spark: SparkSession, folder: str) -> DataFrame:
         inputs.service(),
     )
     sources = refreshed.rows.select(*SERIES_KEY, "source")
-    return inputs.workspace.store.series().join(sources, SERIES_KEY, "left").fillna({"source": "stored"})
+    stored = latest_prices(inputs.workspace.store.deliveries())
+    return stored.join(sources, SERIES_KEY, "left").fillna({"source": "stored"})
 
 
 def history_redownload(spark: SparkSession, folder: str) -> DataFrame:

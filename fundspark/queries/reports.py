@@ -43,7 +43,7 @@ def month_end_returns(spark: SparkSession, folder: str) -> DataFrame:
 
 def returns_trace(spark: SparkSession, folder: str) -> DataFrame:
     """The target date, the price used and the result behind every return."""
-    return returns.trace(Inputs(spark, folder).series())
+    return returns.trace(Inputs(spark, folder)["price_history"])
 
 
 def asof_price_lookup(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,4 +52,4 @@ def asof_price_lookup(spark: SparkSession, folder: str) -> DataFrame:
     requests = inputs["factsheet_uploads"].selectExpr(
         "row_id", "scheme_code", "date(last_updated) AS target_date"
     )
-    return asof.asof_join(requests, inputs.series())
+    return asof.asof_join(requests, inputs["price_history"])

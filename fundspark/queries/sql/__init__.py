@@ -23,5 +23,7 @@ _EXPRESSIONS = {
 def statement(name: str) -> str:
     """The complete statement in `<name>.sql`."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    text = re.sub(r"\$(\w+)\(([^()]+)\)", lambda use: _EXPRESSIONS[use[1]].replace("@", use[2]), text)
+    text = re.sub(
+        r"\$(\w+)\(([^()]+)\)", lambda use: _EXPRESSIONS[use[1]].replace("@", use[2]), text
+    )
     return re.sub(r"\$\{([\w/]+)\}", lambda use: f"(\n{statement(use[1])})", text)

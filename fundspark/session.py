@@ -2,12 +2,17 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from fundspark.errors import JobStopped
+from fundspark.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -21,6 +26,8 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_pins: ContextVar[list[str] | None] = ContextVar("temporary_pins", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,7 +59,9 @@ def pin(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "pinned")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    if (made := _temporary_pins.get()) is not None:
+        made.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -63,6 +72,31 @@ def pin_and_measure(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict
     return pin(rows.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def pin_scope(spark: SparkSession, keep: bool = False) -> Iterator[None]:
+    """On leaving the block, remove the tables that `pin` made within it, and nothing else.
+
+    An inner block with `keep` exempts its tables, for results that are remembered for longer.
+    """
+    made: list[str] = []
+    outer = _temporary_pins.set(None if keep else made)
+    try:
+        yield
+    finally:
+        _temporary_pins.reset(outer)
+        for path in made:
+            system, location = files.locate(spark, path)
+            system.delete(location, True)
+
+
+def together(*actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side. An error is raised once all have ended."""
+    in_this_job_group = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        started = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
+    return [action.result() for action in started]
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)

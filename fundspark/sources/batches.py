@@ -13,6 +13,7 @@ from fundspark.session import no_rows
 from fundspark.sources import files
 
 _BATCH_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>base|added)(?:-(?P<label>.+))?")
+_MAX_ADDED_BATCHES = 32
 
 
 class BatchFolder:
@@ -40,6 +41,10 @@ class BatchFolder:
             names = [] if batch["kind"] == "base" else [*names, batch.string]
         return names
 
+    def is_fragmented(self) -> bool:
+        """Whether so many batches were added that it pays to fold them into a new base."""
+        return len(self.added_names()) >= _MAX_ADDED_BATCHES
+
     def next_number(self) -> int:
         return max((int(batch["number"]) for batch in self._started()), default=0) + 1
 

@@ -5,6 +5,7 @@ header. They are read by column name, from such a folder or from one hand-edited
 """
 
 import datetime as dt
+import posixpath
 import uuid
 from collections.abc import Mapping, Sequence
 
@@ -78,6 +79,7 @@ def _in_file_order(cells: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
     """The master list, pinned so that its file may be replaced. The code column may be absent."""
+    _finish_stopped_swap(spark, path.rstrip("/"))
     return pin(_in_file_order(_open(spark, path, "master list"), MASTER_HEADERS))
 
 
@@ -97,6 +99,18 @@ def write_master(entries: DataFrame, path: str, order: Sequence[Column | str]) -
     files.rename(spark, draft, path)
 
 
+def _finish_stopped_swap(spark: SparkSession, path: str) -> None:
+    """Move the new list into place if `write_master` was stopped between its two renames."""
+    if files.exists(spark, path):
+        return
+    folder, name = posixpath.split(path)
+    beside = files.names_in(spark, folder or ".")
+    for stamp in (entry.removeprefix(f"{name}.draft-") for entry in reversed(beside)):
+        if f"{name}.before-{stamp}" in beside:
+            files.rename(spark, f"{path}.draft-{stamp}", path)
+            return
+
+
 def write_report(report: DataFrame, path: str) -> None:
     """Overwrite the current report: its 22 columns, in master list order."""
     cells = report.orderBy("row_id").selectExpr(*_under_headers(REPORT_HEADERS))

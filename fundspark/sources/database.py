@@ -12,9 +12,6 @@ from fundspark.operators.ordering import latest_per_key
 from fundspark.schemas import FACTSHEETS, FUNDS, HOLDINGS, PRICES, RETURNS, TableSpec
 from fundspark.sources.batches import BatchFolder
 
-# Reading a table merges its added batches, so they are folded in once there are this many.
-_MAX_ADDED_BATCHES = 32
-
 
 class Table(Protocol):
     """A keyed table. Each change applies wholly or not at all, and takes one row per key."""
@@ -95,7 +92,7 @@ class ParquetTable:
         label: str | None = None,
     ) -> None:
         """As `Table.upsert`. An upsert with a `label` takes effect once, however often it runs."""
-        if len(self._batches.added_names()) >= _MAX_ADDED_BATCHES:
+        if self._batches.is_fragmented():
             self.replace(self.read())
         stored = self.read() if clear is None else self.read().join(clear, self._key, "left_anti")
         changed = resolve_conflicts(rows.select(*self._columns), stored, self._key, keep)

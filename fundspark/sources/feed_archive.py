@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
+from fundspark.functions.values import split_lines
+from fundspark.operators import feed
 from fundspark.operators.ordering import distinct_dates
 from fundspark.session import no_rows
 from fundspark.sources import files
@@ -19,6 +21,17 @@ _FILE_NUMBERS = r"\Apart-([0-9]+)-.*c([0-9]+)\.txt\z"
 _FILES_PER_TASK = 1_000_000
 
 
+def stream_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of the lines of feeds that arrive in `folder`, such as `prices-2026-06-01.txt`.
+
+    Each file is one whole feed and is dated by its name.
+    """
+    dated_name = "*[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].txt"
+    feeds = spark.readStream.text(folder, wholetext=True, pathGlobFilter=dated_name)
+    feed_date = F.expr("date(substr(_metadata.file_name, -length('yyyy-mm-dd.txt'), 10))")
+    return feed.lines_of(feeds.select(feed_date.alias("feed_date"), F.col("value").alias("body")))
+
+
 class FeedArchive:
     """A folder with one `feed_date=<date>` folder of UTF-8 text per feed.
 
@@ -96,7 +109,7 @@ class FeedArchive:
             .select(
                 "feed_date",
                 (task * _FILES_PER_TASK + turn).alias("file_no"),
-                F.split(F.regexp_replace("value", r"\n\z", ""), "\n").alias("lines"),
+                split_lines("value").alias("lines"),
             )
         )
 

@@ -7,19 +7,20 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system and path objects for `path`."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -33,17 +34,17 @@ def partition_dates(spark: SparkSession, folder: str, column: str) -> list[dt.da
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, with its folders, unless it exists."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     system.createNewFile(location)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    system, location = locate(spark, path)
+    if not system.rename(location, locate(spark, new_path)[1]):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` with the scheme and folder that Spark would resolve it against."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.makeQualified(location).toUri().toASCIIString()

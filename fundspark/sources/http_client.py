@@ -79,7 +79,9 @@ class HttpClient:
             for batch in batches:
                 for group in itertools.batched(batch.itertuples(index=False), _REQUESTS_PER_BATCH):
                     yield pd.DataFrame(
-                        (*row, *attempt) for row in group for attempt in self.attempts(row.url, is_sound)
+                        (*row, *attempt)
+                        for row in group
+                        for attempt in self.attempts(row.url, is_sound)
                     )
 
         return (

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from fundspark.functions.values import date_literal
 from fundspark.operators.series import SERIES_KEY, date_spans, price_series
 from fundspark.schemas import INPUT_SCHEMAS
-from fundspark.session import pin_and_measure
+from fundspark.session import pin_and_measure, pin_scope
 from fundspark.sources.batches import BatchFolder
 
 _DELIVERY_COLUMNS = ("arrival_id", *SERIES_KEY, "nav")
@@ -83,9 +83,9 @@ class PriceStore:
     def _base_summary(self) -> _BaseSummary:
         base_name = self._batches.base_name()
         if self._summary is None or self._summary.base_name != base_name:
-            spans, found = pin_and_measure(
-                date_spans(self._batches.base()), last_arrival=F.max("last_arrival")
-            )
+            base = self._batches.base()
+            with pin_scope(base.sparkSession, keep=True):
+                spans, found = pin_and_measure(date_spans(base), last_arrival=F.max("last_arrival"))
             self._summary = _BaseSummary(
                 base_name, spans.drop("last_arrival"), found["last_arrival"] or 0
             )

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
 from fundspark.functions.values import date_literal
-from fundspark.operators import responses
+from fundspark.operators import feed, responses
 from fundspark.operators.routing import plan_requests
-from fundspark.session import pin, pin_and_measure
+from fundspark.session import pin_and_measure
 from fundspark.sources.batches import BatchFolder
 from fundspark.sources.http_client import HttpClient, is_json_object
 
+_DATA_LINE = re.compile(r"^[ \t]*[0-9]+(;[^;\n]*){5}", re.MULTILINE)
+
 
 class HistoryService(Protocol):
     def fetch(self, ranges: DataFrame) -> DataFrame:
@@ -51,14 +53,9 @@ class RecordedHistory:
 
 def download_feed(spark: SparkSession, url: str, client: HttpClient, day: dt.date) -> DataFrame:
     """The lines of the feed at `url`, dated `day`. An error page does not pass for a feed."""
-    attempts = client.download(
-        spark.range(1).select(F.lit(url).alias("url")),
-        lambda body: re.search(r"(?m)^\s*[0-9]+(;[^;\n]*){5}", body) is not None,
-    )
+    request = spark.range(1).select(F.lit(url).alias("url"))
+    attempts = client.download(request, lambda body: bool(_DATA_LINE.search(body)))
     answer, found = pin_and_measure(attempts.where("accepted"), feeds=F.count("*"))
     if not found["feeds"]:
         raise JobStopped(f"no feed came from {url} in {responses.MAX_ATTEMPTS} attempts")
-    lines = F.split(F.regexp_replace("body", r"\n\z", ""), "\n")
-    return answer.select(F.posexplode(lines).alias("line_id", "line_text")).select(
-        F.col("line_id").cast("bigint"), date_literal(day).alias("feed_date"), "line_text"
-    )
+    return feed.lines_of(answer.withColumn("feed_date", date_literal(day)))

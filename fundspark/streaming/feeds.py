@@ -5,6 +5,8 @@ dates first. Their state is the store itself, so they see what a backfill added
 is a matter of each scheme's own last date, which is why no watermark is used.
 """
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from fundspark.operators import feed, routing
 from fundspark.operators.ordering import distinct_dates
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
 from fundspark.plans.refresh import gather_prices
-from fundspark.session import pin
+from fundspark.session import pin, together
 from fundspark.sources.batches import BatchFolder
 from fundspark.sources.remote import HistoryService
 from fundspark.streaming import runner
@@ -84,17 +86,20 @@ def start_daily_cycle(
     """
     store = workspace.store
 
+    def refresh(day: dt.date, quotes: DataFrame, label: str) -> None:
+        routes = routing.route_updates(codes, store.spans(), quotes, day, rules)
+        prices, failed = gather_prices(routes, service)
+        known_by_then = prices.where(f"source = 'feed' OR nav_date <= DATE '{day}'")
+        together(
+            lambda: store.add(known_by_then, day, label),
+            lambda: workspace.record(failed_requests=failed),
+        )
+
     def apply_feeds(batch: DataFrame, _batch_id: int) -> None:
         quotes = _tracked_quotes(batch, codes)
         for day in distinct_dates(batch, "feed_date"):
             label = f"{_CYCLE}-{day}"
-            if store.has_change(label):
-                continue
-            offered = feed.on_date(quotes, day)
-            routes = routing.route_updates(codes, store.spans(), offered, day, rules)
-            prices, failed = gather_prices(routes, service)
-            workspace.record(failed_requests=failed)
-            too_new = (F.col("source") == "fetch") & (F.col("nav_date") > day)
-            store.add(prices.where(~too_new), day, label)
+            if not store.has_change(label):
+                refresh(day, feed.on_date(quotes, day), label)
 
     return runner.start(workspace, _CYCLE, lines, apply_feeds, poll_every)

@@ -10,7 +10,9 @@ from fundspark.workspace import Workspace
 
 LATE_PRICES = TableSpec(
     name="late_prices",
-    schema=f"scheme_code string, {typed('bigint', lateness.COUNTS)}, max_days_late int, last_date date",
+    schema=(
+        f"scheme_code string, {typed('bigint', lateness.COUNTS)}, max_days_late int, last_date date"
+    ),
     key=("scheme_code",),
 )
 

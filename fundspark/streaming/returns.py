@@ -8,7 +8,7 @@ from fundspark.functions.horizons import MEASURES
 from fundspark.functions.values import clean_code, strip
 from fundspark.operators import returns
 from fundspark.operators.ordering import latest_per_key
-from fundspark.operators.series import is_usable, price_series
+from fundspark.operators.series import compact, is_usable
 from fundspark.schemas import INPUT_SCHEMAS, TableSpec, typed
 from fundspark.session import pin
 from fundspark.sources.batches import BatchFolder
@@ -17,7 +17,9 @@ from fundspark.workspace import Workspace
 
 LIVE_RETURNS = TableSpec(
     name="live_returns",
-    schema=f"isin string, scheme_code string, nav_date date, nav double, {typed('double', MEASURES)}",
+    schema=(
+        f"isin string, scheme_code string, nav_date date, nav double, {typed('double', MEASURES)}"
+    ),
     key=("isin",),
 )
 
@@ -46,13 +48,17 @@ def start_returns_refresh(
         .join(funds, "isin", "left_semi")
     )
 
+    def all_seen() -> DataFrame:
+        return seen.base().unionByName(seen.added())
+
     def apply_prices(batch: DataFrame, batch_id: int) -> None:
+        if seen.is_fragmented():
+            seen.replace(compact(all_seen()))
         arrived = seen.add(batch.where(is_usable()), f"batch-{batch_id}")
         touched = links.join(arrived.select("scheme_code").distinct(), "scheme_code", "left_semi")
         # A fund may be listed under several codes, and its last entry with prices speaks for it.
         affected = pin(links.join(touched.select("isin").distinct(), "isin", "left_semi"))
-        series = price_series(seen.added()).join(affected, "scheme_code", "left_semi")
-        candidates = affected.join(returns.measures(returns.latest_lookbacks(series)), "scheme_code")
+        candidates = affected.join(returns.current_returns(all_seen(), affected), "scheme_code")
         workspace.table(LIVE_RETURNS).upsert(latest_per_key(candidates, ["isin"], ["row_id"]))
 
     return runner.start(workspace, LIVE_RETURNS.name, deliveries, apply_prices, poll_every)

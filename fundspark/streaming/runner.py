@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fundspark.session import pin_scope
 from fundspark.workspace import Workspace
 
 
@@ -21,9 +22,14 @@ def start(
     With `poll_every`, like "1 minute", the stream keeps running; without, it ends once it has
     caught up. A batch that was stopped is passed again, so `apply_batch` must be repeatable.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with pin_scope(workspace.spark):
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_and_tidy)
         .outputMode(output_mode)
         .option("checkpointLocation", f"{workspace.stream_path(name)}/checkpoint")
         .trigger(**trigger)

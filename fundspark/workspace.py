@@ -1,13 +1,14 @@
 """Where the jobs keep their data: one root folder on any file system that Spark can write."""
 
 import logging
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.schemas import INPUT_SCHEMAS, TableSpec
-from fundspark.session import scratch_path
+from fundspark.errors import JobStopped
+from fundspark.schemas import FUNDS, INPUT_SCHEMAS, TableSpec
+from fundspark.session import scratch_path, together
 from fundspark.sources import files
 from fundspark.sources.batches import BatchFolder
 from fundspark.sources.database import Database, ParquetTable
@@ -42,7 +43,9 @@ class Workspace:
         self.archive_path = f"{self.root}/reports/archive"
         self.month_ends_path = f"{self.root}/reports/month_ends"
         self.feeds = FeedArchive(spark, f"{self.root}/feeds")
-        self.responses = BatchFolder(spark, f"{self.root}/responses", INPUT_SCHEMAS["api_responses"])
+        self.responses = BatchFolder(
+            spark, f"{self.root}/responses", INPUT_SCHEMAS["api_responses"]
+        )
         self.database = database or Database(self.table)
         self._seed = seed
 
@@ -59,26 +62,31 @@ class Workspace:
 
     def table(self, spec: TableSpec) -> ParquetTable:
         path = f"{self.root}/tables/{spec.name}"
-        return ParquetTable(self.spark, path, spec, self._seeded(spec.name))
+        initial = self._seeded(spec.name)
+        # Taking a missing registry for an empty one would make a load skip every row.
+        if spec is FUNDS and initial is None and not files.exists(self.spark, path):
+            raise JobStopped("there is no registry of funds in the workspace or its seed")
+        return ParquetTable(self.spark, path, spec, initial)
 
     def stream_path(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
     def record(self, **findings: DataFrame) -> dict[str, int]:
         """Keep each finding under its name, in place of the last run's, and count its rows."""
-        counts = {}
-        for name, rows in findings.items():
-            path, observation = self._finding_path(name), Observation()
-            counted = rows.observe(observation, F.count("*").alias("rows"))
-            counted.write.mode("overwrite").parquet(path)
-            counts[name] = observation.get["rows"]
-            log.info("%s: %d rows in %s", name, counts[name], path)
-        return counts
+        writes = (partial(self._write_finding, name, rows) for name, rows in findings.items())
+        return dict(zip(findings, together(*writes), strict=True))
 
     def finding(self, name: str) -> DataFrame:
         """Rows that a job set aside for a person to look at, such as "failed_requests"."""
         return self.spark.read.parquet(self._finding_path(name))
 
+    def _write_finding(self, name: str, rows: DataFrame) -> int:
+        path, observation = self._finding_path(name), Observation()
+        rows.observe(observation, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+        count = observation.get["rows"]
+        log.info("%s: %d rows in %s", name, count, path)
+        return count
+
     def _finding_path(self, name: str) -> str:
         return f"{self.root}/findings/{name}"
 

@@ -64,8 +64,12 @@ def price_history(draw):
         last = draw.mostly([draw.recent()], [day("2025-03-31"), day("2024-02-29")])
         span = draw.choice([10, 365, 366, 800, 4500])
         for _ in range(draw.randint(2, 160)):
-            date = last - dt.timedelta(draw.choice([0, span, draw.randint(0, 9), draw.randint(0, span)]))
-            rows.append((code, draw.mostly([date], [None], 0.03), draw.mostly([draw.price()], ODD_FLOATS)))
+            date = last - dt.timedelta(
+                draw.choice([0, span, draw.randint(0, 9), draw.randint(0, span)])
+            )
+            rows.append(
+                (code, draw.mostly([date], [None], 0.03), draw.mostly([draw.price()], ODD_FLOATS))
+            )
     rows += [("118", dt.date(2020 + month // 12, month % 12 + 1, 28), 10.0) for month in range(30)]
     draw.shuffle(rows)
     return [((number - 500) * 10**15, *row) for number, row in enumerate(rows)]
@@ -85,13 +89,16 @@ def feed_lines(draw):
             draw.mostly(dates, ["31-Feb-2026", "1-June-2026", "1-Jun-26", " 1-Jun-2026", ""], 0.1),
             "extra",
         ]
-        return draw.mostly([""], " \t") + ";".join(fields[: draw.mostly([6], [5, 7])]) + draw.mostly([""], "\r\v")
+        padding, width = draw.mostly([""], " \t"), draw.mostly([6], [5, 7])
+        return padding + ";".join(fields[:width]) + draw.mostly([""], "\r\v")
 
     rows = [(day("2026-05-25"), "")]
     for feed_date in reversed(FEED_DATES):
-        rows.append((feed_date, "﻿Scheme Code;ISIN;ISIN;Name;NAV;Date"))
+        rows.append((feed_date, "\ufeffScheme Code;ISIN;ISIN;Name;NAV;Date"))
         for _ in range(45):
-            rows.append((feed_date, draw.mostly([data_line(feed_date)], ["", "\r", "Title", ";"], 0.1)))
+            rows.append(
+                (feed_date, draw.mostly([data_line(feed_date)], ["", "\r", "Title", ";"], 0.1))
+            )
         rows.append((feed_date, ""))
     return [(number * 3, *row) for number, row in enumerate(rows)]
 
@@ -100,12 +107,16 @@ def api_responses(draw):
     def body():
         def record():
             nav = draw.choice([draw.number_text(), draw.price(), 12, 1e-7, None, True])
-            return draw.mostly([{"date": draw.date_text(), "nav": nav}], [None, 1, "x", [], {}], 0.1)
+            return draw.mostly(
+                [{"date": draw.date_text(), "nav": nav}], [None, 1, "x", [], {}], 0.1
+            )
 
         groups = [{"historical_records": [record() for _ in range(14)]} for _ in range(2)]
         odd_groups = [[], [{}], [None], {"0": groups[0]}, [{"historical_records": "[1]"}], None]
         sound = json.dumps({"data": {"nav_groups": draw.mostly([groups], odd_groups)}})
-        unsound = [None, "", "<html>", sound[:-9], sound + "}", sound + sound, f"[{sound}]", "{'a': 1}"]
+        unsound = [
+            None, "", "<html>", sound[:-9], sound + "}", sound + sound, f"[{sound}]", "{'a': 1}"
+        ]
         return draw.mostly([sound, f" {sound}\n"], [*unsound, "{}", '{"data": 3}', "null"], 0.3)
 
     rows = []
@@ -130,8 +141,10 @@ def history_files(draw):
             line = ",".join(cells.get(name, "x") for name in header.split(","))
             lines.append(draw.mostly([line], ["", line + ",", line.split(",")[0]], 0.04))
         ending = draw.choice(["\n", "\r\n"])
-        text = draw.mostly([""], ["﻿", ending]) + ending.join(lines) + draw.choice(["", ending])
-        return draw.mostly([text], [None, "", "\n\n", "﻿"], 0.1)
+        text = draw.mostly(
+            [""], ["\ufeff", ending]
+        ) + ending.join(lines) + draw.choice(["", ending])
+        return draw.mostly([text], [None, "", "\n\n", "\ufeff"], 0.1)
 
     names = [f"{code}{ending}" for code in CODES for ending in (".csv", ".0.csv")]
     names += ["100.csv.bak", ".csv", "abc.csv", "101.CSV", "102.csv\n"]
@@ -156,7 +169,9 @@ def saved_reports(draw):
             "row_id": number,
             "run_date": day("2026-05-11") + dt.timedelta(draw.randrange(3)),
             "nav_date": draw.mostly([draw.date_text()], [None], 0.05),
-            **{name: draw.mostly([draw.number_text()], [None], 0.05) for name in ("nav", *MEASURES)},
+            **{
+                name: draw.mostly([draw.number_text()], [None], 0.05) for name in ("nav", *MEASURES)
+            },
             "isin": draw.mostly(ISINS[3:], ODD_ISINS, 0.35),
             "scheme_name": draw.choice([*NAMES, None, "Two\nlines", "Return\rcarriage", '"', "#"]),
             "scheme_code": draw.mostly(CODES, ODD_CODES),
@@ -225,7 +240,9 @@ def holding_uploads(draw):
     held = [(draw.mostly(ISINS[:16], ODD_ISINS, 0.1), draw.choice(instruments)) for _ in range(130)]
     held += [(ISINS[0], None), (ISINS[1], "ZZ_INSTRUMENT_TOO_LONG")]
     held += [tuple(sorted(draw.sample(ISINS[:12], 2))) for _ in range(22)]
-    weights = [draw.mostly([0.1, 0.2, 10.0, 24.7, 25.0, 50.0], [*ODD_FLOATS, 100.0, 101.0]) for _ in held]
+    weights = [
+        draw.mostly([0.1, 0.2, 10.0, 24.7, 25.0, 50.0], [*ODD_FLOATS, 100.0, 101.0]) for _ in held
+    ]
     certain = [(isin, instrument) for isin in ISINS[16:19] for instrument in instruments[:3]]
     certain += [(ISINS[a], ISINS[b]) for a, b in [(12, 13), (13, 14), (14, 13), (15, 15), (14, 2)]]
     return [

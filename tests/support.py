@@ -88,7 +88,8 @@ def failing(owner, name, after_calls=0, once_done=False):
             real(*arguments, **keywords)
         raise Outage
 
-    with mock.patch.object(owner, name, fail), pytest.raises((Outage, StreamingQueryException)) as end:
+    stopped = pytest.raises((Outage, StreamingQueryException))
+    with mock.patch.object(owner, name, fail), stopped as end:
         yield
     assert "Outage" in end.exconly()
 
@@ -98,7 +99,9 @@ def run_sql(folder, statement):
     for name in INPUT_SCHEMAS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).to_view(name)
+            connection.read_parquet(
+                str(path / "*.parquet" if path.is_dir() else path)
+            ).to_view(name)
     return connection.sql(statement).to_arrow_table()
 
 

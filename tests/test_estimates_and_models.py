@@ -37,7 +37,9 @@ def walks(spark, count, days=100):
     for number in range(count):
         kind, risk = [("Debt", 0.001), ("Equity", 0.01)][number % 2]
         navs = 10 * np.cumprod(1 + risk * (market + 0.2 * draw.normal(size=days)))
-        prices += [(f"F{number}", LAST_DATE - dt.timedelta(age), nav) for age, nav in enumerate(navs)]
+        prices += [
+            (f"F{number}", LAST_DATE - dt.timedelta(age), nav) for age, nav in enumerate(navs)
+        ]
         funds.append((f"F{number}", "Fund", kind, None, "House"))
     return frame(spark, SERIES, prices), frame(spark, "funds", funds)
 
@@ -51,7 +53,9 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, folder):
     )
     exact = dict(zip(*months.to_pydict().values()))
     rows = analysis.approx_return_quantiles(spark, folder).collect()
-    assert {row.month_start: row.return_count for row in rows} == {m: len(r) for m, r in exact.items()}
+    assert {row.month_start: row.return_count for row in rows} == {
+        m: len(r) for m, r in exact.items()
+    }
     for row in rows:
         ordered = np.sort(exact[row.month_start])
         for share, estimate in zip([0.01, 0.25, 0.5, 0.75, 0.99], row[2:], strict=True):
@@ -62,9 +66,15 @@ def test_quantiles_are_returns_of_nearly_the_right_rank(spark, folder):
 def test_coverage_is_within_five_percent(spark, folder):
     exact = run_sql(
         folder,
-        "SELECT period, count(*), count(DISTINCT scheme_code), count(DISTINCT (scheme_code, nav_date))"
-        " FROM price_history, unnest([strftime(nav_date, '%Y-%m'), strftime(nav_date, '%Y'), 'all'])"
-        " periods(period) WHERE nav_date IS NOT NULL AND isfinite(nav) GROUP BY 1 ORDER BY 1",
+        """
+        SELECT period, count(*), count(DISTINCT scheme_code),
+               count(DISTINCT (scheme_code, nav_date))
+        FROM price_history,
+             unnest([strftime(nav_date, '%Y-%m'), strftime(nav_date, '%Y'), 'all']) periods(period)
+        WHERE nav_date IS NOT NULL AND isfinite(nav)
+        GROUP BY period
+        ORDER BY period
+        """,
     )
     assert values(analysis.approx_store_coverage(spark, folder)) == [
         (period, rows, *(pytest.approx(count, rel=0.05, abs=2) for count in distinct))
@@ -115,7 +125,11 @@ def test_a_fund_label_does_not_reach_its_own_prediction(spark):
     series, funds = walks(spark, 12)
     misfiled = funds.withColumn("fund_type", F.expr("if(isin = 'F0', 'Alone', fund_type)"))
     first, second = (
-        values(fund_types.predict_types(series, registry).where("isin = 'F0'"), "predicted_type", "confidence")
+        values(
+            fund_types.predict_types(series, registry).where("isin = 'F0'"),
+            "predicted_type",
+            "confidence",
+        )
         for registry in (funds, misfiled)
     )
     assert first == second and first[0][0] == "Debt"
@@ -127,11 +141,15 @@ def test_models_cope_with_very_few_funds(spark, count, predicted):
     types = values(fund_types.predict_types(series, funds), "isin", "predicted_type")
     assert [kind for _, kind in types] == predicted
     assert behaviour.cluster_funds(series).where("cluster_id BETWEEN 0 AND 4").count() == count
-    assert estimates.estimate_prices(series, funds, LAST_DATE).where("estimated_nav > 0").count() == 30 * count
+    assert estimates.estimate_prices(series, funds, LAST_DATE).where(
+        "estimated_nav > 0"
+    ).count() == 30 * count
 
 
 def test_clusters_are_tight_and_settled(spark, sample_folder):
-    found = models.fund_behaviour_clusters(spark, sample_folder).toPandas().set_index("isin").sort_index()
+    found = models.fund_behaviour_clusters(
+        spark, sample_folder
+    ).toPandas().set_index("isin").sort_index()
     exact = daily_returns(sample_folder).groupby("isin").change.agg(
         ["size", "median", lambda change: change.abs().median(), lambda change: (change < 0).mean()]
     )
@@ -149,7 +167,9 @@ def test_estimates_beat_the_previous_price(spark, sample_folder):
     found = models.missing_price_estimate(spark, sample_folder).toPandas()
     returns = daily_returns(sample_folder)
     recent = returns.nav_date > returns.nav_date.max() - pd.Timedelta(days=30)
-    assert len(found) == (recent & ((~recent).groupby(returns["isin"]).transform("sum") >= 60)).sum()
+    assert len(found) == (
+        recent & ((~recent).groupby(returns["isin"]).transform("sum") >= 60)
+    ).sum()
     errors = (found[["estimated_nav", "previous_nav"]].div(found.nav, axis=0) - 1).abs().median()
     assert errors.estimated_nav <= 0.8 * errors.previous_nav
 
@@ -171,7 +191,9 @@ def test_planted_errors_get_the_highest_scores(spark):
     navs[100] = 0
     navs[200:] /= 10
     rows = [("1", LAST_DATE + dt.timedelta(age), nav) for age, nav in enumerate(navs)]
-    rows += [("flat", LAST_DATE + dt.timedelta(age), 10.0) for age in range(5)] + [("new", LAST_DATE, 1.0)]
+    rows += [("flat", LAST_DATE + dt.timedelta(age), 10.0) for age in range(5)] + [
+        ("new", LAST_DATE, 1.0)
+    ]
     scored = anomalies.score_prices(frame(spark, SERIES.replace("isin", "scheme_code"), rows))
     ranked = scored.orderBy(F.desc("score")).collect()
     assert [((row.nav_date - LAST_DATE).days, row.finding) for row in ranked[:3]] == [

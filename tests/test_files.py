@@ -32,14 +32,18 @@ def test_keyword_list_is_written_in_feed_order_and_kept_when_nothing_matches(spa
     )
 
 
-def test_an_empty_registry_writes_no_list(spark, workspace):
-    assert not master.build_from_registry(workspace, frame(spark, "feed_lines", FEED)).published
+def test_a_missing_or_empty_registry_writes_no_list(spark, workspace):
+    feed = frame(spark, "feed_lines", FEED)
+    with pytest.raises(JobStopped, match="registry"):
+        master.build_from_registry(workspace, feed)
+    Path(workspace.root, "tables", "funds").mkdir(parents=True)
+    assert not master.build_from_registry(workspace, feed).published
     assert not Path(workspace.master_path).exists()
 
 
 def test_a_hand_edited_list_without_codes_is_completed_once(spark, workspace):
     path, feed = Path(workspace.master_path), frame(spark, "feed_lines", FEED)
-    original = "﻿Scheme Name,ISIN\r\nSecond,ISIN_B\r\nFirst,ISIN_A\r\n".encode()
+    original = "\ufeffScheme Name,ISIN\r\nSecond,ISIN_B\r\nFirst,ISIN_A\r\n".encode()
     path.parent.mkdir()
     path.write_bytes(original)
     for filled in (2, 0):
@@ -52,11 +56,25 @@ def test_a_hand_edited_list_without_codes_is_completed_once(spark, workspace):
 @pytest.mark.usefixtures("as_if_large")
 def test_a_list_in_several_files_reads_back_in_order(spark, workspace):
     rows = [(number, f" {-number}\t", None, f"line\nbreak, é {number}") for number in range(1, 60)]
-    csv_files.write_master(frame(spark, "master_list", rows[::-1]), workspace.master_path, ["row_id"])
+    csv_files.write_master(
+        frame(spark, "master_list", rows[::-1]), workspace.master_path, ["row_id"]
+    )
     assert len(list(Path(workspace.master_path).glob("part-*"))) > 1
     assert values(csv_files.read_master(spark, workspace.master_path)) == rows
 
 
+@pytest.mark.parametrize(("renames", "isin"), [(0, "OLD"), (1, "NEW")])
+def test_a_list_survives_a_stop_while_it_is_replaced(spark, workspace, renames, isin):
+    def write(isin):
+        entries = frame(spark, "master_list", [(1, isin)])
+        csv_files.write_master(entries, workspace.master_path, ["row_id"])
+
+    write("OLD")
+    with failing(files, "rename", after_calls=renames):
+        write("NEW")
+    assert values(csv_files.read_master(spark, workspace.master_path), "isin") == [(isin,)]
+
+
 @pytest.mark.parametrize("content", [None, "", "Some,Other\n1,2\n"])
 def test_an_unreadable_list_stops_the_job(spark, tmp_path, content):
     path = tmp_path / "list.csv"
@@ -75,12 +93,16 @@ def test_reports_replace_their_own_date_only(spark, workspace):
         report.publish_report(workspace, entries, day(run_date))
 
     archive = csv_files.read_archive(spark, workspace.archive_path)
-    assert values(archive, "run_date", "nav") == [(day("2026-06-01"), "1.0"), (day("2026-06-02"), "3.0")]
+    assert values(archive, "run_date", "nav") == [
+        (day("2026-06-01"), "1.0"), (day("2026-06-02"), "3.0")
+    ]
     assert csv_rows(workspace.report_path) == (
         REPORT_HEADER,
         [["2026-06-01", "3.0", *[""] * 15, "0.0", "0.0", "ISIN_A", "A", "1"]],
     )
-    assert values(workspace.finding("entries_not_reported"), "row_id", "reason") == [(2, "no_history")]
+    assert values(workspace.finding("entries_not_reported"), "row_id", "reason") == [
+        (2, "no_history")
+    ]
 
 
 def test_a_report_is_read_by_column_name(spark, tmp_path):
@@ -107,12 +129,16 @@ def test_a_half_written_feed_is_not_landed_and_a_landed_one_never_changes(spark,
 @pytest.mark.usefixtures("as_if_large")
 def test_a_feed_in_many_files_keeps_its_order(spark, workspace, monkeypatch):
     monkeypatch.setattr(feed_archive, "_LINES_PER_FILE", 3)
-    texts = [text for number in range(12) for text in (f"﻿{number}\r", "", " ")]
+    texts = [text for number in range(12) for text in (f"\ufeff{number}\r", "", " ")]
     workspace.feeds.land(
-        frame(spark, "feed_lines", [(place, "2026-06-01", text) for place, text in enumerate(texts)])
+        frame(
+            spark, "feed_lines", [(place, "2026-06-01", text) for place, text in enumerate(texts)]
+        )
     )
     days = workspace.feeds.dates()
-    assert values(workspace.feeds.read_numbered(days), "line_no", "line_text") == list(enumerate(texts, 1))
+    assert values(workspace.feeds.read_numbered(days), "line_no", "line_text") == list(
+        enumerate(texts, 1)
+    )
     assert [text for _, text in values(workspace.feeds.read(days), "line_id", "line_text")] == texts
 
 
@@ -121,7 +147,9 @@ def test_export_round_trips_and_rewrites_only_changed_schemes(spark, workspace,
     prices = [("1", "2026-01-02", 0.1 + 0.2), ("1", "2026-01-01", 1e-9), ("2", "2026-01-01", 2e22)]
     workspace.store.add(frame(spark, PRICES, [*prices, ("../up", "2026-01-01", 1.0)]))
     assert store.export_files(workspace, str(folder)).counts == {"files": 2, "files_written": 2}
-    assert (folder / "1.csv").read_text() == "Date,NAV\n2026-01-01,1.0E-9\n2026-01-02,0.30000000000000004\n"
+    assert (
+        folder / "1.csv"
+    ).read_text() == "Date,NAV\n2026-01-01,1.0E-9\n2026-01-02,0.30000000000000004\n"
     read_back = history_files.to_series(history_folder.read_files(spark, str(folder)))
     assert values(read_back.drop("file_name")) == sorted((c, day(d), nav) for c, d, nav in prices)
 

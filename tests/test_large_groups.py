@@ -38,7 +38,9 @@ def test_positions_run_on_across_slices(spark):
 def test_one_date_delivered_over_and_over(spark, tmp_path, name):
     draw = random.Random(5)
     dates = ["2026-01-05"] * 30 + ["2026-01-02"]
-    rows = [(number, "1", draw.choice(dates), draw.choice([1.0, 1.0, 2.0])) for number in range(3000)]
+    rows = [
+        (number, "1", draw.choice(dates), draw.choice([1.0, 1.0, 2.0])) for number in range(3000)
+    ]
     rows[2000] = (2000, "1", "2026-01-09", 1.0)
     deliver(tmp_path, "price_history", rows)
     actual = queries.by_name()[name](spark, str(tmp_path))
@@ -61,7 +63,9 @@ def test_long_chains_and_hubs_become_one_family(spark):
 def test_deep_funds_of_funds_resolve_and_circles_are_reported(spark):
     rows = [(f"chain{level}", f"chain{level + 1}", 90.0) for level in range(40)]
     rows += [("chain40", "share", 50.0), ("chain0", "share", 10.0)]
-    rows += [("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("c", "chain5", 1.0), ("d", "a", 0.0)]
+    rows += [
+        ("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 1.0), ("c", "chain5", 1.0), ("d", "a", 0.0)
+    ]
     instruments, circular = holdings.look_through(frame(spark, POSITIONS, rows))
     resolved = {row.isin: row for row in instruments.collect()}
     assert set(resolved) == {f"chain{level}" for level in range(40)}

@@ -34,7 +34,9 @@ def client(tmp_path):
         query = dict(parse_qsl(urlsplit(url).query))
         records = [{"date": query["to_date"], "nav": "1.5"}]
         answer = json.dumps({"data": {"nav_groups": [{"historical_records": records}]}})
-        tries = [(None, None), (200, "<html>"), (200, answer) if query["sd_id"] == "1" else (503, "")]
+        tries = [
+            (None, None), (200, "<html>"), (200, answer) if query["sd_id"] == "1" else (503, "")
+        ]
         return tries[Path(calls).read_text().split().count(url) - 1]
 
     return HttpClient(transport, pause_seconds=0, connections=2)
@@ -59,7 +61,9 @@ def test_a_download_keeps_the_feed_and_every_attempt(spark, workspace, client, t
 def test_a_failing_scheme_does_not_hold_up_the_others(spark, workspace, client):
     entries = frame(spark, "master_list", [(1, "ISIN_A", "1", "A"), *ENTRIES[1:]])
     service = LiveHistory(HISTORY_URL, client, workspace.responses)
-    result = refresh.refresh_history(workspace, entries, frame(spark, "feed_lines", []), RUN_DATE, service)
+    result = refresh.refresh_history(
+        workspace, entries, frame(spark, "feed_lines", []), RUN_DATE, service
+    )
     assert result.counts == {"entries_without_code": 1, "failed_requests": 3, "prices_written": 3}
     assert values(workspace.store.spans()) == [("1", day("2020-11-27"), RUN_DATE)]
 
@@ -84,7 +88,10 @@ def test_only_a_whole_json_object_is_sound(body):
 @pytest.mark.parametrize(
     ("error", "expected"),
     [
-        (urllib.error.HTTPError(FEED_URL, 429, "", {}, io.BytesIO(b"slow down")), (429, "slow down")),
+        (
+            urllib.error.HTTPError(FEED_URL, 429, "", {}, io.BytesIO(b"slow down")),
+            (429, "slow down"),
+        ),
         (urllib.error.URLError("no route"), (None, None)),
         (TimeoutError(), (None, None)),
     ],

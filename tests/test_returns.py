@@ -2,7 +2,6 @@ import pytest
 from pytest import approx
 
 from fundspark.operators import returns
-from fundspark.operators.series import price_series
 from fundspark.sources.tables import read_table
 from tests.support import day, frame, physical_plan
 
@@ -32,7 +31,9 @@ SERIES = {
 def report(spark):
     rows = [(code, *price) for code, prices in SERIES.items() for price in prices.items()]
     series = frame(spark, "scheme_code string, nav_date date, nav double", rows)
-    return {row.scheme_code: row for row in returns.measures(returns.latest_lookbacks(series)).collect()}
+    return {
+        row.scheme_code: row for row in returns.measures(returns.latest_lookbacks(series)).collect()
+    }
 
 
 def test_worked_example(report):
@@ -77,8 +78,7 @@ def test_undefined_returns_are_null(report):
 
 
 def test_all_horizons_share_one_scan_and_need_no_join(spark, sample_folder):
-    series = price_series(read_table(spark, sample_folder, "price_history"))
-    plan = physical_plan(returns.trace(series))
+    plan = physical_plan(returns.trace(read_table(spark, sample_folder, "price_history")))
     assert plan.count("FileScan") == 1
     assert plan.count("Exchange") == 2
     assert "Join" not in plan and "Python" not in plan

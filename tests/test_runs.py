@@ -123,7 +123,15 @@ def test_redownload_replaces_the_store(workspace, run):
 
 
 def test_watch_and_query_commands(spark, workspace, run, tmp_path):
-    assert run("watch", "feed-ingest", "--once") == 0
-    assert values(workspace.store.changes(), "scheme_code", "nav") == [("1", 11.0)]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number in (1, 2):
+        text = f"Title\r\n1;{OLD};-;Old Fund;1{number};{number}-Jun-2026\r\n"
+        (inbox / f"prices-2026-06-0{number}.txt").write_text(text)
+        assert run("watch", "feed-ingest", "--once", "--feed-folder", str(inbox)) == 0
+    assert values(workspace.store.changes(), "run_date", "nav") == [
+        (day("2026-06-01"), 11.0),
+        (day("2026-06-02"), 12.0),
+    ]
     assert run("query", "feed_quotes", "--output", str(tmp_path / "quotes")) == 0
     assert spark.read.parquet(str(tmp_path / "quotes")).count() == 2

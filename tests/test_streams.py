@@ -13,6 +13,7 @@ from fundspark.operators.series import SERIES_KEY
 from fundspark.queries import sql
 from fundspark.queries.inputs import Inputs
 from fundspark.session import pin
+from fundspark.sources import batches
 from fundspark.sources.database import ParquetTable
 from fundspark.sources.price_store import PriceStore
 from fundspark.sources.tables import stream_table
@@ -30,7 +31,9 @@ def arriving(spark, awkward_folder, tmp_path):
     """A stream of an awkward table, in one batch per value of `batch_of`."""
 
     def build(name, batch_of):
-        rows = sorted(pq.read_table(Path(awkward_folder, f"{name}.parquet")).to_pylist(), key=batch_of)
+        rows = sorted(
+            pq.read_table(Path(awkward_folder, f"{name}.parquet")).to_pylist(), key=batch_of
+        )
         for _, batch in itertools.groupby(rows, batch_of):
             deliver(tmp_path, name, batch)
         for second, path in enumerate(sorted(tmp_path.glob(f"{name}.parquet/*")), 1):
@@ -56,13 +59,17 @@ def stop_and_resume(start, owner, write):
 
 def test_feed_ingest(inputs, arriving, expected):
     workspace, codes = inputs.workspace, pin(inputs.tracked_codes())
-    lines = arriving("feed_lines", lambda row: bisect([day("2026-05-25"), day("2026-06-01")], row["feed_date"]))
+    lines = arriving(
+        "feed_lines", lambda row: bisect([day("2026-05-25"), day("2026-06-01")], row["feed_date"])
+    )
     stop_and_resume(lambda: feeds.start_ingest(workspace, lines, codes), PriceStore, "add")
 
     decisions = feeds.ingest_decisions(workspace).added()
     assert_same_table(decisions, expected("stream_feed_ingest"))
     price = [*SERIES_KEY, "nav"]
-    assert values(workspace.store.changes(), *price) == values(decisions.where("action = 'append'"), *price)
+    assert values(workspace.store.changes(), *price) == values(
+        decisions.where("action = 'append'"), *price
+    )
     wanted = feeds.backfill_requests(workspace).added()
     assert values(wanted) == values(decisions.where("action = 'backfill'"), *wanted.columns)
 
@@ -70,7 +77,9 @@ def test_feed_ingest(inputs, arriving, expected):
 def test_daily_cycle(inputs, arriving, expected):
     workspace, codes, service = inputs.workspace, pin(inputs.tracked_codes()), inputs.service()
     lines = arriving("feed_lines", lambda row: row["feed_date"])
-    stop_and_resume(lambda: feeds.start_daily_cycle(workspace, lines, codes, service), PriceStore, "add")
+    stop_and_resume(
+        lambda: feeds.start_daily_cycle(workspace, lines, codes, service), PriceStore, "add"
+    )
 
     written = latest_per_key(workspace.store.changes(), SERIES_KEY, ["arrival_id"])
     assert_same_table(
@@ -79,21 +88,32 @@ def test_daily_cycle(inputs, arriving, expected):
     )
 
 
-def test_returns_refresh_with_later_arrivals_delivered_first(inputs, arriving, expected):
+def test_returns_refresh_with_later_arrivals_delivered_first(
+    inputs, arriving, expected, monkeypatch
+):
+    monkeypatch.setattr(batches, "_MAX_ADDED_BATCHES", 2)
     workspace = inputs.workspace
-    prices = arriving("price_history", lambda row: -bisect([-10**17, 2 * 10**17], row["arrival_id"]))
+    prices = arriving(
+        "price_history", lambda row: -bisect([-10**17, 2 * 10**17], row["arrival_id"])
+    )
 
     def start():
-        return returns.start_returns_refresh(workspace, prices, inputs["master_list"], inputs["funds"])
+        return returns.start_returns_refresh(
+            workspace, prices, inputs["master_list"], inputs["funds"]
+        )
 
     stop_and_resume(start, ParquetTable, "upsert")
-    assert_same_table(workspace.table(returns.LIVE_RETURNS).read(), expected("stream_returns_refresh"))
+    assert_same_table(
+        workspace.table(returns.LIVE_RETURNS).read(), expected("stream_returns_refresh")
+    )
 
 
 def test_returns_refresh_leaves_other_funds_alone(inputs, arriving, expected):
     workspace = inputs.workspace
     prices = arriving("price_history", lambda row: row["scheme_code"] > "112")
-    returns.start_returns_refresh(workspace, prices, inputs["master_list"], inputs["funds"]).awaitTermination()
+    returns.start_returns_refresh(
+        workspace, prices, inputs["master_list"], inputs["funds"]
+    ).awaitTermination()
     table = workspace.table(returns.LIVE_RETURNS)
     assert_same_table(table.read(), expected("stream_returns_refresh"))
     assert ("untouched",) in values(table.read_with_actions(), "action")
@@ -101,7 +121,9 @@ def test_returns_refresh_leaves_other_funds_alone(inputs, arriving, expected):
 
 def test_late_prices(inputs, arriving, expected):
     workspace = inputs.workspace
-    prices = arriving("price_history", lambda row: bisect([-470, -400, 0], row["arrival_id"] // 10**15))
+    prices = arriving(
+        "price_history", lambda row: bisect([-470, -400, 0], row["arrival_id"] // 10**15)
+    )
     stop_and_resume(lambda: monitors.start_late_prices(workspace, prices), ParquetTable, "upsert")
     assert_same_table(workspace.table(monitors.LATE_PRICES).read(), expected("stream_late_prices"))
 
@@ -109,5 +131,9 @@ def test_late_prices(inputs, arriving, expected):
 def test_fetch_health(inputs, arriving, expected):
     workspace = inputs.workspace
     attempts = arriving("api_responses", lambda row: row["response_id"] % 3)
-    stop_and_resume(lambda: monitors.start_fetch_health(workspace, attempts), ParquetTable, "upsert")
-    assert_same_table(workspace.table(monitors.FETCH_HEALTH).read(), expected("stream_fetch_health"))
+    stop_and_resume(
+        lambda: monitors.start_fetch_health(workspace, attempts), ParquetTable, "upsert"
+    )
+    assert_same_table(
+        workspace.table(monitors.FETCH_HEALTH).read(), expected("stream_fetch_health")
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fundspark.plans import store
 from fundspark.schemas import PRICES
-from fundspark.sources import database
+from fundspark.sources import batches
 from fundspark.sources.jdbc import TABLE_NAMES, embedded_database
 from tests.support import day, frame, values
 
@@ -77,17 +77,21 @@ def test_a_refused_row_undoes_the_whole_change(spark, connection, prices):
     with pytest.raises(Py4JJavaError, match="check constraint"):
         table.upsert(prices(NEW, B=5.0, C=-1.0), clear=prices(OLD, A1=0.0))
     assert values(table.read(), "isin", "nav") == [("A1", 1.0), ("B", 2.0)]
-    assert spark.read.jdbc(connection.url, "sys.systables").where("tablename LIKE 'STAGE%'").isEmpty()
+    assert spark.read.jdbc(connection.url, "sys.systables").where(
+        "tablename LIKE 'STAGE%'"
+    ).isEmpty()
 
 
 def test_rows_sent_twice_by_a_repeated_task_load_once(connection, prices):
     rows = prices(NEW, B=5.0, C=3.0)
     connection.table(PRICES).upsert(rows.union(rows))
-    assert values(connection.table(PRICES).read(), "isin", "nav") == [("A1", 1.0), ("B", 5.0), ("C", 3.0)]
+    assert values(connection.table(PRICES).read(), "isin", "nav") == [
+        ("A1", 1.0), ("B", 5.0), ("C", 3.0)
+    ]
 
 
 def test_added_batches_are_folded_and_labels_still_count(workspace, prices, monkeypatch):
-    monkeypatch.setattr(database, "_MAX_ADDED_BATCHES", 2)
+    monkeypatch.setattr(batches, "_MAX_ADDED_BATCHES", 2)
     table = workspace.table(PRICES)
     for nav, label in [(1.0, "a"), (2.0, "b"), (3.0, "c"), (9.0, "a")]:
         table.upsert(prices(NEW, A=nav), label=label)

@@ -24,7 +24,7 @@ CASES = {
         "007": "007",
         **dict.fromkeys(["", "nan", "None", "1.00", "1e3", "\t1", None]),
     },
-    parse.strip: {"\t a b \r\n\f\v": "a b", " a\x00": " a\x00", None: None},
+    parse.strip: {"\t a b \r\n\f\v": "a b", "\u00a0a\x00": "\u00a0a\x00", None: None},
 }
 
 
