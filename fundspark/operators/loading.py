@@ -4,15 +4,15 @@ A row that may not be loaded gets the first `reason` that applies. It never stop
 """
 
 import operator
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.horizons import MEASURES
-from fundspark.functions.values import clean_code, parse_iso_date, parse_number, strip, valid_code
+from fundspark.functions.values import parse_iso_date, parse_number, strip, valid_code
 from fundspark.operators.constraints import out_of_range, with_registered
+from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import latest_prices
 from fundspark.schemas import PRICES, RETURN_COLUMNS, RETURN_SOURCES, RETURNS, TableSpec
@@ -136,14 +136,13 @@ def report_load_stats(judged: DataFrame, stored_returns: DataFrame) -> DataFrame
 def history_offers(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -> DataFrame:
     """Every series under each ISIN that the master list gives its code, with a `reason` or null.
 
-    Repeated master entries are merged first, so they cannot multiply a series. `entries` tells
-    how many there were and `row_id` is the last.
+    Repeated master entries are merged first, so they cannot multiply a series. `contested` marks
+    the ISINs that are listed under several codes.
     """
-    entries = master.groupBy(
-        strip("isin").alias("isin"), clean_code("scheme_code").alias("scheme_code")
-    ).agg(F.max("row_id").alias("row_id"), F.count("*").alias("entries"))
+    links = isin_links(master)
+    codes = links.groupBy("isin").agg(F.expr("count(*) > 1 AS contested"))
     judged = (
-        with_registered(entries, funds)
+        with_registered(links.join(codes, "isin", "left"), funds)
         .withColumn("reason", _price_isin_reason(F.isnull("isin")))
         .drop("registered")
     )
@@ -171,12 +170,13 @@ def offer_outcomes(offers: DataFrame) -> DataFrame:
 
 
 def history_prices(offers: DataFrame) -> DataFrame:
-    """The accepted offers, one per ISIN and date; the later master entry wins."""
-    return (
-        offers.where("reason IS NULL")
-        .groupBy(*PRICES.key)
-        .agg(F.max_by("nav", "row_id").alias("nav"))
-    )
+    """The accepted offers, one per ISIN and date; the later master entry wins.
+
+    Only the few contested ISINs can have two offers for a date, so only they are shuffled.
+    """
+    accepted = offers.where("reason IS NULL")
+    winners = accepted.where("contested").groupBy(*PRICES.key).agg(F.max_by("nav", "row_id"))
+    return accepted.where("NOT contested").select(*PRICES.key, "nav").union(winners)
 
 
 def last_valid_uploads(judged: DataFrame, spec: TableSpec) -> DataFrame:
@@ -195,20 +195,25 @@ def last_valid_uploads(judged: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def resolve_conflicts(
-    incoming: DataFrame, stored: DataFrame, key: Sequence[str], keep: Sequence[str]
-) -> DataFrame:
-    """The incoming rows as an upsert leaves them, with the `action` "inserted" or "updated".
+def merge_versions(stored: DataFrame, upserted: DataFrame, spec: TableSpec, last: int) -> DataFrame:
+    """The table after upserts whose rows have a `version` from 1 to `last`.
 
-    On a stored key the `keep` columns hold on to their values. All others are replaced, even by
-    nulls.
+    A key's first version gives its insert-only columns and its last one all others, even nulls.
+    `action` tells whether upsert `last` "inserted" or "updated" the row or left it "untouched".
     """
-    found = stored.select(*key, F.struct(F.lit(True), *keep).alias("stored"))
-    kept = {name: F.expr(f"if(stored IS NULL, {name}, stored.{name})") for name in keep}
+    picks = (
+        f"{'min_by' if name in spec.insert_only else 'max_by'}({name}, version) AS {name}"
+        for name in spec.columns
+        if name not in spec.key
+    )
+    action = f"""CASE {last} WHEN min(version) THEN 'inserted' WHEN max(version) THEN 'updated'
+                 ELSE 'untouched' END AS action"""
     return (
-        incoming.join(found, list(key), "left")
-        .withColumns({**kept, "action": F.expr("if(stored IS NULL, 'inserted', 'updated')")})
-        .drop("stored")
+        stored.withColumn("version", F.lit(0))
+        .unionByName(upserted)
+        .groupBy(*spec.key)
+        .agg(*map(F.expr, [*picks, action]))
+        .select(*spec.columns, "action")
     )
 
 

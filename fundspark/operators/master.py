@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.functions.values import listed_isin, strip, valid_code
+from fundspark.functions.values import clean_code, listed_isin, strip, valid_code
 from fundspark.operators import feed
 from fundspark.operators.ordering import latest_per_key, newest_date
 
@@ -102,6 +102,12 @@ def tracked_codes(master: DataFrame) -> DataFrame:
     return master.select(valid_code("scheme_code").alias("scheme_code")).dropna().distinct()
 
 
+def isin_links(master: DataFrame) -> DataFrame:
+    """Each cleaned pair of ISIN and code once, with its number of `entries` and last `row_id`."""
+    pair = strip("isin").alias("isin"), clean_code("scheme_code").alias("scheme_code")
+    return master.groupBy(*pair).agg(F.max("row_id").alias("row_id"), F.count("*").alias("entries"))
+
+
 def entries_without_prices(master: DataFrame, priced_codes: DataFrame) -> DataFrame:
     """The entries that reports and loads skip, with the `reason` "no_code" or "no_history"."""
     return (

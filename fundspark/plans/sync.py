@@ -26,7 +26,7 @@ def _stamped(rows: DataFrame, columns: tuple[str, ...], run_time: dt.datetime) -
 
 def upsert_prices(database: Database, prices: DataFrame, run_time: dt.datetime) -> None:
     """Insert new prices; on a stored ISIN and date only the price changes, not its timestamps."""
-    database.prices.upsert(_stamped(prices, _PRICE_STAMPS, run_time), keep=_PRICE_STAMPS)
+    database.prices.upsert(_stamped(prices, _PRICE_STAMPS, run_time))
 
 
 def upsert_returns(
@@ -34,7 +34,7 @@ def upsert_returns(
 ) -> None:
     """Insert or wholly replace each fund's returns; a stored row keeps only its `created_at`."""
     rows = _stamped(returns, ("last_updated", "created_at"), run_time)
-    database.returns.upsert(rows, keep=["created_at"], clear=clear)
+    database.returns.upsert(rows, clear)
 
 
 def validate_reports(workspace: Workspace, reports: DataFrame) -> JobResult:

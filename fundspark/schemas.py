@@ -32,11 +32,12 @@ def typed(kind: str, names: Iterable[str]) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A keyed table: its columns and the rules that its rows keep."""
+    """A keyed table and the rules that its rows keep. Updates skip the `insert_only` columns."""
 
     name: str
     schema: str
     key: tuple[str, ...]
+    insert_only: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     ranges: Mapping[str, tuple[float, float]] = field(default_factory=dict)
@@ -69,6 +70,7 @@ PRICES = TableSpec(
         "isin string, nav_date date, nav double, created_at timestamp_ntz, updated_at timestamp_ntz"
     ),
     key=("isin", "nav_date"),
+    insert_only=("created_at", "updated_at"),
     required=("isin", "nav_date", "nav"),
     max_lengths={"isin": 12},
     ranges={"nav": (0.0, math.inf)},
@@ -81,6 +83,7 @@ RETURNS = TableSpec(
         " last_updated timestamp_ntz, created_at timestamp_ntz"
     ),
     key=("isin",),
+    insert_only=("created_at",),
     required=("isin",),
     max_lengths={"isin": 12},
     ranges={
@@ -103,6 +106,7 @@ FACTSHEETS = TableSpec(
         " allotment_date date, last_updated timestamp_ntz, created_at timestamp_ntz"
     ),
     key=("isin",),
+    insert_only=("created_at",),
     required=("isin",),
     max_lengths={
         "isin": 12,
@@ -134,6 +138,7 @@ HOLDINGS = TableSpec(
         " last_updated timestamp_ntz, created_at timestamp_ntz"
     ),
     key=("isin", "instrument_isin"),
+    insert_only=("created_at",),
     required=(
         "isin",
         "instrument_isin",

@@ -1,14 +1,13 @@
 """The five tables that loads fill, and their form as Parquet files."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.operators.loading import resolve_conflicts
-from fundspark.operators.ordering import latest_per_key
+from fundspark.operators.loading import merge_versions
 from fundspark.schemas import FACTSHEETS, FUNDS, HOLDINGS, PRICES, RETURNS, TableSpec
 from fundspark.sources.batches import BatchFolder
 
@@ -19,10 +18,8 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
-    def upsert(
-        self, rows: DataFrame, keep: Sequence[str] = (), clear: DataFrame | None = None
-    ) -> None:
-        """Insert `rows`, or on a stored key update all columns but `keep`.
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+        """Insert `rows`, or on a stored key update all but the table's insert-only columns.
 
         The keys in `clear` are deleted first, as part of the same change.
         """
@@ -59,52 +56,42 @@ class Database:
 
 
 class ParquetTable:
-    """A `Table` in files. An upsert writes only the rows that it changes."""
+    """A `Table` in files.
+
+    An upsert writes its own rows and never looks at the stored ones, so a daily load costs the same
+    however large the table is. Reading merges the versions of each key.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None
     ):
-        self._key = list(spec.key)
-        self._columns = spec.columns
-        schema = f"{spec.schema}, action string, batch_no int"
-        self._batches = BatchFolder(spark, path, schema, initial)
+        self._spec = spec
+        self._batches = BatchFolder(spark, path, f"{spec.schema}, version int", initial)
 
     def read(self) -> DataFrame:
         return self.read_with_actions().drop("action")
 
     def read_with_actions(self) -> DataFrame:
         """The rows with the `action` of the last upsert: "inserted", "updated" or "untouched"."""
-        base = self._batches.base().selectExpr(*self._columns, "'untouched' AS action")
-        added = self._batches.added_names()
-        if not added:
-            return base
-        changed = self._batches.read(added[-1:])
-        if len(added) > 1:
-            earlier = self._batches.read(added[:-1]).withColumn("action", F.lit("untouched"))
-            changed = latest_per_key(changed.unionByName(earlier), self._key, ["batch_no"])
-        return self._overlay(base, changed)
+        base = self._batches.base().select(*self._spec.columns)
+        upserts = len(self._batches.added_names())
+        if not upserts:
+            return base.withColumn("action", F.lit("untouched"))
+        return merge_versions(base, self._batches.added(), self._spec, upserts)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        keep: Sequence[str] = (),
-        clear: DataFrame | None = None,
-        label: str | None = None,
+        self, rows: DataFrame, clear: DataFrame | None = None, label: str | None = None
     ) -> None:
         """As `Table.upsert`. An upsert with a `label` takes effect once, however often it runs."""
+        rows = rows.select(*self._spec.columns)
+        if clear is not None:
+            kept = self.read().join(clear, list(self._spec.key), "left_anti")
+            self.replace(merge_versions(kept, rows.withColumn("version", F.lit(1)), self._spec, 1))
+            return
         if self._batches.is_fragmented():
             self.replace(self.read())
-        stored = self.read() if clear is None else self.read().join(clear, self._key, "left_anti")
-        changed = resolve_conflicts(rows.select(*self._columns), stored, self._key, keep)
-        if clear is None:
-            batch_no = F.lit(self._batches.next_number())
-            self._batches.add(changed.withColumn("batch_no", batch_no), label)
-        else:
-            self.replace(self._overlay(stored, changed))
+        version = len(self._batches.added_names()) + 1
+        self._batches.add(rows.withColumn("version", F.lit(version)), label)
 
     def replace(self, rows: DataFrame) -> None:
-        self._batches.replace(rows.select(*self._columns))
-
-    def _overlay(self, stored: DataFrame, changed: DataFrame) -> DataFrame:
-        unchanged = stored.join(changed, self._key, "left_anti")
-        return changed.select(*stored.columns).unionByName(unchanged)
+        self._batches.replace(rows.select(*self._spec.columns))

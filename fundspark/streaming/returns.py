@@ -1,12 +1,11 @@
 """A stream that keeps each registered fund's latest price and returns current."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundspark.functions.horizons import MEASURES
-from fundspark.functions.values import clean_code, strip
 from fundspark.operators import returns
+from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import compact, is_usable
 from fundspark.schemas import INPUT_SCHEMAS, TableSpec, typed
@@ -42,11 +41,7 @@ def start_returns_refresh(
         f"{workspace.stream_path(LIVE_RETURNS.name)}/prices",
         INPUT_SCHEMAS["price_history"],
     )
-    links = pin(
-        entries.groupBy(strip("isin").alias("isin"), clean_code("scheme_code").alias("scheme_code"))
-        .agg(F.max("row_id").alias("row_id"))
-        .join(funds, "isin", "left_semi")
-    )
+    links = pin(isin_links(entries).join(funds, "isin", "left_semi"))
 
     def all_seen() -> DataFrame:
         return seen.base().unionByName(seen.added())

@@ -43,19 +43,19 @@ def table(request, workspace, prices):
     return workspace.table(PRICES)
 
 
-def test_upsert_keeps_named_columns_and_replaces_the_rest_even_with_null(table, prices):
+def test_upsert_keeps_timestamps_and_replaces_the_rest_even_with_null(table, prices):
     for _ in range(2):
-        table.upsert(prices(NEW, B=None, C=3.0), keep=["created_at"])
+        table.upsert(prices(NEW, B=None, C=3.0))
     assert values(table.read().drop("nav_date")) == [
         ("A1", 1.0, OLD, OLD),
-        ("B", None, OLD, NEW),
+        ("B", None, OLD, OLD),
         ("C", 3.0, NEW, NEW),
     ]
 
 
 def test_upsert_clears_keys_first(table, prices):
     cleared = prices(OLD, A1=0.0, B=0.0).select(*PRICES.key)
-    table.upsert(prices(NEW, B=5.0), keep=["created_at"], clear=cleared)
+    table.upsert(prices(NEW, B=5.0), clear=cleared)
     assert values(table.read(), "isin", "nav", "created_at") == [("B", 5.0, NEW)]
 
 
