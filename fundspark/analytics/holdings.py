@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import finite_or_null
 from fundspark.operators.constraints import out_of_range
+from fundspark.operators.joins import lookup
 from fundspark.schemas import HOLDINGS
 from fundspark.session import pin, pin_and_measure
 
@@ -24,7 +25,7 @@ def positions(uploads: DataFrame) -> DataFrame:
 
 def registered_positions(uploads: DataFrame, funds: DataFrame) -> DataFrame:
     """The positions of registered funds, with the registry's type and house."""
-    return positions(uploads).join(funds.select("isin", "fund_type", "amc_name"), "isin")
+    return lookup(positions(uploads), funds.select("isin", "fund_type", "amc_name"), "isin")
 
 
 def sector_exposure(registered: DataFrame) -> DataFrame:
@@ -41,9 +42,7 @@ def sector_exposure(registered: DataFrame) -> DataFrame:
         .join(fund_counts, "fund_type")
         .selectExpr("fund_type", "sector", "total / funds AS type_weight")
     )
-    return exposures.join(averages, ["fund_type", "sector"]).select(
-        *exposures.columns, "type_weight"
-    )
+    return lookup(exposures, averages, ["fund_type", "sector"])
 
 
 def instrument_ownership(registered: DataFrame) -> DataFrame:
@@ -73,7 +72,7 @@ def _open_up(paths: DataFrame) -> DataFrame:
     Such a step never adds to the stakes in funds, not even around a circle, and it halves a chain.
     """
     simple = paths.groupBy("isin").agg(F.count_if("is_fund").alias("funds")).where("funds <= 1")
-    onward = paths.join(simple, "isin", "left_semi").selectExpr(
+    onward = lookup(paths, simple, "isin", "left_semi").selectExpr(
         "isin AS instrument_isin", "struct(instrument_isin, is_fund, weight, depth) AS next"
     )
     opened = (
@@ -102,7 +101,7 @@ def look_through(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     held = pin(held.select(*HOLDINGS.key, "weight"))
     funds = held.selectExpr("isin AS instrument_isin").distinct()
-    stakes = pin(held.join(funds, "instrument_isin", "left_semi"))
+    stakes = pin(lookup(held, funds, "instrument_isin", "left_semi"))
     # Each fund also wholly owns its "sleeve", the instruments that it holds directly.
     sleeves = (
         stakes.selectExpr("explode(array(isin, instrument_isin)) AS isin")
@@ -120,11 +119,11 @@ def look_through(held: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     circular = paths.where("is_fund").select("isin").distinct()
     resolved = paths.groupBy("isin").agg(F.expr("NOT bool_or(is_fund) AND max(depth) > 0 AS ok"))
-    direct = held.join(funds, "instrument_isin", "left_anti").selectExpr(
+    direct = lookup(held, funds, "instrument_isin", "left_anti").selectExpr(
         "isin AS sleeve", "instrument_isin", "weight AS direct_weight"
     )
     instruments = (
-        paths.join(resolved.where("ok"), "isin", "left_semi")
+        lookup(paths, resolved.where("ok"), "isin", "left_semi")
         .withColumnRenamed("instrument_isin", "sleeve")
         .join(direct, "sleeve")
         .groupBy(*HOLDINGS.key)

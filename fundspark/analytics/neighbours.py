@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import date_literal, once
+from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import newest_date
 from fundspark.session import no_rows, pin, pin_and_measure
 
 WEEKS = 52
 
 _MIN_FUNDS_PER_CELL = 128
-_CELLS_SEARCHED = 24
+_MIN_CELLS_SEARCHED = 24
 
 # The pivots are broadcast; at this many they take 27 MB.
 _MAX_PIVOTS = 65_536
@@ -63,15 +64,16 @@ def _nearest_cells(profiles: DataFrame, cells: int) -> Column:
     drawn = profiles.orderBy(F.xxhash64("isin")).limit(cells).select("profile").toArrow()
     pivots = np.unique(np.stack(drawn["profile"].to_numpy()).round(6), axis=0)
     shared = profiles.sparkSession.sparkContext.broadcast(pivots)
-    searched = min(_CELLS_SEARCHED, len(pivots))
+    searched = min(max(_MIN_CELLS_SEARCHED, math.isqrt(cells)), len(pivots))
 
     @F.pandas_udf("array<int>")
     def nearest(column: pd.Series) -> pd.Series:
         found = []
         for part in np.array_split(np.stack(column), math.ceil(len(column) / 256)):
             distance = -(part @ shared.value.T)
-            near = np.argpartition(distance, range(searched), axis=1)[:, :searched]
-            found.extend(near.astype(np.int32))
+            near = np.argpartition(distance, searched - 1, axis=1)[:, :searched]
+            order = np.take_along_axis(distance, near, axis=1).argsort(axis=1)
+            found.extend(np.take_along_axis(near, order, axis=1).astype(np.int32))
         return pd.Series(found)
 
     return nearest("profile")
@@ -94,7 +96,7 @@ def _blocks(placed: DataFrame, count: int) -> DataFrame:
         F.expr(f"ceil(count_if(NOT is_filed) / {_BLOCK_ROWS}) AS search_blocks"),
     )
     return (
-        rows.join(sizes.where("filed_blocks > 0"), "cell")
+        lookup(rows, sizes.where("filed_blocks > 0"), "cell")
         .selectExpr(
             "*",
             "pmod(xxhash64(isin), if(is_filed, filed_blocks, search_blocks)) AS own",
@@ -114,7 +116,7 @@ def nearest_profiles(profiles: DataFrame, count: int = 5) -> DataFrame:
     profiles, found = pin_and_measure(profiles, funds=F.count("*"))
     if not found["funds"]:
         return no_rows(profiles.sparkSession, schema)
-    balanced = math.isqrt(found["funds"] * _CELLS_SEARCHED)
+    balanced = math.isqrt(found["funds"] * _MIN_CELLS_SEARCHED)
     cells = min(math.ceil(found["funds"] / _MIN_FUNDS_PER_CELL), balanced, _MAX_PIVOTS)
     placed = pin(profiles.withColumn("cells", _nearest_cells(profiles, cells)))
 

@@ -14,6 +14,7 @@ Similarity Joins in Data Cleaning", 2006), with weights:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import with_running_total
 from fundspark.session import pin
 
@@ -56,7 +57,7 @@ def _group_copies(held: DataFrame) -> DataFrame:
     groups = funds.groupBy("digest").agg(
         F.min("isin").alias("portfolio"), F.count("*").alias("copies")
     )
-    return funds.join(groups, "digest").drop("digest")
+    return lookup(funds, groups, "digest").drop("digest")
 
 
 def _candidates(items: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def _candidates(items: DataFrame) -> DataFrame:
     commonest_first = [F.desc("holders"), "instrument_isin"]
     kept = pin(
         with_running_total(
-            items.join(holders, "instrument_isin"),
+            lookup(items, holders, "instrument_isin"),
             "so_far",
             F.col("weight"),
             commonest_first,
@@ -73,7 +74,7 @@ def _candidates(items: DataFrame) -> DataFrame:
         ).where(f"so_far >= needed OR holders <= {_RARE_HOLDERS}")
     )
     set_aside = kept.groupBy("portfolio").agg(F.expr("min(so_far - weight) AS aside"))
-    probes = kept.where("holders > 1").join(set_aside, "portfolio")
+    probes = kept.where("holders > 1").transform(lookup, set_aside, "portfolio")
     one, other = (
         probes.selectExpr(
             "instrument_isin",
@@ -103,7 +104,7 @@ def _close_pairs(held: DataFrame, needed: Column, qualifies: Column) -> DataFram
     held = pin(held)
     members = pin(_group_copies(held))
     portfolios = members.where("isin = portfolio")
-    items = held.join(portfolios, "isin").select(
+    items = lookup(held, portfolios, "isin").select(
         "portfolio", "instrument_isin", "weight", "size", (needed - _SLACK).alias("needed")
     )
     one, other = (

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.horizons import ONE_YEAR
 from fundspark.functions.values import finite_or_null, is_finite
+from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import latest_per_key, with_position
 from fundspark.operators.returns import latest_lookbacks, lookback_prices
 from fundspark.operators.series import in_date_order, price_series
@@ -42,14 +43,14 @@ def category_ranks(deliveries: DataFrame, funds: DataFrame) -> DataFrame:
     )
     sizes = placed.groupBy("category").agg(F.count("*").alias("peer_count"))
     medians = (
-        ties.join(sizes, "category")
+        lookup(ties, sizes, "category")
         .where("2 * last_place >= peer_count AND 2 * (peer_rank - 1) <= peer_count")
         .groupBy("category", "peer_count")
         .agg(F.avg("return_1y").alias("peer_median"))
     )
     return (
-        placed.join(ties, ["category", "return_1y"])
-        .join(medians, "category")
+        lookup(placed, ties, ["category", "return_1y"])
+        .transform(lookup, medians, "category")
         .select(
             "isin", "category.*", "nav_date", "return_1y", "peer_rank", "peer_count", "peer_median"
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fundspark.operators.joins import lookup
 from fundspark.operators.series import price_series
 
 # Dates are numbered as if every month had 32 days. Going back a calendar month is then a fixed
@@ -53,9 +54,5 @@ def asof_join(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
         .where("price IS NULL")
         .select(*key, "found.*")
     )
-    return requests.join(answers, key, "left").select(
-        *requests.columns,
-        "nav_date",
-        "nav",
-        F.datediff("target_date", "nav_date").alias("age_days"),
-    )
+    age = F.datediff("target_date", "nav_date")
+    return lookup(requests, answers, key, "left").withColumn("age_days", age)

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundspark.operators.joins import lookup
 from fundspark.schemas import TableSpec
 
 
@@ -80,9 +81,7 @@ def orphans(rows: DataFrame, funds: DataFrame) -> DataFrame:
 def with_registered(rows: DataFrame, funds: DataFrame) -> DataFrame:
     """Add `registered`: whether the row's `isin` is in the registry, compared exactly."""
     registry = funds.selectExpr("isin", "true AS registered")
-    return rows.join(registry, "isin", "left").selectExpr(
-        *rows.columns, "registered IS NOT NULL AS registered"
-    )
+    return lookup(rows, registry, "isin", "left").fillna({"registered": False})
 
 
 def with_broken_rules(rows: DataFrame, spec: TableSpec, funds: DataFrame) -> DataFrame:

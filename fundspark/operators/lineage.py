@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import listed_isin
 from fundspark.operators import feed
+from fundspark.operators.joins import lookup
 from fundspark.session import pin
 
 
@@ -29,11 +30,11 @@ def _contract(links: DataFrame) -> DataFrame:
     least = neighbours.groupBy("node").agg(F.least("node", F.min("neighbour")).alias("root"))
     raised = (
         neighbours.where("neighbour > node")
-        .join(least, "node")
+        .transform(lookup, least, "node")
         .selectExpr("neighbour AS node", "root")
     )
     return (
-        raised.join(raised.groupBy("node").agg(F.min("root").alias("least")), "node")
+        lookup(raised, raised.groupBy("node").agg(F.min("root").alias("least")), "node")
         .selectExpr("if(root = least, node, root) AS node", "least AS root")
         .distinct()
     )
@@ -60,7 +61,7 @@ def scheme_families(lines: DataFrame) -> DataFrame:
     # Linking each code to the least code of its ISIN connects them all without forming pairs.
     owners = listings.dropna().groupBy("isin").agg(F.min("scheme_code").alias("owner"))
     roots = component_roots(
-        listings.join(owners, "isin")
+        lookup(listings, owners, "isin")
         .where("scheme_code != owner")
         .selectExpr("scheme_code AS node", "owner AS root")
     )
@@ -75,6 +76,4 @@ def scheme_families(lines: DataFrame) -> DataFrame:
     families = members.groupBy("family_code").agg(
         F.count("*").alias("family_size"), F.sum("owned").alias("family_isins")
     )
-    return members.join(families, "family_code").select(
-        "scheme_code", "family_code", "family_size", "family_isins"
-    )
+    return lookup(members.drop("owned"), families, "family_code")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fundspark.functions.horizons import MEASURES
 from fundspark.functions.values import parse_iso_date, parse_number, strip, valid_code
 from fundspark.operators.constraints import out_of_range, with_registered
+from fundspark.operators.joins import lookup
 from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import latest_prices
@@ -142,7 +143,7 @@ def history_offers(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -
     links = isin_links(master)
     codes = links.groupBy("isin").agg(F.expr("count(*) > 1 AS contested"))
     judged = (
-        with_registered(links.join(codes, "isin", "left"), funds)
+        with_registered(lookup(links, codes, "isin", "left"), funds)
         .withColumn("reason", _price_isin_reason(F.isnull("isin")))
         .drop("registered")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import clean_code, listed_isin, strip, valid_code
 from fundspark.operators import feed
+from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import latest_per_key, newest_date
 
 # Names with one of these words are plan variants that a keyword search leaves out.
@@ -70,7 +71,7 @@ def backfill_codes(master: DataFrame, lines: DataFrame) -> DataFrame:
     listed = feed.isin_codes(lines).selectExpr("isin", "scheme_code AS listed_code")
     return (
         master.withColumn("stored_code", valid_code("scheme_code"))
-        .join(listed, "isin", "left")
+        .transform(lookup, listed, "isin", "left")
         .selectExpr(
             "row_id",
             "isin",
@@ -91,7 +92,7 @@ def code_conflicts(master: DataFrame, lines: DataFrame) -> DataFrame:
     listed = feed.isin_codes(lines).selectExpr("isin", "scheme_code AS listed_code", "last_seen")
     return (
         master.withColumns({"isin": strip("isin"), "scheme_code": valid_code("scheme_code")})
-        .join(listed, "isin")
+        .transform(lookup, listed, "isin")
         .where("scheme_code != listed_code")
         .select("row_id", *ENTRY_COLUMNS, "listed_code", "last_seen")
     )
@@ -112,7 +113,9 @@ def entries_without_prices(master: DataFrame, priced_codes: DataFrame) -> DataFr
     """The entries that reports and loads skip, with the `reason` "no_code" or "no_history"."""
     return (
         master.withColumn("scheme_code", valid_code("scheme_code"))
-        .join(priced_codes.select("scheme_code").distinct(), "scheme_code", "left_anti")
+        .transform(
+            lookup, priced_codes.select("scheme_code").distinct(), "scheme_code", "left_anti"
+        )
         .selectExpr(
             "row_id", *ENTRY_COLUMNS, "if(scheme_code IS NULL, 'no_code', 'no_history') AS reason"
         )

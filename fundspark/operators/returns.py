@@ -21,6 +21,7 @@ from fundspark.functions.horizons import (
 from fundspark.functions.values import clean_code
 from fundspark.operators import day_blocks
 from fundspark.operators.asof import in_calendar_order, until_months_ago, with_calendar_slot
+from fundspark.operators.joins import lookup
 from fundspark.operators.series import price_blocks
 
 REPORT_COLUMNS = ("nav_date", "nav", *MEASURES, "isin", "scheme_name", "scheme_code")
@@ -141,4 +142,4 @@ def current_returns(deliveries: DataFrame, master: DataFrame) -> DataFrame:
 def report(master: DataFrame, returns: DataFrame) -> DataFrame:
     """One report row per master entry whose scheme has `returns`."""
     entries = master.withColumn("scheme_code", clean_code("scheme_code"))
-    return entries.join(returns, "scheme_code").select("row_id", *REPORT_COLUMNS)
+    return lookup(entries, returns, "scheme_code").select("row_id", *REPORT_COLUMNS)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import valid_code
 from fundspark.operators import feed, master, responses, routing
+from fundspark.operators.joins import lookup
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
 from fundspark.operators.series import SERIES_KEY, endpoints, prices_on
 from fundspark.plans.master import build_from_registry
@@ -132,8 +133,8 @@ def onboard_new_funds(
     sizes = endpoints(before, newcomers).selectExpr("scheme_code", "price_count AS prices_before")
     after = endpoints(workspace.store.deliveries(), newcomers)
     described = pin(
-        newcomers.join(sizes, "scheme_code", "left")
-        .join(after, "scheme_code", "left")
+        lookup(newcomers, sizes, "scheme_code", "left")
+        .transform(lookup, after, "scheme_code", "left")
         .selectExpr(
             *master.ENTRY_COLUMNS,
             "coalesce(prices_before, 0) AS prices_before",

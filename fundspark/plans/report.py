@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import date_literal
 from fundspark.operators import history_files, loading, master, returns
+from fundspark.operators.joins import lookup
 from fundspark.plans.result import JobResult
 from fundspark.session import pin_and_measure, together
 from fundspark.sources import csv_files
@@ -46,7 +47,9 @@ def publish_folder_report(workspace: Workspace, entries: DataFrame, files: DataF
         .groupBy("scheme_code")
         .agg(F.sort_array(F.collect_set("status")).alias("file_statuses"))
     )
-    left_out = master.entries_without_prices(entries, report).join(statuses, "scheme_code", "left")
+    left_out = lookup(
+        master.entries_without_prices(entries, report), statuses, "scheme_code", "left"
+    )
     counts |= workspace.record(entries_not_reported=left_out)
     return JobResult(report, counts, published=counts["report_rows"] > 0)
 

@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundspark.errors import JobStopped
 from fundspark.operators import feed, master, series
 from fundspark.operators.ordering import newest_date
 from fundspark.plans.daily import Run
@@ -64,5 +65,7 @@ class Inputs:
 
     def run(self) -> Run:
         """The day's run, with the newest feed landed in the workspace."""
+        if self.run_date is None:
+            raise JobStopped("there is no feed to run on")
         self.workspace.feeds.land(self.current_feed())
         return Run(self.workspace, self["master_list"], self.run_date, self.service())

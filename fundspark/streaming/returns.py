@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fundspark.functions.horizons import MEASURES
 from fundspark.operators import returns
+from fundspark.operators.joins import lookup
 from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import compact, is_usable
@@ -50,10 +51,12 @@ def start_returns_refresh(
         if seen.is_fragmented():
             seen.replace(compact(all_seen()))
         arrived = seen.add(batch.where(is_usable()), f"batch-{batch_id}")
-        touched = links.join(arrived.select("scheme_code").distinct(), "scheme_code", "left_semi")
+        touched = lookup(
+            links, arrived.select("scheme_code").distinct(), "scheme_code", "left_semi"
+        )
         # A fund may be listed under several codes, and its last entry with prices speaks for it.
-        affected = pin(links.join(touched.select("isin").distinct(), "isin", "left_semi"))
-        candidates = affected.join(returns.current_returns(all_seen(), affected), "scheme_code")
+        affected = pin(lookup(links, touched.select("isin").distinct(), "isin", "left_semi"))
+        candidates = lookup(affected, returns.current_returns(all_seen(), affected), "scheme_code")
         workspace.table(LIVE_RETURNS).upsert(latest_per_key(candidates, ["isin"], ["row_id"]))
 
     return runner.start(workspace, LIVE_RETURNS.name, deliveries, apply_prices, poll_every)

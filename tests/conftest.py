@@ -1,11 +1,11 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from fundspark.session import CHECKPOINT_SETTING, build_session
 from fundspark.workspace import Workspace
 from tests import awkward_tables
+from tests.support import configured
 
 # Compiling a plan takes longer than running it on a few rows.
 INTERPRETED = {
@@ -14,16 +14,6 @@ INTERPRETED = {
 COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
 
 
-@contextmanager
-def configured(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(

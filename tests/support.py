@@ -76,6 +76,18 @@ def csv_rows(folder):
     return parts[0][0], [row for part in parts for row in part[1:]]
 
 
+@contextlib.contextmanager
+def configured(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextlib.contextmanager
 def failing(owner, name, after_calls=0, once_done=False):
     """Make `owner.name` raise `Outage` after some calls, either before or after doing its work."""

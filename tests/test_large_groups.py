@@ -11,9 +11,18 @@ from pytest import approx
 from fundspark import queries
 from fundspark.analytics import holdings, overlap
 from fundspark.operators import lineage
+from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import range_slices, with_position
 from fundspark.queries import sql
-from tests.support import assert_same_table, deliver, frame, run_sql, values
+from tests.support import (
+    assert_same_table,
+    configured,
+    deliver,
+    frame,
+    physical_plan,
+    run_sql,
+    values,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -24,9 +33,8 @@ def test_positions_run_on_across_slices(spark):
     draw = random.Random(3)
     rows = [(draw.choice(["hot", "hot", "hot", "cold", None]), number) for number in range(400)]
     table = frame(spark, "name string, number int", rows)
-    assert range_slices(table, ["name", "number"]).where("name = 'hot'").agg(
-        F.count_distinct("slice")
-    ).first()[0] > 1
+    hot = range_slices(table, ["name", "number"]).where("name = 'hot'")
+    assert hot.select("slice").distinct().count() > 1
 
     counters = defaultdict(lambda: itertools.count(1))
     expected = {number: next(counters[name]) for name, number in reversed(rows)}
@@ -34,6 +42,20 @@ def test_positions_run_on_across_slices(spark):
     assert dict(values(numbered, "number", "position")) == expected
 
 
+def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
+    rows = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, id, 0) AS name")
+    sizes = rows.groupBy("name").agg(F.count("*").alias("size"))
+    shares = lookup(rows, sizes, "name").groupBy("name").agg(F.expr("sum(id / size)"))
+    as_if_huge = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with configured(spark, as_if_huge):
+        assert len(shares.collect()) == 10_000
+    assert "skew=true" in physical_plan(shares)
+
+
 @pytest.mark.parametrize("name", ["price_revisions", "stream_late_prices"])
 def test_one_date_delivered_over_and_over(spark, tmp_path, name):
     draw = random.Random(5)

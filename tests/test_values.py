@@ -1,7 +1,7 @@
 import pytest
 
 from fundspark.functions import values as parse
-from tests.support import day, frame
+from tests.support import configured, day, frame
 
 CASES = {
     parse.parse_number: {
@@ -30,9 +30,8 @@ CASES = {
 
 @pytest.fixture(params=["true", "false"])
 def ansi_mode(spark, request):
-    spark.conf.set("spark.sql.ansi.enabled", request.param)
-    yield
-    spark.conf.unset("spark.sql.ansi.enabled")
+    with configured(spark, {"spark.sql.ansi.enabled": request.param}):
+        yield
 
 
 @pytest.mark.usefixtures("ansi_mode")
