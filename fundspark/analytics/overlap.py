@@ -74,17 +74,15 @@ def _candidates(items: DataFrame) -> DataFrame:
         ).where(f"so_far >= needed OR holders <= {_RARE_HOLDERS}")
     )
     set_aside = kept.groupBy("portfolio").agg(F.expr("min(so_far - weight) AS aside"))
-    probes = kept.where("holders > 1").transform(lookup, set_aside, "portfolio")
+    keepers = kept.groupBy("instrument_isin").agg(F.count("*").alias("keepers"))
+    shared = lookup(kept, keepers.where("keepers > 1"), "instrument_isin")
+    probe = "struct(size, portfolio, weight, needed, aside)"
+    probes = lookup(shared, set_aside, "portfolio")
     one, other = (
-        probes.selectExpr(
-            "instrument_isin",
-            "holders",
-            f"struct(size, portfolio, weight, needed, aside) AS {side}",
-        )
-        for side in ("a", "b")
+        probes.selectExpr("instrument_isin", "keepers", f"{probe} AS {side}") for side in ("a", "b")
     )
     return (
-        _tiled_join(one, other, "instrument_isin", "holders")
+        _tiled_join(one, other, "instrument_isin", "keepers")
         .where("a < b")
         .groupBy(F.expr("a.portfolio AS portfolio_a"), F.expr("b.portfolio AS portfolio_b"))
         .agg(

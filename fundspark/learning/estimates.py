@@ -22,24 +22,17 @@ _SPAN = ("previous_date", "nav_date")
 
 
 def _tamed_returns(series: DataFrame, last_date: dt.date | None, test_days: int) -> DataFrame:
-    """Daily returns with a `move` that is clipped to what the fund did before the test period."""
+    """Daily returns in whole `units`, clipped to what the fund did before the test period."""
     own = Window.partitionBy("isin")
     size_before = F.expr("if(in_test, NULL, abs(daily_return))")
+    bound = F.least(3 * F.percentile_approx(size_before, 0.9).over(own), F.lit(_MAX_MOVE))
+    units = F.expr(f"bigint(greatest(-bound, least(bound, daily_return)) / {_UNIT})")
     return (
         fund_returns(series)
         .withColumn("in_test", F.datediff(date_literal(last_date), "nav_date") < test_days)
-        .withColumns(
-            {
-                "known_returns": F.count(size_before).over(own),
-                "bound": F.least(
-                    3 * F.percentile_approx(size_before, 0.9).over(own), F.lit(_MAX_MOVE)
-                ),
-            }
-        )
+        .withColumns({"known_returns": F.count(size_before).over(own), "bound": bound})
         .where(F.col("known_returns") >= MIN_RETURNS)
-        .withColumn(
-            "units", F.expr(f"bigint(greatest(-bound, least(bound, daily_return)) / {_UNIT})")
-        )
+        .withColumn("units", units)
         .drop("known_returns", "bound", "daily_return")
     )
 

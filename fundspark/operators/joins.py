@@ -1,10 +1,12 @@
-"""A join for rows in which one key may be very common."""
+"""Matching rows by key when one key is very common, or when only a few are wanted."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_FILTER_KEYS = 200
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -19,3 +21,14 @@ def lookup(
     wrapped = F.struct(*key)
     keyed = table.dropna(subset=key).withColumn("lookup_key", wrapped).drop(*key)
     return rows.withColumn("lookup_key", wrapped).join(keyed, "lookup_key", how).drop("lookup_key")
+
+
+def skip_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """A superset of the rows that match the one-column table `keys`, to go before a join with it.
+
+    A short list of keys becomes a filter, with which the scan skips the other keys' row groups. A
+    longer one leaves `rows` as they are.
+    """
+    (column,) = keys.columns
+    listed = [key for (key,) in keys.dropna().distinct().take(_MAX_FILTER_KEYS + 1)]
+    return rows.where(F.col(column).isin(listed)) if len(listed) <= _MAX_FILTER_KEYS else rows

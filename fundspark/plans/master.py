@@ -1,5 +1,6 @@
 """Jobs that build and complete the master list."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from fundspark.session import pin_and_measure
 from fundspark.sources.csv_files import write_master
 from fundspark.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 NAME_ORDER = ("scheme_name", "isin", "line_id")
 
 
@@ -18,6 +21,8 @@ def _publish(matches: DataFrame, path: str, order: Sequence[str]) -> JobResult:
     entries, counts = pin_and_measure(matches, entries=F.count("*"))
     if counts["entries"]:
         write_master(entries, path, order)
+    else:
+        log.warning("no feed line matches, so the master list at %s is left as it is", path)
     return JobResult(entries, counts, published=counts["entries"] > 0)
 
 
@@ -45,6 +50,7 @@ def complete(workspace: Workspace, entries: DataFrame, feed: DataFrame) -> JobRe
         codes_filled=F.expr("count_if(status = 'filled')"),
         codes_unresolved=F.expr("count_if(status = 'unresolved')"),
     )
+    log.info("master list: %s", counts)
     any_missing = counts["codes_filled"] + counts["codes_unresolved"] > 0
     if any_missing:
         write_master(completed, workspace.master_path, ["row_id"])

@@ -4,6 +4,7 @@ Every load is a keyed upsert of validated rows, so running it again leaves the s
 """
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from fundspark.session import pin, pin_and_measure
 from fundspark.sources.database import Database
 from fundspark.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 _PRICE_STAMPS = ("created_at", "updated_at")
 
 
@@ -47,10 +50,7 @@ def validate_reports(workspace: Workspace, reports: DataFrame) -> JobResult:
 
 
 def sync_daily(
-    workspace: Workspace,
-    reports: DataFrame,
-    run_time: dt.datetime,
-    one_by_one: bool = False,
+    workspace: Workspace, reports: DataFrame, run_time: dt.datetime, one_by_one: bool = False
 ) -> JobResult:
     """Upsert the latest price and the returns of every report row. Nothing is ever cleared.
 
@@ -59,6 +59,7 @@ def sync_daily(
     """
     validated = validate_reports(workspace, reports)
     if not validated.published:
+        log.warning("there is no report to load")
         return validated
     judged = validated.rows
     stats = loading.report_load_stats(judged, workspace.database.returns.read()).drop("run_date")
@@ -69,6 +70,7 @@ def sync_daily(
     for rows in loads:
         upsert_prices(workspace.database, loading.report_prices(rows), run_time)
         upsert_returns(workspace.database, loading.report_returns(rows), run_time)
+    log.info("daily load: %s", totals)
     return validated.with_counts(totals)
 
 
@@ -88,25 +90,22 @@ def replace_returns(workspace: Workspace, report: DataFrame, run_time: dt.dateti
     cleared = workspace.database.returns.read().join(named, "isin", "left_semi").count()
     accepted = loading.report_returns(validated.rows)
     upsert_returns(workspace.database, accepted, run_time, clear=named)
+    log.info("cleared the returns of %d funds", cleared)
     return validated.with_counts({"returns_cleared": cleared})
 
 
 def sync_history(
-    workspace: Workspace,
-    entries: DataFrame,
-    run_time: dt.datetime,
-    clear: bool = False,
+    workspace: Workspace, entries: DataFrame, run_time: dt.datetime, clear: bool = False
 ) -> JobResult:
     """Load every tracked series from the store under each of its ISINs.
 
+    Invalid prices are recorded as "rejected_prices", entries without any as "entries_not_loaded".
     With `clear` the loaded prices replace the whole table. That happens only after the registry
     was read and some prices proved valid, and in one step.
     """
+    funds, deliveries = workspace.database.funds.read(), workspace.store.deliveries()
     offers, counts = pin_and_measure(
-        loading.history_offers(
-            entries, workspace.store.deliveries(), workspace.database.funds.read()
-        ),
-        **loading.offer_tallies(),
+        loading.history_offers(entries, deliveries, funds), **loading.offer_tallies()
     )
     counts |= workspace.record(
         rejected_prices=offers.where("reason IS NOT NULL"),
@@ -114,11 +113,13 @@ def sync_history(
     )
     prices = loading.history_prices(offers)
     if not counts["prices_upserted"]:
+        log.warning("no price is valid, so the price table is left as it is")
         return JobResult(prices, counts, published=False)
     if clear:
         workspace.database.prices.replace(_stamped(prices, _PRICE_STAMPS, run_time))
     else:
         upsert_prices(workspace.database, prices, run_time)
+    log.info("historical load: %s", counts)
     return JobResult(prices, counts)
 
 

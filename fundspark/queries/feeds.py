@@ -9,6 +9,7 @@ from fundspark.operators.ordering import with_position
 from fundspark.plans import master as master_jobs
 from fundspark.queries.inputs import Inputs
 
+# The fund houses that the keyword query looks for unless it is given others.
 DEFAULT_KEYWORDS = ("orvaneth", "TESSILY", "élmaru", "K+R (Isle)")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.operators.loading import merge_versions
-from fundspark.schemas import FACTSHEETS, FUNDS, HOLDINGS, PRICES, RETURNS, TableSpec
+from fundspark.schemas import FUNDS, PRICES, RETURNS, TableSpec
 from fundspark.sources.batches import BatchFolder
 
 
@@ -30,7 +30,7 @@ class Table(Protocol):
 
 @dataclass(frozen=True)
 class Database:
-    """The registry of funds and the four tables that refer to it, opened when first needed."""
+    """The registry of funds and the tables that refer to it, each opened when it is needed."""
 
     open_table: Callable[[TableSpec], Table]
 
@@ -46,14 +46,6 @@ class Database:
     def returns(self) -> Table:
         return self.open_table(RETURNS)
 
-    @property
-    def factsheets(self) -> Table:
-        return self.open_table(FACTSHEETS)
-
-    @property
-    def holdings(self) -> Table:
-        return self.open_table(HOLDINGS)
-
 
 class ParquetTable:
     """A `Table` in files.

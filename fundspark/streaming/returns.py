@@ -34,8 +34,8 @@ def start_returns_refresh(
     """Upsert into the `LIVE_RETURNS` table the funds whose schemes got prices in each batch.
 
     A correction of any age can change a return, so the stream keeps all prices that it has seen
-    and recomputes from those. Their arrival ids decide between them; the order in which they are
-    delivered, or delivered again, does not matter.
+    and recomputes the changed schemes from those; for a few schemes it reads only their row groups.
+    Arrival ids decide between prices, so the order of delivery and redelivery does not matter.
     """
     seen = BatchFolder(
         workspace.spark,
@@ -51,9 +51,8 @@ def start_returns_refresh(
         if seen.is_fragmented():
             seen.replace(compact(all_seen()))
         arrived = seen.add(batch.where(is_usable()), f"batch-{batch_id}")
-        touched = lookup(
-            links, arrived.select("scheme_code").distinct(), "scheme_code", "left_semi"
-        )
+        changed = arrived.select("scheme_code").distinct()
+        touched = lookup(links, changed, "scheme_code", "left_semi")
         # A fund may be listed under several codes, and its last entry with prices speaks for it.
         affected = pin(lookup(links, touched.select("isin").distinct(), "isin", "left_semi"))
         candidates = lookup(affected, returns.current_returns(all_seen(), affected), "scheme_code")

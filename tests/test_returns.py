@@ -3,7 +3,7 @@ from pytest import approx
 
 from fundspark.operators import returns
 from fundspark.sources.tables import read_table
-from tests.support import day, frame, physical_plan
+from tests.support import configured, day, frame, physical_plan
 
 SERIES = {
     "two years": {
@@ -77,6 +77,13 @@ def test_undefined_returns_are_null(report):
     assert (report["to negative"].abs_1y, report["to negative"].cagr_1y) == (-1.5, None)
 
 
+def test_a_short_master_list_reaches_the_scan(spark, sample_folder):
+    deliveries = read_table(spark, sample_folder, "price_history")
+    figures = returns.current_returns(deliveries, frame(spark, "master_list", [(1, "A", "7.0")]))
+    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "EqualTo(scheme_code,7)" in physical_plan(figures)
+
+
 def test_all_horizons_share_one_scan_and_need_no_join(spark, sample_folder):
     plan = physical_plan(returns.trace(read_table(spark, sample_folder, "price_history")))
     assert plan.count("FileScan") == 1

@@ -9,7 +9,10 @@ from pyspark.errors import PySparkException
 
 from fundspark import cli
 from fundspark.plans import sync
+from fundspark.schemas import FUNDS, HOLDINGS, PRICES
+from fundspark.session import no_rows
 from fundspark.sources import csv_files
+from fundspark.sources.jdbc import embedded_database
 from fundspark.workspace import Workspace
 from tests.support import csv_rows, day, deliver, failing, values
 
@@ -86,6 +89,20 @@ def test_setup_loads_all_prices_and_clear_drops_the_rest(workspace, run):
     assert loaded_prices(workspace) == history
 
 
+def test_loads_reach_a_relational_database(spark, workspace, tables, run, monkeypatch):
+    position = dict.fromkeys(HOLDINGS.required, OLD) | {"percentage_to_nav": 5, "market_value": 7}
+    deliver(tables, "holding_uploads", [position | {"row_id": 1}])
+    with embedded_database(spark) as connection:
+        connection.table(FUNDS).create(workspace.database.funds.read())
+        for spec in (PRICES, HOLDINGS):
+            connection.table(spec).create(no_rows(spark, spec.schema))
+        monkeypatch.setenv(cli.DATABASE_VARIABLE, connection.url)
+        for _ in range(2):
+            assert run("sync", "--historical") == run("load", "holdings") == 0
+        assert values(connection.table(PRICES).read(), "isin", "nav") == [(OLD, 10.0)]
+        assert values(connection.table(HOLDINGS).read(), "market_value", "sector") == [(7.0, None)]
+
+
 def test_sync_is_daily_by_default_and_needs_a_report(workspace, run):
     assert run("sync") == 1
     assert run("report") == 0
