@@ -41,7 +41,7 @@ def total_across_slices(
     name: str,
     amount: Column,
     order: Sequence[Column | str],
-    groups: Sequence[str] = (),
+    groups: Sequence[str],
 ) -> DataFrame:
     """Add the running total of `amount` within each group, by `slice` and then by `order`.
 
@@ -70,14 +70,14 @@ def with_running_total(
     name: str,
     amount: Column,
     order: Sequence[Column | str],
-    groups: Sequence[str] = (),
+    groups: Sequence[str],
 ) -> DataFrame:
     """Add the running total of `amount` in `order` within each group, the row itself included."""
     return total_across_slices(range_slices(rows, [*groups, *order]), name, amount, order, groups)
 
 
 def with_position(
-    rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str] = ()
+    rows: DataFrame, order: Sequence[Column | str], groups: Sequence[str]
 ) -> DataFrame:
     """Add `position`, which numbers each group's rows from 1 in `order`."""
     return with_running_total(rows, "position", F.lit(1), order, groups)

@@ -1,6 +1,6 @@
 """Answers of the history service, from stored attempts to typed prices."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import once, parse_iso_date, parse_number
@@ -96,7 +96,7 @@ def fetched_series(request_outcomes: DataFrame) -> DataFrame:
 def health_by_interval(attempts: DataFrame, interval: str = "5 minutes") -> DataFrame:
     """Count the attempts of each interval by how they ended. `attempts` may be a stream."""
     status = F.col("http_status")
-    endings: dict[str, Column] = {
+    endings = {
         "timeouts": status.isNull(),
         "throttled": status == THROTTLED_STATUS,
         "errors": (status >= FIRST_ERROR_STATUS) & (status != THROTTLED_STATUS),

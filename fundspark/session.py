@@ -41,11 +41,16 @@ def build_session(
     return builder.config(map={**_DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the checkpoint folder, which every executor can reach."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise JobStopped(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundspark-"))
         folder = spark.sparkContext.getCheckpointDir()

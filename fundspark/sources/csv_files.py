@@ -50,6 +50,8 @@ def _under_headers(headers: Mapping[str, str]) -> list[str]:
 
 
 def _open(spark: SparkSession, path: str, what: str) -> DataFrame:
+    if not files.exists(spark, path):
+        raise JobStopped(f"there is no {what} at {path}")
     try:
         cells = spark.read.options(**_READ_OPTIONS).csv(path)
     except (PySparkException, Py4JJavaError) as error:
@@ -71,10 +73,12 @@ def _in_file_order(cells: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     # Quoted line breaks make a file unsplittable, so one task reads it from top to bottom.
     placed = cells.selectExpr(
         *_by_name(cells, headers),
-        "_metadata.file_path AS slice",
+        "regexp_replace(_metadata.file_path, '[^/]*$', '') AS folder",
+        "_metadata.file_name AS slice",
         "monotonically_increasing_id() AS place",
     )
-    return total_across_slices(placed, "row_id", F.lit(1), ["place"]).select("row_id", *headers)
+    numbered = total_across_slices(placed, "row_id", F.lit(1), ["place"], ["folder"])
+    return numbered.select("row_id", *headers)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:

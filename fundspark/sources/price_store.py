@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from fundspark.functions.values import date_literal
 from fundspark.operators.series import SERIES_KEY, date_spans, price_series
 from fundspark.schemas import INPUT_SCHEMAS
-from fundspark.session import pin_and_measure, pin_scope
+from fundspark.session import pin, pin_scope
 from fundspark.sources.batches import BatchFolder
 
 _DELIVERY_COLUMNS = ("arrival_id", *SERIES_KEY, "nav")
+_SPANS_SCHEMA = "scheme_code string, first_date date, last_date date, last_arrival bigint"
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,7 @@ class PriceStore:
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         schema = f"{INPUT_SCHEMAS['price_history']}, source string, run_date date"
         self._batches = BatchFolder(spark, path, schema, initial)
+        self._base_spans = BatchFolder(spark, f"{path}/spans", _SPANS_SCHEMA)
         self._summary: _BaseSummary | None = None
 
     def deliveries(self) -> DataFrame:
@@ -51,7 +53,7 @@ class PriceStore:
         return self._batches.labelled(label) is not None
 
     def spans(self) -> DataFrame:
-        """Each series' `first_date` and `last_date`. Only the first call scans the base."""
+        """Each series' `first_date` and `last_date`. A base is scanned for them only once."""
         recent = self.changes().selectExpr(
             "scheme_code", "nav_date AS first_date", "nav_date AS last_date"
         )
@@ -81,14 +83,14 @@ class PriceStore:
         return self._batches.replace(_series_by_series(deliveries))
 
     def _base_summary(self) -> _BaseSummary:
+        """What is known of the base. A written base never changes, so its spans are kept too."""
         base_name = self._batches.base_name()
         if self._summary is None or self._summary.base_name != base_name:
-            base = self._batches.base()
-            with pin_scope(base.sparkSession, keep=True):
-                spans, found = pin_and_measure(date_spans(base), last_arrival=F.max("last_arrival"))
-            self._summary = _BaseSummary(
-                base_name, spans.drop("last_arrival"), found["last_arrival"] or 0
-            )
+            spans = date_spans(self._batches.base())
+            with pin_scope(spans.sparkSession, keep=True):
+                spans = self._base_spans.add(spans, base_name) if base_name else pin(spans)
+            last_arrival = spans.agg(F.max("last_arrival")).first()[0] or 0
+            self._summary = _BaseSummary(base_name, spans.drop("last_arrival"), last_arrival)
         return self._summary
 
 

@@ -12,6 +12,7 @@ from fundspark.plans import store
 from fundspark.schemas import PRICES
 from fundspark.sources import batches
 from fundspark.sources.jdbc import TABLE_NAMES, embedded_database
+from fundspark.workspace import Workspace
 from tests.support import day, frame, values
 
 OLD, NEW = dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 6, 1, 20)
@@ -110,3 +111,7 @@ def test_the_store_prefers_later_prices_before_and_after_compaction(spark, works
     add(3.0)
     assert values(workspace.store.series(), "scheme_code", "nav") == [("1", 3.0), ("2", 2.0)]
     assert workspace.store.deliveries().count() == 3
+
+    reopened = Workspace(spark, workspace.root).store.spans()
+    assert values(reopened) == [("1", DATE, DATE), ("2", DATE, DATE)]
+    assert len(list(Path(workspace.root, "prices", "spans").iterdir())) == 1
