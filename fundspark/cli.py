@@ -161,6 +161,12 @@ def publish_report(call: Invocation) -> JobResult:
     return report.publish_folder_report(call.workspace, call.entries(), price_files)
 
 
+def month_ends(call: Invocation) -> JobResult:
+    """Write every scheme's returns as they stood at each past month end."""
+    written = report.backfill_month_ends(call.workspace)
+    return written.with_counts({"month_end_rows": written.rows.count()})
+
+
 def sync_database(call: Invocation) -> JobResult:
     """Load the current report into the database, or with --historical all stored prices."""
     workspace, options = call.workspace, call.options
@@ -278,6 +284,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("onboard", onboard)
     command("redownload", redownload)
     command("report", publish_report)("--from-folder", help="a folder of per-scheme CSV files")
+    command("month-ends", month_ends)
     add = command("sync", sync_database)
     add("--report", help="the report to load, if not the workspace's current one")
     add("--historical", action="store_true", help="load all stored prices instead")

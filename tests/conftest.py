@@ -7,17 +7,11 @@ from fundspark.workspace import Workspace
 from tests import awkward_tables
 from tests.support import configured
 
-# Compiling a plan takes longer than running it on a few rows.
-INTERPRETED = {
-    "spark.sql.codegen.wholeStage": "false", "spark.sql.codegen.factoryMode": "NO_CODEGEN"
-}
-COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
             CHECKPOINT_SETTING: str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -28,7 +22,9 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
             ),
             "spark.driver.memory": "4g",
-            **INTERPRETED,
+            # Compiling a plan takes longer than running it on a few rows.
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.codegen.factoryMode": "NO_CODEGEN",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -36,11 +32,9 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def sample_folder(spark):
-    """The sample tables, on which plans are compiled as they are in production."""
-    with configured(spark, COMPILED):
-        yield os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+@pytest.fixture(scope="session")
+def sample_folder():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,21 +1,46 @@
 """Every query with an exact result is compared with a plain SQL statement of it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 
 import pytest
 
 from fundspark import queries
 from fundspark.queries import sql
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, configured, run_sql
 
 QUERIES = queries.by_name()
 STATED = [name for name in QUERIES if resources.files(sql).joinpath(f"{name}.sql").is_file()]
 
+# On the sample tables, plans are compiled as they are in production.
+SETTINGS = {
+    "awkward_folder": {},
+    "sample_folder": {
+        "spark.sql.codegen.wholeStage": "true",
+        "spark.sql.codegen.factoryMode": "FALLBACK",
+    },
+}
 
-@pytest.mark.parametrize("tables", ["awkward_folder", "sample_folder"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+
+def compare(spark, name, folder):
     expected = run_sql(folder, sql.statement(name))
     assert expected.num_rows > 0
     assert_same_table(QUERIES[name](spark, folder), expected)
+
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def comparisons(spark, request):
+    """The selected comparisons, run several at a time because each leaves most cores idle."""
+    folder = request.getfixturevalue(request.param)
+    cases = (
+        item.callspec.params for item in request.session.items if item.module is request.module
+    )
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+    with configured(spark, SETTINGS[request.param]), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, spark, name, folder) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(comparisons, name):
+    comparisons[name].result()

@@ -139,6 +139,26 @@ def test_redownload_replaces_the_store(workspace, run):
     assert values(workspace.finding("schemes_without_prices")) == [("1",), ("3",)]
 
 
+def test_a_rerun_replaces_the_month_ends_it_covers(spark, workspace, run, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "1.csv").write_text("Date,NAV\n2026-05-30,12\n")
+    assert run("month-ends") == run("import", str(folder)) == run("month-ends") == 0
+    assert values(spark.read.parquet(workspace.month_ends_path), "month_end", "nav") == [
+        (day("2026-05-31"), 12.0),
+        (day("2026-06-30"), 5.0),
+    ]
+
+
+def test_gaps_are_repaired_once_from_landed_feeds(workspace, tables, run, capsys):
+    deliver(tables, "price_history", [(3, "1", "2026-06-02", 12.0)])
+    assert run("complete-master") == run("repair-gaps") == run("compact") == run("repair-gaps") == 0
+    counts = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert (counts[1], counts[3]) == ({"prices_written": 1}, {"prices_written": 0})
+    repaired = workspace.store.series().where("scheme_code = '1'")
+    assert values(repaired, "nav") == [(10.0,), (11.0,), (12.0,)]
+
+
 def test_watch_and_query_commands(spark, workspace, run, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
