@@ -7,7 +7,7 @@ from itertools import chain, compress, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.arrays import values_of
@@ -65,33 +65,44 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A null or empty text is one empty line. A text that loses nothing is returned as it came.
     """
-
-    @F.arrow_udf("binary")
-    def shorten(texts: pa.Array, masks: pa.Array) -> pa.Array:
-        kept = (
-            mask and b"\n".join(compress(text.split(b"\n"), kept_lines(mask)))
-            for text, mask in zip(values_of(texts), values_of(masks))
-        )
-        return pa.array(kept, pa.binary())
-
     joined, name = attach(documents, bitmaps, row_key())
-    mask = F.col(name)["bitmap"]
-    shortened = shorten(F.when(mask.isNotNull(), text_bytes()), mask).cast("string")
     return joined.withColumns(
         {
-            "text": F.coalesce(shortened, "text"),
+            "text": _kept_text(F.col(name)["bitmap"]),
             "n_lines": F.size(F.split(whole_text(), "\n")).cast("long"),
             "n_dropped": F.coalesce(F.col(name)["n_dropped"], F.lit(0)),
         }
     ).drop(name)
 
 
+def remove_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    """The rows with only their kept lines as `text`, except those that this leaves blank."""
+    joined, name = attach(documents, bitmaps, row_key())
+    shortened = joined.withColumn("text", _kept_text(F.col(name)["bitmap"]))
+    return shortened.where(F.col(name).isNull() | F.col("text").rlike(r"\S")).drop(name)
+
+
 def kept_lines(bitmap: bytes) -> Iterator[int]:
     """1 or 0 for each line. A bitmap is deflated bits, and all lines past its end are kept."""
     bits = np.unpackbits(np.frombuffer(zlib.decompress(bitmap, _RAW_DEFLATE), np.uint8))
     return chain(bits.tolist(), repeat(1))
 
 
+def _kept_text(bitmap: Column) -> Column:
+    """Only the texts that lose lines go through Python, and they do so once."""
+
+    @F.arrow_udf("binary")
+    def shorten(texts: pa.Array, masks: pa.Array) -> pa.Array:
+        kept = (
+            mask and b"\n".join(compress(text.split(b"\n"), kept_lines(mask)))
+            for text, mask in zip(values_of(texts), values_of(masks))
+        )
+        return pa.array(kept, pa.binary())
+
+    shortened = shorten.asNondeterministic()(F.when(bitmap.isNotNull(), text_bytes()), bitmap)
+    return F.coalesce(shortened.cast("string"), "text")
+
+
 def _bitmap_without(positions: list[int]) -> bytes:
     bits = np.ones((max(positions) // 8 + 1) * 8, bool)
     bits[positions] = False

@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.llm import line_dedup, packing, quality, sharding, token_store
+from fundspark.llm import (
+    chat,
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    near_duplicates,
+    packing,
+    quality,
+    sharding,
+    token_store,
+)
+from fundspark.llm.minhash import Similarity
 from fundspark.llm.rows import text_bytes
 from fundspark.llm.tokens import Vocabulary, ids_checksum, load_vocabulary
 from fundspark.session import pin, scratch_path
@@ -20,6 +32,13 @@ def word_vocabulary(end_id: int) -> Vocabulary:
     return load_vocabulary("word_bpe_49k.json", end_id, by_word=True)
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linking texts whose three-word shingles have a similarity of 0.85."""
+    similarity = Similarity(shingle_words=3, min_percent=85)
+    groups = near_duplicates.duplicate_groups(read_corpus_table(spark, folder), similarity)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, what is left once lines found in ten documents are dropped from all of them."""
     documents = read_corpus_table(spark, folder).select("doc_id", "text")
@@ -72,6 +91,32 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds half of a benchmark item, of how many, and the best coverage."""
+    documents = read_corpus_table(spark, folder).select("doc_id", "text")
+    leaks = decontamination.find_leaks(documents, read_corpus_table(spark, folder, "benchmark"))
+    return decontamination.mark_contamination(documents, leaks).drop("text")
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, by a model that never sees the third that is `held_out`."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = read_corpus_table(spark, folder).withColumn("held_out", held_out.eqNullSafe(True))
+    model = language.fit_languages(documents.where(~F.col("held_out")))
+    return language.with_language(documents.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the licences whose notice or wording it carries."""
+    documents = read_corpus_table(spark, folder).select("doc_id", "text")
+    return licenses.with_licenses(documents, licenses.find_licenses(documents)).drop("text")
+
+
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every conversation as ChatML with legal roles, the spans to train on, and its repairs."""
+    return chat.format_conversations(read_corpus_table(spark, folder, "conversations"))
+
+
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write a token store and return each document as read back from it through its index."""
     vocabulary = word_vocabulary(end_id=2)
