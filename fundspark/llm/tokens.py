@@ -4,20 +4,24 @@ import os
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundspark.llm.arrays import in_chunks, values_of
 
-_CHUNK_BYTES = 1 << 19
+_CHUNK_BYTES = 1 << 21
 _CACHE_BYTES = 1 << 26
 _CACHE_ENTRY_BYTES = 120
-_SPACING_PROBE = " It's  two\twords,\n\nthen 12 more. "
+_LATIN_END = 0x180
+_STOPS = b".,;:!?"
+_PROBE = " It's  two\twords,\n\nthen 12 McMore... Über; café: yes!? No. ".encode()
 
 
 @dataclass(frozen=True)
@@ -39,67 +43,95 @@ def load_vocabulary(
 ) -> Vocabulary:
     """Read a tokenizer from `folder`, by default `$TOKENIZER_DIR`. Tasks get it from Spark.
 
-    Set `by_word` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded once per task, which gives the same ids several times faster.
+    Set `by_word` for a tokenizer that drops white space, never looks across it, and takes a run of
+    letters as one piece. Each distinct word is then encoded once per task, which gives the same
+    ids several times faster.
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
-    tokenizer = Tokenizer.from_str(definition)
-    if by_word:
-        whole = tokenizer.encode(_SPACING_PROBE, add_special_tokens=False)
-        if whole.ids != _encode_words(tokenizer, _SPACING_PROBE.split()).ids:
-            raise ValueError(f"{file_name} encodes white space, so it cannot work word by word")
+    tokenizer = _open(definition)
     largest = max(end_id, *tokenizer.get_vocab().values())
-    return Vocabulary(definition, end_id, "<u2" if largest < 1 << 16 else "<u4", by_word)
+    id_type = "<u2" if largest < 1 << 16 else "<u4"
+    if by_word:
+        whole = _encode_whole(tokenizer, id_type, _PROBE)
+        if _WordCache(tokenizer, id_type).encode([_PROBE]) != [whole]:
+            raise ValueError(f"{file_name} gives other ids when it works word by word")
+    return Vocabulary(definition, end_id, id_type, by_word)
 
 
 class Encoder:
-    """One task's tokenizer, with a cache of words whose size is bounded."""
+    """One task's tokenizer."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._tokenizer, self._id_type = _open(vocabulary.definition), vocabulary.id_type
+        self._end = np.array([vocabulary.end_id], self._id_type).tobytes()
+        self._words = _WordCache(self._tokenizer, self._id_type) if vocabulary.by_word else None
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """For each UTF-8 text its ids and then the end id, as little-endian integers."""
-        end = self._raw([self._vocabulary.end_id])
-        encode_chunk = self._by_word if self._vocabulary.by_word else self._by_text
-        for chunk in in_chunks(texts, _CHUNK_BYTES):
-            yield from (ids + end for ids in encode_chunk(chunk))
-
-    def _raw(self, ids: list[int]) -> bytes:
-        return np.array(ids, self._vocabulary.id_type).tobytes()
-
-    def _by_text(self, texts: list[bytes]) -> list[bytes]:
-        decoded = (text.decode(errors="replace") for text in texts)
-        encode = self._tokenizer.encode
-        return [self._raw(encode(text, add_special_tokens=False).ids) for text in decoded]
-
-    def _by_word(self, texts: list[bytes]) -> list[bytes]:
-        split = [text.split() for text in texts]
-        for new_words in in_chunks(set().union(*split).difference(self._known), 1 << 13):
-            self._learn(new_words)
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
+        if self._words is not None:
+            encoded = chain.from_iterable(map(self._words.encode, in_chunks(texts, _CHUNK_BYTES)))
+        else:
+            encoded = (_encode_whole(self._tokenizer, self._id_type, text) for text in texts)
+        return (ids + self._end for ids in encoded)
+
+
+class _WordCache(dict[bytes, bytes]):
+    """The raw ids of the words seen so far, in a bounded amount of memory.
+
+    Most of a tokenizer's time goes into preparing text for its model. What that does to each Latin
+    letter is therefore asked once, and a run of such letters goes to the model directly.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, id_type: str):
+        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
+        self._bytes = 0
+        self._spelling = {}
+        for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
+            match self._prepared(f"a{letter}a"):
+                case [(piece, _)] if piece[0] == piece[-1] == "a":
+                    self._spelling[ord(letter)] = piece[1:-1]
+        self._letters = frozenset(map(chr, self._spelling))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        words = split.values.view(pa.binary()).dictionary_encode()
+        ids = pa.array(list(map(self.__getitem__, np.asarray(words.dictionary))), pa.binary())
         # Frequent words turn up early, so the newest entries are the ones to forget.
-        while self._known_bytes > _CACHE_BYTES:
-            word, ids = self._known.popitem()
-            self._known_bytes -= len(word) + len(ids) + _CACHE_ENTRY_BYTES
-        return encoded
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoding = _encode_words(self._tokenizer, [word.decode(errors="replace") for word in words])
-        ids = self._raw(encoding.ids)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        ends = (np.cumsum(lengths) * self._vocabulary.id_bytes).tolist()
-        self._known.update(zip(words, (ids[a:b] for a, b in zip([0, *ends], ends))))
-        self._known_bytes += sum(map(len, words)) + len(ids) + _CACHE_ENTRY_BYTES * len(words)
-
-
-def _encode_words(tokenizer: Tokenizer, words: list[str]):
-    return tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        while self._bytes > _CACHE_BYTES:
+            self._bytes -= sum(map(len, self.popitem())) + _CACHE_ENTRY_BYTES
+        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
+        return pc.binary_join(by_text, b"").to_pylist()
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(_STOPS)
+        letters = stem.decode(errors="replace")
+        if not (letters and self._letters.issuperset(letters)):
+            ids = _encode_whole(self._tokenizer, self._id_type, word)
+        elif stem != word:
+            ids = self[stem] + self[word[len(stem) :]]
+        else:
+            tokens = self._model.tokenize(letters.translate(self._spelling))
+            ids = np.array([token.id for token in tokens], self._id_type).tobytes()
+        self[word] = ids
+        self._bytes += len(word) + len(ids) + _CACHE_ENTRY_BYTES
+        return ids
+
+    def _prepared(self, text: str) -> list:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        normalised = normalizer.normalize_str(text) if normalizer else text
+        return splitter.pre_tokenize_str(normalised) if splitter else []
+
+
+def _open(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _encode_whole(tokenizer: Tokenizer, id_type: str, text: bytes) -> bytes:
+    encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
+    return np.array(encoding.ids, id_type).tobytes()
 
 
 def ids_checksum(ids: Column, id_type: str) -> Column:
