@@ -30,12 +30,14 @@ class RepairCosts:
     relabel: float = 6.0
 
 
-def fillers(state: int, role: int) -> list[int]:
-    """The fewest empty turns after which `role` may follow `state`."""
+def fillers(state: int, role: int) -> list[int] | None:
+    """The fewest empty turns after which `role` may follow `state`; None if it never may."""
     routes = [[state]]
-    while not (arrived := [route for route in routes if role in FOLLOWERS[route[-1]]]):
-        routes = [[*route, follower] for route in routes for follower in FOLLOWERS[route[-1]]]
-    return arrived[0][1:]
+    for route in routes:
+        if role in FOLLOWERS[route[-1]]:
+            return route[1:]
+        routes += [[*route, follower] for follower in FOLLOWERS[route[-1]] if follower not in route]
+    return None
 
 
 def closing_turns(state: int) -> list[int]:
@@ -53,8 +55,10 @@ class Automaton:
         moves = np.full((len(ROLES), len(ROLES)), np.inf)
         for state in states:
             for role in states[1:]:
-                inserted = costs.insert * len(fillers(state, role))
-                moves[state, role] = costs.merge if role == state else inserted
+                if role == state:
+                    moves[state, role] = costs.merge
+                elif (empty := fillers(state, role)) is not None:
+                    moves[state, role] = costs.insert * len(empty)
         self.steps = moves + costs.relabel * (1 - np.eye(len(ROLES)))[:, None, :]
         self.endings = np.array([costs.insert * len(closing_turns(state)) for state in states])
 
