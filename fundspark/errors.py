@@ -3,3 +3,7 @@
 
 class JobStopped(RuntimeError):
     """An input that the job needs is missing or unusable. Later stages have not run."""
+
+
+class FeedUnavailable(JobStopped):
+    """The day's feed could not be downloaded."""

@@ -26,10 +26,12 @@ FIELDS = ("scheme_code", "payout_field", "reinvest_field", "scheme_name", "nav_t
 
 
 def lines_of(feeds: DataFrame) -> DataFrame:
-    """The lines of feeds that are given whole, as `(feed_date, body)`."""
-    return feeds.select(
-        "feed_date", F.posexplode(split_lines("body")).alias("index", "line_text")
-    ).selectExpr("bigint(index) AS line_id", "feed_date", "line_text")
+    """The lines of feeds that are given whole, as `(feed_date, body)`, spread over all tasks."""
+    return (
+        feeds.select("feed_date", F.posexplode(split_lines("body")).alias("index", "line_text"))
+        .selectExpr("bigint(index) AS line_id", "feed_date", "line_text")
+        .repartition("line_id")
+    )
 
 
 def on_date(rows: DataFrame, feed_date: dt.date | None) -> DataFrame:

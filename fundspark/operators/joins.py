@@ -1,11 +1,11 @@
-"""Matching rows by key when one key is very common, or when only a few are wanted."""
+"""Matching rows by key when one key is very common."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_FILTER_KEYS = 200
+_ROWS_PER_LANE = 256
 
 
 def lookup(
@@ -23,12 +23,15 @@ def lookup(
     return rows.withColumn("lookup_key", wrapped).join(keyed, "lookup_key", how).drop("lookup_key")
 
 
-def skip_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """A superset of the rows that match the one-column table `keys`, to go before a join with it.
+def fan_out(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """An inner or left join in which a key may be common on both sides.
 
-    A short list of keys becomes a filter, with which the scan skips the other keys' row groups. A
-    longer one leaves `rows` as they are.
+    Such a key is large only in its output, which adaptive execution does not see. Its `rows` are
+    therefore dealt into lanes of bounded size, and each lane gets a copy of its part of `table`.
     """
-    (column,) = keys.columns
-    listed = [key for (key,) in keys.dropna().distinct().take(_MAX_FILTER_KEYS + 1)]
-    return rows.where(F.col(column).isin(listed)) if len(listed) <= _MAX_FILTER_KEYS else rows
+    lanes = rows.groupBy(on).agg(F.ceil(F.count("*") / _ROWS_PER_LANE).alias("lanes"))
+    own_lane = F.pmod(F.xxhash64(*rows.columns), "lanes")
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    dealt = lookup(rows, lanes, on, "left").withColumn("lane", own_lane).drop("lanes")
+    copied = lookup(table, lanes, on).withColumn("lane", every_lane).drop("lanes")
+    return dealt.join(copied, [on, "lane"], how).drop("lane")

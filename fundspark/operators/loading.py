@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundspark.functions.horizons import MEASURES
 from fundspark.functions.values import parse_iso_date, parse_number, strip, valid_code
 from fundspark.operators.constraints import out_of_range, with_registered
-from fundspark.operators.joins import lookup
+from fundspark.operators.joins import fan_out, lookup
 from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import latest_prices
@@ -134,6 +134,18 @@ def report_load_stats(judged: DataFrame, stored_returns: DataFrame) -> DataFrame
     )
 
 
+def with_isin_reason(entries: DataFrame, funds: DataFrame) -> DataFrame:
+    """Add the `reason` why no price may be loaded under a row's stripped `isin`, or null."""
+    reason = _price_isin_reason(F.isnull("isin"))
+    return with_registered(entries, funds).withColumn("reason", reason).drop("registered")
+
+
+def with_price_reason(offers: DataFrame) -> DataFrame:
+    """Give a `reason` to the offers that have none yet but whose price may not be loaded."""
+    reason = F.coalesce("reason", F.when(out_of_range(PRICES)["nav"], "out_of_range"))
+    return offers.withColumn("reason", reason)
+
+
 def history_offers(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -> DataFrame:
     """Every series under each ISIN that the master list gives its code, with a `reason` or null.
 
@@ -142,21 +154,16 @@ def history_offers(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -
     """
     links = isin_links(master)
     codes = links.groupBy("isin").agg(F.expr("count(*) > 1 AS contested"))
-    judged = (
-        with_registered(lookup(links, codes, "isin", "left"), funds)
-        .withColumn("reason", _price_isin_reason(F.isnull("isin")))
-        .drop("registered")
-    )
-    reason = F.coalesce("reason", F.when(out_of_range(PRICES)["nav"], "out_of_range"))
-    return latest_prices(deliveries).join(pin(judged), "scheme_code").withColumn("reason", reason)
+    judged = pin(with_isin_reason(lookup(links, codes, "isin", "left"), funds))
+    return with_price_reason(fan_out(judged, latest_prices(deliveries, only=judged), "scheme_code"))
 
 
-def offer_tallies() -> dict[str, Column]:
+def offer_tallies() -> list[Column]:
     """Aggregates that count offers as `report_load_stats` counts the prices of a report."""
-    return {
-        f"prices_{name}": F.expr(f"coalesce(sum(if(reason {test}, entries, 0)), 0)")
+    return [
+        F.expr(f"coalesce(sum(if(reason {test}, entries, 0)), 0) AS prices_{name}")
         for name, test in _TALLIES.items()
-    }
+    ]
 
 
 def offer_outcomes(offers: DataFrame) -> DataFrame:
@@ -196,26 +203,19 @@ def last_valid_uploads(judged: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def merge_versions(stored: DataFrame, upserted: DataFrame, spec: TableSpec, last: int) -> DataFrame:
-    """The table after upserts whose rows have a `version` from 1 to `last`.
+def merge_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key from rows with a `first_version` and a `version`; null counts as oldest.
 
     A key's first version gives its insert-only columns and its last one all others, even nulls.
-    `action` tells whether upsert `last` "inserted" or "updated" the row or left it "untouched".
     """
     picks = (
         f"{'min_by' if name in spec.insert_only else 'max_by'}({name}, version) AS {name}"
         for name in spec.columns
         if name not in spec.key
     )
-    action = f"""CASE {last} WHEN min(version) THEN 'inserted' WHEN max(version) THEN 'updated'
-                 ELSE 'untouched' END AS action"""
-    return (
-        stored.withColumn("version", F.lit(0))
-        .unionByName(upserted)
-        .groupBy(*spec.key)
-        .agg(*map(F.expr, [*picks, action]))
-        .select(*spec.columns, "action")
-    )
+    versions = ["min(first_version) AS first_version", "max(version) AS version"]
+    known = rows.fillna(0, ["first_version", "version"])
+    return known.groupBy(*spec.key).agg(*map(F.expr, [*picks, *versions]))
 
 
 def fund_overview(funds: DataFrame, prices: DataFrame, returns: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 """Answers of the history service, from stored attempts to typed prices."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import once, parse_iso_date, parse_number
+from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import SERIES_KEY
 
@@ -13,24 +14,75 @@ FIRST_ERROR_STATUS = 400
 THROTTLED_STATUS = 429
 
 # Where a body keeps its price records; further groups are ignored.
-_RECORDS_PATH = "$.data.nav_groups[0].historical_records"
+_RECORDS_PATH = "$[0].data.nav_groups[0].historical_records"
 _RECORDS_TYPE = "array<struct<date: string, nav: string>>"
+_PLAIN_BODY_TYPE = "struct<data: struct<nav_groups: array<struct<historical_records: array<string>>>>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _with_document(attempts: DataFrame) -> DataFrame:
-    """Add `document`: the parsed body of a successful attempt, null for a failed one.
+def _judged(attempts: DataFrame) -> DataFrame:
+    """Add whether an attempt `is_success`, and the `records` in its body.
 
-    Spark's parser ignores whatever follows the first JSON value. The body is therefore parsed
-    inside an array, where only a body that ends properly leaves the marker after it intact.
+    Spark's parsers ignore whatever follows the first JSON value. The body is therefore parsed
+    inside an array, followed by its own digest. Only a body that ends properly leaves that in
+    second place, and no body can contain it.
+
+    The variant parser, which copes best with values of the wrong type, may refuse a repeated key.
+    A body that it refuses gets a second reading by the plain parser, where the last key wins.
     """
     answered = (F.col("http_status") < FIRST_ERROR_STATUS) & F.col("body").rlike(r"\A\s*\{")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(', "end of body"]')))
-    ends_properly = F.try_variant_get("wrapped", "$[1]", "string") == "end of body"
+    digest = F.sha2("body", 256)
+    wrapped = F.concat(F.lit("["), "body", F.lit(', "'), digest, F.lit('"]'))
+    is_parsed = F.isnotnull("parsed")
+    ending = F.when(is_parsed, F.try_variant_get("parsed", "$[1]", "string")).when(
+        answered, F.get(F.from_json(wrapped, "array<string>", _STRICT_JSON), 1)
+    )
+    records = F.when(is_parsed, F.try_variant_get("parsed", _RECORDS_PATH, _RECORDS_TYPE))
     return (
-        attempts.withColumn("wrapped", once(F.when(answered, wrapped)))
-        .withColumn("document", F.when(ends_properly, F.variant_get("wrapped", "$[0]", "variant")))
-        .drop("wrapped")
+        attempts.withColumn("parsed", once(F.when(answered, F.try_parse_json(wrapped))))
+        .withColumn("is_success", once(F.coalesce(ending == digest, F.lit(False))))
+        .withColumn("records", records.when(F.col("is_success"), _plainly_read_records()))
+        .drop("parsed")
+    )
+
+
+def _plainly_read_records() -> Column:
+    first_group = F.get(F.from_json("body", _PLAIN_BODY_TYPE)["data"]["nav_groups"], 0)
+    return F.transform(
+        first_group["historical_records"],
+        lambda record: F.from_json(record, "date string, nav string"),
+    )
+
+
+def _first_attempts(attempts: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*REQUEST_KEY).orderBy("response_id")
+    counted = attempts.withColumn("attempt", F.row_number().over(in_order))
+    return counted.where(F.col("attempt") <= MAX_ATTEMPTS)
+
+
+def with_recorded_answers(requests: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Add to each request, as `recorded`, the first attempts at the recorded range most like it.
+
+    That is the scheme's range that shares the most days with it, and on a tie the latest one.
+    """
+    answers = F.sort_array(F.collect_list(F.struct("response_id", "http_status", "body")))
+    recordings = (
+        _first_attempts(attempts)
+        .groupBy("scheme_code", F.struct("from_date", "to_date").alias("range"))
+        .agg(answers.alias("recorded"))
     )
+    ranges = attempts.select("scheme_code", F.struct("from_date", "to_date").alias("range"))
+    shared = "datediff(least(to_date, range.to_date), greatest(from_date, range.from_date))"
+    closest = (
+        lookup(requests, ranges.distinct(), "scheme_code")
+        .where(f"{shared} >= 0")
+        .groupBy(*REQUEST_KEY)
+        .agg(F.expr(f"max_by(range, struct({shared}, range)) AS range"))
+        .join(recordings, ["scheme_code", "range"])
+        .drop("range")
+    )
+    answered = requests.join(closest, REQUEST_KEY, "left")
+    return answered.withColumn("recorded", F.coalesce("recorded", F.array()))
 
 
 def outcomes(attempts: DataFrame) -> DataFrame:
@@ -39,18 +91,9 @@ def outcomes(attempts: DataFrame) -> DataFrame:
     `records` are the accepted body's price records as text. One of the wrong type is null, so it
     keeps its place without spoiling the others.
     """
-    in_order = Window.partitionBy(*REQUEST_KEY).orderBy("response_id")
-    counted = attempts.withColumn("attempt", F.row_number().over(in_order)).where(
-        F.col("attempt") <= MAX_ATTEMPTS
-    )
     return (
-        _with_document(counted)
-        .withColumns(
-            {
-                "success": F.when(F.isnotnull("document"), F.col("attempt")),
-                "records": F.try_variant_get("document", _RECORDS_PATH, _RECORDS_TYPE),
-            }
-        )
+        _judged(_first_attempts(attempts))
+        .withColumn("success", F.when(F.col("is_success"), F.col("attempt")))
         .groupBy(*REQUEST_KEY)
         .agg(
             F.isnotnull(F.min("success")).alias("succeeded"),
@@ -100,11 +143,11 @@ def health_by_interval(attempts: DataFrame, interval: str = "5 minutes") -> Data
         "timeouts": status.isNull(),
         "throttled": status == THROTTLED_STATUS,
         "errors": (status >= FIRST_ERROR_STATUS) & (status != THROTTLED_STATUS),
-        "bad_bodies": (status < FIRST_ERROR_STATUS) & F.isnull("document"),
-        "successes": F.isnotnull("document"),
+        "bad_bodies": (status < FIRST_ERROR_STATUS) & ~F.col("is_success"),
+        "successes": F.col("is_success"),
     }
     return (
-        _with_document(attempts)
+        _judged(attempts)
         .groupBy(F.window("fetched_at", interval))
         .agg(
             F.count("*").alias("attempts"),

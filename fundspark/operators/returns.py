@@ -21,7 +21,7 @@ from fundspark.functions.horizons import (
 from fundspark.functions.values import clean_code
 from fundspark.operators import day_blocks
 from fundspark.operators.asof import in_calendar_order, until_months_ago, with_calendar_slot
-from fundspark.operators.joins import lookup, skip_to
+from fundspark.operators.joins import lookup
 from fundspark.operators.series import price_blocks
 
 REPORT_COLUMNS = ("nav_date", "nav", *MEASURES, "isin", "scheme_name", "scheme_code")
@@ -133,10 +133,13 @@ def trace(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def listed_codes(master: DataFrame) -> DataFrame:
+    return master.select(clean_code("scheme_code").alias("scheme_code"))
+
+
 def current_returns(deliveries: DataFrame, master: DataFrame) -> DataFrame:
     """The latest price and the measures of each scheme that `master` lists."""
-    codes = master.select(clean_code("scheme_code").alias("scheme_code"))
-    return measures(latest_lookbacks(lookback_prices(skip_to(deliveries, codes), only=codes)))
+    return measures(latest_lookbacks(lookback_prices(deliveries, only=listed_codes(master))))
 
 
 def report(master: DataFrame, returns: DataFrame) -> DataFrame:

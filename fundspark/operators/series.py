@@ -51,9 +51,9 @@ def price_series(
     return day_blocks.unpack(price_blocks(deliveries, owner, only).repartition(owner), owner, "nav")
 
 
-def latest_prices(deliveries: DataFrame) -> DataFrame:
+def latest_prices(deliveries: DataFrame, only: DataFrame | None = None) -> DataFrame:
     """The rows of `price_series`, left spread over partitions for work that needs no window."""
-    return day_blocks.unpack(price_blocks(deliveries), "scheme_code", "nav")
+    return day_blocks.unpack(price_blocks(deliveries, only=only), "scheme_code", "nav")
 
 
 def positive_series(deliveries: DataFrame) -> DataFrame:

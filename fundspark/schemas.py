@@ -32,11 +32,16 @@ def typed(kind: str, names: Iterable[str]) -> str:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A keyed table and the rules that its rows keep. Updates skip the `insert_only` columns."""
+    """A keyed table and the rules that its rows keep.
+
+    Updates skip the `insert_only` columns. As files, the table is partitioned by the month of the
+    key column `dated_by`, or without one by a hash of the first key column.
+    """
 
     name: str
     schema: str
     key: tuple[str, ...]
+    dated_by: str | None = None
     insert_only: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
@@ -70,6 +75,7 @@ PRICES = TableSpec(
         "isin string, nav_date date, nav double, created_at timestamp_ntz, updated_at timestamp_ntz"
     ),
     key=("isin", "nav_date"),
+    dated_by="nav_date",
     insert_only=("created_at", "updated_at"),
     required=("isin", "nav_date", "nav"),
     max_lengths={"isin": 12},

@@ -22,8 +22,6 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON allows a key twice, so a response that has one is not a failed attempt.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -96,6 +94,17 @@ def pin_scope(spark: SparkSession, keep: bool = False) -> Iterator[None]:
             system.delete(location, True)
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
+    """An unused path in the checkpoint folder; what the block writes there is then removed."""
+    path = scratch_path(spark, name)
+    try:
+        yield path
+    finally:
+        system, location = files.locate(spark, path)
+        system.delete(location, True)
+
+
 def together(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. An error is raised once all have ended."""
     in_this_job_group = inheritable_thread_target(SparkSession.active())

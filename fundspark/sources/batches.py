@@ -1,73 +1,123 @@
 """A Parquet table that changes by adding folders, so a stopped write never damages it.
 
 Parquet has no MERGE, and overwriting a table in place loses it if the job stops halfway. Each
-write therefore goes to a new numbered folder, which counts only once Spark has marked it
-finished. Nothing is deleted. A table has one writer at a time.
+write therefore goes to a new numbered folder, which counts only once it is marked as finished.
+Nothing is deleted. A table has one writer at a time. There are three kinds of folder:
+
+    base     the whole table, superseding all earlier folders
+    added    further rows
+    folded   all rows of some partitions, superseding those partitions and all added folders
 """
 
+import json
 import re
+from collections.abc import Collection
+from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundspark.session import no_rows
 from fundspark.sources import files
 
-_BATCH_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>base|added)(?:-(?P<label>.+))?")
+_BATCH_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>base|added|folded)(?:-(?P<label>.+))?")
+_PARTITION_LIST = "_PARTITIONS"
 _MAX_ADDED_BATCHES = 32
 
 
+def month_number(date: str) -> str:
+    """SQL for the partition of a table that is kept by month."""
+    return f"coalesce(year({date}) * 12 + month({date}), 0)"
+
+
 class BatchFolder:
-    """The newest whole copy of a table, its *base*, and the batches added since.
+    """A table's settled rows, its *base*, and the batches added since.
 
     Until a base is written, `initial` serves as one; it is read where it is and never changed.
+    `partition` is SQL for a row's partition: an integer, never null, of a few hundred values.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, initial: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        initial: DataFrame | None = None,
+        partition: str = "0",
     ):
         self._spark = spark
         self._path = path
         self._schema = schema
         self._initial = initial
+        self._partition = partition
         self._known_finished: set[str] = set()
 
+    def names(self) -> list[str]:
+        """The finished folders from the newest whole base on, oldest first."""
+        return [batch.string for batch in self._since("base")]
+
     def base_name(self) -> str | None:
-        bases = [batch.string for batch in self._finished() if batch["kind"] == "base"]
-        return bases[-1] if bases else None
+        return next((batch.string for batch in self._since("base") if batch["kind"] == "base"), None)
 
     def added_names(self) -> list[str]:
-        names = []
-        for batch in self._finished():
-            names = [] if batch["kind"] == "base" else [*names, batch.string]
-        return names
+        return [batch.string for batch in self._since("base", "folded") if batch["kind"] == "added"]
+
+    def labels(self) -> list[str]:
+        return [batch["label"] for batch in self._finished() if batch["label"]]
 
     def is_fragmented(self) -> bool:
-        """Whether so many batches were added that it pays to fold them into a new base."""
+        """Whether so many batches were added that it pays to fold them into their partitions."""
         return len(self.added_names()) >= _MAX_ADDED_BATCHES
 
     def next_number(self) -> int:
         return max((int(batch["number"]) for batch in self._started()), default=0) + 1
 
-    def base(self) -> DataFrame:
+    def last_number(self) -> int:
+        return max((int(batch["number"]) for batch in self._finished()), default=0)
+
+    def base(self, only: Collection[int] | None = None, but: Collection[int] = ()) -> DataFrame:
+        """The newest copy of each partition, or of `only` some, or of all `but` some."""
+        found, whole, pieces = set(but), [], []
+        for batch in reversed(self._since("base")):
+            if batch["kind"] == "folded":
+                listed = self._partitions_in(batch.string)
+                wanted = (listed if only is None else listed.intersection(only)) - found
+                found |= listed
+                if wanted and wanted == listed:
+                    whole.append(batch.string)
+                elif wanted:
+                    pieces.append(self.read([batch.string], wanted))
+        if whole:
+            pieces.append(self.read(whole))
         name = self.base_name()
+        oldest = self.read([name] if name else [])
         if name is None and self._initial is not None:
-            return self._initial
-        return self.read([name] if name else [])
+            oldest = oldest.unionByName(self._initial, allowMissingColumns=True)
+        if only is not None:
+            oldest = oldest.where(_among(self._partition, set(only) - found))
+        elif found:
+            oldest = oldest.where(f"NOT ({_among(self._partition, found)})")
+        return reduce(DataFrame.unionByName, pieces, oldest)
 
-    def added(self) -> DataFrame:
-        return self.read(self.added_names())
+    def added(self, only: Collection[int] | None = None) -> DataFrame:
+        return self.read(self.added_names(), only)
 
-    def read(self, names: list[str]) -> DataFrame:
+    def read(self, names: list[str], only: Collection[int] | None = None) -> DataFrame:
         if not names:
             return no_rows(self._spark, self._schema)
         paths = [f"{self._path}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(f"{self._schema}, partition int").parquet(*paths)
+        return (rows if only is None else rows.where(_among("partition", only))).drop("partition")
 
     def labelled(self, label: str) -> DataFrame | None:
-        """The finished batch that was added under `label`, if there is one."""
+        """The finished batch that was written under `label`, if there is one."""
         names = [batch.string for batch in self._finished() if batch["label"] == label]
         return self.read(names) if names else None
 
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        return sorted(rows.agg(F.collect_set(F.expr(self._partition))).first()[0])
+
     def add(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write `rows` as a further batch and return it as stored.
 
@@ -76,24 +126,61 @@ class BatchFolder:
         """
         if label and (earlier := self.labelled(label)) is not None:
             return earlier
-        return self._write(rows, f"added-{label}" if label else "added")
+        return self._stored(rows, self._write(rows, "added", label))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Write `rows` as the new base, which supersedes all earlier batches."""
-        return self._write(rows, "base")
+        return self._stored(rows, self._write(rows, "base"))
+
+    def fold(
+        self,
+        rows: DataFrame,
+        partitions: Collection[int],
+        order: Collection[str] = (),
+        label: str | None = None,
+    ) -> None:
+        """Make `rows` the contents of `partitions`, which must cover all added batches.
+
+        Files are sorted by partition, so that Parquet's statistics let a read skip the others.
+        """
+        in_order = rows.sortWithinPartitions(F.expr(self._partition), *order)
+        path = self._write(in_order, "folded", label)
+        files.write_whole(self._spark, f"{path}/{_PARTITION_LIST}", json.dumps(sorted(partitions)))
+
+    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> str:
+        path = f"{self._path}/{self.next_number():08d}-{kind}" + (f"-{label}" if label else "")
+        writer = rows.withColumn("partition", F.expr(self._partition).cast("int")).write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        return path
 
-    def _write(self, rows: DataFrame, suffix: str) -> DataFrame:
-        path = f"{self._path}/{self.next_number():08d}-{suffix}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def _partitions_in(self, name: str) -> set[int]:
+        return set(json.loads(files.read_text(self._spark, f"{self._path}/{name}/{_PARTITION_LIST}")))
+
+    def _since(self, *kinds: str) -> list[re.Match]:
+        batches = []
+        for batch in self._finished():
+            batches = [batch] if batch["kind"] in kinds else [*batches, batch]
+        return batches
+
     def _started(self) -> list[re.Match]:
         matches = map(_BATCH_NAME.fullmatch, files.names_in(self._spark, self._path))
         return [match for match in matches if match]
 
     def _finished(self) -> list[re.Match]:
         started = self._started()
-        for name in {batch.string for batch in started} - self._known_finished:
-            if files.exists(self._spark, f"{self._path}/{name}/{files.SUCCESS_MARKER}"):
-                self._known_finished.add(name)
+        for batch in started:
+            marker = _PARTITION_LIST if batch["kind"] == "folded" else files.SUCCESS_MARKER
+            if batch.string not in self._known_finished:
+                if files.exists(self._spark, f"{self._path}/{batch.string}/{marker}"):
+                    self._known_finished.add(batch.string)
         return [batch for batch in started if batch.string in self._known_finished]
+
+
+def _among(partition: str, numbers: Collection[int]) -> str:
+    """SQL that tests for `numbers` as ranges, which Parquet can skip by; a long list it cannot."""
+    runs = groupby(enumerate(sorted(numbers)), lambda pair: pair[1] - pair[0])
+    ranges = ([number for _, number in run] for _, run in runs)
+    return " OR ".join(f"{partition} BETWEEN {run[0]} AND {run[-1]}" for run in ranges) or "false"

@@ -1,7 +1,9 @@
 """The master list and the returns report as CSV.
 
-Both are written as a folder of part files whose names follow the order of the rows, each with a
-header. They are read by column name, from such a folder or from one hand-edited file.
+Both are sorted and written in parallel. For a path that names a file, because it is one or ends in
+`.csv`, the parts are then joined into that file. Any other path becomes a folder of parts whose
+names follow the order of the rows, which is the form for lists too large for one reader. Both forms
+are read by column name.
 """
 
 import datetime as dt
@@ -18,7 +20,7 @@ from fundspark.errors import JobStopped
 from fundspark.functions.horizons import MEASURES
 from fundspark.functions.values import date_literal
 from fundspark.operators.ordering import total_across_slices
-from fundspark.session import pin
+from fundspark.session import pin, scratch_folder
 from fundspark.sources import files
 
 # The CSV header of each column, in file order.
@@ -31,8 +33,6 @@ REPORT_HEADERS = {
     "scheme_name": "Scheme Name",
     "scheme_code": "Scheme Code",
 }
-# An archived report also tells which master entry each row came from.
-ARCHIVE_HEADERS = {**REPORT_HEADERS, "row_id": "Row"}
 
 # RFC 4180 quoting. Padding is kept, and missing values are left empty.
 _WRITE_OPTIONS = {
@@ -49,6 +49,26 @@ def _under_headers(headers: Mapping[str, str]) -> list[str]:
     return [f"{name} AS `{header}`" for name, header in headers.items()]
 
 
+def _names_a_file(spark: SparkSession, path: str) -> bool:
+    return not files.is_folder(spark, path) and (path.endswith(".csv") or files.exists(spark, path))
+
+
+def _join_parts(spark: SparkSession, folder: str, headers: Sequence[str], path: str) -> None:
+    parts = [name for name in files.names_in(spark, folder) if name.startswith("part-")]
+    parts.sort(key=lambda name: int(name.split("-")[1]))
+    files.write_whole(spark, path, ",".join(headers) + "\n", [f"{folder}/{name}" for name in parts])
+
+
+def _write(cells: DataFrame, path: str, as_file: bool) -> None:
+    writer = cells.write.options(**_WRITE_OPTIONS)
+    if not as_file:
+        writer.mode("overwrite").csv(path)
+        return
+    with scratch_folder(cells.sparkSession, "csv") as folder:
+        writer.option("header", False).csv(folder)
+        _join_parts(cells.sparkSession, folder, cells.columns, path)
+
+
 def _open(spark: SparkSession, path: str, what: str) -> DataFrame:
     if not files.exists(spark, path):
         raise JobStopped(f"there is no {what} at {path}")
@@ -70,14 +90,16 @@ def _by_name(cells: DataFrame, headers: Mapping[str, str]) -> list[str]:
 
 def _in_file_order(cells: DataFrame, headers: Mapping[str, str]) -> DataFrame:
     """The named columns as text, with a `row_id` that counts through the files in name order."""
-    # Quoted line breaks make a file unsplittable, so one task reads it from top to bottom.
+    # Quoted line breaks make a file unsplittable, so one task streams it from top to bottom.
+    if len(cells.inputFiles()) == 1:
+        numbered = cells.selectExpr("monotonically_increasing_id() + 1 AS row_id", "*")
+        return numbered.selectExpr("row_id", *_by_name(cells, headers)).repartition("row_id")
     placed = cells.selectExpr(
         *_by_name(cells, headers),
-        "regexp_replace(_metadata.file_path, '[^/]*$', '') AS folder",
         "_metadata.file_name AS slice",
         "monotonically_increasing_id() AS place",
     )
-    numbered = total_across_slices(placed, "row_id", F.lit(1), ["place"], ["folder"])
+    numbered = total_across_slices(placed, "row_id", F.lit(1), ["place"], [])
     return numbered.select("row_id", *headers)
 
 
@@ -97,7 +119,7 @@ def write_master(entries: DataFrame, path: str, order: Sequence[Column | str]) -
     stamp = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     draft = f"{path}.draft-{stamp}"
     cells = entries.orderBy(*order).selectExpr(*_under_headers(MASTER_HEADERS))
-    cells.write.options(**_WRITE_OPTIONS).csv(draft)
+    _write(cells, draft, _names_a_file(spark, path))
     if files.exists(spark, path):
         files.rename(spark, path, f"{path}.before-{stamp}")
     files.rename(spark, draft, path)
@@ -118,7 +140,7 @@ def _finish_stopped_swap(spark: SparkSession, path: str) -> None:
 def write_report(report: DataFrame, path: str) -> None:
     """Overwrite the current report: its 22 columns, in master list order."""
     cells = report.orderBy("row_id").selectExpr(*_under_headers(REPORT_HEADERS))
-    cells.write.mode("overwrite").options(**_WRITE_OPTIONS).csv(path)
+    _write(cells, path, _names_a_file(report.sparkSession, path))
 
 
 def read_report(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
@@ -127,27 +149,44 @@ def read_report(spark: SparkSession, path: str, run_date: dt.date) -> DataFrame:
     return report.select("row_id", date_literal(run_date).alias("run_date"), *REPORT_HEADERS)
 
 
-def archive_reports(reports: DataFrame, path: str) -> None:
-    """Keep each report under its `run_date`, replacing the same date's and no other."""
-    (
-        reports.orderBy("run_date", "row_id")
-        .selectExpr("run_date", *_under_headers(ARCHIVE_HEADERS))
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", **_WRITE_OPTIONS)
-        .partitionBy("run_date")
-        .csv(path)
-    )
+def dated_path(archive: str, run_date: dt.date) -> str:
+    return f"{archive}/run_date={run_date.isoformat()}/report.csv"
+
+
+def archive_reports(reports: DataFrame, archive: str) -> None:
+    """Keep each report as one file under its `run_date`, replacing that date's and no other."""
+    spark = reports.sparkSession
+    in_order = reports.orderBy("run_date", "row_id")
+    cells = in_order.selectExpr("run_date", *_under_headers(REPORT_HEADERS))
+    with scratch_folder(spark, "csv") as folder:
+        writer = cells.write.options(**_WRITE_OPTIONS).option("header", False)
+        writer.partitionBy("run_date").csv(folder)
+        for day in files.partition_dates(spark, folder, "run_date"):
+            _join_parts(spark, f"{folder}/run_date={day}", cells.columns[1:], dated_path(archive, day))
 
 
-def archived_dates(spark: SparkSession, path: str) -> list[dt.date]:
-    return files.partition_dates(spark, path, "run_date")
+def make_current(spark: SparkSession, archive: str, run_date: dt.date, path: str) -> None:
+    """Copy an archived report to `path`, byte for byte."""
+    files.write_whole(spark, path, "", [dated_path(archive, run_date)])
 
 
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Every archived report with its cells as text. A filter on `run_date` skips the others."""
-    cells = _open(spark, path, "report archive")
-    return cells.selectExpr(
-        f"bigint(`{ARCHIVE_HEADERS['row_id']}`) AS row_id",
-        "date(run_date) AS run_date",
-        *_by_name(cells, REPORT_HEADERS),
+def archived_dates(spark: SparkSession, archive: str) -> list[dt.date]:
+    started = files.partition_dates(spark, archive, "run_date")
+    return [day for day in started if files.exists(spark, dated_path(archive, day))]
+
+
+def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """Every archived report's rows with their `position` from 1, and their cells as text."""
+    cells = _open(spark, archive, "report archive")
+    # One task streams a file, so the rows of a report get consecutive numbers.
+    placed = pin(
+        cells.selectExpr(
+            "date(run_date) AS run_date",
+            "monotonically_increasing_id() AS place",
+            *_by_name(cells, REPORT_HEADERS),
+        )
+    )
+    starts = placed.groupBy("run_date").agg(F.min("place").alias("start"))
+    return placed.join(F.broadcast(starts), "run_date").selectExpr(
+        "run_date", "place - start + 1 AS position", *REPORT_HEADERS
     )

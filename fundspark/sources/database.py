@@ -1,6 +1,6 @@
 """The five tables that loads fill, and their form as Parquet files."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.loading import merge_versions
 from fundspark.schemas import FUNDS, PRICES, RETURNS, TableSpec
-from fundspark.sources.batches import BatchFolder
+from fundspark.sources.batches import BatchFolder, month_number
+
+_HASH_PARTITIONS = 64
+# Each commit to files is a Spark job, so a load commits its batches in at most this many groups.
+_COMMITS_PER_LOAD = 8
+# A row's version counts the table's writes in its high bits and a load's batches in the low ones.
+_BATCH_BITS = 36
 
 
 class Table(Protocol):
@@ -18,10 +24,19 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
-    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, clear: DataFrame | None = None, dates: DataFrame | None = None
+    ) -> None:
         """Insert `rows`, or on a stored key update all but the table's insert-only columns.
 
-        The keys in `clear` are deleted first, as part of the same change.
+        The keys in `clear` are deleted first, as part of the same change. `dates` may name a table
+        that is cheaper to read than `rows` and has all of their dates.
+        """
+
+    def upsert_batches(self, rows: DataFrame, batch_count: int) -> Iterator[int]:
+        """Upsert `rows` in the order of their `batch_no`, which starts at 1, committing on the way.
+
+        Each batch is a change of its own. Yields the number of batches committed so far.
         """
 
     def replace(self, rows: DataFrame) -> None:
@@ -50,40 +65,78 @@ class Database:
 class ParquetTable:
     """A `Table` in files.
 
-    An upsert writes its own rows and never looks at the stored ones, so a daily load costs the same
-    however large the table is. Reading merges the versions of each key.
+    An upsert rewrites the partitions that its rows fall in and no others, so a day's prices cost
+    one month however long the table is. Reading is a plain scan of each partition's newest copy.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None
     ):
         self._spec = spec
-        self._batches = BatchFolder(spark, path, f"{spec.schema}, version int", initial)
+        self._placed_by = spec.dated_by or spec.key[0]
+        by_hash = f"pmod(hash({self._placed_by}), {_HASH_PARTITIONS})"
+        self._batches = BatchFolder(
+            spark,
+            path,
+            f"{spec.schema}, first_version bigint, version bigint",
+            None if initial is None else initial.select(*spec.columns),
+            month_number(spec.dated_by) if spec.dated_by else by_hash,
+        )
 
     def read(self) -> DataFrame:
-        return self.read_with_actions().drop("action")
+        return self._versioned().select(*self._spec.columns)
 
     def read_with_actions(self) -> DataFrame:
         """The rows with the `action` of the last upsert: "inserted", "updated" or "untouched"."""
-        base = self._batches.base().select(*self._spec.columns)
-        upserts = len(self._batches.added_names())
-        if not upserts:
-            return base.withColumn("action", F.lit("untouched"))
-        return merge_versions(base, self._batches.added(), self._spec, upserts)
+        action = f"""CASE {self._batches.last_number() << _BATCH_BITS}
+                     WHEN first_version THEN 'inserted' WHEN version THEN 'updated'
+                     ELSE 'untouched' END AS action"""
+        return self._versioned().selectExpr(*self._spec.columns, action)
 
     def upsert(
-        self, rows: DataFrame, clear: DataFrame | None = None, label: str | None = None
+        self,
+        rows: DataFrame,
+        clear: DataFrame | None = None,
+        dates: DataFrame | None = None,
+        label: str | None = None,
     ) -> None:
         """As `Table.upsert`. An upsert with a `label` takes effect once, however often it runs."""
-        rows = rows.select(*self._spec.columns)
-        if clear is not None:
-            kept = self.read().join(clear, list(self._spec.key), "left_anti")
-            self.replace(merge_versions(kept, rows.withColumn("version", F.lit(1)), self._spec, 1))
+        if label and label in self._batches.labels():
             return
-        if self._batches.is_fragmented():
-            self.replace(self.read())
-        version = len(self._batches.added_names()) + 1
-        self._batches.add(rows.withColumn("version", F.lit(version)), label)
+        pending = self._batches.added()
+        places = pending.select(self._placed_by)
+        for named in (rows if dates is None else dates, clear):
+            places = places if named is None else places.union(named.select(self._placed_by))
+        touched = self._batches.partitions_of(places)
+        stored = self._batches.base(only=touched).unionByName(pending)
+        if clear is not None:
+            stored = stored.join(clear, list(self._spec.key), "left_anti")
+        merged = merge_versions(stored.unionByName(self._as_next_version(rows, "0")), self._spec)
+        self._batches.fold(merged, touched, label=label)
+
+    def upsert_batches(self, rows: DataFrame, batch_count: int) -> Iterator[int]:
+        """Committed batches are added as they are, and folded into the table once at the end."""
+        step = max(1, -(-batch_count // _COMMITS_PER_LOAD))
+        for done in range(0, batch_count, step):
+            group = rows.where(F.col("batch_no").between(done + 1, done + step))
+            self._batches.add(self._as_next_version(group, "batch_no"))
+            yield min(done + step, batch_count)
+        self.upsert(rows.limit(0))
 
     def replace(self, rows: DataFrame) -> None:
         self._batches.replace(rows.select(*self._spec.columns))
+
+    def _as_next_version(self, rows: DataFrame, batch_no: str) -> DataFrame:
+        version = f"{self._batches.next_number() << _BATCH_BITS} + {batch_no}"
+        return rows.selectExpr(
+            *self._spec.columns, f"{version} AS first_version", f"{version} AS version"
+        )
+
+    def _versioned(self) -> DataFrame:
+        """The rows. Batches that a stopped load left unfolded are merged into their partitions."""
+        if not self._batches.added_names():
+            return self._batches.base()
+        pending = self._batches.added()
+        touched = self._batches.partitions_of(pending)
+        merged = merge_versions(self._batches.base(only=touched).unionByName(pending), self._spec)
+        return self._batches.base(but=touched).unionByName(merged)

@@ -1,6 +1,7 @@
 """The raw daily feeds, kept as text under their dates so that they are downloaded only once."""
 
 import datetime as dt
+import fnmatch
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,16 +21,34 @@ _LINES_PER_FILE = 200_000
 _FILE_NUMBERS = r"\Apart-([0-9]+)-.*c([0-9]+)\.txt\z"
 _FILES_PER_TASK = 1_000_000
 
+_DATED_NAME = "*[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].txt"
+_DATE_FROM_END = len("yyyy-mm-dd.txt")
 
-def stream_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+
+def stream_feed_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """A stream of the lines of feeds that arrive in `folder`, such as `prices-2026-06-01.txt`.
 
-    Each file is one whole feed and is dated by its name.
+    Each file is one whole feed and is dated by its name. `files_per_batch` bounds a batch, taking
+    the files in the order in which they arrived.
     """
-    dated_name = "*[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].txt"
-    feeds = spark.readStream.text(folder, wholetext=True, pathGlobFilter=dated_name)
-    feed_date = F.expr("date(substr(_metadata.file_name, -length('yyyy-mm-dd.txt'), 10))")
-    return feed.lines_of(feeds.select(feed_date.alias("feed_date"), F.col("value").alias("body")))
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return _dated_lines(reader.text(folder, wholetext=True, pathGlobFilter=_DATED_NAME))
+
+
+def newest_feed_file(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the feed with the latest date among those that have arrived in `folder`."""
+    names = fnmatch.filter(files.names_in(spark, folder), _DATED_NAME)
+    ending = max(name[-_DATE_FROM_END:] for name in names)
+    return _dated_lines(spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{ending}"))
+
+
+def _dated_lines(texts: DataFrame) -> DataFrame:
+    feed_date = f"date(substr(_metadata.file_name, -{_DATE_FROM_END}, 10)) AS feed_date"
+    return feed.lines_of(texts.selectExpr(feed_date, "value AS body"))
 
 
 class FeedArchive:

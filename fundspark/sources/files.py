@@ -1,6 +1,10 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import datetime as dt
+import posixpath
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    system, location = locate(spark, path)
+    return system.isDirectory(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries; none if the folder does not exist."""
     system, location = locate(spark, folder)
@@ -38,6 +47,33 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as source:
+        return source.readAllBytes().decode()
+
+
+def write_whole(spark: SparkSession, path: str, text: str, parts: Sequence[str] = ()) -> None:
+    """Make `path` one file of `text` and then the bytes of the files `parts`, which are streamed.
+
+    The file takes its place, and that of an older one, only when it is complete.
+    """
+    system, location = locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
+    # A checksum beside a local file would make it unreadable once it is edited by hand.
+    unchecked = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
+    with closing(unchecked.create(draft, False)) as output:
+        output.write(text.encode())
+        for part in parts:
+            origin, place = locate(spark, part)
+            with closing(origin.open(place)) as source:
+                source.transferTo(output)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, system.makeQualified(draft), system.makeQualified(location), options)
+
+
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
     system, location = locate(spark, path)
     if not system.rename(location, locate(spark, new_path)[1]):

@@ -6,21 +6,44 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
 from fundspark.session import pin
 from fundspark.sources import files
+from fundspark.sources.batches import BatchFolder
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file with any bytes in `folder`. The content of one that is not UTF-8 is null."""
+    """Every file in `folder`. The content of one that is not UTF-8 is null."""
     if not files.exists(spark, folder):
         raise JobStopped(f"there is no folder of price files at {folder}")
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .selectExpr("_metadata.file_name", "try_validate_utf8(string(content)) AS content")
-    )
+    scan = spark.read.format("binaryFile").load(folder)
+    filled = scan.selectExpr("_metadata.file_name", "try_validate_utf8(string(content)) AS content")
+    empty = _listing(scan).join(filled, "file_name", "left_anti").withColumn("content", F.lit(""))
+    return filled.unionByName(empty)
+
+
+def note_export(exported: DataFrame, folder: str) -> DataFrame:
+    """Add `exported` to the folder's manifest, and return the files that it leaves stale.
+
+    Those are files that an earlier export wrote and that are still there, though their scheme has
+    no series any more. Files that someone else put in the folder are never among them.
+    """
+    spark, current = exported.sparkSession, exported.select("file_name")
+    manifest = BatchFolder(spark, f"{folder}/_manifest", "file_name string")
+    present = _listing(spark.read.format("binaryFile").load(folder))
+    ours = manifest.base().join(present, "file_name", "left_semi").union(current).distinct()
+    return manifest.replace(ours).join(current, "file_name", "left_anti")
+
+
+def _listing(scan: DataFrame) -> DataFrame:
+    """The `file_name` of each file that Spark listed for `scan`, also of the empty ones it skips."""
+    spark = scan.sparkSession
+    listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    paths = DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
+    return paths.select(F.substring_index("value", "/", -1).alias("file_name"))
 
 
 def write_files(contents: DataFrame, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import json
+import re
 import sys
 import time
 import urllib.error
@@ -11,9 +12,11 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from fundspark.operators.responses import FIRST_ERROR_STATUS, MAX_ATTEMPTS
 
@@ -23,8 +26,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes a URL and a timeout in seconds. Gives the status and body, both None without an answer.
 Transport = Callable[[str, float], tuple[int | None, str | None]]
 
-_ATTEMPT_SCHEMA = "fetched_at timestamp_ntz, http_status int, body string, accepted boolean"
-_REQUESTS_PER_BATCH = 100
+_ATTEMPT_SCHEMA = (
+    "attempt int, fetched_at timestamp_ntz, http_status int, body string, succeeded boolean"
+)
+_ATTEMPTS_PER_BATCH = 100
+_DATA_LINE = re.compile(r"^[ \t]*[0-9]+(;[^;\n]*){5}", re.MULTILINE)
 
 
 def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
@@ -46,46 +52,75 @@ def is_json_object(body: str) -> bool:
 
     try:
         return isinstance(json.loads(body, parse_constant=refuse), dict)
-    except ValueError:
+    except (ValueError, RecursionError):
         return False
 
 
+@dataclass(frozen=True)
+class RetryRule:
+    """Which bodies to accept, and the seconds to wait after an error status or another failure."""
+
+    is_sound: Callable[[str], bool]
+    after_error_status: float
+    after_other_failure: float
+
+
+HISTORY_RETRIES = RetryRule(is_json_object, after_error_status=0, after_other_failure=1)
+FEED_RETRIES = RetryRule(lambda body: bool(_DATA_LINE.search(body)), 2, 2)
+
+
 @dataclass(frozen=True)
 class HttpClient:
     """How to call a service. `connections` limits the load on it, as each one is a task."""
 
     transport: Transport = http_get
     timeout_seconds: float = 30.0
-    pause_seconds: float = 1.0
+    wait: Callable[[float], None] = time.sleep
     connections: int = 8
 
-    def attempts(self, url: str, is_sound: Callable[[str], bool]) -> Iterator[tuple]:
-        """Call `url` until an answer is accepted, at most three times, pausing longer each time."""
-        for failures in range(MAX_ATTEMPTS):
-            time.sleep(self.pause_seconds * failures)
-            status, body = self.transport(url, self.timeout_seconds)
-            accepted = status is not None and status < FIRST_ERROR_STATUS and is_sound(body or "")
-            yield dt.datetime.now(dt.UTC).replace(tzinfo=None), status, body, accepted
-            if accepted:
+    def attempts(self, url: str, rule: RetryRule, recorded: list | None = None) -> Iterator[dict]:
+        """Call `url` until an answer is accepted, at most three times.
+
+        `recorded` answers stand in for the service; once they are used up, an attempt times out.
+        """
+        replayed = iter((answer["http_status"], answer["body"]) for answer in recorded or ())
+        transport = self.transport if recorded is None else lambda *_: next(replayed, (None, None))
+        for attempt in range(1, MAX_ATTEMPTS + 1):
+            status, body = transport(url, self.timeout_seconds)
+            is_error = status is not None and status >= FIRST_ERROR_STATUS
+            succeeded = status is not None and not is_error and rule.is_sound(body or "")
+            yield {
+                "attempt": attempt,
+                "fetched_at": dt.datetime.now(dt.UTC).replace(tzinfo=None),
+                "http_status": status,
+                "body": body,
+                "succeeded": succeeded,
+            }
+            if succeeded or attempt == MAX_ATTEMPTS:
                 return
+            self.wait(rule.after_error_status if is_error else rule.after_other_failure)
 
-    def download(self, requests: DataFrame, is_sound: Callable[[str], bool]) -> DataFrame:
+    def download(self, requests: DataFrame, rule: RetryRule) -> DataFrame:
         """Call each row's `url`; give one row per attempt, numbered in order by `response_id`.
 
-        Every evaluation calls the service again, so write the result before using it.
+        A column `recorded` is passed to `attempts`. Every evaluation calls the service again, so
+        write the result before using it.
         """
-
-        def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                for group in itertools.batched(batch.itertuples(index=False), _REQUESTS_PER_BATCH):
-                    yield pd.DataFrame(
-                        (*row, *attempt)
-                        for row in group
-                        for attempt in self.attempts(row.url, is_sound)
-                    )
+        schema = StructType([*requests.drop("recorded").schema, *StructType.fromDDL(_ATTEMPT_SCHEMA)])
+        arrow_schema = to_arrow_schema(schema)
+
+        def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            attempts = (
+                request | attempt
+                for batch in batches
+                for request in batch.to_pylist()
+                for attempt in self.attempts(request["url"], rule, request.get("recorded"))
+            )
+            for rows in itertools.batched(attempts, _ATTEMPTS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
         return (
             requests.repartition(self.connections, "url")
-            .mapInPandas(call, f"{requests.schema.toDDL()}, {_ATTEMPT_SCHEMA}")
+            .mapInArrow(call, schema)
             .selectExpr("monotonically_increasing_id() AS response_id", "*")
         )

@@ -2,73 +2,92 @@
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import date_literal
-from fundspark.operators.series import SERIES_KEY, date_spans, price_series
+from fundspark.operators import day_blocks
+from fundspark.operators.ordering import latest_per_key
+from fundspark.operators.series import SERIES_KEY, date_spans, is_usable, price_series
 from fundspark.schemas import INPUT_SCHEMAS
-from fundspark.session import pin, pin_scope
+from fundspark.session import no_rows, pin_and_measure, pin_scope
 from fundspark.sources.batches import BatchFolder
 
 _DELIVERY_COLUMNS = ("arrival_id", *SERIES_KEY, "nav")
 _SPANS_SCHEMA = "scheme_code string, first_date date, last_date date, last_arrival bigint"
 
+# A day's quotes touch one year of all schemes, and a new fund all years of one group of schemes.
+_PARTITION = "coalesce(year(nav_date), 0) * 16 + pmod(hash(scheme_code), 16)"
+
+
+def fold_deliveries(batches: BatchFolder) -> None:
+    """Rewrite the partitions that added deliveries touch, with one price per scheme and date."""
+    added = batches.added()
+    touched = batches.partitions_of(added)
+    rows = batches.base(only=touched).unionByName(added).where(is_usable())
+    batches.fold(latest_per_key(rows, SERIES_KEY, ["arrival_id"]), touched, SERIES_KEY)
+
 
 @dataclass(frozen=True)
-class _BaseSummary:
-    base_name: str | None
+class _Summary:
     spans: DataFrame
-    last_arrival: int
+    last_arrival: int | None
 
 
 class PriceStore:
     """All price series in one table.
 
     A change writes only the prices that are new or replaced, each series in date order and each
-    date once. Its cost follows the size of the change, and other prices are not touched.
-    Compaction folds the changes into the base.
+    date once. Its cost follows the size of the change, and other prices are not touched. As changes
+    pile up, they are folded into the partitions that they touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame | None = None):
         schema = f"{INPUT_SCHEMAS['price_history']}, source string, run_date date"
-        self._batches = BatchFolder(spark, path, schema, initial)
-        self._base_spans = BatchFolder(spark, f"{path}/spans", _SPANS_SCHEMA)
-        self._summary: _BaseSummary | None = None
+        self._spark = spark
+        self._initial = initial
+        self._batches = BatchFolder(spark, path, schema, initial, _PARTITION)
+        self._stored_spans = BatchFolder(spark, f"{path}/spans", _SPANS_SCHEMA)
+        self._newest_summary: dict[str, _Summary] = {}
 
     def deliveries(self) -> DataFrame:
         """Every stored price, superseded ones included."""
-        base, added = self._batches.base(), self._batches.added()
-        return base.select(*_DELIVERY_COLUMNS).unionByName(added.select(*_DELIVERY_COLUMNS))
+        return self._rows().select(*_DELIVERY_COLUMNS)
 
     def series(self) -> DataFrame:
         return price_series(self.deliveries())
 
+    def prices_with_source(self) -> DataFrame:
+        """The series' prices, each with its `source`: "feed", "fetch" or else "stored"."""
+        numbered = self._rows().where(is_usable()).withColumn(
+            "source", F.expr("CASE source WHEN 'feed' THEN 1 WHEN 'fetch' THEN 2 ELSE 3 END")
+        )
+        latest = {name: f"max_by({name}, arrival_id)" for name in ("nav", "source")}
+        blocks = day_blocks.pack(numbered, "scheme_code", **latest)
+        named = F.expr("elt(source, 'feed', 'fetch', 'stored')")
+        return day_blocks.unpack(blocks, "scheme_code", *latest).withColumn("source", named)
+
     def changes(self) -> DataFrame:
         """The prices written since the last compaction, with their `source` and `run_date`."""
-        return self._batches.added()
+        return self._rows().where("source IS NOT NULL")
 
     def has_change(self, label: str) -> bool:
-        return self._batches.labelled(label) is not None
+        return label in self._batches.labels()
 
     def spans(self) -> DataFrame:
-        """Each series' `first_date` and `last_date`. A base is scanned for them only once."""
-        recent = self.changes().selectExpr(
-            "scheme_code", "nav_date AS first_date", "nav_date AS last_date"
-        )
-        return (
-            self._base_summary()
-            .spans.unionByName(recent)
-            .groupBy("scheme_code")
-            .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"))
-        )
+        """Each series' `first_date` and `last_date`. A stored price is scanned for them only once."""
+        parts = [summary.spans for summary in self._summaries()]
+        return _combined(parts or [no_rows(self._spark, _SPANS_SCHEMA)]).drop("last_arrival")
 
     def add(
         self, prices: DataFrame, run_date: dt.date | None = None, label: str | None = None
     ) -> DataFrame:
         """Store usable `(scheme_code, nav_date, nav, source)` rows, one per key, as the latest."""
-        arrival_id = self._base_summary().last_arrival + self._batches.next_number()
+        arrival_id = max((summary.last_arrival or 0 for summary in self._summaries()), default=0) + 1
+        if self._batches.is_fragmented():
+            fold_deliveries(self._batches)
         rows = prices.select(
             F.lit(arrival_id).cast("bigint").alias("arrival_id"),
             *SERIES_KEY,
@@ -82,16 +101,41 @@ class PriceStore:
         """Make `deliveries`, one per key, the whole store. Further columns are kept with them."""
         return self._batches.replace(_series_by_series(deliveries))
 
-    def _base_summary(self) -> _BaseSummary:
-        """What is known of the base. A written base never changes, so its spans are kept too."""
-        base_name = self._batches.base_name()
-        if self._summary is None or self._summary.base_name != base_name:
-            spans = date_spans(self._batches.base())
-            with pin_scope(spans.sparkSession, keep=True):
-                spans = self._base_spans.add(spans, base_name) if base_name else pin(spans)
-            last_arrival = spans.agg(F.max("last_arrival")).first()[0] or 0
-            self._summary = _BaseSummary(base_name, spans.drop("last_arrival"), last_arrival)
-        return self._summary
+    def _rows(self) -> DataFrame:
+        return self._batches.base().unionByName(self._batches.added())
+
+    def _summaries(self) -> list[_Summary]:
+        """What is known of the initial prices, while they count, and of all written ones."""
+        is_seeded = self._initial is not None and self._batches.base_name() is None
+        summaries = [self._initial_summary] if is_seeded else []
+        if names := self._batches.names():
+            if names[-1] not in self._newest_summary:
+                self._newest_summary = {names[-1]: self._summarise(names)}
+            summaries.append(self._newest_summary[names[-1]])
+        return summaries
+
+    @cached_property
+    def _initial_summary(self) -> _Summary:
+        with pin_scope(self._spark, keep=True):
+            spans, found = pin_and_measure(date_spans(self._initial), last=F.max("last_arrival"))
+        return _Summary(spans, found["last"])
+
+    def _summarise(self, names: list[str]) -> _Summary:
+        """Carry the newest stored spans forward over the batches that were written after them."""
+        known = max(set(names).intersection(self._stored_spans.labels()), default="")
+        parts = [date_spans(self._batches.read([name for name in names if name > known]))]
+        if known:
+            parts.append(self._stored_spans.labelled(known))
+        spans = self._stored_spans.add(_combined(parts), label=names[-1])
+        return _Summary(spans, spans.agg(F.max("last_arrival")).first()[0])
+
+
+def _combined(spans: list[DataFrame]) -> DataFrame:
+    if len(spans) == 1:
+        return spans[0]
+    widest = ["min(first_date) AS first_date", "max(last_date) AS last_date"]
+    grouped = reduce(DataFrame.unionByName, spans).groupBy("scheme_code")
+    return grouped.agg(*map(F.expr, [*widest, "max(last_arrival) AS last_arrival"]))
 
 
 def _series_by_series(prices: DataFrame) -> DataFrame:

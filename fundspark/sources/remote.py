@@ -1,61 +1,119 @@
 """The publisher's two services: the daily feed and the price history of a scheme."""
 
 import datetime as dt
-import re
+from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.errors import JobStopped
+from fundspark.errors import FeedUnavailable
 from fundspark.functions.values import date_literal
 from fundspark.operators import feed, responses
 from fundspark.operators.routing import plan_requests
-from fundspark.session import pin_and_measure
+from fundspark.session import pin, pin_and_measure
 from fundspark.sources.batches import BatchFolder
-from fundspark.sources.http_client import HttpClient, is_json_object
+from fundspark.sources.http_client import FEED_RETRIES, HISTORY_RETRIES, HttpClient
 
-_DATA_LINE = re.compile(r"^[ \t]*[0-9]+(;[^;\n]*){5}", re.MULTILINE)
+
+@dataclass(frozen=True)
+class FeedDownload:
+    """A feed's lines, and each `attempt` at it with its `http_status` and whether it `succeeded`."""
+
+    lines: DataFrame
+    attempts: DataFrame
+
+
+class FeedService(Protocol):
+    def download(self, day: dt.date) -> FeedDownload:
+        """The feed, dated `day`. Raises `FeedUnavailable` if there is none to be had."""
+
+
+@dataclass(frozen=True)
+class LiveFeed:
+    """The feed at `url`. An error page does not pass for one."""
+
+    spark: SparkSession
+    url: str
+    client: HttpClient
+
+    def download(self, day: dt.date) -> FeedDownload:
+        request = self.spark.range(1).select(F.lit(self.url).alias("url"))
+        attempts, found = pin_and_measure(
+            self.client.download(request, FEED_RETRIES), feeds=F.count_if("succeeded")
+        )
+        if not found["feeds"]:
+            raise FeedUnavailable(f"no feed came from {self.url} in {responses.MAX_ATTEMPTS} attempts")
+        answer = attempts.where("succeeded").withColumn("feed_date", date_literal(day))
+        return FeedDownload(feed.lines_of(answer), attempts)
+
+
+@dataclass(frozen=True)
+class RecordedFeed:
+    """Recorded feed lines; a day that has some is answered at the first attempt."""
+
+    lines: DataFrame
+
+    def download(self, day: dt.date) -> FeedDownload:
+        lines = feed.on_date(self.lines, day)
+        if lines.isEmpty():
+            raise FeedUnavailable(f"no feed is recorded for {day}")
+        answer = ["1 AS attempt", "200 AS http_status", "true AS succeeded"]
+        return FeedDownload(lines, lines.limit(1).selectExpr(*answer))
 
 
 class HistoryService(Protocol):
     def fetch(self, ranges: DataFrame) -> DataFrame:
         """The request outcomes that answer `(scheme_code, fetch_from, fetch_to)` ranges."""
 
+    def for_many_fetches(self) -> "HistoryService":
+        """The same service, with any work that all fetches share done once."""
+        return self
 
-class LiveHistory:
-    """The service itself. Every attempt is stored in `log` before any of it is parsed."""
 
-    def __init__(self, url: str, client: HttpClient, log: BatchFolder):
+class LiveHistory(HistoryService):
+    """The service itself. Every attempt is stored in `log` before any of it is parsed.
+
+    With `recordings`, recorded attempts answer the requests in the service's place, unchanged and
+    with their failures. That rehearses a download without calling anything.
+    """
+
+    def __init__(
+        self, url: str, client: HttpClient, log: BatchFolder, recordings: DataFrame | None = None
+    ):
         self._url = url
         self._client = client
         self._log = log
+        self._recordings = recordings
+
+    def download(self, ranges: DataFrame) -> DataFrame:
+        """Send the requests for `ranges`, and return the attempts as they were stored."""
+        url = F.concat(F.lit(f"{self._url}?"), "query_string")
+        requests = plan_requests(ranges).drop("chunk_no").withColumn("url", url)
+        answered_by = F.col("response_id")
+        if self._recordings is not None:
+            requests = responses.with_recorded_answers(requests, self._recordings)
+            requests = requests.withColumn("recorded_ids", F.col("recorded.response_id"))
+            answered_by = F.get("recorded_ids", F.col("attempt") - 1)
+        attempts = self._client.download(requests, HISTORY_RETRIES)
+        return self._log.add(attempts.withColumn("answered_by", answered_by).drop("url", "recorded_ids"))
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
-        requests = plan_requests(ranges).select(
-            *responses.REQUEST_KEY, F.concat(F.lit(f"{self._url}?"), "query_string").alias("url")
-        )
-        attempts = self._client.download(requests, is_json_object).drop("url", "accepted")
-        return responses.outcomes(self._log.add(attempts))
+        return responses.outcomes(self.download(ranges))
 
 
-class RecordedHistory:
+@dataclass(frozen=True)
+class RecordedHistory(HistoryService):
     """Answers from recorded attempts: a range gets every recorded request that overlaps it."""
 
-    def __init__(self, attempts: DataFrame):
-        self._attempts = attempts
+    recorded: DataFrame
+    to_outcomes: Callable[[DataFrame], DataFrame] = responses.outcomes
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         wanted = ranges.withColumnRenamed("scheme_code", "wanted_code")
         overlaps = "scheme_code = wanted_code AND from_date <= fetch_to AND to_date >= fetch_from"
-        return responses.outcomes(self._attempts.join(wanted, F.expr(overlaps), "left_semi"))
-
+        return self.to_outcomes(self.recorded.join(wanted, F.expr(overlaps), "left_semi"))
 
-def download_feed(spark: SparkSession, url: str, client: HttpClient, day: dt.date) -> DataFrame:
-    """The lines of the feed at `url`, dated `day`. An error page does not pass for a feed."""
-    request = spark.range(1).select(F.lit(url).alias("url"))
-    attempts = client.download(request, lambda body: bool(_DATA_LINE.search(body)))
-    answer, found = pin_and_measure(attempts.where("accepted"), feeds=F.count("*"))
-    if not found["feeds"]:
-        raise JobStopped(f"no feed came from {url} in {responses.MAX_ATTEMPTS} attempts")
-    return feed.lines_of(answer.withColumn("feed_date", date_literal(day)))
+    def for_many_fetches(self) -> "RecordedHistory":
+        return RecordedHistory(pin(self.to_outcomes(self.recorded)), lambda parsed: parsed)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.schemas import INPUT_SCHEMAS
 
+BATCH_BYTES = 1 << 35
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
@@ -14,15 +16,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream_table(
-    spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    files_per_batch: int | None = None,
+    in_any_order: bool = False,
 ) -> DataFrame:
     """The table as a stream that delivers its files as they appear.
 
-    By default a batch takes all waiting files, and the jobs order its rows by their ids. Set
-    `files_per_batch` only if the files were written in the order that the job needs.
+    For a job that takes rows `in_any_order`, a batch is bounded by `BATCH_BYTES`. For the others
+    it takes all waiting files, and they order its rows by their ids. `files_per_batch` bounds any
+    batch; those others then need files that were written in order.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    elif in_any_order:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream takes a folder or a pattern; as a pattern, the name may also be one file.
     return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -38,8 +38,9 @@ class Workspace:
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.master_path = master_path or f"{self.root}/master_list"
-        self.report_path = f"{self.root}/reports/current"
+        self.master_path = master_path or f"{self.root}/master_list.csv"
+        self.report_path = f"{self.root}/reports/current.csv"
+        self.adjusted_report_path = f"{self.root}/reports/split_adjusted.csv"
         self.archive_path = f"{self.root}/reports/archive"
         self.month_ends_path = f"{self.root}/reports/month_ends"
         self.feeds = FeedArchive(spark, f"{self.root}/feeds")
@@ -61,13 +62,24 @@ class Workspace:
         return PriceStore(self.spark, f"{self.root}/prices", self._seeded("price_history"))
 
     def table(self, spec: TableSpec) -> ParquetTable:
-        path = f"{self.root}/tables/{spec.name}"
+        path = self._table_path(spec.name)
         initial = self._seeded(spec.name)
         # Taking a missing registry for an empty one would make a load skip every row.
         if spec is FUNDS and initial is None and not files.exists(self.spark, path):
             raise JobStopped("there is no registry of funds in the workspace or its seed")
         return ParquetTable(self.spark, path, spec, initial)
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace the derived table `name` in one step, and return it as stored."""
+        return BatchFolder(self.spark, self._table_path(name), rows.schema.toDDL()).replace(rows)
+
+    def published(self, name: str) -> DataFrame:
+        """The newest whole copy of a derived table, such as "fund_profiles"."""
+        path = self._table_path(name)
+        if not (newest := BatchFolder(self.spark, path, schema="").base_name()):
+            raise JobStopped(f"the table {name} has not been published")
+        return self.spark.read.parquet(f"{path}/{newest}").drop("partition")
+
     def stream_path(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
 
@@ -87,6 +99,9 @@ class Workspace:
         log.info("%s: %d rows in %s", name, count, path)
         return count
 
+    def _table_path(self, name: str) -> str:
+        return f"{self.root}/tables/{name}"
+
     def _finding_path(self, name: str) -> str:
         return f"{self.root}/findings/{name}"
 
