@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import finite_or_null
 from fundspark.operators.constraints import out_of_range
-from fundspark.operators.joins import lookup
+from fundspark.operators.joins import fan_out, lookup
 from fundspark.schemas import HOLDINGS
 from fundspark.session import pin, pin_and_measure
 
@@ -77,7 +77,7 @@ def _open_up(paths: DataFrame) -> DataFrame:
     )
     opened = (
         paths.where("is_fund")
-        .join(onward, "instrument_isin", "left")
+        .transform(fan_out, onward, "instrument_isin", "left")
         .selectExpr(
             "isin",
             "coalesce(next.instrument_isin, instrument_isin) AS instrument_isin",
@@ -125,7 +125,7 @@ def look_through(held: DataFrame) -> tuple[DataFrame, DataFrame]:
     instruments = (
         lookup(paths, resolved.where("ok"), "isin", "left_semi")
         .withColumnRenamed("instrument_isin", "sleeve")
-        .join(direct, "sleeve")
+        .transform(fan_out, direct, "sleeve")
         .groupBy(*HOLDINGS.key)
         .agg(
             F.expr("sum(weight / 100 * direct_weight) AS weight"), F.expr("max(depth) + 1 AS depth")

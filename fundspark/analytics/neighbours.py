@@ -2,11 +2,14 @@
 
 Centred and scaled to length 1, two funds' returns have their correlation as their dot product.
 The search is an inverted file: every fund is filed under the nearest of some pivot funds and is
-compared only with those filed under its own nearest few pivots. Correlations are exact, but a
-neighbour that is filed elsewhere is missed.
+compared only with those filed under its own nearest pivots. Correlations are exact, but a neighbour
+that is filed elsewhere is missed. How many pivots must be searched depends on how the funds cluster,
+so it is measured on each run: some funds are compared with all others, and the search is made wide
+enough to give nearly all of their true neighbours.
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,11 +23,12 @@ from fundspark.session import no_rows, pin, pin_and_measure
 
 WEEKS = 52
 
-_MIN_FUNDS_PER_CELL = 128
-_MIN_CELLS_SEARCHED = 24
-
-# The pivots are broadcast; at this many they take 27 MB.
-_MAX_PIVOTS = 65_536
+# A neighbour will do if its correlation is at most this far below that of the true last one,
+TOLERANCE = 0.01
+# and the search is made wide enough for this share of the trial funds' neighbours to do.
+TARGET_SHARE = 0.95
+_TRIAL_FUNDS = 512
+_TRIAL_NEIGHBOURS = 32
 
 # A task compares about this many searching funds with this many filed ones at a time.
 _BLOCK_ROWS = 4096
@@ -58,37 +62,79 @@ def weekly_profiles(series: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_cells(profiles: DataFrame, cells: int) -> Column:
+def _drawn(profiles: DataFrame, count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ISINs and profiles of `count` funds, drawn by hash."""
+    drawn = profiles.orderBy(F.xxhash64(F.lit(seed), "isin")).limit(count).toArrow()
+    return drawn["isin"].to_numpy(), np.stack(drawn["profile"].to_numpy())
+
+
+def _nearest_cells(pivots: np.ndarray, searched: int) -> Column:
     """The numbers of the pivots nearest to `profile`, nearest first."""
-    # Pivots drawn at random lie thickest where the funds do, which evens out the cells.
-    drawn = profiles.orderBy(F.xxhash64("isin")).limit(cells).select("profile").toArrow()
-    pivots = np.unique(np.stack(drawn["profile"].to_numpy()).round(6), axis=0)
-    shared = profiles.sparkSession.sparkContext.broadcast(pivots)
-    searched = min(max(_MIN_CELLS_SEARCHED, math.isqrt(cells)), len(pivots))
 
     @F.pandas_udf("array<int>")
     def nearest(column: pd.Series) -> pd.Series:
-        found = []
-        for part in np.array_split(np.stack(column), math.ceil(len(column) / 256)):
-            distance = -(part @ shared.value.T)
-            near = np.argpartition(distance, searched - 1, axis=1)[:, :searched]
-            order = np.take_along_axis(distance, near, axis=1).argsort(axis=1)
-            found.extend(np.take_along_axis(near, order, axis=1).astype(np.int32))
-        return pd.Series(found)
+        parts = np.array_split(np.stack(column), math.ceil(len(column) / 256))
+        orders = ((-part @ pivots.T).argsort(axis=1, kind="stable") for part in parts)
+        return pd.Series([row for order in orders for row in order[:, :searched].astype(np.int32)])
 
     return nearest("profile")
 
 
+def plan_search(profiles: DataFrame, funds: int, count: int) -> tuple[np.ndarray, int]:
+    """The pivots, and how many of their cells each fund must search.
+
+    The pivots number the square root of the funds, which is 13 MB for a billion. Drawn at random,
+    they lie thickest where the funds do, which evens out the cells.
+    """
+    pivots = _drawn(profiles, math.isqrt(funds), seed=0)[1]
+    pivots = pivots[np.unique(pivots.round(6), axis=0, return_index=True)[1]]
+    trial_isins, trials = _drawn(profiles, _TRIAL_FUNDS, seed=1)
+    kept = max(_TRIAL_NEIGHBOURS, count)
+
+    def best_for_trials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            scores = trials @ np.stack(batch["profile"]).T
+            own = pd.Index(trial_isins).get_indexer(batch["isin"])
+            scores[own[own >= 0], own >= 0] = -np.inf
+            best = np.argpartition(-scores, min(kept, len(batch)) - 1, axis=1)[:, :kept]
+            yield pd.DataFrame(
+                {
+                    "trial": np.arange(len(trials)).repeat(best.shape[1]),
+                    "cell": batch["cell"].to_numpy()[best.ravel()],
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                }
+            ).query("score >= -2")
+
+    best_first = Window.partitionBy("trial").orderBy(F.desc("score"), "cell")
+    truth = (
+        profiles.withColumn("cell", _nearest_cells(pivots, 1)[0])
+        .mapInPandas(best_for_trials, "trial long, cell int, score double")
+        .withColumn("place", F.row_number().over(best_first))
+        .where(F.col("place") <= kept)
+        .toArrow()
+        .to_pandas()
+    )
+    widths = [1]
+    for trial, found in truth.groupby("trial"):
+        good = found.cell[found.score >= found.score.nlargest(count).min() - TOLERANCE]
+        cell_ranks = (-pivots @ trials[trial]).argsort(kind="stable").argsort() + 1
+        widths.extend(np.sort(cell_ranks[good])[:count])
+    # Every cell holds its pivot, so one cell more than `count` always gives enough neighbours.
+    searched = max(count + 1, int(np.quantile(widths, TARGET_SHARE, method="higher")))
+    return pivots, min(searched, len(pivots))
+
+
 def _blocks(placed: DataFrame, count: int) -> DataFrame:
     """Bring the funds that search a cell together with those filed in it, in bounded blocks."""
     # Of funds with one and the same profile any will do as neighbours, so filing one more than is
     # asked for loses nothing and keeps a mass of copies from crowding a cell. All of them search.
-    copies = Window.partitionBy(F.expr("xxhash64(transform(profile, x -> rint(x * 1e6) + 0d))"))
-    filed = (
-        placed.withColumn("copy", F.row_number().over(copies.orderBy("isin")))
-        .where(F.col("copy") <= count + 1)
-        .selectExpr("isin", "profile", "cells[0] AS cell", "true AS is_filed")
-    )
+    same_profile = F.expr("xxhash64(transform(profile, x -> rint(x * 1e6) + 0d))")
+    filed = placed.selectExpr("isin", "profile", "cells[0] AS cell", "true AS is_filed")
+    # Copies are thinned in many lanes first, so that they never all meet in one task.
+    for lanes in (256, 1):
+        copies = Window.partitionBy(same_profile, F.pmod(F.xxhash64("isin"), F.lit(lanes)))
+        numbered = filed.withColumn("copy", F.row_number().over(copies.orderBy("isin")))
+        filed = numbered.where(F.col("copy") <= count + 1).drop("copy")
     searching = placed.selectExpr("isin", "profile", "explode(cells) AS cell", "false AS is_filed")
     rows = filed.unionByName(searching)
     sizes = rows.groupBy("cell").agg(
@@ -116,9 +162,8 @@ def nearest_profiles(profiles: DataFrame, count: int = 5) -> DataFrame:
     profiles, found = pin_and_measure(profiles, funds=F.count("*"))
     if not found["funds"]:
         return no_rows(profiles.sparkSession, schema)
-    balanced = math.isqrt(found["funds"] * _MIN_CELLS_SEARCHED)
-    cells = min(math.ceil(found["funds"] / _MIN_FUNDS_PER_CELL), balanced, _MAX_PIVOTS)
-    placed = pin(profiles.withColumn("cells", _nearest_cells(profiles, cells)))
+    pivots, searched = plan_search(profiles, found["funds"], count)
+    placed = pin(profiles.withColumn("cells", _nearest_cells(pivots, searched)))
 
     def best_in_block(block: pd.DataFrame) -> pd.DataFrame:
         vectors, isins = np.stack(block["profile"]), block["isin"].to_numpy()

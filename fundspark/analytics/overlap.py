@@ -14,7 +14,7 @@ Similarity Joins in Data Cleaning", 2006), with weights:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.operators.joins import lookup
+from fundspark.operators.joins import fan_out, lookup
 from fundspark.operators.ordering import with_running_total
 from fundspark.session import pin
 
@@ -112,8 +112,7 @@ def _close_pairs(held: DataFrame, needed: Column, qualifies: Column) -> DataFram
         for side in ("a", "b")
     )
     between = (
-        _candidates(items)
-        .join(one, "portfolio_a")
+        fan_out(pin(_candidates(items)), one, "portfolio_a")
         .join(other, ["portfolio_b", "instrument_isin"])
         .groupBy("portfolio_a", "portfolio_b")
         .agg(

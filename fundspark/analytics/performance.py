@@ -17,6 +17,8 @@ MIN_INSTALMENTS = 12
 
 _NEWTON_STEPS = 100
 _NEWTON_TOLERANCE = 1e-13
+# Rounding can keep the steps above the tolerance. A last step beyond this is a real failure.
+_NEWTON_FAILURE = 1e-9
 
 
 def daily_grid(series: DataFrame) -> DataFrame:
@@ -148,8 +150,13 @@ def _growth_factor(years: Column, value: Column) -> Column:
         moved = F.aggregate(years, empty, add, finish)
         return F.when(state.move > _NEWTON_TOLERANCE, moved).otherwise(state)
 
+    def root(state: Column) -> Column:
+        is_adrift = F.nanvl(state.move, F.lit(0.0)) > _NEWTON_FAILURE * (1 + F.abs(state.x))
+        failure = F.raise_error(f"a monthly plan's rate did not settle in {_NEWTON_STEPS} steps")
+        return F.when(is_adrift, failure).otherwise(state.x)
+
     steps = F.array_repeat(F.lit(0), _NEWTON_STEPS)
-    return F.exp(F.aggregate(steps, F.expr("struct(0d AS x, 1d AS move)"), step).x)
+    return F.exp(F.aggregate(steps, F.expr("struct(0d AS x, 1d AS move)"), step, root))
 
 
 def monthly_plans(positive: DataFrame) -> DataFrame:
