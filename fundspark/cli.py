@@ -11,19 +11,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark import queries
-from fundspark.errors import JobStopped
-from fundspark.operators import feed
-from fundspark.operators.master import tracked_codes
+from fundspark.errors import FeedUnavailable, JobStopped
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
-from fundspark.plans import master, refresh, report, store, sync
+from fundspark.plans import analysis, master, refresh, report, store, sync
 from fundspark.plans.daily import Run
 from fundspark.plans.result import JobResult
 from fundspark.schemas import FACTSHEETS, HOLDINGS
 from fundspark.session import build_session, pin_scope
-from fundspark.sources import csv_files, history_folder, jdbc
-from fundspark.sources.feed_archive import stream_feed_files
+from fundspark.sources import csv_files, history_folder, jdbc, remote
+from fundspark.sources.feed_archive import newest_feed_file, stream_feed_files
 from fundspark.sources.http_client import HttpClient
-from fundspark.sources.remote import HistoryService, LiveHistory, RecordedHistory, download_feed
 from fundspark.sources.tables import read_table, stream_table
 from fundspark.streaming import feeds, monitors, returns
 from fundspark.workspace import Workspace
@@ -67,36 +64,51 @@ class Invocation:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.require("tables"), name)
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_table(self.spark, self.require("tables"), name)
+    def stream(self, name: str, in_any_order: bool = False) -> DataFrame:
+        folder, limit = self.require("tables"), self.options.files_per_batch
+        return stream_table(self.spark, folder, name, limit, in_any_order)
 
     def arriving_feeds(self) -> DataFrame:
-        if self.options.feed_folder:
-            return stream_feed_files(self.spark, self.options.feed_folder)
+        if folder := self.options.feed_folder:
+            return stream_feed_files(self.spark, folder, self.options.files_per_batch)
         return self.stream("feed_lines")
 
+    def tracked_codes(self) -> DataFrame:
+        folder = self.options.feed_folder
+        arrived = newest_feed_file(self.spark, folder) if folder else self.table("feed_lines")
+        return feeds.completed_codes(self.entries(), arrived)
+
     def entries(self) -> DataFrame:
         return csv_files.read_master(self.spark, self.workspace.master_path)
 
+    def feed_service(self) -> remote.FeedService:
+        if self.options.tables and not self.options.feed_url:
+            return remote.RecordedFeed(self.table("feed_lines"))
+        return remote.LiveFeed(self.spark, self.require("feed_url"), self.client)
+
     def land_feed(self) -> DataFrame:
         """The lines of the run date's feed, which is obtained only if it is not landed yet."""
         archive, day = self.workspace.feeds, self.run_date
         if not archive.has(day):
-            if self.options.tables and not self.options.feed_url:
-                archive.land(feed.on_date(self.table("feed_lines"), day))
-            else:
-                archive.land(download_feed(self.spark, self.require("feed_url"), self.client, day))
+            archive.land(self.feed_service().download(day).lines)
         return archive.read([day])
 
-    def service(self) -> HistoryService:
+    def live_history(self) -> remote.LiveHistory:
+        return remote.LiveHistory(self.require("history_url"), self.client, self.workspace.responses)
+
+    def service(self) -> remote.HistoryService:
         if self.options.tables and not self.options.history_url:
-            return RecordedHistory(self.table("api_responses"))
-        return LiveHistory(self.require("history_url"), self.client, self.workspace.responses)
+            return remote.RecordedHistory(self.table("api_responses"))
+        return self.live_history()
 
     def run(self) -> Run:
-        entries = self.entries()
-        self.land_feed()
-        return Run(self.workspace, entries, self.run_date, self.service(), self.rules)
+        entries, allow_outage = self.entries(), self.options.allow_feed_outage
+        try:
+            self.land_feed()
+        except FeedUnavailable:
+            if not allow_outage:
+                raise
+        return Run(self.workspace, entries, self.run_date, self.service(), self.rules, allow_outage)
 
 
 def master_from_keywords(call: Invocation) -> JobResult:
@@ -117,10 +129,8 @@ def complete_master(call: Invocation) -> JobResult:
 
 def download(call: Invocation) -> JobResult:
     """Download and keep the feed and the missing history, without changing any price."""
-    urls = call.require("feed_url"), call.require("history_url")
-    return refresh.download_day(
-        call.workspace, call.entries(), call.run_date, call.client, *urls, call.rules
-    )
+    services = call.feed_service(), call.live_history()
+    return refresh.download_day(call.workspace, call.entries(), call.run_date, *services, call.rules)
 
 
 def refresh_and_report(call: Invocation) -> JobResult:
@@ -147,9 +157,9 @@ def onboard(call: Invocation) -> JobResult:
 
 def redownload(call: Invocation) -> JobResult:
     """Replace the whole price store with a fresh download."""
-    entries = complete_master(call).rows
+    entries, keep_if_empty = complete_master(call).rows, call.options.keep_if_empty
     return refresh.redownload_history(
-        call.workspace, entries, call.run_date, call.service(), call.rules
+        call.workspace, entries, call.run_date, call.service(), call.rules, keep_if_empty
     )
 
 
@@ -161,6 +171,25 @@ def publish_report(call: Invocation) -> JobResult:
     return report.publish_folder_report(call.workspace, call.entries(), price_files)
 
 
+def adjusted_report(call: Invocation) -> JobResult:
+    """Publish a second report, whose returns are taken after undoing unit splits."""
+    return report.publish_adjusted_report(call.workspace, call.entries())
+
+
+def merged_history(call: Invocation) -> JobResult:
+    """Join the series of the schemes that the kept feeds show to have merged."""
+    archive = call.workspace.feeds
+    return report.publish_merged_history(call.workspace, archive.read(archive.dates()))
+
+
+def profiles(call: Invocation) -> JobResult:
+    """Publish one profile per registered fund: price, returns, terms and largest holdings."""
+    # The database has one price per date, so no id is needed to choose between them.
+    prices = call.workspace.database.prices.read().selectExpr("*", "0L AS nav_id")
+    uploads = call.table("factsheet_uploads"), call.table("holding_uploads")
+    return analysis.publish_profiles(call.workspace, prices, *uploads)
+
+
 def month_ends(call: Invocation) -> JobResult:
     """Write every scheme's returns as they stood at each past month end."""
     written = report.backfill_month_ends(call.workspace)
@@ -170,10 +199,15 @@ def month_ends(call: Invocation) -> JobResult:
 def sync_database(call: Invocation) -> JobResult:
     """Load the current report into the database, or with --historical all stored prices."""
     workspace, options = call.workspace, call.options
+    if options.clear and options.in_batches:
+        raise JobStopped("a table is replaced in one step, so --clear cannot go --in-batches")
+    if options.historical and options.in_batches:
+        entries = call.entries()
+        return sync.sync_history_in_batches(workspace, entries, call.run_time, options.batch_size)
     if options.historical:
         return sync.sync_history(workspace, call.entries(), call.run_time, options.clear)
-    if options.clear:
-        raise JobStopped("a daily load never clears; --clear needs --historical")
+    if options.clear or options.in_batches:
+        raise JobStopped("--clear and --in-batches need --historical")
     path = options.report or workspace.report_path
     current = csv_files.read_report(call.spark, path, call.run_date)
     return sync.sync_daily(workspace, current, call.run_time)
@@ -213,22 +247,24 @@ def watch(call: Invocation) -> None:
     workspace, poll_every = call.workspace, None if call.options.once else call.options.every
     match call.options.stream:
         case "feed-ingest":
-            lines, codes = call.arriving_feeds(), tracked_codes(call.entries())
+            lines, codes = call.arriving_feeds(), call.tracked_codes
             query = feeds.start_ingest(workspace, lines, codes, call.rules, poll_every)
         case "daily-cycle":
-            lines, codes = call.arriving_feeds(), tracked_codes(call.entries())
+            lines, codes = call.arriving_feeds(), call.tracked_codes
             query = feeds.start_daily_cycle(
                 workspace, lines, codes, call.service(), call.rules, poll_every
             )
         case "returns":
             funds = workspace.database.funds.read()
+            prices = call.stream("price_history", in_any_order=True)
             query = returns.start_returns_refresh(
-                workspace, call.stream("price_history"), call.entries(), funds, poll_every
+                workspace, prices, call.entries(), funds, poll_every
             )
         case "late-prices":
             query = monitors.start_late_prices(workspace, call.stream("price_history"), poll_every)
         case _:
-            query = monitors.start_fetch_health(workspace, call.stream("api_responses"), poll_every)
+            attempts = call.stream("api_responses", in_any_order=True)
+            query = monitors.start_fetch_health(workspace, attempts, poll_every)
     query.awaitTermination()
 
 
@@ -278,17 +314,22 @@ def build_parser() -> argparse.ArgumentParser:
     command("master-from-registry", master_from_registry)
     command("complete-master", complete_master)
     command("download", download)
-    command("refresh", refresh_and_report)
-    command("daily", daily)
-    command("setup", setup)
+    for name, handler in {"refresh": refresh_and_report, "daily": daily, "setup": setup}.items():
+        add = command(name, handler)
+        add("--allow-feed-outage", action="store_true", help="go on with the last feed kept")
     command("onboard", onboard)
-    command("redownload", redownload)
+    add = command("redownload", redownload)
+    add("--keep-if-empty", action="store_true", help="keep the store if no price comes at all")
     command("report", publish_report)("--from-folder", help="a folder of per-scheme CSV files")
+    command("adjusted-report", adjusted_report)
+    command("merged-history", merged_history)
+    command("profiles", profiles)
     command("month-ends", month_ends)
     add = command("sync", sync_database)
     add("--report", help="the report to load, if not the workspace's current one")
     add("--historical", action="store_true", help="load all stored prices instead")
     add("--clear", action="store_true", help="with --historical: replace the price table")
+    add("--in-batches", action="store_true", help="with --historical: commit batch by batch")
     command("load", load_uploads)("table", choices=_UPLOADS)
     command("import", import_prices)("folder")
     command("export", export_prices)("folder")
@@ -298,6 +339,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("stream", choices=_STREAMS)
     add("--feed-folder", help="where feeds arrive as text files with their date in the name")
     add("--every", default="1 minute", help="how often to look for new files")
+    add("--files-per-batch", type=int, help="at most so many files, which must arrive in order")
     add("--once", action="store_true", help="stop after catching up")
     add = command("query", run_query)
     add("name", choices=queries.by_name(), metavar="name")

@@ -7,6 +7,7 @@ from fundspark.operators import day_blocks
 from fundspark.operators.ordering import latest_per_key, range_slices
 from fundspark.operators.series import (
     SERIES_KEY,
+    endpoints,
     in_date_order,
     is_usable,
     prices_on,
@@ -34,27 +35,51 @@ def gaps(series: DataFrame) -> DataFrame:
     """Consecutive prices of a scheme that have market days between them, and how many.
 
     A market day is one on which over half of the schemes then alive have a price, so no holiday
-    calendar is needed.
+    calendar is needed. The series are read once, for the breaks between their runs of days.
     """
-    days = (
-        series.withColumn("after_date", F.lead("nav_date").over(in_date_order()))
-        .withColumnRenamed("nav_date", "before_date")
-        .selectExpr(
-            "*", "explode(sequence(0, coalesce(datediff(after_date, before_date) - 1, 0))) AS since"
+    steps = series.select(
+        "scheme_code",
+        "nav_date",
+        F.lag("nav_date").over(in_date_order()).alias("earlier"),
+        F.lead("nav_date").over(in_date_order()).alias("later"),
+    )
+    # A series also has a break before its first price and after its last, with one date null.
+    before = "if(earlier IS NULL OR datediff(nav_date, earlier) > 1, nav_date, NULL)"
+    after = "if(later IS NULL, nav_date, NULL)"
+    breaks = pin(
+        steps.selectExpr(
+            "scheme_code",
+            f"stack(2, {before}, earlier, nav_date, {after}, nav_date, later)"
+            " AS (found, before_date, after_date)",
         )
-        .withColumn("day", F.date_add("before_date", "since"))
+        .where("found IS NOT NULL")
+        .drop("found")
     )
-    market_days = (
-        days.groupBy("day")
-        .agg(F.expr("2 * count_if(since = 0) > count(*) AS is_open"))
-        .where("is_open")
+    # There is at most one row per calendar day, whatever the number of schemes.
+    calendar = F.broadcast(_market_days_before(breaks))
+    return (
+        breaks.join(calendar.selectExpr("date_sub(day, 1) AS before_date", "open_days"), "before_date")
+        .join(calendar.selectExpr("day AS after_date", "open_days AS open_by_end"), "after_date")
+        .selectExpr(*breaks.columns, "open_by_end - open_days AS missed_days")
+        .where("missed_days > 0")
     )
-    # There is at most one market day per calendar day, whatever the number of schemes.
+
+
+def _market_days_before(breaks: DataFrame) -> DataFrame:
+    """For each `day` on which a run of prices starts or has just ended, the `open_days` before it."""
+    events = breaks.selectExpr(
+        "stack(2, after_date, 1, int(before_date IS NULL),"
+        " date_add(before_date, 1), -1, -int(after_date IS NULL)) AS (day, priced, alive)"
+    )
+    by_day = Window.orderBy("day")
+    is_open = F.sum("majority").over(by_day) > 0
+    until_next = F.datediff(F.lead("day").over(by_day), "day")
     return (
-        days.where("since > 0")
-        .join(F.broadcast(market_days), "day", "left_semi")
-        .groupBy("scheme_code", "before_date", "after_date")
-        .agg(F.count("*").alias("missed_days"))
+        events.where("day IS NOT NULL")
+        .groupBy("day")
+        .agg(F.expr("sum(2 * priced - alive) AS majority"))
+        .withColumn("stretch", F.when(is_open, until_next).otherwise(0))
+        .select("day", (F.sum("stretch").over(by_day) - F.col("stretch")).alias("open_days"))
     )
 
 
@@ -122,6 +147,30 @@ def jumps(positive: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
     )
 
 
+def refresh_effects(
+    routes: DataFrame, written: DataFrame, before: DataFrame, after: DataFrame
+) -> DataFrame:
+    """Per routed scheme, the prices that a refresh added and changed, and its latest one then."""
+    replaced = prices_on(before, written).withColumnRenamed("nav", "old_nav")
+    changes = (
+        written.join(replaced, SERIES_KEY, "left")
+        .groupBy("scheme_code")
+        .agg(
+            F.expr("count_if(old_nav IS NULL) AS prices_added"),
+            F.expr("count_if(old_nav != nav) AS prices_changed"),
+        )
+    )
+    latest = endpoints(after, only=routes).selectExpr(
+        "scheme_code", "last_date AS nav_date", "last_nav AS nav"
+    )
+    return (
+        routes.selectExpr("scheme_code", "route", "last_date AS previous_date")
+        .join(changes, "scheme_code", "left")
+        .fillna({"prices_added": 0, "prices_changed": 0})
+        .join(latest, "scheme_code", "left")
+    )
+
+
 def _side_by_side(expected: DataFrame, stored: DataFrame) -> DataFrame:
     key = list(PRICES.key)
     return expected.selectExpr(*key, "nav AS expected").join(

@@ -1,14 +1,16 @@
-"""Analyses that also leave findings for a person to follow up."""
+"""Analyses that also publish a table, or leave findings for a person to follow up."""
 
 import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.analytics import holdings
+from fundspark.analytics import holdings, profiles
 from fundspark.learning.fund_types import predict_types
+from fundspark.operators import constraints, loading
 from fundspark.plans.result import JobResult
-from fundspark.session import pin_and_measure
+from fundspark.schemas import FACTSHEETS, HOLDINGS
+from fundspark.session import pin, pin_and_measure
 from fundspark.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -31,3 +33,18 @@ def check_fund_types(workspace: Workspace, series: DataFrame, funds: DataFrame)
         log.info("held-out accuracy: %.3f", counts["funds_agreeing"] / counts["funds_predicted"])
     counts |= workspace.record(doubtful_fund_types=predictions.where("predicted_type != fund_type"))
     return JobResult(predictions, counts)
+
+
+def publish_profiles(
+    workspace: Workspace, prices: DataFrame, factsheet_uploads: DataFrame, holding_uploads: DataFrame
+) -> JobResult:
+    """Replace the table "fund_profiles", taking of the uploads those that a load would accept."""
+    funds, returns = workspace.database.funds.read(), workspace.database.returns.read()
+    factsheets, held = (
+        loading.last_valid_uploads(constraints.with_broken_rules(uploads, spec, funds), spec)
+        for uploads, spec in ((factsheet_uploads, FACTSHEETS), (holding_uploads, HOLDINGS))
+    )
+    weights = pin(held.select(*HOLDINGS.key, "percentage_to_nav"))
+    rows = profiles.fund_profiles(funds, prices, returns, factsheets, weights)
+    published = workspace.publish("fund_profiles", rows)
+    return JobResult(published, {"profiles": published.count()})

@@ -5,12 +5,13 @@ repeated, so starting a stopped run again completes it.
 """
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
+from fundspark.operators import audit
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
 from fundspark.plans import master, refresh, report, sync
 from fundspark.plans.result import JobResult
@@ -18,16 +19,31 @@ from fundspark.sources import csv_files
 from fundspark.sources.remote import HistoryService
 from fundspark.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
-    """One day's work on a workspace whose archive holds the raw feed of `run_date`."""
+    """One day's work on a workspace whose archive holds the raw feed of `run_date`.
+
+    Without that feed the run stops, unless `allow_feed_outage` is set. The newest earlier feed, if
+    any, then stands in for it, and the history service supplies what that one lacks.
+    """
 
     workspace: Workspace
     entries: DataFrame
     run_date: dt.date
     service: HistoryService
     rules: RefreshRules = DEFAULT_RULES
+    allow_feed_outage: bool = False
+
+    def refresh(self) -> JobResult:
+        """Complete the master list and refresh its series. Tells what that did to each scheme."""
+        store = self.workspace.store
+        before = store.deliveries()
+        _, routes, refreshed = self._up_to_refresh()
+        effects = audit.refresh_effects(routes, refreshed.rows, before, store.deliveries())
+        return JobResult(effects, refreshed.counts)
 
     def refresh_and_report(self) -> JobResult:
         """Complete the master list, refresh its series and publish the report."""
@@ -38,8 +54,8 @@ class Run:
         reported = self.refresh_and_report()
         if not reported.published:
             return reported
-        archive = csv_files.read_archive(self.workspace.spark, self.workspace.archive_path)
-        written = archive.where(F.col("run_date") == self.run_date)
+        path = csv_files.dated_path(self.workspace.archive_path, self.run_date)
+        written = csv_files.read_report(self.workspace.spark, path, self.run_date)
         loaded = sync.sync_daily(self.workspace, written, run_time)
         return reported.with_counts(loaded.counts)
 
@@ -50,13 +66,26 @@ class Run:
         return loaded.with_counts(reported.counts)
 
     def _up_to_report(self) -> tuple[DataFrame, JobResult]:
-        workspace = self.workspace
-        lines = workspace.feeds.read([self.run_date])
+        entries, _, refreshed = self._up_to_refresh()
+        reported = report.publish_report(self.workspace, entries, self.run_date)
+        return entries, reported.with_counts(refreshed.counts)
+
+    def _up_to_refresh(self) -> tuple[DataFrame, DataFrame, JobResult]:
+        """The completed master list, the routes that were taken, and the prices written."""
+        workspace, day = self.workspace, self.run_date
+        lines, outage = self._feed()
         completed = master.complete(workspace, self.entries, lines)
         if not completed.counts["entries"]:
             raise JobStopped("the master list is empty")
-        refreshed = refresh.refresh_history(
-            workspace, completed.rows, lines, self.run_date, self.service, self.rules
-        )
-        reported = report.publish_report(workspace, completed.rows, self.run_date)
-        return completed.rows, reported.with_counts(completed.counts | refreshed.counts)
+        routes = refresh.plan_routes(workspace, completed.rows, lines, day, self.rules)
+        refreshed = refresh.follow_routes(workspace, completed.rows, routes, day, self.service)
+        return completed.rows, routes, refreshed.with_counts(completed.counts | outage)
+
+    def _feed(self) -> tuple[DataFrame, dict]:
+        feeds = self.workspace.feeds
+        if not self.allow_feed_outage or feeds.has(self.run_date):
+            return feeds.read([self.run_date]), {}
+        stand_in = [day for day in feeds.dates() if day < self.run_date][-1:]
+        used = stand_in[0].isoformat() if stand_in else None
+        log.warning("there is no feed of %s; standing in for it: %s", self.run_date, used or "none")
+        return feeds.read(stand_in), {"feed_outage": 1, "stand_in_feed": used}

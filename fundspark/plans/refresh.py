@@ -13,14 +13,12 @@ from fundspark.operators.series import SERIES_KEY, endpoints, prices_on
 from fundspark.plans.master import build_from_registry
 from fundspark.plans.result import JobResult
 from fundspark.session import pin, pin_and_measure, together
-from fundspark.sources.http_client import HttpClient
-from fundspark.sources.remote import HistoryService, LiveHistory, download_feed
+from fundspark.sources.remote import FeedService, HistoryService, LiveHistory
 from fundspark.workspace import Workspace
 
 
 def gather_prices(routes: DataFrame, service: HistoryService) -> tuple[DataFrame, DataFrame]:
-    """Follow the routes. Gives the new prices with their `source`, and the failed requests."""
-    routes = pin(routes)
+    """Follow pinned routes. Gives the new prices with their `source`, and the failed requests."""
     outcomes = pin(service.fetch(routing.fetch_ranges(routes)))
     appended = routes.where("route = 'append'").selectExpr(
         "scheme_code", "quote_date AS nav_date", "quote_nav AS nav", "'feed' AS source"
@@ -29,33 +27,53 @@ def gather_prices(routes: DataFrame, service: HistoryService) -> tuple[DataFrame
     return appended.unionByName(fetched), responses.failures(outcomes)
 
 
+def plan_routes(
+    workspace: Workspace,
+    entries: DataFrame,
+    lines: DataFrame,
+    run_date: dt.date,
+    rules: RefreshRules = DEFAULT_RULES,
+) -> DataFrame:
+    """How to bring each listed scheme up to date, given the store and the feed in `lines`."""
+    codes, spans = master.tracked_codes(entries), workspace.store.spans()
+    return pin(routing.route_updates(codes, spans, feed.quotes(lines), run_date, rules))
+
+
 def download_day(
     workspace: Workspace,
     entries: DataFrame,
     run_date: dt.date,
-    client: HttpClient,
-    feed_url: str,
-    history_url: str,
+    feeds: FeedService,
+    history: LiveHistory,
     rules: RefreshRules = DEFAULT_RULES,
 ) -> JobResult:
     """Download and keep the feed and all that a refresh would request, but change no price.
 
-    Returns the outcome of each request.
+    Returns every attempt. Requests that never succeeded are recorded as "failed_requests".
     """
+    feed_download = None
     if not workspace.feeds.has(run_date):
-        workspace.feeds.land(download_feed(workspace.spark, feed_url, client, run_date))
+        feed_download = feeds.download(run_date)
+        workspace.feeds.land(feed_download.lines)
     lines = workspace.feeds.read([run_date])
-    codes = master.tracked_codes(master.backfill_codes(entries, lines))
-    routes = routing.route_updates(
-        codes, workspace.store.spans(), feed.quotes(lines), run_date, rules
+    routes = plan_routes(workspace, master.backfill_codes(entries, lines), lines, run_date, rules)
+    stored = history.download(routing.fetch_ranges(routes))
+    failed = stored.where(f"attempt = {responses.MAX_ATTEMPTS} AND NOT succeeded")
+    counts = workspace.record(
+        failed_requests=failed.selectExpr(*responses.REQUEST_KEY, "attempt AS attempts")
     )
-    service = LiveHistory(history_url, client, workspace.responses)
-    outcomes, counts = pin_and_measure(
-        responses.summarise(service.fetch(routing.fetch_ranges(routes))),
-        requests=F.count("*"),
-        requests_failed=F.expr("count_if(NOT succeeded)"),
+    attempts = stored.selectExpr(
+        "query_string AS request",
+        "attempt",
+        "succeeded",
+        "answered_by AS response_id",
+        "http_status",
+        "bigint(length(body)) AS body_length",
     )
-    return JobResult(outcomes, counts)
+    if feed_download:
+        outcome = ["'feed' AS request", "attempt", "succeeded", "http_status"]
+        attempts = attempts.unionByName(feed_download.attempts.selectExpr(*outcome), True)
+    return JobResult(attempts, {"requests": stored.where("attempt = 1").count(), **counts})
 
 
 def refresh_history(
@@ -66,14 +84,23 @@ def refresh_history(
     service: HistoryService,
     rules: RefreshRules = DEFAULT_RULES,
 ) -> JobResult:
-    """Bring the series of every master entry up to date, and return the prices written.
+    """Bring the series of every master entry up to date, and return the prices written."""
+    routes = plan_routes(workspace, entries, lines, run_date, rules)
+    return follow_routes(workspace, entries, routes, run_date, service)
+
+
+def follow_routes(
+    workspace: Workspace,
+    entries: DataFrame,
+    routes: DataFrame,
+    run_date: dt.date,
+    service: HistoryService,
+) -> JobResult:
+    """Append and fetch what `plan_routes` decided, and return the prices written.
 
     Entries without a code and failed requests are recorded; the other schemes carry on. All
     prices reach the store in one step at the end, so a stopped run leaves it as it was.
     """
-    routes = routing.route_updates(
-        master.tracked_codes(entries), workspace.store.spans(), feed.quotes(lines), run_date, rules
-    )
     prices, failed = gather_prices(routes, service)
     uncoded = entries.where(valid_code("scheme_code").isNull())
     written, counts = together(
@@ -89,10 +116,11 @@ def redownload_history(
     run_date: dt.date,
     service: HistoryService,
     rules: RefreshRules = DEFAULT_RULES,
+    keep_if_empty: bool = False,
 ) -> JobResult:
     """Replace the whole store with a full download; return its prices beside the `old_nav`.
 
-    If the download brings no price at all, the service is taken to be down and the store stays.
+    With `keep_if_empty`, a download without any price is taken for an outage and the store stays.
     """
     old = workspace.store.deliveries()
     codes = master.tracked_codes(entries)
@@ -107,11 +135,12 @@ def redownload_history(
             fetched.select("scheme_code").distinct(), "scheme_code", "left_anti"
         ),
     )
-    if counts["prices_written"]:
+    replaces = counts["prices_written"] > 0 or not keep_if_empty
+    if replaces:
         workspace.store.replace(fetched.selectExpr("0L AS arrival_id", "*"))
     replaced = prices_on(old, fetched).withColumnRenamed("nav", "old_nav")
     compared = fetched.join(replaced, SERIES_KEY, "left")
-    return JobResult(compared, counts, published=counts["prices_written"] > 0)
+    return JobResult(compared, counts, published=replaces)
 
 
 def onboard_new_funds(

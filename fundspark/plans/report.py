@@ -6,10 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import date_literal
-from fundspark.operators import history_files, loading, master, returns
+from fundspark.operators import (
+    adjustments,
+    history_files,
+    lineage,
+    loading,
+    master,
+    returns,
+    series,
+)
 from fundspark.operators.joins import lookup
 from fundspark.plans.result import JobResult
-from fundspark.session import pin_and_measure, together
+from fundspark.session import pin, pin_and_measure, together
 from fundspark.sources import csv_files
 from fundspark.workspace import Workspace
 
@@ -22,15 +30,53 @@ def publish_report(workspace: Workspace, entries: DataFrame, run_date: dt.date)
     figures = returns.current_returns(workspace.store.deliveries(), entries)
     report, counts = pin_and_measure(returns.report(entries, figures), report_rows=F.count("*"))
     left_out = master.entries_without_prices(entries, report)
-    writes = [lambda: workspace.record(entries_not_reported=left_out)]
-    if counts["report_rows"]:
-        dated = report.withColumn("run_date", date_literal(run_date))
-        writes.append(lambda: csv_files.archive_reports(dated, workspace.archive_path))
-        writes.append(lambda: csv_files.write_report(report, workspace.report_path))
-    findings, *_ = together(*writes)
+
+    def write() -> None:
+        if counts["report_rows"]:
+            archive = workspace.archive_path
+            csv_files.archive_reports(report.withColumn("run_date", date_literal(run_date)), archive)
+            csv_files.make_current(workspace.spark, archive, run_date, workspace.report_path)
+
+    findings, _ = together(lambda: workspace.record(entries_not_reported=left_out), write)
     return JobResult(report, counts | findings, published=counts["report_rows"] > 0)
 
 
+def publish_adjusted_report(workspace: Workspace, entries: DataFrame) -> JobResult:
+    """Write a second report whose returns are taken after undoing unit splits.
+
+    The splits are recorded as "splits_undone". The rows also tell each scheme's `split_count` and
+    `last_split_date`.
+    """
+    deliveries, codes = workspace.store.deliveries(), returns.listed_codes(entries)
+    splits = pin(adjustments.unit_splits(series.price_series(deliveries, only=codes).where("nav > 0")))
+    adjusted = adjustments.in_latest_units(returns.lookback_prices(deliveries, only=codes), splits)
+    rows = returns.report(entries, returns.measures(returns.latest_lookbacks(adjusted)))
+    per_scheme = splits.groupBy("scheme_code").agg(
+        F.count("*").alias("split_count"), F.max("split_date").alias("last_split_date")
+    )
+    report, counts = pin_and_measure(
+        lookup(rows, per_scheme, "scheme_code", "left").fillna({"split_count": 0}),
+        report_rows=F.count("*"),
+    )
+    if counts["report_rows"]:
+        csv_files.write_report(report, workspace.adjusted_report_path)
+    counts |= workspace.record(splits_undone=splits)
+    return JobResult(report, counts, published=counts["report_rows"] > 0)
+
+
+def publish_merged_history(workspace: Workspace, lines: DataFrame) -> JobResult:
+    """Join the series of the schemes that the feeds in `lines` show to be one family.
+
+    The joined series become the table "merged_prices", and their returns "merged_returns".
+    """
+    joined = adjustments.merged_series(workspace.store.deliveries(), lineage.scheme_families(lines))
+    joined = workspace.publish("merged_prices", joined)
+    as_deliveries = ["0L AS arrival_id", "family_code AS scheme_code", "nav_date", "nav"]
+    lookbacks = returns.latest_lookbacks(returns.lookback_prices(joined.selectExpr(*as_deliveries)))
+    figures = returns.measures(lookbacks).withColumnRenamed("scheme_code", "family_code")
+    return JobResult(joined, {"families": workspace.publish("merged_returns", figures).count()})
+
+
 def publish_folder_report(workspace: Workspace, entries: DataFrame, files: DataFrame) -> JobResult:
     """Write the current report straight from per-scheme CSV files, without using the store.
 
@@ -61,12 +107,13 @@ def archive_saved_reports(workspace: Workspace, reports: DataFrame) -> JobResult
     """
     typed, counts = pin_and_measure(loading.typed_reports(reports), report_rows=F.count("*"))
     if not counts["report_rows"]:
-        return JobResult(typed, counts, published=False)
-    csv_files.archive_reports(typed, workspace.archive_path)
-    archive = csv_files.read_archive(workspace.spark, workspace.archive_path)
-    newest = csv_files.archived_dates(workspace.spark, workspace.archive_path)[-1]
-    csv_files.write_report(archive.where(F.col("run_date") == newest), workspace.report_path)
-    return JobResult(loading.typed_reports(archive), counts)
+        nothing = typed.selectExpr("run_date", "row_id AS position", *csv_files.REPORT_HEADERS)
+        return JobResult(nothing, counts, published=False)
+    spark, archive = workspace.spark, workspace.archive_path
+    csv_files.archive_reports(typed, archive)
+    newest = csv_files.archived_dates(spark, archive)[-1]
+    csv_files.make_current(spark, archive, newest, workspace.report_path)
+    return JobResult(loading.typed_reports(csv_files.read_archive(spark, archive)), counts)
 
 
 def backfill_month_ends(workspace: Workspace) -> JobResult:

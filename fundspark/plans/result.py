@@ -14,8 +14,8 @@ class JobResult:
     """
 
     rows: DataFrame
-    counts: dict[str, int] = field(default_factory=dict)
+    counts: dict[str, int | str | None] = field(default_factory=dict)
     published: bool = True
 
-    def with_counts(self, counts: dict[str, int]) -> "JobResult":
+    def with_counts(self, counts: dict[str, int | str | None]) -> "JobResult":
         return replace(self, counts=self.counts | counts)

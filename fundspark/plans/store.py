@@ -35,12 +35,17 @@ def import_files(workspace: Workspace, files: DataFrame) -> JobResult:
 
 
 def export_files(workspace: Workspace, folder: str) -> JobResult:
-    """Write each series as `<folder>/<scheme code>.csv`, leaving unchanged files alone."""
+    """Write each series as `<folder>/<scheme code>.csv`, leaving unchanged files alone.
+
+    Files of earlier exports whose scheme has left the store are recorded as "stale_files". They
+    are yours to remove; importing the folder would bring their schemes back.
+    """
     exported = history_folder.write_files(
         history_files.from_series(workspace.store.series()), folder
     )
     counts = exported.selectExpr("count(*) AS files", "count_if(written) AS files_written").first()
-    return JobResult(exported, counts.asDict())
+    stale = workspace.record(stale_files=history_folder.note_export(exported, folder))
+    return JobResult(exported, counts.asDict() | stale)
 
 
 def compact(workspace: Workspace) -> JobResult:

@@ -6,15 +6,15 @@ Every load is a keyed upsert of validated rows, so running it again leaves the s
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import time_literal
-from fundspark.operators import constraints, loading, master
+from fundspark.operators import constraints, load_batches, loading, master
 from fundspark.operators.ordering import distinct_dates
 from fundspark.plans.result import JobResult
 from fundspark.schemas import TableSpec
-from fundspark.session import pin, pin_and_measure
+from fundspark.session import pin, pin_and_measure, together
 from fundspark.sources.database import Database
 from fundspark.workspace import Workspace
 
@@ -101,16 +101,13 @@ def sync_history(
 
     Invalid prices are recorded as "rejected_prices", entries without any as "entries_not_loaded".
     With `clear` the loaded prices replace the whole table. That happens only after the registry
-    was read and some prices proved valid, and in one step.
+    was read and some prices proved valid, and in one step. A first pass over the store counts and
+    sets aside; only the second, which goes into the table, writes the history.
     """
     funds, deliveries = workspace.database.funds.read(), workspace.store.deliveries()
-    offers, counts = pin_and_measure(
-        loading.history_offers(entries, deliveries, funds), **loading.offer_tallies()
-    )
-    counts |= workspace.record(
-        rejected_prices=offers.where("reason IS NOT NULL"),
-        entries_not_loaded=master.entries_without_prices(entries, offers),
-    )
+    offers, tallies = loading.history_offers(entries, deliveries, funds), Observation()
+    counted = offers.observe(tallies, *loading.offer_tallies())
+    counts = _record_unloadable(workspace, entries, counted) | tallies.get
     prices = loading.history_prices(offers)
     if not counts["prices_upserted"]:
         log.warning("no price is valid, so the price table is left as it is")
@@ -118,11 +115,47 @@ def sync_history(
     if clear:
         workspace.database.prices.replace(_stamped(prices, _PRICE_STAMPS, run_time))
     else:
-        upsert_prices(workspace.database, prices, run_time)
+        workspace.database.prices.upsert(_stamped(prices, _PRICE_STAMPS, run_time), dates=deliveries)
     log.info("historical load: %s", counts)
     return JobResult(prices, counts)
 
 
+def sync_history_in_batches(
+    workspace: Workspace, entries: DataFrame, run_time: dt.datetime, batch_size: int
+) -> JobResult:
+    """As `sync_history`, but in batches of offers that are committed in list and date order.
+
+    An error stops the job and keeps the batches before it; running it again completes the table.
+    Returns the account of each batch, and records that of the committed ones as "committed_batches".
+    """
+    table, funds = workspace.database.prices, workspace.database.funds.read()
+    offers = load_batches.batched_offers(entries, workspace.store.deliveries(), funds, batch_size)
+    offers, counts = pin_and_measure(
+        offers.sortWithinPartitions("batch_no"), batches=F.expr("coalesce(max(batch_no), 0)")
+    )
+    ledger, findings = together(
+        lambda: pin(load_batches.ledger(offers, table.read())),
+        lambda: _record_unloadable(workspace, entries, offers.drop("offers")),
+    )
+    accepted, committed = _stamped(offers.where("reason IS NULL"), _PRICE_STAMPS, run_time), 0
+    try:
+        for committed in table.upsert_batches(accepted, counts["batches"]):
+            log.info("committed %d of %d batches", committed, counts["batches"])
+    finally:
+        counts |= workspace.record(committed_batches=ledger.where(F.col("batch_no") <= committed))
+    return JobResult(ledger, counts | findings)
+
+
+def _record_unloadable(workspace: Workspace, entries: DataFrame, offers: DataFrame) -> dict[str, int]:
+    def record_entries() -> dict[str, int]:
+        left_out = master.entries_without_prices(entries, workspace.store.spans())
+        return workspace.record(entries_not_loaded=left_out)
+
+    rejected = offers.where("reason IS NOT NULL")
+    prices, unpriced = together(lambda: workspace.record(rejected_prices=rejected), record_entries)
+    return prices | unpriced
+
+
 def load_uploads(workspace: Workspace, spec: TableSpec, uploads: DataFrame) -> JobResult:
     """Upsert the last valid upload of each key into the table that `spec` describes.
 

@@ -82,6 +82,13 @@ def approx_correlated_funds(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.nearest_profiles(profiles)
 
 
+def fund_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registered fund with its latest price, returns, terms and ten largest holdings."""
+    inputs = Inputs(spark, folder)
+    uploads = inputs["factsheet_uploads"], inputs["holding_uploads"]
+    return analysis.publish_profiles(inputs.workspace, inputs["fund_navs"], *uploads).rows
+
+
 def sector_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Each fund's weight in every sector, beside the average for its type."""
     return holdings.sector_exposure(_positions(spark, folder))

@@ -11,6 +11,7 @@ from fundspark.operators.ordering import newest_date
 from fundspark.plans.daily import Run
 from fundspark.sources.remote import RecordedHistory
 from fundspark.sources.tables import read_table, stream_table
+from fundspark.streaming.feeds import completed_codes
 from fundspark.workspace import Workspace
 
 # The time stamped on loaded rows unless a query is given another, so that results can be compared.
@@ -27,8 +28,8 @@ class Inputs:
     def __getitem__(self, name: str) -> DataFrame:
         return read_table(self._spark, self._folder, name)
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_table(self._spark, self._folder, name)
+    def stream(self, name: str, in_any_order: bool = False) -> DataFrame:
+        return stream_table(self._spark, self._folder, name, in_any_order=in_any_order)
 
     @cached_property
     def workspace(self) -> Workspace:
@@ -39,6 +40,11 @@ class Inputs:
         """The date of the newest feed."""
         return newest_date(self["feed_lines"], "feed_date")
 
+    def required_run_date(self) -> dt.date:
+        if self.run_date is None:
+            raise JobStopped("there is no feed to run on")
+        return self.run_date
+
     def current_feed(self) -> DataFrame:
         return feed.on_date(self["feed_lines"], self.run_date)
 
@@ -48,6 +54,9 @@ class Inputs:
     def tracked_codes(self) -> DataFrame:
         return master.tracked_codes(self.completed_master())
 
+    def streamed_codes(self) -> DataFrame:
+        return completed_codes(self["master_list"], self["feed_lines"])
+
     def series(self) -> DataFrame:
         return series.price_series(self["price_history"])
 
@@ -65,7 +74,6 @@ class Inputs:
 
     def run(self) -> Run:
         """The day's run, with the newest feed landed in the workspace."""
-        if self.run_date is None:
-            raise JobStopped("there is no feed to run on")
+        run_date = self.required_run_date()
         self.workspace.feeds.land(self.current_feed())
-        return Run(self.workspace, self["master_list"], self.run_date, self.service())
+        return Run(self.workspace, self["master_list"], run_date, self.service())

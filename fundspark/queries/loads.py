@@ -11,7 +11,7 @@ from fundspark.plans import sync
 from fundspark.queries.inputs import RUN_TIME, Inputs
 from fundspark.schemas import FACTSHEETS, FUNDS, HOLDINGS, PRICES, RETURN_COLUMNS, RETURNS
 from fundspark.session import no_rows, pin
-from fundspark.sources.jdbc import embedded_database
+from fundspark.sources.jdbc import DEFAULT_BATCH_SIZE, embedded_database
 from fundspark.workspace import Workspace
 
 
@@ -65,6 +65,15 @@ def historical_sync(
     return inputs.workspace.table(PRICES).read_with_actions()
 
 
+def batched_price_load(
+    spark: SparkSession, folder: str, batch_size: int = DEFAULT_BATCH_SIZE
+) -> DataFrame:
+    """Load all history in batches that commit as they go; gives the account of each batch."""
+    inputs = Inputs(spark, folder)
+    entries = inputs["master_list"]
+    return sync.sync_history_in_batches(inputs.workspace, entries, RUN_TIME, batch_size).rows
+
+
 def historical_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the price table from the store, and show what each fund gains or loses."""
     inputs = Inputs(spark, folder)

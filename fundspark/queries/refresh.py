@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.operators import feed, responses, routing
-from fundspark.operators.series import SERIES_KEY, date_spans, latest_prices
+from fundspark.operators.ordering import newest_date
+from fundspark.operators.series import date_spans
 from fundspark.plans import refresh
+from fundspark.plans.daily import Run
 from fundspark.queries.inputs import Inputs
 from fundspark.session import pin
+from fundspark.sources.http_client import HttpClient
+from fundspark.sources.remote import LiveHistory, RecordedFeed
 
 
 def update_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,6 +26,15 @@ def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
     return routing.plan_requests(routing.fetch_ranges(update_routes(spark, folder)))
 
 
+def live_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse the day's download, with the recordings answering; one row per attempt."""
+    inputs = Inputs(spark, folder)
+    client = HttpClient(wait=lambda _: None, connections=spark.sparkContext.defaultParallelism)
+    history = LiveHistory("recorded:", client, inputs.workspace.responses, inputs["api_responses"])
+    feeds, day = RecordedFeed(inputs["feed_lines"]), inputs.required_run_date()
+    return refresh.download_day(inputs.workspace, inputs["master_list"], day, feeds, history).rows
+
+
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Which recorded requests succeeded within three attempts."""
     return responses.summarise(responses.outcomes(Inputs(spark, folder)["api_responses"]))
@@ -35,16 +48,24 @@ def fetched_prices(spark: SparkSession, folder: str) -> DataFrame:
 def history_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The whole store after one refresh, with the `source` of each price."""
     inputs = Inputs(spark, folder)
-    refreshed = refresh.refresh_history(
+    refresh.refresh_history(
         inputs.workspace,
         pin(inputs.completed_master()),
         inputs.current_feed(),
         inputs.run_date,
         inputs.service(),
     )
-    sources = refreshed.rows.select(*SERIES_KEY, "source")
-    stored = latest_prices(inputs.workspace.store.deliveries())
-    return stored.join(sources, SERIES_KEY, "left").fillna({"source": "stored"})
+    return inputs.workspace.store.prices_with_source()
+
+
+def feed_outage_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """What a refresh does to each scheme if the newest feed is down and the last one stands in."""
+    inputs = Inputs(spark, folder)
+    workspace, lines, day = inputs.workspace, inputs["feed_lines"], inputs.required_run_date()
+    last_kept = newest_date(lines.where(lines.feed_date < day), "feed_date")
+    workspace.feeds.land(feed.on_date(lines, last_kept))
+    run = Run(workspace, inputs["master_list"], day, inputs.service(), allow_feed_outage=True)
+    return run.refresh().rows
 
 
 def history_redownload(spark: SparkSession, folder: str) -> DataFrame:

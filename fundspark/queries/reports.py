@@ -23,6 +23,18 @@ def refresh_and_report(spark: SparkSession, folder: str) -> DataFrame:
     return run.refresh_and_report().rows.select("row_id", run_date, *returns.REPORT_COLUMNS)
 
 
+def split_adjusted_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The report after undoing unit splits, with each scheme's number of splits and its last."""
+    inputs = Inputs(spark, folder)
+    return report.publish_adjusted_report(inputs.workspace, inputs["master_list"]).rows
+
+
+def merged_scheme_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One price series per family of merged schemes, older schemes scaled to meet newer ones."""
+    inputs = Inputs(spark, folder)
+    return report.publish_merged_history(inputs.workspace, inputs["feed_lines"]).rows
+
+
 def folder_returns_report(spark: SparkSession, folder: str) -> DataFrame:
     """The report, straight from per-scheme CSV files."""
     inputs = Inputs(spark, folder)

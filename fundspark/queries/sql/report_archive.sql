@@ -1,4 +1,4 @@
-SELECT row_id, run_date,
+SELECT run_date, row_number() OVER (PARTITION BY run_date ORDER BY row_id) AS position,
        $date(nav_date) AS nav_date,
        $number(nav) AS nav,
        $number(abs_1d) AS abs_1d,

@@ -5,14 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import SERIES_KEY
 from fundspark.queries.inputs import Inputs
-from fundspark.session import pin
 from fundspark.streaming import feeds, monitors, returns
 
 
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each tracked quote: appended, ignored as late, or sent to backfill."""
     inputs = Inputs(spark, folder)
-    lines, codes = inputs.stream("feed_lines"), pin(inputs.tracked_codes())
+    lines, codes = inputs.stream("feed_lines"), inputs.streamed_codes
     feeds.start_ingest(inputs.workspace, lines, codes).awaitTermination()
     return feeds.ingest_decisions(inputs.workspace).added()
 
@@ -20,7 +19,7 @@ def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The prices that a refresh per feed wrote, each with the last day that wrote it."""
     inputs = Inputs(spark, folder)
-    lines, codes = inputs.stream("feed_lines"), pin(inputs.tracked_codes())
+    lines, codes = inputs.stream("feed_lines"), inputs.streamed_codes
     feeds.start_daily_cycle(inputs.workspace, lines, codes, inputs.service()).awaitTermination()
     written = latest_per_key(inputs.workspace.store.changes(), SERIES_KEY, ["arrival_id"])
     return written.selectExpr(*SERIES_KEY, "nav", "source", "run_date AS feed_date")
@@ -29,8 +28,9 @@ def stream_daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
 def stream_returns_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Each registered fund's latest price and returns, kept current as prices arrive."""
     inputs = Inputs(spark, folder)
+    prices = inputs.stream("price_history", in_any_order=True)
     returns.start_returns_refresh(
-        inputs.workspace, inputs.stream("price_history"), inputs["master_list"], inputs["funds"]
+        inputs.workspace, prices, inputs["master_list"], inputs["funds"]
     ).awaitTermination()
     return inputs.workspace.table(returns.LIVE_RETURNS).read()
 
@@ -45,5 +45,6 @@ def stream_late_prices(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fetch_health(spark: SparkSession, folder: str) -> DataFrame:
     """Attempts, timeouts, throttling and errors of the history service per five minutes."""
     inputs = Inputs(spark, folder)
-    monitors.start_fetch_health(inputs.workspace, inputs.stream("api_responses")).awaitTermination()
+    attempts = inputs.stream("api_responses", in_any_order=True)
+    monitors.start_fetch_health(inputs.workspace, attempts).awaitTermination()
     return inputs.workspace.table(monitors.FETCH_HEALTH).read()

@@ -6,13 +6,14 @@ is a matter of each scheme's own last date, which is why no watermark is used.
 """
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundspark.operators import feed, routing
-from fundspark.operators.ordering import distinct_dates
+from fundspark.operators import feed, master, routing
+from fundspark.operators.ordering import distinct_dates, newest_date
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
 from fundspark.plans.refresh import gather_prices
 from fundspark.session import pin, together
@@ -24,6 +25,15 @@ from fundspark.workspace import Workspace
 _INGEST = "feed_ingest"
 _CYCLE = "daily_cycle"
 
+# The finding in which the daily cycle keeps its failed requests, by `feed_date`.
+FAILURES_BY_FEED = "failed_requests_by_feed"
+
+
+def completed_codes(entries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The codes to track: the master list's, the missing ones filled from the newest feed."""
+    newest = feed.on_date(lines, newest_date(lines, "feed_date"))
+    return pin(master.tracked_codes(master.backfill_codes(entries, newest)))
+
 
 def ingest_decisions(workspace: Workspace) -> BatchFolder:
     """What `start_ingest` did with every tracked quote."""
@@ -47,14 +57,17 @@ def _tracked_quotes(lines: DataFrame, codes: DataFrame) -> DataFrame:
 def start_ingest(
     workspace: Workspace,
     lines: DataFrame,
-    codes: DataFrame,
+    tracked_codes: Callable[[], DataFrame],
     rules: RefreshRules = DEFAULT_RULES,
     poll_every: str | None = None,
 ) -> StreamingQuery:
-    """Append the new quotes of `codes`, ignore late ones, and list the schemes with a gap."""
+    """Append the tracked schemes' new quotes, ignore late ones, and list the schemes with a gap.
+
+    `tracked_codes` is asked anew for each batch, so an edited list takes effect without a restart.
+    """
 
     def apply_feeds(batch: DataFrame, _batch_id: int) -> None:
-        quotes = _tracked_quotes(batch, codes)
+        quotes = _tracked_quotes(batch, tracked_codes())
         days = distinct_dates(quotes, "feed_date")
         if not days:
             return
@@ -64,9 +77,11 @@ def start_ingest(
         judged = routing.judge_quotes(quotes, workspace.store.spans(), rules)
         decisions = ingest_decisions(workspace).add(judged, label)
         accepted = decisions.where("action = 'append'").withColumn("source", F.lit("feed"))
-        workspace.store.add(accepted, days[-1], label)
         gaps = decisions.where("action = 'backfill'").drop("nav_date", "nav", "action")
-        backfill_requests(workspace).add(gaps, label)
+        together(
+            lambda: workspace.store.add(accepted, days[-1], label),
+            lambda: backfill_requests(workspace).add(gaps, label),
+        )
 
     return runner.start(workspace, _INGEST, lines, apply_feeds, poll_every)
 
@@ -74,32 +89,30 @@ def start_ingest(
 def start_daily_cycle(
     workspace: Workspace,
     lines: DataFrame,
-    codes: DataFrame,
+    tracked_codes: Callable[[], DataFrame],
     service: HistoryService,
     rules: RefreshRules = DEFAULT_RULES,
     poll_every: str | None = None,
 ) -> StreamingQuery:
-    """Refresh the series of `codes` for each feed in turn, with its date as the run date.
+    """Refresh the tracked series for each feed in turn, with its date as the run date.
 
     Fetched prices dated after that day are dropped, so catching up on old feeds gives what running
-    on each day would have. A feed whose prices were stored is never applied again.
+    on each day would have. A feed whose prices were stored is never applied again, so its failed
+    requests are recorded first, in the finding `FAILURES_BY_FEED`.
     """
     store = workspace.store
 
-    def refresh(day: dt.date, quotes: DataFrame, label: str) -> None:
-        routes = routing.route_updates(codes, store.spans(), quotes, day, rules)
-        prices, failed = gather_prices(routes, service)
-        known_by_then = prices.where(f"source = 'feed' OR nav_date <= DATE '{day}'")
-        together(
-            lambda: store.add(known_by_then, day, label),
-            lambda: workspace.record(failed_requests=failed),
-        )
+    def refresh(day: dt.date, codes: DataFrame, quotes: DataFrame, answers: HistoryService) -> None:
+        routes = pin(routing.route_updates(codes, store.spans(), quotes, day, rules))
+        prices, failed = gather_prices(routes, answers)
+        workspace.record(**{f"{FAILURES_BY_FEED}/feed_date={day}": failed})
+        store.add(prices.where(f"source = 'feed' OR nav_date <= DATE '{day}'"), day, f"{_CYCLE}-{day}")
 
     def apply_feeds(batch: DataFrame, _batch_id: int) -> None:
+        codes, answers = together(tracked_codes, service.for_many_fetches)
         quotes = _tracked_quotes(batch, codes)
         for day in distinct_dates(batch, "feed_date"):
-            label = f"{_CYCLE}-{day}"
-            if not store.has_change(label):
-                refresh(day, feed.on_date(quotes, day), label)
+            if not store.has_change(f"{_CYCLE}-{day}"):
+                refresh(day, codes, feed.on_date(quotes, day), answers)
 
     return runner.start(workspace, _CYCLE, lines, apply_feeds, poll_every)

@@ -1,17 +1,19 @@
 """A stream that keeps each registered fund's latest price and returns current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundspark.functions.horizons import MEASURES
+from fundspark.functions.horizons import HORIZONS, MEASURES
 from fundspark.operators import returns
 from fundspark.operators.joins import lookup
 from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
-from fundspark.operators.series import compact, is_usable
+from fundspark.operators.series import is_usable
 from fundspark.schemas import INPUT_SCHEMAS, TableSpec, typed
 from fundspark.session import pin
-from fundspark.sources.batches import BatchFolder
+from fundspark.sources.batches import BatchFolder, month_number
+from fundspark.sources.price_store import fold_deliveries
 from fundspark.streaming import runner
 from fundspark.workspace import Workspace
 
@@ -23,6 +25,20 @@ LIVE_RETURNS = TableSpec(
     key=("isin",),
 )
 
+# Per scheme, its last date and its first date in each month in which it has a price.
+_OUTLINES = TableSpec(
+    name="live_outlines",
+    schema="scheme_code string, last_date date, month_starts array<date>",
+    key=("scheme_code",),
+)
+
+
+def seen_prices(workspace: Workspace) -> BatchFolder:
+    """All usable prices that the stream has seen, partitioned by month."""
+    path = f"{workspace.stream_path(LIVE_RETURNS.name)}/prices"
+    schema = INPUT_SCHEMAS["price_history"]
+    return BatchFolder(workspace.spark, path, schema, partition=month_number("nav_date"))
+
 
 def start_returns_refresh(
     workspace: Workspace,
@@ -33,29 +49,52 @@ def start_returns_refresh(
 ) -> StreamingQuery:
     """Upsert into the `LIVE_RETURNS` table the funds whose schemes got prices in each batch.
 
-    A correction of any age can change a return, so the stream keeps all prices that it has seen
-    and recomputes the changed schemes from those; for a few schemes it reads only their row groups.
-    Arrival ids decide between prices, so the order of delivery and redelivery does not matter.
+    A correction of any age can change a return, so the stream keeps all prices that it has seen.
+    An outline of each series tells in which months its targets fall, and a batch reads only those:
+    about ten on an ordinary day, however many schemes changed. Arrival ids decide between prices,
+    so the order of delivery and redelivery does not matter.
     """
-    seen = BatchFolder(
-        workspace.spark,
-        f"{workspace.stream_path(LIVE_RETURNS.name)}/prices",
-        INPUT_SCHEMAS["price_history"],
-    )
+    seen, outlines = seen_prices(workspace), workspace.table(_OUTLINES)
     links = pin(isin_links(entries).join(funds, "isin", "left_semi"))
 
-    def all_seen() -> DataFrame:
-        return seen.base().unionByName(seen.added())
-
     def apply_prices(batch: DataFrame, batch_id: int) -> None:
         if seen.is_fragmented():
-            seen.replace(compact(all_seen()))
-        arrived = seen.add(batch.where(is_usable()), f"batch-{batch_id}")
-        changed = arrived.select("scheme_code").distinct()
-        touched = lookup(links, changed, "scheme_code", "left_semi")
+            fold_deliveries(seen)
+        dated = batch.where(is_usable()).withColumn("month", F.trunc("nav_date", "month"))
+        by_month = dated.hint("rebalance", "month").sortWithinPartitions("month").drop("month")
+        arrived = pin(_outline(seen.add(by_month, f"batch-{batch_id}")))
+        outlines.upsert(_widened(arrived, outlines.read()))
+
+        touched = lookup(links, arrived, "scheme_code", "left_semi")
         # A fund may be listed under several codes, and its last entry with prices speaks for it.
         affected = pin(lookup(links, touched.select("isin").distinct(), "isin", "left_semi"))
-        candidates = lookup(affected, returns.current_returns(all_seen(), affected), "scheme_code")
-        workspace.table(LIVE_RETURNS).upsert(latest_per_key(candidates, ["isin"], ["row_id"]))
+        wanted = outlines.read().join(affected, "scheme_code", "left_semi")
+        months = seen.partitions_of(_months_in_force(wanted))
+        prices = seen.base(only=months).unionByName(seen.added(only=months))
+        candidates = lookup(affected, returns.current_returns(prices, affected), "scheme_code")
+        workspace.table(LIVE_RETURNS).upsert(pin(latest_per_key(candidates, ["isin"], ["row_id"])))
 
     return runner.start(workspace, LIVE_RETURNS.name, deliveries, apply_prices, poll_every)
+
+
+def _outline(dates: DataFrame) -> DataFrame:
+    return (
+        dates.groupBy("scheme_code", F.trunc("nav_date", "month"))
+        .agg(F.min("nav_date").alias("first"), F.max("nav_date").alias("last"))
+        .groupBy("scheme_code")
+        .agg(F.max("last").alias("last_date"), F.collect_list("first").alias("month_starts"))
+    )
+
+
+def _widened(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The outlines of the schemes in `arrived`, taking their stored outlines into account."""
+    both = stored.join(arrived, "scheme_code", "left_semi").unionByName(arrived)
+    dates = "explode(array_append(month_starts, last_date)) AS nav_date"
+    return _outline(both.selectExpr("scheme_code", dates))
+
+
+def _months_in_force(outlines: DataFrame) -> DataFrame:
+    """A `nav_date` in each month that has a series' last price, or its price on a target date."""
+    in_force = (f"array_max(filter(month_starts, day -> day <= {h.target}))" for h in HORIZONS)
+    dates = f"explode(array(last_date, {', '.join(in_force)})) AS nav_date"
+    return outlines.withColumn("first_date", F.array_min("month_starts")).selectExpr(dates).dropna()
