@@ -14,11 +14,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fundspark.schemas import INPUT_SCHEMAS
 
 day = dt.date.fromisoformat
 
+# Settings under which plans are compiled, as they are in production.
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -67,10 +71,10 @@ def physical_plan(rows):
     return text.getvalue()
 
 
-def csv_rows(folder):
-    """The header and the rows of a folder of CSV parts, as a reader outside Spark sees them."""
+def csv_rows(place):
+    """The header and rows of a CSV file or a folder of parts, as a reader outside Spark sees them."""
     parts = []
-    for path in sorted(Path(folder).glob("part-*.csv")):
+    for path in sorted(Path(place).glob("part-*.csv")) if Path(place).is_dir() else [Path(place)]:
         with path.open(newline="", encoding="utf-8") as text:
             parts.append(list(csv.reader(text)))
     return parts[0][0], [row for part in parts for row in part[1:]]
@@ -118,8 +122,8 @@ def run_sql(folder, statement):
 
 
 def assert_same_table(actual, expected):
-    """Compare a DataFrame with an Arrow table, in any row order and up to float error."""
-    assert actual.columns == expected.column_names
+    """Compare names, types and rows with an Arrow table, in any row order and up to float error."""
+    assert actual.dtypes == [(c.name, c.dataType.simpleString()) for c in _schema_of(expected)]
     found, wanted = (
         _sorted(zip(*table.to_pydict().values())) for table in (actual.toArrow(), expected)
     )
@@ -128,6 +132,10 @@ def assert_same_table(actual, expected):
     assert len(found) == len(wanted)
 
 
+def _schema_of(table):
+    return from_arrow_schema(table.schema, prefer_timestamp_ntz=True)
+
+
 def _sorted(rows):
     """Rows ordered by their exact values first, so that float error cannot reorder them."""
     rows = list(rows)

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from fundspark.analytics import neighbours
 from fundspark.learning import anomalies, behaviour, estimates, fund_types
+from fundspark.plans.analysis import check_fund_types
 from fundspark.queries import analysis, models, sql
-from tests.support import day, frame, run_sql, values
+from tests.support import COMPILED, configured, day, frame, run_sql, values
 
 SERIES = "isin string, nav_date date, nav double"
 LAST_DATE = day("2026-06-01")
@@ -112,6 +113,21 @@ def test_neighbours_among_more_funds_than_each_one_searches(spark):
     assert_near_neighbours(found, pd.DataFrame(moves @ moves.T, names, names))
 
 
+@pytest.mark.parametrize("funds", [10_000, 50_000])
+def test_the_search_widens_for_funds_that_move_independently(spark, funds):
+    moves = np.random.default_rng(funds).normal(size=(funds, 52))
+    moves -= moves.mean(axis=1, keepdims=True)
+    moves /= np.linalg.norm(moves, axis=1, keepdims=True)
+    table = pa.table({"isin": list(map(str, range(funds))), "profile": list(moves)})
+    with configured(spark, COMPILED):
+        found = neighbours.nearest_profiles(spark.createDataFrame(table)).toArrow().to_pandas()
+    assert len(found.drop_duplicates(["isin", "neighbour_isin"])) == 5 * funds
+    # The sixth highest, since each fund is also compared with itself.
+    fifth = np.concatenate([np.partition(part @ moves.T, -6)[:, -6] for part in np.split(moves[:5000], 20)])
+    checked = found.assign(fund=found["isin"].astype(int)).query("fund < 5000")
+    assert (checked.correlation >= fifth[checked.fund] - 0.01).mean() >= 0.9
+
+
 def test_fund_types_beat_the_commonest_label(spark, sample_folder):
     found = models.fund_type_classifier(spark, sample_folder).toPandas().set_index("isin")
     counts = daily_returns(sample_folder).groupby("isin").size()
@@ -121,6 +137,13 @@ def test_fund_types_beat_the_commonest_label(spark, sample_folder):
     assert found.confidence.between(0, 1).all()
 
 
+def test_a_misfiled_fund_is_recorded_as_doubtful(spark, workspace):
+    series, funds = walks(spark, 30)
+    misfiled = funds.withColumn("fund_type", F.expr("if(isin = 'F0', 'Equity', fund_type)"))
+    check_fund_types(workspace, series, misfiled)
+    assert values(workspace.finding("doubtful_fund_types"), "isin", "predicted_type") == [("F0", "Debt")]
+
+
 def test_a_fund_label_does_not_reach_its_own_prediction(spark):
     series, funds = walks(spark, 12)
     misfiled = funds.withColumn("fund_type", F.expr("if(isin = 'F0', 'Alone', fund_type)"))

@@ -50,17 +50,22 @@ def test_a_hand_edited_list_without_codes_is_completed_once(spark, workspace):
         completed = master.complete(workspace, csv_files.read_master(spark, str(path)), feed)
         assert completed.counts["codes_filled"] == filled
     assert csv_rows(path)[1] == [["ISIN_B", "2", "Second"], ["ISIN_A", "1", "First"]]
-    assert [old.read_bytes() for old in path.parent.glob("master_list.before-*")] == [original]
+    assert [old.read_bytes() for old in path.parent.glob("master_list.csv.before-*")] == [original]
+
+    path.write_text(f"{path.read_text()}ISIN_C,3,Added by hand\n")
+    assert csv_files.read_master(spark, str(path)).count() == 3
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_a_list_in_several_files_reads_back_in_order(spark, workspace):
+def test_a_list_written_by_several_tasks_reads_back_in_order(spark, tmp_path):
     rows = [(number, f" {-number}\t", None, f"line\nbreak, é {number}") for number in range(1, 60)]
-    csv_files.write_master(
-        frame(spark, "master_list", rows[::-1]), workspace.master_path, ["row_id"]
-    )
-    assert len(list(Path(workspace.master_path).glob("part-*"))) > 1
-    assert values(csv_files.read_master(spark, workspace.master_path)) == rows
+    folder, file = tmp_path / "list", tmp_path / "list.csv"
+    for path in (folder, file):
+        csv_files.write_master(frame(spark, "master_list", rows[::-1]), str(path), ["row_id"])
+        assert values(csv_files.read_master(spark, str(path))) == rows
+    assert len(list(folder.glob("part-*"))) > 1
+    assert file.is_file() and csv_rows(file) == csv_rows(folder)
+    assert sorted(tmp_path.iterdir()) == [folder, file]
 
 
 @pytest.mark.parametrize(("renames", "isin"), [(0, "OLD"), (1, "NEW")])
@@ -105,6 +110,27 @@ def test_reports_replace_their_own_date_only(spark, workspace):
     ]
 
 
+def test_the_newest_saved_report_becomes_the_current_one(spark, workspace):
+    rows = [(7, "2026-05-12", None, " 2e0 "), (3, "2026-05-12"), (1, "2026-05-11", "2026-05-08", "1")]
+    archived = report.archive_saved_reports(workspace, frame(spark, "saved_reports", rows)).rows
+    assert values(archived, "run_date", "position", "nav") == [
+        (day("2026-05-11"), 1, 1.0), (day("2026-05-12"), 1, None), (day("2026-05-12"), 2, 2.0)
+    ]
+    dated = Path(csv_files.dated_path(workspace.archive_path, day("2026-05-12")))
+    assert Path(workspace.report_path).read_bytes() == dated.read_bytes()
+    assert csv_rows(dated) == (REPORT_HEADER, [[""] * 22, ["", "2.0", *[""] * 20]])
+
+
+def test_a_report_from_files_tells_why_entries_are_missing(spark, workspace):
+    entries = frame(spark, "master_list", [(number, "ISIN", str(number)) for number in (1, 2, 3)])
+    price_files = [("1.csv", "Date,NAV\n2026-01-01,4\n2026-01-02,5\n"), ("2.csv", "Day,Price\n")]
+    report.publish_folder_report(workspace, entries, frame(spark, "history_files", price_files))
+    assert [row[:3] for row in csv_rows(workspace.report_path)[1]] == [["2026-01-02", "5.0", "0.25"]]
+    assert values(workspace.finding("entries_not_reported"), "row_id", "file_statuses") == [
+        (2, ["bad_header"]), (3, None)
+    ]
+
+
 def test_a_report_is_read_by_column_name(spark, tmp_path):
     path = tmp_path / "report.csv"
     path.write_text("ISIN,1M_CAGR,NAV,1M_Abs\nISIN_A,9,10.5,0.01\n")
@@ -146,7 +172,8 @@ def test_export_round_trips_and_rewrites_only_changed_schemes(spark, workspace,
     folder = tmp_path / "price files é"
     prices = [("1", "2026-01-02", 0.1 + 0.2), ("1", "2026-01-01", 1e-9), ("2", "2026-01-01", 2e22)]
     workspace.store.add(frame(spark, PRICES, [*prices, ("../up", "2026-01-01", 1.0)]))
-    assert store.export_files(workspace, str(folder)).counts == {"files": 2, "files_written": 2}
+    counts = store.export_files(workspace, str(folder)).counts
+    assert counts == {"files": 2, "files_written": 2, "stale_files": 0}
     assert (
         folder / "1.csv"
     ).read_text() == "Date,NAV\n2026-01-01,1.0E-9\n2026-01-02,0.30000000000000004\n"
@@ -155,10 +182,26 @@ def test_export_round_trips_and_rewrites_only_changed_schemes(spark, workspace,
 
     untouched = (folder / "1.csv").stat()
     workspace.store.add(frame(spark, PRICES, [("2", "2026-01-01", 3e22)]))
-    assert store.export_files(workspace, str(folder)).counts == {"files": 2, "files_written": 1}
+    counts = store.export_files(workspace, str(folder)).counts
+    assert counts == {"files": 2, "files_written": 1, "stale_files": 0}
     assert (folder / "1.csv").stat().st_mtime_ns == untouched.st_mtime_ns
 
 
+def test_an_export_reports_its_own_stale_files_for_as_long_as_they_exist(spark, workspace, tmp_path):
+    folder = tmp_path / "export"
+
+    def stale_after_exporting(*codes):
+        workspace.store.replace(frame(spark, "price_history", [(0, c, "2026-01-01", 1.0) for c in codes]))
+        store.export_files(workspace, str(folder))
+        return values(workspace.finding("stale_files"))
+
+    assert stale_after_exporting("1", "2", "3") == []
+    (folder / "9.csv").write_text("put here by someone else")
+    assert stale_after_exporting("1") == [("2.csv",), ("3.csv",)]
+    (folder / "2.csv").unlink()
+    assert stale_after_exporting("1") == [("3.csv",)]
+
+
 def test_flawed_files_are_quarantined_whole(spark, workspace, tmp_path):
     folder = tmp_path / "files"
     folder.mkdir()
@@ -166,10 +209,12 @@ def test_flawed_files_are_quarantined_whole(spark, workspace, tmp_path):
     (folder / "1.csv").write_text("NAV,Date\n5,2026-01-01\nN.A.,2026-01-02\n")
     (folder / "2.csv").write_text("Date,NAV\n2026-01-01,5\n2026-01-\n")
     (folder / "3.csv").write_bytes(b"\xff\xfe\x00")
+    (folder / "4.csv").touch()
     store.import_files(workspace, history_folder.read_files(spark, str(folder)))
     assert values(workspace.store.series()) == [("1", day("2026-01-01"), 5.0)]
     assert values(workspace.finding("quarantined_files"), "file_name", "status", "content") == [
         ("2.csv", "bad_date", (folder / "2.csv").read_text()),
         ("3.csv", "unreadable", None),
+        ("4.csv", "unreadable", ""),
     ]
-    assert values(workspace.finding("schemes_to_download")) == [("2",), ("3",)]
+    assert values(workspace.finding("schemes_to_download")) == [("2",), ("3",), ("4",)]

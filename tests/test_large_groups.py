@@ -11,7 +11,7 @@ from pytest import approx
 from fundspark import queries
 from fundspark.analytics import holdings, overlap
 from fundspark.operators import lineage
-from fundspark.operators.joins import lookup
+from fundspark.operators.joins import fan_out, lookup
 from fundspark.operators.ordering import range_slices, with_position
 from fundspark.queries import sql
 from tests.support import (
@@ -56,6 +56,15 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
     assert "skew=true" in physical_plan(shares)
 
 
+def test_a_key_that_is_large_only_in_its_output_is_spread(spark):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id > 1 THEN 0 WHEN id = 1 THEN 9 END AS name")
+    table = spark.range(40).selectExpr("id AS part", "id % 2 AS name")
+    joined = fan_out(rows, table, "name", "left")
+    assert values(joined, "id", "part") == values(rows.join(table, "name", "left"), "id", "part")
+    shares = [count for _, count in values(joined.groupBy(F.spark_partition_id()).count())]
+    assert max(shares) < 0.6 * sum(shares)
+
+
 @pytest.mark.parametrize("name", ["price_revisions", "stream_late_prices"])
 def test_one_date_delivered_over_and_over(spark, tmp_path, name):
     draw = random.Random(5)

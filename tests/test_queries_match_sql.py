@@ -7,19 +7,12 @@ import pytest
 
 from fundspark import queries
 from fundspark.queries import sql
-from tests.support import assert_same_table, configured, run_sql
+from tests.support import COMPILED, assert_same_table, configured, run_sql
 
 QUERIES = queries.by_name()
 STATED = [name for name in QUERIES if resources.files(sql).joinpath(f"{name}.sql").is_file()]
 
-# On the sample tables, plans are compiled as they are in production.
-SETTINGS = {
-    "awkward_folder": {},
-    "sample_folder": {
-        "spark.sql.codegen.wholeStage": "true",
-        "spark.sql.codegen.factoryMode": "FALLBACK",
-    },
-}
+SETTINGS = {"awkward_folder": {}, "sample_folder": COMPILED}
 
 
 def compare(spark, name, folder):

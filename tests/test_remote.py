@@ -1,5 +1,6 @@
 """Calls to the remote services. The addresses and answers are made up for the tests."""
 
+import datetime as dt
 import io
 import json
 import urllib.error
@@ -9,11 +10,19 @@ from urllib.parse import parse_qsl, urlsplit
 
 import pytest
 
-from fundspark.errors import JobStopped
+from fundspark.errors import FeedUnavailable
 from fundspark.plans import refresh
-from fundspark.sources.http_client import HttpClient, http_get, is_json_object
-from fundspark.sources.remote import LiveHistory, download_feed
-from tests.support import day, frame, values
+from fundspark.queries import refresh as refresh_queries
+from fundspark.queries import streams
+from fundspark.sources.http_client import (
+    FEED_RETRIES,
+    HISTORY_RETRIES,
+    HttpClient,
+    http_get,
+    is_json_object,
+)
+from fundspark.sources.remote import LiveFeed, LiveHistory
+from tests.support import configured, day, deliver, frame, values
 
 RUN_DATE = day("2025-12-03")
 FEED_URL, HISTORY_URL = "https://prices.example/feed", "https://prices.example/history"
@@ -39,16 +48,21 @@ def client(tmp_path):
         ]
         return tries[Path(calls).read_text().split().count(url) - 1]
 
-    return HttpClient(transport, pause_seconds=0, connections=2)
+    return HttpClient(transport, wait=lambda seconds: None, connections=2)
 
 
 def test_a_download_keeps_the_feed_and_every_attempt(spark, workspace, client, tmp_path):
     entries = frame(spark, "master_list", ENTRIES)
-    result = refresh.download_day(workspace, entries, RUN_DATE, client, FEED_URL, HISTORY_URL)
+    services = LiveFeed(spark, FEED_URL, client), LiveHistory(HISTORY_URL, client, workspace.responses)
+    result = refresh.download_day(workspace, entries, RUN_DATE, *services)
 
     starts = [day("2015-12-06"), day("2020-11-28"), day("2025-11-21")]
-    assert values(result.rows, "scheme_code", "from_date", "succeeded", "attempts") == [
-        (code, start, code == "1", 3) for code in "12" for start in starts
+    assert result.counts == {"requests": 6, "failed_requests": 3}
+    assert values(result.rows.where("succeeded").selectExpr("right(request, 4)", "attempt")) == [
+        ("feed", 1), *[("id=1", 3)] * 3
+    ]
+    assert values(workspace.finding("failed_requests"), "scheme_code", "from_date", "attempts") == [
+        ("2", start, 3) for start in starts
     ]
     assert workspace.responses.added().count() == 18
     assert len((tmp_path / "calls.txt").read_text().split()) == 19
@@ -69,15 +83,45 @@ def test_a_failing_scheme_does_not_hold_up_the_others(spark, workspace, client):
 
 
 def test_an_error_page_is_not_a_feed(spark):
-    client = HttpClient(lambda url, timeout: (200, "<html>&nbsp;Back soon</html>"), pause_seconds=0)
-    with pytest.raises(JobStopped, match="3 attempts"):
-        download_feed(spark, FEED_URL, client, RUN_DATE)
+    client = HttpClient(lambda url, timeout: (200, "<html>&nbsp;Soon</html>"), wait=lambda _: None)
+    with pytest.raises(FeedUnavailable, match="3 attempts"):
+        LiveFeed(spark, FEED_URL, client).download(RUN_DATE)
 
 
-def test_attempts_end_at_the_first_accepted_answer():
-    answers = iter([(429, "{}"), (200, "{}"), (200, "{}")])
-    client = HttpClient(lambda url, timeout: next(answers), pause_seconds=0)
-    assert [attempt[1] for attempt in client.attempts(HISTORY_URL, is_json_object)] == [429, 200]
+@pytest.mark.parametrize(
+    ("rule", "answers", "statuses", "waits"),
+    [
+        (HISTORY_RETRIES, [(429, "{}"), (200, "{}"), (200, "{}")], [429, 200], [0]),
+        (HISTORY_RETRIES, [(None, None), (200, "{"), (200, "{")], [None, 200, 200], [1, 1]),
+        (FEED_RETRIES, [(503, ""), (None, None), (200, "1;;;;;")], [503, None, 200], [2, 2]),
+    ],
+)
+def test_attempts_wait_by_the_rule_and_end_at_the_first_success(rule, answers, statuses, waits):
+    answers, waited = iter(answers), []
+    client = HttpClient(lambda url, timeout: next(answers), wait=waited.append)
+    assert [attempt["http_status"] for attempt in client.attempts(HISTORY_URL, rule)] == statuses
+    assert waited == waits
+
+
+@pytest.mark.parametrize("lenient_session", ["false", "true"])
+def test_the_client_and_all_queries_accept_the_same_bodies(spark, tmp_path, lenient_session):
+    record = '{"date": "2026-01-02", "nav": 1, "nav": 2.5}'
+    repeats = f'{{"a": 1, "a": 2, "data": {{"nav_groups": [{{"historical_records": [7, {record}]}}]}}}}'
+    sound = [repeats, '{"data": 3, "data": 4}', '{"a": "é\\n"}']
+    endings = [', "end of body"] junk', " junk", "]", ", 1", "{}", ', "x": 1']
+    unsound = [body + ending for body in ("{}", repeats) for ending in endings]
+    unsound += ['{"a": 1, "a": NaN}', "{'a': 1, 'a': 2}", '{"a": 1, "a": "\t"}', repeats[:-1]]
+    assert [is_json_object(body) for body in sound + unsound] == [True] * 3 + [False] * len(unsound)
+
+    moment, folder = dt.datetime(2026, 1, 2), str(tmp_path)
+    rows = [(n, str(n), RUN_DATE, RUN_DATE, moment, 200, b) for n, b in enumerate(sound + unsound)]
+    deliver(tmp_path, "api_responses", rows)
+    with configured(spark, {"spark.sql.variant.allowDuplicateKeys": lenient_session}):
+        outcomes = refresh_queries.fetch_outcomes(spark, folder).where("succeeded")
+        assert values(outcomes, "response_id", "record_count") == [(0, 2), (1, 0), (2, 0)]
+        assert values(refresh_queries.fetched_prices(spark, folder), "position", "nav") == [(2, 2.5)]
+        health = streams.stream_fetch_health(spark, folder)
+        assert values(health, "successes", "bad_bodies") == [(3, len(unsound))]
 
 
 @pytest.mark.parametrize("body", ["", "[]", "{} {}", '{"a": NaN}', '{"a": '])

@@ -1,9 +1,11 @@
+import re
+
 import pytest
 from pytest import approx
 
 from fundspark.operators import returns
 from fundspark.sources.tables import read_table
-from tests.support import configured, day, frame, physical_plan
+from tests.support import day, frame, physical_plan
 
 SERIES = {
     "two years": {
@@ -77,11 +79,14 @@ def test_undefined_returns_are_null(report):
     assert (report["to negative"].abs_1y, report["to negative"].cagr_1y) == (-1.5, None)
 
 
-def test_a_short_master_list_reaches_the_scan(spark, sample_folder):
+def test_short_and_long_master_lists_get_the_same_plan(spark, sample_folder):
     deliveries = read_table(spark, sample_folder, "price_history")
-    figures = returns.current_returns(deliveries, frame(spark, "master_list", [(1, "A", "7.0")]))
-    with configured(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "EqualTo(scheme_code,7)" in physical_plan(figures)
+
+    def plan(codes):
+        entries = spark.range(codes).selectExpr("string(id) AS scheme_code")
+        return re.sub("[0-9]+", "", physical_plan(returns.current_returns(deliveries, entries)))
+
+    assert plan(100) == plan(1000)
 
 
 def test_all_horizons_share_one_scan_and_need_no_join(spark, sample_folder):

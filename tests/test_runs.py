@@ -13,6 +13,7 @@ from fundspark.schemas import FUNDS, HOLDINGS, PRICES
 from fundspark.session import no_rows
 from fundspark.sources import csv_files
 from fundspark.sources.jdbc import embedded_database
+from fundspark.streaming.feeds import FAILURES_BY_FEED
 from fundspark.workspace import Workspace
 from tests.support import csv_rows, day, deliver, failing, values
 
@@ -49,7 +50,7 @@ def workspace(spark, tmp_path, tables):
 @pytest.fixture
 def run(workspace, tables):
     places = ["--root", workspace.root, "--tables", str(tables), "--master", workspace.master_path]
-    return lambda *words: cli.main([*words, *places, "--run-date", "2026-06-01"])
+    return lambda *words: cli.main([words[0], "--run-date", "2026-06-01", *words[1:], *places])
 
 
 def loaded_prices(workspace):
@@ -57,7 +58,7 @@ def loaded_prices(workspace):
 
 
 def test_a_day_that_is_stopped_twice_is_completed_by_a_restart(workspace, run, capsys):
-    with failing(csv_files, "write_report"):
+    with failing(csv_files, "make_current"):
         run("daily")
     assert loaded_prices(workspace) == [(RETIRED, 1.0)]
     with failing(sync, "upsert_returns"):
@@ -76,6 +77,7 @@ def test_a_day_that_is_stopped_twice_is_completed_by_a_restart(workspace, run, c
         (UNREGISTERED, "prices"),
         (UNREGISTERED, "returns"),
     ]
+    assert Path(workspace.master_path).is_file()
     assert [row[1] for row in csv_rows(workspace.master_path)[1]] == ["1", "2", "3"]
     assert workspace.feeds.dates() == [day("2026-06-01")]
 
@@ -89,6 +91,32 @@ def test_setup_loads_all_prices_and_clear_drops_the_rest(workspace, run):
     assert loaded_prices(workspace) == history
 
 
+@pytest.mark.parametrize("options", [[], ["--in-batches", "--batch-size", "1"]])
+def test_a_historical_load_records_what_it_leaves_out(workspace, tables, run, options):
+    deliver(tables, "price_history", [(3, "1", "2026-05-28", -1.0)])
+    assert run("sync", "--historical", *options) == 0
+    assert loaded_prices(workspace) == [(OLD, 10.0), (RETIRED, 1.0)]
+    assert values(workspace.finding("rejected_prices"), "isin", "nav", "reason") == [
+        (OLD, -1.0, "out_of_range"), (UNREGISTERED, 5.0, "unregistered")
+    ]
+    assert values(workspace.finding("entries_not_loaded"), "isin", "reason") == [(NEW, "no_code")]
+    if options:
+        ledger = workspace.finding("committed_batches")
+        assert values(ledger, "batch_no", "rejected", "table_keys") == [(1, 1, 1), (2, 0, 2), (3, 1, 2)]
+
+
+def test_a_feed_outage_stops_the_day_unless_it_is_allowed(workspace, run, capsys):
+    assert run("complete-master") == 0
+    assert run("refresh", "--run-date", "2026-06-02") == 1
+    assert run("refresh", "--run-date", "2026-06-02", "--allow-feed-outage") == 0
+    counts = json.loads(capsys.readouterr().out.splitlines()[-1])
+    assert (counts["feed_outage"], counts["stand_in_feed"]) == (1, "2026-06-01")
+    assert workspace.feeds.dates() == [day("2026-06-01")]
+    assert values(workspace.store.changes(), "source", "nav") == [
+        ("feed", 11.0), ("fetch", 20.0), ("fetch", 25.0)
+    ]
+
+
 def test_loads_reach_a_relational_database(spark, workspace, tables, run, monkeypatch):
     position = dict.fromkeys(HOLDINGS.required, OLD) | {"percentage_to_nav": 5, "market_value": 7}
     deliver(tables, "holding_uploads", [position | {"row_id": 1}])
@@ -133,11 +161,23 @@ def test_onboarding_rebuilds_the_list_by_name(workspace, run):
     assert values(workspace.finding("funds_not_listed")) == [(RETIRED,)]
 
 
+def test_onboarding_names_the_new_funds_that_got_no_price(workspace, tables, run):
+    deliver(tables, "feed_lines", [(3, "2026-06-01", f"4;{RETIRED};-;Revived;N.A.;01-Jun-2026")])
+    assert run("onboard") == 0
+    assert values(workspace.finding("new_funds_without_prices"), "isin") == [(RETIRED,)]
+
+
 def test_redownload_replaces_the_store(workspace, run):
     assert run("redownload") == 0
     assert values(workspace.store.series(), "scheme_code", "nav") == [("2", 20.0), ("2", 25.0)]
     assert values(workspace.finding("schemes_without_prices")) == [("1",), ("3",)]
 
+    Path(workspace.master_path).write_text(f"ISIN,Scheme Code\n{OLD},1\n")
+    assert run("redownload", "--keep-if-empty") == 1
+    assert workspace.store.series().count() == 2
+    assert run("redownload") == 0
+    assert workspace.store.series().isEmpty()
+
 
 def test_a_rerun_replaces_the_month_ends_it_covers(spark, workspace, run, tmp_path):
     folder = tmp_path / "files"
@@ -159,6 +199,27 @@ def test_gaps_are_repaired_once_from_landed_feeds(workspace, tables, run, capsys
     assert values(repaired, "nav") == [(10.0,), (11.0,), (12.0,)]
 
 
+def test_the_daily_cycle_fills_blank_codes_and_keeps_every_failure(workspace, tables, run):
+    deliver(tables, "feed_lines", [(3, "2026-06-02", f"2;{NEW};-;New Fund;26;02-Jun-2026")])
+    deliver(tables, "api_responses", [(2, "2", "2020-01-01", "2020-12-31", None, 503, "")])
+    assert run("watch", "daily-cycle", "--once", "--files-per-batch", "1") == 0
+    assert values(workspace.store.changes(), "scheme_code", "nav") == [
+        ("1", 11.0), ("2", 20.0), ("2", 25.0), ("2", 26.0)
+    ]
+    assert values(workspace.finding(FAILURES_BY_FEED), "feed_date", "scheme_code", "from_date") == [
+        (day("2026-06-01"), "2", day("2020-01-01"))
+    ]
+
+
+def test_derived_tables_are_published_by_their_commands(tables, run, capsys):
+    for name in ("factsheet_uploads", "holding_uploads"):
+        deliver(tables, name, [])
+    assert run("adjusted-report") == run("merged-history") == run("profiles") == 0
+    assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == [
+        {"report_rows": 2, "splits_undone": 0}, {"families": 2}, {"profiles": 3}
+    ]
+
+
 def test_watch_and_query_commands(spark, workspace, run, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()

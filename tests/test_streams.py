@@ -1,24 +1,35 @@
 """Streams that get their input in several batches, and are stopped in the middle of one."""
 
+import datetime as dt
 import itertools
 import os
 from bisect import bisect
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 
+from fundspark.operators import returns as figures
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import SERIES_KEY
 from fundspark.queries import sql
 from fundspark.queries.inputs import Inputs
-from fundspark.session import pin
 from fundspark.sources import batches
 from fundspark.sources.database import ParquetTable
 from fundspark.sources.price_store import PriceStore
 from fundspark.sources.tables import stream_table
 from fundspark.streaming import feeds, monitors, returns
-from tests.support import assert_same_table, day, deliver, failing, run_sql, values
+from tests.support import (
+    assert_same_table,
+    day,
+    deliver,
+    failing,
+    frame,
+    physical_plan,
+    run_sql,
+    values,
+)
 
 
 @pytest.fixture
@@ -58,7 +69,7 @@ def stop_and_resume(start, owner, write):
 
 
 def test_feed_ingest(inputs, arriving, expected):
-    workspace, codes = inputs.workspace, pin(inputs.tracked_codes())
+    workspace, codes = inputs.workspace, inputs.streamed_codes
     lines = arriving(
         "feed_lines", lambda row: bisect([day("2026-05-25"), day("2026-06-01")], row["feed_date"])
     )
@@ -75,7 +86,7 @@ def test_feed_ingest(inputs, arriving, expected):
 
 
 def test_daily_cycle(inputs, arriving, expected):
-    workspace, codes, service = inputs.workspace, pin(inputs.tracked_codes()), inputs.service()
+    workspace, codes, service = inputs.workspace, inputs.streamed_codes, inputs.service()
     lines = arriving("feed_lines", lambda row: row["feed_date"])
     stop_and_resume(
         lambda: feeds.start_daily_cycle(workspace, lines, codes, service), PriceStore, "add"
@@ -119,6 +130,24 @@ def test_returns_refresh_leaves_other_funds_alone(inputs, arriving, expected):
     assert ("untouched",) in values(table.read_with_actions(), "action")
 
 
+def test_one_more_day_for_many_schemes_reads_few_months(spark, workspace, tmp_path):
+    codes, today = [str(code) for code in range(210)], day("2026-06-01")
+    days = [today - dt.timedelta(age) for age in range(4400, 0, -20)]
+    entries = frame(spark, "master_list", [(n, code, code) for n, code in enumerate(codes)])
+    for arriving_days in (days, [today]):
+        rows = [(0, code, date, date.toordinal() / 1e5) for code in codes for date in arriving_days]
+        deliver(tmp_path, "price_history", rows)
+        prices = stream_table(spark, str(tmp_path), "price_history")
+        with mock.patch.object(figures, "current_returns", wraps=figures.current_returns) as spy:
+            returns.start_returns_refresh(workspace, prices, entries, entries).awaitTermination()
+
+    read = spy.call_args.args[0]
+    assert read.count() < 0.08 * len(codes) * len(days)
+    assert "GreaterThanOrEqual(partition," in physical_plan(read)
+    from_all = figures.current_returns(Inputs(spark, str(tmp_path))["price_history"], entries)
+    assert values(workspace.table(returns.LIVE_RETURNS).read().drop("isin")) == values(from_all)
+
+
 def test_late_prices(inputs, arriving, expected):
     workspace = inputs.workspace
     prices = arriving(

@@ -1,19 +1,22 @@
 """The price store, and keyed tables in files and in a database."""
 
 import datetime as dt
+from contextlib import closing
+from functools import reduce
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.plans import store
 from fundspark.schemas import PRICES
-from fundspark.sources import batches
+from fundspark.sources import batches, files, jdbc
 from fundspark.sources.jdbc import TABLE_NAMES, embedded_database
 from fundspark.workspace import Workspace
-from tests.support import day, frame, values
+from tests.support import day, failing, frame, physical_plan, values
 
 OLD, NEW = dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 6, 1, 20)
 DATE = day("2026-06-01")
@@ -91,13 +94,75 @@ def test_rows_sent_twice_by_a_repeated_task_load_once(connection, prices):
     ]
 
 
-def test_added_batches_are_folded_and_labels_still_count(workspace, prices, monkeypatch):
-    monkeypatch.setattr(batches, "_MAX_ADDED_BATCHES", 2)
+def test_a_table_is_read_in_key_ranges(spark, connection, prices, monkeypatch):
+    monkeypatch.setattr(jdbc, "_ROWS_PER_READER", 2)
+    table = connection.table(PRICES)
+    table.upsert(prices(NEW, **{f"C'{number}": 1.0 for number in range(9)}))
+    assert table.read().select(F.spark_partition_id()).distinct().count() == 4
+    assert len(set(values(table.read(), "isin"))) == table.read().count() == 11
+
+
+def test_batches_before_a_failure_stay_and_a_rerun_completes_them(table, prices):
+    parts = [prices(NEW, B=5.0, C=3.0), prices(NEW, C=4.0), prices(NEW, C=6.0, D=7.0)]
+    rows = reduce(DataFrame.union, (p.withColumn("batch_no", F.lit(n)) for n, p in enumerate(parts, 1)))
+    with closing(table.upsert_batches(rows, 3)) as load:
+        assert (next(load), next(load)) == (1, 2)
+    assert values(table.read(), "isin", "nav") == [("A1", 1.0), ("B", 5.0), ("C", 4.0)]
+    assert list(table.upsert_batches(rows, 3)) == [1, 2, 3]
+    assert values(table.read(), "isin", "nav", "created_at") == [
+        ("A1", 1.0, OLD), ("B", 5.0, OLD), ("C", 6.0, NEW), ("D", 7.0, NEW)
+    ]
+
+
+def test_a_refused_row_undoes_its_own_batch_only(connection, prices):
+    connection.execute(f'CREATE UNIQUE INDEX no_equal_navs ON {TABLE_NAMES[PRICES.name]} ("nav")')
+    table = connection.table(PRICES)
+    rows = prices(NEW, B=5.0, C=3.0, D=1.0).selectExpr("*", "if(isin = 'B', 1, 2) AS batch_no")
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        list(table.upsert_batches(rows, 2))
+    assert values(table.read(), "isin", "nav") == [("A1", 1.0), ("B", 5.0)]
+
+
+def test_one_day_rewrites_one_month_and_reading_needs_no_shuffle(spark, workspace, prices):
+    table = workspace.table(PRICES)
+    days = [DATE + dt.timedelta(offset) for offset in range(-700, 40)]
+    table.upsert(frame(spark, PRICES.schema, [("A", date, 1.0, OLD, OLD) for date in days]))
+    with failing(files, "write_whole"):
+        table.upsert(prices(NEW, STOPPED=9.0))
+    table.upsert(prices(NEW, A=2.0, B=3.0))
+
+    newest = max(Path(workspace.root, "tables", PRICES.name).iterdir())
+    assert spark.read.parquet(str(newest)).count() == 30 + 1
+    assert "Exchange" not in physical_plan(table.read())
+    assert values(table.read_with_actions().groupBy("action", "nav").count()) == [
+        ("inserted", 3.0, 1), ("untouched", 1.0, len(days) - 1), ("updated", 2.0, 1)
+    ]
+
+
+def test_a_labelled_upsert_takes_effect_once(workspace, prices):
     table = workspace.table(PRICES)
     for nav, label in [(1.0, "a"), (2.0, "b"), (3.0, "c"), (9.0, "a")]:
         table.upsert(prices(NEW, A=nav), label=label)
     assert values(table.read(), "nav") == [(3.0,)]
-    assert len(list(Path(workspace.root, "tables", PRICES.name).glob("*-base"))) == 1
+
+
+def test_the_store_folds_its_changes_into_the_touched_years_only(spark, workspace, monkeypatch):
+    monkeypatch.setattr(batches, "_MAX_ADDED_BATCHES", 2)
+    long_ago = day("2020-01-01")
+    workspace.store.replace(frame(spark, "price_history", [(9, "1", d, 1.0) for d in (long_ago, DATE)]))
+    for nav in (2.0, 3.0):
+        workspace.store.add(frame(spark, DELIVERY, [("1", DATE, nav, "fetch")]))
+    workspace.store.add(frame(spark, DELIVERY, [("2", DATE, 4.0, "feed")]))
+
+    (folded,) = Path(workspace.root, "prices").glob("*-folded")
+    assert values(spark.read.parquet(str(folded)), "nav_date", "nav") == [(DATE, 3.0)]
+    assert workspace.store.deliveries().count() == 3
+    assert values(workspace.store.prices_with_source(), "nav", "source") == [
+        (4.0, "feed"), (3.0, "fetch"), (1.0, "stored")
+    ]
+    spans = Workspace(spark, workspace.root).store.spans()
+    assert values(spans) == [("1", long_ago, DATE), ("2", DATE, DATE)]
+    assert all("/spans/" in path for path in spans.inputFiles())
 
 
 def test_the_store_prefers_later_prices_before_and_after_compaction(spark, workspace):
@@ -114,4 +179,4 @@ def test_the_store_prefers_later_prices_before_and_after_compaction(spark, works
 
     reopened = Workspace(spark, workspace.root).store.spans()
     assert values(reopened) == [("1", DATE, DATE), ("2", DATE, DATE)]
-    assert len(list(Path(workspace.root, "prices", "spans").iterdir())) == 1
+    assert all("/spans/" in path for path in reopened.inputFiles())
