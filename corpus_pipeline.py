@@ -27,7 +27,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     `n_chars` follows the new text.
     """
     bitmaps = line_dedup.keep_bitmaps(docs, min_documents=10, keep_first=True)
-    return line_dedup.remove_lines(docs, bitmaps).withColumn("n_chars", F.length("text").cast("long"))
+    shortened = line_dedup.remove_lines(docs, bitmaps)
+    return shortened.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

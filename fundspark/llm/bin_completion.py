@@ -25,7 +25,7 @@ def best_fit(lengths: Sequence[int], capacity: int) -> list[list[int]]:
 
 
 def fewest_possible(lengths: Sequence[int], capacity: int) -> int:
-    """A lower bound on the bins: the total length, plus room beside long items that nothing fills."""
+    """A lower bound on the bins: the total length, plus unfillable room beside long items."""
     rooms = sorted(capacity - length for length in lengths if 2 * length > capacity)
     short = sorted((length for length in lengths if 2 * length <= capacity), reverse=True)
     wasted = fitting = 0
@@ -96,7 +96,7 @@ class _Search:
         self._adjust(longest, 1)
 
     def _possible_wastes(self, room: int, allowed_waste: int) -> Iterator[int]:
-        """The wastes that some choice of items leaves; sums are only worked out as far as needed."""
+        """The wastes that some choice of items leaves; sums are worked out only as needed."""
         sums, mask, offered_exact = 1, (2 << room) - 1, False
         length = self._longest_up_to(room)
         while length:

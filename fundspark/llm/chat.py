@@ -111,7 +111,7 @@ def _normalised(turns: DataFrame, template: ChatTemplate) -> DataFrame:
 
 
 def _cut_parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, int]:
-    """Rows of `chat`, `part`, `is_long` and at most `part_turns` ordered `turns`; the most parts."""
+    """Rows of `chat`, `part`, `is_long` and the part's ordered `turns`, and the most parts."""
     order = ["turn", "role", "text"]
 
     def gather(rows: DataFrame, is_long: bool) -> DataFrame:
@@ -129,7 +129,9 @@ def _cut_parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, int]:
     return gather(short, False).union(gather(long, True)), -(-sizes["most"] // part_turns)
 
 
-def _end_states(matrices: DataFrame, automaton: Automaton, most_parts: int, fan_in: int) -> DataFrame:
+def _end_states(
+    matrices: DataFrame, automaton: Automaton, most_parts: int, fan_in: int
+) -> DataFrame:
     """The states in which a cheapest repair enters and leaves each (`chat`, `part`, `matrix`).
 
     Every `fan_in` parts make one part of the level above, whose states are found first. No task
@@ -164,7 +166,7 @@ def _end_states(matrices: DataFrame, automaton: Automaton, most_parts: int, fan_
     states, step = F.col("states"), F.col("step")
     return (
         groups.withColumn("states", path("matrices", "entry", "leaving"))
-        .select("chat", "part", states, F.explode(F.sequence(F.lit(0), F.size(states) - 2)).alias("step"))
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.size(states) - 2)))
         .select(
             "chat",
             (F.col("part") * fan_in + step).alias("part"),

@@ -43,7 +43,9 @@ class LeakRule:
     min_percent: int = 50
 
 
-def find_leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+def find_leaks(
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+) -> DataFrame:
     """One row per text and leaked item of `benchmark` (`item_id`, `text`); repeats count once.
 
     Columns: the document's `key` and `doc_id`, `item_id`, `coverage` from 0 to 1, and the `tiles`,
@@ -97,7 +99,7 @@ def _tokens(text: bytes) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each distinct item under a number, `item`, with its words, seeds and the coverage `needed`."""
+    """Each distinct item under a number, `item`, with its words, seeds and `needed` coverage."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -110,10 +112,11 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
             yield pa.record_batch({"item_id": batch["item_id"], **columns})
 
     id_type = benchmark.schema["item_id"].dataType.simpleString()
+    schema = f"item_id {id_type}, item_words binary, seeds array<long>, needed long"
     return (
         benchmark.select("item_id", text_bytes().alias("text"))
         .distinct()
-        .mapInArrow(describe, f"item_id {id_type}, item_words binary, seeds array<long>, needed long")
+        .mapInArrow(describe, schema)
         .withColumn("item", F.monotonically_increasing_id())
     )
 
@@ -166,7 +169,8 @@ def _candidates(excerpts: DataFrame, item_seeds: DataFrame, min_match: int) -> D
     probes = pin(
         item_seeds.join(granted, ["item", "needed"], "left")
         .where(~is_template | F.col("granted").isNull())
-        .groupBy("seed", "item", (F.col("needed") - F.coalesce("granted", F.lit(0))).alias("missing"))
+        .withColumn("missing", F.col("needed") - F.coalesce("granted", F.lit(0)))
+        .groupBy("seed", "item", "missing")
         .agg((F.count("*") * min_match).alias("reach"))
     )
     return (

@@ -32,7 +32,7 @@ _SHARPNESS = 10.0
 class KernelSettings:
     """The kernel, and the bounds on what is learned from.
 
-    At most `texts_per_language` distinct texts of each language are drawn, by hash. The driver
+    At most `texts_per_language` distinct texts of each language are drawn, by hash. Fitting then
     holds `n_landmarks` sets of at most 2 ** `hash_bits` n-grams, and as many weights a language.
     """
 
@@ -90,10 +90,12 @@ def presence_kernel(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarr
     return intersection_sizes(left, right) / np.outer(*norms)
 
 
-def fit_languages(labelled: DataFrame, settings: KernelSettings = KernelSettings()) -> LanguageModel:
+def fit_languages(
+    labelled: DataFrame, settings: KernelSettings = KernelSettings()
+) -> LanguageModel:
     """Learn from the rows that have a `lang` and a letter in `text`; copies count once.
 
-    Tasks add up the normal equations, and the driver solves one system of `n_landmarks` unknowns.
+    Tasks add up the normal equations, which leaves one system of `n_landmarks` unknowns to solve.
     Without such rows, the model knows no language.
     """
     sample = pin(_draw_sample(labelled, settings))
@@ -125,7 +127,9 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return predicted.withColumns(fields).drop(name)
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows whose text is in one of the model's languages, with at least `min_score`."""
     return documents.where(_predictor(model)(text_bytes())["score"] >= max(min_score, 1e-9))
 

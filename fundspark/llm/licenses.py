@@ -43,10 +43,10 @@ def find_licenses(
     passages = passages.withColumn("size_class", _size_class(F.col("size")))
     in_bounds = F.col("size").between(F.col("least_size"), F.col("most_size"))
     shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
-    best = F.col("best")
+    dice, best = 2 * shared / (F.col("size") + F.col("template_size")), F.col("best")
     return (
         passages.join(_sized_templates(templates, min_percent), "size_class")
-        .withColumn("dice", F.when(in_bounds, 2 * shared / (F.col("size") + F.col("template_size"))))
+        .withColumn("dice", F.when(in_bounds, dice))
         .where(F.col("dice") >= min_percent / 100)
         .groupBy("key", "unit", "place")
         .agg(F.min(F.struct((-F.col("dice")).alias("loss"), "license")).alias("best"))

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.arrays import values_of
-from fundspark.operators.joins import lookup
 from fundspark.session import pin
 
 # For two lists of features, the matrix that says which pairs are similar.

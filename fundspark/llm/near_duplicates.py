@@ -92,7 +92,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 def _families(unique: DataFrame, hasher: MinHasher, block_rows: int) -> DataFrame:
     """The members of each family as `group`, `doc_id`, `centrality` and `pivot`."""
-    banded = unique.select(F.explode("bands").alias("group"), "doc_id", F.lit(0).alias("centrality"))
+    banded = unique.selectExpr("explode(bands) AS group", "doc_id", "0 AS centrality")
     bucketed = pin(_with_pivots(banded))
     signatures = unique.select("doc_id", "feature")
     buckets = compare_with_pivots(bucketed, signatures, hasher.signatures_agree, block_rows)

@@ -151,7 +151,7 @@ def _boilerplate(texts: DataFrame, rules: QualityRules) -> DataFrame:
         .select(
             "key",
             lost["position"].alias("positions"),
-            F.aggregate(lost["n_words"], F.lit(0).cast("long"), lambda a, b: a + b).alias("n_words"),
+            F.aggregate(lost["n_words"], F.expr("0L"), lambda a, b: a + b).alias("n_words"),
         )
     )
 
@@ -161,7 +161,8 @@ def _without_lines(text: Column, positions: Column) -> Column:
     lines = F.split(text, "\n")
 
     def marked(places: Column, is_kept: bool) -> Column:
-        return F.transform(places, lambda at: F.struct(at.alias("at"), F.lit(is_kept).alias("kept")))
+        kept = F.lit(is_kept).alias("kept")
+        return F.transform(places, lambda place: F.struct(place.alias("place"), kept))
 
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
     marks = F.sort_array(F.concat(marked(staying, True), marked(positions, False)))

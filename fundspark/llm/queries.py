@@ -92,7 +92,7 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, whether it holds half of a benchmark item, of how many, and the best coverage."""
+    """Per document, whether it holds half of a benchmark item, of how many, and the most of one."""
     documents = read_corpus_table(spark, folder).select("doc_id", "text")
     leaks = decontamination.find_leaks(documents, read_corpus_table(spark, folder, "benchmark"))
     return decontamination.mark_contamination(documents, leaks).drop("text")
@@ -103,7 +103,8 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     documents = read_corpus_table(spark, folder).withColumn("held_out", held_out.eqNullSafe(True))
     model = language.fit_languages(documents.where(~F.col("held_out")))
-    return language.with_language(documents.select("doc_id", "held_out", "text"), model).drop("text")
+    predicted = language.with_language(documents, model)
+    return predicted.select("doc_id", "held_out", "lang_pred", "score")
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,8 +73,9 @@ def test_a_worked_example_with_odd_rows(spark):
 def test_repairs_are_legal_cheapest_and_lose_no_text(spark, part_turns, costs):
     draw, names = random.Random(2), ["system", "user", "assistant", "tool", "narrator"]
     chats = [draw.choices(names, k=1 + number % 4) for number in range(40)]
-    rows = [(n, at, role, f"t{at}") for n, roles in enumerate(chats) for at, role in enumerate(roles)]
-    rendered = format_conversations(frame(spark, TURNS, rows[::-1]), costs=costs, part_turns=part_turns)
+    rows = [(n, at, role, f"t{at}") for n, chat in enumerate(chats) for at, role in enumerate(chat)]
+    given = frame(spark, TURNS, rows[::-1])
+    rendered = format_conversations(given, costs=costs, part_turns=part_turns)
     found = whole_conversations(rendered)
     for number, roles in enumerate(chats):
         turns = RENDERED_TURN.findall("".join(part["text"] for part in found[number]))
@@ -88,7 +89,8 @@ def test_repairs_are_legal_cheapest_and_lose_no_text(spark, part_turns, costs):
 def test_a_huge_conversation_with_tied_turns_is_cut_and_costs_the_same(spark):
     draw = random.Random(3)
     roles = draw.choices(["user", "assistant", "tool", None], k=400)
-    turns = frame(spark, TURNS, [(1, min(at, 300), role, f"t{at}") for at, role in enumerate(roles)])
+    rows = [(1, min(at, 300), role, f"t{at}") for at, role in enumerate(roles)]
+    turns = frame(spark, TURNS, rows)
     (whole,) = whole_conversations(format_conversations(turns))[1]
     parts = whole_conversations(format_conversations(turns, part_turns=8))[1]
     assert [part["n_turns"] for part in parts] == [8] * 50

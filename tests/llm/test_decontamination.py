@@ -17,7 +17,8 @@ def brute_force(item, text, min_match):
         return list(agreeing).index(False)
 
     while item and text:
-        negated, i, j = min((-length(i, j), i, j) for i in range(len(item)) for j in range(len(text)))
+        places = ((i, j) for i in range(len(item)) for j in range(len(text)))
+        negated, i, j = min((-length(i, j), i, j) for i, j in places)
         if -negated < min_match:
             break
         tiles.append((i, j, -negated))

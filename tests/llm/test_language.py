@@ -11,7 +11,8 @@ SETTINGS = language.KernelSettings(n_landmarks=40, texts_per_language=30)
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(n, prose(n, 5 + n % 40, lang), lang) for lang in SYLLABLES for n in range(100)]
-    rows += [(None, prose("hot"), "aa")] * 300 + [(1, prose(1), None), (2, None, "zz"), (3, "1", "zz")]
+    rows += [(None, prose("hot"), "aa")] * 300
+    rows += [(1, prose(1), None), (2, None, "zz"), (3, "1", "zz")]
     return language.fit_languages(documents(spark, rows, clashing=True), SETTINGS)
 
 
@@ -27,7 +28,8 @@ def test_unseen_texts_get_their_language_whatever_their_label(spark, model):
 
 
 def test_texts_without_letters_are_undetermined_and_foreign_ones_are_dropped(spark, model):
-    for text, (found, score) in zip(ODD_TEXTS, model.predict([(t or "").encode() for t in ODD_TEXTS])):
+    answers = model.predict([(text or "").encode() for text in ODD_TEXTS])
+    for text, (found, score) in zip(ODD_TEXTS, answers):
         assert (found == "und") == (score == 0) == (not any(map(str.isalpha, text or "")))
     texts = [None, "", "12 ² ½ Ⅷ _", "καλημέρα κόσμε, τι κάνεις σήμερα", prose("kept")]
     given = documents(spark, [*numbered(texts), (None, prose("kept")), (4, prose("kept"))])

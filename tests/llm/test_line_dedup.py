@@ -30,7 +30,7 @@ def brute_force(rows, min_documents, min_chars, keep_first):
 @pytest.fixture(scope="module")
 def rows():
     draw = random.Random(2)
-    pool = [f"line {number}" for number in range(40)] + ["hot", " HOT\r", "\x0bHot", "é", "É", ""] * 6
+    pool = [f"line {n}" for n in range(40)] + ["hot", " HOT\r", "\x0bHot", "é", "É", ""] * 6
     texts = ["\n".join(draw.choices(pool, k=draw.randint(1, 20))) for _ in range(70)]
     very_long = "\n".join(f"own {number}\nhot" for number in range(400))
     return numbered([*ODD_TEXTS, *texts, very_long], first=-20)

@@ -103,7 +103,8 @@ def test_tiles_connect_a_group_as_all_pairs_would_with_few_links(spark):
     features = spark.createDataFrame(features, "doc_id long, feature binary")
     groups = compare_with_pivots(members, features, are_close, block_rows=40)
     links = values(groups.core_links().union(groups.tile_links()))
-    close = [(a, b) for a, b in itertools.combinations(places, 2) if abs(places[a] - places[b]) <= 3]
+    pairs = itertools.combinations(places, 2)
+    close = [(a, b) for a, b in pairs if abs(places[a] - places[b]) <= 3]
     assert least_reachable(places, links) == least_reachable(places, close)
     assert len(links) < len(close)
 

@@ -21,7 +21,7 @@ def fewest_bins(lengths, capacity):
             (length > room, waiting[:at] + waiting[at + 1 :], length)
             for at, length in enumerate(waiting)
         )
-        counts = (opens + best(rest, (capacity if opens else room) - n) for opens, rest, n in options)
+        counts = (new + best(rest, (capacity if new else room) - n) for new, rest, n in options)
         return min(counts, default=0)
 
     return best(tuple(sorted(lengths)), 0)
@@ -45,7 +45,8 @@ def test_bin_completion_is_optimal_where_best_fit_is_not():
         bins = bin_completion.improve(lengths, 100, first, steps=10**6)
         assert sorted(item for items in bins for item in items) == list(range(9))
         assert all(sum(lengths[item] for item in items) <= 100 for items in bins)
-        assert bin_completion.fewest_possible(lengths, 100) <= len(bins) == fewest_bins(lengths, 100)
+        assert len(bins) == fewest_bins(lengths, 100)
+        assert bin_completion.fewest_possible(lengths, 100) <= len(bins)
         improved += len(bins) < len(first)
     assert improved > 5
 

@@ -9,7 +9,7 @@ import pytest
 
 from fundspark.llm import queries, statements
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, by_id, records, write_table
-from tests.support import assert_same_table, configured, values
+from tests.support import COMPILED, assert_same_table, configured, values
 
 STATED = {
     queries.near_duplicate_groups: statements.NEAR_DUPLICATE_GROUPS,
@@ -37,8 +37,7 @@ def run_all(spark, folder):
 
 @pytest.fixture(scope="module")
 def results(spark, sample_folder):
-    compiled = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
-    with configured(spark, compiled):
+    with configured(spark, COMPILED):
         return run_all(spark, sample_folder)
 
 
@@ -88,7 +87,8 @@ def test_exactly_the_documents_with_a_benchmark_item_are_marked(results, sample,
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, results, tmp_path):
     write_table(tmp_path, "documents", DOCUMENTS, [])
     write_table(tmp_path, "benchmark", BENCHMARK, [])
-    write_table(tmp_path, "conversations", "conv_id bigint, turn bigint, role string, text string", [])
+    turns = "conv_id bigint, turn bigint, role string, text string"
+    write_table(tmp_path, "conversations", turns, [])
     for query, empty in run_all(spark, str(tmp_path)).items():
         assert empty.isEmpty()
         assert empty.dtypes == results[query].dtypes

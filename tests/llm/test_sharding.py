@@ -66,5 +66,5 @@ def test_rebalancing_moves_little_and_keeps_every_version(spark, weighed, tmp_pa
 def test_shards_are_written_as_folders(spark, weighed, tmp_path):
     slot_map = sharding.rebalance(weighed, str(tmp_path / "map"), n_shards=2)
     sharding.write_shards(sharding.assign_shards(weighed, slot_map), str(tmp_path / "out"))
-    assert sorted(path.name for path in Path(tmp_path, "out").glob("shard=*")) == ["shard=0", "shard=1"]
+    assert {path.name for path in Path(tmp_path, "out").glob("shard=*")} == {"shard=0", "shard=1"}
     assert spark.read.parquet(str(tmp_path / "out")).count() == weighed.count()

@@ -29,7 +29,7 @@ def test_word_by_word_gives_the_ids_of_the_whole_text(by_word, encode, texts):
 def test_a_full_cache_changes_no_id(by_word, encode, monkeypatch):
     monkeypatch.setattr(tokens, "_CACHE_BYTES", 5000)
     monkeypatch.setattr(tokens, "_CHUNK_BYTES", 500)
-    texts = [*ODD_TEXTS, *(prose(seed % 5, 80, "bb").title() + "." for seed in range(12)), "x" * 9999]
+    texts = [*ODD_TEXTS, *(prose(n % 5, 80, "bb").title() + "." for n in range(12)), "x" * 9999]
     assert by_word(texts) == [encode(text, 2) for text in texts]
 
 
