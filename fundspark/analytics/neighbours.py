@@ -3,7 +3,7 @@
 Centred and scaled to length 1, two funds' returns have their correlation as their dot product.
 The search is an inverted file: every fund is filed under the nearest of some pivot funds and is
 compared only with those filed under its own nearest pivots. Correlations are exact, but a neighbour
-that is filed elsewhere is missed. How many pivots must be searched depends on how the funds cluster,
+that is filed elsewhere is missed. How many pivots must be searched depends on how funds cluster,
 so it is measured on each run: some funds are compared with all others, and the search is made wide
 enough to give nearly all of their true neighbours.
 """

@@ -21,10 +21,11 @@ def fund_profiles(
     `returns`, `factsheets` and `holdings` have one row per key. Missing data drops no fund.
     """
     priced = prices.where(is_finite("nav")).select("isin", "nav_date", "nav", "nav_id")
+    latest = latest_per_key(priced, ["isin"], ["nav_date", "nav_id"]).drop("nav_id")
     shown_returns = returns.select("isin", "return_1y", "return_3y_carg", "return_5y_carg")
     return (
         funds.select("isin", "scheme_name", "fund_type", "amc_name")
-        .join(latest_per_key(priced, ["isin"], ["nav_date", "nav_id"]).drop("nav_id"), "isin", "left")
+        .join(latest, "isin", "left")
         .join(shown_returns, "isin", "left")
         .join(factsheets.select("isin", "fund_manager", "expense_ratio", "aum"), "isin", "left")
         .join(holdings.groupBy("isin").agg(F.count("*").alias("position_count")), "isin", "left")

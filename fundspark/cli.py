@@ -94,7 +94,8 @@ class Invocation:
         return archive.read([day])
 
     def live_history(self) -> remote.LiveHistory:
-        return remote.LiveHistory(self.require("history_url"), self.client, self.workspace.responses)
+        url = self.require("history_url")
+        return remote.LiveHistory(url, self.client, self.workspace.responses)
 
     def service(self) -> remote.HistoryService:
         if self.options.tables and not self.options.history_url:
@@ -130,7 +131,9 @@ def complete_master(call: Invocation) -> JobResult:
 def download(call: Invocation) -> JobResult:
     """Download and keep the feed and the missing history, without changing any price."""
     services = call.feed_service(), call.live_history()
-    return refresh.download_day(call.workspace, call.entries(), call.run_date, *services, call.rules)
+    return refresh.download_day(
+        call.workspace, call.entries(), call.run_date, *services, call.rules
+    )
 
 
 def refresh_and_report(call: Invocation) -> JobResult:

@@ -57,8 +57,9 @@ def gaps(series: DataFrame) -> DataFrame:
     )
     # There is at most one row per calendar day, whatever the number of schemes.
     calendar = F.broadcast(_market_days_before(breaks))
+    starts = calendar.selectExpr("date_sub(day, 1) AS before_date", "open_days")
     return (
-        breaks.join(calendar.selectExpr("date_sub(day, 1) AS before_date", "open_days"), "before_date")
+        breaks.join(starts, "before_date")
         .join(calendar.selectExpr("day AS after_date", "open_days AS open_by_end"), "after_date")
         .selectExpr(*breaks.columns, "open_by_end - open_days AS missed_days")
         .where("missed_days > 0")
@@ -66,7 +67,7 @@ def gaps(series: DataFrame) -> DataFrame:
 
 
 def _market_days_before(breaks: DataFrame) -> DataFrame:
-    """For each `day` on which a run of prices starts or has just ended, the `open_days` before it."""
+    """For each `day` on which a run of prices starts or has just ended, the `open_days` before."""
     events = breaks.selectExpr(
         "stack(2, after_date, 1, int(before_date IS NULL),"
         " date_add(before_date, 1), -1, -int(after_date IS NULL)) AS (day, priced, alive)"

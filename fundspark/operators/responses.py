@@ -16,7 +16,7 @@ THROTTLED_STATUS = 429
 # Where a body keeps its price records; further groups are ignored.
 _RECORDS_PATH = "$[0].data.nav_groups[0].historical_records"
 _RECORDS_TYPE = "array<struct<date: string, nav: string>>"
-_PLAIN_BODY_TYPE = "struct<data: struct<nav_groups: array<struct<historical_records: array<string>>>>>"
+_PLAIN_BODY_TYPE = "data struct<nav_groups: array<struct<historical_records: array<string>>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -36,7 +36,10 @@ def check_fund_types(workspace: Workspace, series: DataFrame, funds: DataFrame)
 
 
 def publish_profiles(
-    workspace: Workspace, prices: DataFrame, factsheet_uploads: DataFrame, holding_uploads: DataFrame
+    workspace: Workspace,
+    prices: DataFrame,
+    factsheet_uploads: DataFrame,
+    holding_uploads: DataFrame,
 ) -> JobResult:
     """Replace the table "fund_profiles", taking of the uploads those that a load would accept."""
     funds, returns = workspace.database.funds.read(), workspace.database.returns.read()

@@ -34,7 +34,8 @@ def publish_report(workspace: Workspace, entries: DataFrame, run_date: dt.date)
     def write() -> None:
         if counts["report_rows"]:
             archive = workspace.archive_path
-            csv_files.archive_reports(report.withColumn("run_date", date_literal(run_date)), archive)
+            dated = report.withColumn("run_date", date_literal(run_date))
+            csv_files.archive_reports(dated, archive)
             csv_files.make_current(workspace.spark, archive, run_date, workspace.report_path)
 
     findings, _ = together(lambda: workspace.record(entries_not_reported=left_out), write)
@@ -48,7 +49,8 @@ def publish_adjusted_report(workspace: Workspace, entries: DataFrame) -> JobResu
     `last_split_date`.
     """
     deliveries, codes = workspace.store.deliveries(), returns.listed_codes(entries)
-    splits = pin(adjustments.unit_splits(series.price_series(deliveries, only=codes).where("nav > 0")))
+    positive = series.price_series(deliveries, only=codes).where("nav > 0")
+    splits = pin(adjustments.unit_splits(positive))
     adjusted = adjustments.in_latest_units(returns.lookback_prices(deliveries, only=codes), splits)
     rows = returns.report(entries, returns.measures(returns.latest_lookbacks(adjusted)))
     per_scheme = splits.groupBy("scheme_code").agg(

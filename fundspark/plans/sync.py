@@ -112,10 +112,11 @@ def sync_history(
     if not counts["prices_upserted"]:
         log.warning("no price is valid, so the price table is left as it is")
         return JobResult(prices, counts, published=False)
+    table, stamped = workspace.database.prices, _stamped(prices, _PRICE_STAMPS, run_time)
     if clear:
-        workspace.database.prices.replace(_stamped(prices, _PRICE_STAMPS, run_time))
+        table.replace(stamped)
     else:
-        workspace.database.prices.upsert(_stamped(prices, _PRICE_STAMPS, run_time), dates=deliveries)
+        table.upsert(stamped, dates=deliveries)
     log.info("historical load: %s", counts)
     return JobResult(prices, counts)
 
@@ -126,7 +127,7 @@ def sync_history_in_batches(
     """As `sync_history`, but in batches of offers that are committed in list and date order.
 
     An error stops the job and keeps the batches before it; running it again completes the table.
-    Returns the account of each batch, and records that of the committed ones as "committed_batches".
+    Returns each batch's account, and records those of the committed ones as "committed_batches".
     """
     table, funds = workspace.database.prices, workspace.database.funds.read()
     offers = load_batches.batched_offers(entries, workspace.store.deliveries(), funds, batch_size)
@@ -146,7 +147,9 @@ def sync_history_in_batches(
     return JobResult(ledger, counts | findings)
 
 
-def _record_unloadable(workspace: Workspace, entries: DataFrame, offers: DataFrame) -> dict[str, int]:
+def _record_unloadable(
+    workspace: Workspace, entries: DataFrame, offers: DataFrame
+) -> dict[str, int]:
     def record_entries() -> dict[str, int]:
         left_out = master.entries_without_prices(entries, workspace.store.spans())
         return workspace.record(entries_not_loaded=left_out)

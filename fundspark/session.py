@@ -1,11 +1,14 @@
 """The Spark session, and intermediate results kept in its shared checkpoint folder."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,14 +47,21 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@cache
+def _folder_for_this_process() -> str:
+    """Serves a local session that names no checkpoint folder, and is removed when Python ends."""
+    folder = tempfile.mkdtemp(prefix="fundspark-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """An unused path in the checkpoint folder, which every executor can reach."""
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise JobStopped(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="fundspark-"))
-        folder = spark.sparkContext.getCheckpointDir()
+        folder = _folder_for_this_process()
     application = spark.sparkContext.applicationId
     return f"{folder.rstrip('/')}/fundspark-{application}/{name}-{uuid.uuid4().hex}"
 

@@ -58,7 +58,8 @@ class BatchFolder:
         return [batch.string for batch in self._since("base")]
 
     def base_name(self) -> str | None:
-        return next((batch.string for batch in self._since("base") if batch["kind"] == "base"), None)
+        bases = (batch.string for batch in self._since("base") if batch["kind"] == "base")
+        return next(bases, None)
 
     def added_names(self) -> list[str]:
         return [batch.string for batch in self._since("base", "folded") if batch["kind"] == "added"]
@@ -157,7 +158,8 @@ class BatchFolder:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _partitions_in(self, name: str) -> set[int]:
-        return set(json.loads(files.read_text(self._spark, f"{self._path}/{name}/{_PARTITION_LIST}")))
+        listed = files.read_text(self._spark, f"{self._path}/{name}/{_PARTITION_LIST}")
+        return set(json.loads(listed))
 
     def _since(self, *kinds: str) -> list[re.Match]:
         batches = []

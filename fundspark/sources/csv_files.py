@@ -162,7 +162,8 @@ def archive_reports(reports: DataFrame, archive: str) -> None:
         writer = cells.write.options(**_WRITE_OPTIONS).option("header", False)
         writer.partitionBy("run_date").csv(folder)
         for day in files.partition_dates(spark, folder, "run_date"):
-            _join_parts(spark, f"{folder}/run_date={day}", cells.columns[1:], dated_path(archive, day))
+            parts = f"{folder}/run_date={day}"
+            _join_parts(spark, parts, cells.columns[1:], dated_path(archive, day))
 
 
 def make_current(spark: SparkSession, archive: str, run_date: dt.date, path: str) -> None:
@@ -186,6 +187,7 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
             *_by_name(cells, REPORT_HEADERS),
         )
     )
+    # There is at most one start per calendar day.
     starts = placed.groupBy("run_date").agg(F.min("place").alias("start"))
     return placed.join(F.broadcast(starts), "run_date").selectExpr(
         "run_date", "place - start + 1 AS position", *REPORT_HEADERS

@@ -71,7 +71,7 @@ def write_whole(spark: SparkSession, path: str, text: str, parts: Sequence[str]
                 source.transferTo(output)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(system, system.makeQualified(draft), system.makeQualified(location), options)
+    hadoop.FileUtil.rename(system, *map(system.makeQualified, (draft, location)), options)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

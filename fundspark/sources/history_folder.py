@@ -38,7 +38,7 @@ def note_export(exported: DataFrame, folder: str) -> DataFrame:
 
 
 def _listing(scan: DataFrame) -> DataFrame:
-    """The `file_name` of each file that Spark listed for `scan`, also of the empty ones it skips."""
+    """The `file_name` of each file that Spark listed for `scan`, even the empty ones it skips."""
     spark = scan.sparkSession
     listed = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()

@@ -106,7 +106,8 @@ class HttpClient:
         A column `recorded` is passed to `attempts`. Every evaluation calls the service again, so
         write the result before using it.
         """
-        schema = StructType([*requests.drop("recorded").schema, *StructType.fromDDL(_ATTEMPT_SCHEMA)])
+        kept = requests.drop("recorded").schema
+        schema = StructType([*kept, *StructType.fromDDL(_ATTEMPT_SCHEMA)])
         arrow_schema = to_arrow_schema(schema)
 
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -77,7 +77,7 @@ class PriceStore:
         return label in self._batches.labels()
 
     def spans(self) -> DataFrame:
-        """Each series' `first_date` and `last_date`. A stored price is scanned for them only once."""
+        """Each series' `first_date` and `last_date`. A batch is scanned for them only once."""
         parts = [summary.spans for summary in self._summaries()]
         return _combined(parts or [no_rows(self._spark, _SPANS_SCHEMA)]).drop("last_arrival")
 
@@ -85,7 +85,7 @@ class PriceStore:
         self, prices: DataFrame, run_date: dt.date | None = None, label: str | None = None
     ) -> DataFrame:
         """Store usable `(scheme_code, nav_date, nav, source)` rows, one per key, as the latest."""
-        arrival_id = max((summary.last_arrival or 0 for summary in self._summaries()), default=0) + 1
+        arrival_id = max((known.last_arrival or 0 for known in self._summaries()), default=0) + 1
         if self._batches.is_fragmented():
             fold_deliveries(self._batches)
         rows = prices.select(

@@ -19,7 +19,7 @@ from fundspark.sources.http_client import FEED_RETRIES, HISTORY_RETRIES, HttpCli
 
 @dataclass(frozen=True)
 class FeedDownload:
-    """A feed's lines, and each `attempt` at it with its `http_status` and whether it `succeeded`."""
+    """A feed's lines, and each `attempt` with its `http_status` and whether it `succeeded`."""
 
     lines: DataFrame
     attempts: DataFrame
@@ -44,7 +44,7 @@ class LiveFeed:
             self.client.download(request, FEED_RETRIES), feeds=F.count_if("succeeded")
         )
         if not found["feeds"]:
-            raise FeedUnavailable(f"no feed came from {self.url} in {responses.MAX_ATTEMPTS} attempts")
+            raise FeedUnavailable(f"{responses.MAX_ATTEMPTS} attempts got no feed from {self.url}")
         answer = attempts.where("succeeded").withColumn("feed_date", date_literal(day))
         return FeedDownload(feed.lines_of(answer), attempts)
 
@@ -97,7 +97,8 @@ class LiveHistory(HistoryService):
             requests = requests.withColumn("recorded_ids", F.col("recorded.response_id"))
             answered_by = F.get("recorded_ids", F.col("attempt") - 1)
         attempts = self._client.download(requests, HISTORY_RETRIES)
-        return self._log.add(attempts.withColumn("answered_by", answered_by).drop("url", "recorded_ids"))
+        traced = attempts.withColumn("answered_by", answered_by)
+        return self._log.add(traced.drop("url", "recorded_ids"))
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
         return responses.outcomes(self.download(ranges))

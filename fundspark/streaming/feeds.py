@@ -106,7 +106,8 @@ def start_daily_cycle(
         routes = pin(routing.route_updates(codes, store.spans(), quotes, day, rules))
         prices, failed = gather_prices(routes, answers)
         workspace.record(**{f"{FAILURES_BY_FEED}/feed_date={day}": failed})
-        store.add(prices.where(f"source = 'feed' OR nav_date <= DATE '{day}'"), day, f"{_CYCLE}-{day}")
+        known_by_then = prices.where(f"source = 'feed' OR nav_date <= DATE '{day}'")
+        store.add(known_by_then, day, f"{_CYCLE}-{day}")
 
     def apply_feeds(batch: DataFrame, _batch_id: int) -> None:
         codes, answers = together(tracked_codes, service.for_many_fetches)

@@ -72,7 +72,7 @@ def physical_plan(rows):
 
 
 def csv_rows(place):
-    """The header and rows of a CSV file or a folder of parts, as a reader outside Spark sees them."""
+    """The header and rows of a CSV file or folder of parts, as a reader outside Spark sees them."""
     parts = []
     for path in sorted(Path(place).glob("part-*.csv")) if Path(place).is_dir() else [Path(place)]:
         with path.open(newline="", encoding="utf-8") as text:

@@ -123,7 +123,8 @@ def test_the_search_widens_for_funds_that_move_independently(spark, funds):
         found = neighbours.nearest_profiles(spark.createDataFrame(table)).toArrow().to_pandas()
     assert len(found.drop_duplicates(["isin", "neighbour_isin"])) == 5 * funds
     # The sixth highest, since each fund is also compared with itself.
-    fifth = np.concatenate([np.partition(part @ moves.T, -6)[:, -6] for part in np.split(moves[:5000], 20)])
+    parts = np.split(moves[:5000], 20)
+    fifth = np.concatenate([np.partition(part @ moves.T, -6)[:, -6].copy() for part in parts])
     checked = found.assign(fund=found["isin"].astype(int)).query("fund < 5000")
     assert (checked.correlation >= fifth[checked.fund] - 0.01).mean() >= 0.9
 
@@ -141,7 +142,8 @@ def test_a_misfiled_fund_is_recorded_as_doubtful(spark, workspace):
     series, funds = walks(spark, 30)
     misfiled = funds.withColumn("fund_type", F.expr("if(isin = 'F0', 'Equity', fund_type)"))
     check_fund_types(workspace, series, misfiled)
-    assert values(workspace.finding("doubtful_fund_types"), "isin", "predicted_type") == [("F0", "Debt")]
+    doubtful = workspace.finding("doubtful_fund_types")
+    assert values(doubtful, "isin", "predicted_type") == [("F0", "Debt")]
 
 
 def test_a_fund_label_does_not_reach_its_own_prediction(spark):

@@ -111,7 +111,7 @@ def test_reports_replace_their_own_date_only(spark, workspace):
 
 
 def test_the_newest_saved_report_becomes_the_current_one(spark, workspace):
-    rows = [(7, "2026-05-12", None, " 2e0 "), (3, "2026-05-12"), (1, "2026-05-11", "2026-05-08", "1")]
+    rows = [(7, "2026-05-12", None, " 2e0 "), (3, "2026-05-12"), (1, "2026-05-11", None, "1")]
     archived = report.archive_saved_reports(workspace, frame(spark, "saved_reports", rows)).rows
     assert values(archived, "run_date", "position", "nav") == [
         (day("2026-05-11"), 1, 1.0), (day("2026-05-12"), 1, None), (day("2026-05-12"), 2, 2.0)
@@ -125,7 +125,8 @@ def test_a_report_from_files_tells_why_entries_are_missing(spark, workspace):
     entries = frame(spark, "master_list", [(number, "ISIN", str(number)) for number in (1, 2, 3)])
     price_files = [("1.csv", "Date,NAV\n2026-01-01,4\n2026-01-02,5\n"), ("2.csv", "Day,Price\n")]
     report.publish_folder_report(workspace, entries, frame(spark, "history_files", price_files))
-    assert [row[:3] for row in csv_rows(workspace.report_path)[1]] == [["2026-01-02", "5.0", "0.25"]]
+    (written,) = csv_rows(workspace.report_path)[1]
+    assert written[:3] == ["2026-01-02", "5.0", "0.25"]
     assert values(workspace.finding("entries_not_reported"), "row_id", "file_statuses") == [
         (2, ["bad_header"]), (3, None)
     ]
@@ -187,11 +188,12 @@ def test_export_round_trips_and_rewrites_only_changed_schemes(spark, workspace,
     assert (folder / "1.csv").stat().st_mtime_ns == untouched.st_mtime_ns
 
 
-def test_an_export_reports_its_own_stale_files_for_as_long_as_they_exist(spark, workspace, tmp_path):
+def test_an_export_reports_its_own_stale_files_while_they_exist(spark, workspace, tmp_path):
     folder = tmp_path / "export"
 
     def stale_after_exporting(*codes):
-        workspace.store.replace(frame(spark, "price_history", [(0, c, "2026-01-01", 1.0) for c in codes]))
+        prices = [(0, code, "2026-01-01", 1.0) for code in codes]
+        workspace.store.replace(frame(spark, "price_history", prices))
         store.export_files(workspace, str(folder))
         return values(workspace.finding("stale_files"))
 

@@ -57,7 +57,7 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark):
 
 
 def test_a_key_that_is_large_only_in_its_output_is_spread(spark):
-    rows = spark.range(3000).selectExpr("id", "CASE WHEN id > 1 THEN 0 WHEN id = 1 THEN 9 END AS name")
+    rows = spark.range(3000).selectExpr("id", "if(id > 1, 0, if(id = 1, 9, NULL)) AS name")
     table = spark.range(40).selectExpr("id AS part", "id % 2 AS name")
     joined = fan_out(rows, table, "name", "left")
     assert values(joined, "id", "part") == values(rows.join(table, "name", "left"), "id", "part")

@@ -53,7 +53,8 @@ def client(tmp_path):
 
 def test_a_download_keeps_the_feed_and_every_attempt(spark, workspace, client, tmp_path):
     entries = frame(spark, "master_list", ENTRIES)
-    services = LiveFeed(spark, FEED_URL, client), LiveHistory(HISTORY_URL, client, workspace.responses)
+    history = LiveHistory(HISTORY_URL, client, workspace.responses)
+    services = LiveFeed(spark, FEED_URL, client), history
     result = refresh.download_day(workspace, entries, RUN_DATE, *services)
 
     starts = [day("2015-12-06"), day("2020-11-28"), day("2025-11-21")]
@@ -106,7 +107,8 @@ def test_attempts_wait_by_the_rule_and_end_at_the_first_success(rule, answers, s
 @pytest.mark.parametrize("lenient_session", ["false", "true"])
 def test_the_client_and_all_queries_accept_the_same_bodies(spark, tmp_path, lenient_session):
     record = '{"date": "2026-01-02", "nav": 1, "nav": 2.5}'
-    repeats = f'{{"a": 1, "a": 2, "data": {{"nav_groups": [{{"historical_records": [7, {record}]}}]}}}}'
+    groups = f'[{{"historical_records": [7, {record}]}}]'
+    repeats = f'{{"a": 1, "a": 2, "data": {{"nav_groups": {groups}}}}}'
     sound = [repeats, '{"data": 3, "data": 4}', '{"a": "é\\n"}']
     endings = [', "end of body"] junk', " junk", "]", ", 1", "{}", ', "x": 1']
     unsound = [body + ending for body in ("{}", repeats) for ending in endings]
@@ -119,7 +121,8 @@ def test_the_client_and_all_queries_accept_the_same_bodies(spark, tmp_path, leni
     with configured(spark, {"spark.sql.variant.allowDuplicateKeys": lenient_session}):
         outcomes = refresh_queries.fetch_outcomes(spark, folder).where("succeeded")
         assert values(outcomes, "response_id", "record_count") == [(0, 2), (1, 0), (2, 0)]
-        assert values(refresh_queries.fetched_prices(spark, folder), "position", "nav") == [(2, 2.5)]
+        prices = refresh_queries.fetched_prices(spark, folder)
+        assert values(prices, "position", "nav") == [(2, 2.5)]
         health = streams.stream_fetch_health(spark, folder)
         assert values(health, "successes", "bad_bodies") == [(3, len(unsound))]
 

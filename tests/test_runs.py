@@ -102,7 +102,8 @@ def test_a_historical_load_records_what_it_leaves_out(workspace, tables, run, op
     assert values(workspace.finding("entries_not_loaded"), "isin", "reason") == [(NEW, "no_code")]
     if options:
         ledger = workspace.finding("committed_batches")
-        assert values(ledger, "batch_no", "rejected", "table_keys") == [(1, 1, 1), (2, 0, 2), (3, 1, 2)]
+        accounts = values(ledger, "batch_no", "rejected", "table_keys")
+        assert accounts == [(1, 1, 1), (2, 0, 2), (3, 1, 2)]
 
 
 def test_a_feed_outage_stops_the_day_unless_it_is_allowed(workspace, run, capsys):

@@ -104,7 +104,8 @@ def test_a_table_is_read_in_key_ranges(spark, connection, prices, monkeypatch):
 
 def test_batches_before_a_failure_stay_and_a_rerun_completes_them(table, prices):
     parts = [prices(NEW, B=5.0, C=3.0), prices(NEW, C=4.0), prices(NEW, C=6.0, D=7.0)]
-    rows = reduce(DataFrame.union, (p.withColumn("batch_no", F.lit(n)) for n, p in enumerate(parts, 1)))
+    numbered = (part.withColumn("batch_no", F.lit(n)) for n, part in enumerate(parts, 1))
+    rows = reduce(DataFrame.union, numbered)
     with closing(table.upsert_batches(rows, 3)) as load:
         assert (next(load), next(load)) == (1, 2)
     assert values(table.read(), "isin", "nav") == [("A1", 1.0), ("B", 5.0), ("C", 4.0)]
@@ -149,7 +150,8 @@ def test_a_labelled_upsert_takes_effect_once(workspace, prices):
 def test_the_store_folds_its_changes_into_the_touched_years_only(spark, workspace, monkeypatch):
     monkeypatch.setattr(batches, "_MAX_ADDED_BATCHES", 2)
     long_ago = day("2020-01-01")
-    workspace.store.replace(frame(spark, "price_history", [(9, "1", d, 1.0) for d in (long_ago, DATE)]))
+    stored = [(9, "1", date, 1.0) for date in (long_ago, DATE)]
+    workspace.store.replace(frame(spark, "price_history", stored))
     for nav in (2.0, 3.0):
         workspace.store.add(frame(spark, DELIVERY, [("1", DATE, nav, "fetch")]))
     workspace.store.add(frame(spark, DELIVERY, [("2", DATE, 4.0, "feed")]))

@@ -57,7 +57,9 @@ MERGER = {
 SPLIT = {
     "master_list": numbered((A, "1"), (B, "2"), (C, "3")),
     "price_history": numbered(
-        *daily("1", 100, 110, 105, 120), *daily("2", 100, 110, 10.5, 12), *daily("3", 10, 100, 10, 12)
+        *daily("1", 100, 110, 105, 120),
+        *daily("2", 100, 110, 10.5, 12),
+        *daily("3", 10, 100, 10, 12),
     ),
 }
 
@@ -66,7 +68,9 @@ CASES = {
     "check_ranges": (
         {
             "fund_navs": numbered(*daily(A, 0, -0.5)),
-            "fund_returns": [{"isin": A, "return_1m": -100, "return_1y": -101, "return_3y_carg": -999}],
+            "fund_returns": [
+                {"isin": A, "return_1m": -100, "return_1y": -101, "return_3y_carg": -999}
+            ],
             "holding_uploads": positions((A, "X", 100), (A, "X", 100.5), (A, "X", None)),
         },
         [
@@ -108,7 +112,11 @@ CASES = {
         [(1, "1", D1, None, None, None), (2, "1", D4, D2, 8, 2), (3, "1", D5, D5, 9, 0)],
     ),
     "feed_scan": (
-        {"feed_lines": numbered(*((D1, t) for t in (" \r", "Title", "1;2", "7;-;R; N;1e1;2-JAN-2026;x")))},
+        {
+            "feed_lines": numbered(
+                (D1, " \r"), (D1, "Title"), (D1, "1;2"), (D1, "7;-;R; N;1e1;2-JAN-2026;x")
+            )
+        },
         [
             (1, D1, "blank", *[None] * 6),
             (2, D1, "title", *[None] * 6),
@@ -132,7 +140,9 @@ CASES = {
     "history_gaps": (
         {
             "price_history": numbered(
-                *daily("1", 1, 1, None, 1, 1), *daily("2", 1, 1, None, 1), *daily("3", 1, None, None, None, 1)
+                *daily("1", 1, 1, None, 1, 1),
+                *daily("2", 1, 1, None, 1),
+                *daily("3", 1, None, None, None, 1),
             )
         },
         [("3", D1, D5, 2)],
@@ -172,7 +182,8 @@ CASES = {
     "category_ranks": (
         {
             "fund_navs": numbered(
-                *((isin, "2024-06-01", 8) for isin in (A, B, C)), (A, D1, 12), (B, D1, 12), (C, D1, 6)
+                *((isin, "2024-06-01", 8) for isin in (A, B, C)),
+                *((isin, D1, nav) for isin, nav in {A: 12, B: 12, C: 6}.items()),
             )
         },
         [
@@ -216,7 +227,10 @@ CASES = {
             (B, "Bank", "Debt", 1, 50, 40),
         ],
     ),
-    "instrument_ownership": ({"holding_uploads": HELD}, [("X", 2, 1, 10, A, 5), ("Y", 1, 1, 2, A, 2)]),
+    "instrument_ownership": (
+        {"holding_uploads": HELD},
+        [("X", 2, 1, 10, A, 5), ("Y", 1, 1, 2, A, 2)],
+    ),
     "master_code_conflicts": (
         {"master_list": numbered((A, "1.0", "a"), (A, "2", "a"), (B, "9", "b")), **MERGER},
         [(1, A, "1", "a", "2", D2)],
@@ -254,7 +268,9 @@ CASES = {
         {
             "master_list": numbered((A, None), (B, None), (C, "3")),
             "price_history": numbered(*daily("1", 4)),
-            "feed_lines": numbered((D2, f"1;{A};-;a;5;2-Jan-2026"), (D5, f"2;{B};-;b;6;5-Jan-2026")),
+            "feed_lines": numbered(
+                (D2, f"1;{A};-;a;5;2-Jan-2026"), (D5, f"2;{B};-;b;6;5-Jan-2026")
+            ),
         },
         [("1", "append", D1, 1, 0, D2, 5), ("3", "full", None, 0, 0, None, None)],
     ),
@@ -307,7 +323,7 @@ def test_a_merged_fund_keeps_its_five_year_return(spark, tmp_path):
 def test_cleared_returns_are_counted(spark, tmp_path):
     tables = {
         "fund_returns": [{"isin": isin, "return_1m": 1} for isin in (A, B, "NONE")],
-        "saved_reports": uploads({"isin": A}, {"isin": "NONE"}, {"isin": C}, run_date=D1, abs_1m="2"),
+        "saved_reports": uploads(*({"isin": i} for i in (A, "NONE", C)), run_date=D1, abs_1m="2"),
     }
     inputs = Inputs(spark, write_tables(tmp_path, tables))
     replaced = sync.replace_returns(inputs.workspace, inputs["saved_reports"], RUN_TIME)
