@@ -1,15 +1,20 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but
-the last return the columns of `docs`; an empty table stays empty.
+the last return the columns of `docs`, extra ones included, whatever their names. Texts of any
+length are processed whole, and an empty table stays empty.
+
+    python corpus_pipeline.py TABLES OUTPUT
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.llm import decontamination, language, line_dedup, near_duplicates, packing
 from fundspark.llm.queries import SEQUENCE_TOKENS, read_corpus_table, word_vocabulary
-from fundspark.session import pin
+from fundspark.session import build_session, pin, pin_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,7 +29,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep only the first occurrence of a line that ten documents share.
 
     A text with many copies thus survives once. Documents that lose all their words go, and
-    `n_chars` follows the new text.
+    `n_chars` follows the new text. Null and empty texts stay; repeated rows count as one document.
     """
     bitmaps = line_dedup.keep_bitmaps(docs, min_documents=10, keep_first=True)
     shortened = line_dedup.remove_lines(docs, bitmaps)
@@ -40,13 +45,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item, in whatever order."""
+    """Drop the documents that hold half of a benchmark item, in whatever order.
+
+    Null and empty texts stay, and so does everything if the benchmark is empty. Ids do not matter.
+    """
     leaks = decontamination.find_leaks(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return decontamination.drop_contaminated(docs, leaks)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its raw ids and its place in a training sequence."""
+    """Each piece of each document, with its raw ids and its place in a training sequence.
+
+    A null or empty text is the end id alone, and a repeated row is packed again.
+    """
     pieces = packing.cut_pieces(docs, word_vocabulary(end_id=0), SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
 
@@ -66,3 +77,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = pin(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_sequences(spark: SparkSession, sf_dir: str, output: str) -> None:
+    """Run the pipeline and write one row per training sequence to the new folder `output`."""
+    with pin_scope(spark):
+        packing.assemble_sequences(run(spark, sf_dir)).write.parquet(output)
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        sys.exit(__doc__)
+    write_sequences(build_session(), *sys.argv[1:])

@@ -67,8 +67,10 @@ def format_conversations(
     A conversation is one row, or one per `part_turns` turns if it has more. Its parts in order
     make up its text, and its repair is still the cheapest for the whole.
 
-    No text is lost. Turns are ordered by `turn` (nulls first), role and text, and a repeated row
-    is another turn. A null or unknown role is relabelled. Turns without an id are one conversation.
+    No text is lost or shortened, and a null one is empty. Turns are ordered by `turn` (nulls
+    first), role and text, and a repeated row is another turn. A null or unknown role is relabelled.
+    Turns without an id are one conversation. Of equally cheap repairs, the one whose roles come
+    first in `ROLES` is taken. Other columns are ignored, and an empty table gives no rows.
     """
     if part_turns < 2:
         raise ValueError("a part must have room for two turns")

@@ -21,7 +21,7 @@ from fundspark.operators.joins import lookup
 from fundspark.session import pin
 
 # Kana and Han are written without spaces, so each of their characters counts as a word.
-_UNSPACED = "぀-ヿ㐀-鿿"
+_UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
 _WORD = re.compile(rf"[^\W_{_UNSPACED}]+|[{_UNSPACED}]")
 _ASCII_WORDS = bytes(byte if chr(byte).isalnum() else 32 for byte in bytes(range(256)).lower())
 # The seed filter has this many 64-bit words, 16 MB, whatever the size of the benchmark.
@@ -49,7 +49,10 @@ def find_leaks(
     """One row per text and leaked item of `benchmark` (`item_id`, `text`); repeats count once.
 
     Columns: the document's `key` and `doc_id`, `item_id`, `coverage` from 0 to 1, and the `tiles`,
-    longest first, whose places count words from 0.
+    longest first, whose places count words from 0. Of equal matches the earliest is tiled.
+
+    Null and empty texts, in either table, match nothing, and an empty table gives no rows. Null
+    ids are returned as they are. A text of any length is searched whole; other columns are ignored.
     """
     items = pin(_items(benchmark, rule))
     item_seeds = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))

@@ -119,7 +119,9 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add `lang_pred` and its `score` from 0 to 1 to every row, from its text alone.
 
     A null text, a text without a letter, and any text under a model without languages get `und`
-    and 0. A tie goes to the language that sorts first.
+    and 0. A tie goes to the language that sorts first. A text of any length is scored whole, and
+    null or repeated ids do not matter. Columns of those two names are replaced, and an empty table
+    gives no rows.
     """
     name = unused_name(documents, "prediction")
     fields = {field: F.col(name)[field] for field in ("lang_pred", "score")}

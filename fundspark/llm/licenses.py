@@ -32,7 +32,9 @@ def find_licenses(
     Passages are each `line`, each `paragraph` of several lines and each `text` of several
     paragraphs, with `place` counting from 0. They are compared in lower case, without punctuation
     and copyright statements. A passage gets its best template with a coefficient of at least
-    `min_percent`; a tie goes to the licence that sorts first. Repeated rows count once.
+    `min_percent`; a tie goes to the licence that sorts first. Repeated rows count once. Null and
+    empty texts and empty tables match nothing, a text of any length is scanned whole, a null id is
+    returned as it is, and other columns are ignored.
 
     `templates` has `license` and `text` and defaults to `standard_templates`. A passage meets only
     the templates whose size allows that coefficient.
@@ -57,7 +59,8 @@ def find_licenses(
 def with_licenses(documents: DataFrame, matches: DataFrame) -> DataFrame:
     """Every row with its sorted `licenses`, and the `best_license` with its `dice`.
 
-    A row without a match, as with a null or empty text, gets an empty list, null and 0.
+    A row without a match, as with a null or empty text, gets an empty list, null and 0. Columns of
+    those three names are replaced.
     """
     found = matches.groupBy("key").agg(
         F.sort_array(F.collect_set("license")).alias("licenses"),

@@ -27,8 +27,9 @@ def keep_bitmaps(
     Texts are split at line feeds. Lines are compared without outer ASCII white space and with A-Z
     in lower case, by a 128-bit hash. Those of at least `min_chars` code points that are found in
     `min_documents` documents go everywhere; with `keep_first`, the earliest by id and position
-    stays. Rows that share an id, or have none, count as one document. See `kept_lines` for the
-    bitmap.
+    stays. Rows that share an id, or have none, count as one document, and repeated rows lose the
+    same lines. A null text is empty, other columns are ignored, and an empty table gives no rows.
+    See `kept_lines` for the bitmap, which has room for any number of lines.
 
     Hashes are range-partitioned together with the document, so even a line that is in every
     document spreads over all tasks.
@@ -63,7 +64,8 @@ def keep_bitmaps(
 def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Every row with only its kept lines as `text`, and with `n_lines` (before) and `n_dropped`.
 
-    A null or empty text is one empty line. A text that loses nothing is returned as it came.
+    A null or empty text is one empty line. A text that loses nothing is returned as it came. Other
+    columns pass through, except that those named like the two counts are replaced.
     """
     joined, name = attach(documents, bitmaps, row_key())
     return joined.withColumns(

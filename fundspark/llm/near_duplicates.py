@@ -34,8 +34,10 @@ def duplicate_groups(
 ) -> DataFrame:
     """Per `doc_id`: `n_shingles`, `component_id` (the least id it reaches), `kept` and `digest`.
 
-    A text without words is linked with nothing. Rows without an id are left out. An id that comes
-    with several texts stands for the one with most shingles, whose hash is `digest`.
+    A null or empty text, or one without words, is linked with nothing; any other is shingled whole.
+    Rows without an id are left out, and a repeated row counts once. An id that comes with several
+    texts stands for the one with most shingles, on a tie the one with the greater hash, `digest`.
+    Other columns are ignored, and an empty table gives no rows.
 
     `block_rows` bounds the documents that one task compares, and changes no result. A bucket with
     more unlike members than that becomes one family untested. A family with more is regrouped by

@@ -37,8 +37,12 @@ def judge_quality(
 
     Beside the columns of `with_measures`, it adds `base_failed` (too short or too repetitive),
     `n_removed_lines`, `n_removed_words`, `depleted`, and `kept` (neither failed nor depleted).
-    Rows without a host share one. Rows that share an id, or have none, count as one document, but
-    each is judged on its own text. Texts pass a shuffle only if a text column is selected.
+    Texts pass a shuffle only if a text column is selected.
+
+    A null or empty text has no words and fails; any other is measured whole, and a value exactly
+    at a limit passes. Rows without a host share one. Rows that share an id, or have none, count as
+    one document, but each is returned and judged on its own text. Columns named like the added
+    ones are replaced, and an empty table gives no rows.
     """
     host = F.col(host) if isinstance(host, str) else host
     key = unused_name(documents, "hosted_key")

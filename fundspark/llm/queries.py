@@ -125,3 +125,17 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     token_store.write_store(read_corpus_table(spark, folder), store, vocabulary)
     checksum = ids_checksum(F.col("ids"), vocabulary.id_type).alias("ids_crc32")
     return token_store.read_store(spark, store).select("doc_id", "start", "n_tokens", checksum)
+
+
+ALL = (
+    near_duplicate_groups,
+    deduplicated_lines,
+    packed_pieces,
+    quality_verdicts,
+    shard_assignments,
+    benchmark_contamination,
+    predicted_languages,
+    document_licenses,
+    formatted_conversations,
+    stored_tokens,
+)

@@ -2,6 +2,10 @@
 
 A record's slot follows from its content and never changes. A stored, versioned map gives each slot
 a shard, and rebalancing edits that map, so only the records of the edited slots move.
+
+Every row gets a shard, also one that is repeated or has a null id or text. A row is never cut, so
+one that outweighs a fair share leaves its shard that much fuller. Ties go to the lowest slot and
+shard. Columns named like added ones are replaced, and an empty table still gets an even map.
 """
 
 import json

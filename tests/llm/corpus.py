@@ -27,8 +27,8 @@ ODD_TEXTS = [
     "two  words",
     "two\nwords\n",
     "Élan élan ÉLAN İ ß",
-    "no break here \x1c \x00 \x85",
-    "\U0001d4b3 \U0001f600 é ́x 漢字かな",
+    "no\u00a0break\u2028here \x1c \x00 \x85",
+    "\U0001d4b3 \U0001f600 e\u0301 \u0301x 漢字かな",
     "12345 !!! <|endoftext|> it's #*$%&|<>",
     "same same same same same same",
 ]

@@ -48,4 +48,6 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, tmp
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_table(tmp_path, "documents", DOCUMENTS, [])
     write_table(tmp_path, "benchmark", BENCHMARK, [(1, prose("item"))])
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    corpus_pipeline.write_sequences(spark, str(tmp_path), str(tmp_path / "sequences"))
+    written = spark.read.parquet(str(tmp_path / "sequences"))
+    assert written.isEmpty() and "ids" in written.columns

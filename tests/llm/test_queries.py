@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundspark.llm import queries, statements
+from fundspark.llm.__main__ import main
 from tests.llm.corpus import BENCHMARK, DOCUMENTS, by_id, records, write_table
 from tests.support import COMPILED, assert_same_table, configured, values
 
@@ -16,23 +17,13 @@ STATED = {
     queries.deduplicated_lines: statements.DEDUPLICATED_LINES,
     queries.quality_verdicts: statements.QUALITY_VERDICTS,
 }
-ALL = [
-    *STATED,
-    queries.packed_pieces,
-    queries.shard_assignments,
-    queries.benchmark_contamination,
-    queries.predicted_languages,
-    queries.document_licenses,
-    queries.formatted_conversations,
-    queries.stored_tokens,
-]
 
 
 def run_all(spark, folder):
     """Every query's result, several at a time because each leaves most cores idle."""
     with ThreadPoolExecutor(4) as pool:
-        tables = pool.map(lambda query: query(spark, folder).toArrow(), ALL)
-        return dict(zip(ALL, map(spark.createDataFrame, tables)))
+        tables = pool.map(lambda query: query(spark, folder).toArrow(), queries.ALL)
+        return dict(zip(queries.ALL, map(spark.createDataFrame, tables)))
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +75,21 @@ def test_exactly_the_documents_with_a_benchmark_item_are_marked(results, sample,
     assert leaking == {row["doc_id"] for row in found if row["contaminated"]} != set()
 
 
+def test_shards_are_even_and_hold_every_document_once(results, sample):
+    found = results[queries.shard_assignments]
+    texts = sorted((doc_id, row["text"].encode()) for doc_id, row in sample.items())
+    expected = [(doc_id, len(text) + 1, zlib.crc32(text)) for doc_id, text in texts]
+    assert values(found, "doc_id", "size", "text_crc32") == expected
+    sizes = [size for _, size in values(found.groupBy("shard").sum("size"))]
+    assert len(sizes) == 8 and max(sizes) < 1.01 * min(sizes)
+
+
+def test_the_command_line_saves_a_result(spark, results, sample_folder, tmp_path):
+    output = str(tmp_path / "chats")
+    main(["formatted_conversations", "--tables", sample_folder, "--output", output])
+    assert values(spark.read.parquet(output)) == values(results[queries.formatted_conversations])
+
+
 def test_empty_tables_give_empty_results_with_the_usual_columns(spark, results, tmp_path):
     write_table(tmp_path, "documents", DOCUMENTS, [])
     write_table(tmp_path, "benchmark", BENCHMARK, [])

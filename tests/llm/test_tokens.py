@@ -8,7 +8,7 @@ from fundspark.llm.queries import word_vocabulary
 from tests.llm.corpus import ODD_TEXTS, prose
 
 LATIN = st.text(st.characters(max_codepoint=0x17F))
-TRICKY = st.text("aAsté'.,!? \ń İſ1<|>")
+TRICKY = st.text("aAsté'.,!? \n\u0301\u00a0İſ1<|>")
 
 
 @pytest.fixture(scope="module")
