@@ -2,6 +2,7 @@
 
 import datetime as dt
 import posixpath
+import re
 import uuid
 from collections.abc import Sequence
 from contextlib import closing
@@ -81,6 +82,6 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """`path` with the scheme and folder that Spark would resolve it against."""
+    """`path` as Spark would resolve it, in the form that PyArrow's file systems take."""
     system, location = locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub(r"\As3a://", "s3://", system.makeQualified(location).toUri().toASCIIString())

@@ -53,7 +53,7 @@ def write_files(contents: DataFrame, folder: str) -> DataFrame:
     is moved into place only when whole, and a task that runs again writes the same bytes.
     """
     files.touch(contents.sparkSession, f"{folder}/_EXPORT")
-    uri = files.full_uri(contents.sparkSession, folder).replace("s3a://", "s3://", 1)
+    uri = files.full_uri(contents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)
