@@ -10,6 +10,7 @@ from unittest import mock
 import pyarrow.parquet as pq
 import pytest
 
+from fundspark.functions.horizons import HORIZONS
 from fundspark.operators import returns as figures
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import SERIES_KEY
@@ -59,9 +60,9 @@ def expected(awkward_folder):
     return lambda name: run_sql(awkward_folder, sql.statement(name))
 
 
-def stop_and_resume(start, owner, write):
-    """Stop the stream just after its second write, before Spark knows of it, and run it again."""
-    with failing(owner, write, after_calls=1, once_done=True):
+def stop_and_resume(start, owner, write, writes_per_batch=1):
+    """Stop the stream after a write of its second batch, before Spark knows of it, and resume."""
+    with failing(owner, write, after_calls=writes_per_batch, once_done=True):
         start().awaitTermination()
     resumed = start()
     resumed.awaitTermination()
@@ -113,7 +114,7 @@ def test_returns_refresh_with_later_arrivals_delivered_first(
             workspace, prices, inputs["master_list"], inputs["funds"]
         )
 
-    stop_and_resume(start, ParquetTable, "upsert")
+    stop_and_resume(start, ParquetTable, "upsert", writes_per_batch=2)
     assert_same_table(
         workspace.table(returns.LIVE_RETURNS).read(), expected("stream_returns_refresh")
     )
@@ -142,7 +143,8 @@ def test_one_more_day_for_many_schemes_reads_few_months(spark, workspace, tmp_pa
             returns.start_returns_refresh(workspace, prices, entries, entries).awaitTermination()
 
     read = spy.call_args.args[0]
-    assert read.count() < 0.08 * len(codes) * len(days)
+    # Of 146 months, at most one for each horizon and one for the last price.
+    assert read.selectExpr("trunc(nav_date, 'month')").distinct().count() <= len(HORIZONS) + 1
     assert "GreaterThanOrEqual(partition," in physical_plan(read)
     from_all = figures.current_returns(Inputs(spark, str(tmp_path))["price_history"], entries)
     assert values(workspace.table(returns.LIVE_RETURNS).read().drop("isin")) == values(from_all)
