@@ -104,6 +104,13 @@ def pin_scope(spark: SparkSession, keep: bool = False) -> Iterator[None]:
             system.delete(location, True)
 
 
+def pin_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Pin what `compute` returns, and remove the tables that it pinned on the way there."""
+    callers_scope = copy_context()
+    with pin_scope(spark):
+        return callers_scope.run(pin, compute())
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
     """An unused path in the checkpoint folder; what the block writes there is then removed."""

@@ -5,7 +5,14 @@ from urllib.parse import urlsplit
 import pytest
 
 from fundspark.errors import JobStopped
-from fundspark.session import CHECKPOINT_SETTING, pin, pin_scope, scratch_path, together
+from fundspark.session import (
+    CHECKPOINT_SETTING,
+    pin,
+    pin_result,
+    pin_scope,
+    scratch_path,
+    together,
+)
 
 
 def folder_of(pinned):
@@ -25,6 +32,19 @@ def test_a_scope_removes_only_what_was_pinned_for_it(spark):
     assert [path.exists() for path in (earlier, kept, *temporary)] == [True, True, False, False]
 
 
+def test_a_pinned_result_outlives_its_steps_but_not_the_callers_scope(spark):
+    steps = []
+
+    def compute():
+        steps.append(folder_of(numbers := pin(spark.range(3))))
+        return numbers.where("id > 0")
+
+    with pin_scope(spark):
+        result = pin_result(spark, compute)
+        assert result.count() == 2 and not steps[0].exists()
+    assert not folder_of(result).exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobStopped, match=CHECKPOINT_SETTING):
