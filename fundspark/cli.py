@@ -158,6 +158,11 @@ def onboard(call: Invocation) -> JobResult:
     )
 
 
+def retry(call: Invocation) -> JobResult:
+    """Ask again for the requests that failed, and fill the holes that they left."""
+    return refresh.retry_failed_requests(call.workspace, call.service())
+
+
 def redownload(call: Invocation) -> JobResult:
     """Replace the whole price store with a fresh download."""
     entries, keep_if_empty = complete_master(call).rows, call.options.keep_if_empty
@@ -321,6 +326,7 @@ def build_parser() -> argparse.ArgumentParser:
         add = command(name, handler)
         add("--allow-feed-outage", action="store_true", help="go on with the last feed kept")
     command("onboard", onboard)
+    command("retry", retry)
     add = command("redownload", redownload)
     add("--keep-if-empty", action="store_true", help="keep the store if no price comes at all")
     command("report", publish_report)("--from-folder", help="a folder of per-scheme CSV files")

@@ -34,6 +34,17 @@ def lines_of(feeds: DataFrame) -> DataFrame:
     )
 
 
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Number the lines of a scan of text files, by `file_block_start` and their turn in the task.
+
+    Lines that have ids already keep them.
+    """
+    if "line_id" in lines.columns:
+        return lines
+    split = f"CAST(file_block_start AS decimal(16)) * {1 << 63}"
+    return lines.withColumn("line_id", F.expr(f"{split} + monotonically_increasing_id()"))
+
+
 def on_date(rows: DataFrame, feed_date: dt.date | None) -> DataFrame:
     """The lines or quotes of one feed."""
     return rows.where(F.col("feed_date") == date_literal(feed_date))

@@ -1,10 +1,12 @@
 """Jobs that bring prices into the store from the feed and the history service."""
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundspark.errors import JobStopped
 from fundspark.functions.values import valid_code
 from fundspark.operators import feed, master, responses, routing
 from fundspark.operators.joins import lookup
@@ -16,6 +18,9 @@ from fundspark.session import pin, pin_and_measure, together
 from fundspark.sources.remote import FeedService, HistoryService, LiveHistory
 from fundspark.workspace import Workspace
 
+# The finding in which the daily cycle keeps its failed requests, by `feed_date`.
+FAILURES_BY_FEED = "failed_requests_by_feed"
+
 
 def gather_prices(routes: DataFrame, service: HistoryService) -> tuple[DataFrame, DataFrame]:
     """Follow pinned routes. Gives the new prices with their `source`, and the failed requests."""
@@ -110,6 +115,26 @@ def follow_routes(
     return JobResult(written, {**counts, "prices_written": written.count()})
 
 
+def retry_failed_requests(workspace: Workspace, service: HistoryService) -> JobResult:
+    """Ask again for the recorded failures, and add the prices for dates that the store lacks.
+
+    A refresh never returns to a failed range once a later price has arrived. Requests that fail
+    again are recorded as "requests_still_failing".
+    """
+    names = [name for name in ("failed_requests", FAILURES_BY_FEED) if workspace.has_finding(name)]
+    if not names:
+        raise JobStopped("no refresh has recorded its failed requests yet")
+    as_range = ["scheme_code", "from_date AS fetch_from", "to_date AS fetch_to"]
+    ranges = (workspace.finding(name).selectExpr(*as_range) for name in names)
+    outcomes = pin(service.fetch(reduce(DataFrame.union, ranges).distinct()))
+    fetched = pin(responses.fetched_series(outcomes))
+    stored = prices_on(workspace.store.deliveries(), fetched)
+    missing = fetched.join(stored, SERIES_KEY, "left_anti").withColumn("source", F.lit("fetch"))
+    written = workspace.store.add(missing)
+    counts = workspace.record(requests_still_failing=responses.failures(outcomes))
+    return JobResult(written, {**counts, "prices_written": written.count()})
+
+
 def redownload_history(
     workspace: Workspace,
     entries: DataFrame,

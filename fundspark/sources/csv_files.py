@@ -2,8 +2,8 @@
 
 Both are sorted and written in parallel. For a path that names a file, because it is one or ends in
 `.csv`, the parts are then joined into that file. Any other path becomes a folder of parts whose
-names follow the order of the rows, which is the form for lists too large for one reader. Both forms
-are read by column name.
+names follow the order of the rows. Both forms are read by column name, and in parallel unless a
+cell has a line break, which leaves no safe place to split a file.
 """
 
 import datetime as dt
@@ -13,13 +13,12 @@ from collections.abc import Mapping, Sequence
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
 from fundspark.functions.horizons import MEASURES
 from fundspark.functions.values import date_literal
-from fundspark.operators.ordering import total_across_slices
 from fundspark.session import pin, scratch_folder
 from fundspark.sources import files
 
@@ -42,7 +41,7 @@ _WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
+_READ_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
 
 
 def _under_headers(headers: Mapping[str, str]) -> list[str]:
@@ -73,7 +72,8 @@ def _open(spark: SparkSession, path: str, what: str) -> DataFrame:
     if not files.exists(spark, path):
         raise JobStopped(f"there is no {what} at {path}")
     try:
-        cells = spark.read.options(**_READ_OPTIONS).csv(path)
+        open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+        cells = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=open_quotes.count() > 0)
     except (PySparkException, Py4JJavaError) as error:
         raise JobStopped(f"cannot read the {what} at {path}") from error
     if "ISIN" not in cells.columns:
@@ -88,25 +88,30 @@ def _by_name(cells: DataFrame, headers: Mapping[str, str]) -> list[str]:
     ]
 
 
-def _in_file_order(cells: DataFrame, headers: Mapping[str, str]) -> DataFrame:
-    """The named columns as text, with a `row_id` that counts through the files in name order."""
-    # Quoted line breaks make a file unsplittable, so one task streams it from top to bottom.
-    if len(cells.inputFiles()) == 1:
-        numbered = cells.selectExpr("monotonically_increasing_id() + 1 AS row_id", "*")
-        return numbered.selectExpr("row_id", *_by_name(cells, headers)).repartition("row_id")
-    placed = cells.selectExpr(
-        *_by_name(cells, headers),
-        "_metadata.file_name AS slice",
-        "monotonically_increasing_id() AS place",
+def _in_file_order(cells: DataFrame, headers: Mapping[str, str], *within: str) -> DataFrame:
+    """The named columns as text, pinned, with a `row_id` that counts the rows from 1 in order."""
+    placed = pin(
+        cells.selectExpr(
+            *within,
+            *_by_name(cells, headers),
+            "struct(_metadata.file_path, _metadata.file_block_start) AS split",
+            "monotonically_increasing_id() AS place",
+        )
+    )
+    # A split is read from top to bottom, so its places are consecutive and need only be shifted.
+    so_far = F.sum("size").over(Window.partitionBy(*within).orderBy("split"))
+    shifts = (
+        placed.groupBy(*within, "split")
+        .agg(F.count("*").alias("size"), F.max("place").alias("last"))
+        .select("split", (so_far - F.col("last")).alias("shift"))
     )
-    numbered = total_across_slices(placed, "row_id", F.lit(1), ["place"], [])
-    return numbered.select("row_id", *headers)
+    return placed.join(shifts, "split").selectExpr(*within, "place + shift AS row_id", *headers)
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
     """The master list, pinned so that its file may be replaced. The code column may be absent."""
     _finish_stopped_swap(spark, path.rstrip("/"))
-    return pin(_in_file_order(_open(spark, path, "master list"), MASTER_HEADERS))
+    return _in_file_order(_open(spark, path, "master list"), MASTER_HEADERS)
 
 
 def write_master(entries: DataFrame, path: str, order: Sequence[Column | str]) -> None:
@@ -179,16 +184,5 @@ def archived_dates(spark: SparkSession, archive: str) -> list[dt.date]:
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Every archived report's rows with their `position` from 1, and their cells as text."""
     cells = _open(spark, archive, "report archive")
-    # One task streams a file, so the rows of a report get consecutive numbers.
-    placed = pin(
-        cells.selectExpr(
-            "date(run_date) AS run_date",
-            "monotonically_increasing_id() AS place",
-            *_by_name(cells, REPORT_HEADERS),
-        )
-    )
-    # There is at most one start per calendar day.
-    starts = placed.groupBy("run_date").agg(F.min("place").alias("start"))
-    return placed.join(F.broadcast(starts), "run_date").selectExpr(
-        "run_date", "place - start + 1 AS position", *REPORT_HEADERS
-    )
+    dated = _in_file_order(cells, REPORT_HEADERS, "run_date")
+    return dated.selectExpr("date(run_date) AS run_date", "row_id AS position", *REPORT_HEADERS)

@@ -19,7 +19,10 @@ _BATCH_BITS = 36
 
 
 class Table(Protocol):
-    """A keyed table. Each change applies wholly or not at all, and takes one row per key."""
+    """A keyed table. Each change takes one row per key, and applies wholly or not at all.
+
+    Only prices that go to a relational database are committed batch by batch instead.
+    """
 
     def read(self) -> DataFrame:
         """The table's rows."""

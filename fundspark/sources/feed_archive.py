@@ -31,24 +31,26 @@ def stream_feed_files(
     """A stream of the lines of feeds that arrive in `folder`, such as `prices-2026-06-01.txt`.
 
     Each file is one whole feed and is dated by its name. `files_per_batch` bounds a batch, taking
-    the files in the order in which they arrived.
+    the files in the order in which they arrived. Large files are read in parallel, so the lines get
+    their ids only within a batch, from `feed.with_line_ids`.
     """
     reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _dated_lines(reader.text(folder, wholetext=True, pathGlobFilter=_DATED_NAME))
+    return _dated_lines(reader.text(folder, lineSep="\n", pathGlobFilter=_DATED_NAME))
 
 
 def newest_feed_file(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the feed with the latest date among those that have arrived in `folder`."""
     names = fnmatch.filter(files.names_in(spark, folder), _DATED_NAME)
     ending = max(name[-_DATE_FROM_END:] for name in names)
-    return _dated_lines(spark.read.text(folder, wholetext=True, pathGlobFilter=f"*{ending}"))
+    texts = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{ending}")
+    return feed.with_line_ids(_dated_lines(texts))
 
 
 def _dated_lines(texts: DataFrame) -> DataFrame:
     feed_date = f"date(substr(_metadata.file_name, -{_DATE_FROM_END}, 10)) AS feed_date"
-    return feed.lines_of(texts.selectExpr(feed_date, "value AS body"))
+    return texts.selectExpr(feed_date, "_metadata.file_block_start", "value AS line_text")
 
 
 class FeedArchive:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundspark.operators import feed, master, routing
 from fundspark.operators.ordering import distinct_dates, newest_date
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
-from fundspark.plans.refresh import gather_prices
+from fundspark.plans.refresh import FAILURES_BY_FEED, gather_prices
 from fundspark.session import pin, together
 from fundspark.sources.batches import BatchFolder
 from fundspark.sources.remote import HistoryService
@@ -25,9 +25,6 @@ from fundspark.workspace import Workspace
 _INGEST = "feed_ingest"
 _CYCLE = "daily_cycle"
 
-# The finding in which the daily cycle keeps its failed requests, by `feed_date`.
-FAILURES_BY_FEED = "failed_requests_by_feed"
-
 
 def completed_codes(entries: DataFrame, lines: DataFrame) -> DataFrame:
     """The codes to track: the master list's, the missing ones filled from the newest feed."""
@@ -51,7 +48,7 @@ def backfill_requests(workspace: Workspace) -> BatchFolder:
 
 
 def _tracked_quotes(lines: DataFrame, codes: DataFrame) -> DataFrame:
-    return pin(feed.quotes(lines).join(codes, "scheme_code", "left_semi"))
+    return pin(feed.quotes(feed.with_line_ids(lines)).join(codes, "scheme_code", "left_semi"))
 
 
 def start_ingest(

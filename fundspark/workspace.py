@@ -88,6 +88,9 @@ class Workspace:
         writes = (partial(self._write_finding, name, rows) for name, rows in findings.items())
         return dict(zip(findings, together(*writes), strict=True))
 
+    def has_finding(self, name: str) -> bool:
+        return files.exists(self.spark, self._finding_path(name))
+
     def finding(self, name: str) -> DataFrame:
         """Rows that a job set aside for a person to look at, such as "failed_requests"."""
         return self.spark.read.parquet(self._finding_path(name))

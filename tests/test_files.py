@@ -3,12 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
+from fundspark.operators import feed as feed_text
 from fundspark.operators import history_files
 from fundspark.plans import master, report, store
 from fundspark.sources import csv_files, feed_archive, files, history_folder
-from tests.support import csv_rows, day, failing, frame, values
+from tests.support import configured, csv_rows, day, failing, frame, values
 
 PRICES = "scheme_code string, nav_date date, nav double, source string"
 FEED = [
@@ -68,6 +70,20 @@ def test_a_list_written_by_several_tasks_reads_back_in_order(spark, tmp_path):
     assert sorted(tmp_path.iterdir()) == [folder, file]
 
 
+def test_large_lists_and_feeds_are_read_by_several_tasks_in_order(spark, tmp_path):
+    numbers = range(1, 301)
+    (tmp_path / "list.csv").write_text("ISIN\r\n" + "".join(f'"a, ""{n}"""\r\n' for n in numbers))
+    quotes = "".join(f"{n % 2};-;-;Fund;{n};1-Jun-2026\r\n" for n in numbers)
+    (tmp_path / "prices-2026-06-01.txt").write_text(quotes)
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        entries = csv_files.read_master(spark, str(tmp_path / "list.csv"))
+        assert len(entries.inputFiles()) > 3
+        assert values(entries, "row_id", "isin") == [(n, f'a, "{n}"') for n in numbers]
+        lines = feed_archive.newest_feed_file(spark, str(tmp_path))
+        assert lines.select(F.spark_partition_id()).distinct().count() > 3
+        assert values(feed_text.quotes(lines), "nav") == [(299.0,), (300.0,)]
+
+
 @pytest.mark.parametrize(("renames", "isin"), [(0, "OLD"), (1, "NEW")])
 def test_a_list_survives_a_stop_while_it_is_replaced(spark, workspace, renames, isin):
     def write(isin):

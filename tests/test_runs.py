@@ -9,11 +9,11 @@ from pyspark.errors import PySparkException
 
 from fundspark import cli
 from fundspark.plans import sync
+from fundspark.plans.refresh import FAILURES_BY_FEED
 from fundspark.schemas import FUNDS, HOLDINGS, PRICES
 from fundspark.session import no_rows
 from fundspark.sources import csv_files
 from fundspark.sources.jdbc import embedded_database
-from fundspark.streaming.feeds import FAILURES_BY_FEED
 from fundspark.workspace import Workspace
 from tests.support import csv_rows, day, deliver, failing, values
 
@@ -211,6 +211,13 @@ def test_the_daily_cycle_fills_blank_codes_and_keeps_every_failure(workspace, ta
         (day("2026-06-01"), "2", day("2020-01-01"))
     ]
 
+    records = [{"date": "2020-03-02", "nav": 7}, {"date": "2026-06-01", "nav": 99}]
+    body = json.dumps({"data": {"nav_groups": [{"historical_records": records}]}})
+    deliver(tables, "api_responses", [(3, "2", "2020-01-01", "2020-12-31", None, 200, body)])
+    assert run("retry") == 0
+    mended = workspace.store.series().where("scheme_code = '2'")
+    assert values(mended, "nav") == [(7.0,), (20.0,), (25.0,), (26.0,)]
+
 
 def test_derived_tables_are_published_by_their_commands(tables, run, capsys):
     for name in ("factsheet_uploads", "holding_uploads"):

@@ -2,6 +2,7 @@
 
 import datetime as dt
 from contextlib import closing
+from dataclasses import replace
 from functools import reduce
 from pathlib import Path
 
@@ -124,6 +125,14 @@ def test_a_refused_row_undoes_its_own_batch_only(connection, prices):
     assert values(table.read(), "isin", "nav") == [("A1", 1.0), ("B", 5.0)]
 
 
+def test_a_plain_price_upsert_also_commits_as_it_goes(connection, prices):
+    connection.execute(f'CREATE UNIQUE INDEX no_equal_navs ON {TABLE_NAMES[PRICES.name]} ("nav")')
+    table = replace(connection, batch_size=2).table(PRICES)
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        table.upsert(prices(NEW, B=5.0, C=3.0, D=4.0, E=1.0).coalesce(1))
+    assert values(table.read(), "isin", "nav") == [("A1", 1.0), ("B", 5.0), ("C", 3.0)]
+
+
 def test_one_day_rewrites_one_month_and_reading_needs_no_shuffle(spark, workspace, prices):
     table = workspace.table(PRICES)
     days = [DATE + dt.timedelta(offset) for offset in range(-700, 40)]
