@@ -90,7 +90,7 @@ class Invocation:
         """The lines of the run date's feed, which is obtained only if it is not landed yet."""
         archive, day = self.workspace.feeds, self.run_date
         if not archive.has(day):
-            archive.land(self.feed_service().download(day).lines)
+            archive.land(self.feed_service().download(day).lines, [day])
         return archive.read([day])
 
     def live_history(self) -> remote.LiveHistory:

@@ -68,7 +68,8 @@ def backfill_codes(master: DataFrame, lines: DataFrame) -> DataFrame:
 
     A stored code is never changed, even if the feed disagrees.
     """
-    listed = feed.isin_codes(lines).selectExpr("isin", "scheme_code AS listed_code")
+    last_code = F.expr("max_by(scheme_code, struct(feed_date, line_id)) AS listed_code")
+    listed = feed.isin_fields(lines).groupBy(listed_isin("isin").alias("isin")).agg(last_code)
     return (
         master.withColumn("stored_code", valid_code("scheme_code"))
         .transform(lookup, listed, "isin", "left")
@@ -111,15 +112,20 @@ def isin_links(master: DataFrame) -> DataFrame:
 
 def entries_without_prices(master: DataFrame, priced_codes: DataFrame) -> DataFrame:
     """The entries that reports and loads skip, with the `reason` "no_code" or "no_history"."""
-    return (
-        master.withColumn("scheme_code", valid_code("scheme_code"))
-        .transform(
-            lookup, priced_codes.select("scheme_code").distinct(), "scheme_code", "left_anti"
-        )
-        .selectExpr(
-            "row_id", *ENTRY_COLUMNS, "if(scheme_code IS NULL, 'no_code', 'no_history') AS reason"
-        )
-    )
+    coded = master.withColumn("scheme_code", valid_code("scheme_code"))
+    priced = priced_codes.select("scheme_code").distinct()
+    return _as_skipped(lookup(coded, priced, "scheme_code", "left_anti"))
+
+
+def entries_not_in(master: DataFrame, report: DataFrame) -> DataFrame:
+    """The entries without a row in `report`, with a `reason` as above."""
+    missing = master.join(report, "row_id", "left_anti")
+    return _as_skipped(missing.withColumn("scheme_code", valid_code("scheme_code")))
+
+
+def _as_skipped(entries: DataFrame) -> DataFrame:
+    reason = "if(scheme_code IS NULL, 'no_code', 'no_history') AS reason"
+    return entries.selectExpr("row_id", *ENTRY_COLUMNS, reason)
 
 
 def new_entries(rebuilt: DataFrame, master: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ from fundspark.session import pin
 
 
 def newest_date(rows: DataFrame, column: str) -> dt.date | None:
-    return rows.agg(F.max(column)).first()[0]
+    newest = rows.select(column).orderBy(F.desc(column)).first()
+    return newest[0] if newest else None
 
 
 def distinct_dates(rows: DataFrame, column: str) -> list[dt.date]:

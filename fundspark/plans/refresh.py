@@ -3,7 +3,7 @@
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
@@ -59,7 +59,7 @@ def download_day(
     feed_download = None
     if not workspace.feeds.has(run_date):
         feed_download = feeds.download(run_date)
-        workspace.feeds.land(feed_download.lines)
+        workspace.feeds.land(feed_download.lines, [run_date])
     lines = workspace.feeds.read([run_date])
     routes = plan_routes(workspace, master.backfill_codes(entries, lines), lines, run_date, rules)
     stored = history.download(routing.fetch_ranges(routes))
@@ -108,11 +108,12 @@ def follow_routes(
     """
     prices, failed = gather_prices(routes, service)
     uncoded = entries.where(valid_code("scheme_code").isNull())
+    tally = Observation()
     written, counts = together(
-        lambda: workspace.store.add(prices, run_date),
+        lambda: workspace.store.add(prices, run_date, tally=tally),
         lambda: workspace.record(entries_without_code=uncoded, failed_requests=failed),
     )
-    return JobResult(written, {**counts, "prices_written": written.count()})
+    return JobResult(written, counts | tally.get)
 
 
 def retry_failed_requests(workspace: Workspace, service: HistoryService) -> JobResult:

@@ -29,7 +29,7 @@ def publish_report(workspace: Workspace, entries: DataFrame, run_date: dt.date)
     """
     figures = returns.current_returns(workspace.store.deliveries(), entries)
     report, counts = pin_and_measure(returns.report(entries, figures), report_rows=F.count("*"))
-    left_out = master.entries_without_prices(entries, report)
+    left_out = master.entries_not_in(entries, report)
 
     def write() -> None:
         if counts["report_rows"]:
@@ -95,9 +95,7 @@ def publish_folder_report(workspace: Workspace, entries: DataFrame, files: DataF
         .groupBy("scheme_code")
         .agg(F.sort_array(F.collect_set("status")).alias("file_statuses"))
     )
-    left_out = lookup(
-        master.entries_without_prices(entries, report), statuses, "scheme_code", "left"
-    )
+    left_out = lookup(master.entries_not_in(entries, report), statuses, "scheme_code", "left")
     counts |= workspace.record(entries_not_reported=left_out)
     return JobResult(report, counts, published=counts["report_rows"] > 0)
 

@@ -1,6 +1,6 @@
 """Jobs that maintain the price store: import, export, compaction and repair."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundspark.operators import audit, feed, history_files, responses, series
@@ -28,10 +28,11 @@ def quarantine_files(workspace: Workspace, files: DataFrame) -> JobResult:
 def import_files(workspace: Workspace, files: DataFrame) -> JobResult:
     """Add the prices of all sound files to the store, each with its file name as the `source`."""
     prices = history_files.to_series(files).withColumnRenamed("file_name", "source")
+    tally = Observation()
     judged, written = together(
-        lambda: quarantine_files(workspace, files), lambda: workspace.store.add(prices)
+        lambda: quarantine_files(workspace, files), lambda: workspace.store.add(prices, tally=tally)
     )
-    return JobResult(written, {**judged.counts, "prices_written": written.count()})
+    return JobResult(written, judged.counts | tally.get)
 
 
 def export_files(workspace: Workspace, folder: str) -> JobResult:

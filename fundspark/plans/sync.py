@@ -15,7 +15,7 @@ from fundspark.operators.ordering import distinct_dates
 from fundspark.plans.result import JobResult
 from fundspark.schemas import TableSpec
 from fundspark.session import pin, pin_and_measure, together
-from fundspark.sources.database import Database
+from fundspark.sources.database import Database, Dates
 from fundspark.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -27,9 +27,11 @@ def _stamped(rows: DataFrame, columns: tuple[str, ...], run_time: dt.datetime) -
     return rows.withColumns(dict.fromkeys(columns, time_literal(run_time)))
 
 
-def upsert_prices(database: Database, prices: DataFrame, run_time: dt.datetime) -> None:
+def upsert_prices(
+    database: Database, prices: DataFrame, run_time: dt.datetime, months: Dates | None = None
+) -> None:
     """Insert new prices; on a stored ISIN and date only the price changes, not its timestamps."""
-    database.prices.upsert(_stamped(prices, _PRICE_STAMPS, run_time))
+    database.prices.upsert(_stamped(prices, _PRICE_STAMPS, run_time), dates=months)
 
 
 def upsert_returns(
@@ -42,11 +44,19 @@ def upsert_returns(
 
 def validate_reports(workspace: Workspace, reports: DataFrame) -> JobResult:
     """Judge report rows for both loads, and record the rejected ones as "rejected_report_rows"."""
+    return _validate(workspace, reports)[0]
+
+
+def _validate(workspace: Workspace, reports: DataFrame) -> tuple[JobResult, Dates]:
+    """Also gives the months of the accepted prices."""
     judged, counts = pin_and_measure(
-        loading.judge_reports(reports, workspace.database.funds.read()), report_rows=F.count("*")
+        loading.judge_reports(reports, workspace.database.funds.read()),
+        report_rows=F.count("*"),
+        months=F.expr("collect_set(if(prices_reason IS NULL, trunc(nav_date, 'month'), NULL))"),
     )
+    months = counts.pop("months")
     counts |= workspace.record(rejected_report_rows=loading.report_rejects(judged))
-    return JobResult(judged, counts, published=counts["report_rows"] > 0)
+    return JobResult(judged, counts, published=counts["report_rows"] > 0), months
 
 
 def sync_daily(
@@ -57,18 +67,18 @@ def sync_daily(
     Several reports are merged into one load. With `one_by_one` each is committed by itself, oldest
     first, so that an error keeps those before it; the tables end up the same.
     """
-    validated = validate_reports(workspace, reports)
+    validated, months = _validate(workspace, reports)
     if not validated.published:
         log.warning("there is no report to load")
         return validated
     judged = validated.rows
     stats = loading.report_load_stats(judged, workspace.database.returns.read()).drop("run_date")
-    totals = stats.agg(*(F.sum(name).alias(name) for name in stats.columns)).first().asDict()
+    totals = {name: sum(per_report) for name, per_report in stats.toArrow().to_pydict().items()}
     loads = [judged]
     if one_by_one:
         loads = [judged.where(judged.run_date == day) for day in distinct_dates(judged, "run_date")]
     for rows in loads:
-        upsert_prices(workspace.database, loading.report_prices(rows), run_time)
+        upsert_prices(workspace.database, loading.report_prices(rows), run_time, months)
         upsert_returns(workspace.database, loading.report_returns(rows), run_time)
     log.info("daily load: %s", totals)
     return validated.with_counts(totals)
@@ -78,8 +88,8 @@ def sync_latest_prices(
     workspace: Workspace, reports: DataFrame, run_time: dt.datetime
 ) -> JobResult:
     """Upsert only the latest price of every report row."""
-    validated = validate_reports(workspace, reports)
-    upsert_prices(workspace.database, loading.report_prices(validated.rows), run_time)
+    validated, months = _validate(workspace, reports)
+    upsert_prices(workspace.database, loading.report_prices(validated.rows), run_time, months)
     return validated
 
 
@@ -116,7 +126,7 @@ def sync_history(
     if clear:
         table.replace(stamped)
     else:
-        table.upsert(stamped, dates=deliveries)
+        table.upsert(stamped, dates=workspace.store.months())
     log.info("historical load: %s", counts)
     return JobResult(prices, counts)
 

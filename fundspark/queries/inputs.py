@@ -75,5 +75,5 @@ class Inputs:
     def run(self) -> Run:
         """The day's run, with the newest feed landed in the workspace."""
         run_date = self.required_run_date()
-        self.workspace.feeds.land(self.current_feed())
+        self.workspace.feeds.land(self["feed_lines"], [run_date])
         return Run(self.workspace, self["master_list"], run_date, self.service())

@@ -63,7 +63,7 @@ def feed_outage_refresh(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     workspace, lines, day = inputs.workspace, inputs["feed_lines"], inputs.required_run_date()
     last_kept = newest_date(lines.where(lines.feed_date < day), "feed_date")
-    workspace.feeds.land(feed.on_date(lines, last_kept))
+    workspace.feeds.land(lines, [last_kept] if last_kept else [])
     run = Run(workspace, inputs["master_list"], day, inputs.service(), allow_feed_outage=True)
     return run.refresh().rows
 

@@ -35,13 +35,14 @@ class TableSpec:
     """A keyed table and the rules that its rows keep.
 
     Updates skip the `insert_only` columns. As files, the table is partitioned by the month of the
-    key column `dated_by`, or without one by a hash of the first key column.
+    key column `dated_by`, or without one into `hash_partitions` by the first key column.
     """
 
     name: str
     schema: str
     key: tuple[str, ...]
     dated_by: str | None = None
+    hash_partitions: int = 64
     insert_only: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
@@ -89,6 +90,8 @@ RETURNS = TableSpec(
         " last_updated timestamp_ntz, created_at timestamp_ntz"
     ),
     key=("isin",),
+    # Every load brings new returns for nearly all funds.
+    hash_partitions=1,
     insert_only=("created_at",),
     required=("isin",),
     max_lengths={"isin": 12},

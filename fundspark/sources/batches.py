@@ -9,6 +9,7 @@ Nothing is deleted. A table has one writer at a time. There are three kinds of f
     folded   all rows of some partitions, superseding those partitions and all added folders
 """
 
+import datetime as dt
 import json
 import re
 from collections.abc import Collection
@@ -31,6 +32,11 @@ def month_number(date: str) -> str:
     return f"coalesce(year({date}) * 12 + month({date}), 0)"
 
 
+def month_numbers(dates: Collection[dt.date]) -> set[int]:
+    """What `month_number` gives for `dates`."""
+    return {date.year * 12 + date.month for date in dates}
+
+
 class BatchFolder:
     """A table's settled rows, its *base*, and the batches added since.
 

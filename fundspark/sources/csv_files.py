@@ -73,7 +73,7 @@ def _open(spark: SparkSession, path: str, what: str) -> DataFrame:
         raise JobStopped(f"there is no {what} at {path}")
     try:
         open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-        cells = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=open_quotes.count() > 0)
+        cells = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=not open_quotes.isEmpty())
     except (PySparkException, Py4JJavaError) as error:
         raise JobStopped(f"cannot read the {what} at {path}") from error
     if "ISIN" not in cells.columns:

@@ -1,6 +1,7 @@
 """The five tables that loads fill, and their form as Parquet files."""
 
-from collections.abc import Callable, Iterator
+import datetime as dt
+from collections.abc import Callable, Collection, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -9,9 +10,10 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.loading import merge_versions
 from fundspark.schemas import FUNDS, PRICES, RETURNS, TableSpec
-from fundspark.sources.batches import BatchFolder, month_number
+from fundspark.sources.batches import BatchFolder, month_number, month_numbers
+
+Dates = Collection[dt.date]
 
-_HASH_PARTITIONS = 64
 # Each commit to files is a Spark job, so a load commits its batches in at most this many groups.
 _COMMITS_PER_LOAD = 8
 # A row's version counts the table's writes in its high bits and a load's batches in the low ones.
@@ -28,12 +30,12 @@ class Table(Protocol):
         """The table's rows."""
 
     def upsert(
-        self, rows: DataFrame, clear: DataFrame | None = None, dates: DataFrame | None = None
+        self, rows: DataFrame, clear: DataFrame | None = None, dates: Dates | None = None
     ) -> None:
         """Insert `rows`, or on a stored key update all but the table's insert-only columns.
 
-        The keys in `clear` are deleted first, as part of the same change. `dates` may name a table
-        that is cheaper to read than `rows` and has all of their dates.
+        The keys in `clear` are deleted first, as part of the same change. A caller who knows
+        `dates` that cover all months of the change saves a pass over it.
         """
 
     def upsert_batches(self, rows: DataFrame, batch_count: int) -> Iterator[int]:
@@ -76,8 +78,7 @@ class ParquetTable:
         self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None
     ):
         self._spec = spec
-        self._placed_by = spec.dated_by or spec.key[0]
-        by_hash = f"pmod(hash({self._placed_by}), {_HASH_PARTITIONS})"
+        by_hash = f"pmod(hash({spec.key[0]}), {spec.hash_partitions})"
         self._batches = BatchFolder(
             spark,
             path,
@@ -100,17 +101,16 @@ class ParquetTable:
         self,
         rows: DataFrame,
         clear: DataFrame | None = None,
-        dates: DataFrame | None = None,
+        dates: Dates | None = None,
         label: str | None = None,
     ) -> None:
         """As `Table.upsert`. An upsert with a `label` takes effect once, however often it runs."""
         if label and label in self._batches.labels():
             return
         pending = self._batches.added()
-        places = pending.select(self._placed_by)
-        for named in (rows if dates is None else dates, clear):
-            places = places if named is None else places.union(named.select(self._placed_by))
-        touched = self._batches.partitions_of(places)
+        unplaced = [pending] if self._batches.added_names() else []
+        unplaced += [named for named in (rows, clear) if named is not None and dates is None]
+        touched = month_numbers(dates or ()).union(*map(self._partitions_of, unplaced))
         stored = self._batches.base(only=touched).unionByName(pending)
         if clear is not None:
             stored = stored.join(clear, list(self._spec.key), "left_anti")
@@ -129,6 +129,10 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         self._batches.replace(rows.select(*self._spec.columns))
 
+    def _partitions_of(self, rows: DataFrame) -> list[int]:
+        is_whole = self._spec.hash_partitions == 1
+        return [0] if is_whole else self._batches.partitions_of(rows)
+
     def _as_next_version(self, rows: DataFrame, batch_no: str) -> DataFrame:
         version = f"{self._batches.next_number() << _BATCH_BITS} + {batch_no}"
         return rows.selectExpr(
@@ -140,6 +144,6 @@ class ParquetTable:
         if not self._batches.added_names():
             return self._batches.base()
         pending = self._batches.added()
-        touched = self._batches.partitions_of(pending)
+        touched = self._partitions_of(pending)
         merged = merge_versions(self._batches.base(only=touched).unionByName(pending), self._spec)
         return self._batches.base(but=touched).unionByName(merged)

@@ -70,12 +70,13 @@ class FeedArchive:
     def has(self, day: dt.date) -> bool:
         return files.exists(self._spark, f"{self._folder(day)}/{_LANDED_MARKER}")
 
-    def land(self, lines: DataFrame) -> list[dt.date]:
-        """Store the feeds in `lines` that are not landed yet, and return their dates.
+    def land(self, lines: DataFrame, days: Sequence[dt.date] | None = None) -> list[dt.date]:
+        """Store the feeds in `lines`, or those of `days`, that are not landed yet; give their dates.
 
         Remains of a write that was stopped are replaced. A line feed inside a line becomes a space.
         """
-        new = [day for day in distinct_dates(lines, "feed_date") if not self.has(day)]
+        days = distinct_dates(lines, "feed_date") if days is None else days
+        new = [day for day in days if not self.has(day)]
         if new:
             (
                 lines.where(F.col("feed_date").isin(new))

@@ -4,7 +4,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import date_literal
@@ -81,10 +81,22 @@ class PriceStore:
         parts = [summary.spans for summary in self._summaries()]
         return _combined(parts or [no_rows(self._spark, _SPANS_SCHEMA)]).drop("last_arrival")
 
+    def months(self) -> list[dt.date]:
+        """The first day of each month from the oldest stored price to the newest."""
+        listed = "sequence(trunc(min(first_date), 'month'), max(last_date), INTERVAL 1 MONTH)"
+        return self.spans().selectExpr(listed).first()[0] or []
+
     def add(
-        self, prices: DataFrame, run_date: dt.date | None = None, label: str | None = None
+        self,
+        prices: DataFrame,
+        run_date: dt.date | None = None,
+        label: str | None = None,
+        tally: Observation | None = None,
     ) -> DataFrame:
-        """Store usable `(scheme_code, nav_date, nav, source)` rows, one per key, as the latest."""
+        """Store usable `(scheme_code, nav_date, nav, source)` rows, one per key, as the latest.
+
+        A `tally` gets their number as "prices_written".
+        """
         arrival_id = max((known.last_arrival or 0 for known in self._summaries()), default=0) + 1
         if self._batches.is_fragmented():
             fold_deliveries(self._batches)
@@ -95,7 +107,10 @@ class PriceStore:
             "source",
             date_literal(run_date).alias("run_date"),
         )
-        return self._batches.add(_series_by_series(rows), label)
+        rows = _series_by_series(rows)
+        if tally:
+            rows = rows.observe(tally, F.count("*").alias("prices_written"))
+        return self._batches.add(rows, label)
 
     def replace(self, deliveries: DataFrame) -> DataFrame:
         """Make `deliveries`, one per key, the whole store. Further columns are kept with them."""
