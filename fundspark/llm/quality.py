@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fundspark.functions.values import once
 from fundspark.llm.rows import attach, row_key, unused_name, whole_text
 from fundspark.session import pin
 
@@ -78,7 +79,7 @@ def with_measures(documents: DataFrame) -> DataFrame:
     `n_dup_lines` lines with a word that equal an earlier line, and `n_repeat_words` the words
     inside three-word windows that the text has more than once.
     """
-    words, windows = unused_name(documents, "words"), unused_name(documents, "windows")
+    words, windows, found = (unused_name(documents, name) for name in ("words", "windows", "found"))
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD_CHARACTER))
     counts = {
@@ -91,8 +92,9 @@ def with_measures(documents: DataFrame) -> DataFrame:
     return (
         documents.withColumn(words, _words(text))
         .withColumn(windows, _sorted_windows(F.col(words)))
-        .withColumns({name: count.cast("long") for name, count in counts.items()})
-        .drop(words, windows)
+        .withColumn(found, once(F.struct(*(count.alias(name) for name, count in counts.items()))))
+        .withColumns({name: F.col(found)[name].cast("long") for name in counts})
+        .drop(words, windows, found)
     )
 
 

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 from fundspark.llm import quality
+from fundspark.session import pin
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, records
 from tests.support import physical_plan
@@ -25,12 +26,13 @@ def test_measures_equal_brute_force_without_a_shuffle(spark):
     draw = random.Random(3)
     texts = ["".join(draw.choices(["a ", "b ", "A\n", "c#\n", "\t"], k=n)) for n in range(60)]
     rows = numbered([*ODD_TEXTS, *texts, prose("long", 40_000) * 2])
-    measured = quality.with_measures(documents(spark, rows, clashing=True))
+    measured = quality.with_measures(pin(documents(spark, rows, clashing=True)))
     found = by_id(measured)
     for doc_id, text in rows:
         assert [found[doc_id][name] for name in MEASURES] == brute_force(text or "")
     corpus.assert_clashing_columns_survive(found[0])
     assert "Exchange" not in physical_plan(measured)
+    assert physical_plan(measured.where("n_repeat_words < n_words")).count("sort_array") == 1
 
 
 def test_a_host_loses_its_boilerplate_and_depleted_documents(spark):
