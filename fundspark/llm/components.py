@@ -29,7 +29,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to the least node around it."""
     joined = lookup(edges, _least_neighbours(edges).toDF("low", "least"), "low", "left")
-    return joined.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

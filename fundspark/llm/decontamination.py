@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.arrays import distinct, values_of, window_hashes, word_hashes
-from fundspark.llm.rows import ROW_KEY_TYPE, attach, row_key, text_bytes
+from fundspark.llm.rows import ROW_KEY_TYPE, attach, matching, row_key, text_bytes
 from fundspark.llm.tiling import greedy_tiles
 from fundspark.operators.joins import lookup
 from fundspark.session import pin
@@ -90,8 +90,7 @@ def mark_contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
 
 def drop_contaminated(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """The rows in which no item was found, those with a null id or text included."""
-    joined, name = attach(documents, leaks.select("key").distinct(), row_key())
-    return joined.where(F.col(name).isNull()).drop(name)
+    return matching(documents, leaks, row_key(), "left_anti")
 
 
 def _tokens(text: bytes) -> np.ndarray:

@@ -18,10 +18,10 @@ from fundspark.llm.arrays import in_chunks, values_of
 from fundspark.llm.components import connected_components
 from fundspark.llm.linking import compare_with_pivots
 from fundspark.llm.minhash import MinHasher, Similarity
-from fundspark.llm.rows import attach, row_key, text_bytes, unused_name
+from fundspark.llm.rows import matching, row_key, text_bytes
 from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import latest_per_key
-from fundspark.session import pin
+from fundspark.session import pin, pin_result
 
 _SIGNED = (
     "doc_id long, digest long, n_shingles long, set_hash binary, bands array<long>, feature binary"
@@ -32,22 +32,41 @@ _BATCH_BYTES = 1 << 22
 def duplicate_groups(
     documents: DataFrame, similarity: Similarity = Similarity(), block_rows: int = 1024
 ) -> DataFrame:
-    """Per `doc_id`: `n_shingles`, `component_id` (the least id it reaches), `kept` and `digest`.
+    """Per `doc_id`: `n_shingles`, `component_id` (the least id it reaches) and `kept`.
 
     A null or empty text, or one without words, is linked with nothing; any other is shingled whole.
-    Rows without an id are left out, and a repeated row counts once. An id that comes with several
-    texts stands for the one with most shingles, on a tie the one with the greater hash, `digest`.
-    Other columns are ignored, and an empty table gives no rows.
+    Rows without an id are left out. An id that comes in several rows, counted in `n_rows`, stands
+    for its text with most shingles, on a tie the one with the greater hash, `digest`. Other columns
+    are ignored, and an empty table gives no rows.
 
     `block_rows` bounds the documents that one task compares, and changes no result. A bucket with
     more unlike members than that becomes one family untested. A family with more is regrouped by
     its members' rarest shingles, which loses no similar pair.
     """
+    return pin_result(documents.sparkSession, lambda: _groups(documents, similarity, block_rows))
+
+
+def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row of each group, that with the least id. Rows without an id are left out.
+
+    The texts are joined with the ids to remove, not with those to keep, as those are far fewer.
+    """
+    groups = duplicate_groups(documents, similarity)
+    removed = pin(groups.where("NOT kept OR n_rows > 1").select(F.col("doc_id").alias("key")))
+    repeated = pin(groups.where("kept AND n_rows > 1").selectExpr("struct(doc_id, digest) AS key"))
+    single = matching(documents.where("doc_id IS NOT NULL"), removed, F.col("doc_id"), "left_anti")
+    chosen = matching(documents, repeated, row_key(), "left_semi").dropDuplicates(["doc_id"])
+    return single.union(chosen)
+
+
+def _groups(documents: DataFrame, similarity: Similarity, block_rows: int) -> DataFrame:
     hasher = MinHasher(similarity)
     texts = documents.select(row_key().alias("key"), text_bytes().alias("text"))
     texts = texts.select("key.*", "text").where("doc_id IS NOT NULL")
-    signed = texts.mapInArrow(_signer(similarity, hasher), _SIGNED)
-    signed = pin(latest_per_key(signed, ["doc_id"], ["n_shingles", "digest"]))
+    rows = texts.mapInArrow(_signer(similarity, hasher), _SIGNED)
+    longest = F.max_by(F.struct(*rows.columns[1:]), F.struct("n_shingles", "digest"))
+    by_id = rows.groupBy("doc_id").agg(longest.alias("longest"), F.count("*").alias("n_rows"))
+    signed = pin(by_id.select("doc_id", "longest.*", "n_rows"))
     least_id = F.bitwise_not("doc_id")
     unique = pin(latest_per_key(signed.where("n_shingles > 0"), ["set_hash"], [least_id]))
 
@@ -71,27 +90,11 @@ def duplicate_groups(
         "n_shingles",
         component_id.alias("component_id"),
         (F.col("doc_id") == component_id).alias("kept"),
+        "n_rows",
         "digest",
     )
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of each group, that with the least id. Rows without an id are left out."""
-    kept = duplicate_groups(documents, similarity).where("kept")
-    key, copy = unused_name(documents, "row_key"), unused_name(documents, "copy")
-    joined, name = attach(
-        documents.withColumn(key, row_key()),
-        kept.select(F.struct("doc_id", "digest").alias("key")),
-        F.col(key),
-    )
-    return (
-        joined.where(F.col(name).isNotNull())
-        .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-        .where(F.col(copy) == 1)
-        .drop(key, name, copy)
-    )
-
-
 def _families(unique: DataFrame, hasher: MinHasher, block_rows: int) -> DataFrame:
     """The members of each family as `group`, `doc_id`, `centrality` and `pivot`."""
     banded = unique.selectExpr("explode(bands) AS group", "doc_id", "0 AS centrality")

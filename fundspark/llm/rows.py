@@ -37,3 +37,9 @@ def attach(documents: DataFrame, findings: DataFrame, key: Column) -> tuple[Data
     name = unused_name(documents, "finding")
     packed = findings.select(F.struct(*findings.columns).alias(name))
     return documents.join(packed, key == F.col(name)["key"], "left"), name
+
+
+def matching(documents: DataFrame, listed: DataFrame, key: Column, how: str) -> DataFrame:
+    """The documents whose `key` is ("left_semi") or is not ("left_anti") in `listed.key`."""
+    name = unused_name(documents, "listed")
+    return documents.join(listed.select(F.col("key").alias(name)), key == F.col(name), how)

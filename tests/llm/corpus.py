@@ -34,7 +34,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = "key finding Finding_ words cell row_key copy digest prediction".split()
+CLASHING = "key finding Finding_ words found cell listed digest prediction".split()
 
 
 def words(seed, count, lang="aa"):

@@ -61,7 +61,7 @@ def test_groups_equal_brute_force_with_odd_rows_chains_and_ties(spark):
     texts += [text for seed in range(20) for text in variants(seed, 5, 80, 4)]
     rows = shuffled_ids([*texts, *[prose("hot")] * 80])
     found = near_duplicates.duplicate_groups(documents(spark, rows, clashing=True), RULE)
-    assert values(found.drop("digest")) == brute_force(rows, RULE)
+    assert values(found.drop("n_rows", "digest")) == brute_force(rows, RULE)
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -76,7 +76,7 @@ def test_a_crowd_that_only_shares_a_passage_is_regrouped_and_loses_no_link(spark
     with regroup as spy:
         found = near_duplicates.duplicate_groups(documents(spark, rows), RULE, block_rows=8)
     assert spy.called
-    assert values(found.drop("digest")) == brute_force(rows, RULE)
+    assert values(found.drop("n_rows", "digest")) == brute_force(rows, RULE)
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
