@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fundspark.llm import bin_completion
 from fundspark.llm.arrays import values_of
 from fundspark.llm.rows import attach, text_bytes, unused_name
-from fundspark.llm.tokens import Encoder, Vocabulary
+from fundspark.llm.tokens import Vocabulary
 from fundspark.session import pin_and_measure
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -28,10 +28,10 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 204
     Returns `doc_id`, `piece` (from 0), `start`, `length` and the raw `ids`. A null or empty text is
     the end id alone. Every row is a document of its own, even if its id is null or repeated.
     """
-    width = vocabulary.id_bytes
+    width, shared_encoder = vocabulary.id_bytes, vocabulary.share(documents.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces = Encoder(vocabulary), []
+        encoder, pieces = shared_encoder(), []
         for batch in batches:
             encoded = encoder.encode(values_of(batch["text"]))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):

@@ -4,7 +4,7 @@ Beside the files of `token_files`, it holds two Parquet tables: `catalog` lists
 `shards` gives the number of ids before each shard.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
 from itertools import batched, groupby
 from operator import itemgetter
@@ -48,16 +48,17 @@ def write_store(
     if files.names_in(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     store = TokenFiles(files.full_uri(spark, folder), vocabulary.id_type)
+    last_text_first = Window.partitionBy("doc_id").orderBy(F.desc("text"))
     in_order = (
         documents.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
         .where(F.col("doc_id").isNotNull())
         .repartitionByRange("doc_id")
-        .withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("text"))))
+        .withColumn("copy", F.row_number().over(last_text_first))
         .where("copy = 1")
         .sortWithinPartitions("doc_id")
     )
-    written = in_order.mapInArrow(_shard_writer(store, vocabulary, shard_tokens), _PLACES)
-    written.write.parquet(f"{folder}/catalog")
+    write_shards = _shard_writer(store, vocabulary.share(spark), shard_tokens)
+    in_order.mapInArrow(write_shards, _PLACES).write.parquet(f"{folder}/catalog")
 
     catalog = _catalog(spark, folder)
     sizes = catalog.groupBy("shard").agg(F.sum("n_tokens").alias("n_tokens"))
@@ -128,16 +129,16 @@ def _with_bucket(store: TokenFiles, rows: DataFrame) -> DataFrame:
     return rows.withColumn("bucket", bucket("doc_id"))
 
 
-def _shard_writer(store: TokenFiles, vocabulary: Vocabulary, shard_tokens: int):
+def _shard_writer(store: TokenFiles, shared_encoder: Callable[[], Encoder], shard_tokens: int):
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        encoder = Encoder(vocabulary)
+        encoder, width = shared_encoder(), np.dtype(store.id_type).itemsize
         shard, offset = TaskContext.get().partitionId() * _SHARDS_PER_TASK, 0
         for batch in batches:
             encoded = encoder.encode(values_of(batch["text"]))
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
                 if offset >= shard_tokens:
                     shard, offset = shard + 1, 0
-                n_tokens = len(ids) // vocabulary.id_bytes
+                n_tokens = len(ids) // width
                 yield doc_id, shard, offset, n_tokens, ids
                 offset += n_tokens
 

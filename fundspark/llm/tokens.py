@@ -1,27 +1,29 @@
 """Texts as raw token ids, by a vocabulary file of the `tokenizers` library."""
 
 import os
+import struct
 import zlib
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import astuple, dataclass, field
+from functools import partial
 from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fundspark.llm.arrays import in_chunks, values_of
+from fundspark.llm.word_cache import WordCache
 
 _CHUNK_BYTES = 1 << 21
-_CACHE_BYTES = 1 << 26
-_CACHE_ENTRY_BYTES = 120
 _LATIN_END = 0x180
-_STOPS = b".,;:!?"
-_PROBE = " It's  two\twords,\n\nthen 12 McMore... Über; café: yes!? No. ".encode()
+_STOPS = ".,;:!?#$%&*)"
+_PROBE = " It's  two\twords,\n\nthen 12 McMore... Über; café: yes!? No#$%&*) ".encode()
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,17 @@ class Vocabulary:
     def id_bytes(self) -> int:
         return np.dtype(self.id_type).itemsize
 
+    def share(self, spark: SparkSession) -> Callable[[], "Encoder"]:
+        """Broadcast the vocabulary, so that a worker's successive tasks share one encoder."""
+        shared = spark.sparkContext.broadcast({"fields": astuple(self)})
+
+        def encoder() -> Encoder:
+            if "encoder" not in shared.value:
+                shared.value["encoder"] = Encoder(Vocabulary(*shared.value["fields"]))
+            return shared.value["encoder"]
+
+        return encoder
+
 
 def load_vocabulary(
     file_name: str, end_id: int, by_word: bool = False, folder: str | None = None
@@ -44,7 +57,7 @@ def load_vocabulary(
     """Read a tokenizer from `folder`, by default `$TOKENIZER_DIR`. Tasks get it from Spark.
 
     Set `by_word` for a tokenizer that drops white space, never looks across it, and takes a run of
-    letters as one piece. Each distinct word is then encoded once per task, which gives the same
+    letters as one piece. A worker then encodes a frequent word only once, which gives the same
     ids several times faster.
     """
     definition = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
@@ -53,68 +66,69 @@ def load_vocabulary(
     id_type = "<u2" if largest < 1 << 16 else "<u4"
     if by_word:
         whole = _encode_whole(tokenizer, id_type, _PROBE)
-        if _WordCache(tokenizer, id_type).encode([_PROBE]) != [whole]:
+        if _WordEncoder(tokenizer, id_type).encode([_PROBE]) != [whole]:
             raise ValueError(f"{file_name} gives other ids when it works word by word")
     return Vocabulary(definition, end_id, id_type, by_word)
 
 
 class Encoder:
-    """One task's tokenizer."""
+    """A vocabulary's tokenizer, with the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary):
         self._tokenizer, self._id_type = _open(vocabulary.definition), vocabulary.id_type
         self._end = np.array([vocabulary.end_id], self._id_type).tobytes()
-        self._words = _WordCache(self._tokenizer, self._id_type) if vocabulary.by_word else None
+        self._words = _WordEncoder(self._tokenizer, self._id_type) if vocabulary.by_word else None
 
     def encode(self, texts: Iterable[bytes]) -> Iterator[bytes]:
         """For each UTF-8 text its ids and then the end id, as little-endian integers."""
-        if self._words is not None:
+        if self._words:
             encoded = chain.from_iterable(map(self._words.encode, in_chunks(texts, _CHUNK_BYTES)))
         else:
             encoded = (_encode_whole(self._tokenizer, self._id_type, text) for text in texts)
         return (ids + self._end for ids in encoded)
 
 
-class _WordCache(dict[bytes, bytes]):
-    """The raw ids of the words seen so far, in a bounded amount of memory.
+class _WordEncoder:
+    """Encodes texts word by word, each word as seldom as possible.
 
     Most of a tokenizer's time goes into preparing text for its model. What that does to each Latin
-    letter is therefore asked once, and a run of such letters goes to the model directly.
+    letter is therefore asked once, and a run of such letters goes to the model directly. The
+    punctuation after such a run, and any other word, goes through the whole tokenizer.
     """
 
     def __init__(self, tokenizer: Tokenizer, id_type: str):
-        self._tokenizer, self._model, self._id_type = tokenizer, tokenizer.model, id_type
-        self._bytes = 0
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._id_format = np.dtype(id_type).char
         self._spelling = {}
         for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
             match self._prepared(f"a{letter}a"):
                 case [(piece, _)] if piece[0] == piece[-1] == "a":
                     self._spelling[ord(letter)] = piece[1:-1]
-        self._letters = frozenset(map(chr, self._spelling))
+        self._plain_word = f"^(?:{'|'.join(map(chr, self._spelling))})+[{_STOPS}]*$"
+        self._ignores_case = self._prepared(ascii_uppercase) == self._prepared(ascii_lowercase)
+        self._runs, self._others = WordCache(), WordCache()
+        self._encode_other = partial(_encode_whole, tokenizer, id_type)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
-        words = split.values.view(pa.binary()).dictionary_encode()
-        ids = pa.array(list(map(self.__getitem__, np.asarray(words.dictionary))), pa.binary())
-        # Frequent words turn up early, so the newest entries are the ones to forget.
-        while self._bytes > _CACHE_BYTES:
-            self._bytes -= sum(map(len, self.popitem())) + _CACHE_ENTRY_BYTES
-        by_text = pa.ListArray.from_arrays(split.offsets, ids.take(words.indices))
-        return pc.binary_join(by_text, b"").to_pylist()
-
-    def __missing__(self, word: bytes) -> bytes:
-        stem = word.rstrip(_STOPS)
-        letters = stem.decode(errors="replace")
-        if not (letters and self._letters.issuperset(letters)):
-            ids = _encode_whole(self._tokenizer, self._id_type, word)
-        elif stem != word:
-            ids = self[stem] + self[word[len(stem) :]]
-        else:
-            tokens = self._model.tokenize(letters.translate(self._spelling))
-            ids = np.array([token.id for token in tokens], self._id_type).tobytes()
-        self[word] = ids
-        self._bytes += len(word) + len(ids) + _CACHE_ENTRY_BYTES
-        return ids
+        coded = split.values.dictionary_encode()
+        ids = self._ids_of(coded.dictionary).take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids), b"").to_pylist()
+
+    def _ids_of(self, words: pa.StringArray) -> pa.BinaryArray:
+        is_plain = pc.match_substring_regex(words, self._plain_word)
+        runs = pc.if_else(is_plain, pc.ascii_rtrim(words, _STOPS), "")
+        others = _without_starts(words, pc.binary_length(runs).to_numpy())
+        runs = (pc.ascii_lower(runs) if self._ignores_case else runs).view(pa.binary())
+        return pc.binary_join_element_wise(
+            self._runs.ids_of(runs, self._encode_run),
+            self._others.ids_of(others, self._encode_other),
+            b"",
+        )
+
+    def _encode_run(self, letters: bytes) -> bytes:
+        tokens = self._model.tokenize(letters.decode().translate(self._spelling))
+        return struct.pack(f"<{len(tokens)}{self._id_format}", *[token.id for token in tokens])
 
     def _prepared(self, text: str) -> list:
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
@@ -122,6 +136,15 @@ class _WordCache(dict[bytes, bytes]):
         return splitter.pre_tokenize_str(normalised) if splitter else []
 
 
+def _without_starts(words: pa.StringArray, lengths: np.ndarray) -> pa.BinaryArray:
+    """Each word without its first `lengths` bytes: the same bytes, cut twice as often."""
+    _, offsets, data = words.buffers()
+    cuts = np.frombuffer(offsets, np.int32, len(words) + 1, 4 * words.offset).repeat(2)[:-1]
+    cuts[1::2] += lengths
+    halves = pa.Array.from_buffers(pa.binary(), 2 * len(words), [None, pa.py_buffer(cuts), data])
+    return halves.take(np.arange(1, len(halves), 2))
+
+
 def _open(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

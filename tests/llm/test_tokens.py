@@ -3,7 +3,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fundspark.llm import tokens
+from fundspark.llm import tokens, word_cache
 from fundspark.llm.queries import word_vocabulary
 from tests.llm.corpus import ODD_TEXTS, prose
 
@@ -11,26 +11,29 @@ LATIN = st.text(st.characters(max_codepoint=0x17F))
 TRICKY = st.text("aAsté'.,!? \n\u0301\u00a0İſ1<|>")
 
 
+def ids_by(encoder, texts):
+    encoded = encoder.encode((text or "").encode() for text in texts)
+    return [np.frombuffer(raw, "<u2").tolist() for raw in encoded]
+
+
 @pytest.fixture(scope="module")
 def by_word():
-    encoder = tokens.Encoder(word_vocabulary(end_id=2))
-    return lambda texts: [
-        np.frombuffer(raw, "<u2").tolist()
-        for raw in encoder.encode((text or "").encode() for text in texts)
-    ]
+    return tokens.Encoder(word_vocabulary(end_id=2))
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.one_of(st.text(), LATIN, TRICKY), max_size=6))
 def test_word_by_word_gives_the_ids_of_the_whole_text(by_word, encode, texts):
-    assert by_word(texts) == [encode(text, 2) for text in texts]
+    assert ids_by(by_word, texts) == [encode(text, 2) for text in texts]
 
 
-def test_a_full_cache_changes_no_id(by_word, encode, monkeypatch):
-    monkeypatch.setattr(tokens, "_CACHE_BYTES", 5000)
+def test_a_full_cache_and_clashing_slots_change_no_id(encode, monkeypatch):
+    monkeypatch.setattr(word_cache, "_SLOTS", 64)
+    monkeypatch.setattr(word_cache, "_MAX_BYTES", 1500)
     monkeypatch.setattr(tokens, "_CHUNK_BYTES", 500)
     texts = [*ODD_TEXTS, *(prose(n % 5, 80, "bb").title() + "." for n in range(12)), "x" * 9999]
-    assert by_word(texts) == [encode(text, 2) for text in texts]
+    encoder = tokens.Encoder(word_vocabulary(end_id=2))
+    assert ids_by(encoder, texts) == [encode(text, 2) for text in texts]
 
 
 def test_a_tokenizer_that_keeps_white_space_is_refused_word_by_word():
