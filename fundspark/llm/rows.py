@@ -33,10 +33,12 @@ def attach(documents: DataFrame, findings: DataFrame, key: Column) -> tuple[Data
     """Give each document the one row of `findings` whose `key` column equals its `key`.
 
     The row comes as a struct, null if there is none, in a new column whose name is returned too.
+    The key is computed before the join, so a text that only the key needs is not shuffled.
     """
-    name = unused_name(documents, "finding")
+    name, own = unused_name(documents, "finding"), unused_name(documents, "own_key")
     packed = findings.select(F.struct(*findings.columns).alias(name))
-    return documents.join(packed, key == F.col(name)["key"], "left"), name
+    joined = documents.withColumn(own, key).join(packed, F.col(own) == F.col(name)["key"], "left")
+    return joined.drop(own), name
 
 
 def matching(documents: DataFrame, listed: DataFrame, key: Column, how: str) -> DataFrame:
