@@ -1,20 +1,24 @@
 """Licence detection in built-in functions, by the Dice coefficient over word bigrams."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.functions.values import once
 from fundspark.llm.license_texts import standard_templates
 from fundspark.llm.rows import attach, row_key, whole_text
 from fundspark.session import pin_and_measure
 
 _NO_WORD = r"[^\p{L}\p{N}]"
 _PARAGRAPH_BREAK = rf"\n{_NO_WORD}*\n"
+_SENTENCE_BREAK = r"[.!?]\s+"
 # A holder's statement, such as "copyright (c) 2020 someone", up to the end of its sentence.
-_COPYRIGHT = r"(?:copyright|©)(?: \(c\)| ©)? ?[0-9]{4}[^.\n]*"
+_COPYRIGHT = r"(?:copyright|©)(?: \(c\)| ©)? ?[0-9]{4}[^.!?\n]*"
 _MAX_BROADCAST_BIGRAMS = 4_000_000
+# Anchors are folded into this many slots, which bounds their list for any number of templates.
+_ANCHOR_SLOTS = 1 << 20
 
 
 def template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
@@ -29,25 +33,29 @@ def find_licenses(
 ) -> DataFrame:
     """The passages that match a template, as `key`, `doc_id`, `unit`, `place`, `license`, `dice`.
 
-    Passages are each `line`, each `paragraph` of several lines and each `text` of several
-    paragraphs, with `place` counting from 0. They are compared in lower case, without punctuation
-    and copyright statements. A passage gets its best template with a coefficient of at least
-    `min_percent`; a tie goes to the licence that sorts first. Repeated rows count once. Null and
-    empty texts and empty tables match nothing, a text of any length is scanned whole, a null id is
-    returned as it is, and other columns are ignored.
+    Passages are each `line`, each `sentence` of a text that has several, each `paragraph` of
+    several lines and each `text` of several paragraphs, with `place` counting from 0. They are
+    compared in lower case, without punctuation and copyright statements. A passage gets its best
+    template with a coefficient of at least `min_percent`; a tie goes to the licence that sorts
+    first. Repeated rows count once. Null and empty texts and empty tables match nothing, a text of
+    any length is scanned whole, a null id is returned as it is, and other columns are ignored.
 
     `templates` has `license` and `text` and defaults to `standard_templates`. A passage meets only
-    the templates whose size allows that coefficient.
+    the templates whose size allows that coefficient, and none if it lacks all of their anchors.
+    Neither step loses a match.
     """
     if templates is None:
         templates = template_table(documents.sparkSession, standard_templates())
-    passages = _with_bigrams(documents.select(row_key().alias("key"), F.inline(_passages())))
-    passages = passages.withColumn("size_class", _size_class(F.col("size")))
+    sized = _sized_templates(templates, min_percent)
+    has_anchor = _anchor_test(sized)
+    texts = _with_bigrams(documents.select("doc_id", "text")).where(has_anchor)
+    passages = _with_bigrams(texts.select(row_key().alias("key"), F.inline(_passages())))
+    passages = passages.where(has_anchor).withColumn("size_class", _size_class(F.col("size")))
     in_bounds = F.col("size").between(F.col("least_size"), F.col("most_size"))
     shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
     dice, best = 2 * shared / (F.col("size") + F.col("template_size")), F.col("best")
     return (
-        passages.join(_sized_templates(templates, min_percent), "size_class")
+        passages.join(sized, "size_class")
         .withColumn("dice", F.when(in_bounds, dice))
         .where(F.col("dice") >= min_percent / 100)
         .groupBy("key", "unit", "place")
@@ -88,35 +96,62 @@ def _passages() -> Column:
 
     paragraphs = numbered("paragraph", F.split(whole_text(), _PARAGRAPH_BREAK))
     whole = numbered("text", F.array(whole_text()))
+    sentences = numbered("sentence", F.split(whole_text(), _SENTENCE_BREAK))
     return F.concat(
         numbered("line", F.split(whole_text(), "\n")),
+        F.when(whole_text().rlike(_SENTENCE_BREAK), sentences).otherwise(F.array()),
         F.filter(paragraphs, lambda passage: passage["text"].contains("\n")),
         F.filter(whole, lambda passage: passage["text"].rlike(_PARAGRAPH_BREAK)),
     )
 
 
 def _with_bigrams(passages: DataFrame) -> DataFrame:
-    """Replace `text` with its distinct hashed `bigrams` and their number, `size`."""
+    """Add the `words` of `text`, its hashed `pairs`, the distinct `bigrams` and their `size`."""
     plain = F.regexp_replace(F.lower(whole_text()), _COPYRIGHT, " ")
     plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
-    n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    firsts, seconds = F.slice("words", 1, n_pairs), F.slice("words", 2, n_pairs)
-    bigrams = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
     return (
         passages.withColumn("words", F.array_remove(F.split(plain, f"{_NO_WORD}+"), ""))
-        .withColumn("bigrams", F.array_distinct(bigrams))
+        .withColumn("pairs", once(_of_word_pairs(lambda first, second: F.xxhash64(first, second))))
+        .withColumn("bigrams", F.array_distinct("pairs"))
         .withColumn("size", F.size("bigrams").cast("long"))
-        .drop("text", "words")
     )
 
 
+def _of_word_pairs(value: Callable[[Column, Column], Column]) -> Column:
+    n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    return F.zip_with(F.slice("words", 1, n_pairs), F.slice("words", 2, n_pairs), value)
+
+
+def _anchors(count: Column) -> Column:
+    """The `count` longest bigrams, as those are the rarest in ordinary text."""
+
+    def ranked(first: Column, second: Column) -> Column:
+        shortness = -F.length(F.concat(first, second))
+        return F.struct(shortness.alias("shortness"), F.xxhash64(first, second).alias("bigram"))
+
+    return F.slice(F.sort_array(F.array_distinct(_of_word_pairs(ranked)))["bigram"], 1, count)
+
+
+def _anchor_test(sized: DataFrame) -> Column:
+    """True for all `pairs` that hold an anchor of some template, and for few others."""
+    slots = sized.select(F.explode("anchors").alias("anchor")).select(
+        F.col("anchor").bitwiseAND(_ANCHOR_SLOTS - 1)
+    )
+    listed = ", ".join(str(slot) for (slot,) in slots.distinct().collect()) or "NULL"
+    return F.expr(f"exists(pairs, pair -> int(pair & {_ANCHOR_SLOTS - 1}) IN ({listed}))")
+
+
 def _size_class(size: Column) -> Column:
     """Sizes within a factor of the square root of two; never null, so the join adds no filter."""
     return F.coalesce(F.floor(2 * F.log2(size)), F.lit(-1))
 
 
 def _sized_templates(templates: DataFrame, min_percent: int) -> DataFrame:
-    """Each template under every size class in which a passage could match it."""
+    """Each template under every size class in which a passage could match it.
+
+    A matching passage shares at least `least_size` of its bigrams. The `anchors` are one more than
+    it may lack, so it has one of them, and so does the text around it.
+    """
     size = F.col("size")
     least = F.ceil(size * min_percent / (200 - min_percent))
     most = F.floor(size * (200 - min_percent) / min_percent)
@@ -129,6 +164,7 @@ def _sized_templates(templates: DataFrame, min_percent: int) -> DataFrame:
             size.alias("template_size"),
             least.alias("least_size"),
             most.alias("most_size"),
+            _anchors((size - least + 1).cast("int")).alias("anchors"),
             F.explode(F.sequence(_size_class(least), _size_class(most))).alias("size_class"),
         ),
         bigrams=F.sum("template_size"),

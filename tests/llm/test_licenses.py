@@ -30,6 +30,10 @@ def test_notices_headers_and_whole_licences_are_named(spark):
         wording("GPL-2.0").replace("This program", "Widget"): ["GPL-2.0"],
         "Copyright 2031 Nobody Ltd. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
         "// SPDX-License-Identifier: MIT\nLicensed under CC BY-SA 4.0.": ["CC-BY-SA-4.0", "MIT"],
+        f"{prose(3, 900)}. Released under the MIT License. {prose(4, 900)}": ["MIT"],
+        f"{prose(5)}! Licensed under the Boost Software\nLicense, Version 1.0. {prose(6)}": [
+            "BSL-1.0"
+        ],
         "She was licensed under the state board.\nThe MIT campus was released early.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
@@ -67,3 +71,8 @@ def test_size_bounds_lose_no_match(spark, monkeypatch, min_percent, broadcast_li
     table = licenses.template_table(spark, [*templates, ("EMPTY", ""), ("NULL", None)])
     matches = licenses.find_licenses(documents(spark, numbered(texts)), table, min_percent)
     assert values(matches, "doc_id", "license", "dice") == expected
+
+
+def test_without_templates_nothing_matches(spark):
+    given = documents(spark, numbered([wording("MIT"), *ODD_TEXTS]))
+    assert licenses.find_licenses(given, licenses.template_table(spark, [])).isEmpty()
