@@ -1,5 +1,7 @@
 """Ready-made corpus queries: each applies one operator to a whole table in `folder`."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from fundspark.llm import (
 )
 from fundspark.llm.minhash import Similarity
 from fundspark.llm.rows import text_bytes
-from fundspark.llm.tokens import Vocabulary, ids_checksum, load_vocabulary
+from fundspark.llm.tokens import WIDE_IDS, Vocabulary, ids_checksum, load_vocabulary
 from fundspark.session import pin, scratch_path
 from fundspark.sources.tables import table_path
 
@@ -50,9 +52,9 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Each piece of each document with a checksum of its ids and its place in a sequence."""
-    vocabulary = word_vocabulary(end_id=0)
+    vocabulary = replace(word_vocabulary(end_id=0), id_type=WIDE_IDS)
     pieces = packing.cut_pieces(read_corpus_table(spark, folder), vocabulary, SEQUENCE_TOKENS)
-    checked = pieces.withColumn("ids_crc32", ids_checksum(F.col("ids"), vocabulary.id_type))
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return packing.pack_pieces(checked.drop("ids"), SEQUENCE_TOKENS)
 
 

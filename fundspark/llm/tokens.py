@@ -20,6 +20,9 @@ from tokenizers import Tokenizer
 from fundspark.llm.arrays import in_chunks, values_of
 from fundspark.llm.word_cache import WordCache
 
+# Little-endian unsigned 32-bit integers, which hold the ids of any vocabulary.
+WIDE_IDS = "<u4"
+
 _CHUNK_BYTES = 1 << 21
 _LATIN_END = 0x180
 _STOPS = ".,;:!?#$%&*)"
@@ -63,7 +66,7 @@ def load_vocabulary(
     definition = Path(folder or os.environ["TOKENIZER_DIR"], file_name).read_text(encoding="utf-8")
     tokenizer = _open(definition)
     largest = max(end_id, *tokenizer.get_vocab().values())
-    id_type = "<u2" if largest < 1 << 16 else "<u4"
+    id_type = "<u2" if largest < 1 << 16 else WIDE_IDS
     if by_word:
         whole = _encode_whole(tokenizer, id_type, _PROBE)
         if _WordEncoder(tokenizer, id_type).encode([_PROBE]) != [whole]:
