@@ -19,7 +19,7 @@ from fundspark.llm import (
 )
 from fundspark.llm.minhash import Similarity
 from fundspark.llm.rows import text_bytes
-from fundspark.llm.tokens import WIDE_IDS, Vocabulary, ids_checksum, load_vocabulary
+from fundspark.llm.tokens import WIDE_IDS, Vocabulary, load_vocabulary
 from fundspark.session import pin, scratch_path
 from fundspark.sources.tables import table_path
 
@@ -125,8 +125,8 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     vocabulary = word_vocabulary(end_id=2)
     store = scratch_path(spark, "token-store")
     token_store.write_store(read_corpus_table(spark, folder), store, vocabulary)
-    checksum = ids_checksum(F.col("ids"), vocabulary.id_type).alias("ids_crc32")
-    return token_store.read_store(spark, store).select("doc_id", "start", "n_tokens", checksum)
+    stored = token_store.read_store(spark, store, id_type=WIDE_IDS)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 ALL = (

@@ -71,19 +71,23 @@ def write_store(
     store.finish()
 
 
-def read_store(spark: SparkSession, folder: str) -> DataFrame:
+def read_store(spark: SparkSession, folder: str, id_type: str | None = None) -> DataFrame:
     """Every stored document, with the columns of `fetch`."""
-    return fetch(_catalog(spark, folder), folder)
+    return fetch(_catalog(spark, folder), folder, id_type)
 
 
-def fetch(keys: DataFrame, folder: str) -> DataFrame:
+def fetch(keys: DataFrame, folder: str, id_type: str | None = None) -> DataFrame:
     """Look each distinct `doc_id` of `keys` up in the index and read its ids from the shards.
 
     Returns `doc_id`, `start` (the ids of all documents before it), `n_tokens` and the raw `ids`.
-    Null and unknown ids give no row. Only places are shuffled, never ids.
+    They come as stored, or widened to the NumPy type `id_type`. Null and unknown ids give no row.
+    Only places are shuffled, never ids.
     """
     spark = keys.sparkSession
     store = TokenFiles.open(files.full_uri(spark, folder))
+    id_type = id_type or store.id_type
+    if not np.can_cast(store.id_type, id_type):
+        raise ValueError(f"ids that are stored as {store.id_type} do not fit {id_type}")
 
     def find(asked: pa.Table) -> pa.Table:
         doc_ids = asked["doc_id"].to_numpy()
@@ -94,7 +98,9 @@ def fetch(keys: DataFrame, folder: str) -> DataFrame:
     def payloads(batch: pa.RecordBatch) -> Iterator[bytes]:
         for shard, places in groupby(batch.to_pylist(), itemgetter("shard")):
             with store.open_shard(shard) as file:
-                yield from (store.read_ids(file, p["offset"], p["n_tokens"]) for p in places)
+                for place in places:
+                    raw = store.read_ids(file, place["offset"], place["n_tokens"])
+                    yield np.frombuffer(raw, store.id_type).astype(id_type).tobytes()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -13,11 +13,10 @@ from string import ascii_lowercase, ascii_uppercase
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from fundspark.llm.arrays import in_chunks, values_of
+from fundspark.llm.arrays import in_chunks
 from fundspark.llm.word_cache import WordCache
 
 # Little-endian unsigned 32-bit integers, which hold the ids of any vocabulary.
@@ -158,14 +157,3 @@ def _open(definition: str) -> Tokenizer:
 def _encode_whole(tokenizer: Tokenizer, id_type: str, text: bytes) -> bytes:
     encoding = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
     return np.array(encoding.ids, id_type).tobytes()
-
-
-def ids_checksum(ids: Column, id_type: str) -> Column:
-    """The CRC-32 of raw ids taken as little-endian 32-bit integers, whatever their stored width."""
-
-    @F.arrow_udf("long")
-    def checksum(payloads: pa.Array) -> pa.Array:
-        widened = (np.frombuffer(raw, id_type).astype("<u4") for raw in values_of(payloads))
-        return pa.array(map(zlib.crc32, widened), pa.int64())
-
-    return checksum(ids)

@@ -35,13 +35,19 @@ def test_the_shards_in_name_order_are_all_ids_in_id_order(store, encode):
     assert raw.tolist() == [n for _, text in sorted(TEXTS.items()) for n in encode(text, 2)]
 
 
-def test_every_document_reads_back_with_its_start(spark, store, encode):
-    found, start = by_id(token_store.read_store(spark, store)), 0
+def test_ids_are_never_narrowed(spark, store):
+    with pytest.raises(ValueError, match="do not fit"):
+        token_store.read_store(spark, store, "<i2")
+
+
+@pytest.mark.parametrize("id_type", [None, "<u4"])
+def test_every_document_reads_back_with_its_start(spark, store, encode, id_type):
+    found, start = by_id(token_store.read_store(spark, store, id_type)), 0
     assert found.keys() == TEXTS.keys()
     for doc_id, row in sorted(found.items()):
         ids = encode(TEXTS[doc_id], 2)
         assert (row["start"], row["n_tokens"]) == (start, len(ids))
-        assert np.frombuffer(row["ids"], "<u2").tolist() == ids
+        assert np.frombuffer(row["ids"], id_type or "<u2").tolist() == ids
         start += len(ids)
 
 
