@@ -25,6 +25,10 @@ _DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even when the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Each sort and aggregation starts by clearing a whole page, which by default has up to 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # A day's run compiles more than the 100 classes that Spark keeps, and the next needs the same.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
