@@ -5,6 +5,8 @@ block has a fixed size however often its dates repeat, and there are about a ten
 as prices. Hash tables and shuffles shrink accordingly, which about halves the cost.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,13 +36,19 @@ def pack(rows: DataFrame, owner: str, **per_day: str) -> DataFrame:
     )
 
 
-def unpack(blocks: DataFrame, owner: str, first: str, *others: str) -> DataFrame:
-    """One row per owner and `nav_date` on which the array `first` has a value."""
+def unpack(
+    blocks: DataFrame, owner: str, first: str, *others: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per owner and `nav_date` on which the array `first` has a value.
+
+    The columns in `keep` are repeated for each day of their block.
+    """
     return (
         blocks.selectExpr("*", f"posexplode({first}) AS (day, value)")
         .where("value IS NOT NULL")
         .selectExpr(
             owner,
+            *keep,
             "date_add(block_start, day) AS nav_date",
             f"value AS {first}",
             *(f"{name}[day] AS {name}" for name in others),

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.horizons import MEASURES
 from fundspark.functions.values import parse_iso_date, parse_number, strip, valid_code
+from fundspark.operators import day_blocks
 from fundspark.operators.constraints import out_of_range, with_registered
 from fundspark.operators.joins import fan_out, lookup
 from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
-from fundspark.operators.series import latest_prices
+from fundspark.operators.series import price_blocks
 from fundspark.schemas import PRICES, RETURN_COLUMNS, RETURN_SOURCES, RETURNS, TableSpec
 from fundspark.session import pin
 
@@ -150,12 +151,15 @@ def history_offers(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -
     """Every series under each ISIN that the master list gives its code, with a `reason` or null.
 
     Repeated master entries are merged first, so they cannot multiply a series. `contested` marks
-    the ISINs that are listed under several codes.
+    the ISINs that are listed under several codes. Series are joined as blocks, which are a tenth
+    as many rows, and a filter on the ISINs keeps the others' blocks from being unpacked.
     """
     links = isin_links(master)
     codes = links.groupBy("isin").agg(F.expr("count(*) > 1 AS contested"))
     judged = pin(with_isin_reason(lookup(links, codes, "isin", "left"), funds))
-    return with_price_reason(fan_out(judged, latest_prices(deliveries, only=judged), "scheme_code"))
+    blocks = fan_out(judged, price_blocks(deliveries, only=judged), "scheme_code")
+    of_link = judged.drop("scheme_code").columns
+    return with_price_reason(day_blocks.unpack(blocks, "scheme_code", "nav", keep=of_link))
 
 
 def offer_tallies() -> list[Column]:
