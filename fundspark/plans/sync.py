@@ -5,6 +5,7 @@ Every load is a keyed upsert of validated rows, so running it again leaves the s
 
 import datetime as dt
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def upsert_prices(
     database: Database, prices: DataFrame, run_time: dt.datetime, months: Dates | None = None
 ) -> None:
     """Insert new prices; on a stored ISIN and date only the price changes, not its timestamps."""
-    database.prices.upsert(_stamped(prices, _PRICE_STAMPS, run_time), dates=months)
+    database.prices.patch(_stamped(prices, _PRICE_STAMPS, run_time), months)
 
 
 def upsert_returns(
@@ -71,15 +72,20 @@ def sync_daily(
     if not validated.published:
         log.warning("there is no report to load")
         return validated
-    judged = validated.rows
-    stats = loading.report_load_stats(judged, workspace.database.returns.read()).drop("run_date")
-    totals = {name: sum(per_report) for name, per_report in stats.toArrow().to_pydict().items()}
+    judged, database, totals = validated.rows, workspace.database, {}
+
+    def count() -> None:
+        stats = loading.report_load_stats(judged, database.returns.read()).drop("run_date")
+        totals.update({name: sum(each) for name, each in stats.toArrow().to_pydict().items()})
+
     loads = [judged]
     if one_by_one:
         loads = [judged.where(judged.run_date == day) for day in distinct_dates(judged, "run_date")]
     for rows in loads:
-        upsert_prices(workspace.database, loading.report_prices(rows), run_time, months)
-        upsert_returns(workspace.database, loading.report_returns(rows), run_time)
+        prices = partial(upsert_prices, database, loading.report_prices(rows), run_time, months)
+        # The counts compare with the returns as they were, so they come before any change.
+        together(prices, *([] if totals else [count]))
+        upsert_returns(database, loading.report_returns(rows), run_time)
     log.info("daily load: %s", totals)
     return validated.with_counts(totals)
 

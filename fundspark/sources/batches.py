@@ -16,7 +16,7 @@ from collections.abc import Collection
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.session import no_rows
@@ -102,9 +102,9 @@ class BatchFolder:
         if name is None and self._initial is not None:
             oldest = oldest.unionByName(self._initial, allowMissingColumns=True)
         if only is not None:
-            oldest = oldest.where(_among(self._partition, set(only) - found))
+            oldest = oldest.where(self._falls_in(set(only) - found))
         elif found:
-            oldest = oldest.where(f"NOT ({_among(self._partition, found)})")
+            oldest = oldest.where(~self._falls_in(found))
         return reduce(DataFrame.unionByName, pieces, oldest)
 
     def added(self, only: Collection[int] | None = None) -> DataFrame:
@@ -115,7 +115,7 @@ class BatchFolder:
             return no_rows(self._spark, self._schema)
         paths = [f"{self._path}/{name}" for name in names]
         rows = self._spark.read.schema(f"{self._schema}, partition int").parquet(*paths)
-        return (rows if only is None else rows.where(_among("partition", only))).drop("partition")
+        return (rows if only is None else rows.where(_among(only))).drop("partition")
 
     def labelled(self, label: str) -> DataFrame | None:
         """The finished batch that was written under `label`, if there is one."""
@@ -154,6 +154,11 @@ class BatchFolder:
         path = self._write(in_order, "folded", label)
         files.write_whole(self._spark, f"{path}/{_PARTITION_LIST}", json.dumps(sorted(partitions)))
 
+    def _falls_in(self, partitions: Collection[int]) -> Column:
+        """A list and not ranges, as each bound of a range would compute the partition anew."""
+        listed = ", ".join(map(str, sorted(partitions)))
+        return F.expr(f"{self._partition} IN ({listed})" if listed else "false")
+
     def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> str:
         path = f"{self._path}/{self.next_number():08d}-{kind}" + (f"-{label}" if label else "")
         writer = rows.withColumn("partition", F.expr(self._partition).cast("int")).write
@@ -187,8 +192,8 @@ class BatchFolder:
         return [batch for batch in started if batch.string in self._known_finished]
 
 
-def _among(partition: str, numbers: Collection[int]) -> str:
-    """SQL that tests for `numbers` as ranges, which Parquet can skip by; a long list it cannot."""
+def _among(numbers: Collection[int]) -> str:
+    """SQL for the stored partitions `numbers` as ranges; Parquet cannot skip by a long list."""
     runs = groupby(enumerate(sorted(numbers)), lambda pair: pair[1] - pair[0])
     ranges = ([number for _, number in run] for _, run in runs)
-    return " OR ".join(f"{partition} BETWEEN {run[0]} AND {run[-1]}" for run in ranges) or "false"
+    return " OR ".join(f"partition BETWEEN {run[0]} AND {run[-1]}" for run in ranges) or "false"

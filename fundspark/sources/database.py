@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.loading import merge_versions
 from fundspark.schemas import FUNDS, PRICES, RETURNS, TableSpec
+from fundspark.session import pin
 from fundspark.sources.batches import BatchFolder, month_number, month_numbers
 
 Dates = Collection[dt.date]
@@ -38,6 +39,9 @@ class Table(Protocol):
         `dates` that cover all months of the change saves a pass over it.
         """
 
+    def patch(self, rows: DataFrame, dates: Dates | None = None) -> None:
+        """An upsert that hits only a small share of its months' rows, as one day's prices do."""
+
     def upsert_batches(self, rows: DataFrame, batch_count: int) -> Iterator[int]:
         """Upsert `rows` in the order of their `batch_no`, which starts at 1, committing on the way.
 
@@ -107,16 +111,21 @@ class ParquetTable:
         """As `Table.upsert`. An upsert with a `label` takes effect once, however often it runs."""
         if label and label in self._batches.labels():
             return
-        pending = self._batches.added()
-        unplaced = [pending] if self._batches.added_names() else []
-        unplaced += [named for named in (rows, clear) if named is not None and dates is None]
-        touched = month_numbers(dates or ()).union(*map(self._partitions_of, unplaced))
-        stored = self._batches.base(only=touched).unionByName(pending)
+        touched = self._touched([named for named in (rows, clear) if named is not None], dates)
+        stored = self._batches.base(only=touched).unionByName(self._batches.added())
         if clear is not None:
             stored = stored.join(clear, list(self._spec.key), "left_anti")
         merged = merge_versions(stored.unionByName(self._as_next_version(rows, "0")), self._spec)
         self._batches.fold(merged, touched, label=label)
 
+    def patch(self, rows: DataFrame, dates: Dates | None = None) -> None:
+        """Only the stored rows that the change hits are merged; the others are just copied."""
+        change = pin(self._batches.added().unionByName(self._as_next_version(rows, "0")))
+        touched, key = self._touched([change], dates), list(self._spec.key)
+        stored, keys = self._batches.base(only=touched), change.select(*key)
+        merged = merge_versions(stored.join(keys, key, "left_semi").unionByName(change), self._spec)
+        self._batches.fold(stored.join(keys, key, "left_anti").unionByName(merged), touched)
+
     def upsert_batches(self, rows: DataFrame, batch_count: int) -> Iterator[int]:
         """Committed batches are added as they are, and folded into the table once at the end."""
         step = max(1, -(-batch_count // _COMMITS_PER_LOAD))
@@ -129,6 +138,12 @@ class ParquetTable:
     def replace(self, rows: DataFrame) -> None:
         self._batches.replace(rows.select(*self._spec.columns))
 
+    def _touched(self, changes: list[DataFrame], dates: Dates | None) -> set[int]:
+        """The partitions of `dates` or else of `changes`, and those of any unfolded batches."""
+        unplaced = [self._batches.added()] if self._batches.added_names() else []
+        unplaced += changes if dates is None else []
+        return month_numbers(dates or ()).union(*map(self._partitions_of, unplaced))
+
     def _partitions_of(self, rows: DataFrame) -> list[int]:
         is_whole = self._spec.hash_partitions == 1
         return [0] if is_whole else self._batches.partitions_of(rows)

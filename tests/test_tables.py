@@ -48,9 +48,10 @@ def table(request, workspace, prices):
     return workspace.table(PRICES)
 
 
-def test_upsert_keeps_timestamps_and_replaces_the_rest_even_with_null(table, prices):
+@pytest.mark.parametrize("change", ["upsert", "patch"])
+def test_upsert_keeps_timestamps_and_replaces_the_rest_even_with_null(table, prices, change):
     for _ in range(2):
-        table.upsert(prices(NEW, B=None, C=3.0))
+        getattr(table, change)(prices(NEW, B=None, C=3.0))
     assert values(table.read().drop("nav_date")) == [
         ("A1", 1.0, OLD, OLD),
         ("B", None, OLD, OLD),
@@ -58,6 +59,19 @@ def test_upsert_keeps_timestamps_and_replaces_the_rest_even_with_null(table, pri
     ]
 
 
+def test_a_patch_takes_in_the_batches_of_a_stopped_load(spark, workspace, prices):
+    table, earlier = workspace.table(PRICES), day("2020-01-02")
+    table.replace(prices(OLD, A=1.0, B=2.0))
+    offers = [("A", earlier, 7.0, OLD, OLD), ("B", DATE, 8.0, NEW, NEW)]
+    next(table.upsert_batches(frame(spark, PRICES.schema, offers).selectExpr("*", "1 batch_no"), 2))
+    table.patch(prices(NEW, B=9.0), [DATE])
+    assert values(table.read_with_actions(), "isin", "nav_date", "nav", "created_at", "action") == [
+        ("A", earlier, 7.0, OLD, "untouched"),
+        ("A", DATE, 1.0, OLD, "untouched"),
+        ("B", DATE, 9.0, OLD, "updated"),
+    ]
+
+
 def test_upsert_clears_keys_first(table, prices):
     cleared = prices(OLD, A1=0.0, B=0.0).select(*PRICES.key)
     table.upsert(prices(NEW, B=5.0), clear=cleared)
