@@ -117,22 +117,29 @@ def sync_history(
 
     Invalid prices are recorded as "rejected_prices", entries without any as "entries_not_loaded".
     With `clear` the loaded prices replace the whole table. That happens only after the registry
-    was read and some prices proved valid, and in one step. A first pass over the store counts and
-    sets aside; only the second, which goes into the table, writes the history.
+    was read and some prices proved valid, and in one step. One pass over the store counts and sets
+    aside; only the other, which goes into the table, writes the history. An upsert loses no row,
+    so it does not wait for the counts.
     """
-    funds, deliveries = workspace.database.funds.read(), workspace.store.deliveries()
-    offers, tallies = loading.history_offers(entries, deliveries, funds), Observation()
-    counted = offers.observe(tallies, *loading.offer_tallies())
-    counts = _record_unloadable(workspace, entries, counted) | tallies.get
+    store, funds = workspace.store, workspace.database.funds.read()
+    offers, months = together(
+        partial(loading.history_offers, entries, store.deliveries(), funds), store.months
+    )
     prices = loading.history_prices(offers)
+    table, stamped = workspace.database.prices, _stamped(prices, _PRICE_STAMPS, run_time)
+
+    def account() -> dict[str, int]:
+        tallies = Observation()
+        counted = offers.observe(tallies, *loading.offer_tallies())
+        return _record_unloadable(workspace, entries, counted) | tallies.get
+
+    upserts = [] if clear else [partial(table.upsert, stamped, dates=months)]
+    counts = together(account, *upserts)[0]
     if not counts["prices_upserted"]:
-        log.warning("no price is valid, so the price table is left as it is")
+        log.warning("no price is valid, so the price table keeps its rows")
         return JobResult(prices, counts, published=False)
-    table, stamped = workspace.database.prices, _stamped(prices, _PRICE_STAMPS, run_time)
     if clear:
         table.replace(stamped)
-    else:
-        table.upsert(stamped, dates=workspace.store.months())
     log.info("historical load: %s", counts)
     return JobResult(prices, counts)
 
