@@ -1,4 +1,4 @@
-"""Audits of the price store: holes, restatements, jumps and disagreements."""
+"""Audits of the price store: holes, restatements, jumps, frozen prices and disagreements."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from fundspark.session import pin
 # Two prices are far apart if the greater is more than this many times the lesser.
 JUMP_FACTOR = 1.25
 
+# A price is frozen once it has been published this many times in a row, a week of trading days.
+FROZEN_PRICES = 5
+
 
 def _latest_quotes(quotes: DataFrame) -> DataFrame:
     return latest_per_key(quotes.select(*SERIES_KEY, "feed_date", "nav"), SERIES_KEY, ["feed_date"])
@@ -148,6 +151,29 @@ def jumps(positive: DataFrame, factor: float = JUMP_FACTOR) -> DataFrame:
     )
 
 
+def frozen_runs(series: DataFrame, min_prices: int = FROZEN_PRICES) -> DataFrame:
+    """The stretches of at least `min_prices` equal prices in a row, however far apart their dates.
+
+    A publisher that repeats its last price makes a scheme look fresh and free of risk. A stretch
+    is `ongoing` if it reaches the end of its series. The series' own shuffle is the only one.
+    """
+    order = in_date_order()
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    changed_on = F.expr("if(nav <=> previous_nav, NULL, nav_date)")
+    return (
+        with_previous_price(series)
+        .withColumn("is_last", F.lead("nav_date").over(order).isNull())
+        .withColumn("first_date", F.max(changed_on).over(so_far))
+        .groupBy("scheme_code", "first_date", "nav")
+        .agg(
+            F.max("nav_date").alias("last_date"),
+            F.count("*").alias("price_count"),
+            F.bool_or("is_last").alias("ongoing"),
+        )
+        .where(F.col("price_count") >= min_prices)
+    )
+
+
 def refresh_effects(
     routes: DataFrame, written: DataFrame, before: DataFrame, after: DataFrame
 ) -> DataFrame:

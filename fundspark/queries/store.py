@@ -66,3 +66,8 @@ def price_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def price_jumps(spark: SparkSession, folder: str) -> DataFrame:
     """The price moves that are large enough to distort returns."""
     return audit.jumps(Inputs(spark, folder).positive_series())
+
+
+def frozen_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """The stretches in which a scheme's price never moved, as when a publisher repeats it."""
+    return audit.frozen_runs(Inputs(spark, folder).series())

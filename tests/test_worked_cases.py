@@ -147,6 +147,19 @@ CASES = {
         },
         [("3", D1, D5, 2)],
     ),
+    "frozen_prices": (
+        {
+            "price_history": numbered(
+                *daily("1", 2, 2, 2, 2, 2),
+                ("1", "2026-02-01", 3),
+                *daily("2", 7, 7, 9, 7, 7),
+                ("2", D3, 7),
+                *daily("3", 4, 4, 5, 4, 4),
+                ("3", "2026-02-01", 4),
+            )
+        },
+        [("1", D1, 2, D5, 5, False), ("2", D1, 7, D5, 5, True)],
+    ),
     "price_jumps": (
         {"price_history": numbered(*daily("1", 8, 10, 100, 0, 10))},
         [("1", D3, 100, D2, 10, 10, True), ("1", D5, 10, D3, 100, 0.1, None)],
