@@ -3,14 +3,16 @@
 import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import once
+from fundspark.llm.license_runs import best_runs
 from fundspark.llm.license_texts import standard_templates
 from fundspark.llm.rows import attach, row_key, whole_text
 from fundspark.session import pin_and_measure
 
+_WORD = r"[\p{L}\p{N}]+"
 _NO_WORD = r"[^\p{L}\p{N}]"
 _PARAGRAPH_BREAK = rf"\n{_NO_WORD}*\n"
 _SENTENCE_BREAK = r"[.!?]\s+"
@@ -40,6 +42,11 @@ def find_licenses(
     first. Repeated rows count once. Null and empty texts and empty tables match nothing, a text of
     any length is scanned whole, a null id is returned as it is, and other columns are ignored.
 
+    Every `run` of consecutive lines or sentences is compared too, so a licence is found whatever
+    its layout and however much text surrounds it. Its `place` is that of its first compared word.
+    Of runs that overlap only the best is given, and none that repeats the licence and coefficient
+    of one of the text's other passages.
+
     `templates` has `license` and `text` and defaults to `standard_templates`. A passage meets only
     the templates whose size allows that coefficient, and none if it lacks all of their anchors.
     Neither step loses a match.
@@ -47,14 +54,15 @@ def find_licenses(
     if templates is None:
         templates = template_table(documents.sparkSession, standard_templates())
     sized = _sized_templates(templates, min_percent)
-    has_anchor = _anchor_test(sized)
+    is_anchor = _anchor_test(sized)
+    has_anchor = F.expr(f"exists(pairs, {is_anchor})")
     texts = _with_bigrams(documents.select("doc_id", "text")).where(has_anchor)
     passages = _with_bigrams(texts.select(row_key().alias("key"), F.inline(_passages())))
     passages = passages.where(has_anchor).withColumn("size_class", _size_class(F.col("size")))
     in_bounds = F.col("size").between(F.col("least_size"), F.col("most_size"))
     shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
     dice, best = 2 * shared / (F.col("size") + F.col("template_size")), F.col("best")
-    return (
+    single = (
         passages.join(sized, "size_class")
         .withColumn("dice", F.when(in_bounds, dice))
         .where(F.col("dice") >= min_percent / 100)
@@ -62,6 +70,11 @@ def find_licenses(
         .agg(F.min(F.struct((-F.col("dice")).alias("loss"), "license")).alias("best"))
         .select("key", "key.doc_id", "unit", "place", "best.license", (-best["loss"]).alias("dice"))
     )
+    runs = best_runs(_with_bounds(_possible_templates(texts, sized, is_anchor)), min_percent)
+    runs = runs.selectExpr("key", "key.doc_id", "'run' AS unit", "place", "license", "dice")
+    is_run = F.col("unit") == "run"
+    only_runs = F.every(is_run).over(Window.partitionBy("key", "license", "dice"))
+    return single.unionByName(runs).withColumn("new", ~is_run | only_runs).where("new").drop("new")
 
 
 def with_licenses(documents: DataFrame, matches: DataFrame) -> DataFrame:
@@ -105,12 +118,43 @@ def _passages() -> Column:
     )
 
 
+def _possible_templates(texts: DataFrame, sized: DataFrame, is_anchor: str) -> DataFrame:
+    """Each text once with each template of which it has enough bigrams for a match."""
+    templates = sized.where(F.col("size_class") == _size_class(F.col("least_size")))
+    is_first_hit = F.col("anchor") == F.array_min(F.array_intersect("anchors", "hits"))
+    shared = F.size(F.array_intersect("pairs", "template_bigrams"))
+    return (
+        texts.withColumn("hits", once(F.expr(f"array_distinct(filter(pairs, {is_anchor}))")))
+        .withColumn("anchor", F.explode("hits"))
+        .join(templates.withColumn("anchor", F.explode("anchors")), "anchor")
+        .where(F.when(is_first_hit, shared) >= F.col("least_size"))
+    )
+
+
+def _with_bounds(texts: DataFrame) -> DataFrame:
+    """Add the `key`, and as `bounds` the places between words where a line or sentence ends."""
+    n_words = F.size("pairs") + 1
+
+    def is_bound(place: Column) -> Column:
+        is_break = F.col("gaps")[place].rlike(rf"\n|{_SENTENCE_BREAK}")
+        return (place == 0) | (place == n_words) | is_break
+
+    return (
+        texts.withColumn("key", once(row_key()))
+        .withColumn("gaps", once(F.split(_plain_text(), _WORD)))
+        .withColumn("bounds", once(F.filter(F.sequence(F.lit(0), n_words), is_bound)))
+    )
+
+
+def _plain_text() -> Column:
+    plain = F.regexp_replace(F.lower(whole_text()), _COPYRIGHT, " ")
+    return F.replace(plain, F.lit("licenc"), F.lit("licens"))
+
+
 def _with_bigrams(passages: DataFrame) -> DataFrame:
     """Add the `words` of `text`, its hashed `pairs`, the distinct `bigrams` and their `size`."""
-    plain = F.regexp_replace(F.lower(whole_text()), _COPYRIGHT, " ")
-    plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
     return (
-        passages.withColumn("words", F.array_remove(F.split(plain, f"{_NO_WORD}+"), ""))
+        passages.withColumn("words", F.array_remove(F.split(_plain_text(), f"{_NO_WORD}+"), ""))
         .withColumn("pairs", once(_of_word_pairs(lambda first, second: F.xxhash64(first, second))))
         .withColumn("bigrams", F.array_distinct("pairs"))
         .withColumn("size", F.size("bigrams").cast("long"))
@@ -132,13 +176,13 @@ def _anchors(count: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(_of_word_pairs(ranked)))["bigram"], 1, count)
 
 
-def _anchor_test(sized: DataFrame) -> Column:
-    """True for all `pairs` that hold an anchor of some template, and for few others."""
+def _anchor_test(sized: DataFrame) -> str:
+    """A SQL lambda that is true for every anchor of some template, and for few other bigrams."""
     slots = sized.select(F.explode("anchors").alias("anchor")).select(
         F.col("anchor").bitwiseAND(_ANCHOR_SLOTS - 1)
     )
     listed = ", ".join(str(slot) for (slot,) in slots.distinct().collect()) or "NULL"
-    return F.expr(f"exists(pairs, pair -> int(pair & {_ANCHOR_SLOTS - 1}) IN ({listed}))")
+    return f"pair -> int(pair & {_ANCHOR_SLOTS - 1}) IN ({listed})"
 
 
 def _size_class(size: Column) -> Column:

@@ -73,6 +73,56 @@ def test_size_bounds_lose_no_match(spark, monkeypatch, min_percent, broadcast_li
     assert values(matches, "doc_id", "license", "dice") == expected
 
 
+def test_licences_of_several_paragraphs_are_found_inside_long_documents(spark):
+    spaced = re.sub(r"\n(?=\d\. )", "\n\n", wording("BSD-3-Clause"))
+    # The holder's name is made up for the test.
+    reworded = spaced.replace("the copyright holder", "Nobody Ltd")
+    inside = {
+        spaced: ["BSD-3-Clause"],
+        as_comment(reworded): ["BSD-3-Clause"],
+        f"{prose(3, 300)}. {' '.join(spaced.split())} {prose(4, 300)}": ["BSD-3-Clause"],
+        re.sub(r"\n(?=\d\. )", "\n\n", wording("BSD-2-Clause")): ["BSD-2-Clause"],
+        f"{wording('ISC')}\n{spaced}".replace("\n\n", "\n"): ["BSD-3-Clause", "ISC"],
+        spaced.replace("\n\n", f"\n\n{prose(5, 300)}\n\n"): [],
+        "All rights reserved.\n" * 2_000: ["LicenseRef-All-Rights-Reserved"],
+    }
+    texts = (f"{prose(1, 300)}\n\n{text}\n\n{prose(2, 3_000)}" for text in inside)
+    given = documents(spark, numbered(texts))
+    found = corpus.by_id(licenses.with_licenses(given, licenses.find_licenses(given)))
+    assert [found[doc_id]["licenses"] for doc_id in sorted(found)] == list(inside.values())
+    assert found[0]["dice"] == 1.0
+
+
+@pytest.mark.parametrize("min_percent", [50, 80])
+def test_a_text_matches_just_if_some_run_of_its_lines_does(spark, min_percent):
+    draw, terms = random.Random(8), words("terms", 24)
+    texts = []
+    for number in range(120):
+        cuts = sorted(draw.sample(range(25), 7))
+        lines = [prose(number, draw.choice([0, 90]))]
+        for start, end in zip(cuts, cuts[1:]):
+            noise = prose(f"{number} {start}", draw.randint(0, 110 - min_percent) // 3)
+            lines += [" ".join(terms[start:end])] * draw.choice([0, 1, 1, 1, 3])
+            lines.append(draw.choice(["", "", "", noise, "same " * 200]))
+        texts.append(lines)
+
+    def matches(lines):
+        run = " ".join(lines).split()
+        a, b = (set(zip(each, each[1:])) for each in (run, terms))
+        return 200 * len(a & b) >= min_percent * (len(a) + len(b))
+
+    expected = [
+        (doc_id,)
+        for doc_id, lines in enumerate(texts)
+        if any(matches(lines[start:end]) for end in range(len(lines) + 1) for start in range(end))
+    ]
+    assert 0 < len(expected) < len(texts)
+    given = documents(spark, numbered(map("\n".join, texts)))
+    table = licenses.template_table(spark, [("T", " ".join(terms))])
+    found = licenses.find_licenses(given, table, min_percent)
+    assert values(found.select("doc_id").distinct(), "doc_id") == expected
+
+
 def test_without_templates_nothing_matches(spark):
     given = documents(spark, numbered([wording("MIT"), *ODD_TEXTS]))
     assert licenses.find_licenses(given, licenses.template_table(spark, [])).isEmpty()
