@@ -45,7 +45,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold half of a benchmark item, in whatever order.
+    """Drop the documents that hold half of a benchmark item in any order, or 20 words in a row.
 
     Null and empty texts stay, and so does everything if the benchmark is empty. Ids do not matter.
     """

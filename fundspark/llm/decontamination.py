@@ -35,12 +35,16 @@ _TILES = "array<struct<item_start: int, text_start: int, length: int>>"
 class LeakRule:
     """An item has leaked if tiles of at least `min_match` words cover `min_percent` of it.
 
+    It has also leaked, however long it is, if a single tile has `min_passage` words. Short tiles
+    do not add up to such a passage, as long texts share stock phrases by chance.
+
     Words are runs of letters and digits, compared without case. An item with fewer than
     `min_match` words is no evidence and matches nothing.
     """
 
     min_match: int = 4
     min_percent: int = 50
+    min_passage: int = 20
 
 
 def find_leaks(
@@ -66,12 +70,15 @@ def find_leaks(
     pairs = (
         _candidates(excerpts, item_seeds, rule.min_match)
         .join(excerpts.drop("seeds").dropDuplicates(["key"]), "key")
-        .join(items.select("item", "item_id", "needed", "item_words"), "item")
+        .join(items.select("item", "item_id", "item_words"), "item")
         .withColumn("tiles", _tiler(rule.min_match)("item_words", "words", "places"))
     )
     covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    coverage = (covered / (F.length("item_words") / 8)).alias("coverage")
-    leaks = pairs.where(covered >= F.col("needed"))
+    n_words = F.length("item_words") / 8
+    coverage = (covered / n_words).alias("coverage")
+    has_passage = F.array_max("tiles.length") >= rule.min_passage
+    has_share = covered >= F.greatest(n_words * rule.min_percent / 100, F.lit(1))
+    leaks = pairs.where(has_share | has_passage)
     return pin(leaks.select("key", "key.doc_id", "item_id", coverage, "tiles"))
 
 
@@ -101,7 +108,13 @@ def _tokens(text: bytes) -> np.ndarray:
 
 
 def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each distinct item under a number, `item`, with its words, seeds and `needed` coverage."""
+    """Each distinct item under a number, `item`, with its words and seeds.
+
+    `needed` is the fewest of its words that a leak of either kind covers.
+    """
+
+    def needed(n_words: int) -> int:
+        return max(1, min(-(-n_words * rule.min_percent // 100), rule.min_passage))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -109,7 +122,7 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
             columns = {
                 "item_words": [words.tobytes() for words in items],
                 "seeds": [window_hashes(words, rule.min_match).view(np.int64) for words in items],
-                "needed": [max(1, -(-len(words) * rule.min_percent // 100)) for words in items],
+                "needed": [needed(len(words)) for words in items],
             }
             yield pa.record_batch({"item_id": batch["item_id"], **columns})
 

@@ -94,7 +94,7 @@ def shard_assignments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, whether it holds half of a benchmark item, of how many, and the most of one."""
+    """Per document, whether it leaks a benchmark item, how many, and the most of one."""
     documents = read_corpus_table(spark, folder).select("doc_id", "text")
     leaks = decontamination.find_leaks(documents, read_corpus_table(spark, folder, "benchmark"))
     return decontamination.mark_contamination(documents, leaks).drop("text")

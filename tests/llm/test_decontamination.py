@@ -80,3 +80,24 @@ def test_items_that_share_a_template_equal_brute_force(spark):
     given, benchmark = (numbered(map(" ".join, each)) for each in (texts, items))
     leaks = decontamination.find_leaks(documents(spark, given), frame(spark, BENCHMARK, benchmark))
     assert values(leaks, "doc_id", "item_id", "coverage") == expected
+
+
+def test_a_long_verbatim_passage_leaks_whatever_the_length_of_its_item(spark):
+    short, long = words("short", 59), words("long", 250)
+    phrases = [word for start in range(0, 100, 10) for word in [*long[start : start + 4], "and"]]
+    passages = [short[10:39], long[70:170], long[-20:], long[-19:], phrases]
+    texts = (f"{prose(1)} {' '.join(passage)} {prose(2)}" for passage in passages)
+    given = documents(spark, numbered(texts))
+    benchmark = frame(spark, BENCHMARK, numbered(map(" ".join, [short, long])))
+    leaks = decontamination.find_leaks(given, benchmark)
+    assert values(leaks, "doc_id", "item_id", "coverage") == [
+        (0, 0, 29 / 59), (1, 1, 100 / 250), (2, 1, 20 / 250)
+    ]
+    assert values(decontamination.drop_contaminated(given, leaks), "doc_id") == [(3,), (4,)]
+
+
+def test_a_passage_that_many_items_share_leaks_all_of_them(spark):
+    items = numbered(f"{prose('shared', 25)} {prose(number, 80)}" for number in range(24))
+    given = documents(spark, numbered([prose("shared", 25)]))
+    leaks = decontamination.find_leaks(given, frame(spark, BENCHMARK, items))
+    assert values(leaks, "item_id") == [(item_id,) for item_id, _ in items]
