@@ -52,10 +52,15 @@ def _names_a_file(spark: SparkSession, path: str) -> bool:
     return not files.is_folder(spark, path) and (path.endswith(".csv") or files.exists(spark, path))
 
 
-def _join_parts(spark: SparkSession, folder: str, headers: Sequence[str], path: str) -> None:
+def _parts(spark: SparkSession, folder: str) -> list[str]:
     parts = [name for name in files.names_in(spark, folder) if name.startswith("part-")]
     parts.sort(key=lambda name: int(name.split("-")[1]))
-    files.write_whole(spark, path, ",".join(headers) + "\n", [f"{folder}/{name}" for name in parts])
+    return [f"{folder}/{name}" for name in parts]
+
+
+def _join_parts(spark: SparkSession, headers: Sequence[str], folder_of: Mapping[str, str]) -> None:
+    parts_of = {path: _parts(spark, folder) for path, folder in folder_of.items()}
+    files.join_files(spark, ",".join(headers) + "\n", parts_of)
 
 
 def _write(cells: DataFrame, path: str, as_file: bool) -> None:
@@ -65,7 +70,7 @@ def _write(cells: DataFrame, path: str, as_file: bool) -> None:
         return
     with scratch_folder(cells.sparkSession, "csv") as folder:
         writer.option("header", False).csv(folder)
-        _join_parts(cells.sparkSession, folder, cells.columns, path)
+        _join_parts(cells.sparkSession, cells.columns, {path: folder})
 
 
 def _open(spark: SparkSession, path: str, what: str) -> DataFrame:
@@ -166,14 +171,14 @@ def archive_reports(reports: DataFrame, archive: str) -> None:
     with scratch_folder(spark, "csv") as folder:
         writer = cells.write.options(**_WRITE_OPTIONS).option("header", False)
         writer.partitionBy("run_date").csv(folder)
-        for day in files.partition_dates(spark, folder, "run_date"):
-            parts = f"{folder}/run_date={day}"
-            _join_parts(spark, parts, cells.columns[1:], dated_path(archive, day))
+        days = files.partition_dates(spark, folder, "run_date")
+        folder_of = {dated_path(archive, day): f"{folder}/run_date={day}" for day in days}
+        _join_parts(spark, cells.columns[1:], folder_of)
 
 
 def make_current(spark: SparkSession, archive: str, run_date: dt.date, path: str) -> None:
     """Copy an archived report to `path`, byte for byte."""
-    files.write_whole(spark, path, "", [dated_path(archive, run_date)])
+    files.join_files(spark, "", {path: [dated_path(archive, run_date)]})
 
 
 def archived_dates(spark: SparkSession, archive: str) -> list[dt.date]:

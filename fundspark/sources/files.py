@@ -3,10 +3,13 @@
 import datetime as dt
 import posixpath
 import re
+import shutil
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from contextlib import closing
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -59,20 +62,62 @@ def write_whole(spark: SparkSession, path: str, text: str, parts: Sequence[str]
 
     The file takes its place, and that of an older one, only when it is complete.
     """
-    system, location = locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    draft = hadoop.Path(posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
+    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    system, location = locate(spark, draft)
     # A checksum beside a local file would make it unreadable once it is edited by hand.
     unchecked = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
-    with closing(unchecked.create(draft, False)) as output:
+    with closing(unchecked.create(location, False)) as output:
         output.write(text.encode())
         for part in parts:
             origin, place = locate(spark, part)
             with closing(origin.open(place)) as source:
                 source.transferTo(output)
+    _replace(spark, draft, path)
+
+
+def join_files(spark: SparkSession, text: str, parts_of: Mapping[str, Sequence[str]]) -> None:
+    """As `write_whole` for each path and its parts, but side by side, in one task per path.
+
+    Each attempt of a task writes a draft of its own, which the application only renames. Tasks use
+    PyArrow, so a file whose folder or parts they cannot reach is left to `write_whole`.
+    """
+
+    def write_draft(uris: list[str]) -> str | None:
+        try:
+            places = [fs.FileSystem.from_uri(uri) for uri in uris]
+            if any(system.get_file_info(at).type == fs.FileType.NotFound for system, at in places):
+                return None
+        except (OSError, pa.ArrowException):
+            return None
+        (system, folder), *parts = places
+        name = f".draft-{uuid.uuid4().hex}"
+        with system.open_output_stream(f"{folder}/{name}") as output:
+            output.write(text.encode())
+            for origin, part in parts:
+                with origin.open_input_stream(part, compression=None) as source:
+                    shutil.copyfileobj(source, output)
+        return name
+
+    folders, tasks = [posixpath.dirname(path) or "." for path in parts_of], []
+    for folder, parts in zip(folders, parts_of.values()):
+        system, location = locate(spark, folder)
+        system.mkdirs(location)
+        tasks.append([full_uri(spark, path) for path in (folder, *parts)])
+    drafts = spark.sparkContext.parallelize(tasks, len(tasks) or 1).map(write_draft).collect()
+    for (path, parts), folder, draft in zip(parts_of.items(), folders, drafts, strict=True):
+        if draft:
+            _replace(spark, posixpath.join(folder, draft), path)
+        else:
+            write_whole(spark, path, text, parts)
+
+
+def _replace(spark: SparkSession, draft: str, path: str) -> None:
+    system, location = locate(spark, path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
-    hadoop.FileUtil.rename(system, *map(system.makeQualified, (draft, location)), options)
+    both = map(system.makeQualified, (hadoop.Path(draft), location))
+    hadoop.FileUtil.rename(system, *both, options)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:

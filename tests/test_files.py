@@ -70,6 +70,34 @@ def test_a_list_written_by_several_tasks_reads_back_in_order(spark, tmp_path):
     assert sorted(tmp_path.iterdir()) == [folder, file]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_single_files_are_joined_by_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "write_whole", lambda *_: pytest.fail("joined in the application"))
+    reports = spark.range(60).selectExpr(
+        "id AS row_id",
+        "date_add(date'2026-06-01', int(id % 2)) AS run_date",
+        *(f"string(id) AS {name}" for name in csv_files.REPORT_HEADERS),
+    )
+    folder = tmp_path / "odd name, 100%"
+    archive, current = str(folder / "archive"), folder / "report.csv"
+    csv_files.write_report(reports.limit(0), str(current))
+    assert csv_rows(current) == (REPORT_HEADER, [])
+    csv_files.archive_reports(reports, archive)
+    for first, run_date in enumerate(map(day, ["2026-06-01", "2026-06-02"])):
+        csv_files.make_current(spark, archive, run_date, str(current))
+        assert csv_rows(current) == (REPORT_HEADER, [[str(n)] * 22 for n in range(first, 60, 2)])
+        assert current.read_bytes() == Path(csv_files.dated_path(archive, run_date)).read_bytes()
+    assert not list(folder.rglob(".*"))
+
+
+def test_parts_that_only_hadoop_reaches_are_joined_too(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.parts.link./in"
+    spark._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    (tmp_path / "part").write_text("row\n")
+    files.join_files(spark, "head\n", {str(tmp_path / "whole"): ["viewfs://parts/in/part"] * 2})
+    assert (tmp_path / "whole").read_text() == "head\nrow\nrow\n"
+
+
 def test_large_lists_and_feeds_are_read_by_several_tasks_in_order(spark, tmp_path):
     numbers = range(1, 301)
     (tmp_path / "list.csv").write_text("ISIN\r\n" + "".join(f'"a, ""{n}"""\r\n' for n in numbers))
