@@ -1,5 +1,6 @@
 """Ready-made corpus queries: each applies one operator to a whole table in `folder`."""
 
+import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from fundspark.llm import (
     chat,
+    clustering,
     decontamination,
     language,
     licenses,
@@ -16,10 +18,13 @@ from fundspark.llm import (
     quality,
     sharding,
     token_store,
+    warc,
+    whitening,
 )
 from fundspark.llm.minhash import Similarity
 from fundspark.llm.rows import text_bytes
 from fundspark.llm.tokens import WIDE_IDS, Vocabulary, load_vocabulary
+from fundspark.llm.vectors import Grid
 from fundspark.session import pin, scratch_path
 from fundspark.sources.tables import table_path
 
@@ -129,6 +134,52 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding on each of the 16 leading components, with figures that vouch for the fit."""
+    embeddings = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    model = whitening.fit_whitening(embeddings, n_components=16, grid=Grid(64, offset=1_000_000))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return (
+        whitening.with_whitened(embeddings, model)
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.mean.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster, of 16 after three rounds, with the inertias and its centroid's hash."""
+    embeddings = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    centroids = clustering.fit_centroids(embeddings, n_clusters=16, dimension=64, rounds=3)
+    assigned = pin(clustering.with_cluster(embeddings, centroids).drop("embedding"))
+    clusters = clustering.describe_clusters(assigned, centroids).selectExpr(
+        "cluster",
+        "cluster_inertia",
+        "inertia",
+        "sha2(array_join(CAST(centroid AS array<string>), ','), 256) AS centroid_sha256",
+    )
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as packaged web archives, and return each record as read back by range."""
+    archive = scratch_path(spark, "web-archive")
+    warc.write_packages(read_corpus_table(spark, folder, "pages"), archive, dt.datetime.now(dt.UTC))
+    entries = warc.read_index(warc.written_packages(spark, archive))
+    return warc.read_records(entries, with_payloads=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 ALL = (
     near_duplicate_groups,
     deduplicated_lines,
@@ -140,4 +191,7 @@ ALL = (
     document_licenses,
     formatted_conversations,
     stored_tokens,
+    whitened_embeddings,
+    embedding_clusters,
+    archived_pages,
 )

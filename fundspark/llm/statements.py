@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what three corpus queries return, for the tests to compare with."""
+"""Plain DuckDB statements of what five corpus queries return, for the tests to compare with."""
 
 NEAR_DUPLICATE_GROUPS = r"""
 WITH RECURSIVE worded AS (
@@ -103,3 +103,62 @@ SELECT * EXCLUDE (n_removed_lines, n_removed_words),
        n_removed_lines, n_removed_words
 FROM measured
 """
+
+EMBEDDING_CLUSTERS = r"""
+WITH RECURSIVE kept AS (
+    SELECT vec_id, embedding FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+),
+points AS MATERIALIZED (
+    SELECT vec_id, [floor(64 * x::DOUBLE)::BIGINT FOR x IN embedding] AS point FROM kept
+),
+centroids(turn, cluster, centroid) AS (
+    SELECT 0, (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INTEGER AS cluster, point
+    FROM points
+    QUALIFY cluster < 16
+    UNION ALL
+    SELECT turn + 1, cluster, list(coalesce(mean, old) ORDER BY place)
+    FROM (
+        SELECT turn, cluster, place, centroid[place] AS old,
+               floor(sum(point[place]) FILTER (wins) / count(*) FILTER (wins))::BIGINT AS mean
+        FROM (
+            SELECT *, 1 = row_number() OVER (
+                PARTITION BY vec_id
+                ORDER BY list_sum([(point[i] - centroid[i]) ** 2 FOR i IN range(1, 65)]), cluster
+            ) AS wins
+            FROM centroids, points
+        ), range(1, 65) places(place)
+        WHERE turn < 3
+        GROUP BY turn, cluster, place, old
+    )
+    GROUP BY turn, cluster
+),
+assigned AS (
+    SELECT vec_id, cluster, centroid,
+           list_sum([(point[i] - centroid[i]) ** 2 FOR i IN range(1, 65)])::BIGINT AS distance
+    FROM centroids, points
+    WHERE turn = 3
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia,
+       sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned
+"""
+
+ARCHIVED_PAGES = r"""
+WITH payloads AS (
+    SELECT page_id, coalesce(html, '') AS payload, sha1(payload) AS hex,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first
+    FROM pages
+)
+SELECT page_id, strlen(payload) AS payload_bytes,
+       array_to_string([
+           'ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[
+               1 + (('0x' || substr(hex, 1 + i // 8 * 10, 10))::BIGINT >> (35 - i % 8 * 5)) % 32]
+           FOR i IN range(32)], '') AS payload_digest,
+       if(page_id = first, 'response', 'revisit') AS record_type,
+       nullif(first, page_id) AS refers_to
+FROM payloads
+"""

@@ -9,6 +9,7 @@ from tests.support import arrow_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 BENCHMARK = "item_id bigint, text string"
+PAGES = "page_id bigint, url string, html string"
 
 SYLLABLES = {
     "aa": ["th", "er", "on", "ing", "wh", "ly", "ed", "st"],

@@ -9,13 +9,16 @@ import pytest
 
 from fundspark.llm import queries, statements
 from fundspark.llm.__main__ import main
-from tests.llm.corpus import BENCHMARK, DOCUMENTS, by_id, records, write_table
+from tests.llm.corpus import BENCHMARK, DOCUMENTS, PAGES, by_id, records, write_table
+from tests.llm.embeddings import assert_whitened_like_numpy, embedding_table
 from tests.support import COMPILED, assert_same_table, configured, values
 
 STATED = {
     queries.near_duplicate_groups: statements.NEAR_DUPLICATE_GROUPS,
     queries.deduplicated_lines: statements.DEDUPLICATED_LINES,
     queries.quality_verdicts: statements.QUALITY_VERDICTS,
+    queries.embedding_clusters: statements.EMBEDDING_CLUSTERS,
+    queries.archived_pages: statements.ARCHIVED_PAGES,
 }
 
 
@@ -41,7 +44,8 @@ def sample(sample_folder):
 @pytest.mark.parametrize("query", STATED)
 def test_query_matches_its_statement(results, sample_folder, query):
     connection = duckdb.connect()
-    connection.read_parquet(f"{sample_folder}/documents.parquet").to_view("documents")
+    for name in ("documents", "embeddings", "pages"):
+        connection.read_parquet(f"{sample_folder}/{name}.parquet").to_view(name)
     assert_same_table(results[query], connection.sql(STATED[query]).to_arrow_table())
 
 
@@ -84,6 +88,12 @@ def test_shards_are_even_and_hold_every_document_once(results, sample):
     assert len(sizes) == 8 and max(sizes) < 1.01 * min(sizes)
 
 
+def test_the_sample_embeddings_are_whitened_as_by_numpy(results, sample_folder):
+    table = pq.read_table(f"{sample_folder}/embeddings.parquet").to_pydict()
+    rows = list(zip(table["vec_id"], table["embedding"]))
+    assert_whitened_like_numpy(results[queries.whitened_embeddings], rows)
+
+
 def test_the_command_line_saves_a_result(spark, results, sample_folder, tmp_path):
     output = str(tmp_path / "chats")
     main(["formatted_conversations", "--tables", sample_folder, "--output", output])
@@ -95,6 +105,8 @@ def test_empty_tables_give_empty_results_with_the_usual_columns(spark, results,
     write_table(tmp_path, "benchmark", BENCHMARK, [])
     turns = "conv_id bigint, turn bigint, role string, text string"
     write_table(tmp_path, "conversations", turns, [])
+    write_table(tmp_path, "pages", PAGES, [])
+    pq.write_table(embedding_table([]), tmp_path / "embeddings.parquet")
     for query, empty in run_all(spark, str(tmp_path)).items():
         assert empty.isEmpty()
         assert empty.dtypes == results[query].dtypes
