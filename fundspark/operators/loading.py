@@ -98,9 +98,9 @@ def report_rejects(judged: DataFrame) -> DataFrame:
 
 
 def report_prices(judged: DataFrame) -> DataFrame:
-    """The accepted prices, one per ISIN and date; the later report wins, then the later row."""
+    """The accepted prices, one per ISIN and date; the later report wins, then the later `row_id`."""
     accepted = judged.where("prices_reason IS NULL").select(*PRICES.key, "nav", *_REPORT_ORDER)
-    return latest_per_key(accepted, PRICES.key, _REPORT_ORDER).drop(*_REPORT_ORDER)
+    return latest_per_key(accepted, PRICES.key, _REPORT_ORDER).drop("run_date")
 
 
 def report_returns(judged: DataFrame) -> DataFrame:
@@ -147,21 +147,28 @@ def with_price_reason(offers: DataFrame) -> DataFrame:
     return offers.withColumn("reason", reason)
 
 
-def history_offers(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -> DataFrame:
-    """Every series under each ISIN that the master list gives its code, with a `reason` or null.
+def offered_blocks(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -> DataFrame:
+    """Every series under each ISIN that the master list gives its code, as blocks of days.
 
     Repeated master entries are merged first, so they cannot multiply a series. `contested` marks
-    the ISINs that are listed under several codes. Series are joined as blocks, which are a tenth
-    as many rows, and a filter on the ISINs keeps the others' blocks from being unpacked.
+    the ISINs that are listed under several codes. Blocks are a tenth as many rows as prices.
     """
     links = isin_links(master)
     codes = links.groupBy("isin").agg(F.expr("count(*) > 1 AS contested"))
     judged = pin(with_isin_reason(lookup(links, codes, "isin", "left"), funds))
-    blocks = fan_out(judged, price_blocks(deliveries, only=judged), "scheme_code")
-    of_link = judged.drop("scheme_code").columns
+    return fan_out(judged, price_blocks(deliveries, only=judged), "scheme_code")
+
+
+def offers_in(blocks: DataFrame) -> DataFrame:
+    """Each offered price with a `reason` or null. Blocks that a filter rules out stay packed."""
+    of_link = ("isin", "row_id", "entries", "contested", "reason")
     return with_price_reason(day_blocks.unpack(blocks, "scheme_code", "nav", keep=of_link))
 
 
+def history_offers(master: DataFrame, deliveries: DataFrame, funds: DataFrame) -> DataFrame:
+    return offers_in(offered_blocks(master, deliveries, funds))
+
+
 def offer_tallies() -> list[Column]:
     """Aggregates that count offers as `report_load_stats` counts the prices of a report."""
     return [
@@ -207,6 +214,25 @@ def last_valid_uploads(judged: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
+def changed_rows(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The `rows` that an upsert into `stored` would not leave as they are, as it would store them.
+
+    `change` is "inserted" or "corrected", and each updated column has its `old_` value beside it.
+    Further columns of either side are kept.
+    """
+    others = [name for name in spec.columns if name not in spec.key]
+    old = stored.withColumnsRenamed({name: f"old_{name}" for name in others})
+    is_equal = " AND ".join(f"{name} <=> old_{name}" for name in spec.updated)
+    first_values = {name: f"if(is_stored, old_{name}, {name})" for name in spec.insert_only}
+    computed = first_values | {"change": "if(is_stored, 'corrected', 'inserted')"}
+    return (
+        rows.join(old.withColumn("is_stored", F.lit(True)), list(spec.key), "left")
+        .where(f"is_stored IS NULL OR NOT ({is_equal})")
+        .withColumns({name: F.expr(value) for name, value in computed.items()})
+        .drop("is_stored", *(f"old_{name}" for name in spec.insert_only))
+    )
+
+
 def merge_versions(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key from rows with a `first_version` and a `version`; null counts as oldest.
 

@@ -7,6 +7,7 @@ from fundspark.operators import audit, feed, history_files, responses, series
 from fundspark.plans.result import JobResult
 from fundspark.session import pin_and_measure, together
 from fundspark.sources import history_folder
+from fundspark.sources.files import write_whole
 from fundspark.workspace import Workspace
 
 
@@ -55,6 +56,18 @@ def compact(workspace: Workspace) -> JobResult:
     return JobResult(compacted, {"prices": compacted.count()})
 
 
+def list_superseded(workspace: Workspace) -> JobResult:
+    """Write the paths of the folders that no table reads any more to `superseded.txt`, one a line.
+
+    A job removes only what it wrote itself, so the folders of earlier runs are left to their owner.
+    """
+    sizes = workspace.superseded()
+    listing = "".join(f"{path}\n" for path in sizes)
+    write_whole(workspace.spark, f"{workspace.root}/superseded.txt", listing)
+    folders = workspace.spark.createDataFrame(list(sizes.items()), "path string, bytes bigint")
+    return JobResult(folders, {"folders": len(sizes), "bytes": sum(sizes.values())})
+
+
 def repair_gaps(workspace: Workspace, lines: DataFrame, attempts: DataFrame) -> JobResult:
     """Fill holes inside series from kept feeds and responses. No stored price changes."""
     store = workspace.store

@@ -4,35 +4,47 @@ Every load is a keyed upsert of validated rows, so running it again leaves the s
 """
 
 import datetime as dt
+import hashlib
 import logging
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import time_literal
-from fundspark.operators import constraints, load_batches, loading, master
-from fundspark.operators.ordering import distinct_dates
+from fundspark.operators import constraints, day_blocks, load_batches, loading, master
 from fundspark.plans.result import JobResult
 from fundspark.schemas import TableSpec
 from fundspark.session import pin, pin_and_measure, together
-from fundspark.sources.database import Database, Dates
+from fundspark.sources.change_log import Origin
+from fundspark.sources.database import Database
+from fundspark.sources.dated_table import Days
 from fundspark.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
 _PRICE_STAMPS = ("created_at", "updated_at")
+_ACCEPTED_DAYS = "collect_set(if(prices_reason IS NULL, unix_date(nav_date), NULL))"
+
+
+@dataclass(frozen=True)
+class _Load:
+    """Judged report `rows` that are committed together, and the `days` of their accepted prices."""
+
+    rows: DataFrame
+    days: Days
+    origin: Origin
 
 
 def _stamped(rows: DataFrame, columns: tuple[str, ...], run_time: dt.datetime) -> DataFrame:
     return rows.withColumns(dict.fromkeys(columns, time_literal(run_time)))
 
 
-def upsert_prices(
-    database: Database, prices: DataFrame, run_time: dt.datetime, months: Dates | None = None
-) -> None:
+def _upsert_prices(database: Database, load: _Load, run_time: dt.datetime) -> None:
     """Insert new prices; on a stored ISIN and date only the price changes, not its timestamps."""
-    database.prices.patch(_stamped(prices, _PRICE_STAMPS, run_time), months)
+    prices = _stamped(loading.report_prices(load.rows), _PRICE_STAMPS, run_time)
+    database.prices.upsert(prices, days=load.days, origin=load.origin)
 
 
 def upsert_returns(
@@ -45,19 +57,50 @@ def upsert_returns(
 
 def validate_reports(workspace: Workspace, reports: DataFrame) -> JobResult:
     """Judge report rows for both loads, and record the rejected ones as "rejected_report_rows"."""
-    return _validate(workspace, reports)[0]
+    return _validate(workspace, reports, one_by_one=False)[0]
 
 
-def _validate(workspace: Workspace, reports: DataFrame) -> tuple[JobResult, Dates]:
-    """Also gives the months of the accepted prices."""
+def _validate(
+    workspace: Workspace, reports: DataFrame, one_by_one: bool
+) -> tuple[JobResult, list[_Load]]:
+    """Also gives the loads: one for each report, or one for all under the newest run date."""
     judged, counts = pin_and_measure(
         loading.judge_reports(reports, workspace.database.funds.read()),
         report_rows=F.count("*"),
-        months=F.expr("collect_set(if(prices_reason IS NULL, trunc(nav_date, 'month'), NULL))"),
+        days=F.expr(_ACCEPTED_DAYS),
+        newest=F.max("run_date"),
     )
-    months = counts.pop("months")
+    merged = _Load(judged, counts.pop("days"), Origin(counts.pop("newest")))
     counts |= workspace.record(rejected_report_rows=loading.report_rejects(judged))
-    return JobResult(judged, counts, published=counts["report_rows"] > 0), months
+    if not counts["report_rows"]:
+        log.warning("there is no report to load")
+        return JobResult(judged, counts, published=False), []
+    return JobResult(judged, counts), _loads_by_report(judged) if one_by_one else [merged]
+
+
+def _loads_by_report(judged: DataFrame) -> list[_Load]:
+    """A load per run date, oldest first. Its label stands for its prices and all before them."""
+    contents = "bit_xor(xxhash64(row_id, isin, nav_date, nav, prices_reason))"
+    outlines = judged.groupBy("run_date").agg(F.expr(contents), F.expr(_ACCEPTED_DAYS))
+    loads, so_far = [], hashlib.sha256()
+    for run_date, digest, days in sorted(outlines.collect()):
+        so_far.update(f"{run_date}:{digest};".encode())
+        own = judged.where(judged.run_date == run_date)
+        loads.append(_Load(own, days, Origin(run_date, so_far.hexdigest())))
+    return loads
+
+
+def _prepare(
+    workspace: Workspace, reports: DataFrame, one_by_one: bool
+) -> tuple[JobResult, list[_Load], int]:
+    """Also tells how many of the loads an earlier run of the same job has given the price table.
+
+    Loading those again would end in the same prices, but would log changes back and forth.
+    """
+    table = workspace.database.prices
+    (validated, loads), _ = together(partial(_validate, workspace, reports, one_by_one), table.set_up)
+    labels, last = [load.origin.label for load in loads], table.last_label()
+    return validated, loads, labels.index(last) + 1 if last and last in labels else 0
 
 
 def sync_daily(
@@ -66,37 +109,38 @@ def sync_daily(
     """Upsert the latest price and the returns of every report row. Nothing is ever cleared.
 
     Several reports are merged into one load. With `one_by_one` each is committed by itself, oldest
-    first, so that an error keeps those before it; the tables end up the same.
+    first, so that an error keeps those before it; the tables end up the same. What a load inserts
+    or corrects in the workspace's own price table is published in `Workspace.price_changes`.
     """
-    validated, months = _validate(workspace, reports)
-    if not validated.published:
-        log.warning("there is no report to load")
-        return validated
+    validated, loads, done = _prepare(workspace, reports, one_by_one)
     judged, database, totals = validated.rows, workspace.database, {}
 
     def count() -> None:
         stats = loading.report_load_stats(judged, database.returns.read()).drop("run_date")
         totals.update({name: sum(each) for name, each in stats.toArrow().to_pydict().items()})
 
-    loads = [judged]
-    if one_by_one:
-        loads = [judged.where(judged.run_date == day) for day in distinct_dates(judged, "run_date")]
-    for rows in loads:
-        prices = partial(upsert_prices, database, loading.report_prices(rows), run_time, months)
-        # The counts compare with the returns as they were, so they come before any change.
-        together(prices, *([] if totals else [count]))
-        upsert_returns(database, loading.report_returns(rows), run_time)
+    for turn, load in enumerate(loads):
+        # The counts compare with the returns as they were, so they come before any change to those.
+        steps = [] if turn else [count]
+        steps += [partial(_upsert_prices, database, load, run_time)] if turn >= done else []
+        together(*steps)
+        upsert_returns(database, loading.report_returns(load.rows), run_time)
+        if one_by_one:
+            workspace.tidy()
     log.info("daily load: %s", totals)
     return validated.with_counts(totals)
 
 
 def sync_latest_prices(
-    workspace: Workspace, reports: DataFrame, run_time: dt.datetime
+    workspace: Workspace, reports: DataFrame, run_time: dt.datetime, one_by_one: bool = False
 ) -> JobResult:
-    """Upsert only the latest price of every report row."""
-    validated, months = _validate(workspace, reports)
-    upsert_prices(workspace.database, loading.report_prices(validated.rows), run_time, months)
-    return validated
+    """As `sync_daily`, but for the latest prices only."""
+    validated, loads, done = _prepare(workspace, reports, one_by_one)
+    for load in loads[done:]:
+        _upsert_prices(workspace.database, load, run_time)
+        if one_by_one:
+            workspace.tidy()
+    return validated.with_counts({"loads": len(loads) - done, "loads_skipped": done})
 
 
 def replace_returns(workspace: Workspace, report: DataFrame, run_time: dt.datetime) -> JobResult:
@@ -113,28 +157,32 @@ def replace_returns(workspace: Workspace, report: DataFrame, run_time: dt.dateti
 def sync_history(
     workspace: Workspace, entries: DataFrame, run_time: dt.datetime, clear: bool = False
 ) -> JobResult:
-    """Load every tracked series from the store under each of its ISINs.
+    """Load every tracked series from the store under each of its ISINs, and return those prices.
 
     Invalid prices are recorded as "rejected_prices", entries without any as "entries_not_loaded".
     With `clear` the loaded prices replace the whole table. That happens only after the registry
-    was read and some prices proved valid, and in one step. One pass over the store counts and sets
-    aside; only the other, which goes into the table, writes the history. An upsert loses no row,
-    so it does not wait for the counts.
+    was read and some prices proved valid, and in one step. The store is read and joined to the
+    list once. An upsert loses no row, so it does not wait for the counts.
     """
-    store, funds = workspace.store, workspace.database.funds.read()
-    offers, months = together(
-        partial(loading.history_offers, entries, store.deliveries(), funds), store.months
-    )
+    table, funds = workspace.database.prices, workspace.database.funds.read()
+
+    def offer() -> tuple[DataFrame, dict]:
+        joined = loading.offered_blocks(entries, workspace.store.deliveries(), funds)
+        starts = "collect_set(if(reason IS NULL, unix_date(block_start), NULL))"
+        return pin_and_measure(joined, starts=F.expr(starts))
+
+    blocks, found = together(offer, *([] if clear else [table.set_up]))[0]
+    days = {start + offset for start in found["starts"] for offset in range(day_blocks.DAYS)}
+    offers = loading.offers_in(blocks)
     prices = loading.history_prices(offers)
-    table, stamped = workspace.database.prices, _stamped(prices, _PRICE_STAMPS, run_time)
+    stamped = _stamped(prices, _PRICE_STAMPS, run_time)
 
     def account() -> dict[str, int]:
         tallies = Observation()
         counted = offers.observe(tallies, *loading.offer_tallies())
-        return _record_unloadable(workspace, entries, counted) | tallies.get
+        return _record_unloadable(workspace, entries, counted, priced=blocks) | tallies.get
 
-    upserts = [] if clear else [partial(table.upsert, stamped, dates=months)]
-    counts = together(account, *upserts)[0]
+    counts = together(account, *([] if clear else [partial(table.upsert, stamped, days=days)]))[0]
     if not counts["prices_upserted"]:
         log.warning("no price is valid, so the price table keeps its rows")
         return JobResult(prices, counts, published=False)
@@ -153,13 +201,16 @@ def sync_history_in_batches(
     Returns each batch's account, and records those of the committed ones as "committed_batches".
     """
     table, funds = workspace.database.prices, workspace.database.funds.read()
-    offers = load_batches.batched_offers(entries, workspace.store.deliveries(), funds, batch_size)
-    offers, counts = pin_and_measure(
-        offers.sortWithinPartitions("batch_no"), batches=F.expr("coalesce(max(batch_no), 0)")
-    )
+
+    def offer() -> tuple[DataFrame, dict]:
+        cut = load_batches.batched_offers(entries, workspace.store.deliveries(), funds, batch_size)
+        last = F.expr("coalesce(max(batch_no), 0)")
+        return pin_and_measure(cut.sortWithinPartitions("batch_no"), batches=last)
+
+    (offers, counts), spans, _ = together(offer, workspace.store.spans, table.set_up)
     ledger, findings = together(
         lambda: pin(load_batches.ledger(offers, table.read())),
-        lambda: _record_unloadable(workspace, entries, offers.drop("offers")),
+        lambda: _record_unloadable(workspace, entries, offers.drop("offers"), priced=spans),
     )
     accepted, committed = _stamped(offers.where("reason IS NULL"), _PRICE_STAMPS, run_time), 0
     try:
@@ -171,15 +222,12 @@ def sync_history_in_batches(
 
 
 def _record_unloadable(
-    workspace: Workspace, entries: DataFrame, offers: DataFrame
+    workspace: Workspace, entries: DataFrame, offers: DataFrame, priced: DataFrame
 ) -> dict[str, int]:
-    def record_entries() -> dict[str, int]:
-        left_out = master.entries_without_prices(entries, workspace.store.spans())
-        return workspace.record(entries_not_loaded=left_out)
-
-    rejected = offers.where("reason IS NOT NULL")
-    prices, unpriced = together(lambda: workspace.record(rejected_prices=rejected), record_entries)
-    return prices | unpriced
+    return workspace.record(
+        rejected_prices=offers.where("reason IS NOT NULL"),
+        entries_not_loaded=master.entries_without_prices(entries, priced),
+    )
 
 
 def load_uploads(workspace: Workspace, spec: TableSpec, uploads: DataFrame) -> JobResult:

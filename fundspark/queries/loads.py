@@ -41,8 +41,15 @@ def latest_price_upsert(
 ) -> DataFrame:
     """Load the saved reports' prices; gives the price table afterwards."""
     inputs = Inputs(spark, folder)
-    sync.sync_latest_prices(inputs.workspace, inputs["saved_reports"], run_time)
-    return inputs.workspace.table(PRICES).read_with_actions()
+    judged = sync.sync_latest_prices(inputs.workspace, inputs["saved_reports"], run_time).rows
+    return inputs.workspace.table(PRICES).read_with_actions(loading.report_prices(judged))
+
+
+def price_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the saved reports one by one; gives each price that a load inserted or corrected."""
+    inputs = Inputs(spark, folder)
+    sync.sync_latest_prices(inputs.workspace, inputs["saved_reports"], RUN_TIME, one_by_one=True)
+    return inputs.workspace.price_changes.read().selectExpr("run_date", "* EXCEPT (run_date, load)")
 
 
 def returns_replace(
@@ -61,8 +68,8 @@ def historical_sync(
 ) -> DataFrame:
     """Load every tracked series under each of its ISINs; gives the price table afterwards."""
     inputs = Inputs(spark, folder)
-    sync.sync_history(inputs.workspace, inputs["master_list"], run_time)
-    return inputs.workspace.table(PRICES).read_with_actions()
+    loaded = sync.sync_history(inputs.workspace, inputs["master_list"], run_time)
+    return inputs.workspace.table(PRICES).read_with_actions(loaded.rows)
 
 
 def batched_price_load(
@@ -109,8 +116,9 @@ def daily_run(spark: SparkSession, folder: str) -> DataFrame:
 def first_time_setup(spark: SparkSession, folder: str) -> DataFrame:
     """Resolve codes, download what is missing and load all prices; gives the price table."""
     inputs = Inputs(spark, folder)
-    inputs.run().first_time_setup(RUN_TIME)
-    return inputs.workspace.table(PRICES).read_with_actions().select(*PRICES.key, "nav", "action")
+    loaded = inputs.run().first_time_setup(RUN_TIME)
+    prices = inputs.workspace.table(PRICES).read_with_actions(loaded.rows)
+    return prices.select(*PRICES.key, "nav", "action")
 
 
 def database_publish(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,4 +5,4 @@ SELECT isin, nav_date, coalesce(i.nav, s.nav) AS nav,
        CASE WHEN s.nav_id IS NULL THEN 'inserted'
             WHEN i.nav IS NULL THEN 'untouched'
             ELSE 'updated' END AS action
-FROM fund_navs s FULL JOIN incoming i USING (isin, nav_date)
+FROM ${shared/stored_prices} s FULL JOIN incoming i USING (isin, nav_date)

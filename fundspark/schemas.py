@@ -34,8 +34,8 @@ def typed(kind: str, names: Iterable[str]) -> str:
 class TableSpec:
     """A keyed table and the rules that its rows keep.
 
-    Updates skip the `insert_only` columns. As files, the table is partitioned by the month of the
-    key column `dated_by`, or without one into `hash_partitions` by the first key column.
+    Updates skip the `insert_only` columns. As files, the table is kept in order of the key column
+    `dated_by`, or without one in `hash_partitions` by the first key column.
     """
 
     name: str
@@ -52,6 +52,10 @@ class TableSpec:
     def columns(self) -> list[str]:
         return [column.split()[0] for column in self.schema.split(",")]
 
+    @property
+    def updated(self) -> list[str]:
+        return [name for name in self.columns if name not in (*self.key, *self.insert_only)]
+
 
 FUNDS = TableSpec(
     name="funds",
@@ -83,6 +87,11 @@ PRICES = TableSpec(
     ranges={"nav": (0.0, math.inf)},
 )
 
+# A row of the price table's change log. `row_id` is that of the report row that brought the price.
+PRICE_CHANGES = (
+    "isin string, nav_date date, change string, old_nav double, nav double, row_id bigint"
+)
+
 RETURNS = TableSpec(
     name="fund_returns",
     schema=(
@@ -168,13 +177,20 @@ HOLDINGS = TableSpec(
     ranges={"percentage_to_nav": (0.0, 100.0)},
 )
 
+_ATTEMPTS = (
+    "response_id bigint, scheme_code string, from_date date, to_date date,"
+    " fetched_at timestamp_ntz, http_status int, body string"
+)
+
 # The first column of every input table is unique. Where it is an id, greater means later.
 INPUT_SCHEMAS = {
     "price_history": "arrival_id bigint, scheme_code string, nav_date date, nav double",
     "feed_lines": "line_id bigint, feed_date date, line_text string",
-    "api_responses": (
-        "response_id bigint, scheme_code string, from_date date, to_date date,"
-        " fetched_at timestamp_ntz, http_status int, body string"
+    "api_responses": _ATTEMPTS,
+    "retry_responses": _ATTEMPTS,
+    "request_log": (
+        "request_id bigint, run_date date, scheme_code string, from_date date, to_date date,"
+        " outcome string"
     ),
     "history_files": "file_name string, content string",
     "master_list": "row_id bigint, isin string, scheme_code string, scheme_name string",

@@ -129,7 +129,7 @@ def scratch_folder(spark: SparkSession, name: str) -> Iterator[str]:
 def together(*actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side. An error is raised once all have ended."""
     in_this_job_group = inheritable_thread_target(SparkSession.active())
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(len(actions) or 1) as pool:
         started = [pool.submit(copy_context().run, in_this_job_group(action)) for action in actions]
     return [action.result() for action in started]
 

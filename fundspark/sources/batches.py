@@ -1,17 +1,12 @@
-"""A Parquet table that changes by adding folders, so a stopped write never damages it.
+"""A Parquet table that grows by batches, which are folded into its partitions now and then.
 
-Parquet has no MERGE, and overwriting a table in place loses it if the job stops halfway. Each
-write therefore goes to a new numbered folder, which counts only once it is marked as finished.
-Nothing is deleted. A table has one writer at a time. There are three kinds of folder:
+There are three kinds of live folder:
 
     base     the whole table, superseding all earlier folders
     added    further rows
     folded   all rows of some partitions, superseding those partitions and all added folders
 """
 
-import datetime as dt
-import json
-import re
 from collections.abc import Collection
 from functools import reduce
 from itertools import groupby
@@ -20,11 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.session import no_rows
-from fundspark.sources import files
+from fundspark.sources.live_folders import LiveFolders, Record
 
-_BATCH_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<kind>base|added|folded)(?:-(?P<label>.+))?")
-_PARTITION_LIST = "_PARTITIONS"
 _MAX_ADDED_BATCHES = 32
+# A restarted stream repeats only its last batch, so older labels need not be remembered.
+REMEMBERED_LABELS = 256
 
 
 def month_number(date: str) -> str:
@@ -32,11 +27,6 @@ def month_number(date: str) -> str:
     return f"coalesce(year({date}) * 12 + month({date}), 0)"
 
 
-def month_numbers(dates: Collection[dt.date]) -> set[int]:
-    """What `month_number` gives for `dates`."""
-    return {date.year * 12 + date.month for date in dates}
-
-
 class BatchFolder:
     """A table's settled rows, its *base*, and the batches added since.
 
@@ -53,53 +43,47 @@ class BatchFolder:
         partition: str = "0",
     ):
         self._spark = spark
-        self._path = path
+        self._live = LiveFolders(spark, path)
         self._schema = schema
         self._initial = initial
         self._partition = partition
-        self._known_finished: set[str] = set()
 
     def names(self) -> list[str]:
-        """The finished folders from the newest whole base on, oldest first."""
-        return [batch.string for batch in self._since("base")]
+        """The live folders. Their names sort as they were written."""
+        return list(self._live.record().folders)
 
     def base_name(self) -> str | None:
-        bases = (batch.string for batch in self._since("base") if batch["kind"] == "base")
-        return next(bases, None)
+        return next(iter(_of_kind(self._live.record(), "base")), None)
 
     def added_names(self) -> list[str]:
-        return [batch.string for batch in self._since("base", "folded") if batch["kind"] == "added"]
+        return list(_of_kind(self._live.record(), "added"))
 
-    def labels(self) -> list[str]:
-        return [batch["label"] for batch in self._finished() if batch["label"]]
+    def labels(self) -> dict[str, str]:
+        """The latest labels, oldest first, each with the folder that was written under it."""
+        return self._live.record().notes.get("labels", {})
 
     def is_fragmented(self) -> bool:
         """Whether so many batches were added that it pays to fold them into their partitions."""
         return len(self.added_names()) >= _MAX_ADDED_BATCHES
 
-    def next_number(self) -> int:
-        return max((int(batch["number"]) for batch in self._started()), default=0) + 1
-
     def last_number(self) -> int:
-        return max((int(batch["number"]) for batch in self._finished()), default=0)
-
-    def base(self, only: Collection[int] | None = None, but: Collection[int] = ()) -> DataFrame:
-        """The newest copy of each partition, or of `only` some, or of all `but` some."""
-        found, whole, pieces = set(but), [], []
-        for batch in reversed(self._since("base")):
-            if batch["kind"] == "folded":
-                listed = self._partitions_in(batch.string)
-                wanted = (listed if only is None else listed.intersection(only)) - found
-                found |= listed
-                if wanted and wanted == listed:
-                    whole.append(batch.string)
-                elif wanted:
-                    pieces.append(self.read([batch.string], wanted))
+        return self._live.record().number
+
+    def base(self, only: Collection[int] | None = None) -> DataFrame:
+        """The newest copy of each partition, or of `only` some."""
+        record, found, whole, pieces = self._live.record(), set(), [], []
+        for name, facts in _of_kind(record, "folded").items():
+            live = set(facts["partitions"])
+            wanted = live if only is None else live.intersection(only)
+            found |= live
+            if len(wanted) == facts["written_partitions"]:
+                whole.append(name)
+            elif wanted:
+                pieces.append(self.read([name], wanted))
         if whole:
             pieces.append(self.read(whole))
-        name = self.base_name()
-        oldest = self.read([name] if name else [])
-        if name is None and self._initial is not None:
+        oldest = self.read(bases := list(_of_kind(record, "base")))
+        if not bases and self._initial is not None:
             oldest = oldest.unionByName(self._initial, allowMissingColumns=True)
         if only is not None:
             oldest = oldest.where(self._falls_in(set(only) - found))
@@ -113,15 +97,10 @@ class BatchFolder:
     def read(self, names: list[str], only: Collection[int] | None = None) -> DataFrame:
         if not names:
             return no_rows(self._spark, self._schema)
-        paths = [f"{self._path}/{name}" for name in names]
+        paths = map(self._live.path_of, names)
         rows = self._spark.read.schema(f"{self._schema}, partition int").parquet(*paths)
         return (rows if only is None else rows.where(_among(only))).drop("partition")
 
-    def labelled(self, label: str) -> DataFrame | None:
-        """The finished batch that was written under `label`, if there is one."""
-        names = [batch.string for batch in self._finished() if batch["label"] == label]
-        return self.read(names) if names else None
-
     def partitions_of(self, rows: DataFrame) -> list[int]:
         return sorted(rows.agg(F.collect_set(F.expr(self._partition))).first()[0])
 
@@ -131,13 +110,14 @@ class BatchFolder:
         A `label` is written only once. Repeating the call, as a restarted stream does, returns
         the batch that was written first.
         """
-        if label and (earlier := self.labelled(label)) is not None:
-            return earlier
-        return self._stored(rows, self._write(rows, "added", label))
+        if label and (earlier := self.labels().get(label)):
+            return self.read([earlier])
+        record = self._live.record()
+        return self._write(record, rows, record.folders, {"kind": "added"}, label)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Write `rows` as the new base, which supersedes all earlier batches."""
-        return self._stored(rows, self._write(rows, "base"))
+        return self._write(self._live.record(), rows, {}, {"kind": "base"}, label)
 
     def fold(
         self,
@@ -148,48 +128,36 @@ class BatchFolder:
     ) -> None:
         """Make `rows` the contents of `partitions`, which must cover all added batches.
 
-        Files are sorted by partition, so that Parquet's statistics let a read skip the others.
+        Files are sorted by partition, so that Parquet's statistics let a read skip the others. A
+        folder whose partitions are all superseded is no longer live.
         """
+        record = self._live.record()
+        staying = _of_kind(record, "base")
+        for name, facts in _of_kind(record, "folded").items():
+            if left := sorted(set(facts["partitions"]).difference(partitions)):
+                staying[name] = facts | {"partitions": left}
+        own = {"partitions": sorted(partitions), "written_partitions": len(partitions)}
         in_order = rows.sortWithinPartitions(F.expr(self._partition), *order)
-        path = self._write(in_order, "folded", label)
-        files.write_whole(self._spark, f"{path}/{_PARTITION_LIST}", json.dumps(sorted(partitions)))
+        self._write(record, in_order, staying, {"kind": "folded", **own}, label)
 
     def _falls_in(self, partitions: Collection[int]) -> Column:
         """A list and not ranges, as each bound of a range would compute the partition anew."""
         listed = ", ".join(map(str, sorted(partitions)))
         return F.expr(f"{self._partition} IN ({listed})" if listed else "false")
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None = None) -> str:
-        path = f"{self._path}/{self.next_number():08d}-{kind}" + (f"-{label}" if label else "")
-        writer = rows.withColumn("partition", F.expr(self._partition).cast("int")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
-        return path
-
-    def _stored(self, rows: DataFrame, path: str) -> DataFrame:
+    def _write(
+        self, record: Record, rows: DataFrame, staying: dict, facts: dict, label: str | None
+    ) -> DataFrame:
+        name = self._live.new_folder(record, facts["kind"])
+        path = self._live.path_of(name)
+        rows.withColumn("partition", F.expr(self._partition).cast("int")).write.parquet(path)
+        labels = [*record.notes.get("labels", {}).items(), *([(label, name)] if label else [])]
+        self._live.commit(record, staying | {name: facts}, labels=dict(labels[-REMEMBERED_LABELS:]))
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def _partitions_in(self, name: str) -> set[int]:
-        listed = files.read_text(self._spark, f"{self._path}/{name}/{_PARTITION_LIST}")
-        return set(json.loads(listed))
-
-    def _since(self, *kinds: str) -> list[re.Match]:
-        batches = []
-        for batch in self._finished():
-            batches = [batch] if batch["kind"] in kinds else [*batches, batch]
-        return batches
-
-    def _started(self) -> list[re.Match]:
-        matches = map(_BATCH_NAME.fullmatch, files.names_in(self._spark, self._path))
-        return [match for match in matches if match]
-
-    def _finished(self) -> list[re.Match]:
-        started = self._started()
-        for batch in started:
-            marker = _PARTITION_LIST if batch["kind"] == "folded" else files.SUCCESS_MARKER
-            if batch.string not in self._known_finished:
-                if files.exists(self._spark, f"{self._path}/{batch.string}/{marker}"):
-                    self._known_finished.add(batch.string)
-        return [batch for batch in started if batch.string in self._known_finished]
+
+def _of_kind(record: Record, kind: str) -> dict[str, dict]:
+    return {name: facts for name, facts in record.folders.items() if facts["kind"] == kind}
 
 
 def _among(numbers: Collection[int]) -> str:

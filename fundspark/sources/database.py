@@ -1,24 +1,16 @@
 """The five tables that loads fill, and their form as Parquet files."""
 
-import datetime as dt
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundspark.operators.loading import merge_versions
 from fundspark.schemas import FUNDS, PRICES, RETURNS, TableSpec
-from fundspark.session import pin
-from fundspark.sources.batches import BatchFolder, month_number, month_numbers
-
-Dates = Collection[dt.date]
-
-# Each commit to files is a Spark job, so a load commits its batches in at most this many groups.
-_COMMITS_PER_LOAD = 8
-# A row's version counts the table's writes in its high bits and a load's batches in the low ones.
-_BATCH_BITS = 36
+from fundspark.sources.batches import BatchFolder
+from fundspark.sources.change_log import Origin
+from fundspark.sources.dated_table import Days
 
 
 class Table(Protocol):
@@ -30,17 +22,36 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The table's rows."""
 
+    def upsert(self, rows: DataFrame, clear: DataFrame | None = None) -> None:
+        """Insert `rows`, or on a stored key update all but the table's insert-only columns.
+
+        The keys in `clear` are deleted first, as part of the same change.
+        """
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make `rows` the table's only rows."""
+
+
+class PriceTable(Table, Protocol):
+    """The one table that grows with time, and so must be loaded without passing over all of it."""
+
+    def set_up(self) -> object:
+        """Do ahead of time what the next upsert would have to do first."""
+
     def upsert(
-        self, rows: DataFrame, clear: DataFrame | None = None, dates: Dates | None = None
+        self,
+        rows: DataFrame,
+        clear: DataFrame | None = None,
+        days: Days | None = None,
+        origin: Origin | None = None,
     ) -> None:
-        """Insert `rows`, or on a stored key update all but the table's insert-only columns.
+        """As `Table.upsert`. A caller who knows `days` that cover the rows saves a pass over them.
 
-        The keys in `clear` are deleted first, as part of the same change. A caller who knows
-        `dates` that cover all months of the change saves a pass over it.
+        With an `origin`, a table that keeps a change log records there what the upsert changed.
         """
 
-    def patch(self, rows: DataFrame, dates: Dates | None = None) -> None:
-        """An upsert that hits only a small share of its months' rows, as one day's prices do."""
+    def last_label(self) -> str | None:
+        """The label in the last change's origin, if there was one and the table keeps it."""
 
     def upsert_batches(self, rows: DataFrame, batch_count: int) -> Iterator[int]:
         """Upsert `rows` in the order of their `batch_no`, which starts at 1, committing on the way.
@@ -48,9 +59,6 @@ class Table(Protocol):
         Each batch is a change of its own. Yields the number of batches committed so far.
         """
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the table's only rows."""
-
 
 @dataclass(frozen=True)
 class Database:
@@ -63,7 +71,7 @@ class Database:
         return self.open_table(FUNDS)
 
     @property
-    def prices(self) -> Table:
+    def prices(self) -> PriceTable:
         return self.open_table(PRICES)
 
     @property
@@ -72,23 +80,22 @@ class Database:
 
 
 class ParquetTable:
-    """A `Table` in files.
+    """A `Table` in files, partitioned by a hash of its first key column.
 
-    An upsert rewrites the partitions that its rows fall in and no others, so a day's prices cost
-    one month however long the table is. Reading is a plain scan of each partition's newest copy.
+    An upsert rewrites the partitions that its rows fall in and no others, and reading is then a
+    plain scan of each partition's newest copy.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, initial: DataFrame | None = None
     ):
         self._spec = spec
-        by_hash = f"pmod(hash({spec.key[0]}), {spec.hash_partitions})"
         self._batches = BatchFolder(
             spark,
             path,
             f"{spec.schema}, first_version bigint, version bigint",
             None if initial is None else initial.select(*spec.columns),
-            month_number(spec.dated_by) if spec.dated_by else by_hash,
+            f"pmod(hash({spec.key[0]}), {spec.hash_partitions})",
         )
 
     def read(self) -> DataFrame:
@@ -96,69 +103,54 @@ class ParquetTable:
 
     def read_with_actions(self) -> DataFrame:
         """The rows with the `action` of the last upsert: "inserted", "updated" or "untouched"."""
-        action = f"""CASE {self._batches.last_number() << _BATCH_BITS}
+        action = f"""CASE {self._batches.last_number()}
                      WHEN first_version THEN 'inserted' WHEN version THEN 'updated'
                      ELSE 'untouched' END AS action"""
         return self._versioned().selectExpr(*self._spec.columns, action)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        clear: DataFrame | None = None,
-        dates: Dates | None = None,
-        label: str | None = None,
+        self, rows: DataFrame, clear: DataFrame | None = None, label: str | None = None
     ) -> None:
         """As `Table.upsert`. An upsert with a `label` takes effect once, however often it runs."""
         if label and label in self._batches.labels():
             return
-        touched = self._touched([named for named in (rows, clear) if named is not None], dates)
+        patches = [self._batches.added()] if self._batches.added_names() else []
+        named = [*patches, rows] if clear is None else [*patches, rows, clear]
+        touched = set().union(*map(self._partitions_of, named))
         stored = self._batches.base(only=touched).unionByName(self._batches.added())
         if clear is not None:
             stored = stored.join(clear, list(self._spec.key), "left_anti")
-        merged = merge_versions(stored.unionByName(self._as_next_version(rows, "0")), self._spec)
+        merged = merge_versions(stored.unionByName(self._as_next_version(rows)), self._spec)
         self._batches.fold(merged, touched, label=label)
 
-    def patch(self, rows: DataFrame, dates: Dates | None = None) -> None:
-        """Only the stored rows that the change hits are merged; the others are just copied."""
-        change = pin(self._batches.added().unionByName(self._as_next_version(rows, "0")))
-        touched, key = self._touched([change], dates), list(self._spec.key)
-        stored, keys = self._batches.base(only=touched), change.select(*key)
-        merged = merge_versions(stored.join(keys, key, "left_semi").unionByName(change), self._spec)
-        self._batches.fold(stored.join(keys, key, "left_anti").unionByName(merged), touched)
+    def patch(self, rows: DataFrame) -> None:
+        """An upsert that writes its own rows only, for frequent changes to a small share of keys.
 
-    def upsert_batches(self, rows: DataFrame, batch_count: int) -> Iterator[int]:
-        """Committed batches are added as they are, and folded into the table once at the end."""
-        step = max(1, -(-batch_count // _COMMITS_PER_LOAD))
-        for done in range(0, batch_count, step):
-            group = rows.where(F.col("batch_no").between(done + 1, done + step))
-            self._batches.add(self._as_next_version(group, "batch_no"))
-            yield min(done + step, batch_count)
-        self.upsert(rows.limit(0))
+        Readers merge the patched keys, until enough patches have come to be folded in at once.
+        """
+        if self._batches.is_fragmented():
+            self.upsert(rows)
+        else:
+            self._batches.add(self._as_next_version(rows))
 
     def replace(self, rows: DataFrame) -> None:
         self._batches.replace(rows.select(*self._spec.columns))
 
-    def _touched(self, changes: list[DataFrame], dates: Dates | None) -> set[int]:
-        """The partitions of `dates` or else of `changes`, and those of any unfolded batches."""
-        unplaced = [self._batches.added()] if self._batches.added_names() else []
-        unplaced += changes if dates is None else []
-        return month_numbers(dates or ()).union(*map(self._partitions_of, unplaced))
-
     def _partitions_of(self, rows: DataFrame) -> list[int]:
         is_whole = self._spec.hash_partitions == 1
         return [0] if is_whole else self._batches.partitions_of(rows)
 
-    def _as_next_version(self, rows: DataFrame, batch_no: str) -> DataFrame:
-        version = f"{self._batches.next_number() << _BATCH_BITS} + {batch_no}"
+    def _as_next_version(self, rows: DataFrame) -> DataFrame:
+        version = f"{self._batches.last_number() + 1}L"
         return rows.selectExpr(
             *self._spec.columns, f"{version} AS first_version", f"{version} AS version"
         )
 
     def _versioned(self) -> DataFrame:
-        """The rows. Batches that a stopped load left unfolded are merged into their partitions."""
+        stored, key = self._batches.base(), list(self._spec.key)
         if not self._batches.added_names():
-            return self._batches.base()
-        pending = self._batches.added()
-        touched = self._partitions_of(pending)
-        merged = merge_versions(self._batches.base(only=touched).unionByName(pending), self._spec)
-        return self._batches.base(but=touched).unionByName(merged)
+            return stored
+        patches = self._batches.added()
+        hit = stored.join(patches.select(*key), key, "left_semi")
+        merged = merge_versions(hit.unionByName(patches), self._spec)
+        return stored.join(patches.select(*key), key, "left_anti").unionByName(merged)

@@ -9,15 +9,21 @@ from collections.abc import Mapping, Sequence
 from contextlib import closing
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def _hadoop(spark: SparkSession, name: str):
+    """A class by its whole name, since looking up each package on the way to it is slow."""
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for `path`."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -51,10 +57,29 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.mkdirs(location)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small file's text; None if it is not there, as it may not be while it is replaced."""
     system, location = locate(spark, path)
-    with closing(system.open(location)) as source:
-        return source.readAllBytes().decode()
+    if not system.exists(location):
+        return None
+    try:
+        with closing(system.open(location)) as source:
+            return source.readAllBytes().decode()
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "FileNotFoundException":
+            raise
+        return None
 
 
 def write_whole(spark: SparkSession, path: str, text: str, parts: Sequence[str] = ()) -> None:
@@ -100,8 +125,7 @@ def join_files(spark: SparkSession, text: str, parts_of: Mapping[str, Sequence[s
 
     folders, tasks = [posixpath.dirname(path) or "." for path in parts_of], []
     for folder, parts in zip(folders, parts_of.values()):
-        system, location = locate(spark, folder)
-        system.mkdirs(location)
+        make_folder(spark, folder)
         tasks.append([full_uri(spark, path) for path in (folder, *parts)])
     drafts = spark.sparkContext.parallelize(tasks, len(tasks) or 1).map(write_draft).collect()
     for (path, parts), folder, draft in zip(parts_of.items(), folders, drafts, strict=True):
@@ -113,11 +137,11 @@ def join_files(spark: SparkSession, text: str, parts_of: Mapping[str, Sequence[s
 
 def _replace(spark: SparkSession, draft: str, path: str) -> None:
     system, location = locate(spark, path)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    both = map(system.makeQualified, (hadoop.Path(draft), location))
-    hadoop.FileUtil.rename(system, *both, options)
+    option = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(option, 1)
+    options[0] = option.OVERWRITE
+    both = map(system.makeQualified, (_hadoop(spark, "Path")(draft), location))
+    _hadoop(spark, "FileUtil").rename(system, *both, options)
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
@@ -126,6 +150,12 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"could not rename {path} to {new_path}")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its file system and from the root, so that it means the same everywhere."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """`path` as Spark would resolve it, in the form that PyArrow's file systems take."""
     system, location = locate(spark, path)

@@ -137,12 +137,15 @@ class PriceStore:
 
     def _summarise(self, names: list[str]) -> _Summary:
         """Carry the newest stored spans forward over the batches that were written after them."""
-        known = max(set(names).intersection(self._stored_spans.labels()), default="")
-        parts = [date_spans(self._batches.read([name for name in names if name > known]))]
-        if known:
-            parts.append(self._stored_spans.labelled(known))
-        spans = self._stored_spans.add(_combined(parts), label=names[-1])
-        return _Summary(spans, spans.agg(F.max("last_arrival")).first()[0])
+        known, last = max(self._stored_spans.labels(), default=""), F.max("last_arrival")
+        if not (newer := [name for name in names if name > known]):
+            spans = self._stored_spans.base()
+            return _Summary(spans, spans.agg(last).first()[0])
+        parts, seen = [date_spans(self._batches.read(newer))], Observation()
+        if known and self._batches.base_name() not in newer:
+            parts.append(self._stored_spans.base())
+        widened = _combined(parts).observe(seen, last.alias("last"))
+        return _Summary(self._stored_spans.replace(widened, label=names[-1]), seen.get["last"])
 
 
 def _combined(spans: list[DataFrame]) -> DataFrame:

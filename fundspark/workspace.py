@@ -7,13 +7,17 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
-from fundspark.schemas import FUNDS, INPUT_SCHEMAS, TableSpec
+from fundspark.schemas import FUNDS, INPUT_SCHEMAS, PRICE_CHANGES, PRICES, TableSpec
 from fundspark.session import scratch_path, together
-from fundspark.sources import files
+from fundspark.sources import files, live_folders
 from fundspark.sources.batches import BatchFolder
+from fundspark.sources.change_log import ChangeLog
 from fundspark.sources.database import Database, ParquetTable
+from fundspark.sources.dated_table import DatedTable
 from fundspark.sources.feed_archive import FeedArchive
+from fundspark.sources.open_ranges import OpenRanges
 from fundspark.sources.price_store import PriceStore
+from fundspark.sources.response_log import ResponseLog
 from fundspark.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
@@ -22,8 +26,8 @@ log = logging.getLogger(__name__)
 class Workspace:
     """The master list, feeds, price store, reports, tables and findings under `root`.
 
-    `seed` names a folder of input tables. Its price history and database tables, where present,
-    are the starting contents of the workspace's own. They are read in place and never changed.
+    `seed` names a folder of input tables. Its price history, request log and database tables, where
+    present, are the starting contents of the workspace's own, and are themselves never changed.
     `master_path` names a master list that is kept elsewhere. Loads go to `database`, or without one
     to Parquet tables under `root`.
     """
@@ -44,9 +48,8 @@ class Workspace:
         self.archive_path = f"{self.root}/reports/archive"
         self.month_ends_path = f"{self.root}/reports/month_ends"
         self.feeds = FeedArchive(spark, f"{self.root}/feeds")
-        self.responses = BatchFolder(
-            spark, f"{self.root}/responses", INPUT_SCHEMAS["api_responses"]
-        )
+        self.responses = ResponseLog(spark, f"{self.root}/responses")
+        self.price_changes = ChangeLog(spark, f"{self.root}/price_changes", PRICE_CHANGES)
         self.database = database or Database(self.table)
         self._seed = seed
 
@@ -61,14 +64,40 @@ class Workspace:
     def store(self) -> PriceStore:
         return PriceStore(self.spark, f"{self.root}/prices", self._seeded("price_history"))
 
-    def table(self, spec: TableSpec) -> ParquetTable:
+    @cached_property
+    def open_ranges(self) -> OpenRanges:
+        return OpenRanges(self.spark, f"{self.root}/open_ranges", self._seeded("request_log"))
+
+    def table(self, spec: TableSpec) -> ParquetTable | DatedTable:
         path = self._table_path(spec.name)
         initial = self._seeded(spec.name)
         # Taking a missing registry for an empty one would make a load skip every row.
         if spec is FUNDS and initial is None and not files.exists(self.spark, path):
             raise JobStopped("there is no registry of funds in the workspace or its seed")
+        if spec.dated_by:
+            changes = self.price_changes if spec is PRICES else None
+            return DatedTable(self.spark, path, spec, initial, changes)
         return ParquetTable(self.spark, path, spec, initial)
 
+    def tidy(self) -> None:
+        """Remove the folders that this process wrote and that at least two changes have passed.
+
+        Rows that were read from a table before those changes may be gone afterwards.
+        """
+        live_folders.discard_own_superseded(self.spark, self.root)
+
+    def superseded(self) -> dict[str, int]:
+        """The bytes in each folder that no table reads any more, by its path."""
+        streams = self._entries(f"{self.root}/streams")
+        parents = [self.root, f"{self.root}/tables", *streams]
+        tables = [f"{self.root}/prices/spans", *(t for up in parents for t in self._entries(up))]
+        paths = (
+            f"{table}/{name}"
+            for table in tables
+            for name in live_folders.LiveFolders(self.spark, table).superseded()
+        )
+        return {path: files.size_of(self.spark, path) for path in sorted(paths)}
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the derived table `name` in one step, and return it as stored."""
         return BatchFolder(self.spark, self._table_path(name), rows.schema.toDDL()).replace(rows)
@@ -88,9 +117,6 @@ class Workspace:
         writes = (partial(self._write_finding, name, rows) for name, rows in findings.items())
         return dict(zip(findings, together(*writes), strict=True))
 
-    def has_finding(self, name: str) -> bool:
-        return files.exists(self.spark, self._finding_path(name))
-
     def finding(self, name: str) -> DataFrame:
         """Rows that a job set aside for a person to look at, such as "failed_requests"."""
         return self.spark.read.parquet(self._finding_path(name))
@@ -102,6 +128,10 @@ class Workspace:
         log.info("%s: %d rows in %s", name, count, path)
         return count
 
+    def _entries(self, folder: str) -> list[str]:
+        paths = (f"{folder}/{name}" for name in files.names_in(self.spark, folder))
+        return [path for path in paths if files.is_folder(self.spark, path)]
+
     def _table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 

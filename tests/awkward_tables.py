@@ -263,6 +263,21 @@ def holding_uploads(draw):
     ]
 
 
+def request_log(draw):
+    rows = []
+    for number in range(160):
+        first = draw.mostly([draw.recent(40)], [day("2016-05-20"), day("1969-12-25")], 0.05)
+        last = first + dt.timedelta(draw.mostly([0, 1, 3, 7, 30], [-1, -9, 1818, 1819, 3700], 0.1))
+        outcome = draw.mostly(["ok"], ["timeout", "error", "OK", "ok ", "", None], 0.5)
+        code = draw.mostly(CODES[:12], [" 101 ", "abc", ""], 0.1)
+        rows.append(((number - 80) * 10**17, draw.recent(), code, first, last, outcome))
+    return rows
+
+
+def retry_responses(draw):
+    return api_responses(draw)
+
+
 def write_all(folder, seed):
     """Write every table as two files, its rows in no order."""
     draw = Draw(seed)
@@ -278,6 +293,8 @@ def write_all(folder, seed):
         fund_returns,
         factsheet_uploads,
         holding_uploads,
+        request_log,
+        retry_responses,
     ):
         rows = build(draw)
         draw.shuffle(rows)

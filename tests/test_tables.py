@@ -21,6 +21,7 @@ from tests.support import day, failing, frame, physical_plan, values
 
 OLD, NEW = dt.datetime(2026, 3, 8, 2, 30), dt.datetime(2026, 6, 1, 20)
 DATE = day("2026-06-01")
+BY_HASH = replace(PRICES, dated_by=None)
 DELIVERY = "scheme_code string, nav_date date, nav double, source string"
 
 
@@ -40,15 +41,20 @@ def connection(spark, prices):
         yield opened
 
 
-@pytest.fixture(params=["files", "database"])
+@pytest.fixture(params=["by date", "by hash", "database"])
 def table(request, workspace, prices):
     if request.param == "database":
         return request.getfixturevalue("connection").table(PRICES)
-    workspace.table(PRICES).replace(prices(OLD, A1=1.0, B=2.0))
-    return workspace.table(PRICES)
+    spec = PRICES if request.param == "by date" else BY_HASH
+    workspace.table(spec).replace(prices(OLD, A1=1.0, B=2.0))
+    return workspace.table(spec)
 
 
-@pytest.mark.parametrize("change", ["upsert", "patch"])
+@pytest.mark.parametrize(
+    ("table", "change"),
+    [("by date", "upsert"), ("by hash", "upsert"), ("by hash", "patch"), ("database", "upsert")],
+    indirect=["table"],
+)
 def test_upsert_keeps_timestamps_and_replaces_the_rest_even_with_null(table, prices, change):
     for _ in range(2):
         getattr(table, change)(prices(NEW, B=None, C=3.0))
@@ -59,13 +65,14 @@ def test_upsert_keeps_timestamps_and_replaces_the_rest_even_with_null(table, pri
     ]
 
 
-def test_a_patch_takes_in_the_batches_of_a_stopped_load(spark, workspace, prices):
+def test_an_upsert_takes_in_the_batches_of_a_stopped_load(spark, workspace, prices):
     table, earlier = workspace.table(PRICES), day("2020-01-02")
     table.replace(prices(OLD, A=1.0, B=2.0))
     offers = [("A", earlier, 7.0, OLD, OLD), ("B", DATE, 8.0, NEW, NEW)]
     next(table.upsert_batches(frame(spark, PRICES.schema, offers).selectExpr("*", "1 batch_no"), 2))
-    table.patch(prices(NEW, B=9.0), [DATE])
-    assert values(table.read_with_actions(), "isin", "nav_date", "nav", "created_at", "action") == [
+    table.upsert(prices(NEW, B=9.0))
+    marked = table.read_with_actions(prices(NEW, B=9.0))
+    assert values(marked, "isin", "nav_date", "nav", "created_at", "action") == [
         ("A", earlier, 7.0, OLD, "untouched"),
         ("A", DATE, 1.0, OLD, "untouched"),
         ("B", DATE, 9.0, OLD, "updated"),
@@ -117,6 +124,7 @@ def test_a_table_is_read_in_key_ranges(spark, connection, prices, monkeypatch):
     assert len(set(values(table.read(), "isin"))) == table.read().count() == 11
 
 
+@pytest.mark.parametrize("table", ["by date", "database"], indirect=True)
 def test_batches_before_a_failure_stay_and_a_rerun_completes_them(table, prices):
     parts = [prices(NEW, B=5.0, C=3.0), prices(NEW, C=4.0), prices(NEW, C=6.0, D=7.0)]
     numbered = (part.withColumn("batch_no", F.lit(n)) for n, part in enumerate(parts, 1))
@@ -147,7 +155,7 @@ def test_a_plain_price_upsert_also_commits_as_it_goes(connection, prices):
     assert values(table.read(), "isin", "nav") == [("A1", 1.0), ("B", 5.0), ("C", 3.0)]
 
 
-def test_one_day_rewrites_one_month_and_reading_needs_no_shuffle(spark, workspace, prices):
+def test_one_day_writes_one_day_and_reading_needs_no_shuffle(spark, workspace, prices):
     table = workspace.table(PRICES)
     days = [DATE + dt.timedelta(offset) for offset in range(-700, 40)]
     table.upsert(frame(spark, PRICES.schema, [("A", date, 1.0, OLD, OLD) for date in days]))
@@ -155,16 +163,30 @@ def test_one_day_rewrites_one_month_and_reading_needs_no_shuffle(spark, workspac
         table.upsert(prices(NEW, STOPPED=9.0))
     table.upsert(prices(NEW, A=2.0, B=3.0))
 
-    newest = max(Path(workspace.root, "tables", PRICES.name).iterdir())
-    assert spark.read.parquet(str(newest)).count() == 30 + 1
+    newest = max(table.read().inputFiles()).rpartition("/")[0]
+    assert spark.read.parquet(newest).count() == 2
     assert "Exchange" not in physical_plan(table.read())
-    assert values(table.read_with_actions().groupBy("action", "nav").count()) == [
+    marked = table.read_with_actions(prices(NEW, A=2.0, B=3.0))
+    assert values(marked.groupBy("action", "nav").count()) == [
         ("inserted", 3.0, 1), ("untouched", 1.0, len(days) - 1), ("updated", 2.0, 1)
     ]
 
 
+def test_patches_write_their_own_rows_until_they_are_folded(spark, workspace, prices, monkeypatch):
+    monkeypatch.setattr(batches, "_MAX_ADDED_BATCHES", 2)
+    table = workspace.table(replace(BY_HASH, hash_partitions=2))
+    table.replace(prices(OLD, **{f"F{number}": 0.0 for number in range(50)}))
+    for nav in (1.0, 2.0):
+        table.patch(prices(NEW, F7=nav))
+    patches = map(str, Path(workspace.root, "tables", PRICES.name).glob("*-added"))
+    assert values(spark.read.parquet(*patches), "nav") == [(1.0,), (2.0,)]
+    table.patch(prices(NEW, F8=3.0))
+    assert "Exchange" not in physical_plan(table.read())
+    assert values(table.read().groupBy("nav").count()) == [(2.0, 1), (3.0, 1), (0.0, 48)]
+
+
 def test_a_labelled_upsert_takes_effect_once(workspace, prices):
-    table = workspace.table(PRICES)
+    table = workspace.table(BY_HASH)
     for nav, label in [(1.0, "a"), (2.0, "b"), (3.0, "c"), (9.0, "a")]:
         table.upsert(prices(NEW, A=nav), label=label)
     assert values(table.read(), "nav") == [(3.0,)]
