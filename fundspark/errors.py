@@ -7,3 +7,7 @@ class JobStopped(RuntimeError):
 
 class FeedUnavailable(JobStopped):
     """The day's feed could not be downloaded."""
+
+
+class DownloadStopped(JobStopped):
+    """A download has sent as many requests as it may. What it got is kept for the next run."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fundspark.functions.values import once, parse_iso_date, parse_number
 from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import latest_per_key
-from fundspark.operators.series import SERIES_KEY
+from fundspark.operators.series import SERIES_KEY, latest_prices
 
 REQUEST_KEY = ["scheme_code", "from_date", "to_date"]
 MAX_ATTEMPTS = 3
@@ -104,6 +104,17 @@ def outcomes(attempts: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_of_last(last_attempts: DataFrame) -> DataFrame:
+    """As `outcomes`, from just the `attempt` that ended each request, so no body is shuffled."""
+    return _judged(last_attempts).selectExpr(
+        *REQUEST_KEY,
+        "succeeded",
+        "attempt AS attempts",
+        "if(succeeded, response_id, NULL) AS response_id",
+        "if(succeeded, records, NULL) AS records",
+    )
+
+
 def summarise(request_outcomes: DataFrame) -> DataFrame:
     """The outcomes with a `record_count` in place of their records; null for failed requests."""
     count = F.expr("CASE WHEN succeeded THEN bigint(coalesce(array_size(records), 0)) END")
@@ -136,6 +147,35 @@ def fetched_series(request_outcomes: DataFrame) -> DataFrame:
     return latest_per_key(records, SERIES_KEY, order).select(*SERIES_KEY, "nav")
 
 
+def prices_by_request(request_outcomes: DataFrame) -> DataFrame:
+    """Each request's own prices; on a repeated date the later record wins."""
+    last = F.max_by("nav", "position").alias("nav")
+    return price_records(request_outcomes).groupBy(*REQUEST_KEY, "nav_date").agg(last)
+
+
+def account_for_requests(request_outcomes: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The outcomes with what their prices would do to the series in `deliveries`.
+
+    Of a request's `price_count` prices, `prices_added` have a new date and `prices_changed` another
+    value; `nav_sum` sums them all.
+    """
+    prices = prices_by_request(request_outcomes)
+    stored = latest_prices(deliveries, only=request_outcomes).withColumnRenamed("nav", "old_nav")
+    measures = {
+        "price_count": "count(*)",
+        "prices_added": "count_if(old_nav IS NULL)",
+        "prices_changed": "count_if(old_nav != nav)",
+        "nav_sum": "sum(nav)",
+    }
+    totals = (
+        prices.join(stored, SERIES_KEY, "left")
+        .groupBy(*REQUEST_KEY)
+        .agg(*(F.expr(f"{measure} AS {name}") for name, measure in measures.items()))
+    )
+    joined = request_outcomes.drop("records").join(totals, REQUEST_KEY, "left")
+    return joined.withColumns({name: F.coalesce(name, F.lit(0)) for name in measures})
+
+
 def health_by_interval(attempts: DataFrame, interval: str = "5 minutes") -> DataFrame:
     """Count the attempts of each interval by how they ended. `attempts` may be a stream."""
     status = F.col("http_status")

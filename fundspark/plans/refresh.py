@@ -1,12 +1,10 @@
 """Jobs that bring prices into the store from the feed and the history service."""
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fundspark.errors import JobStopped
 from fundspark.functions.values import valid_code
 from fundspark.operators import feed, master, responses, routing
 from fundspark.operators.joins import lookup
@@ -23,13 +21,32 @@ FAILURES_BY_FEED = "failed_requests_by_feed"
 
 
 def gather_prices(routes: DataFrame, service: HistoryService) -> tuple[DataFrame, DataFrame]:
-    """Follow pinned routes. Gives the new prices with their `source`, and the failed requests."""
+    """Follow pinned routes. Gives the new prices with their `source`, and the requests' outcomes."""
     outcomes = pin(service.fetch(routing.fetch_ranges(routes)))
     appended = routes.where("route = 'append'").selectExpr(
         "scheme_code", "quote_date AS nav_date", "quote_nav AS nav", "'feed' AS source"
     )
-    fetched = responses.fetched_series(outcomes).withColumn("source", F.lit("fetch"))
-    return appended.unionByName(fetched), responses.failures(outcomes)
+    return appended.unionByName(_fetched_prices(outcomes)), outcomes
+
+
+def store_prices(
+    workspace: Workspace,
+    prices: DataFrame,
+    outcomes: DataFrame,
+    service: HistoryService,
+    run_date: dt.date | None = None,
+    label: str | None = None,
+) -> JobResult:
+    """Add the prices of a fetch to the store, and bring the open ranges in line with its outcomes."""
+    tally = Observation()
+    with workspace.open_ranges.updating(outcomes):
+        written = workspace.store.add(prices, run_date, label, tally)
+    service.finish()
+    return JobResult(written, tally.get)
+
+
+def _fetched_prices(outcomes: DataFrame) -> DataFrame:
+    return responses.fetched_series(outcomes).withColumn("source", F.lit("fetch"))
 
 
 def plan_routes(
@@ -44,6 +61,36 @@ def plan_routes(
     return pin(routing.route_updates(codes, spans, feed.quotes(lines), run_date, rules))
 
 
+def plan_download(
+    workspace: Workspace,
+    entries: DataFrame,
+    lines: DataFrame,
+    run_date: dt.date,
+    rules: RefreshRules = DEFAULT_RULES,
+) -> DataFrame:
+    """The requests that a refresh would send, each with its scheme's first place in the list."""
+    completed = pin(master.backfill_codes(entries, lines))
+    routes = plan_routes(workspace, completed, lines, run_date, rules)
+    places = completed.groupBy("scheme_code").agg(F.min("row_id").alias("priority"))
+    return routing.plan_requests(routing.fetch_ranges(routes)).join(places, "scheme_code")
+
+
+def download_history(
+    workspace: Workspace, requests: DataFrame, history: LiveHistory, run_date: dt.date
+) -> JobResult:
+    """Download `requests`, going on where an earlier run stopped, and store the prices of them all.
+
+    Returns their outcomes. Those that still failed are recorded as "failed_requests", and stay open.
+    """
+    download = history.download(requests)
+    outcomes = pin(download.outcomes())
+    stored, failed = together(
+        lambda: store_prices(workspace, _fetched_prices(outcomes), outcomes, history, run_date),
+        lambda: workspace.record(failed_requests=responses.failures(outcomes)),
+    )
+    return JobResult(outcomes, download.counts | failed | stored.counts)
+
+
 def download_day(
     workspace: Workspace,
     entries: DataFrame,
@@ -54,20 +101,20 @@ def download_day(
 ) -> JobResult:
     """Download and keep the feed and all that a refresh would request, but change no price.
 
-    Returns every attempt. Requests that never succeeded are recorded as "failed_requests".
+    Returns every attempt of this run. Requests that never succeeded are recorded as
+    "failed_requests". They are the only ones that a second download, or the refresh, sends again.
     """
     feed_download = None
     if not workspace.feeds.has(run_date):
         feed_download = feeds.download(run_date)
         workspace.feeds.land(feed_download.lines, [run_date])
     lines = workspace.feeds.read([run_date])
-    routes = plan_routes(workspace, master.backfill_codes(entries, lines), lines, run_date, rules)
-    stored = history.download(routing.fetch_ranges(routes))
-    failed = stored.where(f"attempt = {responses.MAX_ATTEMPTS} AND NOT succeeded")
+    download = history.download(plan_download(workspace, entries, lines, run_date, rules))
+    failed = download.sent.where(f"attempt = {responses.MAX_ATTEMPTS} AND NOT succeeded")
     counts = workspace.record(
         failed_requests=failed.selectExpr(*responses.REQUEST_KEY, "attempt AS attempts")
     )
-    attempts = stored.selectExpr(
+    attempts = download.sent.selectExpr(
         "query_string AS request",
         "attempt",
         "succeeded",
@@ -78,7 +125,7 @@ def download_day(
     if feed_download:
         outcome = ["'feed' AS request", "attempt", "succeeded", "http_status"]
         attempts = attempts.unionByName(feed_download.attempts.selectExpr(*outcome), True)
-    return JobResult(attempts, {"requests": stored.where("attempt = 1").count(), **counts})
+    return JobResult(attempts, download.counts | counts)
 
 
 def refresh_history(
@@ -103,37 +150,32 @@ def follow_routes(
 ) -> JobResult:
     """Append and fetch what `plan_routes` decided, and return the prices written.
 
-    Entries without a code and failed requests are recorded; the other schemes carry on. All
-    prices reach the store in one step at the end, so a stopped run leaves it as it was.
+    Entries without a code and failed requests are recorded, and the latter's days stay open; the
+    other schemes carry on. All prices reach the store in one step at the end, so a stopped run
+    leaves it as it was.
     """
-    prices, failed = gather_prices(routes, service)
-    uncoded = entries.where(valid_code("scheme_code").isNull())
-    tally = Observation()
-    written, counts = together(
-        lambda: workspace.store.add(prices, run_date, tally=tally),
+    prices, outcomes = gather_prices(routes, service)
+    uncoded, failed = entries.where(valid_code("scheme_code").isNull()), responses.failures(outcomes)
+    stored, counts = together(
+        lambda: store_prices(workspace, prices, outcomes, service, run_date),
         lambda: workspace.record(entries_without_code=uncoded, failed_requests=failed),
     )
-    return JobResult(written, counts | tally.get)
+    return stored.with_counts(counts)
 
 
 def retry_failed_requests(workspace: Workspace, service: HistoryService) -> JobResult:
-    """Ask again for the recorded failures, and add the prices for dates that the store lacks.
+    """Ask again for every open range, and store the prices that come, in place of stored ones.
 
-    A refresh never returns to a failed range once a later price has arrived. Requests that fail
-    again are recorded as "requests_still_failing".
+    A refresh never returns to a failed range once a later price has arrived. Returns each request
+    with what it brought. Ranges that fail again are recorded as "ranges_still_open", and the next
+    retry asks for those only.
     """
-    names = [name for name in ("failed_requests", FAILURES_BY_FEED) if workspace.has_finding(name)]
-    if not names:
-        raise JobStopped("no refresh has recorded its failed requests yet")
-    as_range = ["scheme_code", "from_date AS fetch_from", "to_date AS fetch_to"]
-    ranges = (workspace.finding(name).selectExpr(*as_range) for name in names)
-    outcomes = pin(service.fetch(reduce(DataFrame.union, ranges).distinct()))
-    fetched = pin(responses.fetched_series(outcomes))
-    stored = prices_on(workspace.store.deliveries(), fetched)
-    missing = fetched.join(stored, SERIES_KEY, "left_anti").withColumn("source", F.lit("fetch"))
-    written = workspace.store.add(missing)
-    counts = workspace.record(requests_still_failing=responses.failures(outcomes))
-    return JobResult(written, {**counts, "prices_written": written.count()})
+    before = workspace.store.deliveries()
+    ranges = workspace.open_ranges.settle().toDF("scheme_code", "fetch_from", "fetch_to")
+    outcomes, counts = pin_and_measure(service.fetch(ranges), requests=F.count("*"))
+    counts |= store_prices(workspace, _fetched_prices(outcomes), outcomes, service).counts
+    counts |= workspace.record(ranges_still_open=workspace.open_ranges.settle())
+    return JobResult(responses.account_for_requests(outcomes, before), counts)
 
 
 def redownload_history(
@@ -163,7 +205,9 @@ def redownload_history(
     )
     replaces = counts["prices_written"] > 0 or not keep_if_empty
     if replaces:
-        workspace.store.replace(fetched.selectExpr("0L AS arrival_id", "*"))
+        with workspace.open_ranges.updating(outcomes):
+            workspace.store.replace(fetched.selectExpr("0L AS arrival_id", "*"))
+    service.finish()
     replaced = prices_on(old, fetched).withColumnRenamed("nav", "old_nav")
     compared = fetched.join(replaced, SERIES_KEY, "left")
     return JobResult(compared, counts, published=replaces)

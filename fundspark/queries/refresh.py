@@ -1,16 +1,21 @@
 """Queries on bringing price series up to date."""
 
+from contextlib import suppress
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fundspark.errors import DownloadStopped
 from fundspark.operators import feed, responses, routing
-from fundspark.operators.ordering import newest_date
-from fundspark.operators.series import date_spans
+from fundspark.operators.ordering import newest_date, with_position
+from fundspark.operators.responses import REQUEST_KEY
+from fundspark.operators.series import date_spans, endpoints
 from fundspark.plans import refresh
 from fundspark.plans.daily import Run
 from fundspark.queries.inputs import Inputs
-from fundspark.session import pin
-from fundspark.sources.http_client import HttpClient
-from fundspark.sources.remote import LiveHistory, RecordedFeed
+from fundspark.session import pin, pin_and_measure
+from fundspark.sources.remote import RecordedFeed
 
 
 def update_routes(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,12 +34,68 @@ def fetch_plan(spark: SparkSession, folder: str) -> DataFrame:
 def live_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """Rehearse the day's download, with the recordings answering; one row per attempt."""
     inputs = Inputs(spark, folder)
-    client = HttpClient(wait=lambda _: None, connections=spark.sparkContext.defaultParallelism)
-    history = LiveHistory("recorded:", client, inputs.workspace.responses, inputs["api_responses"])
+    history = inputs.rehearsal("api_responses")
     feeds, day = RecordedFeed(inputs["feed_lines"]), inputs.required_run_date()
     return refresh.download_day(inputs.workspace, inputs["master_list"], day, feeds, history).rows
 
 
+def resumable_download(spark: SparkSession, folder: str) -> DataFrame:
+    """Rehearse a download that is stopped halfway and started again; one row per planned request.
+
+    The day's recordings answer the first run and the next day's the restart. Each row tells how
+    often either run sent the request, which one succeeded, and how many prices that gave.
+    """
+    inputs = Inputs(spark, folder)
+    workspace, day = inputs.workspace, inputs.run_date
+    plan = pin(refresh.plan_download(workspace, inputs["master_list"], inputs.current_feed(), day))
+    stopping = replace(inputs.rehearsal("api_responses"), max_requests=_first_half_requests(plan))
+    with suppress(DownloadStopped):
+        refresh.download_history(workspace, plan, stopping, day)
+    in_first_run = f"wave <= {workspace.responses.wave_count()}"
+    restarted = refresh.download_history(workspace, plan, inputs.rehearsal("retry_responses"), day)
+
+    runs = workspace.responses.added().groupBy(*REQUEST_KEY).agg(
+        F.expr(f"int(count_if({in_first_run})) AS first_attempts"),
+        F.expr(f"int(count_if(NOT {in_first_run})) AS restart_attempts"),
+        F.expr(f"max(if({in_first_run}, 'first', 'restart')) FILTER (WHERE succeeded) AS succeeded_in"),
+        F.expr("max(answered_by) FILTER (WHERE succeeded) AS response_id"),
+    )
+    prices = responses.prices_by_request(restarted.rows).groupBy(*REQUEST_KEY).count()
+    series = endpoints(workspace.store.deliveries(), only=plan).select("scheme_code", "price_count")
+    return (
+        plan.join(runs, REQUEST_KEY)
+        .join(prices, REQUEST_KEY, "left")
+        .join(series, "scheme_code", "left")
+        .selectExpr(
+            "scheme_code",
+            "chunk_no",
+            *runs.drop(*REQUEST_KEY).columns,
+            "coalesce(count, 0) AS price_count",
+            "coalesce(price_count, 0) AS series_prices",
+        )
+    )
+
+
+def _first_half_requests(plan: DataFrame) -> int:
+    """How many requests belong to the first half of the planned schemes, rounded up."""
+    schemes, found = pin_and_measure(plan.groupBy("priority").count(), schemes=F.count("*"))
+    early = with_position(schemes, ["priority"]).where(f"2 * position <= {found['schemes']} + 1")
+    return early.agg(F.sum("count")).first()[0] or 0
+
+
+def open_date_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of days whose last logged request failed, which a retry would ask for."""
+    return Inputs(spark, folder).workspace.open_ranges.read()
+
+
+def retry_failed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Ask again for the open ranges, with the next day's recordings answering; one row each."""
+    inputs = Inputs(spark, folder)
+    retried = refresh.retry_failed_requests(inputs.workspace, inputs.rehearsal("retry_responses"))
+    outcome = ["attempts", "succeeded", "response_id", "prices_added", "prices_changed", "nav_sum"]
+    return retried.rows.select(*REQUEST_KEY, *outcome)
+
+
 def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Which recorded requests succeeded within three attempts."""
     return responses.summarise(responses.outcomes(Inputs(spark, folder)["api_responses"]))

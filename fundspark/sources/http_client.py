@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from http.client import HTTPException
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -71,21 +71,43 @@ FEED_RETRIES = RetryRule(lambda body: bool(_DATA_LINE.search(body)), 2, 2)
 
 @dataclass(frozen=True)
 class HttpClient:
-    """How to call a service. `connections` limits the load on it, as each one is a task."""
+    """How to call a service.
+
+    Each of the `connections` is a task. Together they send at most `requests_per_second`, repeated
+    attempts included, if that is given.
+    """
 
     transport: Transport = http_get
     timeout_seconds: float = 30.0
     wait: Callable[[float], None] = time.sleep
     connections: int = 8
+    requests_per_second: float | None = None
+    clock: Callable[[], float] = time.monotonic
+
+    def turns(self, connection: int) -> Iterator[None]:
+        """Yields whenever the connection of that number may send again.
 
-    def attempts(self, url: str, rule: RetryRule, recorded: list | None = None) -> Iterator[dict]:
-        """Call `url` until an answer is accepted, at most three times.
+        Each connection keeps to an even share of the rate, so none needs to know of the others.
+        They start staggered, and after a whole pause, as the wave before may only just have ended.
+        """
+        gap = 1 / self.requests_per_second if self.requests_per_second else 0
+        due = self.clock() + gap * (self.connections + connection)
+        while True:
+            if (early := due - self.clock()) > 0:
+                self.wait(early)
+            due = self.clock() + gap * self.connections
+            yield
+
+    def attempts(
+        self, url: str, rule: RetryRule, recorded: list | None = None, turns: Iterator | None = None
+    ) -> Iterator[dict]:
+        """Call `url` until an answer is accepted, at most three times, each in one of `turns`.
 
         `recorded` answers stand in for the service; once they are used up, an attempt times out.
         """
         replayed = iter((answer["http_status"], answer["body"]) for answer in recorded or ())
         transport = self.transport if recorded is None else lambda *_: next(replayed, (None, None))
-        for attempt in range(1, MAX_ATTEMPTS + 1):
+        for attempt, _ in zip(range(1, MAX_ATTEMPTS + 1), turns or self.turns(0)):
             status, body = transport(url, self.timeout_seconds)
             is_error = status is not None and status >= FIRST_ERROR_STATUS
             succeeded = status is not None and not is_error and rule.is_sound(body or "")
@@ -101,7 +123,7 @@ class HttpClient:
             self.wait(rule.after_error_status if is_error else rule.after_other_failure)
 
     def download(self, requests: DataFrame, rule: RetryRule) -> DataFrame:
-        """Call each row's `url`; give one row per attempt, numbered in order by `response_id`.
+        """Call each row's `url`; give one row per attempt.
 
         A column `recorded` is passed to `attempts`. Every evaluation calls the service again, so
         write the result before using it.
@@ -111,17 +133,14 @@ class HttpClient:
         arrow_schema = to_arrow_schema(schema)
 
         def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            turns = self.turns(TaskContext.get().partitionId())
             attempts = (
                 request | attempt
                 for batch in batches
                 for request in batch.to_pylist()
-                for attempt in self.attempts(request["url"], rule, request.get("recorded"))
+                for attempt in self.attempts(request["url"], rule, request.get("recorded"), turns)
             )
             for rows in itertools.batched(attempts, _ATTEMPTS_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-        return (
-            requests.repartition(self.connections, "url")
-            .mapInArrow(call, schema)
-            .selectExpr("monotonically_increasing_id() AS response_id", "*")
-        )
+        return requests.repartition(self.connections, "url").mapInArrow(call, schema)

@@ -1,6 +1,7 @@
 """The publisher's two services: the daily feed and the price history of a scheme."""
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -8,13 +9,20 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.errors import FeedUnavailable
+from fundspark.errors import DownloadStopped, FeedUnavailable
 from fundspark.functions.values import date_literal
 from fundspark.operators import feed, responses
+from fundspark.operators.ordering import with_position
+from fundspark.operators.responses import MAX_ATTEMPTS, REQUEST_KEY
 from fundspark.operators.routing import plan_requests
 from fundspark.session import pin, pin_and_measure
-from fundspark.sources.batches import BatchFolder
 from fundspark.sources.http_client import FEED_RETRIES, HISTORY_RETRIES, HttpClient
+from fundspark.sources.response_log import ResponseLog
+
+log = logging.getLogger(__name__)
+
+# By default a wave gives each connection this many requests, which take it a few minutes.
+WAVE_REQUESTS_PER_CONNECTION = 200
 
 
 @dataclass(frozen=True)
@@ -44,7 +52,7 @@ class LiveFeed:
             self.client.download(request, FEED_RETRIES), feeds=F.count_if("succeeded")
         )
         if not found["feeds"]:
-            raise FeedUnavailable(f"{responses.MAX_ATTEMPTS} attempts got no feed from {self.url}")
+            raise FeedUnavailable(f"{MAX_ATTEMPTS} attempts got no feed from {self.url}")
         answer = attempts.where("succeeded").withColumn("feed_date", date_literal(day))
         return FeedDownload(feed.lines_of(answer), attempts)
 
@@ -71,37 +79,95 @@ class HistoryService(Protocol):
         """The same service, with any work that all fetches share done once."""
         return self
 
+    def finish(self) -> None:
+        """Say that the fetched prices are stored, so that a later fetch must ask afresh."""
+
+
+@dataclass(frozen=True)
+class Download:
+    """The attempts that one run `sent`, and the earlier runs' successes that it `reused`."""
+
+    sent: DataFrame
+    reused: DataFrame
+    counts: dict[str, int]
+
+    def outcomes(self) -> DataFrame:
+        ended = self.sent.where(f"succeeded OR attempt = {MAX_ATTEMPTS}").unionByName(self.reused)
+        return responses.outcomes_of_last(ended.withColumn("response_id", F.col("answered_by")))
+
 
+@dataclass(frozen=True)
 class LiveHistory(HistoryService):
-    """The service itself. Every attempt is stored in `log` before any of it is parsed.
+    """The service itself, called in waves of `wave_size` requests that are stored as they end.
+
+    A download that is started again skips the requests whose success it finds in `responses`. A
+    stop therefore costs at most one wave, and a lost task its own share of one. After
+    `max_requests` a run stops by itself, as a daily quota may demand.
 
     With `recordings`, recorded attempts answer the requests in the service's place, unchanged and
     with their failures. That rehearses a download without calling anything.
     """
 
-    def __init__(
-        self, url: str, client: HttpClient, log: BatchFolder, recordings: DataFrame | None = None
-    ):
-        self._url = url
-        self._client = client
-        self._log = log
-        self._recordings = recordings
-
-    def download(self, ranges: DataFrame) -> DataFrame:
-        """Send the requests for `ranges`, and return the attempts as they were stored."""
-        url = F.concat(F.lit(f"{self._url}?"), "query_string")
-        requests = plan_requests(ranges).drop("chunk_no").withColumn("url", url)
-        answered_by = F.col("response_id")
-        if self._recordings is not None:
-            requests = responses.with_recorded_answers(requests, self._recordings)
-            requests = requests.withColumn("recorded_ids", F.col("recorded.response_id"))
-            answered_by = F.get("recorded_ids", F.col("attempt") - 1)
-        attempts = self._client.download(requests, HISTORY_RETRIES)
-        traced = attempts.withColumn("answered_by", answered_by)
-        return self._log.add(traced.drop("url", "recorded_ids"))
+    url: str
+    client: HttpClient
+    responses: ResponseLog
+    recordings: DataFrame | None = None
+    wave_size: int | None = None
+    max_requests: int | None = None
+
+    def download(self, requests: DataFrame) -> Download:
+        """Send the planned `requests` that have no stored success, by `priority` if they have one."""
+        earlier_waves = self.responses.wave_count()
+        successes = self.responses.unused().where("succeeded")
+        done = successes.selectExpr(*REQUEST_KEY, "true AS is_done")
+        marked, counts = pin_and_measure(
+            requests.join(done, REQUEST_KEY, "left"),
+            requests=F.count("*"),
+            requests_skipped=F.count("is_done"),
+        )
+        to_send = counts["requests"] - counts["requests_skipped"]
+        self._send(marked.where("is_done IS NULL"), to_send)
+        reused = successes.join(marked.where("is_done"), REQUEST_KEY, "left_semi")
+        sent = self.responses.after(earlier_waves)
+        return Download(sent, reused, counts | {"requests_sent": to_send})
 
     def fetch(self, ranges: DataFrame) -> DataFrame:
-        return responses.outcomes(self.download(ranges))
+        return self.download(plan_requests(ranges)).outcomes()
+
+    def finish(self) -> None:
+        self.responses.mark_used()
+
+    def _send(self, requests: DataFrame, count: int) -> None:
+        allowed = count if self.max_requests is None else min(count, self.max_requests)
+        size = self.wave_size or WAVE_REQUESTS_PER_CONNECTION * self.client.connections
+        queue = self._queue(requests) if allowed else None
+        for ended in range(0, allowed, size):
+            last = min(ended + size, allowed)
+            self._send_wave(queue.where(F.col("position").between(ended + 1, last)))
+            log.info("%d of %d requests have ended", last, count)
+        if allowed == self.max_requests:
+            raise DownloadStopped(f"{allowed} of {count} requests were sent; run again to go on")
+
+    def _queue(self, requests: DataFrame) -> DataFrame:
+        """The requests by `position`, in files that let a wave skip the other waves' rows."""
+        order = [name for name in ("priority", *REQUEST_KEY) if name in requests.columns]
+        placed = with_position(requests, order).select(*REQUEST_KEY, "query_string", "position")
+        if self.recordings is not None:
+            placed = responses.with_recorded_answers(pin(placed), self.recordings)
+        return pin(placed.sortWithinPartitions("position"))
+
+    def _send_wave(self, requests: DataFrame) -> None:
+        wave = self.responses.wave_count() + 1
+        own_id = f"{wave << 40}L + (position - 1) * {MAX_ATTEMPTS} + attempt"
+        requests = requests.withColumn("url", F.concat(F.lit(f"{self.url}?"), "query_string"))
+        answered_by = own_id
+        if self.recordings is not None:
+            requests = requests.withColumn("recorded_ids", F.col("recorded.response_id"))
+            answered_by = "get(recorded_ids, attempt - 1)"
+        traced = self.client.download(requests, HISTORY_RETRIES).selectExpr(
+            "*", f"{own_id} AS response_id", f"{answered_by} AS answered_by", f"{wave} AS wave"
+        )
+        self.responses.add(traced.drop("url", "position", "recorded_ids"))
 
 
 @dataclass(frozen=True)

@@ -58,7 +58,9 @@ def test_a_download_keeps_the_feed_and_every_attempt(spark, workspace, client, t
     result = refresh.download_day(workspace, entries, RUN_DATE, *services)
 
     starts = [day("2015-12-06"), day("2020-11-28"), day("2025-11-21")]
-    assert result.counts == {"requests": 6, "failed_requests": 3}
+    assert result.counts == {
+        "requests": 6, "requests_skipped": 0, "requests_sent": 6, "failed_requests": 3
+    }
     assert values(result.rows.where("succeeded").selectExpr("right(request, 4)", "attempt")) == [
         ("feed", 1), *[("id=1", 3)] * 3
     ]
