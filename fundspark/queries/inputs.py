@@ -9,8 +9,11 @@ from fundspark.errors import JobStopped
 from fundspark.operators import feed, master, series
 from fundspark.operators.ordering import newest_date
 from fundspark.plans.daily import Run
-from fundspark.sources.remote import RecordedHistory
-from fundspark.sources.tables import read_table, stream_table
+from fundspark.sources.arriving_feeds import ArrivingFeeds
+from fundspark.sources.csv_files import read_master
+from fundspark.sources.http_client import HttpClient
+from fundspark.sources.remote import LiveHistory, RecordedHistory
+from fundspark.sources.tables import read_table, stream_table, table_path
 from fundspark.streaming.feeds import completed_codes
 from fundspark.workspace import Workspace
 
@@ -31,6 +34,13 @@ class Inputs:
     def stream(self, name: str, in_any_order: bool = False) -> DataFrame:
         return stream_table(self._spark, self._folder, name, in_any_order=in_any_order)
 
+    def arriving_feeds(self) -> ArrivingFeeds:
+        return ArrivingFeeds.in_table(self._spark, self._folder)
+
+    def master_by_name(self) -> DataFrame:
+        """The master list as the commands open it, so it may lack its code column."""
+        return read_master(self._spark, table_path(self._folder, "master_list"))
+
     @cached_property
     def workspace(self) -> Workspace:
         return Workspace.scratch(self._spark, seed=self._folder)
@@ -72,6 +82,12 @@ class Inputs:
     def service(self) -> RecordedHistory:
         return RecordedHistory(self["api_responses"])
 
+    def rehearsal(self, recordings: str) -> LiveHistory:
+        """The live download, answered from the table `recordings` and without any waiting."""
+        connections = self._spark.sparkContext.defaultParallelism
+        client = HttpClient(wait=lambda _: None, connections=connections)
+        return LiveHistory("recorded:", client, self.workspace.responses, self[recordings])
+
     def run(self) -> Run:
         """The day's run, with the newest feed landed in the workspace."""
         run_date = self.required_run_date()

@@ -11,16 +11,16 @@ from fundspark.streaming import feeds, monitors, returns
 def stream_feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """What became of each tracked quote: appended, ignored as late, or sent to backfill."""
     inputs = Inputs(spark, folder)
-    lines, codes = inputs.stream("feed_lines"), inputs.streamed_codes
-    feeds.start_ingest(inputs.workspace, lines, codes).awaitTermination()
+    arriving, codes = inputs.arriving_feeds(), inputs.streamed_codes
+    feeds.start_ingest(inputs.workspace, arriving, codes).awaitTermination()
     return feeds.ingest_decisions(inputs.workspace).added()
 
 
 def stream_daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
     """The prices that a refresh per feed wrote, each with the last day that wrote it."""
     inputs = Inputs(spark, folder)
-    lines, codes = inputs.stream("feed_lines"), inputs.streamed_codes
-    feeds.start_daily_cycle(inputs.workspace, lines, codes, inputs.service()).awaitTermination()
+    arriving, codes = inputs.arriving_feeds(), inputs.streamed_codes
+    feeds.start_daily_cycle(inputs.workspace, arriving, codes, inputs.service()).awaitTermination()
     written = latest_per_key(inputs.workspace.store.changes(), SERIES_KEY, ["arrival_id"])
     return written.selectExpr(*SERIES_KEY, "nav", "source", "run_date AS feed_date")
 

@@ -1,7 +1,6 @@
 """The raw daily feeds, kept as text under their dates so that they are downloaded only once."""
 
 import datetime as dt
-import fnmatch
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from fundspark.errors import JobStopped
 from fundspark.functions.values import split_lines
-from fundspark.operators import feed
 from fundspark.operators.ordering import distinct_dates
 from fundspark.session import no_rows
 from fundspark.sources import files
@@ -21,37 +19,6 @@ _LINES_PER_FILE = 200_000
 _FILE_NUMBERS = r"\Apart-([0-9]+)-.*c([0-9]+)\.txt\z"
 _FILES_PER_TASK = 1_000_000
 
-_DATED_NAME = "*[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9].txt"
-_DATE_FROM_END = len("yyyy-mm-dd.txt")
-
-
-def stream_feed_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream of the lines of feeds that arrive in `folder`, such as `prices-2026-06-01.txt`.
-
-    Each file is one whole feed and is dated by its name. `files_per_batch` bounds a batch, taking
-    the files in the order in which they arrived. Large files are read in parallel, so the lines get
-    their ids only within a batch, from `feed.with_line_ids`.
-    """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _dated_lines(reader.text(folder, lineSep="\n", pathGlobFilter=_DATED_NAME))
-
-
-def newest_feed_file(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the feed with the latest date among those that have arrived in `folder`."""
-    names = fnmatch.filter(files.names_in(spark, folder), _DATED_NAME)
-    ending = max(name[-_DATE_FROM_END:] for name in names)
-    texts = spark.read.text(folder, lineSep="\n", pathGlobFilter=f"*{ending}")
-    return feed.with_line_ids(_dated_lines(texts))
-
-
-def _dated_lines(texts: DataFrame) -> DataFrame:
-    feed_date = f"date(substr(_metadata.file_name, -{_DATE_FROM_END}, 10)) AS feed_date"
-    return texts.selectExpr(feed_date, "_metadata.file_block_start", "value AS line_text")
-
 
 class FeedArchive:
     """A folder with one `feed_date=<date>` folder of UTF-8 text per feed.

@@ -1,8 +1,8 @@
 """Streams that apply daily feeds to the price store.
 
-They take a stream of `(line_id, feed_date, line_text)` whose batches hold whole feeds, earlier
-dates first. Their state is the store itself, so they see what a backfill added in between. Lateness
-is a matter of each scheme's own last date, which is why no watermark is used.
+Each batch has a bounded number of whole feeds, earlier dates first. The streams' state is the store
+itself, so they see what a backfill added in between. Lateness is a matter of each scheme's own last
+date, which is why no watermark is used.
 """
 
 import datetime as dt
@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fundspark.operators import feed, master, routing
-from fundspark.operators.ordering import distinct_dates, newest_date
+from fundspark.operators import feed, master, responses, routing
+from fundspark.operators.ordering import newest_date
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
-from fundspark.plans.refresh import FAILURES_BY_FEED, gather_prices
+from fundspark.plans.refresh import FAILURES_BY_FEED, gather_prices, store_prices
 from fundspark.session import pin, together
+from fundspark.sources.arriving_feeds import ArrivingFeeds
 from fundspark.sources.batches import BatchFolder
 from fundspark.sources.remote import HistoryService
-from fundspark.streaming import runner
+from fundspark.streaming.admission import start_in_feed_order
 from fundspark.workspace import Workspace
 
 _INGEST = "feed_ingest"
@@ -48,12 +49,12 @@ def backfill_requests(workspace: Workspace) -> BatchFolder:
 
 
 def _tracked_quotes(lines: DataFrame, codes: DataFrame) -> DataFrame:
-    return pin(feed.quotes(feed.with_line_ids(lines)).join(codes, "scheme_code", "left_semi"))
+    return feed.quotes(lines).join(codes, "scheme_code", "left_semi")
 
 
 def start_ingest(
     workspace: Workspace,
-    lines: DataFrame,
+    feeds: ArrivingFeeds,
     tracked_codes: Callable[[], DataFrame],
     rules: RefreshRules = DEFAULT_RULES,
     poll_every: str | None = None,
@@ -63,15 +64,12 @@ def start_ingest(
     `tracked_codes` is asked anew for each batch, so an edited list takes effect without a restart.
     """
 
-    def apply_feeds(batch: DataFrame, _batch_id: int) -> None:
-        quotes = _tracked_quotes(batch, tracked_codes())
-        days = distinct_dates(quotes, "feed_date")
-        if not days:
-            return
+    def apply_feeds(lines: DataFrame, days: list[dt.date]) -> None:
+        codes, spans = together(tracked_codes, workspace.store.spans)
         # The decisions are stored first. A repeated batch then finishes acting on them, instead of
         # judging its quotes against a store that may hold them already.
         label = f"{_INGEST}-{days[0]}-{days[-1]}"
-        judged = routing.judge_quotes(quotes, workspace.store.spans(), rules)
+        judged = routing.judge_quotes(_tracked_quotes(lines, codes), spans, rules)
         decisions = ingest_decisions(workspace).add(judged, label)
         accepted = decisions.where("action = 'append'").withColumn("source", F.lit("feed"))
         gaps = decisions.where("action = 'backfill'").drop("nav_date", "nav", "action")
@@ -80,12 +78,12 @@ def start_ingest(
             lambda: backfill_requests(workspace).add(gaps, label),
         )
 
-    return runner.start(workspace, _INGEST, lines, apply_feeds, poll_every)
+    return start_in_feed_order(workspace, _INGEST, feeds, apply_feeds, poll_every)
 
 
 def start_daily_cycle(
     workspace: Workspace,
-    lines: DataFrame,
+    feeds: ArrivingFeeds,
     tracked_codes: Callable[[], DataFrame],
     service: HistoryService,
     rules: RefreshRules = DEFAULT_RULES,
@@ -94,23 +92,27 @@ def start_daily_cycle(
     """Refresh the tracked series for each feed in turn, with its date as the run date.
 
     Fetched prices dated after that day are dropped, so catching up on old feeds gives what running
-    on each day would have. A feed whose prices were stored is never applied again, so its failed
-    requests are recorded first, in the finding `FAILURES_BY_FEED`.
+    on each day would have. A feed whose prices were stored is never applied again. The days of its
+    failed requests stay open for a retry, and the finding `FAILURES_BY_FEED` lists those requests.
     """
     store = workspace.store
 
     def refresh(day: dt.date, codes: DataFrame, quotes: DataFrame, answers: HistoryService) -> None:
         routes = pin(routing.route_updates(codes, store.spans(), quotes, day, rules))
-        prices, failed = gather_prices(routes, answers)
-        workspace.record(**{f"{FAILURES_BY_FEED}/feed_date={day}": failed})
+        prices, outcomes = gather_prices(routes, answers)
+        failed = {f"{FAILURES_BY_FEED}/feed_date={day}": responses.failures(outcomes)}
         known_by_then = prices.where(f"source = 'feed' OR nav_date <= DATE '{day}'")
-        store.add(known_by_then, day, f"{_CYCLE}-{day}")
+        label = f"{_CYCLE}-{day}"
+        together(
+            lambda: workspace.record(**failed),
+            lambda: store_prices(workspace, known_by_then, outcomes, answers, day, label),
+        )
 
-    def apply_feeds(batch: DataFrame, _batch_id: int) -> None:
+    def apply_feeds(lines: DataFrame, days: list[dt.date]) -> None:
         codes, answers = together(tracked_codes, service.for_many_fetches)
-        quotes = _tracked_quotes(batch, codes)
-        for day in distinct_dates(batch, "feed_date"):
+        quotes = pin(_tracked_quotes(lines, codes))
+        for day in days:
             if not store.has_change(f"{_CYCLE}-{day}"):
                 refresh(day, codes, feed.on_date(quotes, day), answers)
 
-    return runner.start(workspace, _CYCLE, lines, apply_feeds, poll_every)
+    return start_in_feed_order(workspace, _CYCLE, feeds, apply_feeds, poll_every)

@@ -11,10 +11,11 @@ from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import is_usable
 from fundspark.schemas import INPUT_SCHEMAS, TableSpec, typed
-from fundspark.session import pin
+from fundspark.session import pin, scratch_folder, together
 from fundspark.sources.batches import BatchFolder, month_number
 from fundspark.sources.price_store import fold_deliveries
 from fundspark.streaming import runner
+from fundspark.streaming.outlines import changed_outlines
 from fundspark.workspace import Workspace
 
 LIVE_RETURNS = TableSpec(
@@ -25,13 +26,6 @@ LIVE_RETURNS = TableSpec(
     key=("isin",),
 )
 
-# Per scheme, its last date and its first date in each month in which it has a price.
-_OUTLINES = TableSpec(
-    name="live_outlines",
-    schema="scheme_code string, last_date date, month_starts array<date>",
-    key=("scheme_code",),
-)
-
 
 def seen_prices(workspace: Workspace) -> BatchFolder:
     """All usable prices that the stream has seen, partitioned by month."""
@@ -51,50 +45,56 @@ def start_returns_refresh(
 
     A correction of any age can change a return, so the stream keeps all prices that it has seen.
     An outline of each series tells in which months its targets fall, and a batch reads only those:
-    about ten on an ordinary day, however many schemes changed. Arrival ids decide between prices,
-    so the order of delivery and redelivery does not matter.
+    about ten on an ordinary day, however many schemes changed. It then writes the rows of those
+    funds and no others. Arrival ids decide between prices, so the order of delivery and redelivery
+    does not matter.
     """
-    seen, outlines = seen_prices(workspace), workspace.table(_OUTLINES)
+    spark, seen, table = workspace.spark, seen_prices(workspace), workspace.table(LIVE_RETURNS)
     links = pin(isin_links(entries).join(funds, "isin", "left_semi"))
+    usable = deliveries.where(is_usable())
 
-    def apply_prices(batch: DataFrame, batch_id: int) -> None:
+    def keep(prices: DataFrame, label: str) -> None:
         if seen.is_fragmented():
             fold_deliveries(seen)
-        dated = batch.where(is_usable()).withColumn("month", F.trunc("nav_date", "month"))
-        by_month = dated.hint("rebalance", "month").sortWithinPartitions("month").drop("month")
-        arrived = pin(_outline(seen.add(by_month, f"batch-{batch_id}")))
-        outlines.upsert(_widened(arrived, outlines.read()))
-
-        touched = lookup(links, arrived, "scheme_code", "left_semi")
-        # A fund may be listed under several codes, and its last entry with prices speaks for it.
-        affected = pin(lookup(links, touched.select("isin").distinct(), "isin", "left_semi"))
-        wanted = outlines.read().join(affected, "scheme_code", "left_semi")
-        months = seen.partitions_of(_months_in_force(wanted))
+        dated = prices.withColumn("month", F.trunc("nav_date", "month"))
+        seen.add(dated.hint("rebalance", "month").sortWithinPartitions("month").drop("month"), label)
+
+    def apply_prices(batch: DataFrame, batch_id: int) -> None:
+        # One evaluation commits the state. The stream's own session has adaptive execution off.
+        with scratch_folder(spark, "batch") as folder:
+            batch.write.parquet(folder)
+            rows = spark.read.schema(batch.schema).parquet(folder)
+            outlines = rows.where("outline IS NOT NULL").select("scheme_code", "outline")
+            _, months, affected = together(
+                lambda: keep(rows.where("outline IS NULL").drop("outline"), f"batch-{batch_id}"),
+                lambda: seen.partitions_of(_months_in_force(outlines)),
+                lambda: pin(_speaking_links(links, outlines, table.read())),
+            )
         prices = seen.base(only=months).unionByName(seen.added(only=months))
-        candidates = lookup(affected, returns.current_returns(prices, affected), "scheme_code")
-        workspace.table(LIVE_RETURNS).upsert(pin(latest_per_key(candidates, ["isin"], ["row_id"])))
+        table.patch(lookup(affected, returns.current_returns(prices, affected), "scheme_code"))
 
-    return runner.start(workspace, LIVE_RETURNS.name, deliveries, apply_prices, poll_every)
+    stream = usable.unionByName(changed_outlines(usable), allowMissingColumns=True)
+    return runner.start(workspace, LIVE_RETURNS.name, stream, apply_prices, poll_every, "update")
 
 
-def _outline(dates: DataFrame) -> DataFrame:
-    return (
-        dates.groupBy("scheme_code", F.trunc("nav_date", "month"))
-        .agg(F.min("nav_date").alias("first"), F.max("nav_date").alias("last"))
-        .groupBy("scheme_code")
-        .agg(F.max("last").alias("last_date"), F.collect_list("first").alias("month_starts"))
-    )
-
+def _speaking_links(links: DataFrame, changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The links of `changed` schemes that speak for their fund.
 
-def _widened(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The outlines of the schemes in `arrived`, taking their stored outlines into account."""
-    both = stored.join(arrived, "scheme_code", "left_semi").unionByName(arrived)
-    dates = "explode(array_append(month_starts, last_date)) AS nav_date"
-    return _outline(both.selectExpr("scheme_code", dates))
+    A fund may be listed under several codes, and its last entry with prices speaks for it. A scheme
+    never loses its prices, so that is either a changed one or the one behind the `stored` row.
+    """
+    fresh = lookup(links, changed, "scheme_code", "left_semi").withColumn("is_fresh", F.lit(True))
+    standing = links.join(stored, ["isin", "scheme_code"], "left_semi")
+    both = fresh.unionByName(standing.withColumn("is_fresh", F.lit(False)))
+    return latest_per_key(both, ["isin"], ["row_id", "is_fresh"]).where("is_fresh")
 
 
 def _months_in_force(outlines: DataFrame) -> DataFrame:
     """A `nav_date` in each month that has a series' last price, or its price on a target date."""
-    in_force = (f"array_max(filter(month_starts, day -> day <= {h.target}))" for h in HORIZONS)
-    dates = f"explode(array(last_date, {', '.join(in_force)})) AS nav_date"
-    return outlines.withColumn("first_date", F.array_min("month_starts")).selectExpr(dates).dropna()
+    in_force = (f"array_max(filter(dates, day -> day <= {h.target}))" for h in HORIZONS)
+    return (
+        outlines.selectExpr("transform(outline, day -> date_from_unix_date(day)) AS dates")
+        .selectExpr("dates", "array_min(dates) AS first_date", "array_max(dates) AS last_date")
+        .selectExpr(f"explode(array(last_date, {', '.join(in_force)})) AS nav_date")
+        .dropna()
+    )

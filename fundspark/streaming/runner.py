@@ -26,6 +26,7 @@ def start(
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with pin_scope(workspace.spark):
             apply_batch(batch, batch_id)
+        workspace.tidy()
 
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     return (

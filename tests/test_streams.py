@@ -3,6 +3,8 @@
 import datetime as dt
 import itertools
 import os
+import random
+import time
 from bisect import bisect
 from pathlib import Path
 from unittest import mock
@@ -17,10 +19,12 @@ from fundspark.operators.series import SERIES_KEY
 from fundspark.queries import sql
 from fundspark.queries.inputs import Inputs
 from fundspark.sources import batches
+from fundspark.sources.arriving_feeds import FEEDS_PER_BATCH, ArrivingFeeds
 from fundspark.sources.database import ParquetTable
 from fundspark.sources.price_store import PriceStore
 from fundspark.sources.tables import stream_table
 from fundspark.streaming import feeds, monitors, returns
+from fundspark.streaming.admission import start_in_feed_order
 from tests.support import (
     assert_same_table,
     day,
@@ -60,20 +64,18 @@ def expected(awkward_folder):
     return lambda name: run_sql(awkward_folder, sql.statement(name))
 
 
-def stop_and_resume(start, owner, write, writes_per_batch=1):
+def stop_and_resume(start, owner, write):
     """Stop the stream after a write of its second batch, before Spark knows of it, and resume."""
-    with failing(owner, write, after_calls=writes_per_batch, once_done=True):
+    with failing(owner, write, after_calls=1, once_done=True):
         start().awaitTermination()
     resumed = start()
     resumed.awaitTermination()
     assert resumed.recentProgress[0].batchId == 1 < resumed.lastProgress.batchId
 
 
-def test_feed_ingest(inputs, arriving, expected):
+def test_feed_ingest(spark, awkward_folder, inputs, expected):
     workspace, codes = inputs.workspace, inputs.streamed_codes
-    lines = arriving(
-        "feed_lines", lambda row: bisect([day("2026-05-25"), day("2026-06-01")], row["feed_date"])
-    )
+    lines = ArrivingFeeds.in_table(spark, awkward_folder, per_batch=2)
     stop_and_resume(lambda: feeds.start_ingest(workspace, lines, codes), PriceStore, "add")
 
     decisions = feeds.ingest_decisions(workspace).added()
@@ -86,9 +88,62 @@ def test_feed_ingest(inputs, arriving, expected):
     assert values(wanted) == values(decisions.where("action = 'backfill'"), *wanted.columns)
 
 
-def test_daily_cycle(inputs, arriving, expected):
+@pytest.mark.parametrize("as_text", [False, True])
+def test_a_backlog_written_out_of_order_is_applied_in_order_and_in_bounded_batches(
+    spark, workspace, tmp_path, as_text
+):
+    """A quote is appended only if the one before it was, so any other order would lose some."""
+    days = [day("2026-01-01") + dt.timedelta(4 * number) for number in range(101)]
+    workspace.store.replace(frame(spark, "price_history", [(1, "1", days[0], 1.0)]))
+    (inbox := tmp_path / "inbox").mkdir()
+    for date in random.Random(3).sample(days[1:], 100):
+        line = f"1;ISIN;-;Fund;{date.day};{date:%d-%b-%Y}"
+        deliver(tmp_path, "feed_lines", [(date.toordinal(), date, line)])
+        (inbox / f"prices-{date}.txt").write_text(line)
+    waiting = ArrivingFeeds.in_table(spark, str(tmp_path))
+    if as_text:
+        waiting = ArrivingFeeds.in_text_files(spark, str(inbox))
+    codes = frame(spark, "scheme_code string", [("1",)])
+    stream = feeds.start_ingest(workspace, waiting, lambda: codes)
+    stream.awaitTermination()
+
+    decisions = feeds.ingest_decisions(workspace)
+    assert values(decisions.added(), "feed_date", "previous_date", "action") == [
+        (date, before, "append") for before, date in itertools.pairwise(days)
+    ]
+    by_batch = [values(decisions.read([name]), "feed_date") for name in decisions.added_names()]
+    assert by_batch == [list(zip(some)) for some in itertools.batched(days[1:], FEEDS_PER_BATCH)]
+    assert stream.lastProgress.batchId + 1 == len(by_batch) == 7
+
+
+def test_a_running_stream_admits_each_date_once_and_stops_as_a_whole(spark, workspace, tmp_path):
+    applied = []
+
+    def wait_for(condition):
+        deadline = time.monotonic() + 60
+        while not condition():
+            assert time.monotonic() < deadline
+            time.sleep(0.05)
+
+    (tmp_path / "a-2026-06-02.txt").write_text("line")
+    waiting = ArrivingFeeds.in_text_files(spark, str(tmp_path))
+    stream = start_in_feed_order(
+        workspace, "trial", waiting, lambda _, days: applied.append(days), "100 milliseconds"
+    )
+    try:
+        wait_for(lambda: len(applied) == 1)
+        for name in ("again-2026-06-02.txt", "late-2026-06-01.txt"):
+            (tmp_path / name).write_text("line")
+        wait_for(lambda: len(applied) == 2)
+    finally:
+        stream.stop()
+    wait_for(lambda: not spark.streams.active)
+    assert applied == [[day("2026-06-02")], [day("2026-06-01")]]
+
+
+def test_daily_cycle(spark, awkward_folder, inputs, expected):
     workspace, codes, service = inputs.workspace, inputs.streamed_codes, inputs.service()
-    lines = arriving("feed_lines", lambda row: row["feed_date"])
+    lines = ArrivingFeeds.in_table(spark, awkward_folder, per_batch=1)
     stop_and_resume(
         lambda: feeds.start_daily_cycle(workspace, lines, codes, service), PriceStore, "add"
     )
@@ -114,7 +169,7 @@ def test_returns_refresh_with_later_arrivals_delivered_first(
             workspace, prices, inputs["master_list"], inputs["funds"]
         )
 
-    stop_and_resume(start, ParquetTable, "upsert", writes_per_batch=2)
+    stop_and_resume(start, ParquetTable, "patch")
     assert_same_table(
         workspace.table(returns.LIVE_RETURNS).read(), expected("stream_returns_refresh")
     )
@@ -150,6 +205,31 @@ def test_one_more_day_for_many_schemes_reads_few_months(spark, workspace, tmp_pa
     assert values(workspace.table(returns.LIVE_RETURNS).read().drop("isin")) == values(from_all)
 
 
+def test_a_batch_writes_only_its_own_funds_and_spark_keeps_the_outlines(spark, workspace, tmp_path):
+    """Fund "both" is listed under scheme 1 and then under 2, which speaks for it once it has prices."""
+    listed = [(code, f"fund {code}", str(code)) for code in range(40)]
+    entries = frame(spark, "master_list", [*listed, (50, "both", "1"), (51, "both", "2")])
+    table = workspace.table(returns.LIVE_RETURNS)
+
+    def written_for(rows):
+        deliver(tmp_path, "price_history", [(0, str(code), date, 1.0) for code, date in rows])
+        prices = stream_table(spark, str(tmp_path), "price_history")
+        returns.start_returns_refresh(workspace, prices, entries, entries).awaitTermination()
+        newest = max(table.read().inputFiles()).rpartition("/")[0]
+        return values(spark.read.parquet(newest), "isin", "scheme_code")
+
+    assert ("both", "1") in written_for([(code, "2026-05-20") for code in range(40) if code != 2])
+    assert written_for([(2, "2026-05-21")]) == [("both", "2"), ("fund 2", "2")]
+    dates = ["1969-12-31", "2026-05-04", "2026-05-25", "2026-05-26"]
+    assert written_for([(1, date) for date in dates]) == [("fund 1", "1")]
+    assert table.read().count() == 41
+
+    checkpoint = f"{workspace.stream_path(returns.LIVE_RETURNS.name)}/checkpoint"
+    state = spark.read.format("statestore").load(checkpoint).where("key.scheme_code = '1'")
+    outline = [str(day("1970-01-01") + dt.timedelta(n)) for n in state.first().value[0].outline]
+    assert outline == ["1969-12-31", "2026-05-04", "2026-05-26"]
+
+
 def test_late_prices(inputs, arriving, expected):
     workspace = inputs.workspace
     prices = arriving(
