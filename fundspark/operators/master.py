@@ -85,6 +85,25 @@ def backfill_codes(master: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def without_listing(master: DataFrame, funds: DataFrame, lines: DataFrame) -> DataFrame:
+    """The entries that get no code from the feed in `lines`, and the funds that it does not list.
+
+    `source` is "master" or "registry", and `row_key` the entry's id or the fund's ISIN.
+    """
+    entries = backfill_codes(master, lines).where("status = 'unresolved'")
+    absent = funds.join(feed.isin_fields(lines).select("isin").distinct(), "isin", "left_anti")
+    named = ["isin", "scheme_name"]
+    return entries.selectExpr("'master' AS source", "string(row_id) AS row_key", *named).union(
+        absent.selectExpr("'registry'", "isin", *named)
+    )
+
+
+def listed_names(lines: DataFrame) -> DataFrame:
+    """Each code of one feed with the name on its last line."""
+    last_name = F.max_by("scheme_name", "line_id").alias("scheme_name")
+    return feed.data_lines(lines).groupBy("scheme_code").agg(last_name)
+
+
 def code_conflicts(master: DataFrame, lines: DataFrame) -> DataFrame:
     """The entries whose stored code is not the one under which the feeds last listed their ISIN.
 

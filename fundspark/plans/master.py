@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundspark.operators import master
+from fundspark.operators import master, name_matching
 from fundspark.plans.result import JobResult
-from fundspark.session import pin_and_measure
+from fundspark.session import pin, pin_and_measure
 from fundspark.sources.csv_files import write_master
 from fundspark.workspace import Workspace
 
@@ -55,3 +55,14 @@ def complete(workspace: Workspace, entries: DataFrame, feed: DataFrame) -> JobRe
     if any_missing:
         write_master(completed, workspace.master_path, ["row_id"])
     return JobResult(completed, counts)
+
+
+def suggest_codes(workspace: Workspace, entries: DataFrame, feed: DataFrame) -> JobResult:
+    """Suggest a code by name for each entry and registered fund whose ISIN the feed lacks.
+
+    A like name is no proof, so the suggestions are only recorded for review, as "code_suggestions".
+    """
+    unlisted = pin(master.without_listing(entries, workspace.database.funds.read(), feed))
+    suggested = name_matching.with_closest_scheme(unlisted, master.listed_names(feed))
+    counts = workspace.record(code_suggestions=suggested)
+    return JobResult(workspace.finding("code_suggestions"), counts)

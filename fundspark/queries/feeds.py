@@ -8,6 +8,7 @@ from fundspark.operators import feed, lineage, master, series
 from fundspark.operators.ordering import with_position
 from fundspark.plans import master as master_jobs
 from fundspark.queries.inputs import Inputs
+from fundspark.session import together
 
 # The fund houses that the keyword query looks for unless it is given others.
 DEFAULT_KEYWORDS = ("orvaneth", "TESSILY", "élmaru", "K+R (Isle)")
@@ -65,7 +66,15 @@ def master_from_registry(spark: SparkSession, folder: str) -> DataFrame:
 def master_code_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Fill the master list's missing scheme codes from the newest feed."""
     inputs = Inputs(spark, folder)
-    return master_jobs.complete(inputs.workspace, inputs["master_list"], inputs.current_feed()).rows
+    entries, lines = together(inputs.master_by_name, inputs.current_feed)
+    return master_jobs.complete(inputs.workspace, entries, lines).rows
+
+
+def code_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each entry and registered fund that the newest feed lacks, the code of the closest name."""
+    inputs = Inputs(spark, folder)
+    entries, lines = together(inputs.master_by_name, inputs.current_feed)
+    return master_jobs.suggest_codes(inputs.workspace, entries, lines).rows
 
 
 def master_code_conflicts(spark: SparkSession, folder: str) -> DataFrame:

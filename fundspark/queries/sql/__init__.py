@@ -16,6 +16,7 @@ _EXPRESSIONS = {
         r"CASE WHEN regexp_full_match(@, ' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *')"
         " AND isfinite(try_cast(@ AS DOUBLE)) THEN try_cast(@ AS DOUBLE) END"
     ),
+    "words": r"list_distinct(regexp_extract_all(lower(@), '[\p{L}\p{M}0-9]+'))",
     "date": "CASE WHEN regexp_full_match(@, '[0-9]{4}(-[0-9]{2}){2}') THEN try_cast(@ AS DATE) END",
 }
 

@@ -4,6 +4,8 @@ Both are sorted and written in parallel. For a path that names a file, because i
 `.csv`, the parts are then joined into that file. Any other path becomes a folder of parts whose
 names follow the order of the rows. Both forms are read by column name, and in parallel unless a
 cell has a line break, which leaves no safe place to split a file.
+
+A master list that another system exports may also be a Parquet table, at a path in `.parquet`.
 """
 
 import datetime as dt
@@ -73,12 +75,24 @@ def _write(cells: DataFrame, path: str, as_file: bool) -> None:
         _join_parts(cells.sparkSession, cells.columns, {path: folder})
 
 
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _csv_cells(spark: SparkSession, path: str) -> DataFrame:
+    open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    return spark.read.options(**_READ_OPTIONS).csv(path, multiLine=not open_quotes.isEmpty())
+
+
+def _table_cells(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).withColumnsRenamed(MASTER_HEADERS)
+
+
 def _open(spark: SparkSession, path: str, what: str) -> DataFrame:
     if not files.exists(spark, path):
         raise JobStopped(f"there is no {what} at {path}")
     try:
-        open_quotes = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-        cells = spark.read.options(**_READ_OPTIONS).csv(path, multiLine=not open_quotes.isEmpty())
+        cells = _table_cells(spark, path) if _is_table(path) else _csv_cells(spark, path)
     except (PySparkException, Py4JJavaError) as error:
         raise JobStopped(f"cannot read the {what} at {path}") from error
     if "ISIN" not in cells.columns:
@@ -88,7 +102,7 @@ def _open(spark: SparkSession, path: str, what: str) -> DataFrame:
 
 def _by_name(cells: DataFrame, headers: Mapping[str, str]) -> list[str]:
     return [
-        f"`{header}` AS {name}" if header in cells.columns else f"string(NULL) AS {name}"
+        f"string({f'`{header}`' if header in cells.columns else 'NULL'}) AS {name}"
         for name, header in headers.items()
     ]
 
@@ -114,9 +128,15 @@ def _in_file_order(cells: DataFrame, headers: Mapping[str, str], *within: str) -
 
 
 def read_master(spark: SparkSession, path: str) -> DataFrame:
-    """The master list, pinned so that its file may be replaced. The code column may be absent."""
+    """The master list, pinned so that its file may be replaced. The code column may be absent.
+
+    A `row_id` column of a Parquet list gives the order of its entries, and is kept.
+    """
     _finish_stopped_swap(spark, path.rstrip("/"))
-    return _in_file_order(_open(spark, path, "master list"), MASTER_HEADERS)
+    cells = _open(spark, path, "master list")
+    if _is_table(path) and "row_id" in cells.columns:
+        return pin(cells.selectExpr("bigint(row_id) AS row_id", *_by_name(cells, MASTER_HEADERS)))
+    return _in_file_order(cells, MASTER_HEADERS)
 
 
 def write_master(entries: DataFrame, path: str, order: Sequence[Column | str]) -> None:
@@ -129,7 +149,10 @@ def write_master(entries: DataFrame, path: str, order: Sequence[Column | str]) -
     stamp = f"{dt.datetime.now(dt.UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     draft = f"{path}.draft-{stamp}"
     cells = entries.orderBy(*order).selectExpr(*_under_headers(MASTER_HEADERS))
-    _write(cells, draft, _names_a_file(spark, path))
+    if _is_table(path):
+        cells.toDF(*MASTER_HEADERS).write.parquet(draft)
+    else:
+        _write(cells, draft, _names_a_file(spark, path))
     if files.exists(spark, path):
         files.rename(spark, path, f"{path}.before-{stamp}")
     files.rename(spark, draft, path)

@@ -5,12 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from fundspark import queries
 from fundspark.errors import JobStopped
 from fundspark.operators import feed as feed_text
 from fundspark.operators import history_files
 from fundspark.plans import master, report, store
-from fundspark.sources import csv_files, feed_archive, files, history_folder
-from tests.support import configured, csv_rows, day, failing, frame, values
+from fundspark.sources import arriving_feeds, csv_files, feed_archive, files, history_folder
+from tests.support import configured, csv_rows, day, deliver, failing, frame, values
 
 PRICES = "scheme_code string, nav_date date, nav double, source string"
 FEED = [
@@ -107,7 +108,7 @@ def test_large_lists_and_feeds_are_read_by_several_tasks_in_order(spark, tmp_pat
         entries = csv_files.read_master(spark, str(tmp_path / "list.csv"))
         assert len(entries.inputFiles()) > 3
         assert values(entries, "row_id", "isin") == [(n, f'a, "{n}"') for n in numbers]
-        lines = feed_archive.newest_feed_file(spark, str(tmp_path))
+        lines = arriving_feeds.newest_feed_file(spark, str(tmp_path))
         assert lines.select(F.spark_partition_id()).distinct().count() > 3
         assert values(feed_text.quotes(lines), "nav") == [(299.0,), (300.0,)]
 
@@ -264,3 +265,21 @@ def test_flawed_files_are_quarantined_whole(spark, workspace, tmp_path):
         ("4.csv", "unreadable", ""),
     ]
     assert values(workspace.finding("schemes_to_download")) == [("2",), ("3",), ("4",)]
+
+
+def test_a_parquet_list_is_read_by_column_name_and_saved_as_one(spark, tmp_path):
+    deliver(tmp_path, "feed_lines", [(1, "2026-06-01", "7;B;-;b;1;-")])
+    path = str(tmp_path / "master_list.parquet")
+    frame(spark, "note string, isin string", [("x", "B"), ("y", "A")]).coalesce(1).write.parquet(path)
+    completed = queries.feeds.master_code_backfill(spark, str(tmp_path))
+    assert values(completed) == [(1, "B", "7", None, "filled"), (2, "A", None, None, "unresolved")]
+    csv_files.write_master(completed, path, ["row_id"])
+    assert values(csv_files.read_master(spark, path)) == values(completed.drop("status"))
+
+
+def test_an_unreadable_parquet_list_stops_the_backfill(spark, tmp_path):
+    deliver(tmp_path, "feed_lines", [])
+    # This damage is made up for the test.
+    (tmp_path / "master_list.parquet").write_text("not a table")
+    with pytest.raises(JobStopped, match="cannot read the master list"):
+        queries.feeds.master_code_backfill(spark, str(tmp_path))
