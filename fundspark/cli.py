@@ -19,8 +19,8 @@ from fundspark.plans.result import JobResult
 from fundspark.schemas import FACTSHEETS, HOLDINGS
 from fundspark.session import build_session, pin_scope
 from fundspark.sources import csv_files, history_folder, jdbc, remote
-from fundspark.sources.feed_archive import newest_feed_file, stream_feed_files
-from fundspark.sources.http_client import HttpClient
+from fundspark.sources.arriving_feeds import FEEDS_PER_BATCH, ArrivingFeeds, newest_feed_file
+from fundspark.sources.http_client import HttpClient, http_get
 from fundspark.sources.tables import read_table, stream_table
 from fundspark.streaming import feeds, monitors, returns
 from fundspark.workspace import Workspace
@@ -46,7 +46,11 @@ class Invocation:
         self.run_time = dt.datetime.now(dt.UTC)
         self.run_date = options.run_date or self.run_time.date()
         self.rules = RefreshRules(options.max_gap_days, options.history_days)
-        self.client = HttpClient(connections=options.connections)
+        self.client = HttpClient(
+            http_get,
+            connections=options.connections,
+            requests_per_second=options.requests_per_second,
+        )
 
     def require(self, option: str) -> str:
         if not (value := getattr(self.options, option)):
@@ -68,10 +72,11 @@ class Invocation:
         folder, limit = self.require("tables"), self.options.files_per_batch
         return stream_table(self.spark, folder, name, limit, in_any_order)
 
-    def arriving_feeds(self) -> DataFrame:
+    def arriving_feeds(self) -> ArrivingFeeds:
+        per_batch = self.options.files_per_batch or FEEDS_PER_BATCH
         if folder := self.options.feed_folder:
-            return stream_feed_files(self.spark, folder, self.options.files_per_batch)
-        return self.stream("feed_lines")
+            return ArrivingFeeds.in_text_files(self.spark, folder, per_batch)
+        return ArrivingFeeds.in_table(self.spark, self.require("tables"), per_batch)
 
     def tracked_codes(self) -> DataFrame:
         folder = self.options.feed_folder
@@ -95,7 +100,8 @@ class Invocation:
 
     def live_history(self) -> remote.LiveHistory:
         url = self.require("history_url")
-        return remote.LiveHistory(url, self.client, self.workspace.responses)
+        limits = {"wave_size": self.options.wave_size, "max_requests": self.options.max_requests}
+        return remote.LiveHistory(url, self.client, self.workspace.responses, **limits)
 
     def service(self) -> remote.HistoryService:
         if self.options.tables and not self.options.history_url:
@@ -128,12 +134,19 @@ def complete_master(call: Invocation) -> JobResult:
     return master.complete(call.workspace, call.entries(), call.land_feed())
 
 
+def suggest_codes(call: Invocation) -> JobResult:
+    """Suggest codes by name for the entries and registered funds that the feed lacks."""
+    return master.suggest_codes(call.workspace, call.entries(), call.land_feed())
+
+
 def download(call: Invocation) -> JobResult:
-    """Download and keep the feed and the missing history, without changing any price."""
+    """Download and keep the feed and the missing history, going on where a stopped run ended."""
+    workspace, entries, day = call.workspace, call.entries(), call.run_date
+    if call.options.store_prices:
+        requests = refresh.plan_download(workspace, entries, call.land_feed(), day, call.rules)
+        return refresh.download_history(workspace, requests, call.live_history(), day)
     services = call.feed_service(), call.live_history()
-    return refresh.download_day(
-        call.workspace, call.entries(), call.run_date, *services, call.rules
-    )
+    return refresh.download_day(workspace, entries, day, *services, call.rules)
 
 
 def refresh_and_report(call: Invocation) -> JobResult:
@@ -159,7 +172,7 @@ def onboard(call: Invocation) -> JobResult:
 
 
 def retry(call: Invocation) -> JobResult:
-    """Ask again for the requests that failed, and fill the holes that they left."""
+    """Ask again for the days whose requests failed in any earlier run, and store their prices."""
     return refresh.retry_failed_requests(call.workspace, call.service())
 
 
@@ -243,11 +256,16 @@ def compact(call: Invocation) -> JobResult:
     return store.compact(call.workspace)
 
 
+def superseded(call: Invocation) -> JobResult:
+    """List the folders that no table reads any more, for you to remove."""
+    return store.list_superseded(call.workspace)
+
+
 def repair_gaps(call: Invocation) -> JobResult:
     """Fill holes in stored series from the feeds and responses that the workspace has kept."""
     workspace = call.workspace
     lines = workspace.feeds.read(workspace.feeds.dates())
-    return store.repair_gaps(workspace, lines, workspace.responses.added())
+    return store.repair_gaps(workspace, lines, workspace.responses.added().where("succeeded"))
 
 
 def watch(call: Invocation) -> None:
@@ -255,12 +273,12 @@ def watch(call: Invocation) -> None:
     workspace, poll_every = call.workspace, None if call.options.once else call.options.every
     match call.options.stream:
         case "feed-ingest":
-            lines, codes = call.arriving_feeds(), call.tracked_codes
-            query = feeds.start_ingest(workspace, lines, codes, call.rules, poll_every)
+            arriving, codes = call.arriving_feeds(), call.tracked_codes
+            query = feeds.start_ingest(workspace, arriving, codes, call.rules, poll_every)
         case "daily-cycle":
-            lines, codes = call.arriving_feeds(), call.tracked_codes
+            arriving, codes = call.arriving_feeds(), call.tracked_codes
             query = feeds.start_daily_cycle(
-                workspace, lines, codes, call.service(), call.rules, poll_every
+                workspace, arriving, codes, call.service(), call.rules, poll_every
             )
         case "returns":
             funds = workspace.database.funds.read()
@@ -273,6 +291,8 @@ def watch(call: Invocation) -> None:
         case _:
             attempts = call.stream("api_responses", in_any_order=True)
             query = monitors.start_fetch_health(workspace, attempts, poll_every)
+    if poll_every:
+        call.spark.streams.awaitAnyTermination()
     query.awaitTermination()
 
 
@@ -295,6 +315,9 @@ def _shared_options() -> argparse.ArgumentParser:
     add("--feed-url", help="where to download the feed; default: take it from --tables")
     add("--history-url", help="the history service; default: the responses in --tables")
     add("--connections", type=int, default=HttpClient.connections, help="parallel requests")
+    add("--requests-per-second", type=float, help="over all connections; default: no limit")
+    add("--wave-size", type=int, help="requests after which a download saves its progress")
+    add("--max-requests", type=int, help="stop a download after so many; the next run goes on")
     add(
         "--max-gap-days", type=int, default=DEFAULT_RULES.max_gap_days, help="for appending a quote"
     )
@@ -321,7 +344,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("master-from-keywords", master_from_keywords)("keywords", nargs="+")
     command("master-from-registry", master_from_registry)
     command("complete-master", complete_master)
-    command("download", download)
+    command("suggest-codes", suggest_codes)
+    add = command("download", download)
+    add("--store-prices", action="store_true", help="also write the prices to the store")
     for name, handler in {"refresh": refresh_and_report, "daily": daily, "setup": setup}.items():
         add = command(name, handler)
         add("--allow-feed-outage", action="store_true", help="go on with the last feed kept")
@@ -343,12 +368,13 @@ def build_parser() -> argparse.ArgumentParser:
     command("import", import_prices)("folder")
     command("export", export_prices)("folder")
     command("compact", compact)
+    command("superseded", superseded)
     command("repair-gaps", repair_gaps)
     add = command("watch", watch)
     add("stream", choices=_STREAMS)
     add("--feed-folder", help="where feeds arrive as text files with their date in the name")
     add("--every", default="1 minute", help="how often to look for new files")
-    add("--files-per-batch", type=int, help="at most so many files, which must arrive in order")
+    add("--files-per-batch", "--feeds-per-batch", type=int, help="at most so many in a batch")
     add("--once", action="store_true", help="stop after catching up")
     add = command("query", run_query)
     add("name", choices=queries.by_name(), metavar="name")
@@ -362,9 +388,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fundspark").setLevel(logging.INFO)
     spark = build_session()
+    call = Invocation(spark, options)
     try:
         with pin_scope(spark):
-            result = options.handler(Invocation(spark, options))
+            result = options.handler(call)
+        if options.root:
+            call.workspace.tidy()
     except JobStopped as reason:
         log.error("stopped: %s", reason)
         return 1

@@ -216,7 +216,29 @@ def test_the_daily_cycle_fills_blank_codes_and_keeps_every_failure(workspace, ta
     deliver(tables, "api_responses", [(3, "2", "2020-01-01", "2020-12-31", None, 200, body)])
     assert run("retry") == 0
     mended = workspace.store.series().where("scheme_code = '2'")
-    assert values(mended, "nav") == [(7.0,), (20.0,), (25.0,), (26.0,)]
+    assert values(mended, "nav") == [(7.0,), (20.0,), (26.0,), (99.0,)]
+    assert workspace.open_ranges.read().isEmpty()
+
+
+def test_a_download_under_a_quota_goes_on_in_the_next_run(workspace, run, monkeypatch, capsys):
+    records = [{"date": "2026-06-01", "nav": 8}]
+    body = json.dumps({"data": {"nav_groups": [{"historical_records": records}]}})
+    monkeypatch.setattr(cli, "http_get", lambda url, timeout: (200, body))
+    options = ["--history-url", "https://prices.example", "--requests-per-second", "1000"]
+    exits = [run("download", "--store-prices", "--max-requests", "2", *options) for _ in range(2)]
+    counts = json.loads(capsys.readouterr().out)
+    assert (exits, counts["requests_skipped"], counts["requests_sent"]) == ([1, 0], 2, 1)
+    assert values(workspace.store.changes(), "scheme_code", "nav") == [("2", 8.0)]
+
+
+def test_suggestions_leave_the_list_as_it_is(workspace, run):
+    listed = f"ISIN,Scheme Name\n{UNREGISTERED},fund OLD\n"
+    Path(workspace.master_path).write_text(listed)
+    assert run("suggest-codes") == 0
+    assert values(workspace.finding("code_suggestions"), "isin", "suggested_code") == [
+        (UNREGISTERED, "1"), (RETIRED, None)
+    ]
+    assert Path(workspace.master_path).read_text() == listed
 
 
 def test_derived_tables_are_published_by_their_commands(tables, run, capsys):

@@ -1,6 +1,7 @@
 """Queries on a few made-up rows, against results that were worked out by hand."""
 
 import datetime as dt
+import json
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -62,6 +63,33 @@ SPLIT = {
         *daily("3", 10, 100, 10, 12),
     ),
 }
+# Schemes that end on the first, third and fifth day, one without prices, and the feeds of two days.
+STAGGERED = {
+    "master_list": numbered((A, "1"), (A, "1.0"), (B, None), (C, "3"), ("X", "4"), ("Y", "nan")),
+    "price_history": numbered(
+        *daily("1", 1), *daily("2", 1, None, 2), ("2", D3, 3), ("3", D5, 4), ("4", None, 9)
+    ),
+    "feed_lines": numbered(
+        (D4, f"1;{A};{B};a;8;1-Jan-2026"),
+        (D4, "2;GONE;-;b;7;3-Jan-2026"),
+        (D5, f"1;{A};{C};a;5;5-Jan-2026"),
+        (D5, f"2;{B};;b;3;3-Jan-2026"),
+    ),
+}
+# The store and the database agree on A's first day only, and B is in the database alone.
+DRIFTED = {
+    "master_list": numbered((A, "1")),
+    "price_history": numbered(*daily("1", 1, 2, 3, -1)),
+    "fund_navs": numbered(*daily(A, 1, 9, None, 4), *daily(B, 5)),
+}
+
+
+def answer(code, first, last, status, **navs):
+    """A recorded attempt whose body has a price for each day that is named like `d2`."""
+    records = [{"date": DAYS[int(name[1]) - 1], "nav": nav} for name, nav in navs.items()]
+    body = json.dumps({"data": {"nav_groups": [{"historical_records": records}]}})
+    return code, first, last, None, status, body
+
 
 # For each query: its input tables, and the rows that it must give, in sorted order.
 CASES = {
@@ -277,6 +305,109 @@ CASES = {
             (C, "c", "Debt", "H2", *[None] * 8, 0, [], 0),
         ],
     ),
+    "isin_code_map": (
+        STAGGERED,
+        [("GONE", "2", 1, D4, D4), (A, "1", 1, D4, D5), (B, "2", 2, D4, D5), (C, "1", 1, D5, D5)],
+    ),
+    "unmatched_isins": (
+        {"feed_lines": numbered((D1, f"1;{C};-;c;1;-"), (D2, f"1;{A};{B};a;1;-"))},
+        [(B, "b", "H1", "shadowed", D2), (C, "c", "H2", "absent", D1)],
+    ),
+    "missing_history": (
+        STAGGERED,
+        [
+            (3, B, None, None, "no_code"),
+            (5, "X", "4", None, "no_history"),
+            (6, "Y", None, None, "no_code"),
+        ],
+    ),
+    "update_routes": (
+        STAGGERED,
+        [
+            ("1", D1, D5, "append", None, None),
+            ("2", D3, D3, "incremental", D4, D5),
+            ("3", D5, None, "current", None, None),
+            ("4", None, None, "full", "2016-01-08", D5),
+        ],
+    ),
+    "fetch_plan": (
+        STAGGERED,
+        [
+            (code, n, a, b, f"query_type=historical_period&from_date={a}&to_date={b}&sd_id={code}")
+            for code, n, a, b in [
+                ("2", 1, D4, D5),
+                ("4", 1, "2016-01-08", "2020-12-30"),
+                ("4", 2, "2020-12-31", "2025-12-23"),
+                ("4", 3, "2025-12-24", D5),
+            ]
+        ],
+    ),
+    "series_freshness": (
+        STAGGERED,
+        [
+            ("1", 1, 1, D1, 1, D1, 1, 4),
+            ("2", 3, 2, D1, 1, D3, 3, 2),
+            ("3", 1, 1, D5, 4, D5, 4, 0),
+            ("4", 1, 0, *[None] * 5),
+        ],
+    ),
+    "ignored_feed_corrections": (STAGGERED, [("1", D1, D4, 8, 1)]),
+    "store_database_reconcile": (DRIFTED, [(A, 1, 1, 1, 1, D2), (B, 0, 0, 0, 1, D1)]),
+    "historical_reload": (DRIFTED, [(A, 3, 3, 1, D1, D3, 3), (B, 1, 0, 1, None, None, None)]),
+    "returns_trace": (
+        {"price_history": numbered(("1", "2025-11-20", 8), ("1", "2025-12-30", 10), ("1", D2, 12))},
+        [
+            ("1", "1D", D2, 12, D1, "2025-12-30", 10, 0.2, None),
+            ("1", "1M", D2, 12, "2025-12-02", "2025-11-20", 8, 0.5, None),
+            ("1", "Inception", D2, 12, "2025-11-20", "2025-11-20", 8, 0.5, 0.5),
+            ("1", "YTD", D2, 12, "2025-12-31", "2025-12-30", 10, 0.2, None),
+        ],
+    ),
+    "latest_price_upsert": (
+        {
+            "fund_navs": numbered(*daily(A, 1, 2), *daily(A, 3, 4)),
+            "saved_reports": uploads({"isin": A, "nav_date": D2, "nav": "4", "run_date": D2}),
+        },
+        [(A, D1, 3, None, None, "untouched"), (A, D2, 4, None, None, "updated")],
+    ),
+    "retry_failed_requests": (
+        {
+            "request_log": numbered((D5, "1", D1, D5, None), (D5, "1", D3, D3, "ok")),
+            "retry_responses": numbered(
+                answer("1", D1, D3, 500), answer("1", D1, D3, 200, d1=1, d2=2, d3=4)
+            ),
+            "price_history": numbered(*daily("1", None, 2, 3)),
+        },
+        [("1", D1, D2, 2, True, 2, 1, 1, 7), ("1", D4, D5, 3, False, None, 0, 0, 0)],
+    ),
+    "resumable_download": (
+        {
+            "master_list": numbered((A, "3"), (B, "2"), (C, "1")),
+            "price_history": numbered(*((code, D1, 1) for code in "123")),
+            "feed_lines": numbered((D5, "")),
+            "api_responses": numbered(*(answer(code, D1, D5, 200, d1=1, d2=2) for code in "13")),
+            "retry_responses": numbered(*(answer(code, D1, D5, 200, d3=3) for code in "32")),
+        },
+        [
+            ("1", 1, 0, 3, None, None, 0, 1),
+            ("2", 1, 3, 1, "restart", 2, 1, 2),
+            ("3", 1, 1, 0, "first", 2, 2, 2),
+        ],
+    ),
+    "code_suggestions": (
+        {
+            "funds": [(A, "Oak Gilt Fund", "Debt", None, "H1")],
+            "master_list": numbered((B, None, "FUND (gilt), oak growth"), (C, "", "Oak Fund")),
+            "feed_lines": numbered(
+                (D1, "9;-;-;Oak Gilt Fund Growth;1;-"), (D1, "10;-;-;Oak Gilt Fund Payout;1;-")
+            ),
+        },
+        [
+            ("master", "1", B, "FUND (gilt), oak growth", "9", "Oak Gilt Fund Growth", 1, 1),
+            ("master", "2", C, "Oak Fund", None, None, None, 0),
+            ("registry", A, A, "Oak Gilt Fund", "10", "Oak Gilt Fund Payout", 0.75, 2),
+        ],
+    ),
     "feed_outage_refresh": (
         {
             "master_list": numbered((A, None), (B, None), (C, "3")),
