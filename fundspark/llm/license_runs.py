@@ -4,6 +4,9 @@ A text is cut into pieces wherever a line or a sentence ends. A run is passed ov
 large for the template, or if its first or last piece adds none of the template's bigrams: the run
 without that piece then matches at least as well. No match is lost, and the runs that are compared
 grow with the length of a text, not with its square.
+
+A few more words in its sentence are enough to hide a short notice, so short templates are also
+compared with every window of their own length that holds one of their anchors.
 """
 
 from collections.abc import Callable
@@ -13,15 +16,18 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import once
 
+# A longer template still matches with thirty stray words in its first and last sentence.
+MAX_WINDOW_PAIRS = 64
+
 # So many doublings pass the length of any array.
 _DOUBLINGS = 31
 
 
 def best_runs(candidates: DataFrame, min_percent: int) -> DataFrame:
-    """Each text's matching runs that do not overlap, as `key`, `place`, `license` and `dice`.
+    """Each text's matching runs and windows that do not overlap.
 
-    A row of `candidates` has a text's `key`, `pairs` and the `bounds` of its pieces, with one
-    template's `license`, `template_bigrams`, `template_size` and `most_size`.
+    Gives `key`, `unit`, `place`, `license` and `dice`. A row of `candidates` has a text's `key`,
+    `pairs` and the `bounds` of its pieces, with the columns of one sized template.
     """
     n_pieces = F.size("bounds") - 1
     pieces = F.zip_with(
@@ -34,12 +40,16 @@ def best_runs(candidates: DataFrame, min_percent: int) -> DataFrame:
     matches = (
         candidates.withColumn("pieces", once(pieces))
         .withColumn("piece_ends", once(F.flatten(ends)))
-        .select("key", "license", F.inline(F.flatten(runs)))
+        .select("key", "license", F.inline(F.concat(F.flatten(runs), _windows(min_percent))))
         .groupBy("key", "start", "end")
-        .agg(F.min(F.struct(-F.col("dice"), "license", "dice", "margin")).alias("best"))
-        .select("key", "start", "end", "best.license", "best.dice", "best.margin")
+        .agg(F.min(F.struct(-F.col("dice"), "license", "unit", "dice", "margin")).alias("best"))
+        .select("key", "start", "end", "best.license", "best.unit", "best.dice", "best.margin")
     )
-    return _without_overlaps(matches).selectExpr("key", "start AS place", "license", "dice")
+    return _without_overlaps(matches).selectExpr("key", "unit", "start AS place", "license", "dice")
+
+
+def states_version(pairs: Column) -> Column:
+    return F.isnull("version_bigram") | F.array_contains(pairs, F.col("version_bigram"))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -55,28 +65,49 @@ def _shared(pairs: Column) -> Column:
     return F.array_intersect(pairs, "template_bigrams")
 
 
+def _scored(unit: str, start: Column, end: Column) -> Column:
+    """The words from `start` to before `end`; `margin` is the shared less the other bigrams."""
+    pairs = _pairs(start, end - start - 1)
+    total = F.size(F.array_distinct(pairs)) + F.col("template_size")
+    shared = F.when(states_version(pairs), F.size(_shared(pairs)))
+    return _let(
+        F.struct(shared.alias("shared"), total.alias("total")),
+        lambda counts: F.struct(
+            F.lit(unit).alias("unit"),
+            start.cast("int").alias("start"),
+            end.cast("int").alias("end"),
+            (2 * counts.shared / counts.total).alias("dice"),
+            (3 * counts.shared - counts.total).alias("margin"),
+        ),
+    )
+
+
+def _matching(scored: Column, min_percent: int) -> Column:
+    return F.filter(scored, lambda run: run.dice >= min_percent / 100)
+
+
+def _windows(min_percent: int) -> Column:
+    width = F.col("template_pairs")
+
+    def starts_around(pair: Column, place: Column) -> Column:
+        first, last = F.greatest(place - width + 1, F.lit(0)), F.least(place, F.size("pairs") - width)
+        return F.when(F.array_contains("anchors", pair), F.sequence(first, last))
+
+    starts = F.array_distinct(F.flatten(F.array_compact(F.transform("pairs", starts_around))))
+    scored = F.transform(starts, lambda start: _scored("window", start, start + width + 1))
+    fits = width <= F.least(F.size("pairs"), F.lit(MAX_WINDOW_PAIRS))
+    return F.when(fits, _matching(scored, min_percent)).otherwise(F.array())
+
+
 def _runs_from(piece: Column, min_percent: int) -> Column:
-    """The matching runs that begin with `piece`; `margin` is the shared less the other bigrams."""
+    """The matching runs that begin with `piece`."""
     start = piece.start
 
-    def scored(end: Column) -> Column:
-        pairs = _pairs(start, end - start - 1)
-        total = F.size(F.array_distinct(pairs)) + F.col("template_size")
-        return _let(
-            F.struct(F.size(_shared(pairs)).alias("shared"), total.alias("total")),
-            lambda counts: F.struct(
-                start.alias("start"),
-                end.alias("end"),
-                (2 * counts.shared / counts.total).alias("dice"),
-                (3 * counts.shared - counts.total).alias("margin"),
-            ),
-        )
-
     def within(window: Column) -> Column:
         places = F.transform(_shared(window), lambda pair: start + F.array_position(window, pair))
         ends = F.array_distinct(F.transform(places, lambda place: F.col("piece_ends")[place]))
         ends = F.filter(ends, lambda end: end - start - 1 <= F.size(window))
-        return F.filter(F.transform(ends, scored), lambda run: run.dice >= min_percent / 100)
+        return _matching(F.transform(ends, lambda end: _scored("run", start, end)), min_percent)
 
     def opened_by(opening: Column) -> Column:
         runs = _let(_pairs(start, _reach(piece, opening)), within)
@@ -120,7 +151,7 @@ def _without_overlaps(matches: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     length = F.col("end") - F.col("start")
-    ranked = F.struct(-F.col("margin"), length, "license", "start", "end", "dice")
+    ranked = F.struct(-F.col("margin"), length, "license", "start", "end", "dice", "unit")
 
     def take(taken: Column, run: Column) -> Column:
         overlaps = F.exists(taken, lambda other: (other.start < run.end) & (run.start < other.end))

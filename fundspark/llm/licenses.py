@@ -7,17 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import once
-from fundspark.llm.license_runs import best_runs
+from fundspark.llm.license_runs import best_runs, states_version
 from fundspark.llm.license_texts import standard_templates
 from fundspark.llm.rows import attach, row_key, whole_text
-from fundspark.session import pin_and_measure
+from fundspark.session import pin, pin_and_measure
 
 _WORD = r"[\p{L}\p{N}]+"
 _NO_WORD = r"[^\p{L}\p{N}]"
 _PARAGRAPH_BREAK = rf"\n{_NO_WORD}*\n"
 _SENTENCE_BREAK = r"[.!?]\s+"
-# A holder's statement, such as "copyright (c) 2020 someone", up to the end of its sentence.
-_COPYRIGHT = r"(?:copyright|©)(?: \(c\)| ©)? ?[0-9]{4}[^.!?\n]*"
+# The words and years that open a holder's statement. A notice may follow without any mark between.
+_COPYRIGHT = r"(?:copyright|©)(?: \(c\)| ©)? ?[0-9]{4}[-–, 0-9]*"
+# The version at the end of a licence's name, as in Apache-2.0.
+_VERSION = r"-([0-9]+)(?:\.([0-9]+))?(?:-only|-or-later)?\z"
 _MAX_BROADCAST_BIGRAMS = 4_000_000
 # Anchors are folded into this many slots, which bounds their list for any number of templates.
 _ANCHOR_SLOTS = 1 << 20
@@ -37,42 +39,47 @@ def find_licenses(
 
     Passages are each `line`, each `sentence` of a text that has several, each `paragraph` of
     several lines and each `text` of several paragraphs, with `place` counting from 0. They are
-    compared in lower case, without punctuation and copyright statements. A passage gets its best
+    compared in lower case, without punctuation and copyright years. A passage gets its best
     template with a coefficient of at least `min_percent`; a tie goes to the licence that sorts
     first. Repeated rows count once. Null and empty texts and empty tables match nothing, a text of
     any length is scanned whole, a null id is returned as it is, and other columns are ignored.
 
     Every `run` of consecutive lines or sentences is compared too, so a licence is found whatever
-    its layout and however much text surrounds it. Its `place` is that of its first compared word.
-    Of runs that overlap only the best is given, and none that repeats the licence and coefficient
-    of one of the text's other passages.
-
-    `templates` has `license` and `text` and defaults to `standard_templates`. A passage meets only
-    the templates whose size allows that coefficient, and none if it lacks all of their anchors.
-    Neither step loses a match.
+    its layout and however much text surrounds it. So is every `window` of as many words as a short
+    template has, which finds a notice inside a sentence. The `place` of these two is that of their
+    first compared word. Of those that overlap only the best is given, and none that repeats the
+    licence and coefficient of one of the text's other passages.
+
+    `templates` has `license` and `text` and defaults to `standard_templates`. If a licence's name
+    ends in a version that its template states, a passage must state that version too. A passage
+    meets only the templates whose size allows the coefficient, and none if it lacks all of their
+    anchors. Neither step loses a match.
     """
     if templates is None:
         templates = template_table(documents.sparkSession, standard_templates())
     sized = _sized_templates(templates, min_percent)
     is_anchor = _anchor_test(sized)
     has_anchor = F.expr(f"exists(pairs, {is_anchor})")
-    texts = _with_bigrams(documents.select("doc_id", "text")).where(has_anchor)
-    passages = _with_bigrams(texts.select(row_key().alias("key"), F.inline(_passages())))
+    anchored = _with_bigrams(documents.select("doc_id", "text")).where(has_anchor)
+    # The corpus is split once. Only the few texts with enough of some template are looked at again.
+    possible = _possible_templates(anchored.withColumn("key", once(row_key())), sized, is_anchor)
+    texts = pin(possible.select("key", "text", "pairs").dropDuplicates(["key"]))
+    passages = _with_bigrams(texts.select("key", F.inline(_passages())))
     passages = passages.where(has_anchor).withColumn("size_class", _size_class(F.col("size")))
     in_bounds = F.col("size").between(F.col("least_size"), F.col("most_size"))
     shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
     dice, best = 2 * shared / (F.col("size") + F.col("template_size")), F.col("best")
     single = (
         passages.join(sized, "size_class")
-        .withColumn("dice", F.when(in_bounds, dice))
+        .withColumn("dice", F.when(in_bounds & states_version(F.col("bigrams")), dice))
         .where(F.col("dice") >= min_percent / 100)
         .groupBy("key", "unit", "place")
         .agg(F.min(F.struct((-F.col("dice")).alias("loss"), "license")).alias("best"))
         .select("key", "key.doc_id", "unit", "place", "best.license", (-best["loss"]).alias("dice"))
     )
     runs = best_runs(_with_bounds(_possible_templates(texts, sized, is_anchor)), min_percent)
-    runs = runs.selectExpr("key", "key.doc_id", "'run' AS unit", "place", "license", "dice")
-    is_run = F.col("unit") == "run"
+    runs = runs.selectExpr("key", "key.doc_id", "unit", "place", "license", "dice")
+    is_run = F.col("unit").isin("run", "window")
     only_runs = F.every(is_run).over(Window.partitionBy("key", "license", "dice"))
     return single.unionByName(runs).withColumn("new", ~is_run | only_runs).where("new").drop("new")
 
@@ -127,23 +134,20 @@ def _possible_templates(texts: DataFrame, sized: DataFrame, is_anchor: str) -> D
         texts.withColumn("hits", once(F.expr(f"array_distinct(filter(pairs, {is_anchor}))")))
         .withColumn("anchor", F.explode("hits"))
         .join(templates.withColumn("anchor", F.explode("anchors")), "anchor")
-        .where(F.when(is_first_hit, shared) >= F.col("least_size"))
+        .where(F.when(is_first_hit & states_version(F.col("pairs")), shared) >= F.col("least_size"))
     )
 
 
 def _with_bounds(texts: DataFrame) -> DataFrame:
-    """Add the `key`, and as `bounds` the places between words where a line or sentence ends."""
+    """Add as `bounds` the places between words where a line or sentence ends."""
     n_words = F.size("pairs") + 1
 
     def is_bound(place: Column) -> Column:
         is_break = F.col("gaps")[place].rlike(rf"\n|{_SENTENCE_BREAK}")
         return (place == 0) | (place == n_words) | is_break
 
-    return (
-        texts.withColumn("key", once(row_key()))
-        .withColumn("gaps", once(F.split(_plain_text(), _WORD)))
-        .withColumn("bounds", once(F.filter(F.sequence(F.lit(0), n_words), is_bound)))
-    )
+    gapped = texts.withColumn("gaps", once(F.split(_plain_text(), _WORD)))
+    return gapped.withColumn("bounds", once(F.filter(F.sequence(F.lit(0), n_words), is_bound)))
 
 
 def _plain_text() -> Column:
@@ -176,6 +180,14 @@ def _anchors(count: Column) -> Column:
     return F.slice(F.sort_array(F.array_distinct(_of_word_pairs(ranked)))["bigram"], 1, count)
 
 
+def _version_bigram() -> Column:
+    """The template's two version numbers, or else its one with the word before; null if none."""
+    major, minor = (F.regexp_extract("license", _VERSION, group) for group in (1, 2))
+    both = F.xxhash64(major, minor)
+    before_major = F.get("pairs", (F.array_position("words", major) - 2).cast("int"))
+    return F.when(F.array_contains("pairs", both), both).otherwise(before_major)
+
+
 def _anchor_test(sized: DataFrame) -> str:
     """A SQL lambda that is true for every anchor of some template, and for few other bigrams."""
     slots = sized.select(F.explode("anchors").alias("anchor")).select(
@@ -206,6 +218,8 @@ def _sized_templates(templates: DataFrame, min_percent: int) -> DataFrame:
             "license",
             F.col("bigrams").alias("template_bigrams"),
             size.alias("template_size"),
+            F.size("pairs").alias("template_pairs"),
+            _version_bigram().alias("version_bigram"),
             least.alias("least_size"),
             most.alias("most_size"),
             _anchors((size - least + 1).cast("int")).alias("anchors"),

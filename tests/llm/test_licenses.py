@@ -34,6 +34,19 @@ def test_notices_headers_and_whole_licences_are_named(spark):
         f"{prose(5)}! Licensed under the Boost Software\nLicense, Version 1.0. {prose(6)}": [
             "BSL-1.0"
         ],
+        "Copyright 2020 Acme, licensed under the MIT License": ["MIT"],
+        "/* Copyright (c) 2019 Acme | SPDX-License-Identifier: MIT */": ["MIT"],
+        "Copyright 2020 Acme - Licensed under the Apache License, Version 2.0": ["Apache-2.0"],
+        "© 2021 Acme Ltd, all rights reserved": ["LicenseRef-All-Rights-Reserved"],
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        f"{prose(7)} released under the GNU Lesser General Public License, version 3 {prose(8)}": [
+            "LGPL-3.0"
+        ],
+        "Distributed under the terms of the Apache License, Version 1.1": [],
+        "Distributed under the terms of the Mozilla Public License, Version 1.1": [],
+        "This work is licensed under CC BY-NC 3.0, and release 4.0 is out": [],
+        "It is distributed under the terms of the treaty, licensed under the MIT rules.": [],
         "She was licensed under the state board.\nThe MIT campus was released early.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
@@ -70,7 +83,7 @@ def test_size_bounds_lose_no_match(spark, monkeypatch, min_percent, broadcast_li
             expected.append((doc_id, name, -loss))
     table = licenses.template_table(spark, [*templates, ("EMPTY", ""), ("NULL", None)])
     matches = licenses.find_licenses(documents(spark, numbered(texts)), table, min_percent)
-    assert values(matches, "doc_id", "license", "dice") == expected
+    assert values(matches.where("unit != 'window'"), "doc_id", "license", "dice") == expected
 
 
 def test_licences_of_several_paragraphs_are_found_inside_long_documents(spark):
@@ -94,7 +107,7 @@ def test_licences_of_several_paragraphs_are_found_inside_long_documents(spark):
 
 
 @pytest.mark.parametrize("min_percent", [50, 80])
-def test_a_text_matches_just_if_some_run_of_its_lines_does(spark, min_percent):
+def test_a_text_matches_just_if_some_run_of_its_lines_or_some_window_does(spark, min_percent):
     draw, terms = random.Random(8), words("terms", 24)
     texts = []
     for number in range(120):
@@ -111,12 +124,16 @@ def test_a_text_matches_just_if_some_run_of_its_lines_does(spark, min_percent):
         a, b = (set(zip(each, each[1:])) for each in (run, terms))
         return 200 * len(a & b) >= min_percent * (len(a) + len(b))
 
-    expected = [
-        (doc_id,)
-        for doc_id, lines in enumerate(texts)
-        if any(matches(lines[start:end]) for end in range(len(lines) + 1) for start in range(end))
-    ]
-    assert 0 < len(expected) < len(texts)
+    def by_run(lines):
+        return any(matches(lines[start:end]) for end in range(len(lines) + 1) for start in range(end))
+
+    def by_window(lines):
+        whole = " ".join(lines).split()
+        return any(matches(whole[at : at + len(terms)]) for at in range(len(whole) - len(terms) + 1))
+
+    texts += [[" ".join(lines)] for lines in texts]
+    expected = [(n,) for n, lines in enumerate(texts) if by_run(lines) or by_window(lines)]
+    assert max(sum(map(by_run, texts)), sum(map(by_window, texts))) < len(expected) < len(texts)
     given = documents(spark, numbered(map("\n".join, texts)))
     table = licenses.template_table(spark, [("T", " ".join(terms))])
     found = licenses.find_licenses(given, table, min_percent)
