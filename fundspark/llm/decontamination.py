@@ -3,6 +3,10 @@
 A seed is a window of `min_match` words. One pass keeps of each document only the words under seeds
 that the benchmark may have. Those excerpts are joined with the items on their seeds, and each pair
 that could reach the limit is tiled. No text passes a shuffle.
+
+Many items may share a *prompt*: passages that are long enough to leak by themselves. A document
+that has nothing else of an item gets the same tiles from the item as from its prompt. It is
+therefore tiled with the prompt once, and the items that this leaks are counted and not listed.
 """
 
 import re
@@ -11,14 +15,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.arrays import distinct, values_of, window_hashes, word_hashes
 from fundspark.llm.rows import ROW_KEY_TYPE, attach, matching, row_key, text_bytes
 from fundspark.llm.tiling import greedy_tiles
 from fundspark.operators.joins import lookup
-from fundspark.session import pin
+from fundspark.session import pin, pin_and_measure
 
 # Kana and Han are written without spaces, so each of their characters counts as a word.
 _UNSPACED = r"\u3040-\u30ff\u3400-\u9fff"
@@ -28,6 +32,8 @@ _ASCII_WORDS = bytes(byte if chr(byte).isalnum() else 32 for byte in bytes(range
 _FILTER_WORDS = 1 << 21
 # A seed in more items than this is a template, and is not joined on where that loses nothing.
 _TEMPLATE_ITEMS = 16
+# Stands between the passages of a prompt, and is the hash of no word.
+_GAP = 0
 _TILES = "array<struct<item_start: int, text_start: int, length: int>>"
 
 
@@ -48,43 +54,42 @@ class LeakRule:
 
 
 def find_leaks(
-    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+    documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), itemised: bool = False
 ) -> DataFrame:
-    """One row per text and leaked item of `benchmark` (`item_id`, `text`); repeats count once.
+    """The leaks of the items of `benchmark` (`item_id`, `text`) in each text; repeats count once.
 
-    Columns: the document's `key` and `doc_id`, `item_id`, `coverage` from 0 to 1, and the `tiles`,
-    longest first, whose places count words from 0. Of equal matches the earliest is tiled.
+    Columns: the document's `key` and `doc_id`, `item_id`, `n_items`, `coverage` from 0 to 1, and
+    the `tiles`, longest first, whose places count words from 0. Of equal matches the earliest is
+    tiled. A row is one item, or else all `n_items` that leak through one prompt alone: it then has
+    the id and coverage of the best covered, or of one as long, and no tiles. `itemised` gives those
+    a row each too, which may be as many rows as documents times items.
 
     Null and empty texts, in either table, match nothing, and an empty table gives no rows. Null
     ids are returned as they are. A text of any length is searched whole; other columns are ignored.
     """
     items = pin(_items(benchmark, rule))
-    item_seeds = items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
     texts = documents.select(row_key().alias("key"), text_bytes().alias("text"))
     excerpts = pin(
         texts.mapInArrow(
-            _excerpter(_seed_filter(item_seeds), rule.min_match),
+            _excerpter(_seed_filter(_seeds_of(items)), rule.min_match),
             f"key {ROW_KEY_TYPE}, seeds array<long>, places array<long>, words binary",
         )
     )
-    pairs = (
-        _candidates(excerpts, item_seeds, rule.min_match)
-        .join(excerpts.drop("seeds").dropDuplicates(["key"]), "key")
-        .join(items.select("item", "item_id", "item_words"), "item")
-        .withColumn("tiles", _tiler(rule.min_match)("item_words", "words", "places"))
+    probes, prompted = _probes(items, rule.min_match)
+    tiled = pin(_tiled(excerpts, probes, items, rule.min_match))
+    leaks = tiled.where(_has_leaked(rule)).selectExpr(
+        "key", "item_id", "1L AS n_items", "covered / n_words AS coverage", "tiles"
     )
-    covered = F.aggregate("tiles.length", F.lit(0), lambda total, length: total + length)
-    n_words = F.length("item_words") / 8
-    coverage = (covered / n_words).alias("coverage")
-    has_passage = F.array_max("tiles.length") >= rule.min_passage
-    has_share = covered >= F.greatest(n_words * rule.min_percent / 100, F.lit(1))
-    leaks = pairs.where(has_share | has_passage)
-    return pin(leaks.select("key", "key.doc_id", "item_id", coverage, "tiles"))
+    if prompted is not None:
+        shared = _prompt_leaks(excerpts, prompted, tiled, rule, itemised)
+        leaks = pin(leaks.unionByName(shared, allowMissingColumns=True))
+    return leaks.select("key", "key.doc_id", *leaks.columns[1:])
 
 
 def mark_contamination(documents: DataFrame, leaks: DataFrame) -> DataFrame:
     """Every row with `contaminated`, `n_items` and the best `coverage` (0 if it is clean)."""
-    worst = leaks.groupBy("key").agg(F.count("*").alias("n"), F.max("coverage").alias("coverage"))
+    totals = F.sum("n_items").alias("n"), F.max("coverage").alias("coverage")
+    worst = leaks.groupBy("key").agg(*totals)
     joined, name = attach(documents, worst, row_key())
     return joined.withColumns(
         {
@@ -136,6 +141,10 @@ def _items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     )
 
 
+def _seeds_of(items: DataFrame) -> DataFrame:
+    return items.select("item", "needed", F.posexplode("seeds").alias("place", "seed"))
+
+
 def _seed_filter(item_seeds: DataFrame) -> pa.Table:
     """The words that are not zero of a bit array in which every seed sets one bit."""
     word = F.shiftrightunsigned("seed", 6) % _FILTER_WORDS
@@ -164,38 +173,111 @@ def _excerpter(seed_filter: pa.Table, min_match: int):
     return excerpt
 
 
-def _candidates(excerpts: DataFrame, item_seeds: DataFrame, min_match: int) -> DataFrame:
-    """The pairs of `key` and `item` that share enough seeds to reach the needed coverage.
+def _probes(items: DataFrame, min_match: int) -> tuple[DataFrame, DataFrame | None]:
+    """The seeds to join each item on, and the items with a prompt, if there are any.
 
-    Where an item's template seeds alone cover too little, any leak also shares another seed. The
-    templates are then left out of the join, and the words that they cover are granted instead.
+    Template seeds are left out of the join, and the words that they cover are granted instead.
+    Where those are too few, any leak also shares another seed. Otherwise they are a prompt.
     """
-    sharing = item_seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
-    item_seeds = lookup(item_seeds, sharing, "seed")
+    seeds = _seeds_of(items)
+    sharing = seeds.groupBy("seed").agg(F.count_distinct("item").alias("n_items"))
+    seeds = lookup(seeds, sharing, "seed")
     is_template = F.col("n_items") > _TEMPLATE_ITEMS
     covered = F.explode(F.sequence("place", F.col("place") + min_match - 1)).alias("word")
-    granted = (
-        item_seeds.where(is_template)
+    has_prompt = F.size("granted") >= F.col("needed")
+    grants, found = pin_and_measure(
+        seeds.where(is_template)
         .select("item", "needed", covered)
         .groupBy("item", "needed")
-        .agg(F.count_distinct("word").alias("granted"))
-        .where("granted < needed")
+        .agg(F.sort_array(F.collect_set("word")).alias("granted")),
+        prompts=F.count_if(has_prompt),
     )
-    probes = pin(
-        item_seeds.join(granted, ["item", "needed"], "left")
-        .where(~is_template | F.col("granted").isNull())
-        .withColumn("missing", F.col("needed") - F.coalesce("granted", F.lit(0)))
-        .groupBy("seed", "item", "missing")
-        .agg((F.count("*") * min_match).alias("reach"))
+    missing = F.col("needed") - F.coalesce(F.array_size("granted"), F.lit(0))
+    own = seeds.where(~is_template).join(grants, ["item", "needed"], "left")
+    prompted = grants.where(has_prompt).join(items.drop("needed", "seeds"), "item")
+    return (
+        own.withColumn("needed", missing),
+        pin(_with_prompts(prompted, min_match)) if found["prompts"] else None,
     )
+
+
+def _with_prompts(prompted: DataFrame, min_match: int) -> DataFrame:
+    """Each item with its prompt: the granted words with gaps between, their seeds and a digest."""
+
+    @F.arrow_udf("item_words binary, seeds array<long>")
+    def prompt(items: pa.Array, grants: pa.Array) -> pa.Array:
+        rows = []
+        for item, places in zip(values_of(items), values_of(grants)):
+            gaps = np.flatnonzero(np.diff(places) > 1) + 1
+            words = np.insert(np.frombuffer(item, np.uint64)[places], gaps, _GAP)
+            rows.append((words.tobytes(), window_hashes(words, min_match).view(np.int64)))
+        fields = [("item_words", pa.binary()), ("seeds", pa.list_(pa.int64()))]
+        return pa.array(rows, pa.struct(fields))
+
+    described = prompted.withColumn("contents", prompt("item_words", "granted"))
+    digest = F.unhex(F.sha2("contents.item_words", 256)).alias("prompt")
+    return described.select("item", "item_id", "needed", _n_words(), digest, "contents")
+
+
+def _n_words() -> Column:
+    return (F.length("item_words") / 8).cast("int").alias("n_words")
+
+
+def _tiled(excerpts: DataFrame, probes: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
+    """Tile each `key` and `item` that share enough of the `probes` to cover the words `needed`."""
+    reaches = probes.groupBy("seed", "item", "needed").agg((F.count("*") * min_match).alias("reach"))
     return (
         excerpts.select("key", F.explode("seeds").alias("seed"))
-        .join(probes, "seed")
-        .groupBy("key", "item", "missing")
+        .join(pin(reaches), "seed")
+        .groupBy("key", "item", "needed")
         .agg(F.sum("reach").alias("reach"))
-        .where("reach >= missing")
+        .where("reach >= needed")
         .select("key", "item")
+        .join(excerpts.drop("seeds").dropDuplicates(["key"]), "key")
+        .join(items.drop("needed", "seeds"), "item")
+        .select("*", _tiler(min_match)("item_words", "words", "places").alias("tiles"), _n_words())
+        .withColumn("covered", F.aggregate("tiles.length", F.lit(0), lambda a, b: a + b))
+        .withColumn("longest", F.array_max("tiles.length"))
+        .drop("item_words", "words", "places")
+    )
+
+
+def _has_leaked(rule: LeakRule) -> Column:
+    enough = F.greatest(F.col("n_words") * rule.min_percent / 100, F.lit(1))
+    return (F.col("covered") >= enough) | (F.col("longest") >= rule.min_passage)
+
+
+def _prompt_leaks(
+    excerpts: DataFrame, prompted: DataFrame, tiled: DataFrame, rule: LeakRule, itemised: bool
+) -> DataFrame:
+    """The leaks through a prompt alone, which is all but the pairs that were `tiled` on their own.
+
+    Items of one prompt and length leak or not together, so they are judged as one `kind`.
+    """
+    prompts = pin(
+        prompted.groupBy(F.col("prompt").alias("item"))
+        .agg(F.min("needed").alias("needed"), F.first("contents").alias("contents"))
+        .select("item", "needed", "contents.*")
+    )
+    kind = ["prompt", "n_words", *(["item"] if itemised else [])]
+    kinds = prompted.groupBy(*kind).agg(F.count("*").alias("n"), F.min("item_id").alias("item_id"))
+    apart = tiled.select("key", "item").join(prompted, "item").groupBy("key", *kind).count()
+    leaks = (
+        _tiled(excerpts, _seeds_of(prompts), prompts, rule.min_match)
+        .selectExpr("key", "item AS prompt", "covered", "longest")
+        .transform(lookup, kinds, "prompt")
+        .where(_has_leaked(rule))
+        .join(pin(apart), ["key", *kind], "left")
+        .selectExpr("*", "n - coalesce(count, 0) AS n_items", "covered / n_words AS coverage")
+        .where("n_items > 0")
     )
+    if not itemised:
+        leaks = leaks.groupBy("key", "prompt").agg(
+            F.max_by("item_id", "coverage").alias("item_id"),
+            F.sum("n_items").alias("n_items"),
+            F.max("coverage").alias("coverage"),
+        )
+    return leaks.select("key", "item_id", "n_items", "coverage")
 
 
 def _tiler(min_match: int):

@@ -78,9 +78,18 @@ def test_items_that_share_a_template_equal_brute_force(spark):
         if 2 * (covered := sum(tile[2] for tile in brute_force(item, text, 4))) >= len(item)
     ]
     given, benchmark = (numbered(map(" ".join, each)) for each in (texts, items))
-    leaks = decontamination.find_leaks(documents(spark, given), frame(spark, BENCHMARK, benchmark))
+    given, benchmark = documents(spark, given), frame(spark, BENCHMARK, benchmark)
+    leaks = decontamination.find_leaks(given, benchmark, itemised=True)
     assert values(leaks, "doc_id", "item_id", "coverage") == expected
 
+    counted = decontamination.find_leaks(given, benchmark)
+    marked = decontamination.mark_contamination(given, counted)
+    shares = [[share for own, _, share in expected if own == n] for n in range(len(texts))]
+    assert values(marked, "doc_id", "contaminated", "n_items", "coverage") == [
+        (n, bool(own), len(own), max(own, default=0.0)) for n, own in enumerate(shares)
+    ]
+    assert counted.count() < len(expected)
+
 
 def test_a_long_verbatim_passage_leaks_whatever_the_length_of_its_item(spark):
     short, long = words("short", 59), words("long", 250)
@@ -99,5 +108,18 @@ def test_a_long_verbatim_passage_leaks_whatever_the_length_of_its_item(spark):
 def test_a_passage_that_many_items_share_leaks_all_of_them(spark):
     items = numbered(f"{prose('shared', 25)} {prose(number, 80)}" for number in range(24))
     given = documents(spark, numbered([prose("shared", 25)]))
-    leaks = decontamination.find_leaks(given, frame(spark, BENCHMARK, items))
+    leaks = decontamination.find_leaks(given, frame(spark, BENCHMARK, items), itemised=True)
     assert values(leaks, "item_id") == [(item_id,) for item_id, _ in items]
+
+
+def test_documents_and_items_with_one_prompt_cost_their_sum_and_not_their_product(spark):
+    prompt = prose("shared", 25)
+    items = numbered(f"{prompt} own{n} {prose(n, 9 + n % 7)}" for n in range(2000))
+    texts = [f"{prose(f'text {n}', 5)} {prompt}" for n in range(1999)]
+    given = documents(spark, numbered([*texts, items[3][1]]))
+    leaks = decontamination.find_leaks(given, frame(spark, BENCHMARK, items))
+    assert leaks.count() == 2001
+    marked = decontamination.mark_contamination(given, leaks)
+    assert values(marked.groupBy("n_items", "coverage").count()) == [
+        (2000, 1.0, 1), (2000, 25 / 35, 1999)
+    ]
