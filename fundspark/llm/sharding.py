@@ -9,8 +9,11 @@ shard. Columns named like added ones are replaced, and an empty table still gets
 """
 
 import json
-from collections.abc import Sequence
+import math
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,28 +21,33 @@ from pyspark.sql import functions as F
 from fundspark.llm.rows import unused_name, whole_text
 from fundspark.sources import files
 
-_MAP_ROW = "n_shards int, shards array<int>, scattered array<int>"
+_MAP_ROW = "n_shards int, shards array<int>, heavy_groups array<long>, piece_slots array<array<int>>"
+# A heavy group is hashed by id into this many pieces, which are then dealt to as few slots as fit.
+PIECES = 1024
+# In an overfull slot, a group with this part of a fair share is heavy, which bounds their number.
+_HEAVY_SHARE = 0.25
 
 
 @dataclass(frozen=True)
 class SlotMap:
-    """One version of the map: the shard of each slot, and the slots that are scattered.
+    """One version of the map: the shard of each slot, and the slots of the heavy groups' pieces.
 
-    A slot is scattered if it alone would overfill a shard, as a huge group of copies does. Its
-    records are hashed again, with their ids, over all slots.
+    A group gets slots of its own if its slot would overfill a shard. It gets several only if it
+    alone would, as a huge group of copies does, and only for as long as that is so.
     """
 
     version: int
     n_shards: int
     shards: list[int]
-    scattered: list[int]
+    heavy_groups: list[int]
+    piece_slots: list[list[int]]
 
 
 def with_weights(documents: DataFrame) -> DataFrame:
     """Add what the other functions go by: `size` and `group_hash`.
 
     The size is the text's UTF-8 bytes plus one. Equal texts, null and empty ones among them, are a
-    group and share a shard unless their slot is scattered.
+    group and share a shard unless they are too heavy for one.
     """
     size = F.octet_length(whole_text()).cast("long") + 1
     return documents.withColumns({"size": size, "group_hash": F.xxhash64(whole_text())})
@@ -51,26 +59,36 @@ def rebalance(
     """Weigh the slots and store the next version of the map in `folder`.
 
     Slots move from heavy to light shards only while those differ by more than `tolerance` of a
-    fair share. `n_slots` counts for the first version only. One number per slot is collected.
+    fair share. `n_slots` counts for the first version only. One number is collected per slot, and per
+    piece of the heavy groups, of which there are fewer than four per shard.
     """
     spark = records.sparkSession
-    current = read_map(spark, folder) or SlotMap(0, 0, [n_shards] * n_slots, [])
+    current = read_map(spark, folder) or SlotMap(0, 0, [n_shards] * n_slots, [], [])
     n_slots = len(current.shards)
     if not 1 <= n_shards <= n_slots:
         raise ValueError(f"{n_slots} slots make 1 to {n_slots} shards, not {n_shards}")
-    scattered = current.scattered
-    weights = _slot_bytes(records, n_slots, scattered)
+    totals = dict(records.groupBy(_home(n_slots)).agg(F.sum("size")).collect())
+    weights = [totals.get(slot, 0) for slot in range(n_slots)]
     fair_share = sum(weights) / n_shards
-    if too_heavy := {slot for slot, weight in enumerate(weights) if weight > fair_share}:
-        scattered = sorted(too_heavy.union(scattered))
-        weights = _slot_bytes(records, n_slots, scattered)
+    heavy = _heavy_groups(records, weights, fair_share)
+    for group, pieces in heavy.items():
+        weights[group % n_slots] -= sum(pieces)
+
+    before = dict(zip(current.heavy_groups, current.piece_slots))
+    taken = {slot for group in heavy for slot in before.get(group, ())}
+    spare = cycle(sorted(range(n_slots), key=lambda slot: (slot in taken, weights[slot])))
+    room, piece_slots = (1 + tolerance) * fair_share, []
+    for group, pieces in heavy.items():
+        piece_slots.append(_place_pieces(pieces, before.get(group), room, spare))
+        for slot, weight in zip(piece_slots[-1], pieces):
+            weights[slot] += weight
 
     shards = _even_out(current.shards, weights, n_shards, tolerance * fair_share)
     version = max(_versions(spark, folder), default=0) + 1
-    row = _constant({"n_shards": n_shards, "shards": shards, "scattered": scattered}, _MAP_ROW)
-    stored = spark.range(1, numPartitions=1).select(row.alias("map")).select("map.*")
-    stored.write.parquet(f"{folder}/version={version}")
-    return SlotMap(version, n_shards, shards, scattered)
+    edited = SlotMap(version, n_shards, shards, list(heavy), piece_slots)
+    stored = spark.range(1, numPartitions=1).select(_constant(vars(edited), _MAP_ROW).alias("map"))
+    stored.select("map.*").write.parquet(f"{folder}/version={version}")
+    return edited
 
 
 def read_map(spark: SparkSession, folder: str, version: int | None = None) -> SlotMap | None:
@@ -83,10 +101,19 @@ def read_map(spark: SparkSession, folder: str, version: int | None = None) -> Sl
 
 
 def assign_shards(records: DataFrame, slot_map: SlotMap) -> DataFrame:
-    """Add `virtual_slot` and `shard` to every row, without a shuffle."""
-    slot = _slot(len(slot_map.shards), slot_map.scattered)
-    shard = F.get(_constant(slot_map.shards, "array<int>"), slot)
-    return records.withColumns({"virtual_slot": slot, "shard": shard})
+    """Add `virtual_slot`, `shard` and whether the row's group `is_parted`, without a shuffle."""
+    groups = _constant(slot_map.heavy_groups, "array<long>")
+    heavy = (F.array_position(groups, F.col("group_hash")) - 1).cast("int")
+    own_slot = F.get(F.get(_constant(slot_map.piece_slots, "array<array<int>>"), heavy), _piece())
+    slot = F.coalesce(own_slot, _home(len(slot_map.shards)))
+    parted = [len({slot_map.shards[slot] for slot in slots}) > 1 for slots in slot_map.piece_slots]
+    return records.withColumns(
+        {
+            "virtual_slot": slot,
+            "shard": F.get(_constant(slot_map.shards, "array<int>"), slot),
+            "is_parted": F.get(_constant(parted, "array<boolean>"), heavy).eqNullSafe(True),
+        }
+    )
 
 
 def with_shard_positions(assigned: DataFrame, n_lanes: int = 1024) -> DataFrame:
@@ -123,15 +150,51 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     return [int(number) for name, _, number in names if name == "version"]
 
 
-def _slot(n_slots: int, scattered: Sequence[int]) -> Column:
-    home = F.pmod("group_hash", F.lit(n_slots))
-    elsewhere = F.pmod(F.xxhash64("group_hash", "doc_id"), F.lit(n_slots))
-    return F.when(home.isin(list(scattered)), elsewhere).otherwise(home).cast("int")
+def _home(n_slots: int) -> Column:
+    return F.pmod("group_hash", F.lit(n_slots)).cast("int")
+
 
+def _piece() -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.lit(PIECES)).cast("int")
 
-def _slot_bytes(records: DataFrame, n_slots: int, scattered: Sequence[int]) -> list[int]:
-    totals = dict(records.groupBy(_slot(n_slots, scattered)).agg(F.sum("size")).collect())
-    return [totals.get(slot, 0) for slot in range(n_slots)]
+
+def _heavy_groups(records: DataFrame, weights: list[int], fair_share: float) -> dict[int, list[int]]:
+    """The bytes in each piece of the groups that make a slot overfull, by ascending hash."""
+    overfull = [slot for slot, weight in enumerate(weights) if weight > fair_share]
+    if not overfull:
+        return {}
+    pieces = (
+        records.where(_home(len(weights)).isin(overfull))
+        .groupBy("group_hash", _piece())
+        .agg(F.sum("size").alias("bytes"))
+        .withColumn("total", F.sum("bytes").over(Window.partitionBy("group_hash")))
+        .where(F.col("total") > _HEAVY_SHARE * fair_share)
+    )
+    groups = defaultdict(lambda: [0] * PIECES)
+    for group, piece, weight, _ in sorted(pieces.collect()):
+        groups[group][piece] = weight
+    return dict(groups)
+
+
+def _place_pieces(
+    pieces: list[int], previous: list[int] | None, room: float, spare: Iterator[int]
+) -> list[int]:
+    """A slot for each piece: its last one while that has `room`, or else the group's lightest."""
+    filled = sorted(filter(pieces.__getitem__, range(PIECES)), key=lambda piece: -pieces[piece])
+    loads, slots = Counter(), {}
+    fewest = min(math.ceil(sum(pieces) / room), len(filled))
+    for piece in filled if previous else ():
+        slot = previous[piece]
+        if loads[slot] + pieces[piece] <= room if slot in loads else len(loads) < fewest:
+            slots[piece] = slot
+            loads[slot] += pieces[piece]
+    for piece in (piece for piece in filled if piece not in slots):
+        lightest = min(loads, key=loads.get, default=None)
+        has_room = len(loads) >= fewest and loads[lightest] + pieces[piece] <= room
+        slots[piece] = lightest if has_room else next(spare)
+        loads[slots[piece]] += pieces[piece]
+    own = sorted(loads)
+    return [slots.get(piece, own[piece % len(own)]) for piece in range(PIECES)]
 
 
 def _even_out(
@@ -147,12 +210,18 @@ def _even_out(
         shards[slot] = loads.index(min(loads)) if weights[slot] else slot % n_shards
         loads[shards[slot]] += weights[slot]
 
+    enough = sum(loads) / n_shards - allowed_gap / 2
     while max(loads) - (least := min(loads)) > allowed_gap:
         # Half of what each slot's move to the lightest shard takes off the sum of squared loads.
         gains = [weight * (loads[shard] - least - weight) for shard, weight in zip(shards, weights)]
         if max(gains) <= 0:
             break
-        slot, lightest = gains.index(max(gains)), loads.index(least)
+        # A slot that its shard can spare goes first, as no other then has to move in for it.
+        ranks = [
+            (gain > 0 and loads[shard] - weight >= enough, gain)
+            for shard, weight, gain in zip(shards, weights, gains)
+        ]
+        slot, lightest = ranks.index(max(ranks)), loads.index(least)
         loads[shards[slot]] -= weights[slot]
         loads[lightest] += weights[slot]
         shards[slot] = lightest

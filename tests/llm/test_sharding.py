@@ -42,6 +42,8 @@ def test_shards_are_even_and_gapless_and_only_a_huge_group_is_parted(weighed, tm
     assert sorted(positions) == list(range(8))
     assert all(sorted(taken) == list(range(len(taken))) for taken in positions.values())
     assert [text for text, shards in homes.items() if len(shards) > 1] == [prose("hot", 25)]
+    assert len(homes[prose("hot", 25)]) == 3
+    assert all(row["is_parted"] == (row["text"] == prose("hot", 25)) for row in found)
     corpus.assert_clashing_columns_survive(found[0])
     assert not re.search("Python|Pandas|InArrow", physical_plan(placed))
 
@@ -63,6 +65,31 @@ def test_rebalancing_moves_little_and_keeps_every_version(spark, weighed, tmp_pa
     assert sharding.read_map(spark, str(tmp_path), version=1) == maps[0]
 
 
+def test_slots_and_map_equal_a_plain_version(spark, tmp_path):
+    weighed = sharding.with_weights(documents(spark, numbered(prose(n, n % 50) for n in range(300))))
+    slot_map = sharding.rebalance(weighed, str(tmp_path), n_shards=5, n_slots=64, tolerance=1)
+    rows, weights = records(sharding.assign_shards(weighed, slot_map)), Counter()
+    for row in rows:
+        weights[row["group_hash"] % 64] += len(row["text"].encode()) + 1
+    totals, shard_of = [0] * 5, {}
+    for slot in sorted(weights, key=lambda slot: (-weights[slot], slot)):
+        shard_of[slot] = totals.index(min(totals))
+        totals[shard_of[slot]] += weights[slot]
+    for row in rows:
+        assert (row["virtual_slot"], row["shard"]) == (slot := row["group_hash"] % 64, shard_of[slot])
+
+
+def test_a_group_is_parted_without_its_slot_and_only_while_it_cannot_fit(spark, tmp_path):
+    texts = [*(f"text {number:03d}" for number in range(170)), *["the same"] * 30]
+    weighed = sharding.with_weights(documents(spark, numbered(texts)))
+    for n_shards, expected in ((8, {"the same": 2}), (4, {})):
+        slot_map = sharding.rebalance(weighed, str(tmp_path), n_shards, n_slots=32)
+        rows = records(sharding.assign_shards(weighed, slot_map))
+        homes = Counter(text for text, _ in {(row["text"], row["shard"]) for row in rows})
+        assert {text: count for text, count in homes.items() if count > 1} == expected
+        assert all(row["is_parted"] or row["virtual_slot"] == row["group_hash"] % 32 for row in rows)
+
+
 def test_shards_are_written_as_folders(spark, weighed, tmp_path):
     slot_map = sharding.rebalance(weighed, str(tmp_path / "map"), n_shards=2)
     sharding.write_shards(sharding.assign_shards(weighed, slot_map), str(tmp_path / "out"))
