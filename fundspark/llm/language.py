@@ -7,6 +7,7 @@ landmarks, and one ridge regression per language is fitted on the kernel values
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ _FITTING_TASKS = 8
 _DRAWS = 1 << 40
 # Regression outputs aim at 0 and 1; this stretches them before they become shares of one.
 _SHARPNESS = 10.0
+# A text is foreign if neither its regression output nor its share of known n-grams reaches this.
+_MIN_EVIDENCE = 2 / 3
 
 
 @dataclass(frozen=True)
@@ -79,11 +82,40 @@ class LanguageModel:
         rows = [row for row, grams in enumerate(gram_sets) if len(grams)]
         if rows and self.languages:
             outputs = self.outputs([gram_sets[row] for row in rows])
-            odds = np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True)))
-            for row, best, total in zip(rows, outputs.argmax(axis=1), odds.sum(axis=1)):
-                answers[row] = (self.languages[best], float(1 / total))
+            for row, best, score in zip(rows, outputs.argmax(axis=1), _scores(outputs)):
+                answers[row] = (self.languages[best], float(score))
         return answers
 
+    def identifies(self, texts: list[bytes], min_score: float) -> np.ndarray:
+        """Whether each text is in one of the languages, and in which is clear by `min_score`.
+
+        A score only compares the languages, so among one or two even a foreign text scores well.
+        The raw output does not, but it is also low for a very short text. Such a text is spared if
+        the landmarks have most of its n-grams.
+        """
+        gram_sets = [self.settings.grams(text) for text in texts]
+        verdicts = np.zeros(len(texts), bool)
+        rows = [row for row, grams in enumerate(gram_sets) if len(grams)]
+        if rows and self.languages:
+            outputs = self.outputs([gram_sets[row] for row in rows])
+            for row, output, score in zip(rows, outputs.max(axis=1), _scores(outputs)):
+                evidence = output if output >= _MIN_EVIDENCE else self._known_share(gram_sets[row])
+                verdicts[row] = score >= min_score and evidence >= _MIN_EVIDENCE
+        return verdicts
+
+    @cached_property
+    def _is_known(self) -> np.ndarray:
+        return self.weights.any(axis=1)
+
+    def _known_share(self, grams: np.ndarray) -> float:
+        """The share of `grams` that the landmarks have, beyond those that hash alike by chance."""
+        by_chance = np.count_nonzero(self._is_known) / (len(self._is_known) + 1)
+        return (self._is_known[grams].mean() - by_chance) / (1 - by_chance)
+
+
+def _scores(outputs: np.ndarray) -> np.ndarray:
+    return 1 / np.exp(_SHARPNESS * (outputs - outputs.max(axis=1, keepdims=True))).sum(axis=1)
+
 
 def presence_kernel(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     norms = [np.sqrt([max(1, len(grams)) for grams in sets]) for sets in (left, right)]
@@ -96,7 +128,8 @@ def fit_languages(
     """Learn from the rows that have a `lang` and a letter in `text`; copies count once.
 
     Tasks add up the normal equations, which leaves one system of `n_landmarks` unknowns to solve.
-    Without such rows, the model knows no language.
+    Without such rows, the model knows no language. Each language needs a landmark, so more
+    languages than `n_landmarks` raise `ValueError`; that setting may be raised at will.
     """
     sample = pin(_draw_sample(labelled, settings))
     languages = sorted(language for (language,) in sample.select("lang").distinct().collect())
@@ -132,8 +165,20 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(
     documents: DataFrame, model: LanguageModel, min_score: float = 0.5
 ) -> DataFrame:
-    """The rows whose text is in one of the model's languages, with at least `min_score`."""
-    return documents.where(_predictor(model)(text_bytes())["score"] >= max(min_score, 1e-9))
+    """The rows whose text the model `identifies`.
+
+    A model without languages would drop every text, so it raises `ValueError` if any has a letter.
+    """
+    if not model.languages and not documents.where(whole_text().rlike(r"\p{L}")).isEmpty():
+        raise ValueError("no language was learned: some texts need a label in `lang`")
+
+    @F.arrow_udf("boolean")
+    def is_identified(texts: pa.Array) -> pa.Array:
+        chunks = in_chunks(values_of(texts), _SCORING_BYTES)
+        verdicts = [verdict for chunk in chunks for verdict in model.identifies(chunk, min_score)]
+        return pa.array(verdicts, pa.bool_())
+
+    return documents.where(is_identified(text_bytes()))
 
 
 def _predictor(model: LanguageModel):

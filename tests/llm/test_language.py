@@ -61,3 +61,26 @@ def test_with_every_text_a_landmark_it_is_exact_kernel_ridge_regression(spark):
 def test_without_labels_nothing_is_identified(spark):
     unlabelled = language.fit_languages(documents(spark, [(1, prose(1))]))
     assert unlabelled.predict([prose(1).encode()]) == [("und", 0.0)]
+    with pytest.raises(ValueError, match="no language was learned"):
+        language.keep_identified(documents(spark, [(1, prose(1))]), unlabelled)
+
+
+@pytest.mark.parametrize("n_languages", [1, 2, 4])
+def test_foreign_texts_go_and_short_ones_stay_however_many_languages_are_known(spark, n_languages):
+    known = list(SYLLABLES)[:n_languages]
+    rows = [(n, prose(n, 60, lang), lang) for lang in known for n in range(30)]
+    fitted = language.fit_languages(documents(spark, rows), SETTINGS)
+    foreign = [
+        "Съешь же ещё этих мягких французских булок да выпей чаю",
+        "الطقس جميل اليوم ونحن ذاهبون للمشي في الحديقة",
+        "Tänään on kaunis päivä ja me menemme ystävien kanssa kävelylle puistoon",
+    ]
+    own = [prose("new", count, lang) for lang in known for count in (2, 60, 3000)]
+    kept = language.keep_identified(documents(spark, numbered([*foreign, *own])), fitted)
+    assert [row["text"] for row in records(kept)] == own
+
+
+def test_more_languages_than_landmarks_are_refused(spark):
+    rows = [(n, prose(n), f"lang {n}") for n in range(SETTINGS.n_landmarks + 1)]
+    with pytest.raises(ValueError, match="more languages than the 40 landmarks"):
+        language.fit_languages(documents(spark, rows), SETTINGS)
