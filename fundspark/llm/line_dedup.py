@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.arrays import values_of
-from fundspark.llm.rows import attach, row_key, text_bytes, whole_text
+from fundspark.llm.rows import attach, row_key, text_bytes, unused_name, whole_text
 from fundspark.session import pin
 
 _LINES = "high long, low long, doc_id long, digest long, position long"
@@ -77,11 +77,29 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     ).drop(name)
 
 
-def remove_lines(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """The rows with only their kept lines as `text`, except those that this leaves blank."""
+def remove_lines(
+    documents: DataFrame, bitmaps: DataFrame, boilerplate_chars: int = 300
+) -> DataFrame:
+    """The rows with only their kept lines as `text`, except those that this leaves blank or depletes.
+
+    A text is depleted if, apart from `boilerplate_chars`, it loses more than it keeps. It was then
+    mostly a copy, and its remains would no longer look like one. Where an integer column `n_chars`
+    holds the length of a row's text, it goes on doing so; no other value is touched.
+    """
     joined, name = attach(documents, bitmaps, row_key())
-    shortened = joined.withColumn("text", _kept_text(F.col(name)["bitmap"]))
-    return shortened.where(F.col(name).isNull() | F.col("text").rlike(r"\S")).drop(name)
+    kept = unused_name(joined, "kept_text")
+    lost = F.length("text") - F.length(kept)
+    has_substance = F.col(kept).rlike(r"\S") & (lost - boilerplate_chars <= F.length(kept))
+    changed = {"text": F.col(kept)}
+    if (kind := dict(documents.dtypes).get("n_chars")) in ("int", "bigint"):
+        follows = F.when(F.col("n_chars") == F.length("text"), F.length(kept).cast(kind))
+        changed["n_chars"] = follows.otherwise(F.col("n_chars"))
+    return (
+        joined.withColumn(kept, _kept_text(F.col(name)["bitmap"]))
+        .where(F.col(name).isNull() | has_substance)
+        .withColumns(changed)
+        .drop(name, kept)
+    )
 
 
 def kept_lines(bitmap: bytes) -> Iterator[int]:

@@ -63,3 +63,16 @@ def test_a_bitmap_is_small_and_only_losers_have_one(spark):
     found = {row["key"]["doc_id"]: row for row in records(line_dedup.keep_bitmaps(given, 2))}
     assert {doc_id: row["n_dropped"] for doc_id, row in found.items()} == {1: 20_000, 2: 1}
     assert len(found[1]["bitmap"]) < 40
+
+
+@pytest.mark.parametrize(
+    ("n_chars", "expected"),
+    [("int(length(text))", [1, 3]), ("99L", [99, 99]), ("string(length(text))", ["3", "3"])],
+)
+def test_only_a_column_that_counts_the_characters_follows_the_text(spark, n_chars, expected):
+    given = documents(spark, [(1, "a\nb"), (2, "a\nc")]).select("doc_id", "text")
+    bitmaps = line_dedup.keep_bitmaps(given, min_documents=2, keep_first=True)
+    assert line_dedup.remove_lines(given, bitmaps).columns == given.columns
+    counted = given.selectExpr("*", f"{n_chars} AS n_chars")
+    left = line_dedup.remove_lines(counted, bitmaps)
+    assert (left.dtypes, values(left, "n_chars")) == (counted.dtypes, list(zip(expected)))

@@ -1,6 +1,7 @@
 from unittest import mock
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from fundspark.session import pin
@@ -16,7 +17,8 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, tmp
     rows += [(50, original, "aa"), (50, original, "aa"), (51, f"{original} end", "aa")]
     rows += [(None, prose("no id"), "aa"), (60, f"{prose(60)}\n{item}", "aa")]
     write_table(tmp_path, "benchmark", BENCHMARK, [(1, item)])
-    given = documents(spark, rows, clashing=True)
+    counted = [(*row, None, len(row[1] or "")) for row in rows]
+    given = documents(spark, counted, clashing=True)
     given.write.parquet(str(tmp_path / "documents.parquet"))
 
     outputs = []
@@ -45,6 +47,23 @@ def test_each_stage_removes_its_own_cases_from_what_the_last_one_kept(spark, tmp
         assert (ids, row["n_chars"]) == (encode(row["text"], 0), len(row["text"]))
 
 
+def test_one_document_stays_of_any_number_of_near_copies(spark):
+    rows = []
+    for size in (9, 20, 200):
+        lines = [prose(f"{size} {number}", 20) for number in range(30)]
+        for copy in range(size):
+            edited = [f"{line} edit{copy}" if n == copy % 30 else line for n, line in enumerate(lines)]
+            rows.append((1000 * size + copy, "\n".join(edited)))
+    shortened = pin(corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), ""))
+    kept = records(corpus_pipeline.drop_near_duplicates(spark, shortened, ""))
+    assert sorted((row["doc_id"], row["text"]) for row in kept) == [rows[0], rows[9], rows[29]]
+
+
+def test_a_corpus_without_labels_is_refused(spark):
+    with pytest.raises(ValueError, match="no language was learned"):
+        corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, prose(1))]), "")
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     write_table(tmp_path, "documents", DOCUMENTS, [])
     write_table(tmp_path, "benchmark", BENCHMARK, [(1, prose("item"))])
