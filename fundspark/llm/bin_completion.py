@@ -38,7 +38,7 @@ def fewest_possible(lengths: Sequence[int], capacity: int) -> int:
 
 
 def improve(
-    lengths: Sequence[int], capacity: int, incumbent: list[list[int]], steps: int
+    lengths: Sequence[int], capacity: int, incumbent: list[list[int]], steps: float
 ) -> list[list[int]]:
     """Search for packings with ever fewer bins than `incumbent`, and return the best.
 
@@ -61,7 +61,7 @@ def improve(
 class _Search:
     """Depth-first search that fills one bin per level. Sets of lengths are bit masks."""
 
-    def __init__(self, lengths: Sequence[int], capacity: int, steps: int):
+    def __init__(self, lengths: Sequence[int], capacity: int, steps: float):
         self.capacity = capacity
         self.steps = steps
         self.counts = Counter(lengths)

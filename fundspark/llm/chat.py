@@ -34,6 +34,7 @@ _RENDERED = pa.schema(
         "answer_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
         **dict.fromkeys(_COUNTS, pa.int64()),
         "cost": pa.float64(),
+        "n_parts": pa.int64(),
     }
 )
 
@@ -62,7 +63,8 @@ def format_conversations(
 
     A legal conversation is an optional system turn and then user and assistant by turns; a tool
     may answer in the user's place. Returns `conv_id`, `part`, `text`, the `answer_spans` of the
-    assistant's texts in code points, the counts of turns and of repairs, and their `cost`.
+    assistant's texts in code points, the counts of turns and of repairs, their `cost`, and
+    `n_parts`, which is 1 for a row that is a whole conversation.
 
     A conversation is one row, or one per `part_turns` turns if it has more. Its parts in order
     make up its text, and its repair is still the cheapest for the whole.
@@ -118,15 +120,17 @@ def _cut_parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, int]:
 
     def gather(rows: DataFrame, is_long: bool) -> DataFrame:
         ordered = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
-        return rows.groupBy("chat", "part").agg(ordered).withColumn("is_long", F.lit(is_long))
+        parts = rows.groupBy("chat", "part", "n_parts").agg(ordered)
+        return parts.withColumn("is_long", F.lit(is_long))
 
     long_chats, sizes = pin_and_measure(
         turns.groupBy("chat").count().where(F.col("count") > part_turns), most=F.max("count")
     )
-    short = turns.join(long_chats, "chat", "left_anti").withColumn("part", F.lit(0).cast("long"))
+    short = turns.join(long_chats, "chat", "left_anti").selectExpr("*", "0L AS part", "1L AS n_parts")
     if not sizes["most"]:
         return gather(short, False), 1
-    long = with_position(turns.join(long_chats, "chat", "left_semi"), order, ["chat"])
+    counted = long_chats.select("chat", F.ceil(F.col("count") / part_turns).alias("n_parts"))
+    long = with_position(turns.join(counted, "chat"), order, ["chat"])
     long = long.withColumn("part", F.floor((F.col("position") - 1) / part_turns))
     return gather(short, False).union(gather(long, True)), -(-sizes["most"] // part_turns)
 
@@ -212,4 +216,5 @@ def _render_part(part: dict, automaton: Automaton, template: ChatTemplate) -> di
         "n_relabelled": sum(role != after for role, after in zip(roles, states[1:])),
         "n_inserted": n_inserted,
         "cost": float(cost),
+        "n_parts": part["n_parts"],
     }

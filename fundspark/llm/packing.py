@@ -1,5 +1,6 @@
 """Packing documents into training sequences, cutting only those that are too long for one."""
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from itertools import count
@@ -16,7 +17,7 @@ from fundspark.llm.tokens import Vocabulary
 from fundspark.session import pin_and_measure
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
-_PLACES = "key long, length long, sequence_id long, offset long, reopened boolean"
+_PLACES = "key long, length long, sequence_id long, offset long, reopened boolean, pool_gap long"
 _OUTPUT_PIECES = 1024
 # A pool passes on at most one piece in so many, which bounds the number of passes.
 _REOPENED_ONE_IN = 8
@@ -55,14 +56,18 @@ def _piece_batch(pieces: list[tuple]) -> pa.RecordBatch:
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int = 2048, pool_size: int = 8192, steps_per_piece: int = 50
+    pieces: DataFrame, capacity: int = 2048, pool_size: int = 8192, steps_per_piece: int | None = 50
 ) -> DataFrame:
     """Add each piece's `sequence_id` and its gapless `offset` there, using few sequences.
 
     Pieces are hashed into pools of about `pool_size`; only their lengths go there. A pool starts
     from best fit decreasing and improves on it by bin completion, until it is provably optimal or
-    has searched `steps_per_piece` steps a piece. Its emptiest sequences are then pooled again with
-    those of other pools, until one pool is left. The result does not depend on partitioning.
+    has searched `steps_per_piece` steps a piece; None sets no limit. Its emptiest sequences are then
+    pooled again with those of other pools, until one pool is left. A third column, `pool_gap`, tells
+    by how many sequences the piece's last pool exceeds its lower bound, so 0 proves it optimal.
+
+    Pieces of equal length are taken in the order of a hash of their id and number, so the result
+    does not depend on partitioning.
     """
     key = unused_name(pieces, "piece_key")
     pieces, facts = pin_and_measure(
@@ -92,18 +97,20 @@ def pack_pieces(
         if not facts["waiting"]:
             break
     joined, place = attach(pieces, reduce(DataFrame.union, settled), F.col(key))
-    added = {name: F.col(place)[name] for name in ("sequence_id", "offset")}
+    added = {name: F.col(place)[name] for name in ("sequence_id", "offset", "pool_gap")}
     return joined.withColumns(added).drop(key, place)
 
 
-def _pool_packer(level: int, capacity: int, steps_per_piece: int, is_last: bool):
+def _pool_packer(level: int, capacity: int, steps_per_piece: int | None, is_last: bool):
     def pack(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by([(name, "ascending") for name in ("sequence_id", "offset", "length")])
         lengths = pool["length"].to_pylist()
         firsts = np.flatnonzero(pool["offset"].to_numpy() == 0).tolist()
         as_given = [list(range(a, b)) for a, b in zip(firsts, [*firsts[1:], len(lengths)])]
         incumbent = min(bin_completion.best_fit(lengths, capacity), as_given, key=len)
-        bins = bin_completion.improve(lengths, capacity, incumbent, steps_per_piece * len(lengths))
+        steps = math.inf if steps_per_piece is None else steps_per_piece * len(lengths)
+        bins = bin_completion.improve(lengths, capacity, incumbent, steps)
+        gap = len(bins) - bin_completion.fewest_possible(lengths, capacity)
         bins.sort(key=lambda items: sum(lengths[item] for item in items))
 
         first_id = level << 56 | pool["pool"][0].as_py() << 28
@@ -117,8 +124,8 @@ def _pool_packer(level: int, capacity: int, steps_per_piece: int, is_last: bool)
             offsets[items[1:]] = ends[:-1]
             reopened[items] = may_reopen >= 0 and ends[-1] < capacity
         return pa.table(
-            [pool["key"], pool["length"], ids, offsets, reopened],
-            ["key", "length", "sequence_id", "offset", "reopened"],
+            [pool["key"], pool["length"], ids, offsets, reopened, np.full(len(lengths), gap)],
+            ["key", "length", "sequence_id", "offset", "reopened", "pool_gap"],
         )
 
     return pack

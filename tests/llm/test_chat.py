@@ -94,6 +94,7 @@ def test_a_huge_conversation_with_tied_turns_is_cut_and_costs_the_same(spark):
     (whole,) = whole_conversations(format_conversations(turns))[1]
     parts = whole_conversations(format_conversations(turns, part_turns=8))[1]
     assert [part["n_turns"] for part in parts] == [8] * 50
+    assert (whole["n_parts"], {part["n_parts"] for part in parts}) == (1, {50})
     assert sum(part["cost"] for part in parts) == whole["cost"]
     rendered = RENDERED_TURN.findall("".join(part["text"] for part in parts))
     assert LEGAL.fullmatch("".join(role[0] for role, _ in rendered))

@@ -92,6 +92,15 @@ def test_pools_beat_best_fit_whatever_the_partitioning(spark):
     assert len(sequences_of(records(first), 2048)) < len(bin_completion.best_fit(lengths, 2048))
 
 
+@pytest.mark.parametrize(("steps", "sequences", "gap"), [(0, 3, 1), (None, 2, 0)])
+def test_the_gap_shows_a_search_that_was_cut_short(spark, steps, sequences, gap):
+    pieces = frame(spark, LENGTHS, [(n, 0, size) for n, size in enumerate([40, 40, 30, 30, 30, 30])])
+    placed = packing.pack_pieces(pieces, 100, steps_per_piece=steps)
+    assert values(placed.selectExpr("count(DISTINCT sequence_id)", "max(pool_gap)")) == [
+        (sequences, gap)
+    ]
+
+
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         packing.pack_pieces(frame(spark, LENGTHS, [(1, 0, 65), (2, 0, None), (3, 0, 64)]), 64)
