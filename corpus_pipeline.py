@@ -10,7 +10,6 @@ length are processed whole, and an empty table stays empty.
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundspark.llm import decontamination, language, line_dedup, near_duplicates, packing
 from fundspark.llm.queries import SEQUENCE_TOKENS, read_corpus_table, word_vocabulary
@@ -20,7 +19,9 @@ from fundspark.session import build_session, pin, pin_scope
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents and drop those that are in none of them.
 
-    Null texts and texts without a letter go. A document needs no label of its own to stay.
+    Null texts and texts without a letter go. A document needs no label of its own to stay, but a
+    corpus in which no text has one raises `ValueError`. A text that ties between two languages
+    stays only if there is no third. Repeated rows are learned from once, and stay or go together.
     """
     return language.keep_identified(docs, language.fit_languages(docs))
 
@@ -28,12 +29,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep only the first occurrence of a line that ten documents share.
 
-    A text with many copies thus survives once. Documents that lose all their words go, and
-    `n_chars` follows the new text. Null and empty texts stay; repeated rows count as one document.
+    Documents that lose all their words or most of a longer text go, so a text with many exact or
+    near copies survives once. The least id counts as first. Null and empty texts stay, repeated rows
+    count as one document, and an `n_chars` that counted the old text follows the new one.
     """
     bitmaps = line_dedup.keep_bitmaps(docs, min_documents=10, keep_first=True)
-    shortened = line_dedup.remove_lines(docs, bitmaps)
-    return shortened.withColumn("n_chars", F.length("text").cast("long"))
+    return line_dedup.remove_lines(docs, bitmaps)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +57,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document, with its raw ids and its place in a training sequence.
 
-    A null or empty text is the end id alone, and a repeated row is packed again.
+    A null or empty text is the end id alone, and a repeated row is packed again. Pieces of equal
+    length are taken in the order of a hash of their id and number.
     """
     pieces = packing.cut_pieces(docs, word_vocabulary(end_id=0), SEQUENCE_TOKENS)
     return packing.pack_pieces(pieces, SEQUENCE_TOKENS)
