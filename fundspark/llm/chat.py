@@ -126,7 +126,8 @@ def _cut_parts(turns: DataFrame, part_turns: int) -> tuple[DataFrame, int]:
     long_chats, sizes = pin_and_measure(
         turns.groupBy("chat").count().where(F.col("count") > part_turns), most=F.max("count")
     )
-    short = turns.join(long_chats, "chat", "left_anti").selectExpr("*", "0L AS part", "1L AS n_parts")
+    short = turns.join(long_chats, "chat", "left_anti")
+    short = short.selectExpr("*", "0L AS part", "1L AS n_parts")
     if not sizes["most"]:
         return gather(short, False), 1
     counted = long_chats.select("chat", F.ceil(F.col("count") / part_turns).alias("n_parts"))

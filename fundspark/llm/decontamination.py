@@ -225,7 +225,8 @@ def _n_words() -> Column:
 
 def _tiled(excerpts: DataFrame, probes: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
     """Tile each `key` and `item` that share enough of the `probes` to cover the words `needed`."""
-    reaches = probes.groupBy("seed", "item", "needed").agg((F.count("*") * min_match).alias("reach"))
+    reach = (F.count("*") * min_match).alias("reach")
+    reaches = probes.groupBy("seed", "item", "needed").agg(reach)
     return (
         excerpts.select("key", F.explode("seeds").alias("seed"))
         .join(pin(reaches), "seed")

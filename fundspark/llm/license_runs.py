@@ -90,7 +90,8 @@ def _windows(min_percent: int) -> Column:
     width = F.col("template_pairs")
 
     def starts_around(pair: Column, place: Column) -> Column:
-        first, last = F.greatest(place - width + 1, F.lit(0)), F.least(place, F.size("pairs") - width)
+        first = F.greatest(place - width + 1, F.lit(0))
+        last = F.least(place, F.size("pairs") - width)
         return F.when(F.array_contains("anchors", pair), F.sequence(first, last))
 
     starts = F.array_distinct(F.flatten(F.array_compact(F.transform("pairs", starts_around))))

@@ -80,7 +80,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def remove_lines(
     documents: DataFrame, bitmaps: DataFrame, boilerplate_chars: int = 300
 ) -> DataFrame:
-    """The rows with only their kept lines as `text`, except those that this leaves blank or depletes.
+    """The rows with only their kept lines as `text`, except those left blank or depleted.
 
     A text is depleted if, apart from `boilerplate_chars`, it loses more than it keeps. It was then
     mostly a copy, and its remains would no longer look like one. Where an integer column `n_chars`

@@ -62,9 +62,9 @@ def pack_pieces(
 
     Pieces are hashed into pools of about `pool_size`; only their lengths go there. A pool starts
     from best fit decreasing and improves on it by bin completion, until it is provably optimal or
-    has searched `steps_per_piece` steps a piece; None sets no limit. Its emptiest sequences are then
-    pooled again with those of other pools, until one pool is left. A third column, `pool_gap`, tells
-    by how many sequences the piece's last pool exceeds its lower bound, so 0 proves it optimal.
+    has searched `steps_per_piece` steps a piece; None sets no limit. Its emptiest sequences are
+    then pooled again with those of other pools, until one pool is left. A third column, `pool_gap`,
+    tells by how many sequences the piece's last pool exceeds its lower bound; 0 proves it optimal.
 
     Pieces of equal length are taken in the order of a hash of their id and number, so the result
     does not depend on partitioning.

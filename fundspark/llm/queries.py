@@ -155,7 +155,7 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each embedding's cluster, of 16 after three rounds, with the inertias and its centroid's hash."""
+    """Each embedding's cluster, of 16 after three rounds, with inertias and its centroid's hash."""
     embeddings = read_corpus_table(spark, folder, "embeddings").select("vec_id", "embedding")
     centroids = clustering.fit_centroids(embeddings, n_clusters=16, dimension=64, rounds=3)
     assigned = pin(clustering.with_cluster(embeddings, centroids).drop("embedding"))

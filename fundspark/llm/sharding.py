@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from fundspark.llm.rows import unused_name, whole_text
 from fundspark.sources import files
 
-_MAP_ROW = "n_shards int, shards array<int>, heavy_groups array<long>, piece_slots array<array<int>>"
+_MAP_ROW = (
+    "n_shards int, shards array<int>, heavy_groups array<long>, piece_slots array<array<int>>"
+)
 # A heavy group is hashed by id into this many pieces, which are then dealt to as few slots as fit.
 PIECES = 1024
 # In an overfull slot, a group with this part of a fair share is heavy, which bounds their number.
@@ -59,8 +61,8 @@ def rebalance(
     """Weigh the slots and store the next version of the map in `folder`.
 
     Slots move from heavy to light shards only while those differ by more than `tolerance` of a
-    fair share. `n_slots` counts for the first version only. One number is collected per slot, and per
-    piece of the heavy groups, of which there are fewer than four per shard.
+    fair share. `n_slots` counts for the first version only. One number is collected per slot, and
+    per piece of the heavy groups, of which there are fewer than four per shard.
     """
     spark = records.sparkSession
     current = read_map(spark, folder) or SlotMap(0, 0, [n_shards] * n_slots, [], [])
@@ -158,7 +160,9 @@ def _piece() -> Column:
     return F.pmod(F.xxhash64("doc_id"), F.lit(PIECES)).cast("int")
 
 
-def _heavy_groups(records: DataFrame, weights: list[int], fair_share: float) -> dict[int, list[int]]:
+def _heavy_groups(
+    records: DataFrame, weights: list[int], fair_share: float
+) -> dict[int, list[int]]:
     """The bytes in each piece of the groups that make a slot overfull, by ascending hash."""
     overfull = [slot for slot, weight in enumerate(weights) if weight > fair_share]
     if not overfull:

@@ -29,7 +29,7 @@ class Node:
 
 @dataclass(frozen=True)
 class Nearest:
-    """Per vector, the `number` of its nearest point, their squared `distance`, and the work done."""
+    """Per vector, its nearest point's `number` and squared `distance`, of so many `measured`."""
 
     number: np.ndarray
     distance: np.ndarray

@@ -221,7 +221,8 @@ def _write_package(
                 if size >= max_bytes or len(index) >= max_records:
                     break
         resources = [_resource(_ARCHIVE, size, digest.hexdigest())]
-        for path, text in {_INDEX: "".join(sorted(index)), _PAGES: "\n".join(listed) + "\n"}.items():
+        texts = {_INDEX: "".join(sorted(index)), _PAGES: "\n".join(listed) + "\n"}
+        for path, text in texts.items():
             package.writestr(path, data := text.encode(), zipfile.ZIP_DEFLATED, level)
             resources.append(_resource(path, len(data), hashlib.sha256(data).hexdigest()))
         described = {"profile": "data-package", "wacz_version": "1.1.1", "resources": resources}
@@ -230,7 +231,8 @@ def _write_package(
 
 
 def _resource(path: str, size: int, sha256: str) -> dict:
-    return {"name": posixpath.basename(path), "path": path, "hash": f"sha256:{sha256}", "bytes": size}
+    name = posixpath.basename(path)
+    return {"name": name, "path": path, "hash": f"sha256:{sha256}", "bytes": size}
 
 
 @contextmanager
@@ -260,7 +262,8 @@ def _index_entries(uri: str) -> Iterator[dict]:
                 raise DamagedArchive(f"{entry['filename']} is missing, or is not stored as it is")
             if not 0 <= offset <= offset + length <= archive.size:
                 raise DamagedArchive(f"the index points outside {archive.name}")
-            yield entry | {"package": uri, "offset": starts[archive.name] + offset, "length": length}
+            in_package = starts[archive.name] + offset
+            yield entry | {"package": uri, "offset": in_package, "length": length}
 
 
 def _lines(file: pa.NativeFile, member: zip_directory.Member) -> Iterator[bytes]:
@@ -274,8 +277,9 @@ def _lines(file: pa.NativeFile, member: zip_directory.Member) -> Iterator[bytes]
 
 
 def _records_at(uri: str, places: Iterable[dict]) -> Iterator[dict]:
+    wanted = ((place["offset"], place["offset"] + place["length"]) for place in places)
     with _open_package(uri) as file:
-        for spans in _near_one_another((at["offset"], at["offset"] + at["length"]) for at in places):
+        for spans in _near_one_another(wanted):
             first, last = spans[0][0], max(end for _, end in spans)
             fetched = zip_directory.read_range(file, first, last - first)
             yield from (parse_record(fetched[start - first : end - first]) for start, end in spans)

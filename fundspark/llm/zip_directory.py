@@ -120,7 +120,7 @@ def _directory_place(file: pa.NativeFile) -> tuple[int, int, int]:
 
 
 def _end_record(tail: bytes) -> int:
-    """A comment may hold the signature too, so the record is the one whose comment ends the file."""
+    """A comment may hold the signature too; the true record's comment ends with the file."""
     place = len(tail)
     while (place := tail.rfind(_END[0], 0, place)) >= 0:
         comment_length = len(tail) - place - _length(_END)

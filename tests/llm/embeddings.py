@@ -28,7 +28,8 @@ def unsound_rows(dimension):
 
 
 def is_sound(vector, dimension):
-    return len(vector or ()) == dimension and all(c is not None and math.isfinite(c) for c in vector)
+    entries = vector or ()
+    return len(entries) == dimension and all(c is not None and math.isfinite(c) for c in entries)
 
 
 def assert_whitened_like_numpy(result, rows, dimension=64):

@@ -66,7 +66,8 @@ def test_the_tree_measures_few_of_many_centroids(monkeypatch):
     centroids = draw.integers(-1000, 1000, (1024, 4))
     vectors = centroids + draw.integers(-20, 20, centroids.shape)
     found = VantageTree(centroids).nearest(vectors)
-    assert (found.number == np.square(vectors[:, None] - centroids).sum(axis=2).argmin(axis=1)).all()
+    all_distances = np.square(vectors[:, None] - centroids).sum(axis=2)
+    assert (found.number == all_distances.argmin(axis=1)).all()
     assert found.measured.mean() < 50
 
 
@@ -103,7 +104,8 @@ def test_assigning_shuffles_nothing_and_keeps_other_columns(spark):
     clashing = rows.withColumns({name: F.lit("own") for name in ("result", "Cluster", "digest")})
     assigned = clustering.with_cluster(clashing, clustering.fit_centroids(clashing, 1, 1, rounds=9))
     assert "Exchange" not in physical_plan(assigned)
-    assert values(assigned, "result", "digest", "cluster", "distance") == [("own", "own", 0, 1024)] * 2
+    found = values(assigned, "result", "digest", "cluster", "distance")
+    assert found == [("own", "own", 0, 1024)] * 2
 
 
 def test_without_centroids_no_row_is_assigned(spark):

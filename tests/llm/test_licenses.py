@@ -125,11 +125,13 @@ def test_a_text_matches_just_if_some_run_of_its_lines_or_some_window_does(spark,
         return 200 * len(a & b) >= min_percent * (len(a) + len(b))
 
     def by_run(lines):
-        return any(matches(lines[start:end]) for end in range(len(lines) + 1) for start in range(end))
+        ends = range(len(lines) + 1)
+        return any(matches(lines[start:end]) for end in ends for start in range(end))
 
     def by_window(lines):
         whole = " ".join(lines).split()
-        return any(matches(whole[at : at + len(terms)]) for at in range(len(whole) - len(terms) + 1))
+        starts = range(len(whole) - len(terms) + 1)
+        return any(matches(whole[start : start + len(terms)]) for start in starts)
 
     texts += [[" ".join(lines)] for lines in texts]
     expected = [(n,) for n, lines in enumerate(texts) if by_run(lines) or by_window(lines)]

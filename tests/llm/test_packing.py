@@ -94,7 +94,8 @@ def test_pools_beat_best_fit_whatever_the_partitioning(spark):
 
 @pytest.mark.parametrize(("steps", "sequences", "gap"), [(0, 3, 1), (None, 2, 0)])
 def test_the_gap_shows_a_search_that_was_cut_short(spark, steps, sequences, gap):
-    pieces = frame(spark, LENGTHS, [(n, 0, size) for n, size in enumerate([40, 40, 30, 30, 30, 30])])
+    lengths = [40, 40, 30, 30, 30, 30]
+    pieces = frame(spark, LENGTHS, [(n, 0, length) for n, length in enumerate(lengths)])
     placed = packing.pack_pieces(pieces, 100, steps_per_piece=steps)
     assert values(placed.selectExpr("count(DISTINCT sequence_id)", "max(pool_gap)")) == [
         (sequences, gap)

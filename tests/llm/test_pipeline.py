@@ -52,7 +52,8 @@ def test_one_document_stays_of_any_number_of_near_copies(spark):
     for size in (9, 20, 200):
         lines = [prose(f"{size} {number}", 20) for number in range(30)]
         for copy in range(size):
-            edited = [f"{line} edit{copy}" if n == copy % 30 else line for n, line in enumerate(lines)]
+            edited = lines.copy()
+            edited[copy % 30] += f" edit{copy}"
             rows.append((1000 * size + copy, "\n".join(edited)))
     shortened = pin(corpus_pipeline.drop_repeated_lines(spark, documents(spark, rows), ""))
     kept = records(corpus_pipeline.drop_near_duplicates(spark, shortened, ""))

@@ -6,7 +6,7 @@ from fundspark.llm import quality
 from fundspark.session import pin
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, prose, records
-from tests.support import physical_plan
+from tests.support import physical_plan, values
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -59,3 +59,33 @@ def test_a_host_loses_its_boilerplate_and_depleted_documents(spark):
     assert outcome[None] == (prose(81), 1, True)
     corpus.assert_clashing_columns_survive(found[0])
     assert not re.search("Python|Pandas|InArrow", physical_plan(judged))
+
+
+def test_verdicts_equal_brute_force(spark):
+    draw = random.Random(6)
+    stock = [f"{prose(f'stock {n}', draw.choice([2, 12, 45]))} no. {{}}" for n in range(14)]
+    rows = []
+    for doc_id in range(260):
+        drawn = draw.choices(stock, range(14), k=draw.randint(0, 6))
+        lines = [line.format(doc_id) for line in drawn]
+        lines += [prose(doc_id, draw.choice([0, 14, 15, 30, 60])), ""]
+        host = draw.choices(["big", "small", "tiny", None], [20, 2, 1, 4])[0]
+        rows.append((doc_id, "\n".join(draw.sample(lines, len(lines))), None, host))
+
+    def keys(text):
+        return [tuple(re.sub("[0-9]+", "0", line.lower()).split()) for line in text.split("\n")]
+
+    sizes = Counter(host for *_, host in rows)
+    found_in = Counter((host, key) for _, text, _, host in rows for key in set(keys(text)) if key)
+    frequent = {at for at, n in found_in.items() if n > 20 or n >= 5 and 2 * n > sizes[at[0]]}
+    expected = []
+    for doc_id, text, _, host in rows:
+        removed = [key for key in keys(text) if (host, key) in frequent]
+        n_words, *_, n_repeated = brute_force(text)
+        left = n_words - sum(map(len, removed))
+        depleted = bool(removed) and (left < 15 or 100 * left < 30 * n_words)
+        kept = n_words >= 50 and 2 * n_repeated <= n_words and not depleted
+        expected.append((doc_id, len(removed), depleted, kept))
+    assert len({row[2:] for row in expected}) == 3
+    judged = quality.judge_quality(documents(spark, rows))
+    assert values(judged, "doc_id", "n_removed_lines", "depleted", "kept") == expected

@@ -66,7 +66,8 @@ def test_rebalancing_moves_little_and_keeps_every_version(spark, weighed, tmp_pa
 
 
 def test_slots_and_map_equal_a_plain_version(spark, tmp_path):
-    weighed = sharding.with_weights(documents(spark, numbered(prose(n, n % 50) for n in range(300))))
+    texts = (prose(number, number % 50) for number in range(300))
+    weighed = sharding.with_weights(documents(spark, numbered(texts)))
     slot_map = sharding.rebalance(weighed, str(tmp_path), n_shards=5, n_slots=64, tolerance=1)
     rows, weights = records(sharding.assign_shards(weighed, slot_map)), Counter()
     for row in rows:
@@ -76,7 +77,8 @@ def test_slots_and_map_equal_a_plain_version(spark, tmp_path):
         shard_of[slot] = totals.index(min(totals))
         totals[shard_of[slot]] += weights[slot]
     for row in rows:
-        assert (row["virtual_slot"], row["shard"]) == (slot := row["group_hash"] % 64, shard_of[slot])
+        slot = row["group_hash"] % 64
+        assert (row["virtual_slot"], row["shard"]) == (slot, shard_of[slot])
 
 
 def test_a_group_is_parted_without_its_slot_and_only_while_it_cannot_fit(spark, tmp_path):
@@ -87,7 +89,8 @@ def test_a_group_is_parted_without_its_slot_and_only_while_it_cannot_fit(spark,
         rows = records(sharding.assign_shards(weighed, slot_map))
         homes = Counter(text for text, _ in {(row["text"], row["shard"]) for row in rows})
         assert {text: count for text, count in homes.items() if count > 1} == expected
-        assert all(row["is_parted"] or row["virtual_slot"] == row["group_hash"] % 32 for row in rows)
+        whole = [row for row in rows if not row["is_parted"]]
+        assert all(row["virtual_slot"] == row["group_hash"] % 32 for row in whole)
 
 
 def test_shards_are_written_as_folders(spark, weighed, tmp_path):

@@ -29,7 +29,7 @@ ODD_PAGES = [
     (9, None, "<p>same</p>"),
     (11, "https://é.example/", None),
     (10, "", ""),
-    (12, "mailto:nobody", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00PK\x05\x06 é\U0001f600"),
+    (12, "mailto:none", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\x00PK\x05\x06 é\U0001f600"),
     (2**62, "https://long.example", random.Random(0).randbytes(3_000_000).hex()),
 ]
 
@@ -47,7 +47,7 @@ def zipped(contents, comment=b"", method=zipfile.ZIP_STORED):
 
 
 def plain_record(payload, stated=None):
-    """A record as another writer might make it: older, plain, with a folded and a lower-case field."""
+    """Another writer's record: older, plain, with a folded and a lower-case field."""
     head = (
         "WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n\thttps://other.example/\r\n"
         f"WARC-Payload-Digest: sha1:{stated or digest(payload)}\r\nContent-Length: {len(payload)}"
@@ -158,7 +158,7 @@ def test_ordinary_tools_can_unpack_a_package(odd_archive):
 
 def test_one_record_is_fetched_by_one_read_of_its_own_bytes(spark, odd_archive, monkeypatch):
     entries = warc.read_index(warc.written_packages(spark, odd_archive))
-    (entry,) = records(entries.where("url = 'mailto:nobody'"))
+    (entry,) = records(entries.where("url = 'mailto:none'"))
     reads, real = [], zip_directory.read_range
     monkeypatch.setattr(
         zip_directory, "read_range", lambda file, *span: reads.append(span) or real(file, *span)
