@@ -30,8 +30,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Keep only the first occurrence of a line that ten documents share.
 
     Documents that lose all their words or most of a longer text go, so a text with many exact or
-    near copies survives once. The least id counts as first. Null and empty texts stay, repeated rows
-    count as one document, and an `n_chars` that counted the old text follows the new one.
+    near copies survives once. The least id counts as first. Null and empty texts stay, repeated
+    rows count as one document, and an `n_chars` that counted the old text follows the new one.
     """
     bitmaps = line_dedup.keep_bitmaps(docs, min_documents=10, keep_first=True)
     return line_dedup.remove_lines(docs, bitmaps)

@@ -22,7 +22,7 @@ from fundspark.sources import csv_files, history_folder, jdbc, remote
 from fundspark.sources.arriving_feeds import FEEDS_PER_BATCH, ArrivingFeeds, newest_feed_file
 from fundspark.sources.http_client import HttpClient, http_get
 from fundspark.sources.tables import read_table, stream_table
-from fundspark.streaming import feeds, monitors, returns
+from fundspark.streaming import admission, feeds, monitors, returns
 from fundspark.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -69,8 +69,8 @@ class Invocation:
         return read_table(self.spark, self.require("tables"), name)
 
     def stream(self, name: str, in_any_order: bool = False) -> DataFrame:
-        folder, limit = self.require("tables"), self.options.files_per_batch
-        return stream_table(self.spark, folder, name, limit, in_any_order)
+        limit = self.options.files_per_batch if in_any_order else None
+        return stream_table(self.spark, self.require("tables"), name, limit, in_any_order)
 
     def arriving_feeds(self) -> ArrivingFeeds:
         per_batch = self.options.files_per_batch or FEEDS_PER_BATCH
@@ -98,15 +98,15 @@ class Invocation:
             archive.land(self.feed_service().download(day).lines, [day])
         return archive.read([day])
 
-    def live_history(self) -> remote.LiveHistory:
+    def live_history(self, job: str = remote.LiveHistory.job) -> remote.LiveHistory:
         url = self.require("history_url")
         limits = {"wave_size": self.options.wave_size, "max_requests": self.options.max_requests}
-        return remote.LiveHistory(url, self.client, self.workspace.responses, **limits)
+        return remote.LiveHistory(url, self.client, self.workspace.responses, job=job, **limits)
 
-    def service(self) -> remote.HistoryService:
+    def service(self, job: str = remote.LiveHistory.job) -> remote.HistoryService:
         if self.options.tables and not self.options.history_url:
             return remote.RecordedHistory(self.table("api_responses"))
-        return self.live_history()
+        return self.live_history(job)
 
     def run(self) -> Run:
         entries, allow_outage = self.entries(), self.options.allow_feed_outage
@@ -173,14 +173,15 @@ def onboard(call: Invocation) -> JobResult:
 
 def retry(call: Invocation) -> JobResult:
     """Ask again for the days whose requests failed in any earlier run, and store their prices."""
-    return refresh.retry_failed_requests(call.workspace, call.service())
+    return refresh.retry_failed_requests(call.workspace, call.service("retry"))
 
 
 def redownload(call: Invocation) -> JobResult:
     """Replace the whole price store with a fresh download."""
     entries, keep_if_empty = complete_master(call).rows, call.options.keep_if_empty
+    service = call.service("redownload")
     return refresh.redownload_history(
-        call.workspace, entries, call.run_date, call.service(), call.rules, keep_if_empty
+        call.workspace, entries, call.run_date, service, call.rules, keep_if_empty
     )
 
 
@@ -253,6 +254,8 @@ def export_prices(call: Invocation) -> JobResult:
 
 def compact(call: Invocation) -> JobResult:
     """Rewrite the price store with one price per scheme and date."""
+    if call.options.price_table:
+        return sync.rewrite_price_table(call.workspace)
     return store.compact(call.workspace)
 
 
@@ -287,7 +290,8 @@ def watch(call: Invocation) -> None:
                 workspace, prices, call.entries(), funds, poll_every
             )
         case "late-prices":
-            query = monitors.start_late_prices(workspace, call.stream("price_history"), poll_every)
+            prices, size = call.stream("price_history"), call.options.rows_per_batch
+            query = monitors.start_late_prices(workspace, prices, poll_every, size)
         case _:
             attempts = call.stream("api_responses", in_any_order=True)
             query = monitors.start_fetch_health(workspace, attempts, poll_every)
@@ -367,7 +371,8 @@ def build_parser() -> argparse.ArgumentParser:
     command("load", load_uploads)("table", choices=_UPLOADS)
     command("import", import_prices)("folder")
     command("export", export_prices)("folder")
-    command("compact", compact)
+    add = command("compact", compact)
+    add("--price-table", action="store_true", help="rewrite that table's files instead")
     command("superseded", superseded)
     command("repair-gaps", repair_gaps)
     add = command("watch", watch)
@@ -375,6 +380,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("--feed-folder", help="where feeds arrive as text files with their date in the name")
     add("--every", default="1 minute", help="how often to look for new files")
     add("--files-per-batch", "--feeds-per-batch", type=int, help="at most so many in a batch")
+    add("--rows-per-batch", type=int, default=admission.ROWS_PER_BATCH, help="for late-prices")
     add("--once", action="store_true", help="stop after catching up")
     add = command("query", run_query)
     add("name", choices=queries.by_name(), metavar="name")

@@ -35,7 +35,7 @@ def lines_of(feeds: DataFrame) -> DataFrame:
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Number the lines of a scan of text files, by `file_block_start` and their turn in the task."""
+    """Number the lines of a scan of text files by `file_block_start` and their turn in the task."""
     split = f"CAST(file_block_start AS decimal(16)) * {1 << 63}"
     return lines.withColumn("line_id", F.expr(f"{split} + monotonically_increasing_id()"))
 

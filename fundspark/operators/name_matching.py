@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.joins import fan_out, lookup
 from fundspark.operators.ordering import latest_per_key
-from fundspark.session import pin, together
+from fundspark.session import pin, task_count, together
 
 MIN_SIMILARITY = Fraction(3, 4)
 
@@ -96,11 +96,10 @@ def _by_subsets(sought: DataFrame, listed: DataFrame, share: Fraction) -> DataFr
     spark = sought.sparkSession
     masks = F.broadcast(_subset_masks(spark, share))
     subset = F.expr("array_join(filter(words, (word, place) -> getbit(mask, place) = 1), ' ')")
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def subsets(names: DataFrame) -> DataFrame:
         # Names are spread before they multiply, which adaptive execution cannot foresee.
-        sized = names.repartition(tasks, "words").withColumn("size", F.size("words"))
+        sized = names.repartition(task_count(spark), "words").withColumn("size", F.size("words"))
         return sized.join(masks, "size").withColumn("subset", subset)
 
     offered = subsets(listed).groupBy("subset", F.col("size").alias("scheme_size")).agg(*_pooled())

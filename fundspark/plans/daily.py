@@ -15,6 +15,7 @@ from fundspark.operators import audit
 from fundspark.operators.routing import DEFAULT_RULES, RefreshRules
 from fundspark.plans import master, refresh, report, sync
 from fundspark.plans.result import JobResult
+from fundspark.session import together
 from fundspark.sources import csv_files
 from fundspark.sources.remote import HistoryService
 from fundspark.workspace import Workspace
@@ -51,7 +52,7 @@ class Run:
 
     def daily(self, run_time: dt.datetime) -> JobResult:
         """Refresh and report, then load the report as it was written into the database."""
-        reported = self.refresh_and_report()
+        reported, _ = together(self.refresh_and_report, self.workspace.database.prices.set_up)
         if not reported.published:
             return reported
         path = csv_files.dated_path(self.workspace.archive_path, self.run_date)

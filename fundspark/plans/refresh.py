@@ -21,7 +21,7 @@ FAILURES_BY_FEED = "failed_requests_by_feed"
 
 
 def gather_prices(routes: DataFrame, service: HistoryService) -> tuple[DataFrame, DataFrame]:
-    """Follow pinned routes. Gives the new prices with their `source`, and the requests' outcomes."""
+    """Follow pinned routes. Gives the new prices with their `source`, and the outcomes."""
     outcomes = pin(service.fetch(routing.fetch_ranges(routes)))
     appended = routes.where("route = 'append'").selectExpr(
         "scheme_code", "quote_date AS nav_date", "quote_nav AS nav", "'feed' AS source"
@@ -37,7 +37,7 @@ def store_prices(
     run_date: dt.date | None = None,
     label: str | None = None,
 ) -> JobResult:
-    """Add the prices of a fetch to the store, and bring the open ranges in line with its outcomes."""
+    """Add the prices of a fetch to the store, and its outcomes to the open ranges."""
     tally = Observation()
     with workspace.open_ranges.updating(outcomes):
         written = workspace.store.add(prices, run_date, label, tally)
@@ -80,7 +80,7 @@ def download_history(
 ) -> JobResult:
     """Download `requests`, going on where an earlier run stopped, and store the prices of them all.
 
-    Returns their outcomes. Those that still failed are recorded as "failed_requests", and stay open.
+    Returns their outcomes. Those that failed are recorded as "failed_requests", and stay open.
     """
     download = history.download(requests)
     outcomes = pin(download.outcomes())
@@ -155,7 +155,8 @@ def follow_routes(
     leaves it as it was.
     """
     prices, outcomes = gather_prices(routes, service)
-    uncoded, failed = entries.where(valid_code("scheme_code").isNull()), responses.failures(outcomes)
+    uncoded = entries.where(valid_code("scheme_code").isNull())
+    failed = responses.failures(outcomes)
     stored, counts = together(
         lambda: store_prices(workspace, prices, outcomes, service, run_date),
         lambda: workspace.record(entries_without_code=uncoded, failed_requests=failed),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fundspark.functions.values import time_literal
 from fundspark.operators import constraints, day_blocks, load_batches, loading, master
 from fundspark.plans.result import JobResult
-from fundspark.schemas import TableSpec
+from fundspark.schemas import PRICES, TableSpec
 from fundspark.session import pin, pin_and_measure, together
 from fundspark.sources.change_log import Origin
 from fundspark.sources.database import Database
@@ -97,8 +97,8 @@ def _prepare(
 
     Loading those again would end in the same prices, but would log changes back and forth.
     """
-    table = workspace.database.prices
-    (validated, loads), _ = together(partial(_validate, workspace, reports, one_by_one), table.set_up)
+    table, validate = workspace.database.prices, partial(_validate, workspace, reports, one_by_one)
+    (validated, loads), _ = together(validate, table.set_up)
     labels, last = [load.origin.label for load in loads], table.last_label()
     return validated, loads, labels.index(last) + 1 if last and last in labels else 0
 
@@ -221,6 +221,13 @@ def sync_history_in_batches(
     return JobResult(ledger, counts | findings)
 
 
+def rewrite_price_table(workspace: Workspace) -> JobResult:
+    """Make the workspace's price table one folder, with as many buckets as suit this session."""
+    table = workspace.table(PRICES)
+    table.replace(table.read())
+    return JobResult(table.read(), {"prices": table.read().count()})
+
+
 def _record_unloadable(
     workspace: Workspace, entries: DataFrame, offers: DataFrame, priced: DataFrame
 ) -> dict[str, int]:

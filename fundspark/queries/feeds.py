@@ -9,6 +9,7 @@ from fundspark.operators.ordering import with_position
 from fundspark.plans import master as master_jobs
 from fundspark.queries.inputs import Inputs
 from fundspark.session import together
+from fundspark.sources import csv_files
 
 # The fund houses that the keyword query looks for unless it is given others.
 DEFAULT_KEYWORDS = ("orvaneth", "TESSILY", "élmaru", "K+R (Isle)")
@@ -70,8 +71,15 @@ def master_code_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return master_jobs.complete(inputs.workspace, entries, lines).rows
 
 
+def master_list_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the completed list as CSV for editing by hand, and read it as the next run will."""
+    inputs = Inputs(spark, folder)
+    csv_files.write_master(inputs.completed_master(), inputs.workspace.master_path, ["row_id"])
+    return csv_files.read_master(spark, inputs.workspace.master_path)
+
+
 def code_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """For each entry and registered fund that the newest feed lacks, the code of the closest name."""
+    """For each entry and registered fund that the newest feed lacks, the closest name's code."""
     inputs = Inputs(spark, folder)
     entries, lines = together(inputs.master_by_name, inputs.current_feed)
     return master_jobs.suggest_codes(inputs.workspace, entries, lines).rows

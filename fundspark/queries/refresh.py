@@ -54,10 +54,11 @@ def resumable_download(spark: SparkSession, folder: str) -> DataFrame:
     in_first_run = f"wave <= {workspace.responses.wave_count()}"
     restarted = refresh.download_history(workspace, plan, inputs.rehearsal("retry_responses"), day)
 
+    run = f"if({in_first_run}, 'first', 'restart')"
     runs = workspace.responses.added().groupBy(*REQUEST_KEY).agg(
         F.expr(f"int(count_if({in_first_run})) AS first_attempts"),
         F.expr(f"int(count_if(NOT {in_first_run})) AS restart_attempts"),
-        F.expr(f"max(if({in_first_run}, 'first', 'restart')) FILTER (WHERE succeeded) AS succeeded_in"),
+        F.expr(f"max({run}) FILTER (WHERE succeeded) AS succeeded_in"),
         F.expr("max(answered_by) FILTER (WHERE succeeded) AS response_id"),
     )
     prices = responses.prices_by_request(restarted.rows).groupBy(*REQUEST_KEY).count()

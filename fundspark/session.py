@@ -51,6 +51,12 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """For work whose size Spark cannot see: the shuffle partitions if set, or else the cores."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen) if chosen else spark.sparkContext.defaultParallelism
+
+
 @cache
 def _folder_for_this_process() -> str:
     """Serves a local session that names no checkpoint folder, and is removed when Python ends."""

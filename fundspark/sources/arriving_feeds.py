@@ -44,7 +44,8 @@ class ArrivingFeeds:
         def lines_of(days: Sequence[dt.date]) -> DataFrame:
             return read_table(spark, folder, "feed_lines").where(F.col("feed_date").isin(days))
 
-        return cls(stream_table(spark, folder, "feed_lines").select("feed_date"), lines_of, per_batch)
+        dates = stream_table(spark, folder, "feed_lines").select("feed_date")
+        return cls(dates, lines_of, per_batch)
 
     @classmethod
     def in_text_files(
@@ -59,7 +60,8 @@ class ArrivingFeeds:
 def newest_feed_file(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the feed with the latest date among those that have arrived in `folder`."""
     names = fnmatch.filter(files.names_in(spark, folder), _DATED_NAME)
-    return _lines(spark, folder, [max(name[-_DATE_FROM_END:].removesuffix(".txt") for name in names)])
+    ending = max(name[-_DATE_FROM_END:] for name in names)
+    return _lines(spark, folder, [ending.removesuffix(".txt")])
 
 
 def _date_in(name: str) -> str:

@@ -34,7 +34,9 @@ class Buckets:
         with _table_name(spark) as name:
             writer.saveAsTable(name, "parquet", path=files.qualified(spark, path))
 
-    def read(self, spark: SparkSession, schema: str, parent: str, names: Iterable[str]) -> DataFrame:
+    def read(
+        self, spark: SparkSession, schema: str, parent: str, names: Iterable[str]
+    ) -> DataFrame:
         """The folders `names` of `parent` as one scan."""
         pattern = f"{files.qualified(spark, parent)}/{{{','.join(names)}}}"
         key = ", ".join(self.key)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.loading import changed_rows, merge_versions
 from fundspark.schemas import TableSpec
-from fundspark.session import no_rows, together
+from fundspark.session import no_rows, task_count, together
 from fundspark.sources.buckets import Buckets
 from fundspark.sources.change_log import ChangeLog, Origin
 from fundspark.sources.live_folders import LiveFolders, Record
@@ -27,7 +27,7 @@ from fundspark.sources.live_folders import LiveFolders, Record
 # Dates as `unix_date` numbers them. The calendar bounds how many there are.
 Days = Collection[int]
 
-# So many folders of one order of size are merged, so a row is copied about three times in ten years.
+# So many folders of one order of size are merged, which copies a row three times in ten years.
 _FOLDERS_PER_SIZE = 16
 _MAX_PUSHED_RANGES = 64
 _BATCHES_PER_WRITE_AND_BUCKET = 32
@@ -110,7 +110,7 @@ class DatedTable:
         self.set_up()
 
     def replace(self, rows: DataFrame) -> None:
-        """Also gives the table as many buckets as the session has shuffle partitions."""
+        """Also gives the table as many buckets as suit this session, as setting it up does."""
         self._replace(self._with_log_published(), rows)
 
     def _load(
@@ -153,19 +153,18 @@ class DatedTable:
             return self._log.draft(written, origin.run_date, number)
 
         copied, draft = together(copy_others, draft_log)
-        staying = {name: _without_days(facts, rewritten) for name, facts in folders.items()}
+        staying = {older: _without_days(its, rewritten) for older, its in folders.items()}
         notes = {"load": number, "label": origin and origin.label, "log_draft": draft}
         return self._commit(record, staying | changed | copied, **notes)
 
     def _replace(self, record: Record, rows: DataFrame) -> Record:
-        count = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-        emptied = Record(record.number, notes={"buckets": count})
+        emptied = Record(record.number, notes={"buckets": task_count(self._spark)})
         plain = rows.selectExpr(*self._spec.columns, "0L AS inserted_by")
         written = self._write(emptied, self._buckets(emptied).deal(plain), "base")
         return self._commit(emptied, dict([written]))
 
     def _merge_small_folders(self, record: Record) -> Record:
-        """Keep the folders few and mostly current. Merging goes bucket by bucket, without a shuffle."""
+        """Keep the folders few and mostly current. It goes bucket by bucket, with no shuffle."""
         while merging := _worth_merging(record.folders):
             # The grouping changes no row. It makes Spark read each bucket in one task.
             others = (f"first({name}) AS {name}" for name in self._other_columns())
@@ -211,7 +210,7 @@ class DatedTable:
         return record
 
     def _rows(self, record: Record, days: Days | None = None) -> DataFrame:
-        """Only starting rows that were never taken in, and a stopped load's batches, need merging."""
+        """Only starting rows not yet taken in, and a stopped load's batches, need merging."""
         rows = self._scan(record, _bucketed_folders(record), days)
         wanted = "true" if days is None else _is_in(self._day, days)
         if not record.number and self._initial is not None:
@@ -224,7 +223,9 @@ class DatedTable:
             rows = rows.join(changed, self._key, "left_anti").unionByName(changed, True)
         return rows
 
-    def _scan(self, record: Record, folders: dict[str, dict], days: Days | None = None) -> DataFrame:
+    def _scan(
+        self, record: Record, folders: dict[str, dict], days: Days | None = None
+    ) -> DataFrame:
         """The current rows of `folders`. Those that have none of `days` are not even listed."""
         stored_days = {day for facts in folders.values() for day in facts["days"]}
         wanted = stored_days if days is None else stored_days.intersection(days)
@@ -269,7 +270,8 @@ def on_days(column: str, days: Days) -> str:
     """
     ordered = sorted(days)
     gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
-    edges = [ordered[0], *(day for a, b in sorted(gaps) if b - a > 1 for day in (a, b)), ordered[-1]]
+    inner = (day for before, after in sorted(gaps) if after - before > 1 for day in (before, after))
+    edges = [ordered[0], *inner, ordered[-1]]
     ranges = " OR ".join(
         f"{column} >= date_from_unix_date({first}) AND {column} <= date_from_unix_date({last})"
         for first, last in zip(edges[::2], edges[1::2], strict=True)

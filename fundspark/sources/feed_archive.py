@@ -38,7 +38,7 @@ class FeedArchive:
         return files.exists(self._spark, f"{self._folder(day)}/{_LANDED_MARKER}")
 
     def land(self, lines: DataFrame, days: Sequence[dt.date] | None = None) -> list[dt.date]:
-        """Store the feeds in `lines`, or those of `days`, that are not landed yet; give their dates.
+        """Store the feeds in `lines`, or those of `days`, not landed yet; give their dates.
 
         Remains of a write that was stopped are replaced. A line feed inside a line becomes a space.
         """

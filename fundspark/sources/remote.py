@@ -102,7 +102,8 @@ class LiveHistory(HistoryService):
 
     A download that is started again skips the requests whose success it finds in `responses`. A
     stop therefore costs at most one wave, and a lost task its own share of one. After
-    `max_requests` a run stops by itself, as a daily quota may demand.
+    `max_requests` a run stops by itself, as a daily quota may demand. Each kind of `job` has its
+    own progress, so a retry in between neither uses nor ends that of a stopped refresh.
 
     With `recordings`, recorded attempts answer the requests in the service's place, unchanged and
     with their failures. That rehearses a download without calling anything.
@@ -114,11 +115,12 @@ class LiveHistory(HistoryService):
     recordings: DataFrame | None = None
     wave_size: int | None = None
     max_requests: int | None = None
+    job: str = "refresh"
 
     def download(self, requests: DataFrame) -> Download:
-        """Send the planned `requests` that have no stored success, by `priority` if they have one."""
+        """Send the `requests` that have no stored success, by `priority` if they have one."""
         earlier_waves = self.responses.wave_count()
-        successes = self.responses.unused().where("succeeded")
+        successes = self.responses.unused(self.job).where("succeeded")
         done = successes.selectExpr(*REQUEST_KEY, "true AS is_done")
         marked, counts = pin_and_measure(
             requests.join(done, REQUEST_KEY, "left"),
@@ -135,7 +137,7 @@ class LiveHistory(HistoryService):
         return self.download(plan_requests(ranges)).outcomes()
 
     def finish(self) -> None:
-        self.responses.mark_used()
+        self.responses.mark_used(self.job)
 
     def _send(self, requests: DataFrame, count: int) -> None:
         allowed = count if self.max_requests is None else min(count, self.max_requests)
@@ -167,7 +169,8 @@ class LiveHistory(HistoryService):
         traced = self.client.download(requests, HISTORY_RETRIES).selectExpr(
             "*", f"{own_id} AS response_id", f"{answered_by} AS answered_by", f"{wave} AS wave"
         )
-        self.responses.add(traced.drop("url", "position", "recorded_ids"))
+        kept = traced.drop("url", "position", "recorded_ids")
+        self.responses.add(kept.withColumn("job", F.lit(self.job)))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Every attempt at the history service, stored wave by wave before any of it is parsed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundspark.schemas import INPUT_SCHEMAS
 from fundspark.sources.batches import BatchFolder
@@ -8,14 +9,14 @@ from fundspark.sources.batches import BatchFolder
 # `answered_by` is the attempt's own id, or in a rehearsal that of the recording that answered it.
 _SCHEMA = (
     f"{INPUT_SCHEMAS['api_responses']}, query_string string, attempt int, succeeded boolean,"
-    " answered_by bigint, wave int"
+    " answered_by bigint, wave int, job string"
 )
 
 
 class ResponseLog(BatchFolder):
     """Each wave of a download is a batch, which counts only once all of it is stored.
 
-    The waves whose prices have not reached the store yet are a download's progress.
+    The waves whose prices have not reached the store yet are their job's progress.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -27,9 +28,11 @@ class ResponseLog(BatchFolder):
     def after(self, wave: int) -> DataFrame:
         return self.read(self.added_names()[wave:])
 
-    def unused(self) -> DataFrame:
-        return self.after(self._live.record().notes.get("used_waves", 0))
+    def unused(self, job: str) -> DataFrame:
+        used = self._live.record().notes.get("used_waves", {})
+        return self.after(used.get(job, 0)).where(F.col("job") == job)
 
-    def mark_used(self) -> None:
+    def mark_used(self, job: str) -> None:
         record = self._live.record()
-        self._live.commit(record, record.folders, used_waves=len(record.folders))
+        used = record.notes.get("used_waves", {}) | {job: len(record.folders)}
+        self._live.commit(record, record.folders, used_waves=used)

@@ -24,9 +24,9 @@ def stream_table(
 ) -> DataFrame:
     """The table as a stream that delivers its files as they appear.
 
-    For a job that takes rows `in_any_order`, a batch is bounded by `BATCH_BYTES`. For the others
-    it takes all waiting files, and they order its rows by their ids. `files_per_batch` bounds any
-    batch; those others then need files that were written in order.
+    For a job that takes rows `in_any_order`, a batch is bounded by `BATCH_BYTES`. The others must
+    see the dates or ids of all waiting files, and bound their own batches by those.
+    `files_per_batch` bounds a batch by its number of files instead.
     """
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:

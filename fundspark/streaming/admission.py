@@ -1,19 +1,24 @@
-"""Admitting feeds to a stream by their dates, a bounded number at a time.
+"""Admitting a backlog to a stream in the order of its contents, a bounded part at a time.
 
 Spark's file source admits files by their modification time, and can bound a batch only by cutting
 that order. A backlog that was copied in any other order would then be applied out of order. So a
-first stream reads nothing of the waiting files but their dates, and deals the new ones, oldest
+first stream reads nothing of the waiting files but their dates or ids, and deals them, oldest
 first, into numbered *tickets*. The main stream runs on the tickets, one per batch.
+
+What arrives after later rows were admitted comes next, as there is no going back.
 """
 
 import datetime as dt
+import json
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
-from itertools import batched
+from itertools import batched, pairwise
+from urllib.parse import unquote
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fundspark.operators.ordering import distinct_dates
@@ -22,28 +27,31 @@ from fundspark.sources.arriving_feeds import ArrivingFeeds
 from fundspark.streaming import runner
 from fundspark.workspace import Workspace
 
+ROWS_PER_BATCH = 1 << 30
+
 
 class Tickets:
-    """A folder of small files, numbered from 0, each of which lists the dates of one batch."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        self._path = path
-        files.make_folder(spark, path)
-
-    def issue(self, days: list[dt.date], per_ticket: int) -> None:
-        """Give a ticket to each of `days` that has none, so repeating a call does no harm."""
-        issued = sum(name.isdigit() for name in files.names_in(self._spark, self._path))
-        admitted = self._spark.read.text(self._path).selectExpr("date(value) AS day")
-        new = sorted(set(days).difference(distinct_dates(admitted, "day") if issued else ()))
-        for number, own in enumerate(batched(new, per_ticket), issued):
-            files.write_whole(self._spark, self._place(number), "\n".join(map(str, own)))
-
-    def days_on(self, number: int) -> list[dt.date]:
-        listed = files.read_text(self._spark, self._place(number))
-        return list(map(dt.date.fromisoformat, listed.split()))
-
-    def stream(self) -> DataFrame:
+    """Small JSON files, numbered from 0, each of which describes one batch of the stream `name`."""
+
+    def __init__(self, workspace: Workspace, name: str):
+        self._spark = workspace.spark
+        self._path = f"{workspace.stream_path(name)}/tickets"
+        files.make_folder(self._spark, self._path)
+
+    def count(self) -> int:
+        return sum(name.isdigit() for name in files.names_in(self._spark, self._path))
+
+    def issue(self, contents: Iterable[dict]) -> None:
+        for number, ticket in enumerate(contents, self.count()):
+            files.write_whole(self._spark, self._place(number), json.dumps(ticket))
+
+    def read(self, number: int) -> dict:
+        return json.loads(files.read_text(self._spark, self._place(number)))
+
+    def as_table(self, schema: str) -> DataFrame:
+        return self._spark.read.json(self._path, schema)
+
+    def as_stream(self) -> DataFrame:
         return self._spark.readStream.option("maxFilesPerTrigger", 1).text(self._path)
 
     def _place(self, number: int) -> str:
@@ -57,24 +65,89 @@ def start_in_feed_order(
     apply_feeds: Callable[[DataFrame, list[dt.date]], None],
     poll_every: str | None,
 ) -> StreamingQuery:
-    """As `runner.start`, passing each batch's lines with their dates. A date is passed once.
+    """As `runner.start`, passing each batch's lines with their dates. A date is passed once."""
+    tickets = Tickets(workspace, name)
+
+    def admit(dates: DataFrame, _batch_id: int) -> None:
+        new = set(distinct_dates(dates, "feed_date"))
+        if tickets.count():
+            admitted = tickets.as_table("days array<date>").selectExpr("explode(days) AS day")
+            new -= set(distinct_dates(admitted, "day"))
+        tickets.issue({"days": days} for days in batched(map(str, sorted(new)), feeds.per_batch))
+
+    def apply_ticket(ticket: dict, _batch_id: int) -> None:
+        days = list(map(dt.date.fromisoformat, ticket["days"]))
+        apply_feeds(feeds.lines_of(days), days)
+
+    return _start_both(workspace, name, feeds.dates, admit, apply_ticket, poll_every)
+
+
+def start_in_id_order(
+    workspace: Workspace,
+    name: str,
+    rows: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    poll_every: str | None,
+    rows_per_batch: int = ROWS_PER_BATCH,
+) -> StreamingQuery:
+    """As `runner.start`, for a plain stream of Parquet files whose first column is a unique id.
 
-    A feed that arrives after later ones were admitted comes next, as there is no going back.
+    Each batch is a range of ids with about `rows_per_batch` rows at most.
     """
-    tickets = Tickets(workspace.spark, f"{workspace.stream_path(name)}/tickets")
+    tickets, row_id = Tickets(workspace, name), F.col(rows.columns[0])
 
-    def admit(dates: DataFrame, _batch_id: int) -> None:
-        tickets.issue(distinct_dates(dates, "feed_date"), feeds.per_batch)
+    def admit(ids: DataFrame, batch_id: int) -> None:
+        last = tickets.read(issued - 1) if (issued := tickets.count()) else {}
+        if last.get("admitted_in") == batch_id:
+            ids = ids.where(F.col("id") > last["ids"][1])
+        tickets.issue(part | {"admitted_in": batch_id} for part in _id_ranges(ids, rows_per_batch))
+
+    def apply_ticket(ticket: dict, batch_id: int) -> None:
+        named = workspace.spark.read.schema(rows.schema).parquet(*ticket["files"])
+        apply_batch(named.where(row_id.between(*ticket["ids"])), batch_id)
+
+    arrivals = rows.select(row_id.alias("id"), "_metadata.file_path")
+    return _start_both(workspace, name, arrivals, admit, apply_ticket, poll_every)
+
+
+def _id_ranges(ids: DataFrame, size: int) -> list[dict]:
+    """Even ranges of `ids` with the `files` that each needs. One row per file is collected."""
+    spans = ids.groupBy("file_path").agg(F.min("id"), F.max("id"), F.count("*")).collect()
+    if not spans:
+        return []
+    _, firsts, lasts, counts = zip(*spans)
+    parts = -(-sum(counts) // size)
+    shares = [part / parts for part in range(1, parts)]
+    cuts = ids.agg(F.percentile_approx("id", shares, 100 * parts)).first()[0] if shares else []
+
+    def needed(after: int, end: int) -> list[str]:
+        return [unquote(path) for path, first, last, _ in spans if first <= end and last > after]
 
-    def apply_ticket(_ticket: DataFrame, batch_id: int) -> None:
+    ranges = pairwise(sorted({min(firsts) - 1, *cuts, max(lasts)}))
+    return [{"ids": [after + 1, end], "files": needed(after, end)} for after, end in ranges]
+
+
+def _start_both(
+    workspace: Workspace,
+    name: str,
+    arrivals: DataFrame,
+    admit: Callable[[DataFrame, int], None],
+    apply_ticket: Callable[[dict, int], None],
+    poll_every: str | None,
+) -> StreamingQuery:
+    """Returns the main stream. While both keep running, each stops when the other does."""
+    tickets = Tickets(workspace, name)
+
+    def apply_next(_ticket: DataFrame, batch_id: int) -> None:
         # Tickets of one instant may reach Spark in any order, so a batch goes by its own number.
-        days = tickets.days_on(batch_id)
-        apply_feeds(feeds.lines_of(days), days)
+        apply_ticket(tickets.read(batch_id), batch_id)
 
-    admission = runner.start(workspace, f"{name}/admission", feeds.dates, admit, poll_every)
+    admission = runner.start(
+        workspace, f"{name}/admission", arrivals, admit, poll_every, writes_tables=False
+    )
     if not poll_every:
         admission.awaitTermination()
-    main = runner.start(workspace, name, tickets.stream(), apply_ticket, poll_every)
+    main = runner.start(workspace, name, tickets.as_stream(), apply_next, poll_every)
     if poll_every:
         for pair in ((main, admission), (admission, main)):
             threading.Thread(target=_stop_with, args=pair, daemon=True).start()

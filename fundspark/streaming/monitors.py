@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fundspark.operators import lateness, responses
 from fundspark.schemas import TableSpec, typed
 from fundspark.streaming import runner
+from fundspark.streaming.admission import ROWS_PER_BATCH, start_in_id_order
 from fundspark.workspace import Workspace
 
 LATE_PRICES = TableSpec(
@@ -27,7 +28,10 @@ FETCH_HEALTH = TableSpec(
 
 
 def start_late_prices(
-    workspace: Workspace, deliveries: DataFrame, poll_every: str | None = None
+    workspace: Workspace,
+    deliveries: DataFrame,
+    poll_every: str | None = None,
+    rows_per_batch: int = ROWS_PER_BATCH,
 ) -> StreamingQuery:
     """Count in the `LATE_PRICES` table how each scheme's prices arrive, batches in id order.
 
@@ -39,7 +43,9 @@ def start_late_prices(
     def count_batch(batch: DataFrame, batch_id: int) -> None:
         table.upsert(lateness.update_totals(table.read(), batch), label=f"batch-{batch_id}")
 
-    return runner.start(workspace, LATE_PRICES.name, deliveries, count_batch, poll_every)
+    return start_in_id_order(
+        workspace, LATE_PRICES.name, deliveries, count_batch, poll_every, rows_per_batch
+    )
 
 
 def start_fetch_health(

@@ -57,7 +57,8 @@ def start_returns_refresh(
         if seen.is_fragmented():
             fold_deliveries(seen)
         dated = prices.withColumn("month", F.trunc("nav_date", "month"))
-        seen.add(dated.hint("rebalance", "month").sortWithinPartitions("month").drop("month"), label)
+        by_month = dated.hint("rebalance", "month").sortWithinPartitions("month").drop("month")
+        seen.add(by_month, label)
 
     def apply_prices(batch: DataFrame, batch_id: int) -> None:
         # One evaluation commits the state. The stream's own session has adaptive execution off.

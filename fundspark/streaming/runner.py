@@ -16,17 +16,20 @@ def start(
     apply_batch: Callable[[DataFrame, int], None],
     poll_every: str | None,
     output_mode: str = "append",
+    writes_tables: bool = True,
 ) -> StreamingQuery:
     """Pass each batch of `stream` to `apply_batch`, resuming where the stream `name` left off.
 
     With `poll_every`, like "1 minute", the stream keeps running; without, it ends once it has
     caught up. A batch that was stopped is passed again, so `apply_batch` must be repeatable.
+    Between batches, a stream that `writes_tables` removes the folders that it has outgrown.
     """
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with pin_scope(workspace.spark):
             apply_batch(batch, batch_id)
-        workspace.tidy()
+        if writes_tables:
+            workspace.tidy()
 
     trigger = {"processingTime": poll_every} if poll_every else {"availableNow": True}
     return (

@@ -80,7 +80,8 @@ def test_open_ranges_equal_a_replay_day_by_day(spark, as_if_large):
         code, first = str(draw.choice([0, draw.randrange(300)])), draw.randrange(400)
         last = first + draw.choice([-3, -1, 0, 0, 1, 2, 7, 8, 63, 64, draw.randrange(2000)])
         succeeded = draw.random() < 0.5
-        rows.append((code, start + dt.timedelta(first), start + dt.timedelta(last), turn, +succeeded))
+        dates = (start + dt.timedelta(offset) for offset in (first, last))
+        rows.append((code, *dates, turn, int(succeeded)))
         is_open |= {(code, offset): not succeeded for offset in range(first, last + 1)}
     days = sorted(key for key, still in is_open.items() if still)
     firsts = [(code, n) for code, n in days if not is_open.get((code, n - 1))]
@@ -142,13 +143,15 @@ def test_a_retry_that_stops_before_its_prices_are_stored_closes_nothing(spark, w
 
 def test_a_restart_sends_only_what_has_not_succeeded(workspace, service, plan):
     service.reset(down={f"3@{STARTS[1]}": 503})
+    limited = service.history(wave_size=3, max_requests=4)
     with pytest.raises(DownloadStopped, match="4 of 9"):
-        refresh.download_history(workspace, plan, service.history(wave_size=3, max_requests=4), MONDAY)
+        refresh.download_history(workspace, plan, limited, MONDAY)
     succeeded = {f"3@{STARTS[0]}", f"3@{STARTS[2]}", f"1@{STARTS[0]}"}
     assert service.calls() == dict.fromkeys(succeeded, 1) | {f"3@{STARTS[1]}": 3}
     assert workspace.responses.wave_count() == 2 and workspace.store.series().isEmpty()
 
     service.reset()
+    service.history(job="retry").finish()
     restarted = refresh.download_history(workspace, plan, service.history(wave_size=4), MONDAY)
     planned = {f"{code}@{start}" for code in "123" for start in STARTS}
     assert service.calls() == dict.fromkeys(planned - succeeded, 1)

@@ -270,7 +270,8 @@ def test_flawed_files_are_quarantined_whole(spark, workspace, tmp_path):
 def test_a_parquet_list_is_read_by_column_name_and_saved_as_one(spark, tmp_path):
     deliver(tmp_path, "feed_lines", [(1, "2026-06-01", "7;B;-;b;1;-")])
     path = str(tmp_path / "master_list.parquet")
-    frame(spark, "note string, isin string", [("x", "B"), ("y", "A")]).coalesce(1).write.parquet(path)
+    listed = frame(spark, "note string, isin string", [("x", "B"), ("y", "A")])
+    listed.coalesce(1).write.parquet(path)
     completed = queries.feeds.master_code_backfill(spark, str(tmp_path))
     assert values(completed) == [(1, "B", "7", None, "filled"), (2, "A", None, None, "unresolved")]
     csv_files.write_master(completed, path, ["row_id"])

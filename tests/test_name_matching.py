@@ -44,7 +44,8 @@ def test_short_and_long_names_equal_brute_force(spark, threshold):
 
 
 def test_case_order_and_punctuation_do_not_matter_but_marks_do(spark):
-    schemes = [("9", "Élan Gilt - Plan 7"), ("10", "PLAN 7 (GILT) ÉLAN plan"), ("5", "किताब"), ("6", "-")]
+    schemes = [("9", "Élan Gilt - Plan 7"), ("10", "PLAN 7 (GILT) ÉLAN plan")]
+    schemes += [("5", "किताब"), ("6", "-")]
     names = ["7,plan/gilt élan", "Elan Gilt Plan 7", "किताब", "क त ब", "-", "", None]
     found = values(match(spark, names, schemes), "number", "suggested_code", "tied_codes")
     assert [row[1:] for row in found] == [("10", 2), (None, 0), ("5", 1), *[(None, 0)] * 4]

@@ -214,7 +214,7 @@ def test_a_corrected_report_of_the_same_day_is_logged_as_a_later_load(seeded):
 
 
 def test_200_daily_loads_leave_few_folders_and_little_else(spark, workspace):
-    """Each load also sends a closed fund's old price again, and every tenth corrects yesterday's."""
+    """Each load also sends an old price again, and every tenth corrects one of yesterday's."""
     table = workspace.table(PRICES)
     with configured(spark, {"spark.sql.shuffle.partitions": "1"}):
         table.replace(grid(spark, 20, range(1)))
@@ -251,6 +251,15 @@ def test_folders_of_other_runs_are_listed_and_never_removed(spark, workspace, mo
     assert all(Path(path).is_dir() for path in listed)
 
 
+def test_a_rewrite_changes_the_buckets_and_no_price(spark, workspace):
+    workspace.table(PRICES).replace(grid(spark, 9, range(9)))
+    with configured(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert cli.main(["compact", "--price-table", "--root", workspace.root]) == 0
+    workspace.table(PRICES).upsert(grid(spark, 9, range(9)))
+    assert len(workspace.table(PRICES).read().inputFiles()) == 3
+    assert values(workspace.table(PRICES).read()) == values(grid(spark, 9, range(9)))
+
+
 def test_a_stop_while_the_record_is_replaced_leaves_the_one_before(spark, tmp_path):
     table = BatchFolder(spark, str(tmp_path), "id bigint")
     for number in (1, 2, 3):

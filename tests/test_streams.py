@@ -13,12 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from fundspark.functions.horizons import HORIZONS
+from fundspark.operators import lateness
 from fundspark.operators import returns as figures
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import SERIES_KEY
 from fundspark.queries import sql
 from fundspark.queries.inputs import Inputs
-from fundspark.sources import batches
+from fundspark.sources import batches, files
 from fundspark.sources.arriving_feeds import FEEDS_PER_BATCH, ArrivingFeeds
 from fundspark.sources.database import ParquetTable
 from fundspark.sources.price_store import PriceStore
@@ -206,7 +207,7 @@ def test_one_more_day_for_many_schemes_reads_few_months(spark, workspace, tmp_pa
 
 
 def test_a_batch_writes_only_its_own_funds_and_spark_keeps_the_outlines(spark, workspace, tmp_path):
-    """Fund "both" is listed under scheme 1 and then under 2, which speaks for it once it has prices."""
+    """Fund "both" is listed under scheme 1 and then 2, which speaks for it once it has prices."""
     listed = [(code, f"fund {code}", str(code)) for code in range(40)]
     entries = frame(spark, "master_list", [*listed, (50, "both", "1"), (51, "both", "2")])
     table = workspace.table(returns.LIVE_RETURNS)
@@ -230,13 +231,18 @@ def test_a_batch_writes_only_its_own_funds_and_spark_keeps_the_outlines(spark, w
     assert outline == ["1969-12-31", "2026-05-04", "2026-05-26"]
 
 
-def test_late_prices(inputs, arriving, expected):
-    workspace = inputs.workspace
-    prices = arriving(
-        "price_history", lambda row: bisect([-470, -400, 0], row["arrival_id"] // 10**15)
-    )
-    stop_and_resume(lambda: monitors.start_late_prices(workspace, prices), ParquetTable, "upsert")
+def test_late_prices_from_files_that_are_in_no_order(inputs, expected):
+    workspace, prices = inputs.workspace, inputs.stream("price_history")
+
+    def start():
+        return monitors.start_late_prices(workspace, prices, rows_per_batch=500)
+
+    with failing(files, "write_whole", after_calls=2):
+        start()
+    with mock.patch.object(lateness, "update_totals", wraps=lateness.update_totals) as spy:
+        stop_and_resume(start, ParquetTable, "upsert")
     assert_same_table(workspace.table(monitors.LATE_PRICES).read(), expected("stream_late_prices"))
+    assert max(call.args[1].count() for call in spy.call_args_list) <= 1.02 * 500
 
 
 def test_fetch_health(inputs, arriving, expected):
