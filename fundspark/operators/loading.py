@@ -214,22 +214,35 @@ def last_valid_uploads(judged: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def changed_rows(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
-    """The `rows` that an upsert into `stored` would not leave as they are, as it would store them.
+def upserted_rows(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """`stored` after an upsert of `rows`, each updated column with its `old_` value beside it.
 
-    `change` is "inserted" or "corrected", and each updated column has its `old_` value beside it.
-    Further columns of either side are kept.
+    `change` is "inserted", "corrected", "confirmed" for equal values, or null for a row that was
+    not offered. Further columns of either side are kept.
     """
+    return _compared(rows, stored, spec, "full")
+
+
+def changed_rows(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+    """The inserted and corrected ones of `upserted_rows`."""
+    return _compared(rows, stored, spec, "left").where("change != 'confirmed'")
+
+
+def _compared(rows: DataFrame, stored: DataFrame, spec: TableSpec, how: str) -> DataFrame:
     others = [name for name in spec.columns if name not in spec.key]
     old = stored.withColumnsRenamed({name: f"old_{name}" for name in others})
     is_equal = " AND ".join(f"{name} <=> old_{name}" for name in spec.updated)
-    first_values = {name: f"if(is_stored, old_{name}, {name})" for name in spec.insert_only}
-    computed = first_values | {"change": "if(is_stored, 'corrected', 'inserted')"}
+    computed = {
+        **{name: f"if(is_stored, old_{name}, {name})" for name in spec.insert_only},
+        **{name: f"if(is_offered, {name}, old_{name})" for name in spec.updated},
+        "change": f"""CASE WHEN is_offered IS NULL THEN NULL WHEN is_stored IS NULL THEN 'inserted'
+                           WHEN {is_equal} THEN 'confirmed' ELSE 'corrected' END""",
+    }
     return (
-        rows.join(old.withColumn("is_stored", F.lit(True)), list(spec.key), "left")
-        .where(f"is_stored IS NULL OR NOT ({is_equal})")
+        rows.selectExpr("*", "true AS is_offered")
+        .join(old.selectExpr("*", "true AS is_stored"), list(spec.key), how)
         .withColumns({name: F.expr(value) for name, value in computed.items()})
-        .drop("is_stored", *(f"old_{name}" for name in spec.insert_only))
+        .drop("is_offered", "is_stored", *(f"old_{name}" for name in spec.insert_only))
     )
 
 

@@ -19,7 +19,7 @@ from fundspark.schemas import PRICES, TableSpec
 from fundspark.session import pin, pin_and_measure, together
 from fundspark.sources.change_log import Origin
 from fundspark.sources.database import Database
-from fundspark.sources.dated_table import Days
+from fundspark.sources.dated_table import Days, Extent
 from fundspark.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def _stamped(rows: DataFrame, columns: tuple[str, ...], run_time: dt.datetime) -
 def _upsert_prices(database: Database, load: _Load, run_time: dt.datetime) -> None:
     """Insert new prices; on a stored ISIN and date only the price changes, not its timestamps."""
     prices = _stamped(loading.report_prices(load.rows), _PRICE_STAMPS, run_time)
-    database.prices.upsert(prices, days=load.days, origin=load.origin)
+    database.prices.upsert(prices, extent=Extent(load.days), origin=load.origin)
 
 
 def upsert_returns(
@@ -114,17 +114,21 @@ def sync_daily(
     """
     validated, loads, done = _prepare(workspace, reports, one_by_one)
     judged, database, totals = validated.rows, workspace.database, {}
+    # The counts compare with the returns as they were, which files still show after a change.
+    stats = loading.report_load_stats(judged, database.returns.read()).drop("run_date")
 
     def count() -> None:
-        stats = loading.report_load_stats(judged, database.returns.read()).drop("run_date")
         totals.update({name: sum(each) for name, each in stats.toArrow().to_pydict().items()})
 
     for turn, load in enumerate(loads):
-        # The counts compare with the returns as they were, so they come before any change to those.
         steps = [] if turn else [count]
         steps += [partial(_upsert_prices, database, load, run_time)] if turn >= done else []
-        together(*steps)
-        upsert_returns(database, loading.report_returns(load.rows), run_time)
+        returns = partial(upsert_returns, database, loading.report_returns(load.rows), run_time)
+        if database.side_by_side:
+            together(*steps, returns)
+        else:
+            together(*steps)
+            returns()
         if one_by_one:
             workspace.tidy()
     log.info("daily load: %s", totals)
@@ -169,7 +173,8 @@ def sync_history(
     def offer() -> tuple[DataFrame, dict]:
         joined = loading.offered_blocks(entries, workspace.store.deliveries(), funds)
         starts = "collect_set(if(reason IS NULL, unix_date(block_start), NULL))"
-        return pin_and_measure(joined, starts=F.expr(starts))
+        size = "coalesce(sum(if(reason IS NULL, size(array_compact(nav)), 0)), 0)"
+        return pin_and_measure(joined, starts=F.expr(starts), size=F.expr(size))
 
     blocks, found = together(offer, *([] if clear else [table.set_up]))[0]
     days = {start + offset for start in found["starts"] for offset in range(day_blocks.DAYS)}
@@ -182,7 +187,8 @@ def sync_history(
         counted = offers.observe(tallies, *loading.offer_tallies())
         return _record_unloadable(workspace, entries, counted, priced=blocks) | tallies.get
 
-    counts = together(account, *([] if clear else [partial(table.upsert, stamped, days=days)]))[0]
+    upsert = partial(table.upsert, stamped, extent=Extent(days, found["size"]))
+    counts = together(account, *([] if clear else [upsert]))[0]
     if not counts["prices_upserted"]:
         log.warning("no price is valid, so the price table keeps its rows")
         return JobResult(prices, counts, published=False)

@@ -10,7 +10,7 @@ from fundspark.operators.loading import merge_versions
 from fundspark.schemas import FUNDS, PRICES, RETURNS, TableSpec
 from fundspark.sources.batches import BatchFolder
 from fundspark.sources.change_log import Origin
-from fundspark.sources.dated_table import Days
+from fundspark.sources.dated_table import Extent
 
 
 class Table(Protocol):
@@ -42,10 +42,10 @@ class PriceTable(Table, Protocol):
         self,
         rows: DataFrame,
         clear: DataFrame | None = None,
-        days: Days | None = None,
+        extent: Extent | None = None,
         origin: Origin | None = None,
     ) -> None:
-        """As `Table.upsert`. A caller who knows `days` that cover the rows saves a pass over them.
+        """As `Table.upsert`. A caller who knows the rows' `extent` saves a pass over them.
 
         With an `origin`, a table that keeps a change log records there what the upsert changed.
         """
@@ -62,9 +62,13 @@ class PriceTable(Table, Protocol):
 
 @dataclass(frozen=True)
 class Database:
-    """The registry of funds and the tables that refer to it, each opened when it is needed."""
+    """The registry of funds and the tables that refer to it, each opened when it is needed.
+
+    Tables may be loaded `side_by_side` unless they share locks, as a relational database's do.
+    """
 
     open_table: Callable[[TableSpec], Table]
+    side_by_side: bool = False
 
     @property
     def funds(self) -> Table:

@@ -5,11 +5,15 @@ ones of their dates, which a pushed filter finds and the buckets keep from being
 corrected rows are appended as a folder, and rows that equal the stored ones are not written at all.
 Only a date with a correction has its other rows copied, so that its older copy can be passed over.
 Reading is thus one scan, without a join or a shuffle.
+
+A load that at least doubles the table copies the rows of its dates in the same pass, since most of
+what it writes is then new anyway.
 """
 
 import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator
+from dataclasses import dataclass
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
@@ -17,8 +21,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fundspark.operators.loading import changed_rows, merge_versions
-from fundspark.schemas import TableSpec
+from fundspark.operators.loading import changed_rows, merge_versions, upserted_rows
+from fundspark.schemas import TableSpec, typed
 from fundspark.session import no_rows, task_count, together
 from fundspark.sources.buckets import Buckets
 from fundspark.sources.change_log import ChangeLog, Origin
@@ -29,9 +33,20 @@ Days = Collection[int]
 
 # So many folders of one order of size are merged, which copies a row three times in ten years.
 _FOLDERS_PER_SIZE = 16
-_MAX_PUSHED_RANGES = 64
+_MAX_PUSHED_RANGES = 32
 _BATCHES_PER_WRITE_AND_BUCKET = 32
 
+# The loads that inserted a row and that last wrote it as one of their own.
+_MARKS = ("inserted_by", "offered_by")
+
+
+@dataclass(frozen=True)
+class Extent:
+    """What is known of some rows: `days` that cover them, and about how many they are at least."""
+
+    days: Days
+    rows: int = 0
+
 
 class DatedTable:
     """A `PriceTable` in files. Keys must not be null.
@@ -57,8 +72,9 @@ class DatedTable:
         self._initial = initial
         self._log = log
         self._key = sorted(spec.key, key=lambda column: column != spec.dated_by)
+        self._values = [name for name in spec.columns if name not in spec.key]
         self._day = f"unix_date({spec.dated_by})"
-        self._schema = f"{spec.schema}, inserted_by bigint, written_by bigint"
+        self._schema = f"{spec.schema}, {typed('bigint', (*_MARKS, 'written_by'))}"
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The table's rows, or those of some `days`."""
@@ -70,12 +86,13 @@ class DatedTable:
         It is "inserted", "updated" (even with equal values) or "untouched".
         """
         record = self._live.record()
-        action = f"""CASE WHEN offered IS NULL THEN 'untouched'
-                          WHEN inserted_by = {record.notes.get("load", -1)} THEN 'inserted'
-                          ELSE 'updated' END AS action"""
-        marks = offered.selectExpr(*self._key, "true AS offered")
-        marked = self._rows(record).join(marks, self._key, "left")
-        return marked.selectExpr(*self._spec.columns, action)
+        rows, load = self._rows(record), record.notes.get("load", 0)
+        if not record.notes.get("wrote_all_offers"):
+            marks = offered.selectExpr(*self._key, f"{load} AS offered_by")
+            rows = rows.drop("offered_by").join(marks, self._key, "left")
+        action = f"""CASE {load} WHEN inserted_by THEN 'inserted' WHEN offered_by THEN 'updated'
+                     ELSE 'untouched' END AS action"""
+        return rows.selectExpr(*self._spec.columns, action)
 
     def last_label(self) -> str | None:
         return self._live.record().notes.get("label")
@@ -93,10 +110,10 @@ class DatedTable:
         self,
         rows: DataFrame,
         clear: DataFrame | None = None,
-        days: Days | None = None,
+        extent: Extent | None = None,
         origin: Origin | None = None,
     ) -> None:
-        self._load(self.set_up(), rows, clear, days, origin)
+        self._load(self.set_up(), rows, clear, extent, origin)
         self._merge_small_folders(self._with_log_published())
 
     def upsert_batches(self, rows: DataFrame, batch_count: int) -> Iterator[int]:
@@ -118,31 +135,33 @@ class DatedTable:
         record: Record,
         rows: DataFrame,
         clear: DataFrame | None = None,
-        days: Days | None = None,
+        extent: Extent | None = None,
         origin: Origin | None = None,
     ) -> Record:
         number, folders = record.number + 1, _bucketed_folders(record)
-        rewritten = set() if clear is None else self._days_in(clear)
-        days = rewritten.union(self._days_in(rows) if days is None else days)
+        extent = extent or self._extent_of(rows)
+        rewritten = set() if clear is None else set(self._extent_of(clear).days)
+        doubles = extent.rows > 2 * sum(facts["rows"] for facts in folders.values())
 
-        def stored(wanted: Days) -> DataFrame:
-            found = self._scan(record, folders, wanted).hint("merge")
+        def stored(days: Days) -> DataFrame:
+            found = self._scan(record, folders, days).hint("merge")
             return found if clear is None else found.join(clear, self._key, "left_anti")
 
-        compared = changed_rows(self._buckets(record).deal(rows), stored(days), self._spec)
-        name, facts = self._write(
-            record,
-            compared.fillna(number, "inserted_by"),
-            "changed",
-            f"collect_set(if(change = 'corrected', {self._day}, NULL)) AS corrected",
+        compared = (upserted_rows if doubles else changed_rows)(
+            self._buckets(record).deal(rows), stored(rewritten.union(extent.days)), self._spec
         )
-        rewritten.update(facts.pop("corrected"))
-        changed = {name: facts}
+        marks = {
+            "inserted_by": F.expr(f"if(change = 'inserted', {number}, inserted_by)"),
+            "offered_by": F.expr(f"if(change IS NULL, offered_by, {number})"),
+        }
+        replaced = f"collect_set(if(change = 'inserted', NULL, {self._day})) AS replaced"
+        name, facts = self._write(record, compared.withColumns(marks), "changed", replaced)
+        rewritten.update(facts.pop("replaced"))
 
         def copy_others() -> dict[str, dict]:
-            if not rewritten:
+            if doubles or not rewritten:
                 return {}
-            replacing = self._scan(record, changed, rewritten)
+            replacing = self._scan(record, {name: facts}, rewritten)
             others = stored(rewritten).join(replacing, self._key, "left_anti")
             return dict([self._write(record, others, "copied")])
 
@@ -150,24 +169,31 @@ class DatedTable:
             if not (self._log and origin and facts["rows"]):
                 return None
             written = self._spark.read.schema(compared.schema).parquet(self._live.path_of(name))
-            return self._log.draft(written, origin.run_date, number)
+            return self._log.draft(written.where("change != 'confirmed'"), origin.run_date, number)
 
         copied, draft = together(copy_others, draft_log)
         staying = {older: _without_days(its, rewritten) for older, its in folders.items()}
-        notes = {"load": number, "label": origin and origin.label, "log_draft": draft}
-        return self._commit(record, staying | changed | copied, **notes)
+        return self._commit(
+            record,
+            staying | {name: facts} | copied,
+            load=number,
+            wrote_all_offers=doubles,
+            label=origin and origin.label,
+            log_draft=draft,
+        )
 
     def _replace(self, record: Record, rows: DataFrame) -> Record:
         emptied = Record(record.number, notes={"buckets": task_count(self._spark)})
-        plain = rows.selectExpr(*self._spec.columns, "0L AS inserted_by")
-        written = self._write(emptied, self._buckets(emptied).deal(plain), "base")
-        return self._commit(emptied, dict([written]))
+        plain = rows.select(*self._spec.columns)
+        # The writer's own sort starts with the bucket, which leaves it no prefix to go by.
+        in_order = self._buckets(emptied).deal(plain).sortWithinPartitions(*self._key)
+        return self._commit(emptied, dict([self._write(emptied, in_order, "base")]))
 
     def _merge_small_folders(self, record: Record) -> Record:
         """Keep the folders few and mostly current. It goes bucket by bucket, with no shuffle."""
         while merging := _worth_merging(record.folders):
             # The grouping changes no row. It makes Spark read each bucket in one task.
-            others = (f"first({name}) AS {name}" for name in self._other_columns())
+            others = (f"first({name}) AS {name}" for name in (*self._values, *_MARKS))
             rows = self._scan(record, merging).groupBy(*self._key).agg(*map(F.expr, others))
             staying = {name: facts for name, facts in record.folders.items() if name not in merging}
             record = self._commit(record, staying | dict([self._write(record, rows, "merged")]))
@@ -215,9 +241,9 @@ class DatedTable:
         wanted = "true" if days is None else _is_in(self._day, days)
         if not record.number and self._initial is not None:
             id_column = self._initial.columns[0]
-            last = (f"max_by({name}, {id_column}) AS {name}" for name in self._other_columns())
-            starting = self._initial.where(wanted).selectExpr("*", "0L AS inserted_by")
-            rows = starting.groupBy(*self._key).agg(*map(F.expr, last))
+            last = (f"max_by({name}, {id_column}) AS {name}" for name in self._values)
+            starting = self._initial.where(wanted).groupBy(*self._key).agg(*map(F.expr, last))
+            rows = rows.unionByName(starting, allowMissingColumns=True)
         if _batch_folders(record):
             changed = changed_rows(self._committed_batches(record).where(wanted), rows, self._spec)
             rows = rows.join(changed, self._key, "left_anti").unionByName(changed, True)
@@ -256,11 +282,8 @@ class DatedTable:
     def _buckets(self, record: Record) -> Buckets:
         return Buckets(record.notes["buckets"], self._key)
 
-    def _days_in(self, rows: DataFrame) -> set[int]:
-        return set(rows.agg(F.collect_set(F.expr(self._day))).first()[0])
-
-    def _other_columns(self) -> list[str]:
-        return [name for name in (*self._spec.columns, "inserted_by") if name not in self._key]
+    def _extent_of(self, rows: DataFrame) -> Extent:
+        return Extent(*rows.selectExpr(f"collect_set({self._day})", "count(*)").first())
 
 
 def on_days(column: str, days: Days) -> str:
@@ -280,7 +303,8 @@ def on_days(column: str, days: Days) -> str:
 
 
 def _is_in(value: str, numbers: Collection[int]) -> str:
-    return f"{value} IN ({', '.join(map(str, numbers))})" if numbers else "false"
+    """Compared as bigints, since ints become a `switch` so long that the JVM never compiles it."""
+    return f"{value} + 0L IN ({', '.join(f'{n}L' for n in numbers)})" if numbers else "false"
 
 
 def _bucketed_folders(record: Record) -> dict[str, dict]:

@@ -50,7 +50,7 @@ class Workspace:
         self.feeds = FeedArchive(spark, f"{self.root}/feeds")
         self.responses = ResponseLog(spark, f"{self.root}/responses")
         self.price_changes = ChangeLog(spark, f"{self.root}/price_changes", PRICE_CHANGES)
-        self.database = database or Database(self.table)
+        self.database = database or Database(self.table, side_by_side=True)
         self._seed = seed
 
     @classmethod

@@ -120,6 +120,23 @@ def test_stored_prices_are_never_shuffled(spark, workspace, written_plans, as_if
     assert spark.catalog.listTables() == []
 
 
+@pytest.mark.parametrize(("said_rows", "passes"), [(0, 2), (100, 1)])
+def test_a_load_that_doubles_the_table_gives_the_same_in_one_pass(
+    spark, workspace, written_plans, said_rows, passes
+):
+    table, offered = workspace.table(PRICES), grid(spark, 2, range(2, 52), nav="id % 2")
+    table.replace(grid(spark, 3, range(4)))
+    table.upsert(offered, extent=dated_table.Extent(range(2, 52), said_rows))
+    assert [plan.count("Exchange") for plan in written_plans[1:]] == [1, 0][:passes]
+    assert values(table.read_with_actions(offered).groupBy("action", "nav").count()) == [
+        ("inserted", 0.0, 48),
+        ("inserted", 1.0, 48),
+        ("untouched", 1.0, 8),
+        ("updated", 0.0, 2),
+        ("updated", 1.0, 2),
+    ]
+
+
 def test_a_historical_load_reads_the_store_once_and_writes_only_news(spark, seeded, written_plans):
     workspace, _ = seeded
     workspace.store.replace(frame(spark, "price_history", [(1, "1", d, 5.0) for d in (D1, D2, D3)]))
@@ -221,7 +238,8 @@ def test_200_daily_loads_leave_few_folders_and_little_else(spark, workspace):
     for today in range(1, 201):
         earlier = today - 1 if today % 10 == 0 else 0
         resent = grid(spark, 1, range(earlier, earlier + 1), nav="2" if earlier else "1")
-        table.upsert(grid(spark, 20, range(today, today + 1)).union(resent), days=[today, earlier])
+        sent = grid(spark, 20, range(today, today + 1)).union(resent)
+        table.upsert(sent, extent=dated_table.Extent([today, earlier]))
         workspace.tidy()
 
     assert len(list(folder_of(workspace).glob("0*"))) <= 32
