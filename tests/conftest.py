@@ -1,13 +1,25 @@
 import os
+from collections import Counter
 
 import pytest
 
 from fundspark.session import CHECKPOINT_SETTING, build_session
 from fundspark.workspace import Workspace
-from tests import awkward_tables
+from tests import awkward_tables, processes
 from tests.support import configured
 
 
+def pytest_runtestloop(session):
+    """Modules share $TEST_PROCESSES processes, by default one per two cores and at most four."""
+    modules = [path for path, _ in Counter(test.path for test in session.items).most_common()]
+    count = min(int(os.environ.get("TEST_PROCESSES", min(os.cpu_count() // 2, 4))), len(modules))
+    options = session.config.option
+    if count < 2 or session.testsfailed or options.collectonly or options.usepdb:
+        return None
+    processes.run_modules(session, modules, count)
+    return True
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -22,6 +34,7 @@ def spark(tmp_path_factory):
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
             ),
             "spark.driver.memory": "4g",
+            "spark.sql.ui.explainMode": "simple",
             # Compiling a plan takes longer than running it on a few rows.
             "spark.sql.codegen.wholeStage": "false",
             "spark.sql.codegen.factoryMode": "NO_CODEGEN",
