@@ -230,6 +230,10 @@ def sync_database(call: Invocation) -> JobResult:
         return sync.sync_history(workspace, call.entries(), call.run_time, options.clear)
     if options.clear or options.in_batches:
         raise JobStopped("--clear and --in-batches need --historical")
+    if options.since:
+        archived = csv_files.read_archive(call.spark, workspace.archive_path, options.since)
+        reports = archived.withColumnRenamed("position", "row_id")
+        return sync.sync_daily(workspace, reports, call.run_time, one_by_one=True)
     path = options.report or workspace.report_path
     current = csv_files.read_report(call.spark, path, call.run_date)
     return sync.sync_daily(workspace, current, call.run_time)
@@ -365,6 +369,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("month-ends", month_ends)
     add = command("sync", sync_database)
     add("--report", help="the report to load, if not the workspace's current one")
+    add("--since", type=dt.date.fromisoformat, help="load the archived reports from then, in turn")
     add("--historical", action="store_true", help="load all stored prices instead")
     add("--clear", action="store_true", help="with --historical: replace the price table")
     add("--in-batches", action="store_true", help="with --historical: commit batch by batch")

@@ -37,12 +37,15 @@ def store_prices(
     run_date: dt.date | None = None,
     label: str | None = None,
 ) -> JobResult:
-    """Add the prices of a fetch to the store, and its outcomes to the open ranges."""
-    tally = Observation()
+    """Add the prices of a fetch to the store, and its outcomes to the open ranges.
+
+    Prices with a `label` may have been written before, and so are not counted.
+    """
+    tally = None if label else Observation()
     with workspace.open_ranges.updating(outcomes):
         written = workspace.store.add(prices, run_date, label, tally)
     service.finish()
-    return JobResult(written, tally.get)
+    return JobResult(written, tally.get if tally else {})
 
 
 def _fetched_prices(outcomes: DataFrame) -> DataFrame:

@@ -209,8 +209,8 @@ def archived_dates(spark: SparkSession, archive: str) -> list[dt.date]:
     return [day for day in started if files.exists(spark, dated_path(archive, day))]
 
 
-def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """Every archived report's rows with their `position` from 1, and their cells as text."""
-    cells = _open(spark, archive, "report archive")
+def read_archive(spark: SparkSession, archive: str, since: dt.date = dt.date.min) -> DataFrame:
+    """The rows of the reports archived `since` a date, as text, with their `position` from 1."""
+    cells = _open(spark, archive, "report archive").where(F.col("run_date") >= date_literal(since))
     dated = _in_file_order(cells, REPORT_HEADERS, "run_date")
     return dated.selectExpr("date(run_date) AS run_date", "row_id AS position", *REPORT_HEADERS)

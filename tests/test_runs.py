@@ -140,6 +140,16 @@ def test_sync_is_daily_by_default_and_needs_a_report(workspace, run):
     assert loaded_prices(workspace) == [(OLD, 10.0), (RETIRED, 1.0)]
 
 
+def test_archived_reports_are_loaded_in_turn_and_their_changes_logged(workspace, tables, run):
+    for number in (1, 2, 3):
+        deliver(tables, "price_history", [(2 + number, "1", "2026-05-29", float(number))])
+        assert run("report", "--run-date", f"2026-06-0{number}") == 0
+    assert run("sync", "--since", "2026-06-02") == 0
+    assert values(workspace.price_changes.read(), "run_date", "old_nav", "nav") == [
+        (day("2026-06-02"), None, 2.0), (day("2026-06-03"), 2.0, 3.0)
+    ]
+
+
 def test_nothing_is_cleared_without_valid_prices_or_a_readable_registry(workspace, tables, run):
     Path(workspace.master_path).write_text(f"ISIN,Scheme Code\n{UNREGISTERED},3\n")
     assert run("sync", "--historical", "--clear") == 1
