@@ -78,9 +78,9 @@ class Inertia:
             return Slice(part.middle, part.high, count, part.above_high)
         return Slice(part.low, part.middle, part.above_low, count)
 
-    def certifies(self, number: int, value: float, radius: float) -> bool:
-        """Whether the `number`-th largest eigenvalue lies within `radius` of `value`."""
-        return self.above(value + radius) < number <= self.above(value - radius)
+    def certifies(self, number: int, low: float, high: float) -> bool:
+        """Whether the `number`-th largest eigenvalue lies between `low` and `high`."""
+        return self.above(high) < number <= self.above(low)
 
 
 def leading_eigenpairs(covariance: np.ndarray, count: int) -> list[Eigenpair]:
@@ -109,13 +109,17 @@ def _converge(
     """Rayleigh quotient iteration for the eigenpair after those `found`, which `part` holds.
 
     A quotient outside the slice would lead to a neighbour, so the slice's middle stands in for it.
-    The slice is halved at each step, which makes convergence certain. It ends with one more step
-    after the first certified one, and that leaves nothing but rounding.
+    The slice is halved at each step, so that shift closes in too. It ends with one more step after
+    the first certified one.
+
+    Eigenvalues within `resolution` of each other may be found in either order. One that was passed
+    over in that way lies at most `drift` above the slice, and counts for it.
     """
     number, size = len(found) + 1, len(matrix)
     earlier = np.array([pair.vector for pair in found]).reshape(-1, size)
-    start = np.random.default_rng(number).standard_normal(size)
-    vector, shift, was_certified = start, part.middle, False
+    draw = np.random.default_rng(number)
+    vector, shift, was_certified = draw.standard_normal(size), part.middle, False
+    drift, lift = (number + 1) * resolution, 0.0
     for step in range(1, _MAX_STEPS + 1):
         vector = _solve_shifted(matrix, shift, resolution / 4, vector)
         for _ in range(2):
@@ -123,14 +127,18 @@ def _converge(
             vector /= np.linalg.norm(vector)
         image = matrix @ vector
         value = float(vector @ image)
-        residual = float(np.linalg.norm(image - value * vector))
-        is_settled = residual <= number * resolution
-        is_certified = is_settled and inertia.certifies(number, value, 2 * number * resolution)
+        rest = image - value * vector
+        # What lies along the earlier vectors is their rounding, which no step here can remove.
+        is_settled = np.linalg.norm(rest - earlier.T @ (earlier @ rest)) <= resolution
+        is_certified = is_settled and inertia.certifies(number, value - drift, value + resolution)
         if is_certified and was_certified:
-            return Eigenpair(value, vector * np.sign(max(vector, key=abs)), residual, step)
+            signed = vector * np.sign(max(vector, key=abs))
+            return Eigenpair(value, signed, float(np.linalg.norm(rest)), step)
         if is_settled and not is_certified:
-            vector = start
-        shift = value if is_certified or part.low < value <= part.high else part.middle
+            # It rests on a neighbour. Start afresh, aiming at the slice and above it by turns.
+            vector, lift = draw.standard_normal(size), 0.0 if lift else draw.uniform(0, drift)
+        is_near = is_certified or part.low < value <= part.high + drift
+        shift = value if is_near else part.middle + lift
         part, was_certified = inertia.halve(part, number), is_certified
     raise ArithmeticError(f"eigenpair {number} was not certified within {_MAX_STEPS} steps")
 

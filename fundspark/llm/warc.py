@@ -33,7 +33,7 @@ from fundspark.llm import zip_directory
 from fundspark.llm.warc_records import Capture, Page, parse_index_line, parse_record, target_uri
 from fundspark.llm.zip_directory import DamagedArchive
 from fundspark.operators.joins import lookup
-from fundspark.session import pin, pin_scope
+from fundspark.session import pin, pin_scope, task_count
 from fundspark.sources import files
 
 _ARCHIVE, _INDEX, _PAGES = "archive/data.warc.gz", "indexes/index.cdxj", "pages/pages.jsonl"
@@ -134,7 +134,8 @@ def read_index(packages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(entries, schema)
 
     # A row stands for a whole file, which adaptive execution cannot see, so the count is stated.
-    return packages.select("package").repartition(_tasks(packages)).mapInArrow(read, _ENTRIES)
+    spread = packages.select("package").repartition(task_count(packages.sparkSession))
+    return spread.mapInArrow(read, _ENTRIES)
 
 
 def read_records(entries: DataFrame, with_payloads: bool = True) -> DataFrame:
@@ -162,7 +163,7 @@ def read_records(entries: DataFrame, with_payloads: bool = True) -> DataFrame:
 
     return (
         entries.select("package", "offset", "length")
-        .repartitionByRange(_tasks(entries), "package", "offset")
+        .repartitionByRange(task_count(entries.sparkSession), "package", "offset")
         .sortWithinPartitions("package", "offset")
         .mapInArrow(read, columns)
     )
@@ -295,7 +296,3 @@ def _near_one_another(spans: Iterable[tuple[int, int]]) -> Iterator[list[tuple[i
         group.append((start, end))
     if group:
         yield group
-
-
-def _tasks(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

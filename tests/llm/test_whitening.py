@@ -52,6 +52,13 @@ def test_eigenpairs_are_right_for_repeated_crowded_and_vanishing_values(spectrum
     assert np.allclose(matrix @ vectors, vectors * values, rtol=0, atol=1e-10)
 
 
+def test_values_that_are_barely_apart_are_all_certified():
+    for seed, gap in enumerate(np.geomspace(1e-15, 1e-12, 400), 1):
+        spectrum = 1 + gap * np.arange(8)
+        found = [pair.value for pair in leading_eigenpairs(matrix_with(spectrum, seed), 8)]
+        assert found == pytest.approx(spectrum[::-1], rel=1e-12)
+
+
 def test_the_iteration_needs_few_steps_and_ends_at_rounding():
     pairs = leading_eigenpairs(matrix_with(np.linspace(60, 70, 64), seed=1), 16)
     assert np.median([pair.steps for pair in pairs]) <= 6
@@ -60,7 +67,7 @@ def test_the_iteration_needs_few_steps_and_ends_at_rounding():
 
 def test_a_neighbouring_eigenvalue_is_not_certified():
     inertia = Inertia(matrix_with([0.3, 0.2, 0.1], seed=1))
-    assert [inertia.certifies(number, 0.2, 1e-9) for number in (1, 2, 3)] == [False, True, False]
+    assert [inertia.certifies(number, 0.19, 0.21) for number in (1, 2, 3)] == [False, True, False]
 
 
 @pytest.mark.parametrize("dimension", [3, 20])
