@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundspark.sources import files
 
 # A reader skips whole pages by their statistics, so short ones keep it close to what it asked for.
-_PAGE_ROWS = 2000
+_PAGE_ROWS = 500
 
 
 @dataclass(frozen=True)

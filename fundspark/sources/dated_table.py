@@ -33,7 +33,8 @@ Days = Collection[int]
 
 # So many folders of one order of size are merged, which copies a row three times in ten years.
 _FOLDERS_PER_SIZE = 16
-_MAX_PUSHED_RANGES = 32
+# A report repeats the last prices of closed funds, so it has dozens of scattered dates.
+_MAX_PUSHED_RANGES = 100
 _BATCHES_PER_WRITE_AND_BUCKET = 32
 
 # The loads that inserted a row and that last wrote it as one of their own.
@@ -297,6 +298,8 @@ def on_days(column: str, days: Days) -> str:
     edges = [ordered[0], *inner, ordered[-1]]
     ranges = " OR ".join(
         f"{column} >= date_from_unix_date({first}) AND {column} <= date_from_unix_date({last})"
+        if first < last
+        else f"{column} = date_from_unix_date({first})"
         for first, last in zip(edges[::2], edges[1::2], strict=True)
     )
     return f"{_is_in(f'unix_date({column})', ordered)} AND ({ranges})"

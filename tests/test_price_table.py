@@ -101,9 +101,10 @@ def test_a_days_load_reads_and_writes_about_one_day(spark, workspace, written_pl
     assert rows_on_disk(workspace) == 204_000
 
     for plan in written_plans[-2:]:
-        assert "GreaterThanOrEqual(nav_date,1970-02-10)" in plan.partition("PushedFilters")[2]
-    # One page of each of the four buckets, out of 25.
-    assert rows_scanned(table.read(days=[61])) <= 4 * 2000
+        assert "EqualTo(nav_date,1970-02-10)" in plan.partition("PushedFilters")[2]
+    # A day has 2,000 rows, and pages at either end of it are read whole.
+    assert rows_scanned(table.read(days=[61])) <= 3 * 2000
+    assert rows_scanned(table.read(days=[5, 33, 61, 90])) <= 4 * 3 * 2000
     assert values(table.read().groupBy("nav").count()) == [(2.0, 1), (1.0, 201_999)]
     assert "Exchange" not in physical_plan(table.read())
 
