@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm.arrays import values_of
+from fundspark.llm.id_filter import IdFilter
 from fundspark.llm.rows import attach, row_key, text_bytes, unused_name, whole_text
-from fundspark.session import pin
+from fundspark.session import pin, pin_result
 
 _LINES = "high long, low long, doc_id long, digest long, position long"
 _SORT_ORDER = ["high", "low", "doc_id", "digest", "position"]
@@ -32,8 +33,16 @@ def keep_bitmaps(
     See `kept_lines` for the bitmap, which has room for any number of lines.
 
     Hashes are range-partitioned together with the document, so even a line that is in every
-    document spreads over all tasks.
+    document spreads over all tasks. The result is a stored table, and the hashes are removed.
     """
+    return pin_result(
+        documents.sparkSession, lambda: _bitmaps(documents, min_documents, min_chars, keep_first)
+    )
+
+
+def _bitmaps(
+    documents: DataFrame, min_documents: int, min_chars: int, keep_first: bool
+) -> DataFrame:
     texts = documents.select(row_key().alias("key"), text_bytes().alias("text"))
     # Pinned because range partitioning reads its input twice, first for the boundaries.
     lines = pin(texts.mapInArrow(_line_hasher(min_chars), _LINES))
@@ -67,7 +76,7 @@ def apply_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> DataFrame:
     A null or empty text is one empty line. A text that loses nothing is returned as it came. Other
     columns pass through, except that those named like the two counts are replaced.
     """
-    joined, name = attach(documents, bitmaps, row_key())
+    joined, name = _with_bitmaps(documents, bitmaps)
     return joined.withColumns(
         {
             "text": _kept_text(F.col(name)["bitmap"]),
@@ -86,7 +95,7 @@ def remove_lines(
     mostly a copy, and its remains would no longer look like one. Where an integer column `n_chars`
     holds the length of a row's text, it goes on doing so; no other value is touched.
     """
-    joined, name = attach(documents, bitmaps, row_key())
+    joined, name = _with_bitmaps(documents, bitmaps)
     kept = unused_name(joined, "kept_text")
     lost = F.length("text") - F.length(kept)
     has_substance = F.col(kept).rlike(r"\S") & (lost - boilerplate_chars <= F.length(kept))
@@ -108,6 +117,13 @@ def kept_lines(bitmap: bytes) -> Iterator[int]:
     return chain(bits.tolist(), repeat(1))
 
 
+def _with_bitmaps(documents: DataFrame, bitmaps: DataFrame) -> tuple[DataFrame, str]:
+    """As `attach`, but texts that lose no line go past the join, and so are not shuffled."""
+    suspects, intact = IdFilter.of(bitmaps.select("key.doc_id")).split(documents)
+    joined, name = attach(suspects, bitmaps, row_key())
+    return joined.union(intact.withColumn(name, F.lit(None))), name
+
+
 def _kept_text(bitmap: Column) -> Column:
     """Only the texts that lose lines go through Python, and they do so once."""
 
