@@ -2,7 +2,7 @@
 
 1. One pass signs every text, and texts with equal sets give way to one representative.
 2. Representatives that share a band and pass the signature test form families.
-3. Only the texts in families are shingled again, and links are confirmed on their full sets.
+3. Only the texts in families are shuffled and shingled again, and their full sets confirm links.
 4. The components of the confirmed links are the groups.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundspark.llm.arrays import in_chunks, values_of
 from fundspark.llm.components import connected_components
+from fundspark.llm.id_filter import IdFilter
 from fundspark.llm.linking import compare_with_pivots
 from fundspark.llm.minhash import MinHasher, Similarity
 from fundspark.llm.rows import matching, row_key, text_bytes
@@ -73,8 +74,10 @@ def _groups(documents: DataFrame, similarity: Similarity, block_rows: int) -> Da
     families = _families(unique, hasher, block_rows)
     wanted = unique.join(families, "doc_id", "left_semi").select("doc_id", "digest")
     sets = pin(
-        texts.join(wanted, ["doc_id", "digest"], "left_semi")
+        IdFilter.of(families)
+        .passing(texts)
         .dropDuplicates(["doc_id", "digest"])
+        .join(wanted, ["doc_id", "digest"], "left_semi")
         .mapInArrow(_shingler(similarity), "doc_id long, feature binary")
     )
     components = connected_components(_confirmed_links(families, sets, similarity, block_rows))
@@ -99,7 +102,9 @@ def _families(unique: DataFrame, hasher: MinHasher, block_rows: int) -> DataFram
     """The members of each family as `group`, `doc_id`, `centrality` and `pivot`."""
     banded = unique.selectExpr("explode(bands) AS group", "doc_id", "0 AS centrality")
     bucketed = pin(_with_pivots(banded))
-    signatures = unique.select("doc_id", "feature")
+    # The text that others vary is in the fullest buckets, and makes the best pivot.
+    centrality = pin(bucketed.groupBy("doc_id").agg(F.sum("group_size").alias("centrality")))
+    signatures = IdFilter.of(centrality).passing(unique.select("doc_id", "feature"))
     buckets = compare_with_pivots(bucketed, signatures, hasher.signatures_agree, block_rows)
     is_crowded = F.col("n_rest") > block_rows
     links = (
@@ -107,8 +112,6 @@ def _families(unique: DataFrame, hasher: MinHasher, block_rows: int) -> DataFram
         .union(buckets.where(~is_crowded).tile_links())
         .union(buckets.where(is_crowded).open_members().select("doc_id", "pivot"))
     )
-    # The text that others vary is in the fullest buckets, and makes the best pivot.
-    centrality = bucketed.groupBy("doc_id").agg(F.sum("group_size").alias("centrality"))
     members = connected_components(links).toDF("doc_id", "group").join(centrality, "doc_id")
     return pin(_with_pivots(members))
 
