@@ -11,7 +11,7 @@ from fundspark.operators.master import isin_links
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import is_usable
 from fundspark.schemas import INPUT_SCHEMAS, TableSpec, typed
-from fundspark.session import pin, scratch_folder, together
+from fundspark.session import pin, together
 from fundspark.sources.batches import BatchFolder, month_number
 from fundspark.sources.price_store import fold_deliveries
 from fundspark.streaming import runner
@@ -26,11 +26,17 @@ LIVE_RETURNS = TableSpec(
     key=("isin",),
 )
 
+# The partition of rows without a date, which only outlines are.
+_UNDATED = 0
+
 
 def seen_prices(workspace: Workspace) -> BatchFolder:
-    """All usable prices that the stream has seen, partitioned by month."""
+    """All usable prices that the stream has seen, partitioned by month.
+
+    Until it is folded in, a batch also holds a row with the `outline` of each of its schemes.
+    """
     path = f"{workspace.stream_path(LIVE_RETURNS.name)}/prices"
-    schema = INPUT_SCHEMAS["price_history"]
+    schema = f"{INPUT_SCHEMAS['price_history']}, outline array<int>"
     return BatchFolder(workspace.spark, path, schema, partition=month_number("nav_date"))
 
 
@@ -53,24 +59,12 @@ def start_returns_refresh(
     links = pin(isin_links(entries).join(funds, "isin", "left_semi"))
     usable = deliveries.where(is_usable())
 
-    def keep(prices: DataFrame, label: str) -> None:
-        if seen.is_fragmented():
-            fold_deliveries(seen)
-        dated = prices.withColumn("month", F.trunc("nav_date", "month"))
-        by_month = dated.hint("rebalance", "month").sortWithinPartitions("month").drop("month")
-        seen.add(by_month, label)
-
     def apply_prices(batch: DataFrame, batch_id: int) -> None:
-        # One evaluation commits the state. The stream's own session has adaptive execution off.
-        with scratch_folder(spark, "batch") as folder:
-            batch.write.parquet(folder)
-            rows = spark.read.schema(batch.schema).parquet(folder)
-            outlines = rows.where("outline IS NOT NULL").select("scheme_code", "outline")
-            _, months, affected = together(
-                lambda: keep(rows.where("outline IS NULL").drop("outline"), f"batch-{batch_id}"),
-                lambda: seen.partitions_of(_months_in_force(outlines)),
-                lambda: pin(_speaking_links(links, outlines, table.read())),
-            )
+        outlines = _keep(seen, batch, f"batch-{batch_id}")
+        months, affected = together(
+            lambda: seen.partitions_of(_months_in_force(outlines)),
+            lambda: pin(_speaking_links(links, outlines, table.read())),
+        )
         prices = seen.base(only=months).unionByName(seen.added(only=months))
         table.patch(lookup(affected, returns.current_returns(prices, affected), "scheme_code"))
 
@@ -78,6 +72,21 @@ def start_returns_refresh(
     return runner.start(workspace, LIVE_RETURNS.name, stream, apply_prices, poll_every, "update")
 
 
+def _keep(seen: BatchFolder, batch: DataFrame, label: str) -> DataFrame:
+    """Store a batch with one write and no shuffle of its prices, and return its outlines.
+
+    Each task sorts its own rows by date, so that a read can skip to the months that it wants.
+    """
+    if label in seen.labels():
+        # Spark commits the state only of a batch that is evaluated.
+        batch.write.format("noop").mode("append").save()
+    else:
+        if seen.is_fragmented():
+            fold_deliveries(seen)
+        seen.add(batch.sortWithinPartitions("nav_date"), label)
+    return seen.read([seen.labels()[label]], only=[_UNDATED]).select("scheme_code", "outline")
+
+
 def _speaking_links(links: DataFrame, changed: DataFrame, stored: DataFrame) -> DataFrame:
     """The links of `changed` schemes that speak for their fund.
 

@@ -231,6 +231,27 @@ def test_a_batch_writes_only_its_own_funds_and_spark_keeps_the_outlines(spark, w
     assert outline == ["1969-12-31", "2026-05-04", "2026-05-26"]
 
 
+def test_a_repeated_batch_stores_its_prices_once_and_still_keeps_its_outlines(
+    spark, workspace, tmp_path
+):
+    entries = frame(spark, "master_list", [(1, "fund", "1")])
+
+    def start():
+        prices = stream_table(spark, str(tmp_path), "price_history")
+        return returns.start_returns_refresh(workspace, prices, entries, entries)
+
+    deliver(tmp_path, "price_history", [(1, "1", "2025-05-20", 2.0), (2, "1", "2020-01-02", 1.0)])
+    with failing(ParquetTable, "patch"):
+        start().awaitTermination()
+    deliver(tmp_path, "price_history", [(3, "1", "2026-05-20", 3.0)])
+    start().awaitTermination()
+
+    stored = returns.seen_prices(workspace).added().where("outline IS NULL")
+    assert values(stored, "arrival_id") == [(1,), (2,), (3,)]
+    current = workspace.table(returns.LIVE_RETURNS).read()
+    assert values(current, "nav", "abs_1y", "abs_inception") == [(3.0, 0.5, 2.0)]
+
+
 def test_late_prices_from_files_that_are_in_no_order(inputs, expected):
     workspace, prices = inputs.workspace, inputs.stream("price_history")
 
