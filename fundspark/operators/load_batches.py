@@ -4,30 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import clean_code, strip
-from fundspark.operators import loading
+from fundspark.operators import day_blocks, loading
 from fundspark.operators.joins import fan_out, lookup
 from fundspark.operators.ordering import with_running_total
-from fundspark.operators.series import endpoints, in_date_order, price_series
+from fundspark.operators.series import in_date_order
 from fundspark.schemas import PRICES
 from fundspark.session import pin
 
 
 def batched_offers(
-    master: DataFrame, deliveries: DataFrame, funds: DataFrame, batch_size: int
+    master: DataFrame, blocks: DataFrame, funds: DataFrame, batch_size: int
 ) -> DataFrame:
     """Every entry's prices in list and date order, cut into batches of `batch_size` offers.
 
     Gives one row per `batch_no`, ISIN, date and `reason` (null if valid), with the number of
     `offers` and the `row_id` and `nav` of the last. An offer's place follows from its place in its
     series and the sizes of the series before it, so the offers themselves are never sorted.
+
+    `blocks` holds the series as `price_blocks` packs them. It is read twice.
     """
     entries = master.where("isin IS NOT NULL").select(
         "row_id", strip("isin").alias("isin"), clean_code("scheme_code").alias("scheme_code")
     )
-    sizes = endpoints(deliveries, only=entries).select("scheme_code", "price_count")
+    price_count = F.sum(F.size(F.array_compact("nav"))).alias("price_count")
+    sizes = blocks.groupBy("scheme_code").agg(price_count)
     sized = pin(loading.with_isin_reason(lookup(entries, sizes, "scheme_code"), funds))
     placed = with_running_total(sized, "offers_so_far", F.col("price_count"), ["row_id"], [])
-    prices = price_series(deliveries, only=sized)
+    prices = day_blocks.unpack(blocks.repartition("scheme_code"), "scheme_code", "nav")
     numbered = prices.withColumn("position", F.row_number().over(in_date_order()))
     batch_no = F.expr(f"(offers_so_far - price_count + position - 1) div {batch_size} + 1")
     return (

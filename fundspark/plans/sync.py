@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import time_literal
 from fundspark.operators import constraints, day_blocks, load_batches, loading, master
+from fundspark.operators.returns import listed_codes
+from fundspark.operators.series import price_blocks
 from fundspark.plans.result import JobResult
 from fundspark.schemas import PRICES, TableSpec
 from fundspark.session import pin, pin_and_measure, together
@@ -205,18 +207,20 @@ def sync_history_in_batches(
 
     An error stops the job and keeps the batches before it; running it again completes the table.
     Returns each batch's account, and records those of the committed ones as "committed_batches".
+    The store is read once.
     """
     table, funds = workspace.database.prices, workspace.database.funds.read()
 
-    def offer() -> tuple[DataFrame, dict]:
-        cut = load_batches.batched_offers(entries, workspace.store.deliveries(), funds, batch_size)
+    def offer() -> tuple[DataFrame, DataFrame, dict]:
+        blocks = pin(price_blocks(workspace.store.deliveries(), only=listed_codes(entries)))
+        cut = load_batches.batched_offers(entries, blocks, funds, batch_size)
         last = F.expr("coalesce(max(batch_no), 0)")
-        return pin_and_measure(cut.sortWithinPartitions("batch_no"), batches=last)
+        return blocks, *pin_and_measure(cut.sortWithinPartitions("batch_no"), batches=last)
 
-    (offers, counts), spans, _ = together(offer, workspace.store.spans, table.set_up)
+    (blocks, offers, counts), _ = together(offer, table.set_up)
     ledger, findings = together(
         lambda: pin(load_batches.ledger(offers, table.read())),
-        lambda: _record_unloadable(workspace, entries, offers.drop("offers"), priced=spans),
+        lambda: _record_unloadable(workspace, entries, offers.drop("offers"), priced=blocks),
     )
     accepted, committed = _stamped(offers.where("reason IS NULL"), _PRICE_STAMPS, run_time), 0
     try:

@@ -104,7 +104,10 @@ class DatedTable:
         if not record.number:
             return self._replace(record, self._rows(record))
         if _batch_folders(record):
-            return self._merge_small_folders(self._load(record, self._committed_batches(record)))
+            keys = f"approx_count_distinct(xxhash64({', '.join(self._key)}))"
+            extent = self._extent_of(self._batch_rows(record), size=keys)
+            loaded = self._load(record, self._committed_batches(record), extent=extent)
+            return self._merge_small_folders(loaded)
         return record
 
     def upsert(
@@ -221,14 +224,18 @@ class DatedTable:
         yield from self._commit_batches(rows, first, middle)
         yield from self._commit_batches(rows, middle + 1, last)
 
-    def _committed_batches(self, record: Record) -> DataFrame:
-        """One row per key from the batches that were committed but are not upserted yet."""
+    def _batch_rows(self, record: Record) -> DataFrame:
+        """The rows of the batches that were committed but are not upserted yet."""
         folders = _batch_folders(record)
         reader = self._spark.read.schema(f"{self._spec.schema}, batch_no bigint")
         last = max(facts["through"] for facts in folders.values())
-        rows = reader.parquet(*map(self._live.path_of, folders)).where(f"batch_no <= {last}")
+        return reader.parquet(*map(self._live.path_of, folders)).where(f"batch_no <= {last}")
+
+    def _committed_batches(self, record: Record) -> DataFrame:
+        """One of `_batch_rows` per key."""
         versions = dict.fromkeys(("first_version", "version"), F.col("batch_no"))
-        return merge_versions(rows.withColumns(versions), self._spec).select(*self._spec.columns)
+        rows = self._batch_rows(record).withColumns(versions)
+        return merge_versions(rows, self._spec).select(*self._spec.columns)
 
     def _with_log_published(self) -> Record:
         record = self._live.record()
@@ -283,8 +290,8 @@ class DatedTable:
     def _buckets(self, record: Record) -> Buckets:
         return Buckets(record.notes["buckets"], self._key)
 
-    def _extent_of(self, rows: DataFrame) -> Extent:
-        return Extent(*rows.selectExpr(f"collect_set({self._day})", "count(*)").first())
+    def _extent_of(self, rows: DataFrame, size: str = "count(*)") -> Extent:
+        return Extent(*rows.selectExpr(f"collect_set({self._day})", size).first())
 
 
 def on_days(column: str, days: Days) -> str:
