@@ -1,6 +1,9 @@
 """Small NumPy helpers for work inside tasks: hashing, sets, and batches of bounded size."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,24 @@ def in_chunks(texts: Iterable[bytes], limit: int) -> Iterator[list[bytes]]:
         yield chunk
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system, which a reused worker would otherwise keep."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """A function for `mapInArrow` that ends with `release_memory`."""
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        release_memory()
+
+    return run
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser, which scrambles 64-bit values one to one."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundspark.llm.arrays import distinct, in_chunks, intersection_sizes, values_of
+from fundspark.llm.arrays import distinct, in_chunks, intersection_sizes, releasing_memory, values_of
 from fundspark.llm.rows import text_bytes, unused_name, whole_text
 from fundspark.session import pin
 
@@ -222,6 +222,7 @@ def _landmarks(sample: DataFrame, settings: KernelSettings, per_language: int) -
 
 
 def _equation_summer(settings: KernelSettings, languages: list[str], landmarks: list[np.ndarray]):
+    @releasing_memory
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((len(landmarks), len(landmarks) + len(languages)))
         for batch in batches:

@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundspark.llm.arrays import in_chunks, values_of
+from fundspark.llm.arrays import in_chunks, releasing_memory, values_of
 from fundspark.llm.components import connected_components
 from fundspark.llm.id_filter import IdFilter
 from fundspark.llm.linking import compare_with_pivots
@@ -171,6 +171,7 @@ def _signer(similarity: Similarity, hasher: MinHasher):
         shingles = similarity.shingles(text)
         return len(shingles), xxhash.xxh3_128_digest(shingles), *hasher.sign(shingles)
 
+    @releasing_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "digest", "n_shingles", "set_hash", "bands", "feature"]
         for batch in filter(len, batches):
@@ -181,6 +182,7 @@ def _signer(similarity: Similarity, hasher: MinHasher):
 
 
 def _shingler(similarity: Similarity):
+    @releasing_memory
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"]

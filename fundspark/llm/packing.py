@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.llm import bin_completion
-from fundspark.llm.arrays import values_of
+from fundspark.llm.arrays import releasing_memory, values_of
 from fundspark.llm.rows import attach, text_bytes, unused_name
 from fundspark.llm.tokens import Vocabulary
 from fundspark.session import pin_and_measure
@@ -31,6 +31,7 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int = 204
     """
     width, shared_encoder = vocabulary.id_bytes, vocabulary.share(documents.sparkSession)
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, pieces = shared_encoder(), []
         for batch in batches:
