@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.values import date_literal, is_finite
 from fundspark.operators import day_blocks
+from fundspark.session import spread
 
 SERIES_KEY = ["scheme_code", "nav_date"]
 
@@ -47,8 +48,12 @@ def price_blocks(
 def price_series(
     deliveries: DataFrame, owner: str = "scheme_code", only: DataFrame | None = None
 ) -> DataFrame:
-    """One `nav` per owner and `nav_date`, with each series in one partition."""
-    return day_blocks.unpack(price_blocks(deliveries, owner, only).repartition(owner), owner, "nav")
+    """One `nav` per owner and `nav_date`, with each series in one partition.
+
+    The deliveries are counted first, so that more of them make more partitions, not larger ones.
+    """
+    blocks = spread(price_blocks(deliveries, owner, only), deliveries.count(), owner)
+    return day_blocks.unpack(blocks, owner, "nav")
 
 
 def latest_prices(deliveries: DataFrame, only: DataFrame | None = None) -> DataFrame:
@@ -83,7 +88,8 @@ def compact(deliveries: DataFrame) -> DataFrame:
     """The series with each price's `arrival_id`, its number of `versions` and its `position`."""
     per_day = {"nav": _LATEST_NAV, "arrival_id": "max(arrival_id)", "versions": "count(*)"}
     blocks = day_blocks.pack(deliveries.where(is_usable()), "scheme_code", **per_day)
-    prices = day_blocks.unpack(blocks.repartition("scheme_code"), "scheme_code", *per_day)
+    by_scheme = spread(blocks, deliveries.count(), "scheme_code")
+    prices = day_blocks.unpack(by_scheme, "scheme_code", *per_day)
     return prices.withColumn("position", F.row_number().over(in_date_order()).cast("bigint"))
 
 

@@ -52,7 +52,8 @@ def export_files(workspace: Workspace, folder: str) -> JobResult:
 
 def compact(workspace: Workspace) -> JobResult:
     """Rewrite the store with one usable price per scheme and date, each series in date order."""
-    compacted = workspace.store.replace(series.compact(workspace.store.deliveries()))
+    deliveries = workspace.store.deliveries()
+    compacted = workspace.store.replace(series.compact(deliveries), deliveries.count())
     return JobResult(compacted, {"prices": compacted.count()})
 
 

@@ -19,6 +19,9 @@ from fundspark.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Sorting, joining or grouping so many prices takes a task a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
+
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -57,6 +60,22 @@ def task_count(spark: SparkSession) -> int:
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
+def tasks_for(spark: SparkSession, size: int) -> int:
+    """`task_count`, or more if `size` rows would leave a task over `ROWS_PER_TASK` of them."""
+    return max(task_count(spark), -(-size // ROWS_PER_TASK))
+
+
+def spread(rows: DataFrame, size: int, *key: str) -> DataFrame:
+    """`rows` partitioned by `key`, over enough tasks for the `size` rows that they stand for.
+
+    Spark sizes partitions by their compressed bytes, which says little about rows that are
+    unpacked afterwards, and it never makes more of them than the session's shuffle partitions.
+    """
+    if size <= ROWS_PER_TASK:
+        return rows.repartition(*key)
+    return rows.repartition(tasks_for(rows.sparkSession, size), *key)
+
+
 @cache
 def _folder_for_this_process() -> str:
     """Serves a local session that names no checkpoint folder, and is removed when Python ends."""

@@ -12,7 +12,7 @@ from fundspark.operators import day_blocks
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import SERIES_KEY, date_spans, is_usable, price_series
 from fundspark.schemas import INPUT_SCHEMAS
-from fundspark.session import no_rows, pin_and_measure, pin_scope
+from fundspark.session import no_rows, pin_and_measure, pin_scope, spread
 from fundspark.sources.batches import BatchFolder
 
 _DELIVERY_COLUMNS = ("arrival_id", *SERIES_KEY, "nav")
@@ -112,9 +112,12 @@ class PriceStore:
             rows = rows.observe(tally, F.count("*").alias("prices_written"))
         return self._batches.add(rows, label)
 
-    def replace(self, deliveries: DataFrame) -> DataFrame:
-        """Make `deliveries`, one per key, the whole store. Further columns are kept with them."""
-        return self._batches.replace(_series_by_series(deliveries))
+    def replace(self, deliveries: DataFrame, size: int = 0) -> DataFrame:
+        """Make `deliveries`, one per key, the whole store. Further columns are kept with them.
+
+        Their rough `size`, if known, sets the number of tasks that sort them.
+        """
+        return self._batches.replace(_series_by_series(deliveries, size))
 
     def _rows(self) -> DataFrame:
         return self._batches.base().unionByName(self._batches.added())
@@ -156,5 +159,5 @@ def _combined(spans: list[DataFrame]) -> DataFrame:
     return grouped.agg(*map(F.expr, [*widest, "max(last_arrival) AS last_arrival"]))
 
 
-def _series_by_series(prices: DataFrame) -> DataFrame:
-    return prices.repartition("scheme_code").sortWithinPartitions(*SERIES_KEY)
+def _series_by_series(prices: DataFrame, size: int = 0) -> DataFrame:
+    return spread(prices, size, "scheme_code").sortWithinPartitions(*SERIES_KEY)
