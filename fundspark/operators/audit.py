@@ -156,19 +156,33 @@ def frozen_runs(series: DataFrame, min_prices: int = FROZEN_PRICES) -> DataFrame
 
     A publisher that repeats its last price makes a scheme look fresh and free of risk. A stretch
     is `ongoing` if it reaches the end of its series. The series' own shuffle is the only one.
+    Nearly every price is a stretch of its own, so stretches are not grouped: each is described by
+    its last row.
     """
     order = in_date_order()
     so_far = order.rowsBetween(Window.unboundedPreceding, 0)
-    changed_on = F.expr("if(nav <=> previous_nav, NULL, nav_date)")
+
+    def at_start(column: str):
+        return F.max(F.expr(f"if(nav <=> previous_nav, NULL, {column})")).over(so_far)
+
     return (
         with_previous_price(series)
-        .withColumn("is_last", F.lead("nav_date").over(order).isNull())
-        .withColumn("first_date", F.max(changed_on).over(so_far))
-        .groupBy("scheme_code", "first_date", "nav")
-        .agg(
-            F.max("nav_date").alias("last_date"),
-            F.count("*").alias("price_count"),
-            F.bool_or("is_last").alias("ongoing"),
+        .withColumns(
+            {
+                "position": F.row_number().over(order),
+                "next_nav": F.lead("nav").over(order),
+                "next_date": F.lead("nav_date").over(order),
+            }
+        )
+        .withColumns({"first_date": at_start("nav_date"), "first_position": at_start("position")})
+        .where("next_date IS NULL OR nav IS DISTINCT FROM next_nav")
+        .selectExpr(
+            "scheme_code",
+            "first_date",
+            "if(nav = 0, 0d, nav) AS nav",
+            "nav_date AS last_date",
+            "position - coalesce(first_position, 1) + 1L AS price_count",
+            "next_date IS NULL AS ongoing",
         )
         .where(F.col("price_count") >= min_prices)
     )

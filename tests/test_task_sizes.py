@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fundspark import session
 from fundspark.learning import anomalies
-from fundspark.operators import series
-from tests.support import day, frame, values
+from fundspark.operators import audit, series
+from tests.support import day, frame, physical_plan, values
 
 ROWS_PER_TASK = 100
 DATES = [day("2026-01-01") + dt.timedelta(offset) for offset in range(10)]
@@ -35,3 +35,16 @@ def test_whole_series_are_unpacked_in_tasks_of_bounded_size(spark, small_tasks):
     deliveries = frame(spark, "price_history", HISTORY)
     assert_spread(anomalies.score_prices(series.price_series(deliveries)), len(HISTORY))
     assert_spread(series.compact(deliveries), len(HISTORY))
+
+
+def test_frozen_runs_need_no_table_of_all_stretches(spark):
+    navs = [1.0, 1.0, 1.0, 2.0, 0.0, -0.0, 3.0, 1.0, 1.0, 1.0]
+    rows = [("1", date, nav) for date, nav in zip(DATES, navs)]
+    prices = frame(spark, "scheme_code string, nav_date date, nav double", rows)
+    runs = audit.frozen_runs(prices, min_prices=2)
+    assert values(runs.withColumn("nav", F.col("nav").cast("string"))) == [
+        ("1", DATES[0], "1.0", DATES[2], 3, False),
+        ("1", DATES[4], "0.0", DATES[5], 2, False),
+        ("1", DATES[7], "1.0", DATES[9], 3, True),
+    ]
+    assert "Aggregate" not in physical_plan(runs)
