@@ -297,19 +297,33 @@ class DatedTable:
 def on_days(column: str, days: Days) -> str:
     """SQL for a date being one of `days`, with ranges by which Parquet can skip the others.
 
-    The ranges are parted at the widest gaps between the days.
+    The ranges are parted at the widest gaps between the days. Written out in the scan's loop, a
+    hundred of them make a method so long that the JVM never compiles it. Testing the days in a
+    lambda keeps the filter out of that loop, and Spark then cuts it into short methods.
     """
     ordered = sorted(days)
-    gaps = sorted(pairwise(ordered), key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
-    inner = (day for before, after in sorted(gaps) if after - before > 1 for day in (before, after))
-    edges = [ordered[0], *inner, ordered[-1]]
-    ranges = " OR ".join(
-        f"{column} >= date_from_unix_date({first}) AND {column} <= date_from_unix_date({last})"
-        if first < last
-        else f"{column} = date_from_unix_date({first})"
-        for first, last in zip(edges[::2], edges[1::2], strict=True)
+    if len(ordered) == 1:
+        return f"{column} = date_from_unix_date({ordered[0]})"
+    gaps = [(before, after) for before, after in pairwise(ordered) if after - before > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_PUSHED_RANGES - 1]
+    return (
+        f"{column} >= date_from_unix_date({ordered[0]})"
+        f" AND {column} <= date_from_unix_date({ordered[-1]})"
+        f" AND {_outside(column, sorted(widest))}"
+        f" AND exists(array(unix_date({column})), day -> {_is_in('day', ordered)})"
+    )
+
+
+def _outside(column: str, gaps: list[tuple[int, int]]) -> str:
+    """SQL for a date lying in none of the sorted `gaps`, as a binary search."""
+    if not gaps:
+        return "true"
+    middle = len(gaps) // 2
+    before, after = (f"date_from_unix_date({day})" for day in gaps[middle])
+    return (
+        f"({column} <= {before} AND {_outside(column, gaps[:middle])}"
+        f" OR {column} >= {after} AND {_outside(column, gaps[middle + 1 :])})"
     )
-    return f"{_is_in(f'unix_date({column})', ordered)} AND ({ranges})"
 
 
 def _is_in(value: str, numbers: Collection[int]) -> str:

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import random
+import re
 from contextlib import closing
 from itertools import islice
 from pathlib import Path
@@ -25,7 +26,7 @@ from fundspark.sources.buckets import Buckets
 from fundspark.sources.change_log import ChangeLog
 from fundspark.sources.live_folders import LiveFolders
 from fundspark.workspace import Workspace
-from tests.support import configured, day, deliver, failing, frame, physical_plan, values
+from tests.support import COMPILED, configured, day, deliver, failing, frame, physical_plan, values
 
 A, B, C = "ZZ0000000001", "ZZ0000000002", "ZZ0000000003"
 D1, D2, D3, D4 = (day(f"2026-01-0{number}") for number in range(1, 5))
@@ -109,6 +110,18 @@ def test_a_days_load_reads_and_writes_about_one_day(spark, workspace, written_pl
     assert "Exchange" not in physical_plan(table.read())
 
 
+def test_reading_many_scattered_days_runs_as_compiled_code(spark, workspace, capsys):
+    table, days = workspace.table(PRICES), [number for number in range(900) if number % 6 < 2]
+    table.replace(grid(spark, 2, range(900)))
+    with configured(spark, COMPILED):
+        found = table.read(days)
+        found.explain("codegen")
+        assert values(found, F.unix_date("nav_date")) == sorted((number,) for number in days * 2)
+    # The JVM only interprets a method of over 8,000 bytes.
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_stored_prices_are_never_shuffled(spark, workspace, written_plans, as_if_large):
     table = workspace.table(PRICES)
     table.replace(grid(spark, 5, range(10)))
