@@ -60,9 +60,13 @@ def task_count(spark: SparkSession) -> int:
     return int(chosen) if chosen else spark.sparkContext.defaultParallelism
 
 
+def tasks_needed(size: int) -> int:
+    return -(-size // ROWS_PER_TASK)
+
+
 def tasks_for(spark: SparkSession, size: int) -> int:
     """`task_count`, or more if `size` rows would leave a task over `ROWS_PER_TASK` of them."""
-    return max(task_count(spark), -(-size // ROWS_PER_TASK))
+    return max(task_count(spark), tasks_needed(size))
 
 
 def spread(rows: DataFrame, size: int, *key: str) -> DataFrame:

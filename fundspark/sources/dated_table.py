@@ -7,7 +7,8 @@ Only a date with a correction has its other rows copied, so that its older copy
 Reading is thus one scan, without a join or a shuffle.
 
 A load that at least doubles the table copies the rows of its dates in the same pass, since most of
-what it writes is then new anyway.
+what it writes is then new anyway. One that would overfill the buckets deals the whole table into
+more of them in that pass, which the table must about double again to need once more.
 """
 
 import math
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.loading import changed_rows, merge_versions, upserted_rows
 from fundspark.schemas import TableSpec, typed
-from fundspark.session import no_rows, task_count, together
+from fundspark.session import no_rows, task_count, tasks_for, tasks_needed, together
 from fundspark.sources.buckets import Buckets
 from fundspark.sources.change_log import ChangeLog, Origin
 from fundspark.sources.live_folders import LiveFolders, Record
@@ -145,25 +146,29 @@ class DatedTable:
         number, folders = record.number + 1, _bucketed_folders(record)
         extent = extent or self._extent_of(rows)
         rewritten = set() if clear is None else set(self._extent_of(clear).days)
-        doubles = extent.rows > 2 * sum(facts["rows"] for facts in folders.values())
+        roomy = self._with_room(record, extent)
+        if outgrown := roomy is not record:
+            rewritten.update(day for facts in folders.values() for day in facts["days"])
+        in_one_pass = outgrown or extent.rows > 2 * _size(record)
 
         def stored(days: Days) -> DataFrame:
             found = self._scan(record, folders, days).hint("merge")
-            return found if clear is None else found.join(clear, self._key, "left_anti")
+            kept = found if clear is None else found.join(clear, self._key, "left_anti")
+            return self._buckets(roomy).deal(kept) if outgrown else kept
 
-        compared = (upserted_rows if doubles else changed_rows)(
-            self._buckets(record).deal(rows), stored(rewritten.union(extent.days)), self._spec
+        compared = (upserted_rows if in_one_pass else changed_rows)(
+            self._buckets(roomy).deal(rows), stored(rewritten.union(extent.days)), self._spec
         )
         marks = {
             "inserted_by": F.expr(f"if(change = 'inserted', {number}, inserted_by)"),
             "offered_by": F.expr(f"if(change IS NULL, offered_by, {number})"),
         }
         replaced = f"collect_set(if(change = 'inserted', NULL, {self._day})) AS replaced"
-        name, facts = self._write(record, compared.withColumns(marks), "changed", replaced)
+        name, facts = self._write(roomy, compared.withColumns(marks), "changed", replaced)
         rewritten.update(facts.pop("replaced"))
 
         def copy_others() -> dict[str, dict]:
-            if doubles or not rewritten:
+            if in_one_pass or not rewritten:
                 return {}
             replacing = self._scan(record, {name: facts}, rewritten)
             others = stored(rewritten).join(replacing, self._key, "left_anti")
@@ -178,14 +183,22 @@ class DatedTable:
         copied, draft = together(copy_others, draft_log)
         staying = {older: _without_days(its, rewritten) for older, its in folders.items()}
         return self._commit(
-            record,
+            roomy,
             staying | {name: facts} | copied,
             load=number,
-            wrote_all_offers=doubles,
+            wrote_all_offers=in_one_pass,
             label=origin and origin.label,
             log_draft=draft,
         )
 
+    def _with_room(self, record: Record, extent: Extent) -> Record:
+        """`record`, with more buckets if a load would give each over twice a task's rows."""
+        size = _size(record) + extent.rows
+        if tasks_needed(size) <= 2 * record.notes["buckets"]:
+            return record
+        notes = record.notes | {"buckets": tasks_for(self._spark, size)}
+        return Record(record.number, record.folders, notes)
+
     def _replace(self, record: Record, rows: DataFrame) -> Record:
         emptied = Record(record.number, notes={"buckets": task_count(self._spark)})
         plain = rows.select(*self._spec.columns)
@@ -335,6 +348,11 @@ def _bucketed_folders(record: Record) -> dict[str, dict]:
     return {name: facts for name, facts in record.folders.items() if "days" in facts}
 
 
+def _size(record: Record) -> int:
+    """The rows in the buckets, stale ones included."""
+    return sum(facts["rows"] for facts in _bucketed_folders(record).values())
+
+
 def _batch_folders(record: Record) -> dict[str, dict]:
     return {name: facts for name, facts in record.folders.items() if "through" in facts}
 

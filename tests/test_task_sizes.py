@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fundspark import session
 from fundspark.learning import anomalies
 from fundspark.operators import audit, series
+from fundspark.schemas import PRICES
+from fundspark.sources.change_log import Origin
 from tests.support import day, frame, physical_plan, values
 
 ROWS_PER_TASK = 100
@@ -18,6 +20,7 @@ HISTORY = [
     for turn, date in enumerate(DATES)
     for scheme in SCHEMES
 ]
+NAVS = [(f"ZZ{code:0>10}", date, nav, None, None) for _, code, date, nav in HISTORY]
 
 
 @pytest.fixture
@@ -48,3 +51,25 @@ def test_frozen_runs_need_no_table_of_all_stretches(spark):
         ("1", DATES[7], "1.0", DATES[9], 3, True),
     ]
     assert "Aggregate" not in physical_plan(runs)
+
+
+@pytest.mark.parametrize("stored", [20, 800])
+def test_a_load_that_overfills_the_buckets_makes_more(spark, workspace, small_tasks, stored):
+    table, last_year = workspace.table(PRICES), day("2025-01-01")
+    kept, cleared = [(isin, last_year, 1.0, None, None) for isin in ("KEPT", "CLEARED")]
+    outdated = (*NAVS[0][:2], 1.0)
+    table.replace(frame(spark, PRICES.schema, [kept, cleared, outdated, *NAVS[1:stored]]))
+
+    offered = frame(spark, PRICES.schema, NAVS).withColumn("row_id", F.lit(1).cast("bigint"))
+    clear = frame(spark, "isin string, nav_date date", [cleared])
+    table.upsert(offered, clear, origin=Origin(DATES[-1]))
+    assert_spread(table.read(), len(NAVS) + 1, F.input_file_name)
+    assert values(table.read()) == sorted([kept, *NAVS])
+    new = ("inserted", len(NAVS) - stored)
+    actions = table.read_with_actions(offered).groupBy("action").count()
+    assert values(actions) == [new, ("untouched", 1), ("updated", stored)]
+    changes = workspace.price_changes.read().groupBy("change").count()
+    assert values(changes) == [("corrected", 1), new]
+
+    table.upsert(frame(spark, PRICES.schema, [outdated]))
+    assert values(table.read()) == sorted([kept, (*outdated, None, None), *NAVS[1:]])
