@@ -7,7 +7,7 @@ as prices. Hash tables and shuffles shrink accordingly, which about halves the c
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DAYS = 16
@@ -36,6 +36,11 @@ def pack(rows: DataFrame, owner: str, **per_day: str) -> DataFrame:
     )
 
 
+def days_with(array: str) -> Column:
+    """A bit for each day of a block on which `array` has a value, the first day's the lowest."""
+    return F.expr(" + ".join(f"if({array}[{day}] IS NULL, 0, {1 << day})" for day in range(DAYS)))
+
+
 def unpack(
     blocks: DataFrame, owner: str, first: str, *others: str, keep: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,15 +1,14 @@
 """Cutting a historical load into numbered batches, and accounting for each one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.values import clean_code, strip
 from fundspark.operators import day_blocks, loading
 from fundspark.operators.joins import fan_out, lookup
 from fundspark.operators.ordering import with_running_total
-from fundspark.operators.series import in_date_order
 from fundspark.schemas import PRICES
-from fundspark.session import pin
+from fundspark.session import pin, pin_and_measure, spread
 
 
 def batched_offers(
@@ -19,28 +18,39 @@ def batched_offers(
 
     Gives one row per `batch_no`, ISIN, date and `reason` (null if valid), with the number of
     `offers` and the `row_id` and `nav` of the last. An offer's place follows from its place in its
-    series and the sizes of the series before it, so the offers themselves are never sorted.
+    series and the sizes of the series before it, so the offers themselves are never sorted, and
+    they are shuffled only while they are packed.
 
     `blocks` holds the series as `price_blocks` packs them. It is read twice.
     """
     entries = master.where("isin IS NOT NULL").select(
         "row_id", strip("isin").alias("isin"), clean_code("scheme_code").alias("scheme_code")
     )
-    price_count = F.sum(F.size(F.array_compact("nav"))).alias("price_count")
-    sizes = blocks.groupBy("scheme_code").agg(price_count)
-    sized = pin(loading.with_isin_reason(lookup(entries, sizes, "scheme_code"), funds))
+    marked, prices = blocks.withColumn("priced", day_blocks.days_with("nav")), F.bit_count("priced")
+    sizes = marked.groupBy("scheme_code").agg(F.sum(prices).alias("price_count"))
+    sized, found = pin_and_measure(
+        loading.with_isin_reason(lookup(entries, sizes, "scheme_code"), funds),
+        offers=F.expr("coalesce(sum(price_count), 0)"),
+    )
     placed = with_running_total(sized, "offers_so_far", F.col("price_count"), ["row_id"], [])
-    prices = day_blocks.unpack(blocks.repartition("scheme_code"), "scheme_code", "nav")
-    numbered = prices.withColumn("position", F.row_number().over(in_date_order()))
-    batch_no = F.expr(f"(offers_so_far - price_count + position - 1) div {batch_size} + 1")
+    in_order = Window.partitionBy("scheme_code").orderBy("block_start")
+    numbered = marked.withColumn("earlier_prices", F.sum(prices).over(in_order) - prices)
+    offered = fan_out(pin(placed), numbered, "scheme_code").withColumn(
+        "earlier_offers", F.expr("offers_so_far - price_count + earlier_prices")
+    )
+    dealt = spread(offered, found["offers"], "isin", "block_start")
+    of_block = ("block_start", "priced", "earlier_offers", "row_id", "reason")
+    within_block = "bit_count(priced & (shiftleft(1, datediff(nav_date, block_start)) - 1))"
+    batch_no = F.expr(f"(earlier_offers + {within_block}) div {batch_size} + 1")
     return (
-        loading.with_price_reason(fan_out(pin(placed), numbered, "scheme_code"))
-        .groupBy(batch_no.alias("batch_no"), *PRICES.key, "reason")
+        loading.with_price_reason(day_blocks.unpack(dealt, "isin", "nav", keep=of_block))
+        .groupBy(batch_no.alias("batch_no"), *PRICES.key, "reason", "block_start")
         .agg(
             F.count("*").alias("offers"),
             F.max("row_id").alias("row_id"),
             F.max_by("nav", "row_id").alias("nav"),
         )
+        .drop("block_start")
     )
 
 
@@ -48,15 +58,18 @@ def ledger(offers: DataFrame, stored: DataFrame) -> DataFrame:
     """Per batch its last offer, its counts, and how many keys `stored` has once it is loaded."""
     stored_keys = stored.select(*PRICES.key).distinct()
     new_keys = (
-        offers.where("reason IS NULL")
+        spread(offers.where("reason IS NULL"), offers.count(), *PRICES.key)
         .groupBy(*PRICES.key)
         .agg(F.min("batch_no").alias("batch_no"))
         .join(stored_keys, list(PRICES.key), "left_anti")
         .groupBy("batch_no")
         .agg(F.count("*").alias("inserted"))
     )
+    # Spark sorts its input to find the greatest struct, so each entry's offers are summed first.
     counts = pin(
-        offers.groupBy("batch_no")
+        offers.groupBy("batch_no", "row_id", "reason")
+        .agg(F.max("nav_date").alias("nav_date"), F.sum("offers").alias("offers"))
+        .groupBy("batch_no")
         .agg(
             F.max("row_id").alias("last_row_id"),
             F.expr("max(struct(row_id, nav_date)).nav_date AS last_date"),

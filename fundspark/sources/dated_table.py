@@ -107,8 +107,8 @@ class DatedTable:
         if _batch_folders(record):
             keys = f"approx_count_distinct(xxhash64({', '.join(self._key)}))"
             extent = self._extent_of(self._batch_rows(record), size=keys)
-            loaded = self._load(record, self._committed_batches(record), extent=extent)
-            return self._merge_small_folders(loaded)
+            rows = self._committed_batches(self._with_room(record, extent))
+            return self._merge_small_folders(self._load(record, rows, extent=extent))
         return record
 
     def upsert(
@@ -245,9 +245,9 @@ class DatedTable:
         return reader.parquet(*map(self._live.path_of, folders)).where(f"batch_no <= {last}")
 
     def _committed_batches(self, record: Record) -> DataFrame:
-        """One of `_batch_rows` per key."""
+        """One of `_batch_rows` per key, dealt so that a load need not shuffle them again."""
         versions = dict.fromkeys(("first_version", "version"), F.col("batch_no"))
-        rows = self._batch_rows(record).withColumns(versions)
+        rows = self._buckets(record).deal(self._batch_rows(record)).withColumns(versions)
         return merge_versions(rows, self._spec).select(*self._spec.columns)
 
     def _with_log_published(self) -> Record:

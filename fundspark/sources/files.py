@@ -7,6 +7,8 @@ import shutil
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
+from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -87,7 +89,14 @@ def write_whole(spark: SparkSession, path: str, text: str, parts: Sequence[str]
 
     The file takes its place, and that of an older one, only when it is complete.
     """
-    draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")
+    (folder, name), draft_name = posixpath.split(path), f".draft-{uuid.uuid4().hex}"
+    # Hadoop may start a process for each local file that it creates, which slows a table's commits.
+    if not parts and (local := _local_folder(spark, folder or ".")):
+        local.mkdir(parents=True, exist_ok=True)
+        (local / draft_name).write_bytes(text.encode())
+        (local / draft_name).replace(local / name)
+        return
+    draft = posixpath.join(folder, draft_name)
     system, location = locate(spark, draft)
     # A checksum beside a local file would make it unreadable once it is edited by hand.
     unchecked = system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
@@ -100,6 +109,14 @@ def write_whole(spark: SparkSession, path: str, text: str, parts: Sequence[str]
     _replace(spark, draft, path)
 
 
+@lru_cache(maxsize=64)
+def _local_folder(spark: SparkSession, folder: str) -> Path | None:
+    """Where Spark finds `folder` on this machine; None if it is on another file system."""
+    system, location = locate(spark, folder)
+    uri = system.makeQualified(location).toUri()
+    return Path(uri.getPath()) if uri.getScheme() == "file" else None
+
+
 def join_files(spark: SparkSession, text: str, parts_of: Mapping[str, Sequence[str]]) -> None:
     """As `write_whole` for each path and its parts, but side by side, in one task per path.
 

@@ -207,6 +207,26 @@ def test_a_commit_costs_no_spark_job_and_a_failed_one_keeps_those_before(spark,
     assert "Exchange" not in physical_plan(table.read())
 
 
+def test_a_commit_to_a_local_folder_does_not_pass_through_hadoop(spark, workspace):
+    table = workspace.table(PRICES)
+    rows = grid(spark, 3, range(1, 21)).withColumn("batch_no", F.unix_date("nav_date"))
+    with closing(table.upsert_batches(rows, 20)) as load:
+        next(load)
+        with mock.patch.object(files, "locate", wraps=files.locate) as file_operations:
+            assert list(islice(load, 10)) == list(range(2, 12))
+    assert file_operations.call_count == 0
+    assert values(table.read()) == values(grid(spark, 3, range(1, 12)))
+
+
+@pytest.mark.parametrize("scheme", ["", "file://"])
+def test_a_local_file_is_written_where_hadoop_finds_it(spark, tmp_path, scheme):
+    path = f"{scheme}{tmp_path}/100% new/record"
+    for text in ("first", "second"):
+        files.write_whole(spark, path, text)
+        assert files.read_text(spark, path) == text
+    assert [entry.name for entry in (tmp_path / "100% new").iterdir()] == ["record"]
+
+
 def test_a_repeated_starting_key_gives_its_last_row_before_and_after_it_is_taken_in(seeded):
     table = seeded[0].table(PRICES)
     for _ in range(2):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fundspark import session
 from fundspark.learning import anomalies
-from fundspark.operators import audit, series
+from fundspark.operators import audit, load_batches, series
 from fundspark.schemas import PRICES
 from fundspark.sources.change_log import Origin
 from tests.support import day, frame, physical_plan, values
@@ -21,6 +21,8 @@ HISTORY = [
     for scheme in SCHEMES
 ]
 NAVS = [(f"ZZ{code:0>10}", date, nav, None, None) for _, code, date, nav in HISTORY]
+ENTRIES = [(scheme, f"ZZ{scheme:010d}", str(scheme)) for scheme in SCHEMES]
+FUNDS = [(isin, "Fund", "Debt", None, "House") for _, isin, _ in ENTRIES]
 
 
 @pytest.fixture
@@ -73,3 +75,13 @@ def test_a_load_that_overfills_the_buckets_makes_more(spark, workspace, small_ta
 
     table.upsert(frame(spark, PRICES.schema, [outdated]))
     assert values(table.read()) == sorted([kept, (*outdated, None, None), *NAVS[1:]])
+
+
+def test_offers_are_cut_into_batches_by_tasks_of_bounded_size(spark, small_tasks):
+    blocks = series.price_blocks(frame(spark, "price_history", HISTORY))
+    entries, funds = frame(spark, "master_list", ENTRIES), frame(spark, "funds", FUNDS)
+    offers = load_batches.batched_offers(entries, blocks, funds, batch_size=7)
+    assert_spread(offers, len(NAVS))
+    assert values(offers, "batch_no", *PRICES.key, "nav") == [
+        (place // 7 + 1, *row[:3]) for place, row in enumerate(sorted(NAVS))
+    ]
