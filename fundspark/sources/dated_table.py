@@ -15,6 +15,7 @@ import math
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.loading import changed_rows, merge_versions, upserted_rows
 from fundspark.schemas import TableSpec, typed
-from fundspark.session import no_rows, task_count, tasks_for, tasks_needed, together
+from fundspark.session import no_rows, tasks_for, tasks_needed, together
 from fundspark.sources.buckets import Buckets
 from fundspark.sources.change_log import ChangeLog, Origin
 from fundspark.sources.live_folders import LiveFolders, Record
@@ -103,7 +104,7 @@ class DatedTable:
         """Take in the starting rows, once, and finish whatever a stopped load left undone."""
         record = self._with_log_published()
         if not record.number:
-            return self._replace(record, self._rows(record))
+            return self._replace(record, self._rows(record), self._initial_size)
         if _batch_folders(record):
             keys = f"approx_count_distinct(xxhash64({', '.join(self._key)}))"
             extent = self._extent_of(self._batch_rows(record), size=keys)
@@ -199,8 +200,8 @@ class DatedTable:
         notes = record.notes | {"buckets": tasks_for(self._spark, size)}
         return Record(record.number, record.folders, notes)
 
-    def _replace(self, record: Record, rows: DataFrame) -> Record:
-        emptied = Record(record.number, notes={"buckets": task_count(self._spark)})
+    def _replace(self, record: Record, rows: DataFrame, size: int = 0) -> Record:
+        emptied = Record(record.number, notes={"buckets": tasks_for(self._spark, size)})
         plain = rows.select(*self._spec.columns)
         # The writer's own sort starts with the bucket, which leaves it no prefix to go by.
         in_order = self._buckets(emptied).deal(plain).sortWithinPartitions(*self._key)
@@ -256,6 +257,10 @@ class DatedTable:
             self._log.publish(*draft)
         return record
 
+    @cached_property
+    def _initial_size(self) -> int:
+        return 0 if self._initial is None else self._initial.count()
+
     def _rows(self, record: Record, days: Days | None = None) -> DataFrame:
         """Only starting rows not yet taken in, and a stopped load's batches, need merging."""
         rows = self._scan(record, _bucketed_folders(record), days)
@@ -263,7 +268,9 @@ class DatedTable:
         if not record.number and self._initial is not None:
             id_column = self._initial.columns[0]
             last = (f"max_by({name}, {id_column}) AS {name}" for name in self._values)
-            starting = self._initial.where(wanted).groupBy(*self._key).agg(*map(F.expr, last))
+            buckets = Buckets(tasks_for(self._spark, self._initial_size), self._key)
+            dealt = buckets.deal(self._initial.where(wanted))
+            starting = dealt.groupBy(*self._key).agg(*map(F.expr, last))
             rows = rows.unionByName(starting, allowMissingColumns=True)
         if _batch_folders(record):
             changed = changed_rows(self._committed_batches(record).where(wanted), rows, self._spec)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from fundspark import session
 from fundspark.learning import anomalies
 from fundspark.operators import audit, load_batches, series
+from fundspark.queries import loads, sql
+from fundspark.queries.inputs import Inputs
 from fundspark.schemas import PRICES
 from fundspark.sources.change_log import Origin
-from tests.support import day, frame, physical_plan, values
+from tests.support import assert_same_table, day, deliver, frame, physical_plan, run_sql, values
 
 ROWS_PER_TASK = 100
 DATES = [day("2026-01-01") + dt.timedelta(offset) for offset in range(10)]
@@ -85,3 +87,17 @@ def test_offers_are_cut_into_batches_by_tasks_of_bounded_size(spark, small_tasks
     assert values(offers, "batch_no", *PRICES.key, "nav") == [
         (place // 7 + 1, *row[:3]) for place, row in enumerate(sorted(NAVS))
     ]
+
+
+def test_the_starting_prices_get_buckets_by_their_number(spark, tmp_path, small_tasks):
+    deliver(tmp_path, "fund_navs", [(number, *row) for number, row in enumerate(NAVS)])
+    deliver(tmp_path, "price_history", [(1, "0", DATES[0], 1.0), (2, "0", "2026-02-01", 2.0)])
+    deliver(tmp_path, "master_list", ENTRIES)
+    deliver(tmp_path, "funds", FUNDS)
+    table = Inputs(spark, str(tmp_path)).workspace.table(PRICES)
+    assert_spread(table.read(), len(NAVS))
+    table.set_up()
+    assert_spread(table.read(), len(NAVS), F.input_file_name)
+
+    loaded = loads.historical_sync(spark, str(tmp_path))
+    assert_same_table(loaded, run_sql(tmp_path, sql.statement("historical_sync")))
