@@ -7,11 +7,18 @@ as prices. Hash tables and shuffles shrink accordingly, which about halves the c
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 DAYS = 16
 
+_DAY = f"pmod(unix_date(nav_date), {DAYS})"
+
+
+def _by_block(rows: DataFrame, owner: str) -> GroupedData:
+    block_start = F.expr("date_sub(nav_date, day) AS block_start")
+    return rows.withColumn("day", F.expr(_DAY)).groupBy(owner, block_start)
+
 
 def pack(rows: DataFrame, owner: str, **per_day: str) -> DataFrame:
     """One row per owner and `block_start`, with an array of each SQL aggregate in `per_day`.
@@ -22,17 +29,10 @@ def pack(rows: DataFrame, owner: str, **per_day: str) -> DataFrame:
     def daily(aggregate: str) -> str:
         return ", ".join(f"{aggregate} FILTER (WHERE day = {day})" for day in range(DAYS))
 
-    return (
-        rows.withColumn("day", F.expr(f"pmod(unix_date(nav_date), {DAYS})"))
-        .groupBy(owner, F.expr("date_sub(nav_date, day) AS block_start"))
-        .agg(
-            F.expr("min(nav_date) AS opens"),
-            F.expr("max(nav_date) AS closes"),
-            *(
-                F.expr(f"array({daily(aggregate)}) AS {name}")
-                for name, aggregate in per_day.items()
-            ),
-        )
+    return _by_block(rows, owner).agg(
+        F.expr("min(nav_date) AS opens"),
+        F.expr("max(nav_date) AS closes"),
+        *(F.expr(f"array({daily(aggregate)}) AS {name}") for name, aggregate in per_day.items()),
     )
 
 
@@ -59,3 +59,13 @@ def unpack(
             *(f"{name}[day] AS {name}" for name in others),
         )
     )
+
+
+def pick(blocks: DataFrame, keys: DataFrame, owner: str, array: str) -> DataFrame:
+    """The rows of `unpack` whose owner and `nav_date` are in `keys`, matched block by block."""
+    block = [owner, "block_start"]
+    wanted = _by_block(keys, owner).agg(F.expr("bit_or(shiftleft(1, day)) AS wanted"))
+    # While the keys are few, Spark moves the semi join ahead of the packing.
+    found = blocks.join(wanted, block, "left_semi").join(wanted, block)
+    days = unpack(found, owner, array, keep=["wanted"])
+    return days.where(f"getbit(wanted, {_DAY}) = 1").drop("wanted")

@@ -7,6 +7,7 @@ from fundspark.functions.values import once, parse_iso_date, parse_number
 from fundspark.operators.joins import lookup
 from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import SERIES_KEY, latest_prices
+from fundspark.session import spread
 
 REQUEST_KEY = ["scheme_code", "from_date", "to_date"]
 MAX_ATTEMPTS = 3
@@ -141,10 +142,15 @@ def price_records(request_outcomes: DataFrame) -> DataFrame:
 
 
 def fetched_series(request_outcomes: DataFrame) -> DataFrame:
-    """One fetched price per scheme and date: the later request wins, then the later record."""
+    """One fetched price per scheme and date: the later request wins, then the later record.
+
+    The outcomes are read twice, first to count their records.
+    """
+    size = request_outcomes.agg(F.sum(F.array_size("records"))).first()[0] or 0
     order = ["from_date", "response_id", "position"]
     records = price_records(request_outcomes).select(*SERIES_KEY, "nav", *order)
-    return latest_per_key(records, SERIES_KEY, order).select(*SERIES_KEY, "nav")
+    dealt = spread(records, size, *SERIES_KEY)
+    return latest_per_key(dealt, SERIES_KEY, order).select(*SERIES_KEY, "nav")
 
 
 def prices_by_request(request_outcomes: DataFrame) -> DataFrame:

@@ -76,12 +76,7 @@ def fund_deliveries(fund_navs: DataFrame) -> DataFrame:
 
 def prices_on(deliveries: DataFrame, keys: DataFrame) -> DataFrame:
     """The series' prices for just the schemes and dates in `keys`, applied as `only` is above."""
-    return (
-        deliveries.where(is_usable())
-        .groupBy(*SERIES_KEY)
-        .agg(F.expr(_LATEST_NAV).alias("nav"))
-        .join(keys, SERIES_KEY, "left_semi")
-    )
+    return day_blocks.pick(price_blocks(deliveries), keys, "scheme_code", "nav")
 
 
 def compact(deliveries: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators import audit, feed, history_files, responses, series
 from fundspark.plans.result import JobResult
-from fundspark.session import pin_and_measure, together
+from fundspark.session import pin, pin_and_measure, together
 from fundspark.sources import history_folder
 from fundspark.sources.files import write_whole
 from fundspark.workspace import Workspace
@@ -72,7 +72,7 @@ def list_superseded(workspace: Workspace) -> JobResult:
 def repair_gaps(workspace: Workspace, lines: DataFrame, attempts: DataFrame) -> JobResult:
     """Fill holes inside series from kept feeds and responses. No stored price changes."""
     store = workspace.store
-    fetched = responses.fetched_series(responses.outcomes(attempts))
+    fetched = responses.fetched_series(pin(responses.outcomes(attempts)))
     found = audit.gap_fillers(store.deliveries(), store.spans(), fetched, feed.quotes(lines))
     written = store.add(found)
     return JobResult(written, {"prices_written": written.count()})

@@ -1,13 +1,14 @@
 """More prices make more tasks, not larger ones."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from fundspark import session
 from fundspark.learning import anomalies
-from fundspark.operators import audit, load_batches, series
+from fundspark.operators import audit, load_batches, responses, series
 from fundspark.queries import loads, sql
 from fundspark.queries.inputs import Inputs
 from fundspark.schemas import PRICES
@@ -101,3 +102,29 @@ def test_the_starting_prices_get_buckets_by_their_number(spark, tmp_path, small_
 
     loaded = loads.historical_sync(spark, str(tmp_path))
     assert_same_table(loaded, run_sql(tmp_path, sql.statement("historical_sync")))
+
+
+def test_looking_up_many_dates_groups_the_store_by_blocks_of_days(spark, as_if_large):
+    restated = [(9000, "0", DATES[0], 5.0), (9001, "0", DATES[0], float("nan"))]
+    wanted = [row[1:] for row in HISTORY[::7]]
+    absent = [("0", "2025-12-31"), ("0", None), (None, DATES[0]), ("other", DATES[0])]
+    keys = frame(spark, "scheme_code string, nav_date date", [*wanted, *wanted, *absent])
+    found = series.prices_on(frame(spark, "price_history", HISTORY + restated), keys)
+    assert values(found) == sorted([("0", DATES[0], 5.0), *wanted[1:]])
+    assert not re.search(r"keys=\[scheme_code#\d+, nav_date#", physical_plan(found))
+
+
+def test_fetched_records_are_reduced_in_tasks_of_bounded_size(spark, small_tasks):
+    outcomes = (
+        frame(spark, "price_history", HISTORY)
+        .groupBy("scheme_code")
+        .agg(
+            F.expr("min(nav_date) AS from_date"),
+            F.expr("max(nav_date) AS to_date"),
+            F.expr("min(arrival_id) AS response_id"),
+            F.expr("collect_list(struct(string(nav_date) AS date, string(nav) AS nav)) AS records"),
+        )
+    )
+    fetched = responses.fetched_series(outcomes)
+    assert_spread(fetched, len(HISTORY))
+    assert values(fetched) == sorted(row[1:] for row in HISTORY)
