@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundspark.operators.ordering import latest_per_key
 from fundspark.operators.series import SERIES_KEY
 from fundspark.queries.inputs import Inputs
 from fundspark.streaming import feeds, monitors, returns
@@ -21,7 +20,7 @@ def stream_daily_cycle(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     arriving, codes = inputs.arriving_feeds(), inputs.streamed_codes
     feeds.start_daily_cycle(inputs.workspace, arriving, codes, inputs.service()).awaitTermination()
-    written = latest_per_key(inputs.workspace.store.changes(), SERIES_KEY, ["arrival_id"])
+    written = inputs.workspace.store.latest_changes()
     return written.selectExpr(*SERIES_KEY, "nav", "source", "run_date AS feed_date")
 
 

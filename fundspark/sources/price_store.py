@@ -73,6 +73,12 @@ class PriceStore:
         """The prices written since the last compaction, with their `source` and `run_date`."""
         return self._rows().where("source IS NOT NULL")
 
+    def latest_changes(self) -> DataFrame:
+        """The last of `changes` per scheme and date. A change has a key once, so none is hot."""
+        changes = self.changes()
+        dealt = spread(changes, changes.count(), *SERIES_KEY)
+        return latest_per_key(dealt, SERIES_KEY, ["arrival_id"])
+
     def has_change(self, label: str) -> bool:
         return label in self._batches.labels()
 

@@ -128,3 +128,12 @@ def test_fetched_records_are_reduced_in_tasks_of_bounded_size(spark, small_tasks
     fetched = responses.fetched_series(outcomes)
     assert_spread(fetched, len(HISTORY))
     assert values(fetched) == sorted(row[1:] for row in HISTORY)
+
+
+def test_the_latest_changes_are_found_by_tasks_of_bounded_size(spark, workspace, small_tasks):
+    fetched = frame(spark, "price_history", HISTORY).withColumn("source", F.lit("fetch"))
+    workspace.store.add(fetched, DATES[0])
+    workspace.store.add(fetched.where("scheme_code = '7'"), DATES[1])
+    latest = workspace.store.latest_changes()
+    assert_spread(latest, len(HISTORY))
+    assert values(latest.groupBy("run_date").count()) == [(DATES[0], 1990), (DATES[1], 10)]
