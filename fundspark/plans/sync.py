@@ -232,7 +232,7 @@ def sync_history_in_batches(
 
 
 def rewrite_price_table(workspace: Workspace) -> JobResult:
-    """Make the workspace's price table one folder, with as many buckets as suit this session."""
+    """Make the workspace's price table one folder, with buckets to suit its size and session."""
     table = workspace.table(PRICES)
     table.replace(table.read())
     return JobResult(table.read(), {"prices": table.read().count()})

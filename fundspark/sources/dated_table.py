@@ -133,8 +133,8 @@ class DatedTable:
         self.set_up()
 
     def replace(self, rows: DataFrame) -> None:
-        """Also gives the table as many buckets as suit this session, as setting it up does."""
-        self._replace(self._with_log_published(), rows)
+        """Also gives the table as many buckets as suit this session and the number of `rows`."""
+        self._replace(self._with_log_published(), rows, rows.count())
 
     def _load(
         self,
@@ -200,7 +200,7 @@ class DatedTable:
         notes = record.notes | {"buckets": tasks_for(self._spark, size)}
         return Record(record.number, record.folders, notes)
 
-    def _replace(self, record: Record, rows: DataFrame, size: int = 0) -> Record:
+    def _replace(self, record: Record, rows: DataFrame, size: int) -> Record:
         emptied = Record(record.number, notes={"buckets": tasks_for(self._spark, size)})
         plain = rows.select(*self._spec.columns)
         # The writer's own sort starts with the bucket, which leaves it no prefix to go by.

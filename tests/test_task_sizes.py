@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from fundspark import session
 from fundspark.learning import anomalies
 from fundspark.operators import audit, load_batches, responses, series
+from fundspark.plans import sync
 from fundspark.queries import loads, sql
-from fundspark.queries.inputs import Inputs
+from fundspark.queries.inputs import RUN_TIME, Inputs
 from fundspark.schemas import PRICES
 from fundspark.sources.change_log import Origin
 from tests.support import assert_same_table, day, deliver, frame, physical_plan, run_sql, values
@@ -137,3 +138,13 @@ def test_the_latest_changes_are_found_by_tasks_of_bounded_size(spark, workspace,
     latest = workspace.store.latest_changes()
     assert_spread(latest, len(HISTORY))
     assert values(latest.groupBy("run_date").count()) == [(DATES[0], 1990), (DATES[1], 10)]
+
+
+def test_a_reload_gets_buckets_by_the_number_of_its_prices(spark, tmp_path, small_tasks):
+    deliver(tmp_path, "price_history", HISTORY)
+    deliver(tmp_path, "funds", FUNDS)
+    workspace = Inputs(spark, str(tmp_path)).workspace
+    sync.sync_history(workspace, frame(spark, "master_list", ENTRIES), RUN_TIME, clear=True)
+    prices = workspace.table(PRICES).read()
+    assert_spread(prices, len(NAVS), F.input_file_name)
+    assert values(prices) == sorted((*row[:3], RUN_TIME, RUN_TIME) for row in NAVS)
