@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators import day_blocks
 from fundspark.operators.series import SERIES_KEY, is_usable
-from fundspark.session import pin
+from fundspark.session import pin, spread
 
 COUNTS = ("advanced", "repeated", "late", "unusable")
 
@@ -16,39 +16,50 @@ def _sightings(deliveries: DataFrame, totals: DataFrame) -> DataFrame:
     Only a date's first arrival can advance a scheme, and its last arrival is the furthest behind.
     These two therefore stand for all of its rows, which keeps the window within the calendar.
     """
-    ends = {"first_arrival": "min(arrival_id)", "last_arrival": "max(arrival_id)"}
-    blocks = day_blocks.pack(deliveries.where(is_usable()), "scheme_code", **ends)
+    per_day = {
+        "first_arrival": "min(arrival_id)",
+        "last_arrival": "max(arrival_id)",
+        "arrivals": "count(*)",
+    }
+    blocks = day_blocks.pack(deliveries.where(is_usable()), "scheme_code", **per_day)
+    by_scheme = spread(blocks, deliveries.count(), "scheme_code")
     arrivals = Window.partitionBy("scheme_code").orderBy("arrival_id")
     newest_so_far = F.max("nav_date").over(arrivals.rowsBetween(Window.unboundedPreceding, -1))
     sighted = "if(recurs, array(first_arrival, last_arrival), array(first_arrival))"
     return (
-        day_blocks.unpack(blocks.repartition("scheme_code"), "scheme_code", *ends)
+        day_blocks.unpack(by_scheme, "scheme_code", *per_day)
         .join(totals.select("scheme_code", "last_date"), "scheme_code", "left")
         .withColumn("recurs", F.expr("first_arrival < last_arrival"))
-        .selectExpr(
-            *SERIES_KEY, "recurs", "last_date", f"posexplode({sighted}) AS (turn, arrival_id)"
-        )
+        .selectExpr("*", f"posexplode({sighted}) AS (turn, arrival_id)")
         .withColumn("reached", F.greatest("last_date", newest_so_far))
     )
 
 
 def _progress(sightings: DataFrame) -> DataFrame:
-    """Per scheme, how far it advanced, and the `spells` in which its newest date could recur."""
+    """Per scheme, how far it advanced, its `sure_repeats`, and the `spells` that may hide more.
+
+    If a date is still the newest at its last arrival, all after its first are repeats. Only a date
+    that was overtaken between the two leaves the arrivals in between undecided.
+    """
     next_advance = F.expr(
         "lead(advanced_at) IGNORE NULLS OVER (PARTITION BY scheme_code ORDER BY arrival_id)"
     )
-    may_repeat = "turn = 0 AND (nav_date = reached OR recurs AND advanced_at IS NOT NULL)"
+    undecided = (
+        "turn = 0 AND arrivals > 2 AND overtaken_at < last_arrival"
+        " AND (nav_date = reached OR advanced_at IS NOT NULL)"
+    )
     return (
         sightings.withColumn("advanced_at", F.expr("if(nav_date <= reached, NULL, arrival_id)"))
         .withColumn("overtaken_at", next_advance)
         .groupBy("scheme_code")
         .agg(
             F.count("advanced_at").alias("advanced"),
+            F.expr("sum(if(nav_date = reached, if(turn = 0, 1, arrivals - 1), 0)) AS sure_repeats"),
             F.expr("max(datediff(reached, nav_date)) AS max_days_late"),
             F.max("nav_date").alias("last_date"),
             F.expr(
-                "collect_list(struct(nav_date, struct(advanced_at, overtaken_at) AS spell))"
-                f" FILTER (WHERE {may_repeat}) AS spells"
+                "collect_list(struct(nav_date, arrival_id AS first_arrival, overtaken_at))"
+                f" FILTER (WHERE {undecided}) AS spells"
             ),
         )
     )
@@ -56,21 +67,21 @@ def _progress(sightings: DataFrame) -> DataFrame:
 
 def _batch_counts(deliveries: DataFrame, totals: DataFrame) -> DataFrame:
     progress = pin(_progress(_sightings(deliveries, totals)))
-    repeats = (
-        "usable AND spell IS NOT NULL AND arrival_id IS DISTINCT FROM spell.advanced_at"
-        " AND (spell.overtaken_at IS NULL OR arrival_id < spell.overtaken_at)"
-    )
+    # Pinned apart, so that the spells' own size decides whether the deliveries must be shuffled.
+    spells = pin(progress.selectExpr("scheme_code", "inline(spells)"))
+    repeats = "usable AND first_arrival < arrival_id AND arrival_id < overtaken_at"
     return (
         deliveries.withColumn("usable", is_usable())
-        .join(progress.selectExpr("scheme_code", "inline(spells)"), SERIES_KEY, "left")
+        .join(spells, SERIES_KEY, "left")
         .groupBy("scheme_code")
         .agg(
             F.count("*").alias("rows"),
             F.count_if("usable").alias("usable"),
-            F.expr(f"count_if({repeats}) AS repeated"),
+            F.expr(f"count_if({repeats}) AS other_repeats"),
         )
         .join(progress, "scheme_code", "left")
-        .fillna({"advanced": 0})
+        .fillna({"advanced": 0, "sure_repeats": 0})
+        .withColumn("repeated", F.expr("sure_repeats + other_repeats"))
         .withColumns(
             {"late": F.expr("usable - advanced - repeated"), "unusable": F.expr("rows - usable")}
         )

@@ -1,6 +1,7 @@
 """More prices make more tasks, not larger ones."""
 
 import datetime as dt
+import random
 import re
 
 import pytest
@@ -8,13 +9,23 @@ from pyspark.sql import functions as F
 
 from fundspark import session
 from fundspark.learning import anomalies
-from fundspark.operators import audit, load_batches, responses, series
+from fundspark.operators import audit, lateness, load_batches, responses, series
 from fundspark.plans import sync
 from fundspark.queries import loads, sql
 from fundspark.queries.inputs import RUN_TIME, Inputs
 from fundspark.schemas import PRICES
 from fundspark.sources.change_log import Origin
-from tests.support import assert_same_table, day, deliver, frame, physical_plan, run_sql, values
+from fundspark.streaming.monitors import LATE_PRICES
+from tests.support import (
+    assert_same_table,
+    configured,
+    day,
+    deliver,
+    frame,
+    physical_plan,
+    run_sql,
+    values,
+)
 
 ROWS_PER_TASK = 100
 DATES = [day("2026-01-01") + dt.timedelta(offset) for offset in range(10)]
@@ -148,3 +159,29 @@ def test_a_reload_gets_buckets_by_the_number_of_its_prices(spark, tmp_path, smal
     prices = workspace.table(PRICES).read()
     assert_spread(prices, len(NAVS), F.input_file_name)
     assert values(prices) == sorted((*row[:3], RUN_TIME, RUN_TIME) for row in NAVS)
+
+
+def test_many_schemes_do_not_make_lateness_shuffle_every_delivery(spark):
+    deliveries = spark.range(40_000).selectExpr(
+        "id AS arrival_id",
+        "string(id div 2) AS scheme_code",
+        "date_from_unix_date(int(id div 2 % 7)) AS nav_date",
+        "1d AS nav",
+    )
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        totals = lateness.update_totals(session.no_rows(spark, LATE_PRICES.schema), deliveries)
+        assert not re.search(r"partitioning\(scheme_code#\d+, nav_date#", physical_plan(totals))
+        assert values(totals.groupBy(*lateness.COUNTS).count()) == [(1, 1, 0, 0, 20_000)]
+
+
+def test_repeats_before_and_after_a_date_is_overtaken_are_told_apart(spark, tmp_path):
+    draw = random.Random(2)
+    rows = [
+        (number, str(draw.randrange(40)), DATES[number // 150 + draw.randrange(2)], nav)
+        for number, nav in enumerate(draw.choices([1.0, None], [9, 1], k=1200))
+    ]
+    deliver(tmp_path, "price_history", rows)
+    totals = session.no_rows(spark, LATE_PRICES.schema)
+    for batch in (rows[:500], rows[500:]):
+        totals = session.pin(lateness.update_totals(totals, frame(spark, "price_history", batch)))
+    assert_same_table(totals, run_sql(tmp_path, sql.statement("stream_late_prices")))
