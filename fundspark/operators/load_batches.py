@@ -54,19 +54,24 @@ def batched_offers(
     )
 
 
-def ledger(offers: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per batch its last offer, its counts, and how many keys `stored` has once it is loaded."""
-    stored_keys = stored.select(*PRICES.key).distinct()
-    new_keys = (
-        spread(offers.where("reason IS NULL"), offers.count(), *PRICES.key)
-        .groupBy(*PRICES.key)
+def ledger(offers: DataFrame, stored: DataFrame, size: int | None = None) -> DataFrame:
+    """Per batch its last offer, its counts, and how many keys `stored` has once it is loaded.
+
+    A caller who knows the `size` of `offers` saves a pass over them. `stored` is read once: its
+    keys that nobody offers are counted in a row without a `batch_no`.
+    """
+    key = list(PRICES.key)
+    stored_keys = stored.select(*key).distinct().withColumn("is_stored", F.lit(True))
+    keys = (
+        spread(offers.where("reason IS NULL"), offers.count() if size is None else size, *key)
+        .groupBy(*key)
         .agg(F.min("batch_no").alias("batch_no"))
-        .join(stored_keys, list(PRICES.key), "left_anti")
+        .join(stored_keys, key, "full")
         .groupBy("batch_no")
-        .agg(F.count("*").alias("inserted"))
+        .agg(F.expr("count_if(is_stored IS NULL) AS inserted"), F.count("is_stored").alias("known"))
     )
     # Spark sorts its input to find the greatest struct, so each entry's offers are summed first.
-    counts = pin(
+    counts, found = pin_and_measure(
         offers.groupBy("batch_no", "row_id", "reason")
         .agg(F.max("nav_date").alias("nav_date"), F.sum("offers").alias("offers"))
         .groupBy("batch_no")
@@ -77,8 +82,10 @@ def ledger(offers: DataFrame, stored: DataFrame) -> DataFrame:
             F.expr("sum(if(reason IS NULL, 0, offers)) AS rejected"),
             F.expr("sum(if(reason IS NULL, offers, 0)) AS upserted"),
         )
-        .join(new_keys, "batch_no", "left")
-        .fillna({"inserted": 0})
+        .join(keys, "batch_no", "full")
+        .fillna({"inserted": 0}),
+        stored_keys=F.expr("coalesce(sum(known), 0)"),
     )
-    totals = with_running_total(counts, "table_keys", F.col("inserted"), ["batch_no"], [])
-    return totals.withColumn("table_keys", F.col("table_keys") + stored_keys.count())
+    batches = counts.where("batch_no IS NOT NULL").drop("known")
+    totals = with_running_total(batches, "table_keys", F.col("inserted"), ["batch_no"], [])
+    return totals.withColumn("table_keys", F.col("table_keys") + found["stored_keys"])
