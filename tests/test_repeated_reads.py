@@ -10,6 +10,7 @@ from fundspark.plans import report, sync
 from fundspark.plans.daily import Run
 from fundspark.queries.inputs import RUN_TIME, Inputs
 from fundspark.schemas import PRICES
+from fundspark.sources.dated_table import DatedTable
 from fundspark.sources.http_client import HttpClient
 from fundspark.sources.price_store import PriceStore
 from fundspark.sources.remote import LiveHistory, RecordedHistory
@@ -81,6 +82,25 @@ def test_a_batched_load_keeps_rejected_offers_apart_and_counts_them_on_the_way(s
     assert values(workspace.table(PRICES).read(), *PRICES.key, "nav") == [(A, D1, 1), (A, D3, 3)]
 
 
+@pytest.mark.parametrize(
+    ("listed", "loaded"),
+    [
+        ([(1, A, "1"), (2, A, "1"), (3, None, "1"), (4, B, None)], [(A, D1, 1), (A, D3, 3)]),
+        ([(1, UNREGISTERED, "1")], []),
+        ([], []),
+    ],
+)
+def test_a_batched_load_does_not_scan_its_batches_for_their_dates(spark, tmp_path, listed, loaded):
+    prices = [(1, "1", D1, 1.0), (2, "1", D2, -1.0), (3, "1", D3, 3.0), (4, "1", None, 4.0)]
+    deliver(tmp_path, "price_history", prices)
+    deliver(tmp_path, "funds", FUNDS)
+    workspace, entries = Inputs(spark, str(tmp_path)).workspace, frame(spark, "master_list", listed)
+    with mock.patch.object(DatedTable, "_extent_of", side_effect=AssertionError("scanned again")):
+        sync.sync_history_in_batches(workspace, entries, RUN_TIME, batch_size=2)
+        workspace.table(PRICES).set_up()
+    assert values(workspace.table(PRICES).read(), *PRICES.key, "nav") == loaded
+
+
 def test_a_setup_packs_the_store_once_for_its_report_and_its_load(spark, tmp_path):
     prices = [(1, "1", D1, 9.0), (2, "1", D1, 1.0), (3, "1", D2, 2.0), (4, "7", D2, 7.0)]
     unusable = [(5, "1", None, 5.0), (6, "1", D2, None), (7, None, D2, 6.0)]
